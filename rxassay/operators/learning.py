@@ -1,0 +1,151 @@
+"""Small models for what fixed rules cannot say. Each is trained by aggregation, so it learns from every row."""
+
+import math
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from rxassay.functions.names import clean_value, deletions
+from rxassay.functions.numbers import finite
+from rxassay.functions.sql import derive, literal, summarize
+from rxassay.functions.text import is_blank, nullify
+from rxassay.operators.cells import COLUMN
+from rxassay.operators.intake import with_column_rules
+from rxassay.operators.rules import flag_holds, named_rules
+from rxassay.operators.skew import Groups, Lookup, numbered
+from rxassay.sources.scratch import checkpoint, measured_checkpoint
+from rxassay.sources.sheets import Sheets
+from rxassay.sources.tables import ROW_NO
+
+LEARNED_FLAGS = ("is_sensitive", "is_encrypted", "is_currency", "is_measurement")
+
+# Votes and weights are whole multiples of this fraction, so their sums do not depend on the order of the rows.
+_UNIT = 1_000_000
+
+_CLAIM_INPUTS = ("qty", "unit_price", "copay")
+_CLAIM_TERMS = ("1D", "qty * unit_price", *_CLAIM_INPUTS)
+_REFITS = 2
+
+
+def _name_clues(names: DataFrame) -> DataFrame:
+    """One row per ``clean`` name and ``clue``: the name, its words, and the words less a letter to survive typos."""
+    words = "array_distinct(split(clean, ' '))"
+    typos = f"array_distinct(flatten(transform({words}, word -> transform({deletions('word')}, rest -> xxhash64('typo', rest)))))"
+    clues = f"""concat(
+        array(struct(xxhash64('name', clean) AS clue, 16 AS say)),
+        transform({words}, word -> struct(xxhash64('word', word) AS clue, 4 AS say)),
+        transform({typos}, clue -> struct(clue, 1 AS say)))"""
+    return names.where("clean IS NOT NULL").selectExpr("*", f"inline({clues})")
+
+
+def fill_categories(stock: DataFrame, held_out: str = f"{ROW_NO} % 5 = 0") -> DataFrame:
+    """Predict every row's category from its product name, and fill the categories that are missing.
+
+    Each clue in a name votes for the category it was most often seen with, the more strongly the more reliable it
+    was. Rows that meet ``held_out`` are not learned from, so they show the model's accuracy.
+    """
+    known = f"if({is_blank('category')}, NULL, {nullify('category')})"
+    rows = stock.selectExpr(ROW_NO, "product_name", f"{known} AS known_category", f"{known} IS NOT NULL AND ({held_out}) AS held_out")
+    taught = derive(rows, category="if(held_out, NULL, known_category)")
+    names = checkpoint(derive(summarize(taught, ["product_name", "category"], seen="count(*)"), clean=clean_value("product_name")))
+    examples = names.where("category IS NOT NULL")
+    commonest = summarize(examples, ["category"], rarity="-sum(seen)").orderBy("rarity", "category").first()
+
+    tallies = summarize(_name_clues(examples), ["clue", "category"], seen="sum(seen)")
+    reliability = f"bigint({_UNIT} * pow(max(seen) / (sum(seen) + 0.5D), 4))"
+    model = Lookup(summarize(tallies, ["clue"], category="min(struct(-seen, category)).category", reliability=reliability), "clue")
+    clues = model.join(_name_clues(names.selectExpr("product_name", "clean").distinct()))
+    votes = summarize(clues, ["product_name", "category"], votes="sum(say * reliability)")
+    winners = Lookup(summarize(votes, ["product_name"], winner="min(struct(-votes, category)).category"), "product_name")
+    predicted = f"coalesce(winner, {literal(commonest.category if commonest else None)})"
+    return winners.join(rows, "left").selectExpr(
+        ROW_NO, "known_category", "held_out", f"{predicted} AS predicted_category", f"coalesce(known_category, {predicted}) AS filled_category"
+    )
+
+
+def _cell_traits(cell: str) -> str:
+    """A cell's outline, the lengths of its runs of digits, its rough length, and its short words and symbols."""
+    outline = f"regexp_replace(regexp_replace({cell}, {literal(r'\p{L}+')}, 'a'), '[0-9]+', '9')"
+    tokens = literal(r"(?<![\p{L}\p{N}])\p{L}{1,8}(?![\p{L}\p{N}])|(?<=[0-9])\p{L}{1,3}\z|[^\p{L}\p{N} ]")
+    return f"""array_distinct(concat(
+        array(xxhash64('outline', {outline}), xxhash64('length', int(2 * log2(length({cell}))))),
+        transform(regexp_extract_all({cell}, '[0-9]+', 0), digits -> xxhash64('digits', length(digits))),
+        transform(regexp_extract_all(lower({cell}), {tokens}, 0), token -> xxhash64('token', token))))"""
+
+
+def predict_column_flags(sheets: Sheets, rules: DataFrame, held_out: str) -> DataFrame:
+    """Learn the ``LEARNED_FLAGS`` of catalogued columns from their cells alone, and predict them for every column.
+
+    The model is naive Bayes with equal priors over the traits of a column's average cell. Files that meet
+    ``held_out`` are not learned from.
+    """
+    example = ["file_path", "column_name", "held_out", *LEARNED_FLAGS]
+    labels = summarize(named_rules(rules), COLUMN, **{flag: f"bool_or({flag_holds(flag)})" for flag in LEARNED_FLAGS})
+    segments = derive(with_column_rules(sheets.segments(), labels), held_out=held_out)
+    cells = segments.selectExpr(*example, "explode(array_compact(cells)) AS cell")
+    # The null trait is in every cell, so its count is the column's number of cells.
+    traits = cells.selectExpr(*example, f"explode(array_append({_cell_traits('cell')}, bigint(NULL))) AS trait")
+    counted = Groups.of(summarize(traits, [*example, "trait"], seen="count(*)"), *example[:2]).with_totals(cell_count="max(seen)")
+
+    training = {(flag, side): f"NOT held_out AND {flag} = {side}" for flag in LEARNED_FLAGS for side in (True, False)}
+    shares, sizes = measured_checkpoint(
+        derive(counted.frame, share=f"bigint({_UNIT} * seen / cell_count)"),
+        **{f"{flag}_{side}": f"count_if(trait IS NULL AND {test})" for (flag, side), test in training.items()},
+    )
+
+    def rate(flag: str, side: bool) -> str:
+        return f"(0.002D + sum(if({training[flag, side]}, share, 0)) / {_UNIT * max(sizes[f'{flag}_{side}'], 1)}D)"
+
+    weights = {f"{flag}_weight": f"bigint({_UNIT} * ln({rate(flag, True)} / {rate(flag, False)}))" for flag in LEARNED_FLAGS}
+    model = Lookup(summarize(shares.where("trait IS NOT NULL"), ["trait"], **weights), "trait")
+    odds = summarize(model.join(shares), example, **{f"{flag}_odds": f"sum(share * {flag}_weight) / {_UNIT**2}D" for flag in LEARNED_FLAGS})
+    per_flag = ", ".join(f"'{flag}', {flag}, 1 / (1 + exp(-{flag}_odds))" for flag in LEARNED_FLAGS)
+    judged = odds.selectExpr(*example[:3], f"stack({len(LEARNED_FLAGS)}, {per_flag}) AS (flag_name, label, probability)")
+    return judged.selectExpr("file_path", "column_name", "flag_name", "label", "held_out", "probability", "probability >= 0.5 AS predicted")
+
+
+def _least_squares(claims: DataFrame) -> str:
+    """The fitted claim amount as an expression. Spark sums the normal equations, which are then solved here."""
+    terms = [*_CLAIM_TERMS, "claim_amount"]
+    places = list(combinations_with_replacement(range(len(terms)), 2))
+    sums = claims.selectExpr(*(f"coalesce({finite(f'sum(({terms[i]}) * ({terms[j]}))')}, 0D)" for i, j in places)).first()
+    products = np.zeros((len(terms), len(terms)))
+    for (i, j), total in zip(places, sums):
+        products[i, j] = products[j, i] = total
+    factors = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1])[0]
+    fitted = " + ".join(f"{literal(float(factor))} * ({term})" for factor, term in zip(factors, _CLAIM_TERMS))
+    return f"coalesce({finite(fitted)}, 0D)"
+
+
+def claim_outliers(encounters: DataFrame, held_out: str, flagged_pct: int = 1) -> DataFrame:
+    """Learn the claim amount from quantity, price and copay, and flag the claims furthest from it.
+
+    The first fit leaves out rows with a far-out value and each refit those that the last one fitted badly, so
+    keying errors do not bend the model. Rows that meet ``held_out`` are not learned from.
+    """
+    numbers = (*_CLAIM_INPUTS, "claim_amount")
+    claims = encounters.selectExpr(ROW_NO, f"{held_out} AS held_out", *(f"{finite(name)} AS {name}" for name in numbers)).dropna()
+    training = claims.where("NOT held_out")
+    middles = training.selectExpr(*(f"percentile_approx({name}, array(0.25, 0.75))" for name in numbers)).first()
+    usual = (
+        f"{name} BETWEEN {literal(middle[0] - 3 * (middle[1] - middle[0]))} AND {literal(middle[1] + 3 * (middle[1] - middle[0]))}"
+        for name, middle in zip(numbers, middles)
+        if middle
+    )
+    expected = _least_squares(training.where(" AND ".join(usual) or "true"))
+    for _ in range(_REFITS):
+        error = f"abs(claim_amount - {expected})"
+        typical = training.selectExpr(f"coalesce(percentile_approx({error}, 0.5), 0D)").first()[0]
+        expected = _least_squares(training.where(f"{error} <= {literal(5 * typical + 1e-9)}"))
+
+    scored = claims.selectExpr(ROW_NO, "held_out", "claim_amount", f"{expected} AS expected_amount", f"claim_amount - {expected} AS residual")
+    # A sketched quantile, taken with a margin, spares the exact ranking all but the largest residuals.
+    margin = max(0.0, 0.99 - flagged_pct / 100)
+    total, cutoff = scored.selectExpr("count(*)", f"percentile_approx(abs(residual), {literal(margin)})").first()
+    if not total:
+        return derive(scored, is_outlier="false")
+    largest = scored.where(f"abs(residual) >= {literal(cutoff)}").selectExpr(ROW_NO, "-abs(residual) AS fit")
+    last = numbered(largest, "rank", ["fit", ROW_NO]).where(f"rank = {math.ceil(total * flagged_pct / 100)}").first()
+    limit = literal(-last.fit)
+    return derive(scored, is_outlier=f"abs(residual) > {limit} OR (abs(residual) = {limit} AND {ROW_NO} <= {last[ROW_NO]})")
