@@ -48,8 +48,8 @@ def capped(number: str, lower: str, upper: str) -> str:
     return f"CASE WHEN {number} < {lower} THEN {lower} WHEN {number} > {upper} THEN {upper} ELSE {number} END"
 
 
-def _ranked(numbers: DataFrame, keys: Sequence[str]) -> Groups:
-    distinct = Groups.of(summarize(numbers, [*keys, "number"], copies="count(*)"), *keys)
+def _ranked(numbers: DataFrame, keys: Sequence[str], *told_apart_by: str) -> Groups:
+    distinct = Groups.of(summarize(numbers, [*keys, "number", *told_apart_by], copies="count(*)"), *keys)
     ranked = distinct.with_running_total("values_so_far", ["number"], "if(number IS NULL, 0L, copies)")
     return ranked.with_totals(value_count="max(values_so_far)")
 
@@ -65,6 +65,6 @@ def fences(numbers: DataFrame, keys: Sequence[str], lower: float = FENCE_FACTOR,
     return derive(quartiles(numbers, keys), **fence_bounds(lower, upper)).drop("value_count", *QUARTILES)
 
 
-def values_with_quartiles(numbers: DataFrame, keys: Sequence[str]) -> DataFrame:
+def values_with_quartiles(numbers: DataFrame, keys: Sequence[str], *told_apart_by: str) -> DataFrame:
     """Each group's distinct numbers, null included, with their ``copies`` and the group's quartiles."""
-    return derive(_ranked(numbers, keys).with_totals(**_NEIGHBOURS).frame, **_INTERPOLATED).drop(*_NEIGHBOURS)
+    return derive(_ranked(numbers, keys, *told_apart_by).with_totals(**_NEIGHBOURS).frame, **_INTERPOLATED).drop(*_NEIGHBOURS)

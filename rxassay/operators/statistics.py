@@ -53,8 +53,8 @@ def _moments(centre: str) -> dict[str, str]:
 
 
 def measure_columns(numbers: DataFrame) -> DataFrame:
-    """The columns of ``numbers`` (``dataset``, ``column_name``, ``number``) that are no keys."""
-    values = summarize(numbers, [*COLUMN, "number"], copies="count(*)")
+    """The columns among some numeric cells that are no keys."""
+    values = summarize(numbers, [*COLUMN, "number", "text"], copies="count(*)")
     columns = summarize(values, COLUMN, total_rows="sum(copies)", distinct_count="count(number)", is_measure=_IS_NO_KEY)
     return columns.where("is_measure").drop("is_measure")
 
@@ -64,7 +64,7 @@ def describe_measures(numbers: DataFrame, factor: float = FENCE_FACTOR) -> DataF
 
     Nulls must be among the numbers: they count as rows in the outlier share and in the test for keys.
     """
-    values = derive(values_with_quartiles(numbers, COLUMN), **fence_bounds(factor, factor))
+    values = derive(values_with_quartiles(numbers, COLUMN, "text"), **fence_bounds(factor, factor))
     hits = f"sum(if({is_outside('number')}, copies, 0))"
     constants = {name: f"max({name})" for name in ("median", "q1", "q3", "lower_bound", "upper_bound")}
     exact = summarize(
@@ -108,7 +108,7 @@ def clip_extremes(numbers: DataFrame, deviations: float = 3.0) -> DataFrame:
     per measure comes back. Use it on tables, whose schemas bound the number of measures.
     """
     spark = numbers.sparkSession
-    values = checkpoint(summarize(numbers, [*COLUMN, "number"], copies="count(*)"))
+    values = checkpoint(summarize(numbers, [*COLUMN, "number", "text"], copies="count(*)"))
     whole = summarize(values, COLUMN, **_moments("0D"), centre="max_by(number, if(number IS NULL, 0, copies))", is_measure=_IS_NO_KEY)
     unsettled = {
         (row.dataset, row.column_name): _Clip(row["min"], row["max"], row.centre, row.value_count)
