@@ -38,18 +38,25 @@ def holds(text: str, pattern: str) -> str:
     return f"({loose} AND {matches(text, '(?U)' + pattern.replace(r'\b', _BOUNDARY))})"
 
 
+def _initials(words: str) -> str:
+    """A class of the first letters of alternative words. Looking ahead for it skips most places in a text quickly."""
+    return f"[{''.join(sorted({word[0] for word in words.split('|')}))}]"
+
+
 def content_flags(text: str) -> dict[str, str]:
     """The catalog's five content tests on one value."""
     lowered = f"lower({text})"
-    money = rf"[{CURRENCY_SYMBOLS}]|\d ?(?:{CURRENCY_WORDS})\b|\b(?:{CURRENCY_WORDS}) ?\d"
+    money = rf"\d ?(?:{CURRENCY_WORDS})\b|\b(?:{CURRENCY_WORDS}) ?\d"
+    symbol = matches(text, f"[{CURRENCY_SYMBOLS}]")
+    mentions_currency = matches(lowered, f"(?={_initials(CURRENCY_WORDS)})(?:{CURRENCY_WORDS})")
     email = f"contains({text}, '@') AND {matches(text, FLAG_EMAIL.replace(r'\b', _BOUNDARY))}"
     digits = f"octet_length({text}) >= 10 AND ({holds(text, FLAG_PHONE)} OR {holds(text, FLAG_SSN)})"
     return {
-        "is_default": one_of(lowered, DEFAULT_VALUES),
+        "is_default": f"(octet_length({text}) <= {max(map(len, DEFAULT_VALUES))} AND {one_of(lowered, DEFAULT_VALUES)})",
         "is_sensitive": f"(({email}) OR ({digits}))",
         "is_encrypted": matches_whole(text, FLAG_ENCODED),
-        "is_currency": holds(lowered, money),
-        "is_measurement": holds(lowered, rf"\b(?:{UNITS})\b"),
+        "is_currency": f"({symbol} OR ({mentions_currency} AND {holds(lowered, money)}))",
+        "is_measurement": matches(lowered, f"(?={_initials(UNITS)})(?<!{_WORD})(?:{UNITS})(?!{_WORD})"),
     }
 
 

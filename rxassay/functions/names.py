@@ -59,9 +59,9 @@ def score_ceiling(length: str, letters: str, other_length: str, other_letters: s
     return f"greatest(100D * {shared} / greatest({length}, {other_length}), if({may_contain}, {CONTAINED_SCORE}D, 0D))"
 
 
-def substrings(clean: str, longest: int) -> str:
-    """Every distinct substring of at most ``longest`` characters."""
-    sized = ", ".join(f"substr({clean}, place, {size})" for size in range(1, longest + 1))
+def substrings(clean: str, longest: int, shortest: int = 1) -> str:
+    """The distinct substrings in a range of lengths, and any shorter ones at the name's end."""
+    sized = ", ".join(f"substr({clean}, place, {size})" for size in range(shortest, longest + 1))
     return f"array_distinct(flatten(transform(sequence(1, length({clean})), place -> array({sized}))))"
 
 

@@ -27,6 +27,11 @@ def literal(value: object) -> str:
     raise TypeError(f"no SQL constant for {type(value).__name__}")
 
 
+def record(**fields: str) -> str:
+    """A struct of named expressions."""
+    return f"struct({', '.join(f'{sql} AS {quoted(name)}' for name, sql in fields.items())})"
+
+
 def one_of(value: str, options: Iterable[object]) -> str:
     listed = ", ".join(map(literal, options))
     return f"({value} IN ({listed}))" if listed else "false"

@@ -40,4 +40,6 @@ def is_blank(text: str) -> str:
 
 def is_missing_text(text: str) -> str:
     """Null, blank or one of ``MISSING_TOKENS``. Never null itself."""
-    return f"({text} IS NULL OR {matches_whole(text, '|'.join((SPACE + '*', *MISSING_TOKENS)))})"
+    plainly_a_value = f"octet_length({text}) > {max(map(len, MISSING_TOKENS))} AND {text} > '!' AND {text} < '~'"
+    spelled = matches_whole(text, "|".join((SPACE + "*", *MISSING_TOKENS)))
+    return f"({text} IS NULL OR (NOT ({plainly_a_value}) AND {spelled}))"

@@ -49,6 +49,10 @@ def lost_digits(number: str, sql_type: str = "bigint") -> str:
     return f"if(try_cast(double({number}) AS {sql_type}) <=> {number}, NULL, string({number}))"
 
 
+def is_truth_value(text: str) -> str:
+    return f"({matches_whole(text, ' *(?i:true|false) *')} IS TRUE)"
+
+
 def inferred_type(cells: str, all_native_dates: str = "false") -> str:
     """The label of an array of text cells. Each test stops at the first cell that fails it.
 
@@ -63,7 +67,7 @@ def inferred_type(cells: str, all_native_dates: str = "false") -> str:
         WHEN {all_native_dates} AND exists({cells}, cell -> cell IS NOT NULL) THEN 'datetime'
         WHEN forall({cells}, cell -> {to_integer('cell')} IS NOT NULL) THEN 'int'
         WHEN forall({cells}, cell -> cell IS NULL OR {is_decimal('cell')}) THEN 'float'
-        WHEN forall({cells}, cell -> {matches_whole('cell', ' *(?i:true|false) *')} IS TRUE) THEN 'boolean'
+        WHEN forall({cells}, cell -> {is_truth_value('cell')}) THEN 'boolean'
         WHEN CASE {one_layout} END THEN 'date'
         ELSE 'string'
     END"""

@@ -1,19 +1,20 @@
-"""Typed tables in long form, so that one aggregate serves every column of every table.
+"""Two ways to work on every column of several typed tables at once.
 
-A cell has its ``dataset``, ``column_name`` and ``data_type``. Its value is in ``number`` if the column is numeric
-and in ``text`` otherwise; a null has neither. An exact number that a double cannot hold has both, so that equal
-pairs always mean equal values.
+Figures that need no grouping by value are aggregated side by side and only the result is turned into rows
+(``per_column``). Anything that counts values goes through the long form (``Cells``), so that one shuffle serves all
+columns.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxassay.functions.numbers import finite, plain_decimal
-from rxassay.functions.sql import literal, quoted, summarize
+from rxassay.functions.sql import derive, literal, quoted, record, summarize
 from rxassay.functions.text import is_missing_text
 from rxassay.functions.types import is_numeric, lost_digits, type_label
 from rxassay.sources.tables import local_table
@@ -23,12 +24,12 @@ Tables = Mapping[str, DataFrame]
 COLUMN = ("dataset", "column_name")
 IS_NULL = "(text IS NULL AND number IS NULL)"
 IS_MISSING = f"(number IS NULL AND {is_missing_text('text')})"
-# The value as a person would read it.
+# A cell's value as a person would read it.
 SHOWN = f"coalesce(text, if(data_type = 'int', string(try_cast(number AS bigint)), {plain_decimal('number')}))"
 
 # Wide tables are scanned a few columns at a time. Parquet reads no more bytes that way, the scans run side by
 # side, and the generated code stays small enough for the JVM to compile.
-COLUMNS_PER_SCAN = 18
+COLUMNS_PER_SCAN = 16
 
 
 def session_of(tables: Tables) -> SparkSession:
@@ -39,7 +40,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def narrowed(tables: Tables, wanted: Callable[[T.StructField], bool]) -> dict[str, DataFrame]:
+def narrowed(tables: Tables, wanted: Callable[[T.StructField], object]) -> dict[str, DataFrame]:
     """Each table with only the columns that pass a test."""
     return {
         name: table.selectExpr(*(quoted(field.name) for field in table.schema if wanted(field)))
@@ -47,7 +48,43 @@ def narrowed(tables: Tables, wanted: Callable[[T.StructField], bool]) -> dict[st
     }
 
 
-def _cell(field: T.StructField, attributes: Mapping[str, object]) -> str:
+def side_by_side(
+    tables: Tables,
+    results: Mapping[str, Sequence[Mapping[str, str]]],
+    schema: str,
+    dataset: str | None = None,
+    per_scan: int = COLUMNS_PER_SCAN,
+) -> DataFrame:
+    """For each table, one row per mapping of aggregates in ``results``; ``schema`` describes such a mapping.
+
+    A row's ``dataset`` is its table's name. If that expression is given, each of its values gets its own rows.
+    """
+    frames = []
+    for name, table in tables.items():
+        groups = table.groupBy(F.expr(f"{dataset} AS dataset")) if dataset else table.groupBy()
+        for part in batched(results[name], per_scan):
+            totals = groups.agg(F.expr(f"array({', '.join(record(**figures) for figures in part)}) AS results"))
+            frames.append(totals.selectExpr("dataset" if dataset else f"{literal(name)} AS dataset", "results"))
+    if not frames:
+        return local_table(session_of(tables), [], f"dataset string, {schema}")
+    return union_all(frames).selectExpr("dataset", "inline_outer(results)")
+
+
+def per_column(
+    tables: Tables,
+    figures: Callable[[T.StructField], Mapping[str, str]],
+    schema: str,
+    dataset: str | None = None,
+) -> DataFrame:
+    """One row per column, with the aggregates that ``figures`` names for it. An empty table has its rows too."""
+    results = {
+        name: [{"column_name": literal(field.name), **figures(field)} for field in table.schema]
+        for name, table in tables.items()
+    }
+    return side_by_side(tables, results, f"column_name string, {schema}", dataset)
+
+
+def _cell(place: int, field: T.StructField) -> str:
     name, text, number = quoted(field.name), "string(NULL)", "double(NULL)"
     if not is_numeric(field):
         text = f"string({name})"
@@ -55,39 +92,56 @@ def _cell(field: T.StructField, attributes: Mapping[str, object]) -> str:
         number = finite(name)
     else:
         text, number = lost_digits(name, field.dataType.simpleString()), f"double({name})"
-    constants = {"column_name": field.name, "data_type": type_label(field), **attributes}
-    named = "".join(f"{literal(value)} AS {key}, " for key, value in constants.items())
-    return f"struct({named}{text} AS text, {number} AS number)"
-
-
-def unpivot(table: DataFrame, dataset: str, columns: Mapping[str, Mapping[str, object]], *carried: str) -> list[DataFrame]:
-    """The cells of some columns, as frames to be united.
+    return record(place=str(place), text=text, number=number)
 
-    ``dataset`` is an expression. ``columns`` maps each name to constants for its cells, and the ``carried``
-    expressions are copied from the row.
-    """
-    cells = [_cell(field, columns[field.name]) for field in table.schema if field.name in columns]
-    return [
-        table.selectExpr(f"{dataset} AS dataset", *carried, f"inline(array({', '.join(group)}))")
-        for group in batched(cells, COLUMNS_PER_SCAN)
-    ]
 
+class Cells:
+    """Tables in long form: ``frame`` has one row per cell, whose ``place`` is its column's index in ``columns``.
 
-def united_cells(spark: SparkSession, frames: list[DataFrame], *extra_fields: str) -> DataFrame:
-    """The union of ``unpivot`` frames, of which there may be none."""
-    fields = ("dataset string", "column_name string", "data_type string", "text string", "number double", *extra_fields)
-    return union_all(frames) if frames else local_table(spark, [], ", ".join(fields))
+    The value is in ``number`` if the column is numeric and in ``text`` otherwise; a null has neither. An exact
+    number that a double cannot hold has both, so equal pairs always mean equal values.
 
+    ``only`` limits the columns that give cells. A ``dataset`` expression makes each of its values a dataset in
+    place of the table, and ``carried`` expressions are copied from a cell's row.
+    """
 
-def table_cells(tables: Tables, order_by: str | None = None) -> DataFrame:
-    """One row per cell of every table. The ``order_by`` column gives no cells, but each cell's ``position``."""
-    carried = [f"{quoted(order_by)} AS position"] if order_by else []
-    frames = [
-        frame
-        for name, table in tables.items()
-        for frame in unpivot(table, literal(name), {column: {} for column in table.columns if column != order_by}, *carried)
-    ]
-    return united_cells(session_of(tables), frames, "position bigint")
+    def __init__(
+        self,
+        tables: Tables,
+        only: Callable[[str, T.StructField], object] = lambda table, field: True,
+        dataset: str | None = None,
+        carried: Sequence[str] = (),
+    ):
+        fields = [(name, field) for name, table in tables.items() for field in table.schema if only(name, field)]
+        self.columns = [(name, field.name, type_label(field)) for name, field in fields]
+        self._spark = session_of(tables)
+        self._group = ["dataset"] if dataset else []
+        copied = [f"{dataset} AS dataset", *carried] if dataset else carried
+        frames = []
+        for name, table in tables.items():
+            cells = [_cell(place, field) for place, (owner, field) in enumerate(fields) if owner == name]
+            for part in batched(cells, COLUMNS_PER_SCAN):
+                frames.append(table.selectExpr(*copied, f"inline(array({', '.join(part)}))"))
+        no_cell = ("0 AS place", "string(NULL) AS text", "double(NULL) AS number")
+        self.frame = union_all(frames or [next(iter(tables.values())).selectExpr(*copied, *no_cell).limit(0)])
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Replace ``place`` by the column's ``dataset``, ``column_name`` and ``data_type``."""
+        labels = {
+            label: f"cast({literal([column[at] for column in self.columns])} AS array<string>)[place]"
+            for at, label in enumerate((*COLUMN, "data_type"))
+            if label not in self._group
+        }
+        return derive(rows, **labels).drop("place")
+
+    def value_counts(self, **more: str) -> DataFrame:
+        """One named row per column and distinct value, null included, with its number of ``copies``."""
+        return self.named(summarize(self.frame, [*self._group, "place", "text", "number"], copies="count(*)", **more))
+
+    def count_per_column(self, rows: DataFrame, **counts: str) -> DataFrame:
+        """Aggregate named rows by column. A column without rows gets zeros."""
+        columns = local_table(self._spark, self.columns, "dataset string, column_name string")
+        return columns.join(summarize(rows, COLUMN, **counts), list(COLUMN), "left").fillna(0)
 
 
 def table_columns(tables: Tables) -> DataFrame:
@@ -97,32 +151,16 @@ def table_columns(tables: Tables) -> DataFrame:
         for name, table in tables.items()
         for sequence, field in enumerate(table.schema, start=1)
     ]
-    return local_table(session_of(tables), rows, "dataset string, column_name string, column_sequence bigint, data_type string")
-
-
-def for_every_column(tables: Tables, results: DataFrame, *counts: str) -> DataFrame:
-    """Per-column results with a row for each column that has none, in which the ``counts`` are 0."""
-    complete = table_columns(tables).selectExpr(*COLUMN).join(results, list(COLUMN), "left")
-    return complete.fillna(0, list(counts)) if counts else complete
+    schema = "dataset string, column_name string, column_sequence bigint, data_type string"
+    return local_table(session_of(tables), rows, schema)
 
 
-def count_per_column(tables: Tables, rows: DataFrame, **counts: str) -> DataFrame:
-    return for_every_column(tables, summarize(rows, COLUMN, **counts), *counts)
-
-
-def value_counts(cells: DataFrame, **more: str) -> DataFrame:
-    """One row per column and distinct value, null included, with its number of ``copies``."""
-    return summarize(cells, [*COLUMN, "data_type", "text", "number"], copies="count(*)", **more)
+def table_shapes(tables: Tables, dataset: str | None = None) -> DataFrame:
+    """Rows, columns and distinct column names of each table."""
 
+    def shape(columns: list[str]) -> dict[str, str]:
+        widths = {"total_columns": f"{len(columns)}L", "distinct_columns": f"{len(set(columns))}L"}
+        return {"total_rows": "count(*)", **widths}
 
-def table_shapes(tables: Tables) -> DataFrame:
-    """Rows, columns and distinct column names of each table."""
-    return union_all(
-        table.selectExpr(
-            f"{literal(name)} AS dataset",
-            "count(*) AS total_rows",
-            f"{len(table.columns)}L AS total_columns",
-            f"{len(set(table.columns))}L AS distinct_columns",
-        )
-        for name, table in tables.items()
-    )
+    shapes = {name: [shape(table.columns)] for name, table in tables.items()}
+    return side_by_side(tables, shapes, "total_rows bigint, total_columns bigint, distinct_columns bigint", dataset)

@@ -1,93 +1,109 @@
 """The four column checks: missing values, repeats, personal data and encoded values."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
 from rxassay.functions.content import encrypted_tests, sensitive_tests
 from rxassay.functions.numbers import percent
-from rxassay.functions.sql import derive, quoted, summarize
-from rxassay.operators.cells import COLUMN, IS_MISSING, IS_NULL, Tables, count_per_column, table_cells, united_cells, unpivot, value_counts
+from rxassay.functions.sql import derive, literal, quoted, summarize
+from rxassay.functions.types import is_missing, is_text
+from rxassay.operators.cells import COLUMN, IS_NULL, Cells, Tables, per_column, side_by_side
 
 CHECKS = ("mandatory", "unique", "sensitive", "encrypted")
+PATTERN_TESTS = {"sensitive": sensitive_tests, "encrypted": encrypted_tests}
+
+# Table, then column, then the names of the checks that it must pass.
+TableChecks = Mapping[str, Mapping[str, Collection[str]]]
 
 _PCT = percent("hits", "total_records")
-_REPEATED_ROWS = "sum(if(copies > 1, copies, 0))"
-_REPEATED_VALUES = f"count_if(copies > 1 AND NOT {IS_NULL})"
+_TOTALS = "hits bigint, total_records bigint"
+_REPEATS = {
+    "hits": "sum(if(copies > 1, copies, 0))",
+    "duplicate_values": f"count_if(copies > 1 AND NOT {IS_NULL})",
+    "total_records": "sum(copies)",
+}
+
+
+def _missing_counts(field: StructField) -> dict[str, str]:
+    return {"hits": f"count_if({is_missing(field)})", "total_records": "count(*)"}
+
+
+def _pattern_counts(check: str, field: StructField) -> dict[str, str]:
+    tests = PATTERN_TESTS[check](quoted(field.name))
+    counts = {name: f"count_if({test})" if is_text(field) else "0L" for name, test in tests.items()}
+    return {**counts, "hits": " + ".join(counts.values()), "total_records": "count(*)"}
 
 
 def null_check(tables: Tables) -> DataFrame:
     """Per column, the cells that are null, non-finite, blank or a spelled-out null."""
-    counts = count_per_column(tables, table_cells(tables), hits=f"count_if({IS_MISSING})", total_records="count(*)")
-    return derive(counts, pct=_PCT)
+    return derive(per_column(tables, _missing_counts, _TOTALS), pct=_PCT)
 
 
 def monthly_null_trend(table: DataFrame, columns: Collection[str], time_column: str) -> DataFrame:
     """The null check per calendar month, with the change from the month directly before if that has rows."""
-    month = f"trunc(date({quoted(time_column)}), 'month') AS month_start"
-    frames = unpivot(table.where(f"{quoted(time_column)} IS NOT NULL"), "''", dict.fromkeys(columns, {}), month)
-    cells = united_cells(table.sparkSession, frames, "month_start date")
-    months = derive(summarize(cells, ["month_start", "column_name"], total_records="count(*)", hits=f"count_if({IS_MISSING})"), pct=_PCT)
+    counts = [{"column_name": literal(name), **_missing_counts(table.schema[name])} for name in columns]
+    dated, month = table.where(f"{quoted(time_column)} IS NOT NULL"), f"trunc(date({quoted(time_column)}), 'month')"
+    months = side_by_side({"table": dated}, {"table": counts}, f"column_name string, {_TOTALS}", dataset=month)
+    shares = months.selectExpr("date(dataset) AS month_start", "column_name", "total_records", "hits", f"{_PCT} AS pct")
     by_month = "OVER (PARTITION BY column_name ORDER BY month_start)"
     follows = f"add_months(lag(month_start) {by_month}, 1) = month_start"
-    return derive(months, pct_change=f"if({follows}, round(pct - lag(pct) {by_month}, 2), NULL)")
+    return derive(shares, pct_change=f"if({follows}, round(pct - lag(pct) {by_month}, 2), NULL)")
 
 
 def duplicate_check(tables: Tables) -> DataFrame:
     """Per column, all rows whose value repeats, and the distinct non-null values that do."""
-    values = value_counts(table_cells(tables))
-    counts = count_per_column(tables, values, hits=_REPEATED_ROWS, duplicate_values=_REPEATED_VALUES, total_records="sum(copies)")
-    return derive(counts, pct=_PCT)
+    cells = Cells(tables)
+    return derive(cells.count_per_column(cells.value_counts(), **_REPEATS), pct=_PCT)
 
 
-def _pattern_check(tables: Tables, tests: dict[str, str]) -> DataFrame:
-    per_pattern = {name: f"count_if(data_type = 'string' AND {test})" for name, test in tests.items()}
-    hits = " + ".join(per_pattern.values())
-    return derive(count_per_column(tables, table_cells(tables), **per_pattern, hits=hits, total_records="count(*)"), pct=_PCT)
+def _pattern_check(check: str, tables: Tables) -> DataFrame:
+    counts = ", ".join(f"{name} bigint" for name in PATTERN_TESTS[check]("text"))
+    return derive(per_column(tables, lambda field: _pattern_counts(check, field), f"{counts}, {_TOTALS}"), pct=_PCT)
 
 
 def sensitive_check(tables: Tables) -> DataFrame:
     """Per column, text cells with an e-mail address, a card number or a phone number; a cell can count thrice."""
-    return _pattern_check(tables, sensitive_tests("text"))
+    return _pattern_check("sensitive", tables)
 
 
 def encrypted_check(tables: Tables) -> DataFrame:
     """Per column, text cells that look like a hexadecimal or base64 digest; hexadecimal ones count twice."""
-    return _pattern_check(tables, encrypted_tests("text"))
+    return _pattern_check("encrypted", tables)
+
+
+def check_results(counts: DataFrame) -> DataFrame:
+    """Give the counts of a check on a column their ``pct`` and the ``detail`` that a report shows."""
+    detail = """CASE check_name
+        WHEN 'mandatory' THEN concat('(', string(hits), ' null values)')
+        WHEN 'unique' THEN concat('(', string(duplicate_values), ' duplicate values)')
+        ELSE concat('(', check_name, ' values)')
+    END"""
+    named = ("dataset", "check_name", "column_name", "hits", "total_records")
+    return counts.selectExpr(*named, f"{_PCT} AS pct", f"{detail} AS detail")
 
 
-def rule_checks(cells: DataFrame) -> DataFrame:
-    """One row per dataset, check and flagged column.
+def rule_checks(tables: Tables, checks: TableChecks, dataset: str | None = None) -> DataFrame:
+    """One row per table, check and flagged column; or per value of the ``dataset`` expression in place of the table.
 
-    Each cell has a boolean for each of ``CHECKS`` and a ``weight``: 1, or 0 for the stand-in cell of a column
-    without rows. Only the values of unique columns are shuffled; other columns collapse to a row per task.
+    Columns without a check are not read, and only the values of unique columns are shuffled.
     """
 
-    def pattern_hits(check: str, tests: dict[str, str]) -> str:
-        found = " + ".join(f"int({test})" for test in tests.values())
-        return f"if(`{check}` AND data_type = 'string' AND text IS NOT NULL, {found}, 0)"
-
-    flags = [f"`{check}`" for check in CHECKS]
-    tested = cells.selectExpr(
-        *COLUMN,
-        *flags,
-        "weight",
-        f"if(mandatory AND {IS_MISSING}, weight, 0) AS missing",
-        f"{pattern_hits('sensitive', sensitive_tests('text'))} AS exposed",
-        f"{pattern_hits('encrypted', encrypted_tests('text'))} AS encoded",
-        "if(`unique`, text, NULL) AS text",
-        "if(`unique`, number, NULL) AS number",
-    )
-    sums = {name: f"sum({name})" for name in ("missing", "exposed", "encoded")}
-    values = summarize(tested, [*COLUMN, *CHECKS, "text", "number"], copies="sum(weight)", **sums)
-    columns = summarize(
-        values, [*COLUMN, *CHECKS], total_records="sum(copies)", repeated=_REPEATED_ROWS, repeats=_REPEATED_VALUES, **sums
-    )
-    results = """stack(4,
-        mandatory, 'mandatory', missing, concat('(', string(missing), ' null values)'),
-        `unique`, 'unique', repeated, concat('(', string(repeats), ' duplicate values)'),
-        sensitive, 'sensitive', exposed, '(sensitive values)',
-        encrypted, 'encrypted', encoded, '(encrypted values)'
-    ) AS (flagged, check_name, hits, detail)"""
-    checks = columns.selectExpr(*COLUMN, "total_records", results).where("flagged")
-    return checks.selectExpr("dataset", "check_name", "column_name", "hits", "total_records", f"{_PCT} AS pct", "detail")
+    def flagged(name: str, field: StructField) -> Collection[str]:
+        return checks.get(name, {}).get(field.name, ())
+
+    def counted(check: str, field: StructField) -> dict[str, str]:
+        counts = _missing_counts(field) if check == "mandatory" else _pattern_counts(check, field)
+        labels = {"column_name": literal(field.name), "check_name": literal(check)}
+        return {**labels, "hits": counts["hits"], "total_records": "count(*)"}
+
+    results = {
+        name: [counted(check, field) for field in table.schema for check in flagged(name, field) if check != "unique"]
+        for name, table in tables.items()
+    }
+    simple = side_by_side(tables, results, f"column_name string, check_name string, {_TOTALS}", dataset)
+    cells = Cells(tables, lambda name, field: "unique" in flagged(name, field), dataset=dataset)
+    values = cells.value_counts()
+    repeats = summarize(values, COLUMN, **_REPEATS) if dataset else cells.count_per_column(values, **_REPEATS)
+    return check_results(simple.unionByName(derive(repeats, check_name="'unique'"), allowMissingColumns=True))

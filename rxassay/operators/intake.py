@@ -73,6 +73,14 @@ def file_shapes(decoded: DataFrame) -> DataFrame:
     )
 
 
+def file_cells(decoded: DataFrame) -> DataFrame:
+    """One row per cell below the header of each readable file."""
+    records = decoded.selectExpr("file_path", "header", "posexplode(records) AS (row, record)")
+    return records.selectExpr("*", "posexplode(record) AS (at, cell_text)").selectExpr(
+        "file_path", "row + 1L AS record_no", "at + 1L AS column_sequence", "header[at] AS column_name", "cell_text"
+    )
+
+
 def clean_headers(decoded: DataFrame) -> DataFrame:
     """One row per header field with its ``clean_name``; of fields that then collide, the first is ``kept``."""
     named = decoded.selectExpr("file_path", "header", f"{_CLEAN_HEADER} AS clean_names")

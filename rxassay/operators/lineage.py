@@ -34,6 +34,10 @@ def lineage_nodes(edges: DataFrame, discovered: DataFrame, registry: Registry) -
     )
 
 
+def unregistered_folders(discovered: DataFrame) -> DataFrame:
+    return summarize(discovered.where("status = 'unregistered'"), ["source_name"], file_count="count(*)")
+
+
 def dataset_families(rules: DataFrame) -> DataFrame:
     """Each catalogued dataset's ``component``: everything connected to it by chains of shared column names."""
     listed = named_rules(rules.where("file_name IS NOT NULL")).selectExpr("dataset AS node", "column_name AS key")

@@ -23,6 +23,7 @@ from rxassay.functions.names import (
     substrings,
 )
 from rxassay.functions.sql import derive, literal, summarize
+from rxassay.operators.cells import union_all
 from rxassay.operators.skew import Lookup, first_per_key
 from rxassay.sources.scratch import checkpoint
 
@@ -30,6 +31,7 @@ MATCH_THRESHOLD = 80
 
 # A score above 80 allows under one edit per four characters, so no piece is longer than this.
 _LONGEST_PIECE = 4
+_SEARCH_LEVELS = (MATCH_THRESHOLD, 60, 0)
 # Smaller than the gap between any two scores.
 _MARGIN = 1e-11
 
@@ -43,14 +45,26 @@ def _of_both_orders(keys) -> str:
     return f"if(words = clean, {keys('clean')}, array_union({keys('clean')}, {keys('words')}))"
 
 
-def _described(names: DataFrame) -> DataFrame:
-    cleaned = derive(names, clean=f"explode(array({clean_value('name')}))").where("clean IS NOT NULL")
-    return derive(cleaned, words=sorted_words("clean"), size="length(clean)", letters=letter_bits("clean"))
+def _cleaned(names: DataFrame) -> DataFrame:
+    return derive(names, clean=f"explode(array({clean_value('name')}))").where("clean IS NOT NULL")
+
+
+def _described(cleaned: DataFrame) -> DataFrame:
+    """Add what matching needs to know of a name, in tasks sized for that work and not for the names' few bytes."""
+    spark = cleaned.sparkSession
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    shared = derive(cleaned, words=sorted_words("clean")).repartition(tasks, "words")
+    return derive(shared, size="length(clean)", letters=letter_bits("clean"))
 
 
 def usable_names(names: DataFrame) -> DataFrame:
-    """The distinct values of ``name`` that can be matched at all."""
-    return _described(names.selectExpr("name").distinct()).selectExpr("name")
+    """The distinct values of ``name`` that can be matched at all, with their ``clean`` form."""
+    return _cleaned(names.selectExpr("name").distinct())
+
+
+def _top(scored: DataFrame, *keys: str) -> DataFrame:
+    best = summarize(scored, keys, best="min(struct(-score AS shortfall, entry_no, matched_name, score))")
+    return best.selectExpr("name", "best.entry_no", "best.matched_name", "best.score")
 
 
 class NameMatcher:
@@ -62,7 +76,7 @@ class NameMatcher:
 
     def __init__(self, dictionary: DataFrame, name_column: str = "drug_name"):
         named = dictionary.selectExpr("entry_no", f"`{name_column}` AS name")
-        self._entries = first_per_key(_described(named), ["clean"], "entry_no")
+        self._entries = Lookup(_described(first_per_key(_cleaned(named), ["clean"], "entry_no")), "entry_no")
 
     def _offered_keys(self) -> str:
         inside = _of_both_orders(lambda text: substrings(text, _LONGEST_PIECE))
@@ -76,58 +90,50 @@ class NameMatcher:
 
     @cached_property
     def _index(self) -> Lookup:
-        described = (f"{name} AS entry_{name}" for name in ("name", "clean", "words", "size", "letters"))
-        return Lookup(self._entries.selectExpr(f"explode({self._offered_keys()}) AS key", "entry_no", *described), "key")
+        key = f"explode({self._offered_keys()}) AS key"
+        return Lookup(self._entries.table.selectExpr(key, "entry_no", "size AS entry_size", "letters AS entry_letters"), "key")
 
     def _best(self, names: DataFrame) -> DataFrame:
         """Each name's best entry among those within its ``reach``, not scoring any that cannot attain its ``floor``."""
-        candidates = self._index.join(derive(names, key=f"explode({self._wanted_keys()})"))
+        candidates = self._index.join(derive(_described(names), key=f"explode({self._wanted_keys()})"))
         promising = candidates.where(f"{score_ceiling('size', 'letters', 'entry_size', 'entry_letters')} >= floor")
-        pairs = promising.selectExpr("name", "clean", "words", "entry_no", "entry_name", "entry_clean", "entry_words").distinct()
-        scored = pairs.selectExpr(
-            "name", "entry_no", "entry_name AS matched_name", f"{name_score('clean', 'entry_clean', 'words', 'entry_words')} AS score"
-        )
-        return _top(scored)
-
-    @staticmethod
-    def _distinct(names: DataFrame) -> DataFrame:
-        """The distinct names, in tasks sized for matching them and not for their few bytes."""
-        tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cores = names.sparkSession.sparkContext.defaultParallelism
-        return _described(names.selectExpr("name").distinct().repartition(min(tasks, 4 * cores), "name"))
+        pairs = promising.selectExpr("name AS own_name", "clean AS own_clean", "words AS own_words", "entry_no").distinct()
+        score = name_score("own_clean", "clean", "own_words", "words")
+        scored = self._entries.join(pairs).selectExpr("own_name AS name", "own_words", "entry_no", "name AS matched_name", f"{score} AS score")
+        return _top(scored, "name", "own_words")
 
     def close_matches(self, names: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
         """The names whose best score is strictly above the threshold."""
         reach = literal(min(threshold, MATCH_THRESHOLD) + _MARGIN)
-        bounded = derive(self._distinct(names), reach=reach, floor=literal(threshold + _MARGIN))
+        bounded = derive(usable_names(names), reach=reach, floor=literal(threshold + _MARGIN))
         return self._best(bounded).where(f"score > {literal(float(threshold))}")
 
     def best_matches(self, names: DataFrame) -> DataFrame:
         """Every name's best entry, however low its score.
 
-        A first search settles the names that have a close match. What it saw of the others tells how wide their
-        second search must be. A name that shares no character with any entry scores 0 against the first one.
+        The search widens step by step, each time only for the names that are not settled yet and only as far as
+        their best score so far. A name that shares no character with any entry scores 0 against the first one.
         """
-        first_entry = self._index.table.selectExpr("entry_no", "entry_name").orderBy("entry_no").first()
-        distinct = checkpoint(self._distinct(names))
-        seen = self._best(derive(distinct, reach=literal(MATCH_THRESHOLD + _MARGIN), floor="50D"))
-        if first_entry is None:
-            return seen
-        unmatched = distinct.selectExpr(
-            "name", f"{first_entry.entry_no}L AS entry_no", f"{literal(first_entry.entry_name)} AS matched_name", "0D AS score"
-        )
-        so_far = checkpoint(_top(seen.unionByName(unmatched)))
-        remaining = so_far.where(f"score <= {MATCH_THRESHOLD}").selectExpr("name", f"score - {literal(_MARGIN)} AS reach")
-        tasks = distinct.rdd.getNumPartitions()
-        widened = self._best(derive(_described(remaining.repartition(max(tasks, 1), "name")), floor="reach"))
-        return _top(so_far.unionByName(widened))
+        first = self._entries.table.selectExpr("entry_no", "name").orderBy("entry_no").first()
+        if first is None:
+            return self.close_matches(names)
+        unmatched = (f"{first.entry_no}L AS entry_no", f"{literal(first.name)} AS matched_name", "0D AS score")
+        remaining, settled = checkpoint(usable_names(names).selectExpr("name", *unmatched)), []
+        for level in _SEARCH_LEVELS:
+            reach = f"greatest(score - {literal(_MARGIN)}, {literal(level + _MARGIN)})"
+            found = self._best(_cleaned(remaining.selectExpr("name", f"{reach} AS reach", f"{reach} AS floor")))
+            best = checkpoint(_top(remaining.unionByName(found), "name"))
+            settled.append(best.where(f"score > {level}"))
+            remaining = best.where(f"score <= {level}")
+        return union_all([*settled, remaining])
 
 
 class QuickNameMatcher(NameMatcher):
     """``close_matches`` for a dictionary so large that short pieces would each find many entries.
 
     Its keys are nearly whole names. It finds every entry that is equal, one edit or one swap away, with its words
-    in any order, or inside or around the name, and others only if they share their first or last characters.
+    in any order, or inside or around the name if both have four characters or more. Others it finds only if they
+    start or end alike.
     """
 
     _END = 8
@@ -137,7 +143,7 @@ class QuickNameMatcher(NameMatcher):
         return f"array_append({near}, xxhash64('ending', right(clean, {self._END}), left(clean, 2)))"
 
     def _keys(self, whole_kind: str, opening_kind: str) -> str:
-        inside = _hashed(whole_kind, substrings("clean", self._END))
+        inside = _hashed(whole_kind, substrings("clean", self._END, shortest=_LONGEST_PIECE))
         opening = _hashed(opening_kind, f"array(left(clean, {self._END}))")
         return f"array_distinct(concat({self._shared_keys()}, {inside}, {opening}))"
 
@@ -146,8 +152,3 @@ class QuickNameMatcher(NameMatcher):
 
     def _wanted_keys(self) -> str:
         return self._keys("in name", "in entry")
-
-
-def _top(scored: DataFrame) -> DataFrame:
-    best = summarize(scored, ["name"], best="min(struct(-score AS shortfall, entry_no, matched_name, score))")
-    return best.selectExpr("name", "best.entry_no", "best.matched_name", "best.score")

@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame
 
 from rxassay.functions.sql import derive, summarize
-from rxassay.operators.checks import rule_checks
 from rxassay.operators.scoring import with_findings, with_scores
 from rxassay.operators.statistics import describe_measures, strong_pairs
 
 
-def profile(datasets: DataFrame, ruled_cells: DataFrame, numbers: DataFrame, pairs: DataFrame) -> DataFrame:
+def profile(datasets: DataFrame, checks: DataFrame, values: DataFrame, pairs: DataFrame) -> DataFrame:
     """Extend each row of ``datasets`` by its ``checks``, ``measures``, ``correlations``, ``findings`` and scores.
 
-    The other arguments are the inputs of ``rule_checks``, ``describe_measures`` and ``strong_pairs``. The arrays
-    have an element per column or pair of columns, so their size does not depend on the number of rows.
+    ``values`` and ``pairs`` are the inputs of ``describe_measures`` and ``strong_pairs``. The arrays have an element
+    per column or pair of columns, so their size does not depend on the number of rows.
     """
-    sections = {"checks": rule_checks(ruled_cells), "measures": describe_measures(numbers), "correlations": strong_pairs(pairs)}
+    sections = {"checks": checks, "measures": describe_measures(values), "correlations": strong_pairs(pairs)}
     for name, rows in sections.items():
         item = f"struct({', '.join(column for column in rows.columns if column != 'dataset')})"
         listed = summarize(rows, ["dataset"], **{name: f"sort_array(collect_list({item}))"})
         datasets = datasets.join(listed.hint("merge"), "dataset", "left")
     complete = derive(datasets, **{name: f"coalesce({name}, array())" for name in sections})
-    both_measure = " AND ".join(f"array_contains(measures.column_name, pair.{side})" for side in ("column1", "column2"))
-    return with_scores(with_findings(derive(complete, correlations=f"filter(correlations, pair -> {both_measure})")))
+    measured = " AND ".join(f"array_contains(measures.column_name, pair.{side})" for side in ("column1", "column2"))
+    return with_scores(with_findings(derive(complete, correlations=f"filter(correlations, pair -> {measured})")))
+
+
+def section_rows(profiles: DataFrame, section: str, key: str = "dataset") -> DataFrame:
+    """One of the profiles' arrays as rows."""
+    return profiles.selectExpr(key, f"explode(array({section})) AS items").selectExpr(key, "inline(items)")

@@ -1,7 +1,8 @@
 """Exact quartiles and interquartile fences for any number of groups of any size.
 
-Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here they are counted first,
-ranked by a running total that splits large groups, and the quartiles are picked by rank.
+Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here they are counted first and
+ranked by a running total. A group too large for one task is cut into ordered slices, and only the few slices that
+hold a quartile are sorted.
 """
 
 from collections.abc import Sequence
@@ -10,24 +11,17 @@ from pyspark.sql import DataFrame
 
 from rxassay.functions.numbers import settled
 from rxassay.functions.sql import derive, literal, summarize
-from rxassay.operators.skew import Groups
+from rxassay.operators.skew import Groups, Lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
 
-
-def _position(share: float) -> str:
-    return f"({share}D * (value_count - 1))"
-
-
-_NEIGHBOURS = {
-    f"{name}_{side}": f"min(if(values_so_far > {side}({_position(share)}), number, NULL))"
-    for name, share in QUARTILES.items()
-    for side in ("floor", "ceil")
-}
+_VALUE_COPIES = "if(number IS NULL, 0L, copies)"
+_POSITIONS = {name: f"({share}D * (group_total - 1))" for name, share in QUARTILES.items()}
+_RANKS = {f"{name}_{side}": f"{side}({at})" for name, at in _POSITIONS.items() for side in ("floor", "ceil")}
+_NEIGHBOURS = {name: f"min(if(so_far > {rank}, number, NULL))" for name, rank in _RANKS.items()}
 _INTERPOLATED = {
-    name: f"{name}_floor + ({_position(share)} - floor({_position(share)})) * ({name}_ceil - {name}_floor)"
-    for name, share in QUARTILES.items()
+    name: f"{name}_floor + ({at} - floor({at})) * ({name}_ceil - {name}_floor)" for name, at in _POSITIONS.items()
 }
 
 
@@ -48,23 +42,36 @@ def capped(number: str, lower: str, upper: str) -> str:
     return f"CASE WHEN {number} < {lower} THEN {lower} WHEN {number} > {upper} THEN {upper} ELSE {number} END"
 
 
-def _ranked(numbers: DataFrame, keys: Sequence[str], *told_apart_by: str) -> Groups:
-    distinct = Groups.of(summarize(numbers, [*keys, "number", *told_apart_by], copies="count(*)"), *keys)
-    ranked = distinct.with_running_total("values_so_far", ["number"], "if(number IS NULL, 0L, copies)")
-    return ranked.with_totals(value_count="max(values_so_far)")
+def count_numbers(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's distinct values of ``number`` with their ``copies``: the input of the functions below."""
+    return summarize(rows, [*keys, "number"], copies="count(*)")
 
 
-def quartiles(numbers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``q1``, ``median`` and ``q3`` of each group's non-null ``number``, interpolated linearly."""
-    picked = summarize(_ranked(numbers, keys).frame, keys, value_count="max(value_count)", **_NEIGHBOURS)
-    return derive(picked, **_INTERPOLATED).drop(*_NEIGHBOURS)
+def _ranked(values: Groups) -> Groups:
+    return values.with_running_total("so_far", ["number"], _VALUE_COPIES).with_totals(group_total="max(so_far)")
 
 
-def fences(numbers: DataFrame, keys: Sequence[str], lower: float = FENCE_FACTOR, upper: float = FENCE_FACTOR) -> DataFrame:
-    """``lower_bound`` and ``upper_bound`` of each group."""
-    return derive(quartiles(numbers, keys), **fence_bounds(lower, upper)).drop("value_count", *QUARTILES)
+def quartiles(values: Groups) -> DataFrame:
+    """``q1``, ``median`` and ``q3`` of each group's non-null numbers, interpolated linearly."""
+    if values.has_hot_group:
+        holds_rank = (f"{rank} BETWEEN before_slice AND through_slice - 1" for rank in _RANKS.values())
+        wanted = " OR ".join(["group_total = 0", *holds_rank])
+        ranked = values.sliced_running_total("so_far", ["number"], _VALUE_COPIES, wanted)
+    else:
+        ranked = _ranked(values).frame
+    picked = summarize(ranked, values.keys, group_total="max(group_total)", **_NEIGHBOURS)
+    return derive(picked, **_INTERPOLATED).drop("group_total", *_NEIGHBOURS)
+
 
+def with_quartiles(values: Groups) -> DataFrame:
+    """Every distinct number with the quartiles of its group."""
+    if values.has_hot_group:
+        return Lookup(quartiles(values), *values.keys).join(values.frame)
+    return derive(_ranked(values).with_totals(**_NEIGHBOURS).frame, **_INTERPOLATED)
 
-def values_with_quartiles(numbers: DataFrame, keys: Sequence[str], *told_apart_by: str) -> DataFrame:
-    """Each group's distinct numbers, null included, with their ``copies`` and the group's quartiles."""
-    return derive(_ranked(numbers, keys, *told_apart_by).with_totals(**_NEIGHBOURS).frame, **_INTERPOLATED).drop(*_NEIGHBOURS)
+
+def fences(
+    values: DataFrame, keys: Sequence[str], lower: float = FENCE_FACTOR, upper: float = FENCE_FACTOR
+) -> DataFrame:
+    """``lower_bound`` and ``upper_bound`` of each group."""
+    return derive(quartiles(Groups.of(values, *keys)), **fence_bounds(lower, upper)).drop(*QUARTILES)

@@ -1,82 +1,68 @@
 """Columns that hold the same values: foreign keys, lookup columns and values that refer to nothing."""
 
-from itertools import batched
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rxassay.functions.sql import derive, literal, one_of, summarize
+from rxassay.functions.sql import derive, literal, one_of, record, summarize
 from rxassay.functions.types import NUMERIC_TYPES, type_label
-from rxassay.operators.cells import (
-    COLUMN,
-    IS_MISSING,
-    IS_NULL,
-    Tables,
-    count_per_column,
-    narrowed,
-    session_of,
-    united_cells,
-    unpivot,
-)
+from rxassay.operators.cells import COLUMN, IS_MISSING, IS_NULL, Cells, Tables, narrowed, session_of
 from rxassay.operators.rules import flag_holds, named_rules, names_a_column
 from rxassay.sources.scratch import checkpoint
 from rxassay.sources.tables import local_table
 
 MIN_CONTAINMENT_PCT = 80
 
-_BITS_PER_WORD = 63
+_WORD_BITS = 64
 
 
-def _overlaps(tables: Tables, counted: str, compared_within: str) -> DataFrame:
-    """Each set of columns (``holders``) with the number of distinct values that exactly those columns hold.
+def _overlaps(cells: Cells, counted: str, scopes: list) -> DataFrame:
+    """Each set of ``places`` with the number of distinct values that exactly those columns hold.
 
-    A value is shuffled once, with a bit for every column that has it, so no two columns are ever joined.
+    Only columns with equal ``scopes`` entries are compared. A value is shuffled once, with a bit for every column
+    that has it, so no two columns are ever joined.
     """
-    columns = [(name, column) for name, table in tables.items() for column in table.columns]
-    frames = []
-    for name, table in tables.items():
-        frames += unpivot(table, literal(name), {column: {"place": columns.index((name, column))} for column in table.columns})
-    cells = derive(united_cells(session_of(tables), frames, "place int").where(counted), scope=compared_within)
+    scope = f"cast({literal([scopes.index(scope) for scope in scopes])} AS array<int>)[place]"
     words = {
-        f"word{at}": f"bit_or(if(place div {_BITS_PER_WORD} = {at}, shiftleft(1L, place % {_BITS_PER_WORD}), 0L))"
-        for at, _ in enumerate(batched(columns or [None], _BITS_PER_WORD))
+        f"word{at}": f"bit_or(if(place div {_WORD_BITS} = {at}, shiftleft(1L, place % {_WORD_BITS}), 0L))"
+        for at in range(len(scopes) // _WORD_BITS + 1)
     }
-    patterns = summarize(summarize(cells, ["scope", "text", "number"], **words), list(words), value_count="count(*)")
-    datasets, names = (f"cast({literal([column[side] for column in columns])} AS array<string>)" for side in (0, 1))
-    everyone = f"zip_with({datasets}, {names}, (dataset, column_name) -> struct(dataset, column_name))"
-    holds = f"bit_get(array({', '.join(words)})[int(place div {_BITS_PER_WORD})], place % {_BITS_PER_WORD}) = 1"
-    return patterns.selectExpr("value_count", f"filter({everyone}, (holder, place) -> {holds}) AS holders")
+    values = summarize(derive(cells.frame, scope=scope), ["scope", "text", "number"], **words)
+    patterns = summarize(values, list(words), value_count=f"count_if({counted})").where("value_count > 0")
+    holds = f"bit_get(array({', '.join(words)})[int(place div {_WORD_BITS})], place % {_WORD_BITS}) = 1"
+    return patterns.selectExpr("value_count", f"explode(array(filter(sequence(0, {len(scopes)}), place -> {holds}))) AS places")
 
 
 def foreign_key_flags(tables: Tables) -> DataFrame:
     """Per column, its distinct values that also occur in another column of the same table and kind."""
-    kind = f"if({one_of('data_type', NUMERIC_TYPES)}, 'number', data_type)"
-    shared = _overlaps(tables, f"NOT {IS_NULL}", f"concat(dataset, ':', {kind})").where("size(holders) > 1")
-    counts = count_per_column(tables, shared.selectExpr("value_count", "inline(holders)"), shared_values="sum(value_count)")
+    cells = Cells(tables)
+    scopes = [(table, "number" if label in NUMERIC_TYPES else label) for table, _, label in cells.columns]
+    shared = _overlaps(cells, f"NOT {IS_NULL}", scopes).where("size(places) > 1")
+    counts = cells.count_per_column(cells.named(derive(shared, place="explode(places)")), shared_values="sum(value_count)")
     return derive(counts, is_foreign_key="shared_values > 0")
 
 
 def lookup_candidates(tables: Tables, min_containment_pct: int = MIN_CONTAINMENT_PCT) -> DataFrame:
     """Text and integer columns whose distinct values nearly all occur in a column of another table."""
-    keys = narrowed(tables, lambda field: type_label(field) in ("string", "int"))
-    held = checkpoint(_overlaps(keys, f"NOT {IS_MISSING}", "data_type")).selectExpr("*", "inline(holders)")
-    sizes = summarize(held, COLUMN, distinct_values="sum(value_count)")
-    lookup = ["lookup_dataset", "lookup_column"]
-    partners = held.selectExpr("*", f"inline(filter(holders, other -> other.dataset != dataset)) AS ({', '.join(lookup)})")
-    shared = summarize(partners, [*COLUMN, *lookup], shared_values="sum(value_count)")
-    sized = shared.join(sizes, list(COLUMN)).join(sizes.toDF(*lookup, "lookup_values"), lookup)
-    return sized.where(f"100 * shared_values >= {min_containment_pct} * distinct_values").selectExpr(
-        *COLUMN, *lookup, "distinct_values", "lookup_values", "shared_values", "shared_values / distinct_values AS containment"
-    )
-
-
-def _declared_lookups(tables: Tables, rules: DataFrame) -> list[tuple[str, str, str, str]]:
-    """The catalog's foreign keys whose two columns exist and have one type."""
-    targets = {f"{name}.{column}": (name, column) for name, table in tables.items() for column in table.columns}
+    cells = Cells(narrowed(tables, lambda field: type_label(field) in ("string", "int")))
+    overlaps = checkpoint(_overlaps(cells, f"NOT {IS_MISSING}", [label for _, _, label in cells.columns]))
+    held = derive(overlaps, own="explode(places)")
+    counted = summarize(held, ["own"], distinct_values="sum(value_count)", place="own")
+    sizes = cells.named(counted).selectExpr("own", *COLUMN, "distinct_values")
+    lookup = ("lookup_dataset", "lookup_column")
+    shared = summarize(derive(held, other="explode(places)"), ["own", "other"], shared_values="sum(value_count)")
+    sized = shared.join(sizes, "own").join(sizes.toDF("other", *lookup, "lookup_values"), "other")
+    contained = sized.where(f"dataset != lookup_dataset AND 100 * shared_values >= {min_containment_pct} * distinct_values")
+    counts = ("distinct_values", "lookup_values", "shared_values")
+    return contained.selectExpr(*COLUMN, *lookup, *counts, "shared_values / distinct_values AS containment")
+
+
+def _declared_lookups(tables: Tables, rules: DataFrame) -> list[tuple[tuple[str, str], tuple[str, str]]]:
+    """The catalog's foreign keys whose two columns exist and have one type, as pairs of (table, column)."""
+    types = {(name, field.name): field.dataType for name, table in tables.items() for field in table.schema}
+    targets = {".".join(column): column for column in types}
     declared = rules.where(f"{flag_holds('is_foreign_key')} AND {one_of('lookup_column', targets)}")
-    named = named_rules(declared).selectExpr(*COLUMN, "lookup_column")
-    links = [(name, column, *targets[target]) for name, column, target in named.where(names_a_column(tables)).distinct().collect()]
-    return sorted(link for link in links if tables[link[0]].schema[link[1]].dataType == tables[link[2]].schema[link[3]].dataType)
+    named = named_rules(declared).selectExpr(*COLUMN, "lookup_column").where(names_a_column(tables))
+    links = [((name, column), targets[target]) for name, column, target in named.distinct().collect()]
+    return sorted((column, target) for column, target in links if types[column] == types[target])
 
 
 def orphan_references(tables: Tables, rules: DataFrame) -> DataFrame:
@@ -84,13 +70,23 @@ def orphan_references(tables: Tables, rules: DataFrame) -> DataFrame:
 
     Both sides meet in one aggregate by value, so a value that fills a third of a table is one row per task.
     """
-    spark, links, frames = session_of(tables), _declared_lookups(tables, rules), []
-    for at, (name, column, target_name, target_column) in enumerate(links):
-        frames += unpivot(tables[name], "''", {column: {"link": at, "refers": True}})
-        frames += unpivot(tables[target_name], "''", {target_column: {"link": at, "refers": False}})
-    cells = united_cells(spark, frames, "link int", "refers boolean").where(f"NOT {IS_MISSING}")
-    values = summarize(cells, ["link", "text", "number"], uses="count_if(refers)", is_orphan="bool_and(refers)")
-    counts = {"checked_rows": "sum(uses)", "orphan_rows": "sum(if(is_orphan, uses, 0))", "orphan_values": "count_if(is_orphan)"}
-    described = [(at, name, column, ".".join(target)) for at, (name, column, *target) in enumerate(links)]
-    lookups = local_table(spark, described, "link int, dataset string, column_name string, lookup_column string")
-    return lookups.join(F.broadcast(summarize(values, ["link"], **counts)), "link", "left").drop("link").fillna(0)
+    links = _declared_lookups(tables, rules)
+    cells = Cells(tables, lambda name, field: any((name, field.name) in link for link in links))
+
+    def roles(column: tuple[str, str]) -> str:
+        ends = [(at, side) for at, link in enumerate(links) for side, end in enumerate(link) if end == column]
+        return f"array({', '.join(record(link=str(at), refers=literal(side == 0)) for at, side in ends)})"
+
+    by_place = f"cast(array({', '.join(roles(column[:2]) for column in cells.columns)}) AS array<array<struct<link int, refers boolean>>>)"
+    ends = cells.frame.selectExpr("text", "number", f"inline({by_place}[place])")
+    values = summarize(ends, ["link", "text", "number"], uses="count_if(refers)", is_orphan="bool_and(refers)")
+    counts = summarize(
+        values.where(f"NOT {IS_MISSING}"),
+        ["link"],
+        checked_rows="sum(uses)",
+        orphan_rows="sum(if(is_orphan, uses, 0))",
+        orphan_values="count_if(is_orphan)",
+    )
+    described = [(at, *column, ".".join(target)) for at, (column, target) in enumerate(links)]
+    schema = "link int, dataset string, column_name string, lookup_column string"
+    return local_table(session_of(tables), described, schema).join(counts, "link", "left").drop("link").fillna(0)

@@ -12,9 +12,9 @@ from rxassay.functions.numbers import finite
 from rxassay.functions.sql import derive, literal, quoted, summarize
 from rxassay.functions.text import NULL_TOKENS, nullify
 from rxassay.functions.types import comparable, is_missing, is_numeric, is_text
-from rxassay.operators.cells import COLUMN, Tables, narrowed, table_cells, union_all
+from rxassay.operators.cells import COLUMN, Cells, Tables, narrowed, union_all
 from rxassay.operators.matching import MATCH_THRESHOLD, NameMatcher
-from rxassay.operators.quantiles import FENCE_FACTOR, capped, fences, is_outside
+from rxassay.operators.quantiles import FENCE_FACTOR, capped, count_numbers, fences, is_outside
 from rxassay.operators.skew import Lookup, first_per_key
 from rxassay.sources.scratch import checkpoint
 
@@ -59,7 +59,7 @@ def normalize_dates(table: DataFrame, *columns: str) -> DataFrame:
 def table_fences(tables: Tables, lower: float = FENCE_FACTOR, upper: float = FENCE_FACTOR) -> dict[str, Bounds]:
     """The fences of every numeric column of the tables: two numbers per column."""
     bounds = {name: {field.name: (None, None) for field in table.schema if is_numeric(field)} for name, table in tables.items()}
-    for row in fences(table_cells(narrowed(tables, is_numeric)), COLUMN, lower, upper).collect():
+    for row in fences(Cells(narrowed(tables, is_numeric)).value_counts(), COLUMN, lower, upper).collect():
         bounds[row.dataset][row.column_name] = row.lower_bound, row.upper_bound
     return bounds
 
@@ -178,4 +178,5 @@ def with_reasons(table: DataFrame, checks: Mapping[str, Collection[str]]) -> Dat
 def group_outliers(table: DataFrame, group_by: str, column: str) -> DataFrame:
     """The rows whose value lies outside the fences of their own group, with those fences."""
     rows = derive(table, number=finite(quoted(column))).where(f"{quoted(group_by)} IS NOT NULL AND number IS NOT NULL")
-    return Lookup(fences(rows, [group_by]), group_by).join(rows).where(is_outside("number")).drop("number")
+    bounds = fences(count_numbers(rows, [group_by]), [group_by])
+    return Lookup(bounds, group_by).join(rows).where(is_outside("number")).drop("number")

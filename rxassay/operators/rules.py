@@ -5,6 +5,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 
 from rxassay.functions.money import names_money
+from rxassay.functions.paths import IS_CSV, IS_WORKBOOK, dataset_of
 from rxassay.functions.sql import derive, literal, one_of, summarize
 from rxassay.functions.text import fold, squeeze, strip
 from rxassay.operators.cells import COLUMN, Tables
@@ -139,6 +140,14 @@ def rule_conflicts(rules: DataFrame) -> DataFrame:
     return tallies.where("flagged_datasets > 0 AND unflagged_datasets > 0")
 
 
+def unused_rules(rules: DataFrame, files: DataFrame) -> DataFrame:
+    """The datasets whose rules match no CSV file or workbook, with how many rules they have."""
+    named = named_rules(rules.where("file_name IS NOT NULL"))
+    datasets = summarize(named, ["dataset"], rule_count="count(*)", first_rule_id="min(rule_id)")
+    delivered = files.where(f"{IS_CSV} OR {IS_WORKBOOK}").selectExpr(f"{dataset_of('file_path')} AS dataset")
+    return datasets.join(delivered.distinct(), "dataset", "anti")
+
+
 def currency_named_columns(rules: DataFrame) -> DataFrame:
     named = rules.where(names_money("column_name"))
     return named.selectExpr("rule_id", "file_name", "column_name", f"{flag_is_yes('is_currency')} AS flagged")

@@ -1,11 +1,12 @@
 """Cheap approximate profiles: a summary of fixed size per column, so no value is shuffled."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from rxassay.functions.sql import derive, literal, summarize
-from rxassay.functions.types import is_numeric, is_text
-from rxassay.operators.cells import COLUMN, IS_MISSING, IS_NULL, Tables, count_per_column, for_every_column, narrowed, table_cells
+from rxassay.functions.numbers import finite
+from rxassay.functions.sql import derive, literal, quoted, summarize
+from rxassay.functions.types import comparable, is_numeric, is_text
+from rxassay.operators.cells import COLUMN, IS_MISSING, Cells, Tables, narrowed, per_column, side_by_side
 from rxassay.operators.quantiles import QUARTILES, fence_bounds, is_outside
 from rxassay.sources.scratch import checkpoint
 
@@ -22,35 +23,48 @@ MINHASH_BINS = 1_024
 
 def approx_distinct_counts(tables: Tables) -> DataFrame:
     """HyperLogLog estimates of each column's distinct values, with exact row and null counts."""
-    digest = f"if({IS_NULL}, NULL, xxhash64(text, number))"
-    counts = count_per_column(
-        tables,
-        table_cells(tables).selectExpr(*COLUMN, f"{digest} AS digest"),
-        total_rows="count(*)",
-        null_count="count(*) - count(digest)",
-        distinct_estimate=f"least(count(digest), hll_sketch_estimate(hll_sketch_agg(digest, {HLL_BITS})))",
-    )
+
+    def figures(field: StructField) -> dict[str, str]:
+        value = comparable(field)
+        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {HLL_BITS})"
+        return {
+            "total_rows": "count(*)",
+            "null_count": f"count(*) - count({value})",
+            "distinct_estimate": f"least(count({value}), hll_sketch_estimate({sketch}))",
+        }
+
+    counts = per_column(tables, figures, "total_rows bigint, null_count bigint, distinct_estimate bigint")
     return derive(counts, key_candidate=f"null_count = 0 AND distinct_estimate >= {KEY_CANDIDATE_SHARE} * total_rows")
 
 
 def approx_frequent_values(tables: Tables, share: float = 0.0075) -> DataFrame:
     """The values that fill about ``share`` of a text column's rows or more, from a frequent-items sketch."""
-    top = f"approx_top_k(text, {int(2 / share)}, {TRACKED_VALUES}) FILTER (WHERE text IS NOT NULL)"
-    columns = summarize(table_cells(narrowed(tables, is_text)), COLUMN, top=top, total_rows="count(*)")
+
+    def figures(field: StructField) -> dict[str, str]:
+        return {"top": f"approx_top_k({quoted(field.name)}, {int(2 / share)}, {TRACKED_VALUES})", "total_rows": "count(*)"}
+
+    schema = "top array<struct<item string, count bigint>>, total_rows bigint"
+    columns = per_column(narrowed(tables, is_text), figures, schema)
     values = columns.selectExpr(*COLUMN, "inline(top) AS (cell_text, count_estimate)", "total_rows")
-    return values.where(f"count_estimate >= {literal(share)} * total_rows")
+    return values.where(f"cell_text IS NOT NULL AND count_estimate >= {literal(share)} * total_rows")
 
 
 def approx_outlier_profile(tables: Tables) -> DataFrame:
-    """Sketched quartiles of every numeric column, and the exact number of values outside their fences."""
-    numeric = narrowed(tables, is_numeric)
-    cells = table_cells(numeric)
-    sketch = f"percentile_approx(number, {literal(list(QUARTILES.values()))}, {QUANTILE_ACCURACY})"
-    picked = summarize(cells, COLUMN, value_count="count(number)", **{name: f"{sketch}[{at}]" for at, name in enumerate(QUARTILES)})
-    # One row per column. It is stored because a sketch computed twice need not give the same quartiles.
-    bounds = checkpoint(derive(picked, **fence_bounds()))
-    hits = summarize(cells.join(F.broadcast(bounds), list(COLUMN)), COLUMN, hits=f"count_if({is_outside('number')})")
-    return for_every_column(numeric, hits.join(F.broadcast(bounds), list(COLUMN)).select(*bounds.columns, "hits"), "value_count", "hits")
+    """Sketched quartiles of every numeric column, and in a second scan the exact count outside their fences."""
+
+    def sketched(field: StructField) -> dict[str, str]:
+        sketch = f"percentile_approx({finite(quoted(field.name))}, {literal(list(QUARTILES.values()))}, {QUANTILE_ACCURACY})"
+        return {name: f"{sketch}[{at}]" for at, name in enumerate(QUARTILES)}
+
+    quartile_schema = ", ".join(f"{name} double" for name in QUARTILES)
+    results = {name: [] for name in tables}
+    for row in derive(per_column(narrowed(tables, is_numeric), sketched, quartile_schema), **fence_bounds()).collect():
+        number = finite(quoted(row.column_name))
+        known = {name: f"double({literal(row[name])})" for name in (*QUARTILES, *fence_bounds())}
+        hits = f"count_if({is_outside(number, known['lower_bound'], known['upper_bound'])})"
+        results[row.dataset].append({"column_name": literal(row.column_name), "value_count": f"count({number})", **known, "hits": hits})
+    schema = f"column_name string, value_count bigint, {quartile_schema}, lower_bound double, upper_bound double, hits bigint"
+    return side_by_side(tables, results, schema)
 
 
 def approx_column_overlap(tables: Tables, threshold: float = 0.5) -> DataFrame:
@@ -58,10 +72,11 @@ def approx_column_overlap(tables: Tables, threshold: float = 0.5) -> DataFrame:
 
     Columns meet only where they agree on a bin's smallest hash. All later steps work on the sketches alone.
     """
-    cells = table_cells(narrowed(tables, is_text)).where(f"NOT {IS_MISSING}")
-    hashed = cells.selectExpr(*COLUMN, "xxhash64(text) AS digest", f"int(pmod(xxhash64(text), {MINHASH_BINS})) AS bin")
-    smallest = summarize(hashed, [*COLUMN, "bin"], digest="min(digest)")
-    sketches = checkpoint(smallest.selectExpr("concat(dataset, '.', column_name) AS name", "bin", "digest"))
+    cells = Cells(narrowed(tables, is_text))
+    hashed = cells.frame.selectExpr("place", f"if({IS_MISSING}, NULL, xxhash64(text)) AS digest")
+    smallest = summarize(derive(hashed, bin=f"pmod(digest, {MINHASH_BINS})"), ["place", "bin"], digest="min(digest)")
+    named = cells.named(smallest.where("digest IS NOT NULL"))
+    sketches = checkpoint(named.selectExpr("concat(dataset, '.', column_name) AS name", "bin", "digest"))
     agreeing = sketches.toDF("column1", "bin", "digest").join(sketches.toDF("column2", "bin", "digest"), ["bin", "digest"])
     pairs = summarize(agreeing.where("column1 < column2"), ["column1", "column2"], agreements="count(*)")
     filled = summarize(sketches, ["name"], bins="collect_list(bin)")

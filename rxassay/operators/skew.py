@@ -41,7 +41,7 @@ def _listed(columns: Sequence[str]) -> str:
 def _row_bytes(schema: T.StructType) -> str:
     varying = (field for field in schema if not isinstance(field.dataType, (T.NumericType, T.BooleanType)))
     sizes = [f"coalesce(octet_length(string({quoted(field.name)})), 0)" for field in varying]
-    return " + ".join([f"{16 * len(schema)}L", *sizes])
+    return " + ".join([f"{16 + 8 * len(schema)}L", *sizes])
 
 
 class Lookup:
@@ -79,6 +79,10 @@ def ordered_slices(frame: DataFrame, order: Sequence[str], slices: int) -> DataF
     return checkpoint(derive(ranged, slice="spark_partition_id()"))
 
 
+def _running(amount: str, keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"sum({amount}) OVER (PARTITION BY {_listed(keys)} ORDER BY {_listed(order)} ROWS UNBOUNDED PRECEDING)"
+
+
 @dataclass(frozen=True)
 class Groups:
     """Window calculations per key. With a group too large for one task, they become aggregates and joins."""
@@ -106,19 +110,28 @@ class Groups:
 
     def with_running_total(self, name: str, order: Sequence[str], weight: str = "1L") -> Self:
         """Add the sum of ``weight`` up to and including each row; by default that numbers the rows from 1."""
+        if self.has_hot_group:
+            totalled = self.sliced_running_total(name, order, weight).drop("group_total")
+            return replace(self, frame=checkpoint(totalled))
+        return replace(self, frame=derive(self.frame, **{name: _running(weight, self.keys, order)}))
 
-        def running(amount: str, keys: Sequence[str], by: Sequence[str]) -> str:
-            return f"sum({amount}) OVER (PARTITION BY {_listed(keys)} ORDER BY {_listed(by)} ROWS UNBOUNDED PRECEDING)"
+    def sliced_running_total(self, name: str, order: Sequence[str], weight: str, wanted: str = "true") -> DataFrame:
+        """The running total and ``group_total``, computed within ordered slices and offset by the slices before.
 
-        if not self.has_hot_group:
-            return replace(self, frame=derive(self.frame, **{name: running(weight, self.keys, order)}))
+        Only rows of ``wanted`` slices are returned. That is a condition on ``group_total`` and on the running
+        total ``before_slice`` and ``through_slice``.
+        """
         sliced = ordered_slices(self.frame, [*self.keys, *order], math.ceil(2 * self.rows / task_rows(self.frame)))
         slice_keys = [*self.keys, "slice"]
-        sums = summarize(sliced, slice_keys, _sum=f"sum({weight})")
-        offsets = derive(sums, _before=f"{running('_sum', self.keys, ['slice'])} - _sum").drop("_sum")
-        within = derive(sliced, **{name: running(weight, slice_keys, order)})
-        total = derive(Lookup(offsets, *slice_keys).join(within), **{name: f"{quoted(name)} + _before"})
-        return replace(self, frame=checkpoint(total.drop("slice", "_before")))
+        placed = derive(
+            summarize(sliced, slice_keys, slice_total=f"sum({weight})"),
+            through_slice=_running("slice_total", self.keys, ["slice"]),
+            group_total=f"sum(slice_total) OVER (PARTITION BY {_listed(self.keys)})",
+        )
+        offsets = derive(placed, before_slice="through_slice - slice_total").where(wanted)
+        rows = Lookup(offsets.drop("slice_total", "through_slice"), *slice_keys).join(sliced)
+        totalled = derive(rows, **{name: f"before_slice + {_running(weight, slice_keys, order)}"})
+        return totalled.drop("slice", "before_slice")
 
 
 def numbered(frame: DataFrame, name: str, order: Sequence[str]) -> DataFrame:

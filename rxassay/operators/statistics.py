@@ -1,7 +1,7 @@
 """Statistics, outliers and correlations of the columns that measure something."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from rxassay.functions.numbers import rounded, settled, share
 from rxassay.functions.sql import derive, matches, summarize
 from rxassay.functions.types import is_numeric
 from rxassay.operators.cells import COLUMN
-from rxassay.operators.quantiles import FENCE_FACTOR, fence_bounds, is_outside, values_with_quartiles
+from rxassay.operators.quantiles import FENCE_FACTOR, fence_bounds, is_outside, with_quartiles
+from rxassay.operators.skew import Groups, Lookup
 from rxassay.sources.scratch import checkpoint
 from rxassay.sources.tables import local_table
 
@@ -52,41 +53,46 @@ def _moments(centre: str) -> dict[str, str]:
     }
 
 
-def measure_columns(numbers: DataFrame) -> DataFrame:
-    """The columns among some numeric cells that are no keys."""
-    values = summarize(numbers, [*COLUMN, "number", "text"], copies="count(*)")
-    columns = summarize(values, COLUMN, total_rows="sum(copies)", distinct_count="count(number)", is_measure=_IS_NO_KEY)
-    return columns.where("is_measure").drop("is_measure")
+def measure_columns(values: DataFrame) -> DataFrame:
+    """The columns that are no keys, given the ``value_counts`` of numeric columns."""
+    columns = summarize(values, COLUMN, total_rows="sum(copies)", distinct_count="count(number)")
+    return columns.where("distinct_count != total_rows")
 
 
-def describe_measures(numbers: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
-    """The rounded ``STATISTICS`` and ``OUTLIER_FIGURES`` of each column of ``numbers`` that is no key.
+def describe_measures(values: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
+    """The rounded ``STATISTICS`` and ``OUTLIER_FIGURES`` of the ``measure_columns``.
 
-    Nulls must be among the numbers: they count as rows in the outlier share and in the test for keys.
+    Nulls must be among the values: they count as rows in the outlier share and in the test for keys.
     """
-    values = derive(values_with_quartiles(numbers, COLUMN, "text"), **fence_bounds(factor, factor))
+    groups = Groups.of(values, *COLUMN)
+    if groups.has_hot_group:
+        # Keys have the most distinct values of all, so it pays to set them aside before anything is sorted.
+        groups = replace(groups, frame=Lookup(measure_columns(groups.frame), *COLUMN).join(groups.frame, "semi"))
     hits = f"sum(if({is_outside('number')}, copies, 0))"
-    constants = {name: f"max({name})" for name in ("median", "q1", "q3", "lower_bound", "upper_bound")}
     exact = summarize(
-        values, COLUMN, **_moments("median"), **constants, hits=hits, pct=share(hits, "sum(copies)"), is_measure=_IS_NO_KEY
+        derive(with_quartiles(groups), **fence_bounds(factor, factor)),
+        COLUMN,
+        **_moments("median"),
+        **{name: f"max({name})" for name in ("median", "q1", "q3", "lower_bound", "upper_bound")},
+        hits=hits,
+        pct=share(hits, "sum(copies)"),
+        is_measure=_IS_NO_KEY,
     )
     figures = (name if name == "hits" else f"{rounded(name)} AS {name}" for name in (*STATISTICS, *OUTLIER_FIGURES))
     return exact.where("is_measure").selectExpr(*COLUMN, *figures)
 
 
-def strong_pairs(pairs: DataFrame, threshold: float = STRONG_CORRELATION) -> DataFrame:
-    """The rounded Pearson ``correlation`` of each pair of columns whose absolute value exceeds the threshold.
+def pearson(x: str, y: str) -> str:
+    """The correlation aggregate over rows with both values. Null if a side is constant, where ``corr`` fails."""
+    both = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
+    vary = " AND ".join(f"min({side}) {both} < max({side}) {both}" for side in (x, y))
+    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) {both} * stddev_pop({y}) {both})"
+    return f"if({vary}, nanvl({ratio}, NULL), NULL)"
 
-    ``pairs`` has ``dataset``, ``column1``, ``column2`` and one row's two values ``x`` and ``y``. Spark's ``corr``
-    is avoided because it fails on a constant column.
-    """
-    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    fitted = summarize(
-        pairs.where("x IS NOT NULL AND y IS NOT NULL"),
-        ["dataset", "column1", "column2"],
-        r=f"if(min(x) < max(x) AND min(y) < max(y), nanvl({pearson}, NULL), NULL)",
-    )
-    strong = fitted.where(f"{settled('abs(r)')} > {float(threshold)}D")
+
+def strong_pairs(pairs: DataFrame, threshold: float = STRONG_CORRELATION) -> DataFrame:
+    """Keep the pairs of columns whose ``pearson`` value ``r`` is beyond the threshold, and round it."""
+    strong = pairs.where(f"{settled('abs(r)')} > {float(threshold)}D")
     return strong.selectExpr("dataset", "column1", "column2", f"{rounded('r')} AS correlation")
 
 
@@ -101,14 +107,13 @@ class _Clip:
     passes: int = 0
 
 
-def clip_extremes(numbers: DataFrame, deviations: float = 3.0) -> DataFrame:
+def clip_extremes(values: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Drop values far from the mean again and again, until each measure's range settles.
 
     A pass only ever narrows a range, so it is one aggregate over the stored distinct values, and one summary row
     per measure comes back. Use it on tables, whose schemas bound the number of measures.
     """
-    spark = numbers.sparkSession
-    values = checkpoint(summarize(numbers, [*COLUMN, "number", "text"], copies="count(*)"))
+    spark, values = values.sparkSession, checkpoint(values)
     whole = summarize(values, COLUMN, **_moments("0D"), centre="max_by(number, if(number IS NULL, 0, copies))", is_measure=_IS_NO_KEY)
     unsettled = {
         (row.dataset, row.column_name): _Clip(row["min"], row["max"], row.centre, row.value_count)

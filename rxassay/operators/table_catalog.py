@@ -5,11 +5,12 @@ from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
 from rxassay.functions.content import content_flags
-from rxassay.functions.dates import MONTH_FIRST_LAYOUTS, layout_bits, layout_of, to_date
+from rxassay.functions.dates import MONTH_FIRST_LAYOUTS, layout_bits, layout_of
 from rxassay.functions.money import MONEY_NAME, amount_fault, bare_amount
-from rxassay.functions.numbers import differ_by_one, percent
+from rxassay.functions.numbers import differ_by_one, finite, percent
 from rxassay.functions.sql import derive, literal, one_of, quoted, summarize
 from rxassay.functions.types import NUMERIC_TYPES, comparable, is_numeric, is_text
 from rxassay.operators.cells import (
@@ -17,14 +18,12 @@ from rxassay.operators.cells import (
     IS_MISSING,
     IS_NULL,
     SHOWN,
+    Cells,
     Tables,
-    count_per_column,
-    for_every_column,
     narrowed,
+    per_column,
     session_of,
-    table_cells,
     table_columns,
-    value_counts,
 )
 from rxassay.operators.skew import ordered_slices, task_rows
 from rxassay.session import concurrently
@@ -50,14 +49,21 @@ def head_sample(table: DataFrame, order_by: str, group_by: str, rows: int = SAMP
 
 def key_columns(tables: Tables) -> DataFrame:
     """Exact null and distinct counts of every column, and whether it could be a primary key."""
-    counts = count_per_column(tables, value_counts(table_cells(tables)), **_KEY_COUNTS)
+    cells = Cells(tables)
+    counts = cells.count_per_column(cells.value_counts(), **_KEY_COUNTS)
     return derive(counts, **_KEY_FLAGS, is_primary_key=" AND ".join(_KEY_FLAGS.values()))
 
 
 def column_extents(tables: Tables) -> DataFrame:
     """The longest value of each text column and the largest of each numeric one."""
-    longest = "bigint(max(if(data_type = 'string', length(text), NULL)))"
-    return for_every_column(tables, summarize(table_cells(tables), COLUMN, max_length=longest, max_value="max(number)"))
+
+    def extents(field: StructField) -> dict[str, str]:
+        return {
+            "max_length": f"bigint(max(length({quoted(field.name)})))" if is_text(field) else "bigint(NULL)",
+            "max_value": f"max({finite(quoted(field.name)) if is_numeric(field) else 'double(NULL)'})",
+        }
+
+    return per_column(tables, extents, "max_length bigint, max_value double")
 
 
 def auto_increment_columns(table: DataFrame, order_by: str) -> list[str]:
@@ -103,8 +109,9 @@ def catalog_tables(tables: Tables, order_by: str) -> DataFrame:
         f"(dataset = {literal(name)} AND {one_of('column_name', columns)})" for name, columns in zip(tables, counting)
     )
     tests = content_flags("shown")
+    cells = Cells(tables, lambda _, field: field.name != order_by, carried=[f"{quoted(order_by)} AS position"])
     values = derive(
-        value_counts(table_cells(tables, order_by), first_position="min(position)"),
+        cells.value_counts(first_position="min(position)"),
         shown=f"if({one_of('data_type', ('string', 'boolean', *NUMERIC_TYPES))}, {SHOWN}, NULL)",
         layouts=f"if(data_type = 'string', {layout_bits('text')}, 0)",
     )
@@ -130,19 +137,20 @@ def catalog_tables(tables: Tables, order_by: str) -> DataFrame:
 
 def date_layouts(tables: Tables) -> DataFrame:
     """Per column of date texts, the rows in each layout, and those whose day and month could be swapped."""
-    values = derive(value_counts(table_cells(tables)), layout=f"if({IS_MISSING}, 'missing', coalesce({layout_of('text')}, 'unparsed'))")
-    dated = derive(values, read=f"if({one_of('layout', MONTH_FIRST_LAYOUTS)}, {to_date('text')}, NULL)")
-    swappable = "day(read) <= 12 AND day(read) != month(read)"
-    return summarize(dated, [*COLUMN, "layout"], row_count="sum(copies)", ambiguous_rows=f"sum(if({swappable}, copies, 0))")
+    layout = f"if({IS_MISSING}, 'missing', coalesce({layout_of('text')}, 'unparsed'))"
+    values = derive(Cells(tables).value_counts(), layout=layout)
+    month, day = (f"try_cast(regexp_extract(text, '([0-9]+).([0-9]+)', {part}) AS int)" for part in (1, 2))
+    swappable = f"{one_of('layout', MONTH_FIRST_LAYOUTS)} AND {day} <= 12 AND {day} != {month}"
+    ambiguous = f"sum(if({swappable}, copies, 0))"
+    return summarize(values, [*COLUMN, "layout"], row_count="sum(copies)", ambiguous_rows=ambiguous)
 
 
 def currency_audit(tables: Tables) -> DataFrame:
     """Malformed, negative and zero amounts in each text or numeric column whose name suggests money."""
-    money = narrowed(tables, lambda field: bool(MONEY_NAME.search(field.name.lower())) and (is_text(field) or is_numeric(field)))
-    values = derive(derive(value_counts(table_cells(money)), shown=SHOWN), bare=bare_amount("shown"))
+    money = Cells(tables, lambda _, field: MONEY_NAME.search(field.name.lower()) and (is_text(field) or is_numeric(field)))
+    values = derive(derive(money.value_counts(), shown=SHOWN), bare=bare_amount("shown"))
     faults = ("invalid", "negative", "zero")
-    counts = count_per_column(
-        money,
+    counts = money.count_per_column(
         derive(values, fault=amount_fault("shown", "bare")),
         **{f"{fault}_count": f"sum(if(fault = '{fault}', copies, 0))" for fault in faults},
         total_records="sum(copies)",

@@ -1,76 +1,51 @@
 """Profiles and reports of typed tables."""
 
 from collections.abc import Collection, Mapping
-from itertools import batched, combinations
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from rxassay.functions.numbers import finite
 from rxassay.functions.sql import derive, literal, quoted, summarize
-from rxassay.operators.cells import Tables, session_of, table_columns, union_all, united_cells, unpivot
-from rxassay.operators.checks import CHECKS
+from rxassay.operators.cells import Cells, Tables, side_by_side, table_columns, table_shapes
+from rxassay.operators.checks import TableChecks, rule_checks
 from rxassay.operators.profile import profile
 from rxassay.operators.rules import RULE_LISTS, rule_lists, with_drift
 from rxassay.operators.scoring import SCORES
 from rxassay.operators.skew import in_order
-from rxassay.operators.statistics import OUTLIER_FIGURES, STATISTICS, may_measure
-from rxassay.sources.tables import local_table
+from rxassay.operators.statistics import OUTLIER_FIGURES, STATISTICS, may_measure, pearson
 
-# Table, then column, then the names of the checks that it must pass.
-TableChecks = Mapping[str, Mapping[str, Collection[str]]]
+# A correlation keeps 14 numbers, and Spark compiles no aggregate that keeps more than 100.
+PAIRS_PER_SCAN = 5
 
-PAIRS_PER_SCAN = 6
 
-
-def ruled_cells(tables: Tables, checks: TableChecks, dataset: str | None = None) -> DataFrame:
-    """The input of ``rule_checks``. Columns without a check are not read."""
-    spark, frames, stand_ins = session_of(tables), [], []
-    for name, table in tables.items():
-        wanted = {column: named for column, named in checks.get(name, {}).items() if column in table.columns}
-        flags = {column: {check: check in named for check in CHECKS} for column, named in wanted.items()}
-        frames += unpivot(table, dataset or literal(name), flags, "1 AS weight")
-        stand_ins += [(name, column, None, None, None, 0, *flagged.values()) for column, flagged in flags.items()]
-    fields = ", ".join(f"`{check}` boolean" for check in CHECKS)
-    schema = f"dataset string, column_name string, data_type string, text string, number double, weight int, {fields}"
-    return union_all([*frames, local_table(spark, [] if dataset else stand_ins, schema)])
-
-
-def measure_numbers(tables: Tables, dataset: str | None = None) -> DataFrame:
-    """The cells of the columns whose type and name make them measures."""
-    frames = []
-    for name, table in tables.items():
-        frames += unpivot(table, dataset or literal(name), {field.name: {} for field in table.schema if may_measure(field)})
-    return united_cells(session_of(tables), frames)
+def measure_values(tables: Tables, dataset: str | None = None) -> DataFrame:
+    """The value counts of the columns whose type and name make them measures."""
+    return Cells(tables, lambda _, field: may_measure(field), dataset).value_counts().drop("data_type")
 
 
-def measure_pairs(tables: Tables, dataset: str | None = None) -> DataFrame:
-    """The input of ``strong_pairs``: each row's values for every two of its table's measures."""
-    frames = [local_table(session_of(tables), [], "dataset string, column1 string, column2 string, x double, y double")]
+def _measure_pairs(tables: Tables, dataset: str | None) -> DataFrame:
+    prepared, pairs = {}, {}
     for name, table in tables.items():
-        measures = [field.name for field in table.schema if may_measure(field)]
-        for pairs in batched(combinations(measures, 2), PAIRS_PER_SCAN):
-            rows = ", ".join(f"{literal(x)}, {literal(y)}, {finite(quoted(x))}, {finite(quoted(y))}" for x, y in pairs)
-            stacked = f"stack({len(pairs)}, {rows}) AS (column1, column2, x, y)"
-            frames.append(table.selectExpr(f"{dataset or literal(name)} AS dataset", stacked))
-    return union_all(frames)
+        measures = {f"_measure{at}": field.name for at, field in enumerate(table.schema) if may_measure(field)}
+        prepared[name] = derive(table, **{alias: finite(quoted(column)) for alias, column in measures.items()})
+        pairs[name] = [
+            {"column1": literal(measures[x]), "column2": literal(measures[y]), "r": pearson(x, y)}
+            for x, y in combinations(measures, 2)
+        ]
+    return side_by_side(prepared, pairs, "column1 string, column2 string, r double", dataset, PAIRS_PER_SCAN)
 
 
-def _profile(datasets: DataFrame, tables: Tables, checks: TableChecks, dataset: str | None = None) -> DataFrame:
-    return profile(datasets, ruled_cells(tables, checks, dataset), measure_numbers(tables, dataset), measure_pairs(tables, dataset))
-
-
-def profile_tables(tables: Tables, checks: TableChecks | None = None) -> DataFrame:
-    """One profile row per table, with its ``total_rows``."""
-    named = local_table(session_of(tables), [(name, 0) for name in tables], "dataset string, weight int")
-    rows = union_all([named, *(table.selectExpr(f"{literal(name)} AS dataset", "1 AS weight") for name, table in tables.items())])
-    return _profile(summarize(rows, ["dataset"], total_rows="sum(weight)"), tables, checks or {})
+def profile_tables(tables: Tables, checks: TableChecks | None = None, dataset: str | None = None) -> DataFrame:
+    """One profile row, with the shape, per table or per value of the ``dataset`` expression."""
+    checked = rule_checks(tables, checks or {}, dataset)
+    return profile(table_shapes(tables, dataset), checked, measure_values(tables, dataset), _measure_pairs(tables, dataset))
 
 
 def profile_groups(table: DataFrame, group_by: str, checks: Mapping[str, Collection[str]]) -> DataFrame:
     """One profile row per value of a column, null included, as if each value's rows were a table of their own."""
     dataset = f"coalesce(concat('=', string({quoted(group_by)})), '')"
-    sizes = summarize(table.selectExpr(f"{dataset} AS dataset"), ["dataset"], total_rows="count(*)")
-    profiles = _profile(sizes, {"table": table}, {"table": checks}, dataset)
+    profiles = profile_tables({"table": table}, {"table": checks}, dataset)
     value = f"cast(if(dataset = '', NULL, substr(dataset, 2)) AS {table.schema[group_by].dataType.simpleString()})"
     return profiles.selectExpr(f"{value} AS {quoted(group_by)}", "* EXCEPT (dataset)")
 
@@ -92,9 +67,7 @@ def report_rows(profiles: DataFrame, tables: Tables, rules: DataFrame) -> DataFr
 
     ``note`` holds the messages of findings and, in the section ``rules``, the lists of flagged columns.
     """
-    headers = summarize(
-        table_columns(tables), ["dataset"], header=in_order("column_name", "column_sequence"), total_columns="count(*)"
-    )
+    headers = summarize(table_columns(tables), ["dataset"], header=in_order("column_name", "column_sequence"))
     described = with_drift(profiles.join(headers, "dataset").join(rule_lists(rules), "dataset", "left"), "header")
     kinds = "array_distinct(transform(findings, item -> struct(item.column_name, item.rule)))"
     alike = "filter(findings, item -> item.column_name = kind.column_name AND item.rule = kind.rule)"

@@ -19,11 +19,13 @@ def _all_sheets(spark: SparkSession, data_dir: str) -> Sheets:
     return Sheets.read(load(spark, data_dir, "landing_files"), workbooks=True)
 
 
-def _registered_sheets(spark: SparkSession, data_dir: str) -> tuple[Sheets, DataFrame]:
+def _registered_sheets(spark: SparkSession, data_dir: str, sample_records: int | None = None) -> list:
+    """The sheets of the registered sources, and the listing of the whole zone."""
     files, entries = load_all(spark, data_dir, "landing_files", "source_registry")
     registry = Registry(entries)
-    sheets, discovered = concurrently(spark, [Sheets.read(registry.registered(files), workbooks=True).stored, lambda: registry.discover(files)])
-    return sheets, discovered
+    decoded = decode_files(registry.registered(files), workbooks=True)
+    sheets = Sheets.of(file_catalog.sampled(decoded, sample_records) if sample_records else decoded)
+    return concurrently(spark, [sheets.stored, lambda: registry.discover(files)])
 
 
 def save_catalog(sheets: Sheets, discovered: DataFrame, root: str) -> DataFrame:
@@ -42,9 +44,14 @@ def save_catalog(sheets: Sheets, discovered: DataFrame, root: str) -> DataFrame:
     return catalog
 
 
-def build_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Infer a catalog row for every column of every registered CSV file and workbook, and save the catalog."""
-    return save_catalog(*_registered_sheets(spark, data_dir), output_root(spark, output_dir))
+def build_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sample_records: int | None = None
+) -> DataFrame:
+    """Infer a catalog row for every column of every registered CSV file and workbook, and save the catalog.
+
+    All records count, unless ``sample_records`` asks for a quick catalog from each file's first ones.
+    """
+    return save_catalog(*_registered_sheets(spark, data_dir, sample_records), output_root(spark, output_dir))
 
 
 def review_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,6 +115,11 @@ def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_summary(load(spark, data_dir, "file_rules"))
 
 
+def unused_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the datasets that have rules but no CSV file or workbook of their name in the raw zone."""
+    return rules.unused_rules(*load_all(spark, data_dir, "file_rules", "landing_files"))
+
+
 def rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find column names that are flagged in some datasets but not in others."""
     return rules.rule_conflicts(load(spark, data_dir, "file_rules"))

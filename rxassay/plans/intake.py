@@ -5,11 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from rxassay.functions.paths import IS_WORKBOOK
 from rxassay.operators import intake
 from rxassay.sources.outputs import output_root, replace_table
+from rxassay.sources.scratch import checkpoint
 from rxassay.sources.sheets import Sheets, decode_files
 from rxassay.sources.tables import load, load_all, spread
 from rxassay.sources.workbooks import decode_workbooks
 
 
+def _ingest(decoded: DataFrame, failures_output: str) -> DataFrame:
+    stored = checkpoint(decoded)
+    replace_table(stored.where("error IS NOT NULL").selectExpr("file_path", "error"), failures_output)
+    return intake.file_cells(stored)
+
+
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw zone: number the accepted files of each registered source and say why others are skipped."""
     files, registry = load_all(spark, data_dir, "landing_files", "source_registry")
@@ -18,17 +25,14 @@ def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read all CSV files into one table of cells, and write a list of the unreadable ones."""
-    sheets = Sheets.read(load(spark, data_dir, "landing_files")).stored()
-    replace_table(sheets.failures(), f"{output_root(spark, output_dir)}/intake/unreadable_csv_files")
-    return sheets.cells()
+    decoded = decode_files(load(spark, data_dir, "landing_files"))
+    return _ingest(decoded, f"{output_root(spark, output_dir)}/intake/unreadable_csv_files")
 
 
 def read_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the first sheet of all workbooks into one table of cells, and write a list of the unreadable ones."""
     workbooks = spread(load(spark, data_dir, "landing_files").where(IS_WORKBOOK), "file_path")
-    sheets = Sheets.of(decode_workbooks(workbooks)).stored()
-    replace_table(sheets.failures(), f"{output_root(spark, output_dir)}/intake/unreadable_workbooks")
-    return sheets.cells()
+    return _ingest(decode_workbooks(workbooks), f"{output_root(spark, output_dir)}/intake/unreadable_workbooks")
 
 
 def file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

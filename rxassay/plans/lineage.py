@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxassay.operators import lineage
 from rxassay.operators.intake import Registry
+from rxassay.session import concurrently
 from rxassay.sources.outputs import output_root, replace_table
 from rxassay.sources.sheets import decode_files
 from rxassay.sources.tables import load, load_all
@@ -17,11 +18,20 @@ def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Re
 
 
 def build_lineage_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Derive the source, file and column graph of the raw zone, write its nodes and edges, and return the edges."""
-    root = output_root(spark, output_dir)
+    """Write the source, file and column graph of the raw zone and the folders that the registry lacks.
+
+    Returns the edges.
+    """
+    folder = f"{output_root(spark, output_dir)}/lineage"
     edges, discovered, registry = _graph(spark, data_dir)
-    stored = replace_table(edges, f"{root}/lineage/edges")
-    replace_table(lineage.lineage_nodes(stored, discovered, registry), f"{root}/lineage/nodes")
+    stored = replace_table(edges, f"{folder}/edges")
+    concurrently(
+        spark,
+        [
+            lambda: replace_table(lineage.lineage_nodes(stored, discovered, registry), f"{folder}/nodes"),
+            lambda: replace_table(lineage.unregistered_folders(discovered), f"{folder}/unregistered_folders"),
+        ],
+    )
     return stored
 
 

@@ -6,6 +6,7 @@ from rxassay.functions.money import is_valid_amount
 from rxassay.functions.sql import derive, literal
 from rxassay.operators import checks, repair, statistics, table_profile
 from rxassay.operators.cells import COLUMN, Tables
+from rxassay.operators.profile import section_rows
 from rxassay.operators.rules import table_checks
 from rxassay.operators.scoring import SCORES
 from rxassay.sources.outputs import output_root, replace_table
@@ -21,12 +22,8 @@ def _with_rules(spark: SparkSession, data_dir: str, *names: str) -> tuple[Tables
     return tables, tables.pop("table_rules")
 
 
-def _measure_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_profile.measure_numbers(load_data_columns(spark, data_dir))
-
-
-def _listed(profiles: DataFrame, section: str) -> DataFrame:
-    return profiles.selectExpr("dataset", f"inline(sort_array({section}))")
+def _measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_profile.measure_values(load_data_columns(spark, data_dir))
 
 
 def save_table_report(tables: Tables, rules: DataFrame, root: str, zone: str) -> DataFrame:
@@ -59,7 +56,7 @@ def encrypted_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each of the four checks on exactly the columns that the catalog flags for it."""
     tables, rules = _with_rules(spark, data_dir)
-    return checks.rule_checks(table_profile.ruled_cells(tables, table_checks(rules, tables)))
+    return checks.rule_checks(tables, table_checks(rules, tables))
 
 
 def monthly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,22 +73,22 @@ def validate_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_measure_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that get statistics: numeric, not named like a label and not distinct in every row."""
-    return statistics.measure_columns(_measure_numbers(spark, data_dir))
+    return statistics.measure_columns(_measure_values(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact descriptive statistics of every measure."""
-    return statistics.describe_measures(_measure_numbers(spark, data_dir)).selectExpr(*COLUMN, *statistics.STATISTICS)
+    return statistics.describe_measures(_measure_values(spark, data_dir)).selectExpr(*COLUMN, *statistics.STATISTICS)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of every measure that lie outside its interquartile fences."""
-    return statistics.describe_measures(_measure_numbers(spark, data_dir)).selectExpr(*COLUMN, *statistics.OUTLIER_FIGURES)
+    return statistics.describe_measures(_measure_values(spark, data_dir)).selectExpr(*COLUMN, *statistics.OUTLIER_FIGURES)
 
 
 def clip_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the three-sigma test until nothing more is removed, and report each measure's settled range."""
-    return statistics.clip_extremes(_measure_numbers(spark, data_dir))
+    return statistics.clip_extremes(_measure_values(spark, data_dir))
 
 
 def product_sale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +100,12 @@ def product_sale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strong_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of measures that move together strongly."""
-    return _listed(table_profile.profile_tables(load_data_columns(spark, data_dir)), "correlations")
+    return section_rows(table_profile.profile_tables(load_data_columns(spark, data_dir)), "correlations")
 
 
 def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn statistics, outlier shares and correlations into findings for a person to look at."""
-    return _listed(table_profile.profile_tables(load_data_columns(spark, data_dir)), "findings")
+    return section_rows(table_profile.profile_tables(load_data_columns(spark, data_dir)), "findings")
 
 
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,8 +97,3 @@ class Sheets:
     def columns(self) -> DataFrame:
         """One row per column of every readable file."""
         return self.segments().where("first_record = 1").drop("first_record", "previous", "cells")
-
-    def cells(self) -> DataFrame:
-        """One row per cell below the header."""
-        exploded = self.segments().selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (at, cell_text)")
-        return exploded.selectExpr("file_path", "first_record + at AS record_no", "column_sequence", "column_name", "cell_text")

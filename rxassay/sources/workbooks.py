@@ -2,12 +2,12 @@
 
 import io
 import posixpath
-import re
 import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from string import ascii_uppercase
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -19,6 +19,8 @@ from rxassay.functions.text import NULL_TOKENS
 # The built-in number formats that show a date, and the day from which such numbers count.
 DATE_FORMATS = range(14, 23)
 EPOCH = datetime(1899, 12, 30)
+# The size of a sheet in the file format.
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
 _SHEET = pa.schema({
     "error": pa.string(),
@@ -33,18 +35,27 @@ _DAMAGE = (
 )
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    """The prefix of an element's tag. Searching by full tag is many times faster than by wildcard."""
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _rich_text(element: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in element.findall("{*}t") + element.findall("{*}r/{*}t"))
+    space = _namespace(element)
+    return "".join([run.findtext(space + "t", "") for run in (element, *element.findall(space + "r"))])
 
 
 def _column_number(address: str) -> int:
-    letters = re.sub("[^A-Z]", "", address.upper())
-    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = 26 * number + ascii_uppercase.index(letter) + 1
+    return number
 
 
 def _cell_value(cell: ElementTree.Element, shared: list[str], date_styles: set[int]) -> tuple[str | None, bool]:
     """A cell's text, or None if it stores nothing, and whether it is a native date."""
-    kind, stored, inline = cell.get("t", "n"), cell.findtext("{*}v"), cell.find("{*}is")
+    space = _namespace(cell)
+    kind, stored, inline = cell.get("t", "n"), cell.findtext(space + "v"), cell.find(space + "is")
     if inline is not None:
         return _rich_text(inline), False
     if not stored or kind in ("str", "e", "d"):
@@ -76,8 +87,10 @@ def _first_sheet(content: bytes) -> dict[tuple[int, int], tuple[str, bool]]:
     cells, row_no = {}, 0
     for row in rows:
         row_no, column_no = int(row.get("r", row_no + 1)), 0
-        for cell in row.findall("{*}c"):
+        for cell in row.findall(_namespace(row) + "c"):
             column_no = _column_number(cell.get("r", "")) or column_no + 1
+            if not (1 <= row_no <= MAX_ROWS and column_no <= MAX_COLUMNS):
+                raise ValueError("a cell lies outside the sheet")
             text, is_date = _cell_value(cell, shared, date_styles)
             if text is not None:
                 cells[row_no, column_no] = text, is_date
@@ -97,7 +110,7 @@ def _decode(content: bytes) -> dict:
     for (row, column), (text, is_date) in cells.items():
         if row == 1:
             header[column - 1] = text
-        elif row > 1 and column <= width and text not in NULL_TOKENS:
+        elif column <= width and text not in NULL_TOKENS:
             records[row - 2][column - 1] = text
             if not is_date:
                 native_dates[column - 1] = min(native_dates[column - 1], row - 2)

@@ -94,7 +94,7 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | N
     """Keep the completeness of the encounter feed per day of creation. The state is one row per day."""
     folder = f"{output_root(spark, output_dir)}/streams/daily_quality"
     feed = read_feed(spark, data_dir, "encounters")
-    missing = " + ".join(["0", *(f"int({test})" for test in _mandatory_breaks(spark, data_dir, "encounters", feed).values())])
+    missing = f"size({repair.reasons(_mandatory_breaks(spark, data_dir, 'encounters', feed))})"
     rows = feed.where("created_at IS NOT NULL").selectExpr("date(created_at) AS created_on", f"{missing} AS missing")
     days = summarize(rows, ["created_on"], total_rows="count(*)", missing_cells="sum(missing)", incomplete_rows="count_if(missing > 0)")
     for_each_batch(days, folder, lambda totals, _: replace_table(totals, f"{folder}/metrics"), mode="complete")

@@ -235,6 +235,12 @@ def rule_summary(data):
         yield dataset, *(", ".join(names) if names else "None" for names in lists)
 
 
+def unused_rules(data):
+    delivered = {_stem(path).lower() for extension in (".csv", ".xlsx") for path in _read(data, extension)}
+    named = v.grouped(data["file_rules"], lambda rule: v.fold(rule["file_name"]))
+    return [(name, len(rules), rules[0]["rule_id"]) for name, rules in named.items() if name not in {None, *delivered}]
+
+
 def rule_conflicts(data):
     for name, rules in v.grouped(_named_rules(data), lambda rule: rule[1]).items():
         for at, check in enumerate(CHECKS):
@@ -312,6 +318,15 @@ def stream_file_checks(data):
         yield from ((path, *key, hits, profile.rows, v.percent(hits, profile.rows)) for key, (hits, _) in profile.checks.items())
 
 
+def file_statistics(data):
+    for path, profile in _raw_profiles(data):
+        yield from ((path, name, *figures.values()) for name, figures in profile.measures.items())
+
+
+def file_findings(data):
+    return [(path, *finding) for path, profile in _raw_profiles(data) for finding in profile.findings]
+
+
 def score_advice(data):
     for path, profile in _raw_profiles(data):
         for (name, advice), exact, score in zip(ADVICE.items(), profile.components, profile.scores):

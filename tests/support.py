@@ -1,8 +1,11 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+
+import pyarrow as pa
 
 from tests.brute_force import files, pages, tables
 
@@ -15,11 +18,18 @@ def brute_force(job):
     return next((getattr(module, job) for module in (files, pages, tables) if hasattr(module, job)), None)
 
 
-def rows_of(frame):
-    table = frame.toArrow()
+def rows_of(result):
+    """The rows of a DataFrame or an Arrow table as tuples."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _same_value(left, right):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
