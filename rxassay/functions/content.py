@@ -47,12 +47,13 @@ def content_flags(text: str) -> dict[str, str]:
     """The catalog's five content tests on one value."""
     lowered = f"lower({text})"
     money = rf"\d ?(?:{CURRENCY_WORDS})\b|\b(?:{CURRENCY_WORDS}) ?\d"
+    is_short = f"octet_length({text}) <= {max(map(len, DEFAULT_VALUES))}"
     symbol = matches(text, f"[{CURRENCY_SYMBOLS}]")
     mentions_currency = matches(lowered, f"(?={_initials(CURRENCY_WORDS)})(?:{CURRENCY_WORDS})")
     email = f"contains({text}, '@') AND {matches(text, FLAG_EMAIL.replace(r'\b', _BOUNDARY))}"
     digits = f"octet_length({text}) >= 10 AND ({holds(text, FLAG_PHONE)} OR {holds(text, FLAG_SSN)})"
     return {
-        "is_default": f"(octet_length({text}) <= {max(map(len, DEFAULT_VALUES))} AND {one_of(lowered, DEFAULT_VALUES)})",
+        "is_default": f"({is_short} AND {one_of(lowered, DEFAULT_VALUES)})",
         "is_sensitive": f"(({email}) OR ({digits}))",
         "is_encrypted": matches_whole(text, FLAG_ENCODED),
         "is_currency": f"({symbol} OR ({mentions_currency} AND {holds(lowered, money)}))",

@@ -77,6 +77,13 @@ def deletions(clean: str) -> str:
     return f"transform(sequence(0, length({clean})), place -> {dropped})"
 
 
+def double_deletions(clean: str, window: int) -> str:
+    """Every way to drop two of a name's first ``window`` characters. Names within two edits share one."""
+    kept = f"left({clean}, one), substr({clean}, one + 2, two - one - 1), substr({clean}, two + 2, {window - 1} - two)"
+    with_second = f"transform(sequence(one + 1, {window - 1}), two -> concat({kept}))"
+    return f"flatten(transform(sequence(0, {window - 2}), one -> {with_second}))"
+
+
 def one_edit_keys(clean: str) -> str:
     """Digests of the name with a wildcard over, or between, its characters.
 

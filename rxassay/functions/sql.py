@@ -1,4 +1,4 @@
-"""Quoting for Spark SQL text, and two shorthands for applying named expressions to a DataFrame."""
+"""Quoting for Spark SQL text, and three shorthands for applying named expressions to a DataFrame."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -46,6 +46,16 @@ def matches_whole(text: str, pattern: str) -> str:
     return matches(text, rf"\A(?:{pattern})\z")
 
 
+def once(expression: str) -> str:
+    """For ``derive`` or ``project``: a costly value that Spark would otherwise compute again inside later filters."""
+    return f"explode(array({expression}))"
+
+
+def project(frame: DataFrame, /, *kept: str, **named: str) -> DataFrame:
+    """Select some expressions as they are, and others under a name."""
+    return frame.selectExpr(*kept, *(f"{sql} AS {quoted(name)}" for name, sql in named.items()))
+
+
 def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns."""
     return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})

@@ -5,7 +5,7 @@ Figures that need no grouping by value are aggregated side by side and only the
 columns.
 """
 
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import batched
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxassay.functions.numbers import finite, plain_decimal
-from rxassay.functions.sql import derive, literal, quoted, record, summarize
+from rxassay.functions.sql import derive, literal, one_of, project, quoted, record, summarize
 from rxassay.functions.text import is_missing_text
 from rxassay.functions.types import is_numeric, lost_digits, type_label
 from rxassay.sources.tables import local_table
@@ -43,11 +43,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def narrowed(tables: Tables, wanted: Callable[[T.StructField], object]) -> dict[str, DataFrame]:
     """Each table with only the columns that pass a test."""
     return {
-        name: table.selectExpr(*(quoted(field.name) for field in table.schema if wanted(field)))
+        name: project(table, *(quoted(field.name) for field in table.schema if wanted(field)))
         for name, table in tables.items()
     }
 
 
+def is_among(columns: Mapping[str, Iterable[str]]) -> str:
+    """A test of ``dataset`` and ``column_name`` against some column names of each dataset."""
+    tests = (f"dataset = {literal(name)} AND {one_of('column_name', names)}" for name, names in columns.items())
+    return f"({' OR '.join(tests)})"
+
+
 def side_by_side(
     tables: Tables,
     results: Mapping[str, Sequence[Mapping[str, str]]],
@@ -64,10 +70,10 @@ def side_by_side(
         groups = table.groupBy(F.expr(f"{dataset} AS dataset")) if dataset else table.groupBy()
         for part in batched(results[name], per_scan):
             totals = groups.agg(F.expr(f"array({', '.join(record(**figures) for figures in part)}) AS results"))
-            frames.append(totals.selectExpr("dataset" if dataset else f"{literal(name)} AS dataset", "results"))
+            frames.append(project(totals, "dataset" if dataset else f"{literal(name)} AS dataset", "results"))
     if not frames:
         return local_table(session_of(tables), [], f"dataset string, {schema}")
-    return union_all(frames).selectExpr("dataset", "inline_outer(results)")
+    return project(union_all(frames), "dataset", "inline_outer(results)")
 
 
 def per_column(
@@ -121,9 +127,9 @@ class Cells:
         for name, table in tables.items():
             cells = [_cell(place, field) for place, (owner, field) in enumerate(fields) if owner == name]
             for part in batched(cells, COLUMNS_PER_SCAN):
-                frames.append(table.selectExpr(*copied, f"inline(array({', '.join(part)}))"))
+                frames.append(project(table, *copied, f"inline(array({', '.join(part)}))"))
         no_cell = ("0 AS place", "string(NULL) AS text", "double(NULL) AS number")
-        self.frame = union_all(frames or [next(iter(tables.values())).selectExpr(*copied, *no_cell).limit(0)])
+        self.frame = union_all(frames or [project(next(iter(tables.values())), *copied, *no_cell).limit(0)])
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Replace ``place`` by the column's ``dataset``, ``column_name`` and ``data_type``."""

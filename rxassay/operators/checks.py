@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField
 
 from rxassay.functions.content import encrypted_tests, sensitive_tests
 from rxassay.functions.numbers import percent
-from rxassay.functions.sql import derive, literal, quoted, summarize
+from rxassay.functions.sql import derive, literal, project, quoted, summarize
 from rxassay.functions.types import is_missing, is_text
 from rxassay.operators.cells import COLUMN, IS_NULL, Cells, Tables, per_column, side_by_side
 
@@ -46,7 +46,7 @@ def monthly_null_trend(table: DataFrame, columns: Collection[str], time_column:
     counts = [{"column_name": literal(name), **_missing_counts(table.schema[name])} for name in columns]
     dated, month = table.where(f"{quoted(time_column)} IS NOT NULL"), f"trunc(date({quoted(time_column)}), 'month')"
     months = side_by_side({"table": dated}, {"table": counts}, f"column_name string, {_TOTALS}", dataset=month)
-    shares = months.selectExpr("date(dataset) AS month_start", "column_name", "total_records", "hits", f"{_PCT} AS pct")
+    shares = project(months, "date(dataset) AS month_start", "column_name", "total_records", "hits", pct=_PCT)
     by_month = "OVER (PARTITION BY column_name ORDER BY month_start)"
     follows = f"add_months(lag(month_start) {by_month}, 1) = month_start"
     return derive(shares, pct_change=f"if({follows}, round(pct - lag(pct) {by_month}, 2), NULL)")
@@ -81,7 +81,7 @@ def check_results(counts: DataFrame) -> DataFrame:
         ELSE concat('(', check_name, ' values)')
     END"""
     named = ("dataset", "check_name", "column_name", "hits", "total_records")
-    return counts.selectExpr(*named, f"{_PCT} AS pct", f"{detail} AS detail")
+    return project(counts, *named, pct=_PCT, detail=detail)
 
 
 def rule_checks(tables: Tables, checks: TableChecks, dataset: str | None = None) -> DataFrame:

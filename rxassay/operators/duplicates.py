@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rxassay.functions.names import clean_value, one_edit_keys
-from rxassay.functions.sql import derive, literal, quoted, summarize
+from rxassay.functions.sql import derive, literal, project, quoted, summarize
 from rxassay.functions.text import fold
 from rxassay.functions.types import is_missing
 from rxassay.operators.graphs import clusters
@@ -14,19 +14,24 @@ from rxassay.sources.tables import ROW_NO
 SHORTEST_PHONE = 10
 
 
+def _name_if_it_varies(column: str) -> str:
+    # Inside a struct, null is a value like any other.
+    value = f"struct({quoted(column)})"
+    return f"if(min({value}) != max({value}), {literal(column)}, NULL)"
+
+
 def conflicting_duplicates(table: DataFrame, key: str) -> DataFrame:
     """For each key that several rows hold, how many different rows those are and in which columns they differ."""
     others = [name for name in table.columns if name not in (key, ROW_NO)]
     keyed = table.where(f"NOT {is_missing(table.schema[key])}")
     variants = summarize(keyed, [key, *others], row_count="count(*)", first_row_no=f"min({ROW_NO})")
-    differing = ", ".join(f"if(min(struct({quoted(name)})) != max(struct({quoted(name)})), {literal(name)}, NULL)" for name in others)
     return summarize(
         variants,
         [key],
         row_count="sum(row_count)",
         first_row_no="min(first_row_no)",
         variants="count(*)",
-        differing_columns=f"array_compact(array({differing}))",
+        differing_columns=f"array_compact(array({', '.join(map(_name_if_it_varies, others))}))",
     ).where("row_count > 1")
 
 
@@ -37,15 +42,19 @@ def patient_clusters(patients: DataFrame) -> DataFrame:
         if(customer_id RLIKE '[0-9]', concat('id:', customer_id), NULL),
         if(length(digits) >= {SHORTEST_PHONE} AND digits RLIKE '[1-9]', concat('phone:', digits), NULL),
         if(contains(email, '@'), concat('mailbox:', {fold('email')}), NULL))"""
-    people = clusters(patients.selectExpr(ROW_NO), ROW_NO, contacts.selectExpr(f"{ROW_NO} AS node", f"explode({keys}) AS key"))
-    return people.with_totals(cluster_size="count(*)").frame.selectExpr(ROW_NO, "cluster AS cluster_row_no", "cluster_size")
+    people = clusters(project(patients, ROW_NO), ROW_NO, project(contacts, node=ROW_NO, key=f"explode({keys})"))
+    sized = people.with_totals(cluster_size="count(*)").frame
+    return project(sized, ROW_NO, "cluster AS cluster_row_no", "cluster_size")
 
 
 def name_variant_clusters(names: DataFrame, matcher: NameMatcher) -> DataFrame:
     """Chain the names that the dictionary cannot correct by single edits, and propose each chain's commonest."""
     spellings = derive(summarize(names, ["name"], row_count="count(*)"), clean_name=clean_value("name"))
-    cleaned = checkpoint(summarize(spellings.where("clean_name IS NOT NULL"), ["clean_name"], row_count="sum(row_count)", name="min(name)"))
-    unknown = checkpoint(cleaned.join(matcher.close_matches(cleaned), "name", "anti").drop("name"))
-    chains = clusters(unknown, "clean_name", unknown.selectExpr("clean_name AS node", f"explode({one_edit_keys('clean_name')}) AS key"))
-    described = chains.with_totals(proposed_name="min_by(clean_name, struct(-row_count, clean_name))", cluster_size="count(*)")
-    return described.frame.selectExpr("clean_name", "row_count", "proposed_name", "cluster_size")
+    cleaned = summarize(spellings, ["clean_name"], row_count="sum(row_count)", name="min(name)")
+    usable = checkpoint(cleaned).where("clean_name IS NOT NULL")
+    unknown = checkpoint(usable.join(matcher.close_matches(usable), "name", "anti").drop("name"))
+    shared_keys = project(unknown, node="clean_name", key=f"explode({one_edit_keys('clean_name')})")
+    chains = clusters(unknown, "clean_name", shared_keys).with_totals(
+        proposed_name="min_by(clean_name, struct(-row_count, clean_name))", cluster_size="count(*)"
+    )
+    return project(chains.frame, "clean_name", "row_count", "proposed_name", "cluster_size")

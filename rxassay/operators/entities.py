@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rxassay.functions.content import CURRENCY_SYMBOLS, CURRENCY_WORDS, UNITS
-from rxassay.functions.sql import derive, matches, summarize
+from rxassay.functions.sql import derive, matches, project, summarize
 from rxassay.operators.skew import Lookup
-from rxassay.sources.sheets import IS_TEXT, Sheets
+from rxassay.sources.sheets import FILE_COLUMN, IS_TEXT, Sheets
 
 # Called once per task. It returns a function from texts to the entity labels found in each.
 ModelLoader = Callable[[], Callable[[list[str]], Iterable[Collection[str]]]]
@@ -29,9 +29,10 @@ UNIT_WORDS = (
     "kilos?|pounds?(?! sterling)|ounces?|inch|foot|feet|miles"
 )
 
-_NUMBER = rf"(?:\b\d[\d.,]*+\s?|\b(?:{NUMBER_WORDS})[\s-])"
-_MONEY = rf"(?iU){_NUMBER}(?:[{CURRENCY_SYMBOLS}]|(?:{MONEY_WORDS})\b)|(?:[{CURRENCY_SYMBOLS}]|\b(?:usd|eur|gbp|inr))\s?[-.]?\d"
-_QUANTITY = rf"(?iU){_NUMBER}(?:{UNIT_WORDS})\b"
+_NUMBER = rf"(?:(?<![\w+/])\d[\d.,/]*+\s?|\b(?:{NUMBER_WORDS})[\s-])"
+_SYMBOL = f"[{CURRENCY_SYMBOLS}]"
+_MONEY = rf"(?iU){_NUMBER}(?:{_SYMBOL}|(?:{MONEY_WORDS})\b)|(?:{_SYMBOL}|\b(?:usd|eur|gbp|inr))\s?[-.]?\d"
+_QUANTITY = rf"(?iU){_NUMBER}(?:{UNIT_WORDS})(?![\w+=])"
 
 
 def _load_spacy(name: str):
@@ -60,13 +61,12 @@ def tag_columns(sheets: Sheets, load_model: ModelLoader | None = None) -> DataFr
 
     A pretrained model, if given, sees each distinct text of the zone once. Otherwise word lists do the tagging.
     """
-    column = ["file_path", "column_sequence", "column_name"]
-    cells = sheets.segments().selectExpr(*column, f"explode_outer(if({IS_TEXT}, array_compact(cells), NULL)) AS cell")
+    cells = project(sheets.segments(), *FILE_COLUMN, cell=f"explode_outer(if({IS_TEXT}, array_compact(cells), NULL))")
     if load_model is None:
         tagged = derive(cells, has_money=matches("cell", _MONEY), has_unit=matches("cell", _QUANTITY))
     else:
-        texts = cells.selectExpr("cell").dropna().distinct()
+        texts = project(cells, "cell").dropna().distinct()
         tags = texts.mapInArrow(partial(_tag_batches, load_model), "cell string, has_money boolean, has_unit boolean")
         tagged = Lookup(tags, "cell").join(cells, "left")
-    counts = summarize(tagged, column, money_cells="count_if(has_money)", unit_cells="count_if(has_unit)")
+    counts = summarize(tagged, FILE_COLUMN, money_cells="count_if(has_money)", unit_cells="count_if(has_unit)")
     return derive(counts, is_currency="money_cells > 0", is_measurement="unit_cells > 0")

@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rxassay.functions.sql import derive, one_of, summarize
-from rxassay.operators.skew import Groups, Lookup, ordered_slices, task_rows
+from rxassay.functions.sql import derive, one_of, project, summarize
+from rxassay.operators.skew import Groups, Lookup, ordered_slices, tasks_for
 from rxassay.sources.scratch import measured_checkpoint, measured_table
 
 
@@ -37,7 +37,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _is_settled(edges: DataFrame) -> bool:
     """Whether every node has one parent and no parent has one itself."""
-    claims = edges.selectExpr("explode(array(node, parent)) AS member", "parent")
+    claims = project(edges, "explode(array(node, parent)) AS member", "parent")
     return claims.distinct().groupBy("member").count().where("count > 1").isEmpty()
 
 
@@ -48,14 +48,15 @@ def _roots(edges: DataFrame, edge_count: int) -> DataFrame:
     """
     scatter_by = ["node", "parent"]
     while True:
-        tasks = max(1, math.ceil(edge_count / task_rows(edges)))
-        edges, measured = measured_table(edges.repartition(tasks, *scatter_by).mapInArrow(_contract, edges.schema), size="count(*)")
+        tasks = tasks_for(edges, edge_count)
+        contracted = edges.repartition(tasks, *scatter_by).mapInArrow(_contract, edges.schema)
+        edges, measured = measured_table(contracted, size="count(*)")
         if tasks == 1:
             return edges
         if _is_settled(edges):
             return edges.distinct()
         lowest = summarize(edges, ["node"], grandparent="min(parent)").withColumnRenamed("node", "parent")
-        edges = Lookup(lowest, "parent").join(edges, "left").selectExpr("node", "coalesce(grandparent, parent) AS parent")
+        edges = project(Lookup(lowest, "parent").join(edges, "left"), "node", parent="coalesce(grandparent, parent)")
         edge_count, scatter_by = measured["size"], ["node"]
 
 
@@ -66,7 +67,7 @@ def clusters(nodes: DataFrame, node: str, shared_keys: DataFrame) -> Groups:
     holders of a key are linked to its lowest holder and not to each other, so a popular key adds no pairs.
     """
     holders = Groups.of(shared_keys.where("key IS NOT NULL"), "key").with_totals(parent="min(node)")
-    roots = _roots(holders.frame.where("node != parent").selectExpr("node", "parent"), holders.rows)
+    roots = _roots(project(holders.frame.where("node != parent"), "node", "parent"), holders.rows)
     labelled = nodes.join(roots.withColumnRenamed("node", node), node, "left")
     return Groups.of(derive(labelled, cluster=f"coalesce(parent, {node})").drop("parent"), "cluster")
 
@@ -83,8 +84,8 @@ def _explore(part: pa.Table) -> pa.Table:
             if depth + 1 < known.get(target, math.inf):
                 known[target] = improved[target] = depth + 1
                 heapq.heappush(queue, (depth + 1, target))
-    offers = {"node": list(improved), "depth": list(improved.values()), "fresh": [node not in targets for node in improved]}
-    return pa.table(offers, pa.schema({"node": pa.string(), "depth": pa.int32(), "fresh": pa.bool_()}))
+    offers = [list(improved), list(improved.values()), [node not in targets for node in improved]]
+    return pa.table(offers, schema=pa.schema({"node": pa.string(), "depth": pa.int32(), "fresh": pa.bool_()}))
 
 
 def link_depths(pages: DataFrame, is_start: str) -> DataFrame:
@@ -93,14 +94,16 @@ def link_depths(pages: DataFrame, is_start: str) -> DataFrame:
     Slices are ranges of node names, which keeps the pages of a site together unless it is too large for one task.
     """
     stored, measured = measured_checkpoint(pages, size="coalesce(sum(1 + size(targets)), 0)")
-    sliced = ordered_slices(stored, ["node"], math.ceil(measured["size"] / task_rows(pages)))
-    reached = sliced.where(is_start).selectExpr("node", "slice", "0 AS depth", "true AS fresh")
+    sliced = ordered_slices(stored, ["node"], tasks_for(pages, measured["size"]))
+    reached = project(sliced.where(is_start), "node", "slice", depth="0", fresh="true")
+    fresh_slices = "concat_ws(' ', collect_set(if(fresh, string(slice), NULL)))"
     while True:
-        reached, measured = measured_table(reached, waiting="concat_ws(' ', collect_set(if(fresh, string(slice), NULL)))")
+        reached, measured = measured_table(reached, waiting=fresh_slices)
+        known = project(reached, "node", "depth")
         if not measured["waiting"]:
-            return sliced.selectExpr("node").join(reached.selectExpr("node", "depth"), "node", "left")
+            return project(sliced, "node").join(known, "node", "left")
         waiting = sliced.where(one_of("slice", map(int, measured["waiting"].split())))
         parts = waiting.join(reached.drop("slice"), "node", "left").groupBy("slice")
         offers = parts.applyInArrow(_explore, "node string, depth int, fresh boolean")
-        best = summarize(offers.unionByName(reached.selectExpr("node", "depth", "false AS fresh")), ["node"], best="min(struct(depth, fresh))")
-        reached = best.selectExpr("node", "best.*").join(sliced.drop("targets"), "node")
+        best = summarize(offers.unionByName(derive(known, fresh="false")), ["node"], best="min(struct(depth, fresh))")
+        reached = project(best, "node", "best.*").join(sliced.drop("targets"), "node")

@@ -1,95 +1,50 @@
-"""What has arrived in a zone, and how its headers and cells compare with the catalog."""
+"""The shapes and headers of decoded files, and how they compare with the catalog."""
 
 from pyspark.sql import DataFrame
 
-from rxassay.functions.dates import to_date
 from rxassay.functions.names import clean_name, name_score
-from rxassay.functions.numbers import to_integer, to_number
-from rxassay.functions.paths import IS_CSV, IS_WORKBOOK, dataset_of, source_of, stem_of
-from rxassay.functions.sql import derive, literal, summarize
-from rxassay.functions.text import squeeze
+from rxassay.functions.paths import dataset_of
+from rxassay.functions.sql import derive, literal, once, project, summarize
 from rxassay.functions.types import fits_type
 from rxassay.operators.cells import COLUMN
-from rxassay.operators.file_profile import FileRules
 from rxassay.operators.matching import MATCH_THRESHOLD
-from rxassay.operators.rules import column_rules, per_check, with_drift
-from rxassay.operators.skew import Groups, Lookup, last_per_key
-from rxassay.sources.sheets import Sheets
-
-SOURCE_DETAILS = ("source_id", "source_type", "file_type")
-
-# The consolidated stock table: each column, the headers it may come under in order of preference, and its parser.
-STOCK_COLUMNS = (
-    ("item_id", ("Item ID",), to_integer),
-    ("product_name", ("Product Name",), str),
-    ("quantity", ("Quantity",), to_integer),
-    ("price", ("Price", "Price ($)"), to_number),
-    ("expiry_date", ("Expiry Date",), to_date),
-)
-STOCK_SHEET_HEADERS = ("Item ID", "Product Name")
-
-_CLEAN_HEADER = f"transform(header, name -> {squeeze('name')})"
-
-
-class Registry:
-    """The known sources. Of a name that is listed twice, the later entry counts."""
-
-    def __init__(self, entries: DataFrame):
-        latest = last_per_key(entries.where("source_name IS NOT NULL"), ["source_name"], "entry_no")
-        self._sources = Lookup(latest.selectExpr("source_name", *SOURCE_DETAILS, "true AS registered"), "source_name")
-
-    def registered(self, files: DataFrame) -> DataFrame:
-        """The files that lie directly in the folder of a known source."""
-        return self._sources.join(derive(files, source_name=source_of("file_path")), "semi").drop("source_name")
-
-    def discover(self, files: DataFrame) -> DataFrame:
-        """One row per file with its ``status``. Accepted ones get their source's details and a ``file_id`` in it."""
-        named = files.selectExpr("file_path", f"{source_of('file_path')} AS source_name", f"{stem_of('file_path')} AS file_name")
-        status = f"""CASE
-            WHEN source_name IS NULL THEN 'in_root'
-            WHEN registered IS NULL THEN 'unregistered'
-            WHEN {IS_CSV} OR {IS_WORKBOOK} THEN 'accepted'
-            ELSE 'unsupported'
-        END"""
-        judged = derive(self._sources.join(named, "left"), status=status, folder="coalesce(source_name, '')")
-        numbered = Groups.of(judged, "folder", "status").with_running_total("file_id", ["file_path"]).frame
-        details = (f"if(status = 'accepted', {name}, NULL) AS {name}" for name in (*SOURCE_DETAILS, "file_id"))
-        return numbered.selectExpr("file_path", "source_name", "file_name", "status", *details)
-
-    def with_details(self, sources: DataFrame) -> DataFrame:
-        return self._sources.join(sources).drop("registered")
+from rxassay.operators.rules import FileRules, column_rules, per_check, with_drift
+from rxassay.operators.skew import Lookup
+from rxassay.sources.sheets import CLEAN_NAMES, IS_KEPT, Sheets
 
 
 def file_shapes(decoded: DataFrame) -> DataFrame:
     """Size, encoding and readability of each decoded CSV file, and its shape before any header is cleaned."""
-    return decoded.selectExpr(
+    return project(
+        decoded,
         "file_path",
         "byte_count",
         "encoding",
-        "error IS NULL AS readable",
-        "bigint(array_size(records)) AS total_rows",
-        "bigint(array_size(header)) AS total_columns",
-        "bigint(array_size(array_distinct(header))) AS distinct_columns",
+        readable="error IS NULL",
+        total_rows="bigint(array_size(records))",
+        total_columns="bigint(array_size(header))",
+        distinct_columns="bigint(array_size(array_distinct(header)))",
     )
 
 
 def file_cells(decoded: DataFrame) -> DataFrame:
     """One row per cell below the header of each readable file."""
-    records = decoded.selectExpr("file_path", "header", "posexplode(records) AS (row, record)")
-    return records.selectExpr("*", "posexplode(record) AS (at, cell_text)").selectExpr(
-        "file_path", "row + 1L AS record_no", "at + 1L AS column_sequence", "header[at] AS column_name", "cell_text"
+    records = project(decoded, "file_path", "header", "posexplode(records) AS (row, record)")
+    return project(
+        project(records, "*", "posexplode(record) AS (at, cell)"),
+        "file_path",
+        record_no="row + 1L",
+        column_sequence="at + 1L",
+        column_name="header[at]",
+        cell_text="cell",
     )
 
 
 def clean_headers(decoded: DataFrame) -> DataFrame:
     """One row per header field with its ``clean_name``; of fields that then collide, the first is ``kept``."""
-    named = decoded.selectExpr("file_path", "header", f"{_CLEAN_HEADER} AS clean_names")
-    return named.selectExpr("*", "posexplode(header) AS (at, column_name)").selectExpr(
-        "file_path",
-        "at + 1L AS column_sequence",
-        "column_name",
-        "clean_names[at] AS clean_name",
-        "array_position(clean_names, clean_names[at]) = at + 1 AS kept",
+    fields = project(derive(decoded, clean_names=CLEAN_NAMES), "*", "posexplode(header) AS (at, name)")
+    return project(
+        fields, "file_path", column_sequence="at + 1L", column_name="name", clean_name="clean_names[at]", kept=IS_KEPT
     )
 
 
@@ -102,18 +57,20 @@ def with_column_rules(columns: DataFrame, per_column: DataFrame) -> DataFrame:
 def bind_rules(decoded: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per file, check and existing column that a rule flags."""
     ruled = with_column_rules(clean_headers(decoded), column_rules(rules).drop("data_type"))
-    return per_check(ruled, "file_path", "column_name").where("flagged").selectExpr("file_path", "check_name", "column_name")
+    flagged = per_check(ruled, "file_path", "column_name").where("flagged")
+    return project(flagged, "file_path", "check_name", "column_name")
 
 
 def _drifted(decoded: DataFrame, rules: DataFrame) -> DataFrame:
-    headers = decoded.where("error IS NULL").selectExpr("file_path", f"{_CLEAN_HEADER} AS clean_names")
+    headers = project(decoded.where("error IS NULL"), "file_path", clean_names=CLEAN_NAMES)
     return with_drift(FileRules(rules).attach(headers), "clean_names")
 
 
 def schema_drift(decoded: DataFrame, rules: DataFrame) -> DataFrame:
     """For each readable file with rules, the columns that it is ``missing`` and those that are ``additional``."""
-    sides = "stack(2, 'missing', missing_columns, 'additional', additional_columns) AS (status, names)"
-    return _drifted(decoded, rules).selectExpr("file_path", sides).selectExpr("file_path", "explode(names) AS column_name", "status")
+    both = "stack(2, 'missing', missing_columns, 'additional', additional_columns) AS (status, names)"
+    sides = project(_drifted(decoded, rules), "file_path", both)
+    return project(sides, "file_path", "explode(names) AS column_name", "status")
 
 
 def renamed_columns(decoded: DataFrame, rules: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
@@ -123,50 +80,33 @@ def renamed_columns(decoded: DataFrame, rules: DataFrame, threshold: float = MAT
     """
 
     def cleaned(names: str) -> str:
-        return f"filter(transform({names}, name -> struct(name, {clean_name('name')} AS clean)), item -> item.clean IS NOT NULL)"
+        described = f"transform({names}, name -> struct(name, {clean_name('name')} AS clean))"
+        return f"filter({described}, item -> item.clean IS NOT NULL)"
 
+    missing = project(
+        _drifted(decoded, rules),
+        "file_path",
+        rivals=cleaned("additional_columns"),
+        missing=f"explode({cleaned('missing_columns')})",
+    )
     ranked = f"struct(-{name_score('missing.clean', 'rival.clean')} AS shortfall, rival.name)"
-    return (
-        _drifted(decoded, rules)
-        .selectExpr("file_path", f"{cleaned('additional_columns')} AS rivals", f"explode({cleaned('missing_columns')}) AS missing")
-        .selectExpr("file_path", "missing.name AS missing_name", f"inline(array(array_min(transform(rivals, rival -> {ranked}))))")
-        .selectExpr("file_path", "missing_name", "name AS additional_name", "-shortfall AS score")
-        .where(f"score > {literal(float(threshold))}")
+    chosen = derive(missing, best=once(f"array_min(transform(rivals, rival -> {ranked}))"))
+    renames = project(
+        chosen, "file_path", missing_name="missing.name", additional_name="best.name", score="-best.shortfall"
     )
+    return renames.where(f"score > {literal(float(threshold))}")
 
 
 def type_violations(sheets: Sheets, rules: DataFrame) -> DataFrame:
     """For each column catalogued as int, float or date, how many of its non-null cells are something else."""
-    typed = column_rules(rules).where("data_type IN ('int', 'float', 'date')").selectExpr(*COLUMN, "data_type")
+    typed = project(column_rules(rules).where("data_type IN ('int', 'float', 'date')"), *COLUMN, "data_type")
     segments = with_column_rules(sheets.segments().drop("data_type"), typed)
-    cells = segments.selectExpr("file_path", "column_name", "data_type", "first_record", "posexplode_outer(cells) AS (at, cell)")
-    judged = derive(cells, bad_record=f"if(cell IS NULL OR {fits_type('cell', 'data_type')}, NULL, first_record + at)")
+    column = ["file_path", "column_name", "data_type"]
+    cells = project(segments, *column, "first_record", "posexplode_outer(cells) AS (at, cell)")
     return summarize(
-        judged,
-        ["file_path", "column_name", "data_type"],
+        derive(cells, bad_record=f"if(cell IS NULL OR {fits_type('cell', 'data_type')}, NULL, first_record + at)"),
+        column,
         checked_cells="count(cell)",
         bad_cells="count(bad_record)",
         first_bad_record="min(bad_record)",
     )
-
-
-def consolidate_stock(decoded: DataFrame) -> DataFrame:
-    """The records of all stock sheets as one typed table.
-
-    A cell that does not fit its type becomes null; ``bad_cells`` counts those and ``bad_text`` keeps their text.
-    """
-
-    def place(headers: tuple[str, ...]) -> str:
-        return f"int(coalesce({', '.join(f'nullif(array_position(names, {literal(name)}), 0)' for name in headers)})) - 1"
-
-    named = decoded.selectExpr("file_path", "records", f"{_CLEAN_HEADER} AS names")
-    stock = named.where(" AND ".join(f"array_contains(names, {literal(name)})" for name in STOCK_SHEET_HEADERS))
-    placed = stock.selectExpr("file_path", "records", *(f"{place(headers)} AS {name}_at" for name, headers, _ in STOCK_COLUMNS))
-    texts = placed.selectExpr("* EXCEPT (records)", "posexplode(records) AS (at, record)").selectExpr(
-        "file_path", "at + 1L AS record_no", *(f"get(record, {name}_at) AS {name}_text" for name, _, _ in STOCK_COLUMNS)
-    )
-    typed = derive(texts, **{name: parse(f"{name}_text") for name, _, parse in STOCK_COLUMNS})
-    names = [name for name, _, _ in STOCK_COLUMNS]
-    rejects = ", ".join(f"'{name}', if({name} IS NULL, {name}_text, NULL)" for name in names)
-    bad_text = f"map_filter(map({rejects}), (name, text) -> text IS NOT NULL)"
-    return typed.selectExpr("file_path", "record_no", *names, f"size({bad_text}) AS bad_cells", f"{bad_text} AS bad_text")

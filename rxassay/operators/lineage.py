@@ -2,44 +2,49 @@
 
 from pyspark.sql import DataFrame
 
-from rxassay.functions.sql import summarize
+from rxassay.functions.sql import project, record, summarize
+from rxassay.operators.discovery import SOURCE_DETAILS, Registry
 from rxassay.operators.graphs import clusters
-from rxassay.operators.intake import SOURCE_DETAILS, Registry
 from rxassay.operators.rules import named_rules
 
 
 def lineage_edges(discovered: DataFrame, decoded: DataFrame) -> DataFrame:
     """Distinct edges from each accepted file's source to the file, and from the file to each of its headers."""
-    files = discovered.where("status = 'accepted'").join(decoded.selectExpr("file_path", "header"), "file_path", "left")
-    to_file = "struct('source' AS from_type, source_name AS from_name, 'file' AS to_type, file_name AS to_name)"
-    to_column = "struct('file' AS from_type, file_name AS from_name, 'column' AS to_type, name AS to_name)"
-    return files.selectExpr(f"inline(concat(array({to_file}), transform(coalesce(header, array()), name -> {to_column})))").distinct()
+    files = discovered.where("status = 'accepted'").join(project(decoded, "file_path", "header"), "file_path", "left")
+    to_file = record(from_type="'source'", from_name="source_name", to_type="'file'", to_name="file_name")
+    to_column = record(from_type="'file'", from_name="file_name", to_type="'column'", to_name="name")
+    edges = f"concat(array({to_file}), transform(coalesce(header, array()), name -> {to_column}))"
+    return project(files, f"inline({edges})").distinct()
 
 
 def lineage_nodes(edges: DataFrame, discovered: DataFrame, registry: Registry) -> DataFrame:
     """Every node with its degrees and attributes. A source that sent only unsupported files is a node too."""
-    ends = edges.selectExpr("stack(2, from_type, from_name, 0, 1, to_type, to_name, 1, 0) AS (node_type, node_name, incoming, outgoing)")
-    senders = registry.with_details(discovered.selectExpr("source_name").distinct())
-    sources = senders.selectExpr("'source' AS node_type", "source_name AS node_name", *SOURCE_DETAILS)
-    files = discovered.where("status = 'accepted'").selectExpr(
-        "'file' AS node_type", "file_name AS node_name", "struct(source_name, file_id) AS delivery"
+    ends = project(
+        edges, "stack(2, from_type, from_name, 'from', to_type, to_name, 'to') AS (node_type, node_name, side)"
     )
+    senders = registry.with_details(project(discovered, "source_name").distinct())
+    sources = project(senders, *SOURCE_DETAILS, node_type="'source'", node_name="source_name")
+    accepted = discovered.where("status = 'accepted'")
+    files = project(accepted, node_type="'file'", node_name="file_name", delivery="struct(source_name, file_id)")
     return summarize(
         ends.unionByName(sources, allowMissingColumns=True).unionByName(files, allowMissingColumns=True),
         ["node_type", "node_name"],
         **{name: f"max({name})" for name in SOURCE_DETAILS},
         file_id="max(delivery).file_id",
-        in_degree="count_if(incoming = 1)",
-        out_degree="count_if(outgoing = 1)",
+        in_degree="count_if(side = 'to')",
+        out_degree="count_if(side = 'from')",
     )
 
 
 def unregistered_folders(discovered: DataFrame) -> DataFrame:
+    """The folders that hold files but are not in the registry."""
     return summarize(discovered.where("status = 'unregistered'"), ["source_name"], file_count="count(*)")
 
 
 def dataset_families(rules: DataFrame) -> DataFrame:
     """Each catalogued dataset's ``component``: everything connected to it by chains of shared column names."""
-    listed = named_rules(rules.where("file_name IS NOT NULL")).selectExpr("dataset AS node", "column_name AS key")
-    families = clusters(listed.selectExpr("node AS dataset").distinct(), "dataset", listed.distinct())
-    return families.with_totals(component_size="count(*)").frame.selectExpr("dataset", "cluster AS component", "component_size")
+    named = named_rules(rules.where("file_name IS NOT NULL"))
+    shared_keys = project(named, node="dataset", key="column_name").distinct()
+    families = clusters(project(named, "dataset").distinct(), "dataset", shared_keys)
+    sized = families.with_totals(component_size="count(*)").frame
+    return project(sized, "dataset", "cluster AS component", "component_size")

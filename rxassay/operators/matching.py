@@ -8,13 +8,14 @@ scored on its whole text.
 - Of two names one inside the other, the longer holds the shorter one's opening characters.
 """
 
-from functools import cached_property
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from rxassay.functions.names import (
     clean_value,
     deletions,
+    double_deletions,
     letter_bits,
     name_score,
     pieces,
@@ -22,7 +23,7 @@ from rxassay.functions.names import (
     sorted_words,
     substrings,
 )
-from rxassay.functions.sql import derive, literal, summarize
+from rxassay.functions.sql import derive, literal, once, project, quoted, summarize
 from rxassay.operators.cells import union_all
 from rxassay.operators.skew import Lookup, first_per_key
 from rxassay.sources.scratch import checkpoint
@@ -40,13 +41,13 @@ def _hashed(kind: str, texts: str) -> str:
     return f"transform({texts}, part -> xxhash64('{kind}', part))"
 
 
-def _of_both_orders(keys) -> str:
+def _of_both_orders(keys: Callable[[str], str]) -> str:
     """The keys of a name as written and, where that differs, with its words sorted."""
     return f"if(words = clean, {keys('clean')}, array_union({keys('clean')}, {keys('words')}))"
 
 
 def _cleaned(names: DataFrame) -> DataFrame:
-    return derive(names, clean=f"explode(array({clean_value('name')}))").where("clean IS NOT NULL")
+    return derive(names, clean=once(clean_value("name"))).where("clean IS NOT NULL")
 
 
 def _described(cleaned: DataFrame) -> DataFrame:
@@ -59,12 +60,12 @@ def _described(cleaned: DataFrame) -> DataFrame:
 
 def usable_names(names: DataFrame) -> DataFrame:
     """The distinct values of ``name`` that can be matched at all, with their ``clean`` form."""
-    return _cleaned(names.selectExpr("name").distinct())
+    return _cleaned(project(names, "name").distinct())
 
 
 def _top(scored: DataFrame, *keys: str) -> DataFrame:
     best = summarize(scored, keys, best="min(struct(-score AS shortfall, entry_no, matched_name, score))")
-    return best.selectExpr("name", "best.entry_no", "best.matched_name", "best.score")
+    return project(best, "name", "best.entry_no", "best.matched_name", "best.score")
 
 
 class NameMatcher:
@@ -75,12 +76,24 @@ class NameMatcher:
     """
 
     def __init__(self, dictionary: DataFrame, name_column: str = "drug_name"):
-        named = dictionary.selectExpr("entry_no", f"`{name_column}` AS name")
-        self._entries = Lookup(_described(first_per_key(_cleaned(named), ["clean"], "entry_no")), "entry_no")
+        cleaned = _cleaned(project(dictionary, "entry_no", name=quoted(name_column)))
+        entries = _described(first_per_key(cleaned, ["clean"], "entry_no"))
+        self._entries = Lookup(
+            project(entries, "entry_no", entry="struct(name, clean, words, size, letters)"), "entry_no"
+        )
+        keys = project(
+            project(self._entries.table, "entry_no", "entry.*"),
+            "entry_no",
+            key=f"explode({self._offered_keys()})",
+            entry_size="size",
+            entry_letters="letters",
+        )
+        self._index = Lookup(keys, "key")
 
     def _offered_keys(self) -> str:
         inside = _of_both_orders(lambda text: substrings(text, _LONGEST_PIECE))
-        return f"concat({_hashed('piece', inside)}, {_hashed('opening', f'array(left(clean, {_LONGEST_PIECE}))')})"
+        opening = f"array(left(clean, {_LONGEST_PIECE}))"
+        return f"concat({_hashed('piece', inside)}, {_hashed('opening', opening)})"
 
     def _wanted_keys(self) -> str:
         """Keys that every entry scoring at least ``reach`` offers one of."""
@@ -88,25 +101,22 @@ class NameMatcher:
         cut = _of_both_orders(lambda text: pieces(text, f"int(least({edits} + 1, size))"))
         return f"array_union({_hashed('piece', cut)}, {_hashed('opening', substrings('clean', _LONGEST_PIECE))})"
 
-    @cached_property
-    def _index(self) -> Lookup:
-        key = f"explode({self._offered_keys()}) AS key"
-        return Lookup(self._entries.table.selectExpr(key, "entry_no", "size AS entry_size", "letters AS entry_letters"), "key")
+    def _search(self, names: DataFrame, floor: str) -> DataFrame:
+        """Each name's best candidate. It is the best of the whole dictionary if its score attains ``floor``.
 
-    def _best(self, names: DataFrame) -> DataFrame:
-        """Each name's best entry among those within its ``reach``, not scoring any that cannot attain its ``floor``."""
-        candidates = self._index.join(derive(_described(names), key=f"explode({self._wanted_keys()})"))
+        With a broadcast dictionary, all of this runs in the task that holds the name.
+        """
+        bounded = derive(_described(names), floor=floor, reach=f"least({floor}, {literal(MATCH_THRESHOLD + _MARGIN)})")
+        candidates = self._index.join(derive(bounded, key=f"explode({self._wanted_keys()})"))
         promising = candidates.where(f"{score_ceiling('size', 'letters', 'entry_size', 'entry_letters')} >= floor")
-        pairs = promising.selectExpr("name AS own_name", "clean AS own_clean", "words AS own_words", "entry_no").distinct()
-        score = name_score("own_clean", "clean", "own_words", "words")
-        scored = self._entries.join(pairs).selectExpr("own_name AS name", "own_words", "entry_no", "name AS matched_name", f"{score} AS score")
-        return _top(scored, "name", "own_words")
+        pairs = self._entries.join(project(promising, "name", "clean", "words", "entry_no").distinct())
+        score = name_score("clean", "entry.clean", "words", "entry.words")
+        return _top(derive(pairs, matched_name="entry.name", score=score), "name", "words")
 
     def close_matches(self, names: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
         """The names whose best score is strictly above the threshold."""
-        reach = literal(min(threshold, MATCH_THRESHOLD) + _MARGIN)
-        bounded = derive(usable_names(names), reach=reach, floor=literal(threshold + _MARGIN))
-        return self._best(bounded).where(f"score > {literal(float(threshold))}")
+        found = self._search(usable_names(names), literal(threshold + _MARGIN))
+        return found.where(f"score > {literal(float(threshold))}")
 
     def best_matches(self, names: DataFrame) -> DataFrame:
         """Every name's best entry, however low its score.
@@ -114,14 +124,14 @@ class NameMatcher:
         The search widens step by step, each time only for the names that are not settled yet and only as far as
         their best score so far. A name that shares no character with any entry scores 0 against the first one.
         """
-        first = self._entries.table.selectExpr("entry_no", "name").orderBy("entry_no").first()
+        first = self._entries.table.orderBy("entry_no").first()
         if first is None:
             return self.close_matches(names)
-        unmatched = (f"{first.entry_no}L AS entry_no", f"{literal(first.name)} AS matched_name", "0D AS score")
-        remaining, settled = checkpoint(usable_names(names).selectExpr("name", *unmatched)), []
+        unmatched = {"entry_no": f"{first.entry_no}L", "matched_name": literal(first.entry.name), "score": "0D"}
+        remaining, settled = checkpoint(project(usable_names(names), "name", **unmatched)), []
         for level in _SEARCH_LEVELS:
-            reach = f"greatest(score - {literal(_MARGIN)}, {literal(level + _MARGIN)})"
-            found = self._best(_cleaned(remaining.selectExpr("name", f"{reach} AS reach", f"{reach} AS floor")))
+            floor = f"greatest(score - {literal(_MARGIN)}, {literal(level + _MARGIN)})"
+            found = self._search(_cleaned(project(remaining, "name", "score")), floor)
             best = checkpoint(_top(remaining.unionByName(found), "name"))
             settled.append(best.where(f"score > {level}"))
             remaining = best.where(f"score <= {level}")
@@ -131,21 +141,24 @@ class NameMatcher:
 class QuickNameMatcher(NameMatcher):
     """``close_matches`` for a dictionary so large that short pieces would each find many entries.
 
-    Its keys are nearly whole names. It finds every entry that is equal, one edit or one swap away, with its words
-    in any order, or inside or around the name if both have four characters or more. Others it finds only if they
-    start or end alike.
+    Its keys are about twice as long. It finds every entry within two edits, with its words in any order, and every
+    entry inside or around the name if both have four characters or more. Others it finds if they start or end alike.
     """
 
-    _END = 8
+    _WINDOW = 9
+    _OPENING = 8
+    _ENDING = 13
 
-    def _shared_keys(self) -> str:
-        near = _of_both_orders(lambda text: _hashed("near", deletions(text)))
-        return f"array_append({near}, xxhash64('ending', right(clean, {self._END}), left(clean, 2)))"
+    def _near(self, text: str) -> str:
+        short = f"if(size <= {self._WINDOW}, {deletions(text)}, array())"
+        long = f"if(size >= {self._WINDOW}, {double_deletions(text, self._WINDOW)}, array())"
+        return _hashed("near", f"concat({short}, {long})")
 
-    def _keys(self, whole_kind: str, opening_kind: str) -> str:
-        inside = _hashed(whole_kind, substrings("clean", self._END, shortest=_LONGEST_PIECE))
-        opening = _hashed(opening_kind, f"array(left(clean, {self._END}))")
-        return f"array_distinct(concat({self._shared_keys()}, {inside}, {opening}))"
+    def _keys(self, as_container: str, as_contained: str) -> str:
+        inside = _hashed(as_container, substrings("clean", self._OPENING, shortest=_LONGEST_PIECE))
+        opening = _hashed(as_contained, f"array(left(clean, {self._OPENING}))")
+        ending = _hashed("ending", f"array(right(clean, {self._ENDING}))")
+        return f"array_distinct(concat({_of_both_orders(self._near)}, {inside}, {opening}, {ending}))"
 
     def _offered_keys(self) -> str:
         return self._keys("in entry", "in name")

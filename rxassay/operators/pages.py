@@ -11,16 +11,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from rxassay.functions.markup import first, hrefs, labelled_link, parse_page, resolve, text_of
-from rxassay.functions.sql import derive, literal, matches, summarize
+from rxassay.functions.sql import derive, literal, matches, project, record, summarize
 from rxassay.functions.text import fold
 from rxassay.operators.graphs import link_depths
-from rxassay.operators.skew import Lookup, last_per_key
+from rxassay.operators.skew import Lookup, last_per_key, numbered
 
-DRUG_FIELDS = ("drug_name", "generic_name", "drug_class")
+FACT_FIELDS = ("generic_name", "drug_class")
+DRUG_FIELDS = ("drug_name", *FACT_FIELDS)
 
-_IS_USABLE = "http_status = 200 AND page_html IS NOT NULL"
+_LINK_FIELDS = ("index_hrefs", "subindex_hrefs", "entry_hrefs")
 _RECORD_DDL = ", ".join(f"{name} string" for name in DRUG_FIELDS)
-_LINKS_DDL = "index_hrefs array<string>, subindex_hrefs array<string>, entry_hrefs array<string>"
+_PAGE_DDL = ", ".join([*(f"{name} array<string>" for name in _LINK_FIELDS), _RECORD_DDL])
+_IS_USABLE = "http_status = 200 AND page_html IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,9 @@ class SiteLayout:
     class_label: str = "Drug class:"
 
 
+USUAL_LAYOUT = SiteLayout()
+
+
 def _read_page(layout: SiteLayout, html: str) -> dict:
     page = parse_page(html)
     subtitle, entries = first(page, "*", layout.subtitle), first(page, "ul", layout.entry_list)
@@ -55,7 +60,7 @@ def _link_targets(html: str, url: str) -> dict:
     return {"targets": sorted({resolve(url, href).partition("#")[0] for href in hrefs(parse_page(html))})}
 
 
-def _resolved(href: str, base: str) -> dict:
+def _link_url(href: str, base: str) -> dict:
     return {"link_url": resolve(base, href)}
 
 
@@ -69,13 +74,24 @@ def _with_fields(rows: DataFrame, helper: Callable[..., dict], fields: str, *arg
         return pa.array([{} if row[0] is None else helper(*row) for row in values], arrow_type)
 
     extended = rows.withColumn("_fields", F.arrow_udf(on_batch, struct)(*map(F.expr, arguments)))
-    return extended.selectExpr("* EXCEPT (_fields)", "_fields.*")
+    return project(extended, "* EXCEPT (_fields)", "_fields.*")
+
 
+def _with_link_url(links: DataFrame) -> DataFrame:
+    return _with_fields(links, _link_url, "link_url string", "href", "start_url")
 
-def page_records(fetches: DataFrame, layout: SiteLayout = SiteLayout()) -> DataFrame:
+
+def _may_hold_an_index(layout: SiteLayout) -> str:
+    named = [f"contains(page_html, {literal(name)})" for name in (layout.index_link, layout.entry_list)]
+    class_with_an_entity = matches("page_html", r"(?i)class\s*=[^<]*&#")
+    return " OR ".join([*named, class_with_an_entity])
+
+
+def page_records(fetches: DataFrame, layout: SiteLayout = USUAL_LAYOUT) -> DataFrame:
     """One drug record per successful fetch of a detail page. Keeps no state, so it accepts a stream."""
     details = fetches.where(f"{_IS_USABLE} AND contains(page_url, {literal(layout.detail_marker)})")
-    return _with_fields(details, partial(_read_page, layout), _RECORD_DDL, "page_html").selectExpr("fetch_id", "page_url", *DRUG_FIELDS)
+    records = _with_fields(details, partial(_read_page, layout), _RECORD_DDL, "page_html")
+    return project(records, "fetch_id", "page_url", *DRUG_FIELDS)
 
 
 class Sites:
@@ -85,14 +101,11 @@ class Sites:
     ``links_only``, pages that cannot hold an index are not parsed.
     """
 
-    def __init__(self, fetches: DataFrame, layout: SiteLayout = SiteLayout(), links_only: bool = False):
-        self._layout, html = layout, "page_html"
-        if links_only:
-            named = " OR ".join(f"contains(page_html, {literal(name)})" for name in (layout.index_link, layout.entry_list))
-            class_with_entity = matches("page_html", r"(?i)class\s*=[^<]*&#")
-            html = f"if({named} OR {class_with_entity}, page_html, NULL)"
-        read = _with_fields(fetches.where(_IS_USABLE), partial(_read_page, layout), f"{_LINKS_DDL}, {_RECORD_DDL}", html)
-        extracted = read.selectExpr("page_url", "fetch_id", "index_hrefs", "subindex_hrefs", "entry_hrefs", *DRUG_FIELDS)
+    def __init__(self, fetches: DataFrame, layout: SiteLayout = USUAL_LAYOUT, links_only: bool = False):
+        html = f"if({_may_hold_an_index(layout)}, page_html, NULL)" if links_only else "page_html"
+        read = _with_fields(fetches.where(_IS_USABLE), partial(_read_page, layout), _PAGE_DDL, html)
+        extracted = project(read, "page_url", "fetch_id", *_LINK_FIELDS, *DRUG_FIELDS)
+        self._layout = layout
         self._pages = Lookup(last_per_key(extracted, ["page_url"], "fetch_id"), "page_url")
 
     def _visit(self, links: DataFrame, url: str, how: str = "inner") -> DataFrame:
@@ -101,60 +114,70 @@ class Sites:
     def index_links(self) -> DataFrame:
         """Two levels of index links per start page, repeats kept, numbered by ``link_no`` level by level."""
         starts = self._pages.table.where(f"endswith(page_url, {literal(self._layout.start_suffix)})")
-        top = starts.selectExpr("page_url AS start_url", "size(index_hrefs) AS top_links", "posexplode(index_hrefs) AS (at, href)")
-        parents = self._visit(_with_fields(top, _resolved, "link_url string", "href", "start_url"), "link_url", "left")
+        top = project(starts, "posexplode(index_hrefs) AS (at, href)", start_url="page_url", tops="size(index_hrefs)")
         # This window spans the links of one page, so the page's size bounds it.
-        earlier = "sum(array_size(subindex_hrefs)) OVER (PARTITION BY start_url ORDER BY at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        own = "struct(at + 1L AS link_no, 1 AS link_level, href)"
-        child = "struct(top_links + coalesce(earlier, 0) + place + 1 AS link_no, 2 AS link_level, child AS href)"
+        earlier_children = """sum(array_size(subindex_hrefs))
+            OVER (PARTITION BY start_url ORDER BY at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        parents = derive(self._visit(_with_link_url(top), "link_url", "left"), earlier=earlier_children)
+        own = record(link_no="at + 1L", link_level="1", href="href")
+        child = record(link_no="tops + coalesce(earlier, 0) + place + 1", link_level="2", href="child")
         family = f"concat(array({own}), transform(coalesce(subindex_hrefs, array()), (child, place) -> {child}))"
-        links = derive(parents, earlier=earlier).selectExpr("start_url", f"inline({family})")
-        return _with_fields(links, _resolved, "link_url string", "href", "start_url").drop("href")
+        return _with_link_url(project(parents, "start_url", f"inline({family})")).drop("href")
 
     def detail_links(self, index_links: DataFrame) -> DataFrame:
-        """Replace each ``link_url`` by the entries that its page lists: ``item_no`` and ``detail_url``."""
-        kept = [name for name in index_links.columns if name not in ("link_url", "link_level")]
-        origin = "regexp_extract(link_url, '^[^:/?#]+://[^/?#]*', 0)"
-        entries = self._visit(index_links, "link_url").selectExpr(*kept, f"{origin} AS origin", "posexplode(entry_hrefs) AS (at, href)")
-        return entries.selectExpr(*kept, "at + 1L AS item_no", "concat(origin, href) AS detail_url")
+        """The entries that the page of each index link lists, numbered by ``item_no``."""
+        pages = self._visit(index_links, "link_url")
+        return project(
+            project(pages, "*", "posexplode(entry_hrefs) AS (at, href)"),
+            "start_url",
+            "link_no",
+            item_no="at + 1L",
+            detail_url="concat(regexp_extract(link_url, '^[^:/?#]+://[^/?#]*', 0), href)",
+        )
 
     def unusable_index_pages(self, index_links: DataFrame) -> DataFrame:
-        visited = self._visit(index_links.selectExpr("link_url").distinct(), "link_url", "left").where("entry_hrefs IS NULL")
-        return visited.selectExpr("page_url", "if(fetch_id IS NULL, 'no successful fetch', 'no entry list') AS problem")
+        """The listed URLs that give no entries, with the ``problem``."""
+        pages = self._visit(project(index_links, "link_url").distinct(), "link_url", "left")
+        problem = "if(fetch_id IS NULL, 'no successful fetch', 'no entry list')"
+        return project(pages.where("entry_hrefs IS NULL"), "page_url", problem=problem)
 
     def drug_records(self, detail_links: DataFrame) -> DataFrame:
         """Extend each ``detail_url`` that has a page by the ``DRUG_FIELDS``, each null if the page lacks it."""
-        return self._visit(detail_links, "detail_url").selectExpr(*detail_links.columns, *DRUG_FIELDS)
+        return project(self._visit(detail_links, "detail_url"), *detail_links.columns, *DRUG_FIELDS)
 
 
-def crawl_depths(fetches: DataFrame, layout: SiteLayout = SiteLayout()) -> DataFrame:
+def crawl_depths(fetches: DataFrame, layout: SiteLayout = USUAL_LAYOUT) -> DataFrame:
     """For every stored page, the fewest links that lead to it from a start page, or null."""
     linked = _with_fields(fetches.where(_IS_USABLE), _link_targets, "targets array<string>", "page_html", "page_url")
-    pages = last_per_key(linked.selectExpr("page_url AS node", "fetch_id", "targets"), ["node"], "fetch_id")
+    pages = last_per_key(project(linked, "fetch_id", "targets", node="page_url"), ["node"], "fetch_id")
     depths = link_depths(pages.drop("fetch_id"), f"endswith(node, {literal(layout.start_suffix)})")
     return depths.withColumnRenamed("node", "page_url")
 
 
 def merge_dictionary(saved: DataFrame, extracted: DataFrame) -> DataFrame:
-    """One entry per folded name. Saved spellings stay, and newly extracted facts replace saved ones.
+    """One entry per folded name, with its ``action``. Saved spellings stay, and new facts replace saved ones.
 
-    ``saved`` is ordered by ``entry_no`` and ``extracted`` by ``start_url``, ``link_no`` and ``item_no``. The result
-    has an ``action``, and an ``entry_no`` if the name was saved before.
+    Entries are numbered afresh with the saved ones first and in their old order, so they still win ties in matching.
     """
-    old = saved.selectExpr(*DRUG_FIELDS, "true AS is_saved", "entry_no")
-    new = extracted.selectExpr(*DRUG_FIELDS, "false AS is_saved", "start_url", "link_no", "item_no")
-    records = derive(old.unionByName(new, allowMissingColumns=True), name_key=fold("drug_name")).where("name_key != ''")
+    old = project(saved, *DRUG_FIELDS, "entry_no", side="'saved'")
+    new = project(extracted, *DRUG_FIELDS, "start_url", "link_no", "item_no", side="'new'")
+    records = derive(
+        old.unionByName(new, allowMissingColumns=True),
+        name_key=fold("drug_name"),
+        place="struct(entry_no, start_url, link_no, item_no)",
+    )
     firsts = {
-        f"{side}_{field}": f"min_by({field}, struct(entry_no, start_url, link_no, item_no)) FILTER (WHERE {test} AND {field} IS NOT NULL)"
-        for side, test in (("saved", "is_saved"), ("new", "NOT is_saved"))
+        f"{side}_{field}": f"min_by({field}, place) FILTER (WHERE side = '{side}' AND {field} IS NOT NULL)"
+        for side in ("saved", "new")
         for field in DRUG_FIELDS
     }
-    facts = DRUG_FIELDS[1:]
-    changed = " OR ".join(f"(new_{field} IS NOT NULL AND NOT new_{field} <=> saved_{field})" for field in facts)
-    return summarize(records, ["name_key"], **firsts, entry_no="min(entry_no)").selectExpr(
+    changed = " OR ".join(f"(new_{field} IS NOT NULL AND NOT new_{field} <=> saved_{field})" for field in FACT_FIELDS)
+    merged = project(
+        summarize(records.where("name_key != ''"), ["name_key"], **firsts, saved_no="min(entry_no)"),
         "name_key",
-        "coalesce(saved_drug_name, new_drug_name) AS drug_name",
-        *(f"coalesce(new_{field}, saved_{field}) AS {field}" for field in facts),
-        f"CASE WHEN saved_drug_name IS NULL THEN 'inserted' WHEN {changed} THEN 'updated' ELSE 'unchanged' END AS action",
-        "entry_no",
+        drug_name="coalesce(saved_drug_name, new_drug_name)",
+        **{field: f"coalesce(new_{field}, saved_{field})" for field in FACT_FIELDS},
+        action=f"CASE WHEN saved_no IS NULL THEN 'inserted' WHEN {changed} THEN 'updated' ELSE 'unchanged' END",
+        place="struct(saved_no IS NULL, saved_no, name_key)",
     )
+    return numbered(merged, "entry_no", ["place"]).drop("place")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rxassay.functions.sql import derive, summarize
+from rxassay.functions.sql import derive, once, project, summarize
 from rxassay.operators.scoring import with_findings, with_scores
 from rxassay.operators.statistics import describe_measures, strong_pairs
 
@@ -25,4 +25,4 @@ def profile(datasets: DataFrame, checks: DataFrame, values: DataFrame, pairs: Da
 
 def section_rows(profiles: DataFrame, section: str, key: str = "dataset") -> DataFrame:
     """One of the profiles' arrays as rows."""
-    return profiles.selectExpr(key, f"explode(array({section})) AS items").selectExpr(key, "inline(items)")
+    return project(derive(profiles, items=once(section)), key, "inline(items)")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rxassay.functions.sql import derive, literal, one_of, record, summarize
+from rxassay.functions.sql import derive, literal, once, one_of, project, record, summarize
 from rxassay.functions.types import NUMERIC_TYPES, type_label
 from rxassay.operators.cells import COLUMN, IS_MISSING, IS_NULL, Cells, Tables, narrowed, session_of
 from rxassay.operators.rules import flag_holds, named_rules, names_a_column
@@ -28,7 +28,7 @@ def _overlaps(cells: Cells, counted: str, scopes: list) -> DataFrame:
     values = summarize(derive(cells.frame, scope=scope), ["scope", "text", "number"], **words)
     patterns = summarize(values, list(words), value_count=f"count_if({counted})").where("value_count > 0")
     holds = f"bit_get(array({', '.join(words)})[int(place div {_WORD_BITS})], place % {_WORD_BITS}) = 1"
-    return patterns.selectExpr("value_count", f"explode(array(filter(sequence(0, {len(scopes)}), place -> {holds}))) AS places")
+    return project(patterns, "value_count", places=once(f"filter(sequence(0, {len(scopes)}), place -> {holds})"))
 
 
 def foreign_key_flags(tables: Tables) -> DataFrame:
@@ -36,7 +36,8 @@ def foreign_key_flags(tables: Tables) -> DataFrame:
     cells = Cells(tables)
     scopes = [(table, "number" if label in NUMERIC_TYPES else label) for table, _, label in cells.columns]
     shared = _overlaps(cells, f"NOT {IS_NULL}", scopes).where("size(places) > 1")
-    counts = cells.count_per_column(cells.named(derive(shared, place="explode(places)")), shared_values="sum(value_count)")
+    holders = cells.named(derive(shared, place="explode(places)"))
+    counts = cells.count_per_column(holders, shared_values="sum(value_count)")
     return derive(counts, is_foreign_key="shared_values > 0")
 
 
@@ -46,13 +47,14 @@ def lookup_candidates(tables: Tables, min_containment_pct: int = MIN_CONTAINMENT
     overlaps = checkpoint(_overlaps(cells, f"NOT {IS_MISSING}", [label for _, _, label in cells.columns]))
     held = derive(overlaps, own="explode(places)")
     counted = summarize(held, ["own"], distinct_values="sum(value_count)", place="own")
-    sizes = cells.named(counted).selectExpr("own", *COLUMN, "distinct_values")
+    sizes = project(cells.named(counted), "own", *COLUMN, "distinct_values")
     lookup = ("lookup_dataset", "lookup_column")
     shared = summarize(derive(held, other="explode(places)"), ["own", "other"], shared_values="sum(value_count)")
     sized = shared.join(sizes, "own").join(sizes.toDF("other", *lookup, "lookup_values"), "other")
-    contained = sized.where(f"dataset != lookup_dataset AND 100 * shared_values >= {min_containment_pct} * distinct_values")
+    nearly_all = f"100 * shared_values >= {min_containment_pct} * distinct_values"
+    contained = sized.where(f"dataset != lookup_dataset AND {nearly_all}")
     counts = ("distinct_values", "lookup_values", "shared_values")
-    return contained.selectExpr(*COLUMN, *lookup, *counts, "shared_values / distinct_values AS containment")
+    return project(contained, *COLUMN, *lookup, *counts, containment="shared_values / distinct_values")
 
 
 def _declared_lookups(tables: Tables, rules: DataFrame) -> list[tuple[tuple[str, str], tuple[str, str]]]:
@@ -60,7 +62,7 @@ def _declared_lookups(tables: Tables, rules: DataFrame) -> list[tuple[tuple[str,
     types = {(name, field.name): field.dataType for name, table in tables.items() for field in table.schema}
     targets = {".".join(column): column for column in types}
     declared = rules.where(f"{flag_holds('is_foreign_key')} AND {one_of('lookup_column', targets)}")
-    named = named_rules(declared).selectExpr(*COLUMN, "lookup_column").where(names_a_column(tables))
+    named = project(named_rules(declared), *COLUMN, "lookup_column").where(names_a_column(tables))
     links = [((name, column), targets[target]) for name, column, target in named.distinct().collect()]
     return sorted((column, target) for column, target in links if types[column] == types[target])
 
@@ -77,8 +79,9 @@ def orphan_references(tables: Tables, rules: DataFrame) -> DataFrame:
         ends = [(at, side) for at, link in enumerate(links) for side, end in enumerate(link) if end == column]
         return f"array({', '.join(record(link=str(at), refers=literal(side == 0)) for at, side in ends)})"
 
-    by_place = f"cast(array({', '.join(roles(column[:2]) for column in cells.columns)}) AS array<array<struct<link int, refers boolean>>>)"
-    ends = cells.frame.selectExpr("text", "number", f"inline({by_place}[place])")
+    by_place = f"array({', '.join(roles(column[:2]) for column in cells.columns)})"
+    typed = f"cast({by_place} AS array<array<struct<link int, refers boolean>>>)"
+    ends = project(cells.frame, "text", "number", f"inline({typed}[place])")
     values = summarize(ends, ["link", "text", "number"], uses="count_if(refers)", is_orphan="bool_and(refers)")
     counts = summarize(
         values.where(f"NOT {IS_MISSING}"),

@@ -1,25 +1,37 @@
 """Repairing typed tables: correct names, rewrite dates, cap outliers and drop duplicates, in that order."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from rxassay.functions.dates import normalize_date, us_date
 from rxassay.functions.numbers import finite
-from rxassay.functions.sql import derive, literal, quoted, summarize
+from rxassay.functions.sql import derive, literal, project, quoted, record
 from rxassay.functions.text import NULL_TOKENS, nullify
-from rxassay.functions.types import comparable, is_missing, is_numeric, is_text
+from rxassay.functions.types import comparable, is_numeric, is_text
 from rxassay.operators.cells import COLUMN, Cells, Tables, narrowed, union_all
 from rxassay.operators.matching import MATCH_THRESHOLD, NameMatcher
-from rxassay.operators.quantiles import FENCE_FACTOR, capped, count_numbers, fences, is_outside
+from rxassay.operators.quantiles import FENCE_FACTOR, capped, fences
+from rxassay.operators.screening import with_first_copy
 from rxassay.operators.skew import Lookup, first_per_key
 from rxassay.sources.scratch import checkpoint
 
+# Each column's lower and upper fence; they are null if it has no values.
 Bounds = Mapping[str, tuple[float | None, float | None]]
 
+# The first and last day that can stand in for a missing date.
+FILL_RANGE = (date(2010, 1, 1), date(2023, 12, 31))
+
+_LOG_FIELDS = {
+    "old_text": "string",
+    "new_text": "string",
+    "old_number": "double",
+    "new_number": "double",
+    "kept_row_no": "bigint",
+}
+
 
 def normalize_headers(table: DataFrame) -> DataFrame:
     """Squeeze the white space in column names. Of names that then collide, the first column stays."""
@@ -33,33 +45,47 @@ def normalize_headers(table: DataFrame) -> DataFrame:
 def nullify_tokens(table: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Turn the spellings of a missing value, and NaN, into nulls."""
     texts = {name: nullify(quoted(name), tokens) for name, kind in table.dtypes if kind == "string"}
-    numbers = {name: f"if(isnan({quoted(name)}), NULL, {quoted(name)})" for name, kind in table.dtypes if kind in ("float", "double")}
+    numbers = {name: f"nanvl({quoted(name)}, NULL)" for name, kind in table.dtypes if kind in ("float", "double")}
     return derive(table, **texts, **numbers)
 
 
-def with_matched_name(table: DataFrame, name: str, matcher: NameMatcher, threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    """Add ``matched_name``: the dictionary spelling of the ``name`` expression, or null without a close match.
+def with_matched_name(
+    table: DataFrame, column: str, matcher: NameMatcher, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
+    """Add ``matched_name``: the dictionary spelling of the column's value, or null without a close match.
 
     Each distinct name is matched once, however many rows hold it.
     """
-    named = derive(table, _name=name)
-    matches = matcher.close_matches(named.selectExpr("_name AS name"), threshold)
-    return Lookup(matches.selectExpr("name AS _name", "matched_name"), "_name").join(named, "left").drop("_name")
+    matches = matcher.close_matches(project(table, name=quoted(column)), threshold)
+    spellings = Lookup(project(matches, "matched_name", _name="name"), "_name")
+    return spellings.join(derive(table, _name=quoted(column)), "left").drop("_name")
 
 
 def correct_names(table: DataFrame, column: str, matcher: NameMatcher, threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    matched = with_matched_name(table, quoted(column), matcher, threshold)
+    """Replace each name that has a close match by its dictionary spelling."""
+    matched = with_matched_name(table, column, matcher, threshold)
     return derive(matched, **{column: f"coalesce(matched_name, {quoted(column)})"}).drop("matched_name")
 
 
 def normalize_dates(table: DataFrame, *columns: str) -> DataFrame:
+    """Rewrite dates as MM/DD/YYYY, keeping what cannot be read."""
     return derive(table, **{column: normalize_date(quoted(column)) for column in columns})
 
 
+def fill_missing_dates(
+    table: DataFrame, column: str, key: str, seed: int = 0, between: tuple[date, date] = FILL_RANGE
+) -> DataFrame:
+    """Give each row without a date a uniformly drawn day. It depends only on ``key`` and ``seed``, so reruns agree."""
+    first, last = between
+    day = f"date_add(DATE '{first}', int(pmod(xxhash64({int(seed)}L, {quoted(key)}), {(last - first).days + 1})))"
+    return derive(table, **{column: f"coalesce({nullify(quoted(column))}, {us_date(day)})"})
+
+
 def table_fences(tables: Tables, lower: float = FENCE_FACTOR, upper: float = FENCE_FACTOR) -> dict[str, Bounds]:
     """The fences of every numeric column of the tables: two numbers per column."""
-    bounds = {name: {field.name: (None, None) for field in table.schema if is_numeric(field)} for name, table in tables.items()}
-    for row in fences(Cells(narrowed(tables, is_numeric)).value_counts(), COLUMN, lower, upper).collect():
+    numeric = narrowed(tables, is_numeric)
+    bounds = {name: dict.fromkeys(table.columns, (None, None)) for name, table in numeric.items()}
+    for row in fences(Cells(numeric).value_counts(), COLUMN, lower, upper).collect():
         bounds[row.dataset][row.column_name] = row.lower_bound, row.upper_bound
     return bounds
 
@@ -74,9 +100,10 @@ def surviving_rows(table: DataFrame, unique_columns: Sequence[str], order_by: st
 
     Nulls count as one value. It is no composite key, so the order of the columns matters.
     """
-    rows = table.selectExpr(quoted(order_by), *(f"{comparable(table.schema[name])} AS value{at}" for at, name in enumerate(unique_columns)))
-    for at in range(len(unique_columns)):
-        rows = first_per_key(rows, [f"value{at}"], quoted(order_by)).drop(f"value{at}")
+    values = {f"_value{at}": comparable(table.schema[column]) for at, column in enumerate(unique_columns)}
+    rows = project(table, quoted(order_by), **values)
+    for value in values:
+        rows = first_per_key(rows, [value], quoted(order_by)).drop(value)
     return rows
 
 
@@ -84,7 +111,13 @@ def drop_duplicates(table: DataFrame, unique_columns: Sequence[str], order_by: s
     """The whole ``surviving_rows``. However many turns there are, whole rows are shuffled at most once."""
     if not unique_columns:
         return table
-    return table.join(surviving_rows(table, unique_columns, order_by), order_by, "semi").selectExpr(*map(quoted, table.columns))
+    survivors = table.join(surviving_rows(table, unique_columns, order_by), order_by, "semi")
+    return project(survivors, *map(quoted, table.columns))
+
+
+def _log_entry(action: str, column: str, **values: str) -> str:
+    fields = {name: f"cast({values.get(name, 'NULL')} AS {kind})" for name, kind in _LOG_FIELDS.items()}
+    return record(action=literal(action), column_name=literal(column), **fields)
 
 
 @dataclass(frozen=True)
@@ -102,81 +135,40 @@ class TableRepair:
     name_column: str = "product_name"
     date_column: str = "expiry_date"
 
+    def curated(self) -> DataFrame:
+        """The repaired rows that survive."""
+        return drop_duplicates(self._rewritten(self.table), self.unique_columns, self.order_by)
+
+    def change_log(self) -> DataFrame:
+        """One row per changed cell with its old and new value, and one per dropped row with the row kept for it."""
+        rows = checkpoint(self._rewritten(derive(self.table, _stored="struct(*)")))
+        changes = ", ".join([f"if(false, {_log_entry('', '')}, NULL)", *self._cell_changes()])
+        changed = project(rows, quoted(self.order_by), f"inline(array_compact(array({changes})))")
+        return union_all([changed, *self._dropped_rows(rows.drop("_stored"))])
+
     def _has_text(self, column: str) -> bool:
         return column in self.table.columns and is_text(self.table.schema[column])
 
-    def _rewrite(self, rows: DataFrame) -> DataFrame:
+    def _rewritten(self, rows: DataFrame) -> DataFrame:
         if self._has_text(self.name_column):
             rows = correct_names(rows, self.name_column, self.matcher)
         if self._has_text(self.date_column):
             rows = normalize_dates(rows, self.date_column)
         return cap_outliers(rows, self.bounds)
 
-    @cached_property
-    def curated(self) -> DataFrame:
-        return drop_duplicates(self._rewrite(self.table), self.unique_columns, self.order_by)
-
-    @cached_property
-    def change_log(self) -> DataFrame:
-        """One row per changed cell with its old and new value, and one per dropped row with the row kept for it."""
-        rows, position = checkpoint(self._rewrite(self.table.selectExpr("*", "struct(*) AS _stored"))), quoted(self.order_by)
-
-        def entry(action: str, column: str, **values: str) -> str:
-            types = {"old_text": "string", "new_text": "string", "old_number": "double", "new_number": "double", "kept_row_no": "bigint"}
-            fields = ", ".join(f"cast({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in types.items())
-            return f"struct('{action}' AS action, {literal(column)} AS column_name, {fields})"
-
-        changes = [f"if(false, {entry('', '')}, NULL)"]
+    def _cell_changes(self) -> Iterator[str]:
         for action, column in (("renamed", self.name_column), ("redated", self.date_column)):
             old, new = f"_stored.{quoted(column)}", quoted(column)
             if self._has_text(column):
-                changes.append(f"if({old} != {new}, {entry(action, column, old_text=old, new_text=new)}, NULL)")
+                yield f"if({old} != {new}, {_log_entry(action, column, old_text=old, new_text=new)}, NULL)"
         for column in self.bounds:
             old, new = finite(f"_stored.{quoted(column)}"), quoted(column)
-            changes.append(f"if({old} != {new}, {entry('capped', column, old_number=old, new_number=new)}, NULL)")
-        log = [rows.selectExpr(position, f"inline(array_compact(array({', '.join(changes)})))")]
-        for column in self.unique_columns:
-            keyed = derive(rows, _value=f"struct({comparable(rows.schema[column])} AS value)")
-            groups = summarize(keyed, ["_value"], _kept=f"min({position})", _copies="count(*)").where("_copies > 1")
-            judged = Lookup(groups.drop("_copies"), "_value").join(keyed, "left")
-            dropped = entry("dropped", column, kept_row_no="_kept")
-            log.append(judged.where(f"_kept != {position}").selectExpr(position, f"inline(array({dropped}))"))
-            rows = judged.where(f"_kept IS NULL OR _kept = {position}").drop("_value", "_kept")
-        return union_all(log)
-
+            yield f"if({old} != {new}, {_log_entry('capped', column, old_number=old, new_number=new)}, NULL)"
 
-def fill_missing_dates(
-    table: DataFrame, column: str, key: str, first: date = date(2010, 1, 1), last: date = date(2023, 12, 31), seed: int = 0
-) -> DataFrame:
-    """Give each row without a date a uniformly drawn day. It depends only on ``key`` and ``seed``, so reruns agree."""
-    day = f"date_add(DATE '{first}', int(pmod(xxhash64({int(seed)}L, {quoted(key)}), {(last - first).days + 1})))"
-    return derive(table, **{column: f"coalesce({nullify(quoted(column))}, {us_date(day)})"})
-
-
-def mandatory_breaks(table: DataFrame, checks: Mapping[str, Collection[str]]) -> dict[str, str]:
-    """For each mandatory column, the reason to give a row and the test under which it applies."""
-    return {f"mandatory:{field.name}": is_missing(field) for field in table.schema if "mandatory" in checks.get(field.name, ())}
-
-
-def reasons(breaks: Mapping[str, str]) -> str:
-    """The sorted array of the reasons whose test holds."""
-    tested = "".join(f", if({test}, {literal(reason)}, NULL)" for reason, test in sorted(breaks.items()))
-    return f"array_compact(array(string(NULL){tested}))"
-
-
-def with_reasons(table: DataFrame, checks: Mapping[str, Collection[str]]) -> DataFrame:
-    """Add ``reasons``: the mandatory and unique rules that each row breaks. Every copy of a value breaks its rule."""
-    breaks, rows = mandatory_breaks(table, checks), table
-    for at, field in enumerate(field for field in table.schema if "unique" in checks.get(field.name, ())):
-        value = f"struct({comparable(field)} AS value)"
-        counted = summarize(table.selectExpr(f"{value} AS _value"), ["_value"], **{f"_repeats{at}": "count(*) > 1"})
-        rows = Lookup(counted.where(f"_repeats{at}"), "_value").join(derive(rows, _value=value), "left").drop("_value")
-        breaks[f"unique:{field.name}"] = f"_repeats{at}"
-    return rows.selectExpr(*map(quoted, table.columns), f"{reasons(breaks)} AS reasons")
-
-
-def group_outliers(table: DataFrame, group_by: str, column: str) -> DataFrame:
-    """The rows whose value lies outside the fences of their own group, with those fences."""
-    rows = derive(table, number=finite(quoted(column))).where(f"{quoted(group_by)} IS NOT NULL AND number IS NOT NULL")
-    bounds = fences(count_numbers(rows, [group_by]), [group_by])
-    return Lookup(bounds, group_by).join(rows).where(is_outside("number")).drop("number")
+    def _dropped_rows(self, rows: DataFrame) -> Iterator[DataFrame]:
+        position = quoted(self.order_by)
+        for column in self.unique_columns:
+            judged = with_first_copy(rows, column, self.order_by, "_kept", among=rows)
+            entry = _log_entry("dropped", column, kept_row_no="_kept")
+            yield project(judged.where(f"_kept != {position}"), position, f"inline(array({entry}))")
+            rows = judged.where(f"_kept IS NULL OR _kept = {position}").drop("_kept")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from rxassay.functions.money import names_money
 from rxassay.functions.paths import IS_CSV, IS_WORKBOOK, dataset_of
-from rxassay.functions.sql import derive, literal, one_of, summarize
+from rxassay.functions.sql import derive, one_of, project, summarize
 from rxassay.functions.text import fold, squeeze, strip
-from rxassay.operators.cells import COLUMN, Tables
+from rxassay.operators.cells import COLUMN, Tables, is_among
 from rxassay.operators.checks import CHECKS
 from rxassay.operators.skew import Lookup, in_order, joined_lists, last_per_key
 
@@ -61,7 +61,7 @@ def column_rules(rules: DataFrame) -> DataFrame:
 def per_check(flagged: DataFrame, *kept: str) -> DataFrame:
     """Turn the four check flags into rows of ``check_name`` and ``flagged``."""
     pairs = ", ".join(f"'{check}', is_{check}" for check in CHECKS)
-    return flagged.selectExpr(*kept, f"stack({len(CHECKS)}, {pairs}) AS (check_name, flagged)")
+    return project(flagged, *kept, f"stack({len(CHECKS)}, {pairs}) AS (check_name, flagged)")
 
 
 def rule_lists(rules: DataFrame) -> DataFrame:
@@ -70,11 +70,24 @@ def rule_lists(rules: DataFrame) -> DataFrame:
     return summarize(column_rules(rules), ["dataset"], expected_columns=in_order("column_name", "rule_id"), **lists)
 
 
+class FileRules:
+    """The catalog's rules, ready to be matched to files by name."""
+
+    def __init__(self, rules: DataFrame):
+        self._lists = Lookup(rule_lists(rules), "dataset")
+
+    def attach(self, files: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the ``rule_lists`` of each row's ``file_path``."""
+        return self._lists.join(derive(files, dataset=dataset_of("file_path")), how).drop("dataset")
+
+
 def with_drift(datasets: DataFrame, header: str) -> DataFrame:
     """Compare an array of actual column names with the ``expected_columns`` of ``rule_lists``."""
     expected = "coalesce(expected_columns, array())"
     return derive(
-        datasets, missing_columns=f"array_except({expected}, {header})", additional_columns=f"array_except({header}, {expected})"
+        datasets,
+        missing_columns=f"array_except({expected}, {header})",
+        additional_columns=f"array_except({header}, {expected})",
     )
 
 
@@ -86,9 +99,7 @@ def unique_turns(rules: DataFrame) -> DataFrame:
 
 def names_a_column(tables: Tables) -> str:
     """A filter on ``dataset`` and ``column_name``. It bounds collected rules by the width of the tables."""
-    return " OR ".join(
-        f"(dataset = {literal(name)} AND {one_of('column_name', table.columns)})" for name, table in tables.items()
-    )
+    return is_among({name: table.columns for name, table in tables.items()})
 
 
 def table_checks(rules: DataFrame, tables: Tables) -> dict[str, dict[str, list[str]]]:
@@ -113,17 +124,18 @@ def rule_summary(rules: DataFrame) -> DataFrame:
     named = normalize_rules(rules.where("file_name IS NOT NULL"))
     items = {name: f"if({flag}, column_name, NULL)" for name, flag in _LISTED_FLAGS.items()}
     lists = joined_lists(named, "dataset", "rule_id", ", ", **items)
-    return lists.selectExpr("dataset", *(f"coalesce({name}, 'None') AS {name}" for name in RULE_LISTS))
+    return project(lists, "dataset", *(f"coalesce({name}, 'None') AS {name}" for name in RULE_LISTS))
 
 
 def similar_columns(rules: DataFrame) -> DataFrame:
     """Per exact column name, how often the catalog lists it and, if more than once, in which files."""
     lists = joined_lists(rules.where("column_name IS NOT NULL"), "column_name", "rule_id", "; ", file_ids="file_id")
-    return lists.selectExpr(
+    return project(
+        lists,
         "column_name",
-        "row_count AS occurrences",
-        "row_count > 1 AS similar_columns",
-        "if(row_count > 1, coalesce(file_ids, ''), 'None') AS similar_file_ids",
+        occurrences="row_count",
+        similar_columns="row_count > 1",
+        similar_file_ids="if(row_count > 1, coalesce(file_ids, ''), 'None')",
     )
 
 
@@ -144,13 +156,14 @@ def unused_rules(rules: DataFrame, files: DataFrame) -> DataFrame:
     """The datasets whose rules match no CSV file or workbook, with how many rules they have."""
     named = named_rules(rules.where("file_name IS NOT NULL"))
     datasets = summarize(named, ["dataset"], rule_count="count(*)", first_rule_id="min(rule_id)")
-    delivered = files.where(f"{IS_CSV} OR {IS_WORKBOOK}").selectExpr(f"{dataset_of('file_path')} AS dataset")
+    delivered = project(files.where(f"{IS_CSV} OR {IS_WORKBOOK}"), dataset=dataset_of("file_path"))
     return datasets.join(delivered.distinct(), "dataset", "anti")
 
 
 def currency_named_columns(rules: DataFrame) -> DataFrame:
+    """The rules whose column name suggests money, and whether each is ``flagged`` as currency."""
     named = rules.where(names_money("column_name"))
-    return named.selectExpr("rule_id", "file_name", "column_name", f"{flag_is_yes('is_currency')} AS flagged")
+    return project(named, "rule_id", "file_name", "column_name", flagged=flag_is_yes("is_currency"))
 
 
 def latest_edits(edits: DataFrame) -> DataFrame:
@@ -161,6 +174,7 @@ def latest_edits(edits: DataFrame) -> DataFrame:
 
 
 def default_flags(rules: DataFrame) -> DataFrame:
+    """Set the flags that are blank to No."""
     return rules.fillna("No", list(FLAG_FIELDS))
 
 
@@ -168,5 +182,6 @@ def apply_edits(rules: DataFrame, edits: DataFrame) -> DataFrame:
     """The reviewed catalog: edited cells replaced and flags that are still blank set to No."""
     changes = "map_from_entries(collect_list(struct(field_name, new_value)))"
     per_rule = Lookup(summarize(latest_edits(edits), EDITED_RULE, changes=changes), *EDITED_RULE)
-    edited = derive(per_rule.join(rules, "left"), **{name: f"coalesce(changes['{name}'], {name})" for name in EDITABLE_FIELDS})
-    return default_flags(edited.selectExpr(*rules.columns))
+    cells = {name: f"coalesce(changes['{name}'], {name})" for name in EDITABLE_FIELDS}
+    edited = derive(per_rule.join(rules, "left"), **cells)
+    return default_flags(project(edited, *rules.columns))

@@ -47,7 +47,7 @@ def _findings(array: str, rules: tuple, figures: dict[str, str], column: str, ot
     def finding(rule: str, condition: str, message: str) -> str:
         text = f"rtrim(concat_ws(' ', {column}, {literal(message)}, {other}))"
         fields = f"'{rule}' AS rule, {column} AS column_name, {other} AS other_column, {text} AS message"
-        return f"if({condition.format(**figures)}, struct({fields}), NULL)"
+        return f"if({condition.format(name=column, **figures)}, struct({fields}), NULL)"
 
     return f"flatten(transform({array}, item -> array_compact(array({', '.join(finding(*rule) for rule in rules)}))))"
 
@@ -55,12 +55,17 @@ def _findings(array: str, rules: tuple, figures: dict[str, str], column: str, ot
 def with_findings(profiles: DataFrame) -> DataFrame:
     """Add ``findings``, drawn from the ``measures`` and ``correlations`` arrays of each row."""
     figures = {name: f"rint(item.{name} * 100)" for name in ("mean", "median", "std", "min", "max", "q1", "q3", "pct")}
-    of_measures = _findings("measures", MEASURE_RULES, {"name": "item.column_name", **figures}, "item.column_name", "''")
+    of_measures = _findings("measures", MEASURE_RULES, figures, "item.column_name", "''")
     strength = {"strength": "rint(abs(item.correlation) * 100)"}
     of_pairs = _findings("correlations", CORRELATION_RULES, strength, "item.column1", "item.column2")
     return derive(profiles, findings=f"concat({of_measures}, {of_pairs})")
 
 
+def results_of(check: str) -> str:
+    """The elements of a profile's ``checks`` that belong to one check."""
+    return f"filter(checks, item -> item.check_name = {literal(check)})"
+
+
 def _marks(percentages: str) -> str:
     mean = f"coalesce(try_divide(aggregate({percentages}, 0D, (total, pct) -> total + pct), size({percentages})), 0D)"
     return f"greatest(0D, least(10D, 10D - {mean} / 10))"
@@ -71,8 +76,8 @@ def with_scores(profiles: DataFrame) -> DataFrame:
     penalties = f"{CORRELATION_PENALTY}D * size(correlations) + {FINDING_PENALTY}D * size(findings)"
     exact = derive(
         profiles,
-        completeness=_marks("filter(checks, item -> item.check_name = 'mandatory').pct"),
-        uniqueness=_marks("filter(checks, item -> item.check_name = 'unique').pct"),
+        completeness=_marks(results_of("mandatory") + ".pct"),
+        uniqueness=_marks(results_of("unique") + ".pct"),
         validity=_marks("measures.pct"),
         outliers=_marks("measures.pct"),
         consistency=f"greatest(0D, 10D - ({penalties}))",

@@ -1,10 +1,10 @@
 """Cheap approximate profiles: a summary of fixed size per column, so no value is shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructField
 
 from rxassay.functions.numbers import finite
-from rxassay.functions.sql import derive, literal, quoted, summarize
+from rxassay.functions.sql import derive, literal, project, quoted, summarize
 from rxassay.functions.types import comparable, is_numeric, is_text
 from rxassay.operators.cells import COLUMN, IS_MISSING, Cells, Tables, narrowed, per_column, side_by_side
 from rxassay.operators.quantiles import QUARTILES, fence_bounds, is_outside
@@ -41,30 +41,39 @@ def approx_frequent_values(tables: Tables, share: float = 0.0075) -> DataFrame:
     """The values that fill about ``share`` of a text column's rows or more, from a frequent-items sketch."""
 
     def figures(field: StructField) -> dict[str, str]:
-        return {"top": f"approx_top_k({quoted(field.name)}, {int(2 / share)}, {TRACKED_VALUES})", "total_rows": "count(*)"}
+        top = f"approx_top_k({quoted(field.name)}, {int(2 / share)}, {TRACKED_VALUES})"
+        return {"top": top, "total_rows": "count(*)"}
 
     schema = "top array<struct<item string, count bigint>>, total_rows bigint"
     columns = per_column(narrowed(tables, is_text), figures, schema)
-    values = columns.selectExpr(*COLUMN, "inline(top) AS (cell_text, count_estimate)", "total_rows")
+    values = project(columns, *COLUMN, "inline(top) AS (cell_text, count_estimate)", "total_rows")
     return values.where(f"cell_text IS NOT NULL AND count_estimate >= {literal(share)} * total_rows")
 
 
-def approx_outlier_profile(tables: Tables) -> DataFrame:
-    """Sketched quartiles of every numeric column, and in a second scan the exact count outside their fences."""
+def _sketched_quartiles(field: StructField) -> dict[str, str]:
+    shares = literal(list(QUARTILES.values()))
+    sketch = f"percentile_approx({finite(quoted(field.name))}, {shares}, {QUANTILE_ACCURACY})"
+    return {name: f"{sketch}[{at}]" for at, name in enumerate(QUARTILES)}
+
 
-    def sketched(field: StructField) -> dict[str, str]:
-        sketch = f"percentile_approx({finite(quoted(field.name))}, {literal(list(QUARTILES.values()))}, {QUANTILE_ACCURACY})"
-        return {name: f"{sketch}[{at}]" for at, name in enumerate(QUARTILES)}
+def _outlier_figures(sketched: Row) -> dict[str, str]:
+    number = finite(quoted(sketched.column_name))
+    known = {name: f"double({literal(sketched[name])})" for name in (*QUARTILES, *fence_bounds())}
+    return {
+        "column_name": literal(sketched.column_name),
+        "value_count": f"count({number})",
+        **known,
+        "hits": f"count_if({is_outside(number, known['lower_bound'], known['upper_bound'])})",
+    }
 
-    quartile_schema = ", ".join(f"{name} double" for name in QUARTILES)
-    results = {name: [] for name in tables}
-    for row in derive(per_column(narrowed(tables, is_numeric), sketched, quartile_schema), **fence_bounds()).collect():
-        number = finite(quoted(row.column_name))
-        known = {name: f"double({literal(row[name])})" for name in (*QUARTILES, *fence_bounds())}
-        hits = f"count_if({is_outside(number, known['lower_bound'], known['upper_bound'])})"
-        results[row.dataset].append({"column_name": literal(row.column_name), "value_count": f"count({number})", **known, "hits": hits})
-    schema = f"column_name string, value_count bigint, {quartile_schema}, lower_bound double, upper_bound double, hits bigint"
-    return side_by_side(tables, results, schema)
+
+def approx_outlier_profile(tables: Tables) -> DataFrame:
+    """Sketched quartiles of every numeric column, and in a second scan the exact count outside their fences."""
+    quartiles, bounds = "q1 double, median double, q3 double", "lower_bound double, upper_bound double"
+    sketched = per_column(narrowed(tables, is_numeric), _sketched_quartiles, quartiles)
+    columns = derive(sketched, **fence_bounds()).collect()
+    results = {name: [_outlier_figures(column) for column in columns if column.dataset == name] for name in tables}
+    return side_by_side(tables, results, f"column_name string, value_count bigint, {quartiles}, {bounds}, hits bigint")
 
 
 def approx_column_overlap(tables: Tables, threshold: float = 0.5) -> DataFrame:
@@ -73,13 +82,14 @@ def approx_column_overlap(tables: Tables, threshold: float = 0.5) -> DataFrame:
     Columns meet only where they agree on a bin's smallest hash. All later steps work on the sketches alone.
     """
     cells = Cells(narrowed(tables, is_text))
-    hashed = cells.frame.selectExpr("place", f"if({IS_MISSING}, NULL, xxhash64(text)) AS digest")
+    hashed = project(cells.frame, "place", digest=f"if({IS_MISSING}, NULL, xxhash64(text))")
     smallest = summarize(derive(hashed, bin=f"pmod(digest, {MINHASH_BINS})"), ["place", "bin"], digest="min(digest)")
     named = cells.named(smallest.where("digest IS NOT NULL"))
-    sketches = checkpoint(named.selectExpr("concat(dataset, '.', column_name) AS name", "bin", "digest"))
-    agreeing = sketches.toDF("column1", "bin", "digest").join(sketches.toDF("column2", "bin", "digest"), ["bin", "digest"])
+    sketches = checkpoint(project(named, "concat(dataset, '.', column_name) AS name", "bin", "digest"))
+    one, other = (sketches.withColumnRenamed("name", side) for side in ("column1", "column2"))
+    agreeing = one.join(other, ["bin", "digest"])
     pairs = summarize(agreeing.where("column1 < column2"), ["column1", "column2"], agreements="count(*)")
     filled = summarize(sketches, ["name"], bins="collect_list(bin)")
     sized = pairs.join(filled.toDF("column1", "bins1"), "column1").join(filled.toDF("column2", "bins2"), "column2")
-    scored = sized.selectExpr("column1", "column2", "agreements / size(array_union(bins1, bins2)) AS similarity")
+    scored = project(sized, "column1", "column2", similarity="agreements / size(array_union(bins1, bins2))")
     return scored.where(f"similarity >= {literal(threshold)}")

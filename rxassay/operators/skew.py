@@ -13,25 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxassay.functions.sql import derive, literal, quoted, summarize
+from rxassay.functions.sql import derive, literal, project, quoted, summarize
+from rxassay.settings import BROADCAST_BYTES, TASK_ROWS
 from rxassay.sources.scratch import checkpoint, measured_checkpoint
 
-# Session settings and their defaults.
-TASK_ROWS = ("spark.rxassay.taskRows", 1_000_000)
-BROADCAST_BYTES = ("spark.rxassay.broadcastBytes", 64 << 20)
-
-# A key outside the most frequent 10,000 holds under 0.01% of the rows, and needs no salt.
+# A key outside the most frequent 10,000 holds under 0.01% of the rows, and is joined without salt.
 SALTED_KEYS = 10_000
 
 
-def _setting(frame: DataFrame, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(frame.sparkSession.conf.get(name, str(default)))
-
-
-def task_rows(frame: DataFrame) -> int:
-    """The most rows of one key that a single task is given."""
-    return _setting(frame, TASK_ROWS)
+def tasks_for(frame: DataFrame, rows: int) -> int:
+    """How many tasks it takes to keep each within its limit of rows."""
+    return max(1, math.ceil(rows / TASK_ROWS.of(frame.sparkSession)))
 
 
 def _listed(columns: Sequence[str]) -> str:
@@ -44,29 +36,39 @@ def _row_bytes(schema: T.StructType) -> str:
     return " + ".join([f"{16 + 8 * len(schema)}L", *sizes])
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``_hash`` of each key that has too many rows for one task, with the ``_tasks`` that it needs."""
+    tasks = f"int(ceil(count(*) / {TASK_ROWS.of(rows.sparkSession)}))"
+    return summarize(project(rows, _hash=f"xxhash64({_listed(keys)})"), ["_hash"], _tasks=tasks).where("_tasks > 1")
+
+
 class Lookup:
     """A table to join many rows to: broadcast if its measured size allows, else shuffled with hot keys salted."""
 
     def __init__(self, table: DataFrame, *keys: str):
         self.keys = list(keys)
         self.table, measured = measured_checkpoint(table, size=f"coalesce(sum({_row_bytes(table.schema)}), 0)")
-        self.is_small = measured["size"] <= _setting(table, BROADCAST_BYTES)
+        self.is_small = measured["size"] <= BROADCAST_BYTES.of(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An ``inner``, ``left``, ``semi`` or ``anti`` join with ``rows`` on the left."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        counted = summarize(rows, self.keys, _salts=f"int(ceil(count(*) / {task_rows(rows)}))").where("_salts > 1")
-        key_hash = f"xxhash64({_listed(self.keys)})"
-        by_hash = summarize(derive(counted, _hash=key_hash), ["_hash"], _salts="max(_salts)")
-        hot = F.broadcast(checkpoint(by_hash.orderBy(F.desc("_salts"), "_hash").limit(SALTED_KEYS)))
+        return self._salted_join(rows, how)
+
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Scatter the rows of each hot key over as many tasks as they need, and copy its entries to all of those."""
+        hottest = _hot_keys(rows, self.keys).orderBy(F.desc("_tasks"), "_hash").limit(SALTED_KEYS)
+        hot = F.broadcast(checkpoint(hottest))
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
-            return derive(derive(side, _hash=key_hash).join(hot, "_hash", "left"), _salt=salt).drop("_hash", "_salts")
+            marked = derive(side, _hash=f"xxhash64({_listed(self.keys)})").join(hot, "_hash", "left")
+            return derive(marked, _salt=salt).drop("_hash", "_tasks")
 
-        identity = _listed([field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)])
-        left = salted(rows, f"if(_salts IS NULL, 0, int(pmod(xxhash64({identity}), _salts)))")
-        right = salted(self.table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        # The salt comes from the row's content, so a retried task sends each row to the same place again.
+        content = _listed([field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)])
+        left = salted(rows, f"if(_tasks IS NULL, 0, int(pmod(xxhash64({content}), _tasks)))")
+        right = salted(self.table, "explode(sequence(0, coalesce(_tasks, 1) - 1))")
         return left.join(right.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
@@ -75,8 +77,7 @@ def ordered_slices(frame: DataFrame, order: Sequence[str], slices: int) -> DataF
 
     The result is stored, because Spark samples the boundaries anew whenever it computes such a plan.
     """
-    ranged = frame.repartitionByRange(max(slices, 1), *map(quoted, order))
-    return checkpoint(derive(ranged, slice="spark_partition_id()"))
+    return checkpoint(derive(frame.repartitionByRange(slices, *map(quoted, order)), slice="spark_partition_id()"))
 
 
 def _running(amount: str, keys: Sequence[str], order: Sequence[str]) -> str:
@@ -96,9 +97,8 @@ class Groups:
     def of(cls, frame: DataFrame, *keys: str) -> Self:
         """Store and measure the rows. Keys must not be null."""
         stored, measured = measured_checkpoint(frame, size="count(*)")
-        limit = task_rows(frame)
-        hot = measured["size"] > limit and not summarize(stored, keys, _rows="count(*)").where(f"_rows > {limit}").isEmpty()
-        return cls(stored, keys, measured["size"], hot)
+        has_hot_group = tasks_for(frame, measured["size"]) > 1 and not _hot_keys(stored, keys).isEmpty()
+        return cls(stored, keys, measured["size"], has_hot_group)
 
     def with_totals(self, **aggregates: str) -> Self:
         """Give every row its group's aggregates, each a single aggregate call."""
@@ -121,7 +121,7 @@ class Groups:
         Only rows of ``wanted`` slices are returned. That is a condition on ``group_total`` and on the running
         total ``before_slice`` and ``through_slice``.
         """
-        sliced = ordered_slices(self.frame, [*self.keys, *order], math.ceil(2 * self.rows / task_rows(self.frame)))
+        sliced = ordered_slices(self.frame, [*self.keys, *order], 2 * tasks_for(self.frame, self.rows))
         slice_keys = [*self.keys, "slice"]
         placed = derive(
             summarize(sliced, slice_keys, slice_total=f"sum({weight})"),
@@ -135,13 +135,14 @@ class Groups:
 
 
 def numbered(frame: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Number all rows from 1 in the given order."""
+    """Number all rows from 1 in the given order. More rows than one task should sort are numbered in slices."""
     return Groups.of(derive(frame, _all="0"), "_all").with_running_total(name, order).frame.drop("_all")
 
 
 def _one_per_key(frame: DataFrame, keys: Sequence[str], choice: str) -> DataFrame:
-    keyed = frame.selectExpr("struct(*) AS _row", "*", *(f"{key} AS _key{at}" for at, key in enumerate(keys)))
-    return summarize(keyed, [f"_key{at}" for at in range(len(keys))], _row=choice).select("_row.*")
+    named_keys = {f"_key{at}": key for at, key in enumerate(keys)}
+    keyed = project(frame, "*", _row="struct(*)", **named_keys)
+    return summarize(keyed, list(named_keys), _row=choice).select("_row.*")
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -168,10 +169,11 @@ def joined_lists(frame: DataFrame, key: str, order: str, separator: str, **items
     Ranges of a long list are sorted and joined in separate tasks, so only finished text meets in the result row.
     """
 
-    def joined(item: str, by: str) -> str:
-        return f"if(count({item}) > 0, array_join({in_order(item, by)}, {literal(separator)}), NULL)"
+    def joined(by: str) -> dict[str, str]:
+        text = "if(count({0}) > 0, array_join({1}, {2}), NULL)"
+        return {name: text.format(name, in_order(name, by), literal(separator)) for name in items}
 
-    narrow = frame.selectExpr(key, order, *(f"string({sql}) AS {name}" for name, sql in items.items()))
+    narrow = project(frame, key, order, **{name: f"string({sql})" for name, sql in items.items()})
     ranged = derive(narrow.repartitionByRange(key, order), slice="spark_partition_id()")
-    parts = summarize(ranged, [key, "slice"], row_count="count(*)", **{name: joined(name, order) for name in items})
-    return summarize(parts, [key], row_count="sum(row_count)", **{name: joined(name, "slice") for name in items})
+    parts = summarize(ranged, [key, "slice"], row_count="count(*)", **joined(by=order))
+    return summarize(parts, [key], row_count="sum(row_count)", **joined(by="slice"))

@@ -1,20 +1,17 @@
 """Statistics, outliers and correlations of the columns that measure something."""
 
 import re
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxassay.functions.numbers import rounded, settled, share
-from rxassay.functions.sql import derive, matches, summarize
+from rxassay.functions.sql import derive, matches, project, summarize
 from rxassay.functions.types import is_numeric
 from rxassay.operators.cells import COLUMN
 from rxassay.operators.quantiles import FENCE_FACTOR, fence_bounds, is_outside, with_quartiles
 from rxassay.operators.skew import Groups, Lookup
-from rxassay.sources.scratch import checkpoint
-from rxassay.sources.tables import local_table
 
 # Parts of a column name that mark a number as a label and not a measure. They match inside words too.
 LABEL_MARKERS = (
@@ -28,7 +25,7 @@ OUTLIER_FIGURES = ("hits", "pct", "lower_bound", "upper_bound")
 
 _LABEL_NAME = re.compile("|".join(LABEL_MARKERS))
 # On a column's distinct values: one that has a different value in every row is a key.
-_IS_NO_KEY = "count(number) != sum(copies)"
+IS_NO_KEY = "count(number) != sum(copies)"
 
 
 def may_measure(field: T.StructField) -> bool:
@@ -40,14 +37,15 @@ def has_measure_name(column_name: str) -> str:
     return f"NOT {matches(f'lower({column_name})', _LABEL_NAME.pattern)}"
 
 
-def _moments(centre: str) -> dict[str, str]:
+def moments(centre: str) -> dict[str, str]:
     """Aggregates over distinct numbers and their copies. Deviations from a ``centre`` near the mean keep precision."""
     count = "coalesce(sum(copies) FILTER (WHERE number IS NOT NULL), 0)"
     offset, squares = (f"sum(copies * pow(number - {centre}, {power}))" for power in (1, 2))
+    variance = f"greatest({squares} - pow({offset}, 2) / {count}, 0D) / ({count} - 1)"
     return {
         "value_count": count,
         "mean": f"greatest(min(number), least(max(number), try_divide(sum(copies * number), {count})))",
-        "std": f"if({count} > 1, sqrt(greatest({squares} - pow({offset}, 2) / {count}, 0D) / ({count} - 1)), NULL)",
+        "std": f"CASE WHEN min(number) < max(number) THEN sqrt({variance}) WHEN {count} > 1 THEN 0D END",
         "min": "min(number)",
         "max": "max(number)",
     }
@@ -72,14 +70,14 @@ def describe_measures(values: DataFrame, factor: float = FENCE_FACTOR) -> DataFr
     exact = summarize(
         derive(with_quartiles(groups), **fence_bounds(factor, factor)),
         COLUMN,
-        **_moments("median"),
+        **moments("median"),
         **{name: f"max({name})" for name in ("median", "q1", "q3", "lower_bound", "upper_bound")},
         hits=hits,
         pct=share(hits, "sum(copies)"),
-        is_measure=_IS_NO_KEY,
+        is_measure=IS_NO_KEY,
     )
     figures = (name if name == "hits" else f"{rounded(name)} AS {name}" for name in (*STATISTICS, *OUTLIER_FIGURES))
-    return exact.where("is_measure").selectExpr(*COLUMN, *figures)
+    return project(exact.where("is_measure"), *COLUMN, *figures)
 
 
 def pearson(x: str, y: str) -> str:
@@ -93,54 +91,4 @@ def pearson(x: str, y: str) -> str:
 def strong_pairs(pairs: DataFrame, threshold: float = STRONG_CORRELATION) -> DataFrame:
     """Keep the pairs of columns whose ``pearson`` value ``r`` is beyond the threshold, and round it."""
     strong = pairs.where(f"{settled('abs(r)')} > {float(threshold)}D")
-    return strong.selectExpr("dataset", "column1", "column2", f"{rounded('r')} AS correlation")
-
-
-@dataclass
-class _Clip:
-    """The range of a measure that is still kept."""
-
-    lowest: float | None
-    highest: float | None
-    centre: float | None
-    value_count: int
-    passes: int = 0
-
-
-def clip_extremes(values: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """Drop values far from the mean again and again, until each measure's range settles.
-
-    A pass only ever narrows a range, so it is one aggregate over the stored distinct values, and one summary row
-    per measure comes back. Use it on tables, whose schemas bound the number of measures.
-    """
-    spark, values = values.sparkSession, checkpoint(values)
-    whole = summarize(values, COLUMN, **_moments("0D"), centre="max_by(number, if(number IS NULL, 0, copies))", is_measure=_IS_NO_KEY)
-    unsettled = {
-        (row.dataset, row.column_name): _Clip(row["min"], row["max"], row.centre, row.value_count)
-        for row in whole.where("is_measure").collect()
-    }
-    results = []
-    while unsettled:
-        ranges = [(*column, clip.lowest, clip.highest, clip.centre) for column, clip in unsettled.items()]
-        bounds = local_table(spark, ranges, "dataset string, column_name string, lowest double, highest double, centre double")
-        kept = derive(values.join(F.broadcast(bounds), list(COLUMN)), number="if(number BETWEEN lowest AND highest, number, NULL)")
-        for row in summarize(kept, COLUMN, **_moments("centre")).collect():
-            column = row.dataset, row.column_name
-            clip = unsettled[column]
-            varies = row["min"] != row["max"]
-            if varies and abs(row.mean - clip.centre) > 100 * row.std:
-                clip.centre = row.mean
-            elif varies and (row["min"] < row.mean - deviations * row.std or row["max"] > row.mean + deviations * row.std):
-                clip.lowest = max(row["min"], row.mean - deviations * row.std)
-                clip.highest = min(row["max"], row.mean + deviations * row.std)
-                clip.passes += 1
-            else:
-                removed = unsettled.pop(column).value_count - row.value_count
-                std = row.std if varies or row.std is None else 0.0
-                results.append((*column, clip.passes, removed, row.value_count, row["min"], row["max"], row.mean, std))
-    return local_table(
-        spark,
-        results,
-        "dataset string, column_name string, rounds int, removed_count bigint, kept_count bigint, "
-        "kept_min double, kept_max double, kept_mean double, kept_std double",
-    )
+    return project(strong, "dataset", "column1", "column2", correlation=rounded("r"))

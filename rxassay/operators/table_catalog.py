@@ -1,8 +1,6 @@
 """Inferring the catalog of typed tables from all their rows, and auditing their dates and amounts."""
 
-import math
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
@@ -10,9 +8,9 @@ from pyspark.sql.types import StructField
 from rxassay.functions.content import content_flags
 from rxassay.functions.dates import MONTH_FIRST_LAYOUTS, layout_bits, layout_of
 from rxassay.functions.money import MONEY_NAME, amount_fault, bare_amount
-from rxassay.functions.numbers import differ_by_one, finite, percent
-from rxassay.functions.sql import derive, literal, one_of, quoted, summarize
-from rxassay.functions.types import NUMERIC_TYPES, comparable, is_numeric, is_text
+from rxassay.functions.numbers import finite, percent
+from rxassay.functions.sql import derive, one_of, project, quoted, summarize
+from rxassay.functions.types import NUMERIC_TYPES, is_numeric, is_text
 from rxassay.operators.cells import (
     COLUMN,
     IS_MISSING,
@@ -20,12 +18,12 @@ from rxassay.operators.cells import (
     SHOWN,
     Cells,
     Tables,
-    narrowed,
+    is_among,
     per_column,
     session_of,
     table_columns,
 )
-from rxassay.operators.skew import ordered_slices, task_rows
+from rxassay.operators.counters import auto_increment_columns
 from rxassay.session import concurrently
 
 SAMPLE_ROWS = 100
@@ -66,48 +64,16 @@ def column_extents(tables: Tables) -> DataFrame:
     return per_column(tables, extents, "max_length bigint, max_value double")
 
 
-def auto_increment_columns(table: DataFrame, order_by: str) -> list[str]:
-    """The numeric columns that go up by exactly 1 between all neighbouring rows that both have a value.
-
-    One other step among the first rows rules a column out, which usually spares the table a sort. Columns that
-    pass are checked over all rows, in ordered slices and then across the seams between the slices.
-    """
-    fields = [field for field in table.schema if is_numeric(field) and field.name != order_by]
-    values = [f"string({comparable(field)}) AS value{at}" for at, field in enumerate(fields)]
-    numbers = table.selectExpr(f"{quoted(order_by)} AS position", *values)
-    opening = numbers.orderBy("position").take(SAMPLE_ROWS) if fields else []
-
-    def may_count_up(name: str) -> bool:
-        steps = ((a[name], b[name]) for a, b in pairwise(opening) if a[name] and b[name])
-        return all(math.isclose(float(earlier) + 1, float(later), abs_tol=1e-9) for earlier, later in steps)
-
-    open_columns = {f"value{at}": field.name for at, field in enumerate(fields) if opening and may_count_up(f"value{at}")}
-    if not open_columns:
-        return []
-
-    def is_unit_step(earlier: str, later: str) -> str:
-        return f"if({earlier} IS NULL OR {later} IS NULL, NULL, {differ_by_one(earlier, later)})"
-
-    sliced = ordered_slices(numbers.select("position", *open_columns), ["position"], math.ceil(table.count() / task_rows(table)))
-    cells = sliced.unpivot(["slice", "position"], list(open_columns), "name", "value")
-    inside = summarize(
-        derive(cells, earlier="lag(value) OVER (PARTITION BY name, slice ORDER BY position)"),
-        ["name", "slice"],
-        counts_up=f"bool_and({is_unit_step('earlier', 'value')})",
-        opening="min_by(value, position)",
-        closing="max_by(value, position)",
-    )
-    seams = derive(inside, earlier="lag(closing) OVER (PARTITION BY name ORDER BY slice)")
-    verdicts = summarize(seams, ["name"], counts_up=f"bool_and(least(counts_up, {is_unit_step('earlier', 'opening')}))")
-    return [open_columns[row.name] for row in verdicts.where("counts_up").collect()]
+def _is_a_counter(tables: Tables, order_by: str) -> str:
+    searches = [partial(auto_increment_columns, table, order_by) for table in tables.values()]
+    return is_among(dict(zip(tables, concurrently(session_of(tables), searches))))
 
 
 def catalog_tables(tables: Tables, order_by: str) -> DataFrame:
-    """A catalog row for every column but ``order_by``, the unique column that orders each table's rows."""
-    counting = concurrently(session_of(tables), [partial(auto_increment_columns, table, order_by) for table in tables.values()])
-    is_auto_gen = " OR ".join(
-        f"(dataset = {literal(name)} AND {one_of('column_name', columns)})" for name, columns in zip(tables, counting)
-    )
+    """A catalog row for every column but ``order_by``, the unique column that orders each table's rows.
+
+    Each distinct value is tested once. A text column holds dates if the first layout of its first value fits all.
+    """
     tests = content_flags("shown")
     cells = Cells(tables, lambda _, field: field.name != order_by, carried=[f"{quoted(order_by)} AS position"])
     values = derive(
@@ -124,13 +90,14 @@ def catalog_tables(tables: Tables, order_by: str) -> DataFrame:
         **{flag: f"bool_or({test})" for flag, test in tests.items()},
     )
     columns = table_columns({name: table.drop(order_by) for name, table in tables.items()})
-    return columns.join(evidence, list(COLUMN), "left").fillna(0, list(_KEY_COUNTS)).selectExpr(
+    return project(
+        columns.join(evidence, list(COLUMN), "left").fillna(0, list(_KEY_COUNTS)),
         *COLUMN,
         "column_sequence",
         "if(is_date, 'date', data_type) AS data_type",
         f"{one_of('data_type', NUMERIC_TYPES)} AS is_numeric",
         *(f"{test} AS {flag}" for flag, test in _KEY_FLAGS.items()),
-        f"{is_auto_gen} AS is_auto_gen",
+        f"{_is_a_counter(tables, order_by)} AS is_auto_gen",
         *(f"coalesce({flag}, false) AS {flag}" for flag in tests),
     )
 
@@ -145,9 +112,13 @@ def date_layouts(tables: Tables) -> DataFrame:
     return summarize(values, [*COLUMN, "layout"], row_count="sum(copies)", ambiguous_rows=ambiguous)
 
 
+def _may_hold_money(field: StructField) -> bool:
+    return (is_text(field) or is_numeric(field)) and bool(MONEY_NAME.search(field.name.lower()))
+
+
 def currency_audit(tables: Tables) -> DataFrame:
     """Malformed, negative and zero amounts in each text or numeric column whose name suggests money."""
-    money = Cells(tables, lambda _, field: MONEY_NAME.search(field.name.lower()) and (is_text(field) or is_numeric(field)))
+    money = Cells(tables, lambda _, field: _may_hold_money(field))
     values = derive(derive(money.value_counts(), shown=SHOWN), bare=bare_amount("shown"))
     faults = ("invalid", "negative", "zero")
     counts = money.count_per_column(

@@ -1,4 +1,4 @@
-"""Profiles and reports of typed tables."""
+"""Profiles of typed tables."""
 
 from collections.abc import Collection, Mapping
 from itertools import combinations
@@ -6,14 +6,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from rxassay.functions.numbers import finite
-from rxassay.functions.sql import derive, literal, quoted, summarize
-from rxassay.operators.cells import Cells, Tables, side_by_side, table_columns, table_shapes
+from rxassay.functions.sql import derive, literal, project, quoted
+from rxassay.operators.cells import Cells, Tables, side_by_side, table_shapes
 from rxassay.operators.checks import TableChecks, rule_checks
 from rxassay.operators.profile import profile
-from rxassay.operators.rules import RULE_LISTS, rule_lists, with_drift
-from rxassay.operators.scoring import SCORES
-from rxassay.operators.skew import in_order
-from rxassay.operators.statistics import OUTLIER_FIGURES, STATISTICS, may_measure, pearson
+from rxassay.operators.statistics import may_measure, pearson
 
 # A correlation keeps 14 numbers, and Spark compiles no aggregate that keeps more than 100.
 PAIRS_PER_SCAN = 5
@@ -38,8 +35,12 @@ def _measure_pairs(tables: Tables, dataset: str | None) -> DataFrame:
 
 def profile_tables(tables: Tables, checks: TableChecks | None = None, dataset: str | None = None) -> DataFrame:
     """One profile row, with the shape, per table or per value of the ``dataset`` expression."""
-    checked = rule_checks(tables, checks or {}, dataset)
-    return profile(table_shapes(tables, dataset), checked, measure_values(tables, dataset), _measure_pairs(tables, dataset))
+    return profile(
+        table_shapes(tables, dataset),
+        rule_checks(tables, checks or {}, dataset),
+        measure_values(tables, dataset),
+        _measure_pairs(tables, dataset),
+    )
 
 
 def profile_groups(table: DataFrame, group_by: str, checks: Mapping[str, Collection[str]]) -> DataFrame:
@@ -47,43 +48,4 @@ def profile_groups(table: DataFrame, group_by: str, checks: Mapping[str, Collect
     dataset = f"coalesce(concat('=', string({quoted(group_by)})), '')"
     profiles = profile_tables({"table": table}, {"table": checks}, dataset)
     value = f"cast(if(dataset = '', NULL, substr(dataset, 2)) AS {table.schema[group_by].dataType.simpleString()})"
-    return profiles.selectExpr(f"{value} AS {quoted(group_by)}", "* EXCEPT (dataset)")
-
-
-def _figure(section: str, column: str, metric: str, value: str, note: str = "NULL") -> str:
-    return (
-        f"struct({section} AS section, {column} AS column_name, {metric} AS metric, "
-        f"double({value}) AS metric_value, string({note}) AS note)"
-    )
-
-
-def _figures_of(array: str, section: str, metrics: Collection[str]) -> str:
-    each = ", ".join(_figure(section, "item.column_name", f"'{metric}'", f"item.{metric}") for metric in metrics)
-    return f"flatten(transform({array}, item -> array({each})))"
-
-
-def report_rows(profiles: DataFrame, tables: Tables, rules: DataFrame) -> DataFrame:
-    """Table profiles as one row per figure: ``section``, ``column_name``, ``metric`` and ``metric_value``.
-
-    ``note`` holds the messages of findings and, in the section ``rules``, the lists of flagged columns.
-    """
-    headers = summarize(table_columns(tables), ["dataset"], header=in_order("column_name", "column_sequence"))
-    described = with_drift(profiles.join(headers, "dataset").join(rule_lists(rules), "dataset", "left"), "header")
-    kinds = "array_distinct(transform(findings, item -> struct(item.column_name, item.rule)))"
-    alike = "filter(findings, item -> item.column_name = kind.column_name AND item.rule = kind.rule)"
-    finding = _figure("'finding'", "kind.column_name", "kind.rule", f"size({alike})", f"array_join({alike}.message, '; ')")
-    whole_dataset = [
-        *(_figure("'header'", "''", f"'{name}'", name) for name in ("total_rows", "total_columns")),
-        *(_figure("'score'", "''", f"'{name}'", name) for name in SCORES),
-        *(_figure("'rules'", "''", f"'{name}'", f"array_size({name})", f"array_join({name}, ', ')") for name in RULE_LISTS),
-    ]
-    sections = [
-        f"array({', '.join(whole_dataset)})",
-        *(f"transform({side}_columns, name -> {_figure("'drift'", 'name', f"'{side}'", '1')})" for side in ("missing", "additional")),
-        _figures_of("checks", "item.check_name", ("hits", "pct")),
-        _figures_of("measures", "'statistics'", STATISTICS),
-        _figures_of("measures", "'outliers'", OUTLIER_FIGURES),
-        f"transform(correlations, item -> {_figure("'correlation'", 'item.column1', 'item.column2', 'item.correlation')})",
-        f"transform({kinds}, kind -> {finding})",
-    ]
-    return derive(described.selectExpr("dataset", f"inline(concat({', '.join(sections)}))"), run_time="current_timestamp()")
+    return project(profiles, f"{value} AS {quoted(group_by)}", "* EXCEPT (dataset)")

@@ -2,23 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxassay.functions.sql import project
 from rxassay.operators import entities, file_catalog, rules
 from rxassay.operators.checks import CHECKS
-from rxassay.operators.intake import Registry
+from rxassay.operators.discovery import Registry, skipped_files
 from rxassay.session import concurrently
+from rxassay.settings import ENTITY_MODEL
 from rxassay.sources.catalogs import write_catalog
 from rxassay.sources.outputs import output_root, published, read_table, replace_table
 from rxassay.sources.scratch import checkpoint
-from rxassay.sources.sheets import IS_NUMERIC, Sheets, decode_files
+from rxassay.sources.sheets import FILE_COLUMN, IS_NUMERIC, Sheets, decode_files
 from rxassay.sources.tables import load, load_all
 
-_FILE_COLUMN = ("file_path", "column_sequence", "column_name")
-
 
 def _all_sheets(spark: SparkSession, data_dir: str) -> Sheets:
     return Sheets.read(load(spark, data_dir, "landing_files"), workbooks=True)
 
 
+def _column_flags(spark: SparkSession, data_dir: str, *flags: str) -> DataFrame:
+    return project(file_catalog.column_flags(_all_sheets(spark, data_dir)), *FILE_COLUMN, *flags)
+
+
 def _registered_sheets(spark: SparkSession, data_dir: str, sample_records: int | None = None) -> list:
     """The sheets of the registered sources, and the listing of the whole zone."""
     files, entries = load_all(spark, data_dir, "landing_files", "source_registry")
@@ -31,16 +35,12 @@ def _registered_sheets(spark: SparkSession, data_dir: str, sample_records: int |
 def save_catalog(sheets: Sheets, discovered: DataFrame, root: str) -> DataFrame:
     """Infer the catalog and save it, with the files of each shared column name and the files left out."""
     catalog = file_catalog.build_catalog(sheets, discovered)
-    judged = discovered.join(sheets.failures(), "file_path", "left")
-    skipped = judged.selectExpr("file_path", "if(status = 'accepted', error, status) AS reason").where("reason IS NOT NULL")
-    concurrently(
-        catalog.sparkSession,
-        [
-            lambda: write_catalog(file_catalog.as_rules(catalog), f"{root}/catalog/inferred"),
-            lambda: replace_table(file_catalog.shared_columns(catalog), f"{root}/catalog/shared_columns"),
-            lambda: replace_table(skipped, f"{root}/catalog/skipped_files"),
-        ],
-    )
+    writes = [
+        lambda: write_catalog(file_catalog.as_rules(catalog), f"{root}/catalog/inferred"),
+        lambda: replace_table(file_catalog.shared_columns(catalog), f"{root}/catalog/shared_columns"),
+        lambda: replace_table(skipped_files(discovered, sheets.failures()), f"{root}/catalog/skipped_files"),
+    ]
+    concurrently(catalog.sparkSession, writes)
     return catalog
 
 
@@ -58,35 +58,39 @@ def review_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge the stewards' edits into the catalog and save it. The new version's marker signals completion."""
     reviewed = checkpoint(rules.apply_edits(*load_all(spark, data_dir, "file_rules", "rule_edits")))
     write_catalog(reviewed, f"{output_root(spark, output_dir)}/catalog/reviewed")
-    return reviewed.selectExpr("rule_id", *rules.EDITED_RULE, *(name for name in reviewed.columns if name in rules.EDITABLE_FIELDS))
+    editable = [name for name in reviewed.columns if name in rules.EDITABLE_FIELDS]
+    return project(reviewed, "rule_id", *rules.EDITED_RULE, *editable)
 
 
 def refresh_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a fresh catalog into the stored one, which starts as the hand-kept rules. Reviewed flags stay."""
     output = f"{output_root(spark, output_dir)}/catalog/entries"
-    saved = read_table(spark, output) if published(spark, output) else file_catalog.saved_entries(load(spark, data_dir, "file_rules"))
+    if published(spark, output):
+        saved = read_table(spark, output)
+    else:
+        saved = file_catalog.saved_entries(load(spark, data_dir, "file_rules"))
     fresh = file_catalog.build_catalog(*_registered_sheets(spark, data_dir))
     return replace_table(file_catalog.refresh_entries(saved, fresh), output)
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every file from all its cells."""
-    return _all_sheets(spark, data_dir).columns().selectExpr(*_FILE_COLUMN, "data_type", f"{IS_NUMERIC} AS is_numeric")
+    return project(_all_sheets(spark, data_dir).columns(), *FILE_COLUMN, "data_type", is_numeric=IS_NUMERIC)
 
 
 def flag_auto_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the file columns that count up by one, as generated keys do."""
-    return file_catalog.column_flags(_all_sheets(spark, data_dir)).selectExpr(*_FILE_COLUMN, "step_count", "unit_steps", "is_auto_gen")
+    return _column_flags(spark, data_dir, "step_count", "unit_steps", "is_auto_gen")
 
 
 def flag_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the file columns that hold yes/no defaults, personal identifiers or encoded values."""
-    return file_catalog.column_flags(_all_sheets(spark, data_dir)).selectExpr(*_FILE_COLUMN, "is_default", "is_sensitive", "is_encrypted")
+    return _column_flags(spark, data_dir, "is_default", "is_sensitive", "is_encrypted")
 
 
 def flag_money_and_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the file columns that hold amounts of money or physical measurements."""
-    return file_catalog.column_flags(_all_sheets(spark, data_dir)).selectExpr(*_FILE_COLUMN, "is_currency", "is_measurement")
+    return _column_flags(spark, data_dir, "is_currency", "is_measurement")
 
 
 def tag_money_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +98,7 @@ def tag_money_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The setting ``spark.rxassay.entityModel`` names a pretrained spaCy model to use; without it, word lists are used.
     """
-    model = spark.conf.get("spark.rxassay.entityModel", None)
+    model = spark.conf.get(ENTITY_MODEL, None)
     sheets = _all_sheets(spark, data_dir)
     return entities.tag_columns(sheets.stored(), entities.spacy_model(model)) if model else entities.tag_columns(sheets)
 
@@ -107,7 +111,7 @@ def sampled_catalog_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each hand-kept rule as the checks read it: its dataset, clean column name and boolean flags."""
     normalized = rules.normalize_rules(load(spark, data_dir, "file_rules"))
-    return normalized.selectExpr("rule_id", "dataset", "column_name", *(f"is_{check}" for check in CHECKS), "is_currency")
+    return project(normalized, "rule_id", "dataset", "column_name", *(f"is_{check}" for check in CHECKS), "is_currency")
 
 
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Jobs that describe the columns of the large datasets and how they relate to each other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
+from rxassay.functions.sql import project
 from rxassay.functions.types import is_text
 from rxassay.operators import cells, relations, sketches, table_catalog
 from rxassay.operators.skew import numbered
@@ -10,9 +12,14 @@ from rxassay.sources.outputs import output_root
 from rxassay.sources.tables import ROW_NO, load, load_data_columns, load_datasets
 
 
+def _holds_dates(field: StructField) -> bool:
+    return is_text(field) and ("date" in field.name or field.name.endswith("_on"))
+
+
 def catalog_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Infer the catalog of the datasets from all their rows, and save it."""
-    catalog = numbered(table_catalog.catalog_tables(load_datasets(spark, data_dir), ROW_NO), "rule_id", ["dataset", "column_sequence"])
+    inferred = table_catalog.catalog_tables(load_datasets(spark, data_dir), ROW_NO)
+    catalog = numbered(inferred, "rule_id", ["dataset", "column_sequence"])
     write_catalog(catalog.withColumnRenamed("dataset", "file_name"), f"{output_root(spark, output_dir)}/catalog/tables")
     return catalog.drop("rule_id")
 
@@ -25,7 +32,9 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the first 100 encounters of each pharmacy, as a preview for reviewing the catalog."""
     sample = table_catalog.head_sample(load(spark, data_dir, "encounters"), ROW_NO, "pharmacy_code")
-    return sample.selectExpr(ROW_NO, "pharmacy_code", "sample_no", "encounter_number", "encounter_date", "drug_name", "qty")
+    return project(
+        sample, ROW_NO, "pharmacy_code", "sample_no", "encounter_number", "encounter_date", "drug_name", "qty"
+    )
 
 
 def column_extents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +50,14 @@ def flag_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the layouts in each text column named like a date, and the values whose day and month could be swapped."""
     tables = load_data_columns(spark, data_dir, ("stock_lots", "prescriptions", "till_receipts", "encounters"))
-    return table_catalog.date_layouts(cells.narrowed(tables, lambda field: is_text(field) and ("date" in field.name or field.name.endswith("_on"))))
+    return table_catalog.date_layouts(cells.narrowed(tables, _holds_dates))
 
 
 def currency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count malformed, negative and zero amounts in every column whose name suggests money."""
-    return table_catalog.currency_audit(load_data_columns(spark, data_dir, ("stock_lots", "till_receipts", "encounters")))
+    return table_catalog.currency_audit(
+        load_data_columns(spark, data_dir, ("stock_lots", "till_receipts", "encounters"))
+    )
 
 
 def flag_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ The three steps hand over through text lists of URLs. A step that finds no list
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxassay.functions.sql import derive
+from rxassay.functions.sql import project
 from rxassay.operators import pages
 from rxassay.operators.matching import QuickNameMatcher, usable_names
 from rxassay.operators.pages import Sites
-from rxassay.operators.skew import numbered
 from rxassay.session import concurrently
 from rxassay.sources.dictionaries import append_records, read_links, write_links
 from rxassay.sources.outputs import output_root, published, read_table, replace_table
@@ -65,16 +64,15 @@ def build_drug_dictionary(spark: SparkSession, data_dir: str, output_dir: str |
     root, sites = output_root(spark, output_dir), Sites(_fetches(spark, data_dir))
     if not published(spark, f"{root}/{_DETAIL_LIST}"):
         _save_detail_links(spark, sites, root)
-    return append_records(sites.drug_records(read_links(spark, "detail_url", f"{root}/{_DETAIL_LIST}")), f"{root}/dictionary/records")
+    links = read_links(spark, "detail_url", f"{root}/{_DETAIL_LIST}")
+    return append_records(sites.drug_records(links), f"{root}/dictionary/records")
 
 
 def merge_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the records of the stored pages into the dictionary, which starts as ``drug_dictionary``."""
     output = f"{output_root(spark, output_dir)}/dictionary/entries"
     saved = read_table(spark, output) if published(spark, output) else load(spark, data_dir, "drug_dictionary")
-    merged = derive(pages.merge_dictionary(saved, _extracted_records(spark, data_dir)), is_new="entry_no IS NULL")
-    renumbered = numbered(merged.withColumnRenamed("entry_no", "saved_no"), "entry_no", ["is_new", "saved_no", "name_key"])
-    return replace_table(renumbered.drop("is_new", "saved_no"), output).drop("entry_no")
+    return replace_table(pages.merge_dictionary(saved, _extracted_records(spark, data_dir)), output).drop("entry_no")
 
 
 def crawl_depths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +82,7 @@ def crawl_depths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the encounters' drug names against the growing dictionary of the pages, allowing a few misses."""
-    dictionary = _extracted_records(spark, data_dir).selectExpr("xxhash64(drug_name) AS entry_no", "drug_name")
-    names = load(spark, data_dir, "encounters").selectExpr("drug_name AS name")
+    dictionary = project(_extracted_records(spark, data_dir), "xxhash64(drug_name) AS entry_no", "drug_name")
+    names = project(load(spark, data_dir, "encounters"), name="drug_name")
     matches = QuickNameMatcher(dictionary).close_matches(names)
-    return usable_names(names).join(matches, "name", "left").selectExpr("name AS drug_name", "matched_name", "score")
+    return project(usable_names(names).join(matches, "name", "left"), "name AS drug_name", "matched_name", "score")

@@ -4,23 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxassay.functions.paths import IS_WORKBOOK
 from rxassay.operators import intake
+from rxassay.operators.discovery import Registry
+from rxassay.operators.stock_sheets import consolidate_stock
 from rxassay.sources.outputs import output_root, replace_table
 from rxassay.sources.scratch import checkpoint
-from rxassay.sources.sheets import Sheets, decode_files
+from rxassay.sources.sheets import Sheets, decode_files, failures
 from rxassay.sources.tables import load, load_all, spread
 from rxassay.sources.workbooks import decode_workbooks
 
 
 def _ingest(decoded: DataFrame, failures_output: str) -> DataFrame:
     stored = checkpoint(decoded)
-    replace_table(stored.where("error IS NOT NULL").selectExpr("file_path", "error"), failures_output)
+    replace_table(failures(stored), failures_output)
     return intake.file_cells(stored)
 
 
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw zone: number the accepted files of each registered source and say why others are skipped."""
     files, registry = load_all(spark, data_dir, "landing_files", "source_registry")
-    return intake.Registry(registry).discover(files)
+    return Registry(registry).discover(files)
 
 
 def read_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,5 +73,5 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_stock_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load every source's stock sheets into one typed table, which also keeps the text of cells that don't fit."""
-    stock = intake.consolidate_stock(decode_files(load(spark, data_dir, "landing_files")))
+    stock = consolidate_stock(decode_files(load(spark, data_dir, "landing_files")))
     return replace_table(stock, f"{output_root(spark, output_dir)}/curated/consolidated_stock").drop("bad_text")

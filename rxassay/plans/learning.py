@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxassay.operators import learning
+from rxassay.operators import categories, claims, flag_model
 from rxassay.sources.sheets import Sheets
 from rxassay.sources.tables import load, load_all
 
@@ -14,15 +14,15 @@ HELD_OUT_FROM = date(2024, 7, 1)
 def learn_column_flags(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """Learn from reviewed flags to recognise sensitive, encrypted, currency and measurement columns by their cells."""
     files, rules = load_all(spark, data_dir, "landing_files", "file_rules")
-    return learning.predict_column_flags(Sheets.read(files), rules, f"date(modified_at) >= DATE '{held_out_from}'")
+    return flag_model.predict_column_flags(Sheets.read(files), rules, f"date(modified_at) >= DATE '{held_out_from}'")
 
 
 def learn_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn product categories from product names, misspelled ones too, and fill the missing ones."""
-    return learning.fill_categories(load(spark, data_dir, "stock_lots"))
+    return categories.fill_categories(load(spark, data_dir, "stock_lots"))
 
 
 def learn_claim_outliers(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """Flag the claims that look normal alone but do not fit their quantity, price and copay."""
     held_out = f"coalesce(date(created_at) >= DATE '{held_out_from}', true)"
-    return learning.claim_outliers(load(spark, data_dir, "encounters"), held_out)
+    return claims.claim_outliers(load(spark, data_dir, "encounters"), held_out)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxassay.operators import lineage
-from rxassay.operators.intake import Registry
+from rxassay.operators.discovery import Registry
 from rxassay.session import concurrently
 from rxassay.sources.outputs import output_root, replace_table
 from rxassay.sources.sheets import decode_files
@@ -14,7 +14,8 @@ def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Re
     files, entries = load_all(spark, data_dir, "landing_files", "source_registry")
     registry = Registry(entries)
     discovered = registry.discover(files)
-    return lineage.lineage_edges(discovered, decode_files(registry.registered(files), workbooks=True)), discovered, registry
+    decoded = decode_files(registry.registered(files), workbooks=True)
+    return lineage.lineage_edges(discovered, decoded), discovered, registry
 
 
 def build_lineage_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxassay.functions.money import is_valid_amount
-from rxassay.functions.sql import derive, literal
-from rxassay.operators import checks, repair, statistics, table_profile
+from rxassay.functions.sql import derive, literal, project
+from rxassay.operators import checks, clipping, screening, statistics, table_profile, table_report
 from rxassay.operators.cells import COLUMN, Tables
 from rxassay.operators.profile import section_rows
 from rxassay.operators.rules import table_checks
@@ -14,12 +14,13 @@ from rxassay.sources.tables import DATASETS, ROW_NO, load, load_data_columns
 
 WAREHOUSE_TABLES = ("events", "orders", "lineitem", "customer", "part")
 
-_COUNTS = {name: f"bigint(size({name})) AS {name}" for name in ("correlations", "findings")}
+_COUNTS = {name: f"bigint(size({name}))" for name in ("correlations", "findings")}
 
 
 def _with_rules(spark: SparkSession, data_dir: str, *names: str) -> tuple[Tables, DataFrame]:
     tables = load_data_columns(spark, data_dir, [*(names or DATASETS), "table_rules"])
-    return tables, tables.pop("table_rules")
+    rules = tables.pop("table_rules")
+    return tables, rules
 
 
 def _measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def _measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_table_report(tables: Tables, rules: DataFrame, root: str, zone: str) -> DataFrame:
     """Profile tables and replace that zone's report, which has a folder for each table."""
     profiles = table_profile.profile_tables(tables, table_checks(rules, tables))
-    rows = derive(table_profile.report_rows(profiles, tables, rules), zone=literal(zone))
+    rows = derive(table_report.report_rows(profiles, tables, rules), zone=literal(zone))
     return replace_table(rows, f"{root}/table_reports/{zone}", "dataset")
 
 
@@ -68,7 +69,9 @@ def monthly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each tendered amount as well-formed money or not."""
-    return load(spark, data_dir, "till_receipts").selectExpr(ROW_NO, "amount_tendered", f"{is_valid_amount('amount_tendered')} AS is_valid")
+    return project(
+        load(spark, data_dir, "till_receipts"), ROW_NO, "amount_tendered", is_valid=is_valid_amount("amount_tendered")
+    )
 
 
 def select_measure_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,24 +81,25 @@ def select_measure_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact descriptive statistics of every measure."""
-    return statistics.describe_measures(_measure_values(spark, data_dir)).selectExpr(*COLUMN, *statistics.STATISTICS)
+    return project(statistics.describe_measures(_measure_values(spark, data_dir)), *COLUMN, *statistics.STATISTICS)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of every measure that lie outside its interquartile fences."""
-    return statistics.describe_measures(_measure_values(spark, data_dir)).selectExpr(*COLUMN, *statistics.OUTLIER_FIGURES)
+    return project(statistics.describe_measures(_measure_values(spark, data_dir)), *COLUMN, *statistics.OUTLIER_FIGURES)
 
 
 def clip_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the three-sigma test until nothing more is removed, and report each measure's settled range."""
-    return statistics.clip_extremes(_measure_values(spark, data_dir))
+    return clipping.clip_extremes(_measure_values(spark, data_dir))
 
 
 def product_sale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the receipts whose total is extreme for their own product."""
     columns = (ROW_NO, "product_id", "total_sale")
-    outliers = repair.group_outliers(load(spark, data_dir, "till_receipts").selectExpr(*columns), "product_id", "total_sale")
-    return outliers.selectExpr(*columns, "lower_bound", "upper_bound")
+    receipts = project(load(spark, data_dir, "till_receipts"), *columns)
+    outliers = screening.group_outliers(receipts, "product_id", "total_sale")
+    return project(outliers, *columns, "lower_bound", "upper_bound")
 
 
 def strong_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,14 +115,15 @@ def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each dataset five quality components and their weighted total, from 0 to 10."""
     tables, rules = _with_rules(spark, data_dir)
-    return table_profile.profile_tables(tables, table_checks(rules, tables)).selectExpr("dataset", *SCORES)
+    return project(table_profile.profile_tables(tables, table_checks(rules, tables)), "dataset", *SCORES)
 
 
 def pharmacy_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each pharmacy's encounters as a dataset of their own, to see who sends bad data."""
     tables, rules = _with_rules(spark, data_dir, "encounters")
-    profiles = table_profile.profile_groups(tables["encounters"], "pharmacy_code", table_checks(rules, tables)["encounters"])
-    return profiles.selectExpr("pharmacy_code", "total_rows", _COUNTS["findings"], *SCORES)
+    checked = table_checks(rules, tables)["encounters"]
+    profiles = table_profile.profile_groups(tables["encounters"], "pharmacy_code", checked)
+    return project(derive(profiles, **_COUNTS), "pharmacy_code", "total_rows", "findings", *SCORES)
 
 
 def score_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +133,11 @@ def score_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         name: {column: ["mandatory", "unique"] if at == 0 else ["mandatory"] for at, column in enumerate(table.columns)}
         for name, table in tables.items()
     }
-    return table_profile.profile_tables(tables, rules).selectExpr("dataset", "total_rows", *_COUNTS.values(), *SCORES)
+    profiles = table_profile.profile_tables(tables, rules)
+    return project(derive(profiles, **_COUNTS), "dataset", "total_rows", *_COUNTS, *SCORES)
 
 
 def write_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the datasets in full, write every section of their report as rows, and return the figures."""
     report = save_table_report(*_with_rules(spark, data_dir), output_root(spark, output_dir), "raw")
-    return report.where("section != 'rules'").selectExpr("dataset", "section", "column_name", "metric", "metric_value")
+    return project(report.where("section != 'rules'"), "dataset", "section", "column_name", "metric", "metric_value")

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rxassay.functions.dates import to_date, us_date
-from rxassay.functions.sql import derive, literal, summarize
+from rxassay.functions.sql import derive, literal, project, summarize
 from rxassay.functions.text import nullify
-from rxassay.operators import duplicates, repair
+from rxassay.operators import duplicates, repair, screening
 from rxassay.operators.cells import union_all
 from rxassay.operators.matching import NameMatcher
 from rxassay.operators.rules import table_checks, table_unique_columns
@@ -23,7 +23,9 @@ def _repairs(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[s
     rules, matcher = tables.pop("table_rules"), NameMatcher(tables.pop("drug_dictionary"))
     data = data_columns(tables)
     bounds, unique = concurrently(spark, [lambda: repair.table_fences(data), lambda: table_unique_columns(rules, data)])
-    return {name: repair.TableRepair(table, ROW_NO, matcher, bounds[name], unique[name]) for name, table in tables.items()}
+    return {
+        name: repair.TableRepair(table, ROW_NO, matcher, bounds[name], unique[name]) for name, table in tables.items()
+    }
 
 
 def nullify_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,23 +36,32 @@ def nullify_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the closest dictionary name, and its score, for every distinct product name."""
     stock, dictionary = load_all(spark, data_dir, "stock_lots", "drug_dictionary")
-    return NameMatcher(dictionary).best_matches(stock.selectExpr("product_name AS name")).withColumnRenamed("name", "product_name")
+    matches = NameMatcher(dictionary).best_matches(project(stock, name="product_name"))
+    return matches.withColumnRenamed("name", "product_name")
 
 
 def correct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each encounter's drug name by its dictionary spelling, where the match is close enough."""
     encounters, dictionary = load_all(spark, data_dir, "encounters", "drug_dictionary")
-    matched = repair.with_matched_name(encounters.selectExpr(ROW_NO, "drug_name"), "drug_name", NameMatcher(dictionary))
-    return matched.selectExpr(
-        ROW_NO, "drug_name AS original_name", "coalesce(matched_name, drug_name) AS drug_name", "matched_name IS NOT NULL AS matched"
+    matched = repair.with_matched_name(project(encounters, ROW_NO, "drug_name"), "drug_name", NameMatcher(dictionary))
+    return project(
+        matched,
+        ROW_NO,
+        original_name="drug_name",
+        drug_name="coalesce(matched_name, drug_name)",
+        matched="matched_name IS NOT NULL",
     )
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stock's expiry dates as MM/DD/YYYY, keeping what cannot be read."""
     dated = derive(load(spark, data_dir, "stock_lots"), day=to_date("expiry_date"))
-    return dated.selectExpr(
-        ROW_NO, "expiry_date AS original_date", f"coalesce({us_date('day')}, expiry_date) AS expiry_date", "day IS NOT NULL AS parsed"
+    return project(
+        dated,
+        ROW_NO,
+        original_date="expiry_date",
+        expiry_date=f"coalesce({us_date('day')}, expiry_date)",
+        parsed="day IS NOT NULL",
     )
 
 
@@ -58,7 +69,7 @@ def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clamp every numeric column of the encounters to its interquartile fences."""
     encounters = load(spark, data_dir, "encounters")
     bounds = repair.table_fences({"encounters": encounters.drop(ROW_NO)})["encounters"]
-    return repair.cap_outliers(encounters.selectExpr(ROW_NO, *bounds), bounds)
+    return repair.cap_outliers(project(encounters, ROW_NO, *bounds), bounds)
 
 
 def dedupe_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +77,7 @@ def dedupe_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_datasets(spark, data_dir)
     unique = table_unique_columns(load(spark, data_dir, "table_rules"), data_columns(tables))
     return union_all(
-        repair.surviving_rows(table, unique[name], ROW_NO).selectExpr(f"{literal(name)} AS dataset", ROW_NO)
+        project(repair.surviving_rows(table, unique[name], ROW_NO), f"{literal(name)} AS dataset", ROW_NO)
         for name, table in tables.items()
     )
 
@@ -76,19 +87,21 @@ def fill_missing_dates(spark: SparkSession, data_dir: str, output_dir: str | Non
     encounters = derive(load(spark, data_dir, "encounters"), original_date="encounter_date")
     filled = repair.fill_missing_dates(encounters, "encounter_date", ROW_NO, seed=seed)
     replace_table(filled.drop("original_date"), f"{output_root(spark, output_dir)}/dated/encounters")
-    return filled.selectExpr(ROW_NO, "original_date", f"{nullify('original_date')} IS NULL AS was_filled", "encounter_date")
+    return project(
+        filled, ROW_NO, "original_date", f"{nullify('original_date')} IS NULL AS was_filled", "encounter_date"
+    )
 
 
 def repair_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the full repair on the stock and replace its curated copy."""
     stock = _repairs(spark, data_dir, ["stock_lots"])["stock_lots"]
-    return replace_table(stock.curated, f"{output_root(spark, output_dir)}/curated/tables/stock_lots")
+    return replace_table(stock.curated(), f"{output_root(spark, output_dir)}/curated/tables/stock_lots")
 
 
 def repair_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the audit trail of the stock repair: every changed cell and every dropped row."""
     stock = _repairs(spark, data_dir, ["stock_lots"])["stock_lots"]
-    return replace_table(stock.change_log, f"{output_root(spark, output_dir)}/curated/change_logs/stock_lots")
+    return replace_table(stock.change_log(), f"{output_root(spark, output_dir)}/curated/change_logs/stock_lots")
 
 
 def raw_vs_curated_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,7 +117,7 @@ def raw_vs_curated_scores(spark: SparkSession, data_dir: str, output_dir: str |
         return summarize(save_table_report(data_columns(tables), rules, root, zone), ["dataset"], **totals)
 
     def save_copy(name: str, table: repair.TableRepair) -> tuple[str, DataFrame]:
-        return name, replace_table(table.curated, f"{root}/curated/tables/{name}")
+        return name, replace_table(table.curated(), f"{root}/curated/tables/{name}")
 
     def after_repair() -> DataFrame:
         copies = [partial(save_copy, *named) for named in _repairs(spark, data_dir, DATASETS).items()]
@@ -123,9 +136,10 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, output_dir: str | No
     checks = table_checks(load(spark, data_dir, "table_rules"), data_columns(tables))
 
     def split(name: str) -> DataFrame:
-        judged = derive(repair.with_reasons(tables[name], checks[name]), verdict="if(size(reasons) = 0, 'passed', 'quarantined')")
+        explained = screening.with_reasons(tables[name], checks[name], ROW_NO)
+        judged = derive(explained, verdict="if(size(reasons) = 0, 'passed', 'quarantined')")
         stored = replace_table(judged, f"{root}/screened/{name}", "verdict")
-        return stored.where("verdict = 'quarantined'").selectExpr(f"{literal(name)} AS dataset", ROW_NO, "reasons")
+        return project(stored.where("verdict = 'quarantined'"), f"{literal(name)} AS dataset", ROW_NO, "reasons")
 
     return union_all(concurrently(spark, [partial(split, name) for name in tables]))
 
@@ -143,5 +157,5 @@ def patient_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the spellings that the dictionary cannot correct, and propose a new entry for each group."""
     stock, encounters, dictionary = load_all(spark, data_dir, "stock_lots", "encounters", "drug_dictionary")
-    names = stock.selectExpr("product_name AS name").unionByName(encounters.selectExpr("drug_name AS name"))
+    names = project(stock, name="product_name").unionByName(project(encounters, name="drug_name"))
     return duplicates.name_variant_clusters(names, NameMatcher(dictionary))

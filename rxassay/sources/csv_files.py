@@ -67,7 +67,7 @@ def decode_csv(files: DataFrame) -> DataFrame:
 
 def csv_line(fields: str) -> str:
     """SQL for an array of texts as one CSV line. A lone null is quoted, since an empty line is no record."""
-    needs_quotes = matches("field", r'[",\r\n﻿]')
+    needs_quotes = matches("field", r'[",\r\n\uFEFF]')
     escaped = f"""if({needs_quotes}, concat('"', replace(field, '"', '""'), '"'), field)"""
     line = f"array_join(transform({fields}, field -> {escaped}), ',', '')"
     return f"""if(size({fields}) = 1 AND coalesce({fields}[0], '') = '', '""', {line})"""

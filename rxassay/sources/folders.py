@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from rxassay.functions.sql import literal, matches
+from rxassay.functions.sql import literal, matches, project
 
 MANIFEST = "_manifest"
 _MANIFEST_DDL = "file_path string, location string"
@@ -30,10 +30,11 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     location = spark._jvm.org.apache.hadoop.fs.Path(root)
     prefix = location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.selectExpr(
-        f"substr(path, {len(prefix.rstrip('/')) + 2}) AS file_path",
-        "cast(modificationTime AS timestamp_ntz) AS modified_at",
-        "content AS file_bytes",
+    return project(
+        files,
+        file_path=f"substr(path, {len(prefix.rstrip('/')) + 2})",
+        modified_at="cast(modificationTime AS timestamp_ntz)",
+        file_bytes="content",
     )
 
 
@@ -71,7 +72,7 @@ def write_folder(lines: DataFrame, root: str) -> None:
     substitute = f"concat({literal('unsafe-paths/')}, sha2(file_path, 256), '.csv')"
     location = f"if({matches('file_path', _UNSAFE_PATH)} OR {too_long}, {substitute}, file_path)"
     ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    encoded = ordered.selectExpr("file_path", f"{location} AS location", r"binary(concat(line, '\n')) AS line")
+    encoded = project(ordered, "file_path", location=location, line=r"binary(concat(line, '\n'))")
     encoded.mapInArrow(partial(_write_files, root), _MANIFEST_DDL).write.parquet(f"{root}/{MANIFEST}")
 
 
@@ -93,5 +94,6 @@ def read_written_folder(spark: SparkSession, root: str, files_per_task: int = 10
     """The files of ``write_folder`` as a table of files. Tasks follow the manifest, so nothing lists the tree."""
     manifest = spark.read.schema(_MANIFEST_DDL).parquet(f"{root}/{MANIFEST}")
     tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // files_per_task)
-    files = manifest.repartition(tasks, "file_path").mapInArrow(partial(_read_files, root), "file_path string, file_bytes binary")
-    return files.selectExpr("file_path", "localtimestamp() AS modified_at", "file_bytes")
+    entries = manifest.repartition(tasks, "file_path")
+    files = entries.mapInArrow(partial(_read_files, root), "file_path string, file_bytes binary")
+    return project(files, "file_path", "localtimestamp() AS modified_at", "file_bytes")

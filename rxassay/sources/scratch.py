@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names so that they outlive executors."""
+"""Intermediate results. They are kept in the shared ``spark.checkpoint.dir``, so they outlive any executor."""
 
 import tempfile
 import uuid

@@ -1,7 +1,8 @@
 """A whole zone of delivered files as one DataFrame, whatever their headers.
 
 Each row is a block of consecutive records of one file, held column by column. Jobs summarise a block where it lies
-and shuffle only the summaries, and the blocks of a long file go to different tasks.
+and shuffle only the summaries. A file is a single value in its table, so one task decodes it; a file too large for
+that is a dataset for ``large_csv``.
 """
 
 from dataclasses import dataclass
@@ -9,28 +10,71 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from rxassay.functions.sql import derive, one_of
+from rxassay.functions.numbers import finite
+from rxassay.functions.sql import derive, one_of, project, record
 from rxassay.functions.text import squeeze
 from rxassay.functions.types import NUMERIC_TYPES, inferred_type
+from rxassay.settings import TASK_ROWS
 from rxassay.sources.csv_files import decode_csv
-from rxassay.sources.scratch import checkpoint
+from rxassay.sources.scratch import checkpoint, measured_checkpoint
 from rxassay.sources.tables import spread
 from rxassay.sources.workbooks import decode_workbooks
 
 BLOCK_RECORDS = 2_000
+FILE_COLUMN = ("file_path", "column_sequence", "column_name")
 
-# Tests on a column of a sheet.
-IS_NUMERIC = one_of("data_type", NUMERIC_TYPES)
-IS_TEXT = one_of("data_type", ("string", "date"))
+
+def holds_numbers(data_type: str) -> str:
+    return one_of(data_type, NUMERIC_TYPES)
+
+
+def holds_text(data_type: str) -> str:
+    """Dates in a file are text too."""
+    return one_of(data_type, ("string", "date"))
+
+
+IS_NUMERIC = holds_numbers("data_type")
+IS_TEXT = holds_text("data_type")
+# The value of a ``cell`` in a numeric column.
+CELL_NUMBER = finite("try_cast(cell AS double)")
+# A decoded file's ``clean_names``, and whether the column at index ``at`` is the first with its clean name.
+CLEAN_NAMES = f"transform(header, name -> {squeeze('name')})"
+IS_KEPT = "array_position(clean_names, clean_names[at]) = at + 1"
+
+_FILE = ("file_path", "modified_at", "error")
 
 
 def decode_files(files: DataFrame, workbooks: bool = False) -> DataFrame:
-    """The decoded CSV files, and the workbooks too if asked."""
+    """The ``error``, ``header`` and ``records`` of each CSV file, and of each workbook too if asked."""
     files = spread(files, "file_path")
     decoded = derive(decode_csv(files), native_dates="cast(NULL AS array<int>)")
     return decoded.unionByName(decode_workbooks(files), allowMissingColumns=True) if workbooks else decoded
 
 
+def failures(decoded: DataFrame) -> DataFrame:
+    """The files that could not be read, with the reason."""
+    return project(decoded.where("error IS NOT NULL"), "file_path", "error")
+
+
+def _typed_columns(decoded: DataFrame) -> DataFrame:
+    whole = record(
+        column_sequence="at + 1L",
+        column_name="name",
+        clean_name="clean_names[at]",
+        kept=IS_KEPT,
+        cells="transform(records, record -> record[at])",
+    )
+    by_column = project(
+        derive(decoded, clean_names=CLEAN_NAMES),
+        *_FILE,
+        "native_dates",
+        total_rows="bigint(array_size(records))",
+        wholes=f"transform(header, (name, at) -> {whole})",
+    )
+    data_type = inferred_type("whole.cells", "native_dates[at] >= total_rows")
+    return derive(by_column, data_types=f"transform(wholes, (whole, at) -> {data_type})")
+
+
 @dataclass(frozen=True)
 class Sheets:
     """``blocks`` has ``file_path``, ``modified_at``, ``error``, ``total_rows``, ``first_record`` and ``columns``.
@@ -47,38 +91,29 @@ class Sheets:
         return cls.of(decode_files(files, workbooks))
 
     @classmethod
-    def of(cls, decoded: DataFrame, block_records: int = BLOCK_RECORDS) -> Self:
+    def of(cls, decoded: DataFrame) -> Self:
         """Type the columns of decoded files and cut them into blocks."""
-        whole_column = """struct(
-            at + 1L AS column_sequence,
-            name AS column_name,
-            clean_names[at] AS clean_name,
-            array_position(clean_names, clean_names[at]) = at + 1 AS kept,
-            transform(records, record -> record[at]) AS cells)"""
-        data_type = inferred_type("whole.cells", "native_dates[at] >= total_rows")
-        column_part = f"""struct(
+        part = f"""struct(
             whole.column_sequence, whole.column_name, whole.clean_name, whole.kept,
             data_types[at] AS data_type,
             get(whole.cells, skipped - 1) AS previous,
-            slice(whole.cells, skipped + 1, {block_records}) AS cells)"""
-        block = f"struct(skipped + 1L AS first_record, transform(wholes, (whole, at) -> {column_part}) AS columns)"
-        starts = f"sequence(0, int(greatest(total_rows - 1, 0)), {block_records})"
-        known = ("file_path", "modified_at", "error")
-        return cls(
-            decoded.selectExpr("*", f"transform(header, name -> {squeeze('name')}) AS clean_names")
-            .selectExpr(
-                *known,
-                "native_dates",
-                "bigint(array_size(records)) AS total_rows",
-                f"transform(header, (name, at) -> {whole_column}) AS wholes",
-            )
-            .selectExpr("*", f"transform(wholes, (whole, at) -> {data_type}) AS data_types")
-            .selectExpr(*known, "total_rows", f"inline(transform({starts}, skipped -> {block}))")
-        )
+            slice(whole.cells, skipped + 1, {BLOCK_RECORDS}) AS cells)"""
+        block = record(first_record="skipped + 1L", columns=f"transform(wholes, (whole, at) -> {part})")
+        starts = f"sequence(0, int(greatest(total_rows - 1, 0)), {BLOCK_RECORDS})"
+        blocks = f"inline(transform({starts}, skipped -> {block}))"
+        return cls(project(_typed_columns(decoded), *_FILE, "total_rows", blocks))
 
     def stored(self) -> Self:
-        """Decode once, for a job that reads the sheets several times."""
-        return type(self)(checkpoint(self.blocks))
+        """Decode once, for a job that reads the sheets several times, and share out the blocks of very long files."""
+        limit = TASK_ROWS.of(self.blocks.sparkSession)
+        is_long = f"(total_rows > {BLOCK_RECORDS} AND total_rows * array_size(columns) > {limit}) IS TRUE"
+        # Each block of a long file is part of a task's load, and at most a whole one.
+        load = f"if({is_long}, least({BLOCK_RECORDS} * array_size(columns) / {limit}, 1), 0)"
+        blocks, measured = measured_checkpoint(self.blocks, tasks=f"coalesce(ceil(sum({load})), 0)")
+        if measured["tasks"]:
+            shared = checkpoint(blocks.where(is_long).repartition(measured["tasks"], "file_path", "first_record"))
+            blocks = blocks.where(f"NOT ({is_long})").unionByName(shared)
+        return type(self)(blocks)
 
     def where(self, condition: str) -> Self:
         return type(self)(self.blocks.where(condition))
@@ -88,11 +123,11 @@ class Sheets:
         return self.blocks.where("first_record = 1")
 
     def failures(self) -> DataFrame:
-        return self.blocks.where("error IS NOT NULL").selectExpr("file_path", "error")
+        return failures(self.blocks)
 
     def segments(self) -> DataFrame:
         """One row per block and column."""
-        return self.blocks.selectExpr("* EXCEPT (columns)", "inline(columns)")
+        return project(self.blocks, "* EXCEPT (columns)", "inline(columns)")
 
     def columns(self) -> DataFrame:
         """One row per column of every readable file."""

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rxassay.functions.paths import IS_WORKBOOK
+from rxassay.functions.sql import project
 from rxassay.functions.text import NULL_TOKENS
 
 # The built-in number formats that show a date, and the day from which such numbers count.
@@ -130,6 +131,6 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
     ``native_dates`` says, for each column, through how many records it holds nothing but native dates and nulls.
     """
-    workbooks = files.where(IS_WORKBOOK).selectExpr("file_path", "modified_at", "file_bytes")
+    workbooks = project(files.where(IS_WORKBOOK), "file_path", "modified_at", "file_bytes")
     time_type = workbooks.schema["modified_at"].dataType.simpleString()
     return workbooks.mapInArrow(_decode_batches, f"file_path string, modified_at {time_type}, {_SHEET_DDL}")

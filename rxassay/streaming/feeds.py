@@ -5,16 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from rxassay.settings import BATCH_BYTES
 from rxassay.sources.tables import load, table_path
 
-# A session setting: the most input, in bytes, that one batch takes.
-BATCH_BYTES = ("spark.rxassay.batchBytes", str(256 << 30))
-
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its Parquet files. No watermark is set, since a row counts however late it comes."""
     reader = spark.readStream.schema(load(spark, data_dir, name).schema)
-    reader = reader.options(maxBytesPerTrigger=spark.conf.get(*BATCH_BYTES), maxFileAge="36500d")
+    reader = reader.options(maxBytesPerTrigger=BATCH_BYTES.of(spark), maxFileAge="36500d")
     # The file source takes a single file only through a glob, so the last letter is written as one.
     return reader.parquet(table_path(data_dir, name)[:-1] + "[t]")
 
@@ -28,6 +26,9 @@ def catch_up(writer: DataStreamWriter, folder: str) -> None:
         query.stop()
 
 
-def for_each_batch(feed: DataFrame, folder: str, handle: Callable[[DataFrame, str], object], mode: str = "append") -> None:
+def for_each_batch(
+    feed: DataFrame, folder: str, handle: Callable[[DataFrame, str], object], mode: str = "append"
+) -> None:
     """``catch_up``, handing over each batch with a name that sorts in batch order and is the same on a replay."""
-    catch_up(feed.writeStream.outputMode(mode).foreachBatch(lambda rows, number: handle(rows, f"{number:012d}")), folder)
+    writer = feed.writeStream.outputMode(mode).foreachBatch(lambda rows, number: handle(rows, f"{number:012d}"))
+    catch_up(writer, folder)

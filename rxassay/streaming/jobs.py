@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rxassay.functions.money import is_valid_amount
-from rxassay.functions.sql import derive, summarize
+from rxassay.functions.sql import derive, project, summarize
 from rxassay.functions.text import is_missing_text
-from rxassay.operators import repair
-from rxassay.operators.file_profile import FileRules, check_files
+from rxassay.operators import repair, screening
+from rxassay.operators.file_profile import check_files
 from rxassay.operators.matching import NameMatcher
 from rxassay.operators.pages import page_records
-from rxassay.operators.rules import EDITED_CELL, latest_edits, table_checks
+from rxassay.operators.rules import EDITED_CELL, FileRules, latest_edits, table_checks
 from rxassay.operators.skew import first_per_key, last_per_key
 from rxassay.sources.dictionaries import JSON_KEYS
 from rxassay.sources.outputs import append_batch, output_root, read_batches, read_table, replace_table
@@ -26,7 +26,7 @@ from rxassay.streaming.upserts import KeyedTable
 
 def _mandatory_breaks(spark: SparkSession, data_dir: str, name: str, feed: DataFrame) -> dict[str, str]:
     checks = table_checks(load(spark, data_dir, "table_rules"), {name: feed.drop(ROW_NO)})
-    return repair.mandatory_breaks(feed, checks[name])
+    return screening.mandatory_breaks(feed, checks[name])
 
 
 def stream_file_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,12 +62,14 @@ def stream_stock_repair(spark: SparkSession, data_dir: str, output_dir: str | No
     def repair_batch(rows: DataFrame, batch: str) -> None:
         remembered = derive(rows, old_name="product_name", old_date="expiry_date")
         repaired = repair.normalize_dates(repair.correct_names(remembered, "product_name", matcher), "expiry_date")
-        marked = derive(repaired, name_changed="NOT product_name <=> old_name", date_changed="NOT expiry_date <=> old_date")
+        marked = derive(
+            repaired, name_changed="NOT product_name <=> old_name", date_changed="NOT expiry_date <=> old_date"
+        )
         append_batch(marked.drop("old_name", "old_date"), f"{folder}/curated", batch)
 
     for_each_batch(feed, folder, repair_batch)
     curated = read_batches(spark, f"{folder}/curated", derive(feed, name_changed="false", date_changed="false").schema)
-    return curated.selectExpr(ROW_NO, "item_id", "product_name", "expiry_date", "name_changed", "date_changed")
+    return project(curated, ROW_NO, "item_id", "product_name", "expiry_date", "name_changed", "date_changed")
 
 
 def stream_receipt_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,7 +78,7 @@ def stream_receipt_quarantine(spark: SparkSession, data_dir: str, output_dir: st
     feed = read_feed(spark, data_dir, "till_receipts")
     breaks = _mandatory_breaks(spark, data_dir, "till_receipts", feed)
     breaks["currency:amount_tendered"] = f"NOT {is_valid_amount('amount_tendered')}"
-    judged = derive(feed, reasons=repair.reasons(breaks))
+    judged = derive(feed, reasons=screening.reasons(breaks))
 
     def route(rows: DataFrame, batch: str) -> None:
         append_batch(rows.where("size(reasons) = 0").drop("reasons"), f"{folder}/accepted", batch)
@@ -84,7 +86,7 @@ def stream_receipt_quarantine(spark: SparkSession, data_dir: str, output_dir: st
 
     def routed(destination: str) -> DataFrame:
         rows = read_batches(spark, f"{folder}/{destination}", judged.schema)
-        return rows.selectExpr(ROW_NO, f"'{destination}' AS destination", "coalesce(reasons, array()) AS reasons")
+        return project(rows, ROW_NO, destination=f"'{destination}'", reasons="coalesce(reasons, array())")
 
     for_each_batch(judged, folder, route)
     return routed("accepted").unionByName(routed("quarantine"))
@@ -94,9 +96,15 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | N
     """Keep the completeness of the encounter feed per day of creation. The state is one row per day."""
     folder = f"{output_root(spark, output_dir)}/streams/daily_quality"
     feed = read_feed(spark, data_dir, "encounters")
-    missing = f"size({repair.reasons(_mandatory_breaks(spark, data_dir, 'encounters', feed))})"
-    rows = feed.where("created_at IS NOT NULL").selectExpr("date(created_at) AS created_on", f"{missing} AS missing")
-    days = summarize(rows, ["created_on"], total_rows="count(*)", missing_cells="sum(missing)", incomplete_rows="count_if(missing > 0)")
+    missing = f"size({screening.reasons(_mandatory_breaks(spark, data_dir, 'encounters', feed))})"
+    rows = project(feed.where("created_at IS NOT NULL"), created_on="date(created_at)", missing=missing)
+    days = summarize(
+        rows,
+        ["created_on"],
+        total_rows="count(*)",
+        missing_cells="sum(missing)",
+        incomplete_rows="count_if(missing > 0)",
+    )
     for_each_batch(days, folder, lambda totals, _: replace_table(totals, f"{folder}/metrics"), mode="complete")
     return read_table(spark, f"{folder}/metrics")
 
@@ -124,7 +132,7 @@ def stream_encounter_upsert(spark: SparkSession, data_dir: str, output_dir: str
         curated.upsert(rows.where(f"NOT {unnumbered}"), batch)
 
     for_each_batch(feed, folder, upsert)
-    return curated.read().selectExpr(*keys, ROW_NO, "pharmacy_code", "claim_number", "claim_status", "modified_at")
+    return project(curated.read(), *keys, ROW_NO, "pharmacy_code", "claim_number", "claim_status", "modified_at")
 
 
 def stream_rule_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,4 +141,4 @@ def stream_rule_edits(spark: SparkSession, data_dir: str, output_dir: str | None
     feed = read_feed(spark, data_dir, "rule_edits")
     overrides = KeyedTable(spark, f"{folder}/overrides", feed.schema, EDITED_CELL, latest_edits)
     for_each_batch(feed, folder, overrides.upsert)
-    return overrides.read().selectExpr(*EDITED_CELL, "new_value", "edit_id", "edited_at")
+    return project(overrides.read(), *EDITED_CELL, "new_value", "edit_id", "edited_at")

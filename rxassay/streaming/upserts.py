@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rxassay.functions.sql import derive, quoted
+from rxassay.functions.sql import derive, project, quoted
 from rxassay.operators.skew import Lookup
 from rxassay.sources.outputs import append_batch, published
 from rxassay.sources.tables import local_table
@@ -34,10 +34,13 @@ class KeyedTable:
     def _parts(self) -> tuple[list[str], list[str]]:
         snapshot = published(self.spark, f"{self.folder}/snapshots/*")[-1:]
         merged_through = _batch_of(snapshot[0]) if snapshot else ""
-        return snapshot, [part for part in published(self.spark, f"{self.folder}/changes/*") if _batch_of(part) > merged_through]
+        changes = published(self.spark, f"{self.folder}/changes/*")
+        return snapshot, [part for part in changes if _batch_of(part) > merged_through]
 
     def _load(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*parts) if parts else local_table(self.spark, [], self.schema)
+        if not parts:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*parts)
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         append_batch(self.winners(rows), f"{self.folder}/changes", batch)
@@ -53,6 +56,7 @@ class KeyedTable:
         if not snapshot:
             return self.winners(changed)
         key = f"struct({', '.join(map(quoted, self.keys))})"
-        touched = Lookup(changed.selectExpr(f"{key} AS _key").distinct(), "_key")
-        contested, settled = (touched.join(derive(self._load(snapshot), _key=key), how).drop("_key") for how in ("semi", "anti"))
+        touched = Lookup(project(changed, _key=key).distinct(), "_key")
+        earlier = derive(self._load(snapshot), _key=key)
+        contested, settled = (touched.join(earlier, how).drop("_key") for how in ("semi", "anti"))
         return settled.unionByName(self.winners(contested.unionByName(changed)))

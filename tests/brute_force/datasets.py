@@ -12,7 +12,9 @@ LABELS = "id code num reference zip postal year month day phone mobile fax index
 
 
 def bound_checks(rules, names):
-    flagged = {(check, v.squeeze(rule["column_name"])) for rule in rules for check in CHECKS if v.holds(rule[f"is_{check}"])}
+    flagged = {
+        (check, v.squeeze(rule["column_name"])) for rule in rules for check in CHECKS if v.holds(rule[f"is_{check}"])
+    }
     return {(check, name) for check, name in flagged if name in names}
 
 
@@ -63,17 +65,25 @@ class Profile:
         self.measures = {
             name: v.described(values)
             for name, values in columns.items()
-            if name in numeric and not any(label in name.lower() for label in LABELS) and len(set(values) - {None}) != self.rows
+            if name in numeric and not any(
+                label in name.lower() for label in LABELS
+            ) and len(set(values) - {None}) != self.rows
         }
         self.correlations = []
         for first, second in combinations(self.measures, 2):
             sides = list(zip(*(map(float, pair) for pair in zip(columns[first], columns[second]) if None not in pair)))
-            if sides and all(len(set(side)) > 1 for side in sides) and round(abs(r := statistics.correlation(*sides)), 8) > 0.7:
+            if sides and all(len(set(side)) > 1 for side in sides) and round(
+                abs(r := statistics.correlation(*sides)), 8
+            ) > 0.7:
                 self.correlations.append((first, second, v.rounded(r)))
-        self.findings = [finding for name, figures in self.measures.items() for finding in _measure_findings(name, figures)]
+        self.findings = [
+            finding for name, figures in self.measures.items() for finding in _measure_findings(name, figures)
+        ]
         for first, second, r in self.correlations:
             if abs(r) > 0.7:
-                self.findings.append(("very_strong_correlation" if abs(r) > 0.95 else "strong_correlation", first, second))
+                self.findings.append(
+                    ("very_strong_correlation" if abs(r) > 0.95 else "strong_correlation", first, second)
+                )
 
         def marks(shares):
             return min(10, max(0, 10 - statistics.mean(shares) / 10)) if shares else 10
@@ -94,7 +104,9 @@ class Profile:
 def deduplicate(columns, rules, count):
     """The positions that survive, and for each dropped one its column and the position kept in its place."""
     left, dropped = range(count), {}
-    for name in dict.fromkeys(rule["column_name"] for rule in rules if v.is_yes(rule["is_unique"]) and rule["column_name"] in columns):
+    for name in dict.fromkeys(
+        rule["column_name"] for rule in rules if v.is_yes(rule["is_unique"]) and rule["column_name"] in columns
+    ):
         firsts = {}
         for at in left:
             if (first := firsts.setdefault(columns[name][at], at)) != at:

@@ -8,8 +8,14 @@ from tests.brute_force import values as v
 from tests.brute_force.datasets import CHECKS, Profile, bound_checks, deduplicate, drift
 from tests.brute_force.sheets import Sheet, encoding_of, read_csv, read_workbook
 
-INFERRED = ("is_mandatory", "is_unique", "is_auto_gen", "is_default", "is_sensitive", "is_encrypted", "is_currency", "is_measurement")
-EDITABLE = ("data_type", "is_numeric", *INFERRED[:2], "is_primary_key", "is_foreign_key", "lookup_column", *INFERRED[2:])
+INFERRED = (
+    "is_mandatory", "is_unique", "is_auto_gen", "is_default", "is_sensitive", "is_encrypted", "is_currency",
+    "is_measurement",
+)
+EDITABLE = (
+    "data_type", "is_numeric", *INFERRED[:2], "is_primary_key", "is_foreign_key", "lookup_column", *INFERRED[2:],
+)
+FILE_DETAILS = ("file_path", "source_id", "source_name", "source_type", "file_type", "file_id", "file_name")
 RULE_KEY = ("source_name", "file_name", "column_name")
 ADVICE = {
     "completeness": "Address missing values in mandatory fields",
@@ -23,11 +29,17 @@ ADVICE = {
 @cache
 def _read(data, extension):
     reader = read_csv if extension == ".csv" else read_workbook
-    return {row["file_path"]: reader(row["file_bytes"]) for row in data["landing_files"] if row["file_path"].endswith(extension)}
+    return {
+        row["file_path"]: reader(row["file_bytes"])
+        for row in data["landing_files"]
+        if row["file_path"].endswith(extension)
+    }
 
 
 def readable(data, *extensions):
-    return {path: sheet for extension in extensions or (".csv",) for path, sheet in _read(data, extension).items() if sheet}
+    return {
+        path: sheet for extension in extensions or (".csv",) for path, sheet in _read(data, extension).items() if sheet
+    }
 
 
 def _every_column(data):
@@ -49,7 +61,9 @@ def rules_by_path(rules):
 
 
 def _registry(data):
-    return {row["source_name"]: (row["source_id"], row["source_type"], row["file_type"]) for row in data["source_registry"]}
+    return {
+        row["source_name"]: (row["source_id"], row["source_type"], row["file_type"]) for row in data["source_registry"]
+    }
 
 
 def discover_files(data):
@@ -87,7 +101,9 @@ def file_shapes(data):
 
 def normalize_headers(data):
     for path, sheet in readable(data).items():
-        yield from ((path, at + 1, name, v.squeeze(name), at in sheet.kept.values()) for at, name in enumerate(sheet.header))
+        yield from (
+            (path, at + 1, name, v.squeeze(name), at in sheet.kept.values()) for at, name in enumerate(sheet.header)
+        )
 
 
 def bind_rules(data):
@@ -108,7 +124,9 @@ def schema_drift(data):
 def renamed_columns(data):
     for path, missing, additional in _drifts(data):
         rivals = v.Dictionary(enumerate(filter(v.clean_name, additional)))
-        yield from ((path, name, *rivals.best(name)[1:]) for name in missing if v.clean_name(name) and rivals.best(name)[2] > 80)
+        yield from (
+            (path, name, *rivals.best(name)[1:]) for name in missing if v.clean_name(name) and rivals.best(name)[2] > 80
+        )
 
 
 def type_violations(data):
@@ -124,9 +142,13 @@ def type_violations(data):
 
 
 def consolidate_stock_files(data):
-    readers = (v.as_integer, str, v.as_integer, lambda cell: v.finite(float(cell)) if v.is_decimal(cell) else None, v.as_date)
+    readers = (
+        v.as_integer, str, v.as_integer, lambda cell: v.finite(float(cell)) if v.is_decimal(cell) else None, v.as_date
+    )
     for path, sheet in readable(data).items():
-        names = ("Item ID", "Product Name", "Quantity", "Price" if "Price" in sheet.kept else "Price ($)", "Expiry Date")
+        names = (
+            "Item ID", "Product Name", "Quantity", "Price" if "Price" in sheet.kept else "Price ($)", "Expiry Date"
+        )
         for number, record in enumerate(sheet.records if sheet.kept.keys() >= set(names[:2]) else (), start=1):
             cells = [record[sheet.kept[name]] if name in sheet.kept else None for name in names]
             typed = [None if cell is None else read(cell) for read, cell in zip(readers, cells)]
@@ -156,7 +178,9 @@ def sampled_catalog_errors(data):
                 (side.types[at], *("Yes" if flag else "No" for flag in side.flags(at)))
                 for side in (Sheet(sheet.header, sheet.records[:100]), sheet)
             ]
-            yield from ((path, sequence, field, name, a, b) for field, a, b in zip(("data_type", *INFERRED), *sides) if a != b)
+            yield from (
+                (path, sequence, field, name, a, b) for field, a, b in zip(("data_type", *INFERRED), *sides) if a != b
+            )
 
 
 def _accepted(data):
@@ -169,9 +193,13 @@ def _catalog(data):
     names = Counter(name for *_, sheet in _accepted(data) for name in sheet.header)
     rows = [
         {
-            "file_path": path, "source_id": source_id, "source_name": source, "source_type": source_type, "file_type": file_type,
-            "file_id": file_id, "file_name": stem, "column_name": name, "column_sequence": at + 1, "similar_columns": names[name] > 1,
-            "data_type": sheet.types[at], "is_numeric": sheet.is_numeric(at), **dict(zip(INFERRED, sheet.flags(at))),
+            **dict(zip(FILE_DETAILS, (path, source_id, source, source_type, file_type, file_id, stem))),
+            "column_name": name,
+            "column_sequence": at + 1,
+            "similar_columns": names[name] > 1,
+            "data_type": sheet.types[at],
+            "is_numeric": sheet.is_numeric(at),
+            **dict(zip(INFERRED, sheet.flags(at))),
         }
         for path, source, stem, _, source_id, source_type, file_type, file_id, sheet in _accepted(data)
         for at, name in enumerate(sheet.header)
@@ -185,12 +213,18 @@ def build_catalog(data):
 
 def _edits_in_force(data):
     edits = sorted(data["rule_edits"], key=lambda edit: (edit["edited_at"], edit["edit_id"]))
-    usable = (edit for edit in edits if edit["field_name"] in EDITABLE and None not in (edit[name] for name in (*RULE_KEY, "new_value")))
+    usable = (
+        edit
+        for edit in edits
+        if edit["field_name"] in EDITABLE and None not in (edit[name] for name in (*RULE_KEY, "new_value"))
+    )
     return {tuple(edit[name] for name in (*RULE_KEY, "field_name")): edit for edit in usable}
 
 
 def stream_rule_edits(data):
-    return [(*cell, edit["new_value"], edit["edit_id"], edit["edited_at"]) for cell, edit in _edits_in_force(data).items()]
+    return [
+        (*cell, edit["new_value"], edit["edit_id"], edit["edited_at"]) for cell, edit in _edits_in_force(data).items()
+    ]
 
 
 def _reviewed(data, rules):
@@ -204,25 +238,36 @@ def _reviewed(data, rules):
 
 
 def review_catalog(data):
-    return [tuple(rule[name] for name in ("rule_id", *RULE_KEY, *EDITABLE)) for rule in _reviewed(data, data["file_rules"])]
+    return [
+        tuple(rule[name] for name in ("rule_id", *RULE_KEY, *EDITABLE)) for rule in _reviewed(data, data["file_rules"])
+    ]
 
 
 def refresh_catalog(data):
     def firsts(rows):
-        groups = v.grouped(rows, lambda row: (row["source_name"], v.fold(row["file_name"]), v.squeeze(row["column_name"])))
+        groups = v.grouped(
+            rows, lambda row: (row["source_name"], v.fold(row["file_name"]), v.squeeze(row["column_name"]))
+        )
         return {key: rows[0] for key, rows in groups.items() if None not in key}
 
     saved, fresh = firsts(data["file_rules"]), firsts(_catalog(data))
     for key in saved | fresh:
         old, new = saved.get(key), fresh.get(key)
-        action = "inserted" if not old else "retired" if not new else "kept" if old["data_type"] == new["data_type"] else "retyped"
-        yield *key, action, (new or old)["data_type"], *(v.holds(old[f"is_{check}"]) if old else new[f"is_{check}"] for check in CHECKS)
+        if old and new:
+            action = "kept" if old["data_type"] == new["data_type"] else "retyped"
+        else:
+            action = "inserted" if new else "retired"
+        yield *key, action, (new or old)["data_type"], *(
+            v.holds(old[f"is_{check}"]) if old else new[f"is_{check}"] for check in CHECKS
+        )
 
 
 def normalize_rules(data):
     for rule in data["file_rules"]:
         flags = [v.holds(rule[f"is_{check}"]) for check in CHECKS]
-        yield rule["rule_id"], v.fold(rule["file_name"]), v.squeeze(rule["column_name"]), *flags, v.is_yes(rule["is_currency"])
+        yield rule["rule_id"], v.fold(rule["file_name"]), v.squeeze(
+            rule["column_name"]
+        ), *flags, v.is_yes(rule["is_currency"])
 
 
 def _named_rules(data):
@@ -259,14 +304,22 @@ def similar_columns(data):
 
 def currency_named_columns(data):
     markers = "price amount cost fee charge payment salary wage income expense revenue $ £ € ₹ usd eur gbp inr".split()
-    named = (rule for rule in data["file_rules"] if any(marker in (rule["column_name"] or "").lower() for marker in markers))
+    named = (
+        rule for rule in data["file_rules"] if any(marker in (rule["column_name"] or "").lower() for marker in markers)
+    )
     return [(rule["rule_id"], rule["file_name"], rule["column_name"], v.is_yes(rule["is_currency"])) for rule in named]
 
 
 def lineage_components(data):
     rules = _named_rules(data)
-    links = ([rule[0] for rule in group] for name, group in v.grouped(rules, lambda rule: rule[1]).items() if name is not None)
-    return [(name, min(family), len(family)) for name, family in v.components({rule[0] for rule in rules}, links).items()]
+    links = (
+        [rule[0] for rule in group]
+        for name, group in v.grouped(rules, lambda rule: rule[1]).items()
+        if name is not None
+    )
+    return [
+        (name, min(family), len(family)) for name, family in v.components({rule[0] for rule in rules}, links).items()
+    ]
 
 
 def build_lineage_graph(data):
@@ -280,14 +333,19 @@ def lineage_nodes(data):
     edges, registry = build_lineage_graph(data), _registry(data)
     outgoing, incoming = Counter(edge[:2] for edge in edges), Counter(edge[2:] for edge in edges)
     file_ids = {file[2]: file[7] for file in sorted(_accepted(data), key=lambda file: (file[1], file[7]))}
-    for kind, name in {*outgoing, *incoming, *(("source", file[1]) for file in discover_files(data) if file[3] == "unsupported")}:
+    for kind, name in {
+        *outgoing, *incoming, *(("source", file[1]) for file in discover_files(data) if file[3] == "unsupported")
+    }:
         details = registry[name] if kind == "source" else (None,) * 3
-        yield kind, name, *details, file_ids[name] if kind == "file" else None, incoming[kind, name], outgoing[kind, name]
+        file_id = file_ids[name] if kind == "file" else None
+        yield kind, name, *details, file_id, incoming[kind, name], outgoing[kind, name]
 
 
 def _profile(sheet, rules):
     columns = {name: list(map(v.finite, sheet.typed[at])) for name, at in sheet.kept.items()}
-    return Profile(columns, [name for name, at in sheet.kept.items() if sheet.is_numeric(at)], bound_checks(rules, columns))
+    return Profile(
+        columns, [name for name, at in sheet.kept.items() if sheet.is_numeric(at)], bound_checks(rules, columns)
+    )
 
 
 def _zone_profile(sheets, rules):
@@ -297,8 +355,12 @@ def _zone_profile(sheets, rules):
             continue
         profile = _profile(sheet, rules(path))
         yield (
-            path, "ok", profile.rows, len(sheet.header), *map(len, drift(rules(path), sheet.kept)), *map(profile.hits, CHECKS),
-            sum(figures["hits"] for figures in profile.measures.values()), len(profile.correlations), len(profile.findings), *profile.scores,
+            path, "ok", profile.rows, len(sheet.header), *map(
+                len, drift(rules(path), sheet.kept)
+            ), *map(profile.hits, CHECKS),
+            sum(
+                figures["hits"] for figures in profile.measures.values()
+            ), len(profile.correlations), len(profile.findings), *profile.scores,
         )
 
 
@@ -315,7 +377,9 @@ def _raw_profiles(data):
 
 def stream_file_checks(data):
     for path, profile in _raw_profiles(data):
-        yield from ((path, *key, hits, profile.rows, v.percent(hits, profile.rows)) for key, (hits, _) in profile.checks.items())
+        yield from (
+            (path, *key, hits, profile.rows, v.percent(hits, profile.rows)) for key, (hits, _) in profile.checks.items()
+        )
 
 
 def file_statistics(data):
@@ -340,7 +404,9 @@ def source_scoreboard(data):
         rows = sum(file[2] for file in ok)
         mean = sum(file[2] * file[-1] for file in ok) / rows if rows else None
         worst = min(((file[-1], file[0]) for file in ok), default=(None, None))[1]
-        yield source, len(ok), statuses["failed"], statuses["no_rules"], sum(any(file[4:6]) for file in ok), rows, mean, worst
+        yield source, len(ok), statuses["failed"], statuses["no_rules"], sum(
+            any(file[4:6]) for file in ok
+        ), rows, mean, worst
 
 
 def _repair(sheet, rules, dictionary):
@@ -360,13 +426,18 @@ def repair_raw_zone(data):
     rules = rules_by_path(data["file_rules"])
     for path, sheet in readable(data).items():
         for number, record in _repair(sheet, rules(path), v.saved_dictionary(data)).items():
-            yield from ((path, number, at + 1, *((None, cell) if sheet.is_numeric(at) else (cell, None))) for at, cell in enumerate(record))
+            yield from (
+                (path, number, at + 1, *((None, cell) if sheet.is_numeric(at) else (cell, None)))
+                for at, cell in enumerate(record)
+            )
 
 
 def _curated_profile(data, rules):
     def written(path, sheet):
         records = _repair(sheet, rules(path), v.saved_dictionary(data)).values()
-        return Sheet(sheet.header, [[repr(cell) if isinstance(cell, float) else cell for cell in record] for record in records])
+        return Sheet(
+            sheet.header, [[repr(cell) if isinstance(cell, float) else cell for cell in record] for record in records]
+        )
 
     return _zone_profile({path: written(path, sheet) for path, sheet in readable(data).items()}, rules)
 
@@ -376,7 +447,10 @@ def profile_curated_zone(data):
 
 
 def run_quality_loop(data):
-    spelled = ({key: ("No", "Yes")[cell] if isinstance(cell, bool) else cell for key, cell in row.items()} for row in _catalog(data))
+    spelled = (
+        {key: ("No", "Yes")[cell] if isinstance(cell, bool) else cell for key, cell in row.items()}
+        for row in _catalog(data)
+    )
     rules = rules_by_path(_reviewed(data, spelled))
     curated = {file[0]: file for file in _curated_profile(data, rules)}
     for raw in _zone_profile(_read(data, ".csv"), rules):

@@ -20,7 +20,9 @@ class Node:
     def walk(self, tag=None, css_class=None):
         for child in self.content:
             if isinstance(child, Node):
-                if tag in (None, child.tag) and (css_class is None or css_class in child.attributes.get("class", "").split()):
+                if tag in (None, child.tag) and (
+                    css_class is None or css_class in child.attributes.get("class", "").split()
+                ):
                     yield child
                 yield from child.walk(tag, css_class)
 
@@ -53,7 +55,9 @@ def parse(markup):
             here = closing.parent if closing else here
         else:
             pairs = re.findall(r"""([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", found[3])
-            here.content.append(Node(found[2].lower(), {name.lower(): html.unescape("".join(rest)) for name, *rest in pairs}, here))
+            here.content.append(
+                Node(found[2].lower(), {name.lower(): html.unescape("".join(rest)) for name, *rest in pairs}, here)
+            )
             here = here if found[2].lower() in ("br", "img", "!doctype") else here.content[-1]
     return root
 
@@ -86,9 +90,15 @@ def _facts(page):
 def collect_index_links(data):
     pages = _pages(data)
     for start in (url for url in pages if url.endswith("/start.html")):
-        links = [(1, _resolve(start, href)) for href in pages[start].first("nav", "ddc-paging").hrefs("ddc-paging-item")]
+        links = [
+            (1, _resolve(start, href)) for href in pages[start].first("nav", "ddc-paging").hrefs("ddc-paging-item")
+        ]
         for _, url in list(links):
-            navs = (nav for nav in pages.get(url, NOTHING).walk("nav") if nav.attributes.get("class") == "ddc-paging ddc-mgb-2")
+            navs = (
+                nav
+                for nav in pages.get(url, NOTHING).walk("nav")
+                if nav.attributes.get("class") == "ddc-paging ddc-mgb-2"
+            )
             links += [(2, _resolve(start, href)) for href in next(navs, NOTHING).hrefs("ddc-paging-item")]
         yield from ((start, number, *link) for number, link in enumerate(links, start=1))
 
@@ -96,7 +106,9 @@ def collect_index_links(data):
 def collect_detail_links(data):
     for start, number, _, url in collect_index_links(data):
         hrefs = _pages(data).get(url, NOTHING).first("ul", "ddc-list-column-2").hrefs()
-        yield from ((start, number, item, "{}://{}".format(*urlsplit(url)) + href) for item, href in enumerate(hrefs, start=1))
+        yield from (
+            (start, number, item, "{}://{}".format(*urlsplit(url)) + href) for item, href in enumerate(hrefs, start=1)
+        )
 
 
 def build_drug_dictionary(data):
@@ -104,13 +116,21 @@ def build_drug_dictionary(data):
 
 
 def stream_page_records(data):
-    return [(row["fetch_id"], row["page_url"], *_facts(parse(row["page_html"]))) for row in _usable(data) if "/med/" in row["page_url"]]
+    return [
+        (row["fetch_id"], row["page_url"], *_facts(parse(row["page_html"])))
+        for row in _usable(data)
+        if "/med/" in row["page_url"]
+    ]
 
 
 def merge_dictionary(data):
     def firsts(records):
         groups = v.grouped(records, lambda record: v.fold(record[0]))
-        return {key: [next((x for x in side if x is not None), None) for side in zip(*rows)] for key, rows in groups.items() if key}
+        return {
+            key: [next((x for x in side if x is not None), None) for side in zip(*rows)]
+            for key, rows in groups.items()
+            if key
+        }
 
     saved = firsts(tuple(row.values())[1:] for row in data["drug_dictionary"])
     new = firsts(record[4:] for record in sorted(build_drug_dictionary(data), key=lambda record: record[:3]))

@@ -38,7 +38,10 @@ class Sheet:
     @cached_property
     def typed(self):
         readers = {"int": int, "float": float, "boolean": lambda cell: "t" in cell.lower()}
-        return [[None if cell is None else readers.get(label, str)(cell) for cell in cells] for label, cells in zip(self.types, self.cells)]
+        return [
+            [None if cell is None else readers.get(label, str)(cell) for cell in cells]
+            for label, cells in zip(self.types, self.cells)
+        ]
 
     def is_numeric(self, at):
         return self.types[at] in ("int", "float")
@@ -48,7 +51,9 @@ class Sheet:
 
     def content_flags(self, at):
         show = {"int": str, "float": v.plain}.get(self.types[at])
-        return v.content_flags([show(value) for value in self.typed[at] if value is not None] if show else self.cells[at])
+        return v.content_flags(
+            [show(value) for value in self.typed[at] if value is not None] if show else self.cells[at]
+        )
 
     def flags(self, at):
         values, (count, units) = self.typed[at], self.steps(at)
@@ -93,7 +98,13 @@ def read_csv(content):
     if state == "quoted" or not records or max(map(len, records)) > len(records[0]):
         return None
     header, *rest = records
-    return Sheet(header, [[None if cell in v.NULLS else cell for cell in record + [""] * (len(header) - len(record))] for record in rest])
+    return Sheet(
+        header,
+        [
+            [None if cell in v.NULLS else cell for cell in record + [""] * (len(header) - len(record))]
+            for record in rest
+        ],
+    )
 
 
 def read_workbook(content):
@@ -103,14 +114,20 @@ def read_workbook(content):
         return None
 
     def tags(part, tag):
-        return parseString(archive.read(f"xl/{part}")).getElementsByTagName(tag) if f"xl/{part}" in archive.namelist() else []
+        return parseString(
+            archive.read(f"xl/{part}")
+        ).getElementsByTagName(tag) if f"xl/{part}" in archive.namelist() else []
 
     def text(node, tag):
         return "".join(piece.data for found in node.getElementsByTagName(tag) for piece in found.childNodes)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target") for link in tags("_rels/workbook.xml.rels", "Relationship")
+    }
     shared = [text(item, "t") for item in tags("sharedStrings.xml", "si")]
-    formats = [int(style.getAttribute("numFmtId")) for styles in tags("styles.xml", "cellXfs") for style in styles.childNodes]
+    formats = [
+        int(style.getAttribute("numFmtId")) for styles in tags("styles.xml", "cellXfs") for style in styles.childNodes
+    ]
     grid = {}
     for cell in tags(targets[tags("workbook.xml", "sheet")[0].getAttribute("r:id")], "c"):
         kind, stored = cell.getAttribute("t"), text(cell, "v")

@@ -26,7 +26,11 @@ def kind(data, table, column):
 
 @cache
 def columns_of(data, table):
-    return {name: [v.finite(row[name]) for row in data[table]] for name in data.arrow(table).column_names if name != "row_no"}
+    return {
+        name: [v.finite(row[name]) for row in data[table]]
+        for name in data.arrow(table).column_names
+        if name != "row_no"
+    }
 
 
 def every_column(data, tables=DATASETS):
@@ -63,7 +67,9 @@ def _with_share(table, name, counts, hits, values):
 
 
 def null_check(data):
-    return [_with_share(t, n, [hits := sum(map(v.is_missing, values))], hits, values) for t, n, values in every_column(data)]
+    return [
+        _with_share(t, n, [hits := sum(map(v.is_missing, values))], hits, values) for t, n, values in every_column(data)
+    ]
 
 
 def duplicate_check(data):
@@ -71,11 +77,15 @@ def duplicate_check(data):
 
 
 def sensitive_check(data):
-    return [_with_share(t, n, [*(c := v.sensitive(values)), sum(c)], sum(c), values) for t, n, values in every_column(data)]
+    return [
+        _with_share(t, n, [*(c := v.sensitive(values)), sum(c)], sum(c), values) for t, n, values in every_column(data)
+    ]
 
 
 def encrypted_check(data):
-    return [_with_share(t, n, [*(c := v.encrypted(values)), sum(c)], sum(c), values) for t, n, values in every_column(data)]
+    return [
+        _with_share(t, n, [*(c := v.encrypted(values)), sum(c)], sum(c), values) for t, n, values in every_column(data)
+    ]
 
 
 def rule_checks(data):
@@ -87,7 +97,11 @@ def rule_checks(data):
 
 
 def _measures(data):
-    return [(table, name, list(figures.values())) for table, profile in _profiles(data) for name, figures in profile.measures.items()]
+    return [
+        (table, name, list(figures.values()))
+        for table, profile in _profiles(data)
+        for name, figures in profile.measures.items()
+    ]
 
 
 def select_measure_columns(data):
@@ -116,30 +130,43 @@ def quality_score(data):
 
 def write_quality_report(data):
     for table, profile in _profiles(data):
-        figures = [("header", "", "total_rows", profile.rows), ("header", "", "total_columns", len(columns_of(data, table)))]
+        figures = [
+            ("header", "", "total_rows", profile.rows), ("header", "", "total_columns", len(columns_of(data, table)))
+        ]
         figures += [("score", "", *score) for score in zip(SCORES, profile.scores)]
         for side, names in zip(("missing", "additional"), drift(_rules(data, table), columns_of(data, table))):
             figures += [("drift", name, side, 1) for name in names]
         for key, (hits, _) in profile.checks.items():
             figures += [(*key, "hits", hits), (*key, "pct", v.percent(hits, profile.rows))]
         for name, measure in profile.measures.items():
-            figures += [("statistics" if at < 7 else "outliers", name, *figure) for at, figure in enumerate(measure.items())]
+            figures += [
+                ("statistics" if at < 7 else "outliers", name, *figure) for at, figure in enumerate(measure.items())
+            ]
         figures += [("correlation", *pair) for pair in profile.correlations]
-        figures += [("finding", *key, count) for key, count in Counter((name, rule) for rule, name, _ in profile.findings).items()]
+        figures += [
+            ("finding", *key, count)
+            for key, count in Counter((name, rule) for rule, name, _ in profile.findings).items()
+        ]
         yield from ((table, *key, None if value is None else float(value)) for *key, value in figures)
 
 
 def pharmacy_scorecards(data):
     columns = columns_of(data, "encounters")
     for code, places in v.grouped(range(len(data["encounters"])), columns["pharmacy_code"].__getitem__).items():
-        profile = _profile_of(data, "encounters", {name: [values[at] for at in places] for name, values in columns.items()})
+        profile = _profile_of(
+            data, "encounters", {name: [values[at] for at in places] for name, values in columns.items()}
+        )
         yield code, profile.rows, len(profile.findings), *profile.scores
 
 
 def score_warehouse_tables(data):
     for table in ("events", "orders", "lineitem", "customer", "part"):
         columns = columns_of(data, table)
-        profile = Profile(columns, _numeric(data, table), [("unique", next(iter(columns))), *(("mandatory", name) for name in columns)])
+        profile = Profile(
+            columns,
+            _numeric(data, table),
+            [("unique", next(iter(columns))), *(("mandatory", name) for name in columns)],
+        )
         yield table, profile.rows, len(profile.correlations), len(profile.findings), *profile.scores
 
 
@@ -151,7 +178,9 @@ def monthly_quality_trend(data):
         shares = {month: v.percent(hits[month], len(rows)) for month, rows in months.items()}
         for month, rows in months.items():
             before = shares.get((month - timedelta(1)).replace(day=1))
-            yield month, name, len(rows), hits[month], shares[month], None if before is None else round(shares[month] - before, 2)
+            yield month, name, len(rows), hits[month], shares[month], None if before is None else round(
+                shares[month] - before, 2
+            )
 
 
 def clip_extremes(data):
@@ -165,18 +194,31 @@ def clip_extremes(data):
                 break
             kept, passes = inside, passes + 1
         figures = (min(kept), max(kept), statistics.mean(kept)) if kept else (None,) * 3
-        yield table, name, passes, len(everything) - len(kept), len(kept), *figures, statistics.stdev(kept) if len(kept) > 1 else None
+        yield table, name, passes, len(
+            everything
+        ) - len(kept), len(kept), *figures, statistics.stdev(kept) if len(kept) > 1 else None
 
 
 def product_sale_outliers(data):
-    usable = (row for row in data["till_receipts"] if row["product_id"] is not None and v.finite(row["total_sale"]) is not None)
+    usable = (
+        row
+        for row in data["till_receipts"]
+        if row["product_id"] is not None and v.finite(row["total_sale"]) is not None
+    )
     for product, rows in v.grouped(usable, lambda row: row["product_id"]).items():
         low, high = v.fences(row["total_sale"] for row in rows)
-        yield from ((row["row_no"], product, row["total_sale"], low, high) for row in rows if not low <= row["total_sale"] <= high)
+        yield from (
+            (row["row_no"], product, row["total_sale"], low, high)
+            for row in rows
+            if not low <= row["total_sale"] <= high
+        )
 
 
 def validate_currency(data):
-    return [(row["row_no"], row["amount_tendered"], v.is_valid_amount(row["amount_tendered"])) for row in data["till_receipts"]]
+    return [
+        (row["row_no"], row["amount_tendered"], v.is_valid_amount(row["amount_tendered"]))
+        for row in data["till_receipts"]
+    ]
 
 
 def _shown(value):
@@ -188,7 +230,9 @@ def currency_audit(data):
         bare = v.strip(re.sub("[$€£₹,]", "", text))
         if not v.is_decimal(bare):
             return "invalid"
-        return "negative" if Decimal(bare) < 0 else "zero" if Decimal(bare) == 0 else None if v.is_valid_amount(text) else "invalid"
+        return "negative" if Decimal(
+            bare
+        ) < 0 else "zero" if Decimal(bare) == 0 else None if v.is_valid_amount(text) else "invalid"
 
     for table, name, values in every_column(data):
         if re.search("price|amount|payment", name):
@@ -200,7 +244,9 @@ def currency_audit(data):
 def date_layout_audit(data):
     for table, name, values in every_column(data):
         if kind(data, table, name) == "string" and ("date" in name or name.endswith("_on")):
-            for layout, texts in v.grouped(values, lambda text: "missing" if v.is_missing(text) else v.layout_of(text) or "unparsed").items():
+            for layout, texts in v.grouped(
+                values, lambda text: "missing" if v.is_missing(text) else v.layout_of(text) or "unparsed"
+            ).items():
                 days = map(v.as_date, texts) if layout in ("M-d-yyyy", "M/d/yyyy") else ()
                 yield table, name, layout, len(texts), sum(day.day <= 12 and day.day != day.month for day in days)
 
@@ -214,7 +260,9 @@ def catalog_tables(data):
         for sequence, (name, values) in enumerate(columns_of(data, table).items(), start=1):
             label = kind(data, table, name)
             numeric, present = label in ("int", "float"), set(values) - {None}
-            count, units = v.steps([None if value is None else Decimal(repr(value)) for value in values] if numeric else [])
+            count, units = v.steps(
+                [None if value is None else Decimal(repr(value)) for value in values] if numeric else []
+            )
             yield (
                 table, name, sequence, "date" if label == "string" and v.is_date_column(values) else label, numeric,
                 None not in values, len(present) == len(values), 0 < count == units,
@@ -225,20 +273,24 @@ def catalog_tables(data):
 def head_sample(data):
     for code, rows in v.grouped(data["encounters"], lambda row: row["pharmacy_code"]).items():
         for number, row in enumerate(rows[:100], start=1):
-            yield row["row_no"], code, number, row["encounter_number"], row["encounter_date"], row["drug_name"], row["qty"]
+            yield row["row_no"], code, number, *map(row.get, ("encounter_number", "encounter_date", "drug_name", "qty"))
 
 
 def column_extents(data):
     for table, name, values in every_column(data):
         longest = max((len(value) for value in values if isinstance(value, str)), default=None)
-        yield table, name, longest, max((float(value) for value in values if isinstance(value, (int, float))), default=None)
+        yield table, name, longest, max(
+            (float(value) for value in values if isinstance(value, (int, float))), default=None
+        )
 
 
 def flag_key_columns(data):
     arrival = [(table, "row_no", [row["row_no"] for row in data[table]]) for table in DATASETS]
     for table, name, values in arrival + every_column(data):
         nulls, distinct = values.count(None), len(set(values) - {None})
-        yield table, name, len(values), nulls, distinct, not nulls, distinct == len(values), not nulls and distinct == len(values)
+        yield table, name, len(
+            values
+        ), nulls, distinct, not nulls, distinct == len(values), not nulls and distinct == len(values)
 
 
 def flag_foreign_keys(data):
@@ -250,7 +302,11 @@ def flag_foreign_keys(data):
 
 
 def value_sets(data, *kinds):
-    return {(t, n): {value for value in set(values) if not v.is_missing(value)} for t, n, values in every_column(data) if kind(data, t, n) in kinds}
+    return {
+        (t, n): {value for value in set(values) if not v.is_missing(value)}
+        for t, n, values in every_column(data)
+        if kind(data, t, n) in kinds
+    }
 
 
 def discover_lookup_columns(data):
@@ -262,7 +318,9 @@ def discover_lookup_columns(data):
 def orphan_references(data):
     columns = {f"{table}.{name}": (kind(data, table, name), values) for table, name, values in every_column(data)}
     declared = (rule for rule in data["table_rules"] if v.holds(rule["is_foreign_key"]))
-    for table, name, target in {(v.fold(rule["file_name"]), v.squeeze(rule["column_name"]), rule["lookup_column"]) for rule in declared}:
+    for table, name, target in {
+        (v.fold(rule["file_name"]), v.squeeze(rule["column_name"]), rule["lookup_column"]) for rule in declared
+    }:
         own, other = columns.get(f"{table}.{name}"), columns.get(target)
         if own and other and own[0] == other[0]:
             checked, known = [value for value in own[1] if not v.is_missing(value)], set(other[1])
@@ -284,11 +342,17 @@ def fuzzy_best_match(data):
 
 def correct_names(data):
     dictionary = v.saved_dictionary(data)
-    return [(row["row_no"], name := row["drug_name"], dictionary.correct(name), bool(dictionary.match(name))) for row in data["encounters"]]
+    return [
+        (row["row_no"], name := row["drug_name"], dictionary.correct(name), bool(dictionary.match(name)))
+        for row in data["encounters"]
+    ]
 
 
 def normalize_dates(data):
-    return [(row["row_no"], text := row["expiry_date"], v.us_date(text), bool(v.layout_of(text))) for row in data["stock_lots"]]
+    return [
+        (row["row_no"], text := row["expiry_date"], v.us_date(text), bool(v.layout_of(text)))
+        for row in data["stock_lots"]
+    ]
 
 
 def _row_numbers(data, table):
@@ -329,7 +393,9 @@ def repair_change_log(data):
                 yield number, "renamed" if name == "product_name" else "redated", name, old, new, None, None, None
             elif isinstance(old, (int, float)) and float(old) != new:
                 yield number, "capped", name, None, None, float(old), new, None
-    yield from ((numbers[at], "dropped", name, None, None, None, None, numbers[kept]) for at, (name, kept) in dropped.items())
+    yield from (
+        (numbers[at], "dropped", name, None, None, None, None, numbers[kept]) for at, (name, kept) in dropped.items()
+    )
 
 
 def raw_vs_curated_scores(data):
@@ -356,7 +422,9 @@ def conflicting_duplicates(data):
     for key, rows in v.grouped(data["prescriptions"], lambda row: row["prescription_id"]).items():
         if len(rows) > 1 and not v.is_missing(key):
             variants = {tuple(row[name] for name in compared) for row in rows}
-            yield key, len(rows), rows[0]["row_no"], len(variants), [name for name in compared if len({row[name] for row in rows}) > 1]
+            yield key, len(rows), rows[0]["row_no"], len(variants), [
+                name for name in compared if len({row[name] for row in rows}) > 1
+            ]
 
 
 def patient_duplicate_clusters(data):
@@ -370,14 +438,21 @@ def patient_duplicate_clusters(data):
         )
         holders += [(key, row["row_no"]) for *key, usable in keys if usable]
     links = ([number for _, number in group] for group in v.grouped(holders, lambda holder: tuple(holder[0])).values())
-    return [(number, min(family), len(family)) for number, family in v.components(_row_numbers(data, "patients"), links).items()]
+    return [
+        (number, min(family), len(family))
+        for number, family in v.components(_row_numbers(data, "patients"), links).items()
+    ]
 
 
 def name_variant_clusters(data):
     names = columns_of(data, "stock_lots")["product_name"] + columns_of(data, "encounters")["drug_name"]
-    counts = Counter(v.clean_name(name) for name in names if v.is_name(name) and not v.saved_dictionary(data).match(name))
+    counts = Counter(
+        v.clean_name(name) for name in names if v.is_name(name) and not v.saved_dictionary(data).match(name)
+    )
     spellings = v.Spellings(list(counts))
-    links = [(name, other) for name in counts for other, distance in zip(counts, spellings.distances(name)) if distance == 1]
+    links = [
+        (name, other) for name in counts for other, distance in zip(counts, spellings.distances(name)) if distance == 1
+    ]
     for name, family in v.components(counts, links).items():
         yield name, counts[name], min(family, key=lambda member: (-counts[member], member)), len(family)
 
@@ -398,17 +473,24 @@ def stream_receipt_quarantine(data):
 
 def stream_daily_quality(data):
     mandatory = _mandatory(data, "encounters")
-    for day, rows in v.grouped((row for row in data["encounters"] if row["created_at"]), lambda row: row["created_at"].date()).items():
+    for day, rows in v.grouped(
+        (row for row in data["encounters"] if row["created_at"]), lambda row: row["created_at"].date()
+    ).items():
         missing = [sum(v.is_missing(row[name]) for name in mandatory) for row in rows]
         yield day, len(rows), sum(missing), sum(map(bool, missing))
 
 
 def stream_first_prescriptions(data):
-    return [tuple(rows[0].values()) for rows in v.grouped(data["prescriptions"], lambda row: row["prescription_id"]).values()]
+    return [
+        tuple(rows[0].values())
+        for rows in v.grouped(data["prescriptions"], lambda row: row["prescription_id"]).values()
+    ]
 
 
 def stream_encounter_upsert(data):
     for key, rows in v.grouped(data["encounters"], lambda row: row["encounter_number"]).items():
         if not v.is_missing(key):
             newest = max(rows, key=lambda row: row["modified_at"] or datetime.min)
-            yield key, *(newest[name] for name in ("row_no", "pharmacy_code", "claim_number", "claim_status", "modified_at"))
+            yield key, *(
+                newest[name] for name in ("row_no", "pharmacy_code", "claim_number", "claim_status", "modified_at")
+            )

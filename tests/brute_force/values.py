@@ -102,7 +102,9 @@ def is_decimal(text):
 @cache
 def _layout_pattern(layout):
     parts = {"yyyy": "(?P<y>[0-9]{4})", "MMM": "(?P<m>[A-Za-z]{3})", "M": "(?P<m>[0-9]{1,2})", "d": "(?P<d>[0-9]{1,2})"}
-    return re.compile(re.sub("yyyy|MMM|M|d", lambda part: parts[part[0]], layout) + "(?: (?P<t>[0-9]{2}:[0-9]{2}:[0-9]{2}))?")
+    return re.compile(
+        re.sub("yyyy|MMM|M|d", lambda part: parts[part[0]], layout) + "(?: (?P<t>[0-9]{2}:[0-9]{2}:[0-9]{2}))?"
+    )
 
 
 def date_in(text, layout):
@@ -132,7 +134,9 @@ def us_date(text):
 
 
 def is_date_column(cells):
-    return bool(cells) and None not in cells and bool(layout_of(cells[0])) and all(date_in(cell, layout_of(cells[0])) for cell in cells)
+    return bool(cells) and None not in cells and bool(layout_of(cells[0])) and all(
+        date_in(cell, layout_of(cells[0])) for cell in cells
+    )
 
 
 def is_valid_amount(text):
@@ -142,7 +146,8 @@ def is_valid_amount(text):
 def content_flags(texts):
     texts = set(texts) - {None}
     lowered = {text.lower() for text in texts}
-    personal = r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\b|\(?\d{3}\)?[\s.-]?\d{3}[\s.-]?\d{4}|\b\d{3}-\d{2}-\d{4}\b"
+    email = r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\b"
+    personal = email + r"|\(?\d{3}\)?[\s.-]?\d{3}[\s.-]?\d{4}|\b\d{3}-\d{2}-\d{4}\b"
     words = "usd|eur|gbp|inr|dollars?|euros?|rupees?|cents?"
     return (
         bool(lowered & {"yes", "no", "true", "false", "1", "0"}),
@@ -171,7 +176,9 @@ def _pattern_counts(values, test, patterns):
 
 def sensitive(values):
     email = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}"
-    return _pattern_counts(values, re.search, (email, r"\b\d{4}[- ]?\d{4}[- ]?\d{4}[- ]?\d{4}\b", r"\b\d{3}[-.]?\d{3}[-.]?\d{4}\b"))
+    return _pattern_counts(
+        values, re.search, (email, r"\b\d{4}[- ]?\d{4}[- ]?\d{4}[- ]?\d{4}\b", r"\b\d{3}[-.]?\d{3}[-.]?\d{4}\b")
+    )
 
 
 def encrypted(values):
@@ -226,21 +233,19 @@ class Spellings:
     """Texts of which every one is compared with a given text, by the textbook edit distance table."""
 
     def __init__(self, texts):
-        places = grouped(range(len(texts)), lambda at: len(texts[at]))
-        self.size = len(texts)
-        self.blocks = [(ats, np.array([[ord(letter) for letter in texts[at]] for at in ats])) for ats in places.values()]
+        self.lengths = np.array([len(text) for text in texts], dtype=int)
+        self.letters = np.zeros((self.lengths.max(initial=0), len(texts)), dtype=np.int32)
+        for at, text in enumerate(texts):
+            self.letters[: len(text), at] = list(map(ord, text))
 
     def distances(self, text):
-        result = np.zeros(self.size, dtype=int)
-        for ats, letters in self.blocks:
-            ramp = np.arange(letters.shape[1] + 1)
-            row = np.tile(ramp, (len(ats), 1))
-            for letter in text:
-                best = row + 1
-                best[:, 1:] = np.minimum(best[:, 1:], row[:, :-1] + (letters != ord(letter)))
-                row = np.minimum.accumulate(best - ramp, axis=1) + ramp
-            result[ats] = row[:, -1]
-        return result
+        ramp = np.arange(len(self.letters) + 1, dtype=np.int32)[:, None]
+        row = np.tile(ramp, len(self.lengths))
+        for letter in text:
+            best = row + 1
+            best[1:] = np.minimum(best[1:], row[:-1] + (self.letters != ord(letter)))
+            row = np.minimum.accumulate(best - ramp) + ramp
+        return row[self.lengths, np.arange(len(self.lengths))]
 
 
 class Dictionary:
@@ -255,7 +260,9 @@ class Dictionary:
     def scores(self, name):
         clean = clean_name(name)
         longer, shorter = np.maximum(self.lengths, len(clean)), np.minimum(self.lengths, len(clean))
-        inside = np.array([clean in other or other in clean for other in self.cleans]) & (2 * longer >= 3 * shorter) & (longer <= 8 * shorter)
+        inside = np.array(
+            [clean in other or other in clean for other in self.cleans]
+        ) & (2 * longer >= 3 * shorter) & (longer <= 8 * shorter)
         plain, reordered = longer - self.plain.distances(clean), longer - self.reordered.distances(_sorted_words(clean))
         return np.max([100 * plain, 95 * reordered, 90 * longer * inside], axis=0) / longer
 
@@ -276,7 +283,9 @@ class Dictionary:
 
 @cache
 def saved_dictionary(data):
-    return Dictionary((row["entry_no"], row["drug_name"]) for row in data["drug_dictionary"] if is_name(row["drug_name"]))
+    return Dictionary(
+        (row["entry_no"], row["drug_name"]) for row in data["drug_dictionary"] if is_name(row["drug_name"])
+    )
 
 
 def components(nodes, links):

@@ -12,25 +12,36 @@ import pyarrow.parquet as pq
 
 DATASETS = ("patients", "stock_lots", "prescriptions", "till_receipts", "encounters")
 WAREHOUSE = ("events", "orders", "lineitem", "customer", "part")
-TABLES = (*DATASETS, *WAREHOUSE, "landing_files", "source_registry", "file_rules", "table_rules", "rule_edits", "drug_dictionary", "site_pages")
+TABLES = (
+    *DATASETS, *WAREHOUSE, "landing_files", "source_registry", "file_rules", "table_rules", "rule_edits",
+    "drug_dictionary", "site_pages",
+)
 
 BLANKS = [None, "", " ", "\t", "\xa0", "NA", "NaN", "None", "N/A", "null", " NA", "none", "NA\n"]
 TEXTS = [
-    "plain", "Plain", "plain ", "é", "😀", "ｚ", "it's", 'say "hi"', "a,b", "two\nlines", "cr\rlf\r\nend", "back\\slash", "${env:HOME}",
-    "YES", "0", "70 kg", "70kg", "M", "Mö", "m_", "5 EUR", "usd5", "¥", "ann@post.example", "éann@post.exampleé", "x@y",
-    "555-010-1234", "٥٥٥٠١٠١٢٣٤", "é5550101234", "4000 0000 0000 0002", "000-12-3456", "ab12" * 8, "ab12" * 8 + "\n", "Zm9v" * 8 + "==",
+    "plain", "Plain", "plain ", "é", "😀", "ｚ", "it's", 'say "hi"', "a,b", "two\nlines", "cr\rlf\r\nend",
+    "back\\slash", "${env:HOME}", "YES", "0", "70 kg", "70kg", "M", "Mö", "m_", "5 EUR", "usd5", "¥",
+    "ann@post.example", "éann@post.exampleé", "x@y", "555-010-1234", "٥٥٥٠١٠١٢٣٤", "é5550101234",
+    "4000 0000 0000 0002", "000-12-3456", "ab12" * 8, "ab12" * 8 + "\n", "Zm9v" * 8 + "==",
     "long words " * 300 + "555.010.9999",
 ]
 DATES = [
-    "2024-02-29", "2023-02-29", " 2024-2-9 ", "01-06-2025", "15-01-2026", "6/6/2025", "13/1/2025", "2/30/2024", "31-04-2025",
-    "5 dEc 2024", "Oct 9, 2024", "Sept 9, 2024", "1582-10-10", "0999-01-01", "9999-12-31 23:59:59", "2024-01-01 24:00:00",
-    "2024-01-01\n", "\t2024-01-01", "1-2-25", "Q3 2025",
+    "2024-02-29", "2023-02-29", " 2024-2-9 ", "01-06-2025", "15-01-2026", "6/6/2025", "13/1/2025", "2/30/2024",
+    "31-04-2025", "5 dEc 2024", "Oct 9, 2024", "Sept 9, 2024", "1582-10-10", "0999-01-01", "9999-12-31 23:59:59",
+    "2024-01-01 24:00:00", "2024-01-01\n", "\t2024-01-01", "1-2-25", "Q3 2025",
+]
+AMOUNTS = [
+    "$1,234.50", "1234.50", "12", "0", "-0.0", "-3", "2.5", "$ 20.00", " 5.00€ ", "1e3", "1e-400", "5.", ".5", "1d",
+    "¥5", "$", "12\n",
+]
+DRUGS = [
+    "Zorbatex", "Zorbatex Forte", "ZORBATEX", "Quilmarin", "Quilmarine", "Crème Velora", "Velo", "Tab 20/5", "Ab",
+    "Night Drops Mirakel", "--",
 ]
-AMOUNTS = ["$1,234.50", "1234.50", "12", "0", "-0.0", "-3", "2.5", "$ 20.00", " 5.00€ ", "1e3", "1e-400", "5.", ".5", "1d", "¥5", "$", "12\n"]
-DRUGS = ["Zorbatex", "Zorbatex Forte", "ZORBATEX", "Quilmarin", "Quilmarine", "Crème Velora", "Velo", "Tab 20/5", "Ab", "Night Drops Mirakel", "--"]
 MISSPELLED = [
-    "Zorbatx", "zorbatex.", "Forte, Zorbatex", "Zorbatex 5mg", "Quilmarn", "Qiulmarin", "Creme Velora", "Vel", "Velos", "Velox", "Velax",
-    "Vlax", "b", "xyz", "xy", "中文", "𐐀𐐁", "Drops Night Mirakle", "Mirakel", "quilmarin " * 30, "...",
+    "Zorbatx", "zorbatex.", "Forte, Zorbatex", "Zorbatex 5mg", "Quilmarn", "Qiulmarin", "Creme Velora", "Vel",
+    "Velos", "Velox", "Velax", "Vlax", "b", "xyz", "xy", "中文", "𐐀𐐁", "Drops Night Mirakle", "Mirakel",
+    "quilmarin " * 30, "...",
 ]
 FLAGS = ["Yes", "Yes", "yes", " Yes ", "Y", "true", "1", "\xa0y", "No", "No", "No", "No", "No", "maybe", "", None]
 INTEGERS = [None, 0, -1, 1, 5, 5, 5, 7, 8, 9, 10, 12, 121, 2**33, 2**53, 2**53 + 1]
@@ -54,7 +65,9 @@ ODD_CSV = {
     "blank names": b",, \n1,2,3\n",
     "steps": b"Price,Quantity,Age\n0.1,9223372036854775806,1e0\n1.1,9223372036854775807,2.\n2.1,,+3\n",
     "wide numbers": b"Item ID,Quantity,Price\n9007199254740992,9223372036854775808,1e999\n9007199254740993,1,1\n",
-    "turns": b"a,b,c,d,e,f,g,h\n" + b"".join(b",".join(b"x" if row in (0, at + 1) else b"r%d" % row for at in range(8)) + b"\n" for row in range(11)),
+    "turns": b"a,b,c,d,e,f,g,h\n" + b"".join(
+        b",".join(b"x" if row in (0, at + 1) else b"r%d" % row for at in range(8)) + b"\n" for row in range(11)
+    ),
 }
 CELLS = {
     "Item ID": ["1", "2", "3", "+3", "003", " 4 ", "5", "6", "9000000000"],
@@ -97,7 +110,8 @@ def workbook(rows, inline=False):
     )
     parts = {
         "workbook.xml": '<workbook xmlns:r="urn:links"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
-        "_rels/workbook.xml.rels": '<all><Relationship Id="a" Target="one.xml"/><Relationship Id="b" Target="two.xml"/></all>',
+        "_rels/workbook.xml.rels": '<all><Relationship Id="a" Target="one.xml"/>'
+        '<Relationship Id="b" Target="two.xml"/></all>',
         "one.xml": '<worksheet><sheetData><row r="1"><c r="A1"><v>1</v></c></row></sheetData></worksheet>',
         "two.xml": f"<worksheet><sheetData>{sheet}</sheetData></worksheet>",
         "styles.xml": '<styles><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styles>',
@@ -119,7 +133,9 @@ def _dataset(rng, schema, count):
         if pa.types.is_timestamp(field.type):
             return [None, *(_moment(rng) for _ in range(9))]
         if pa.types.is_integer(field.type):
-            return [None, 1, 1, 1, 2, 3] if field.name in ("pharmacy_code", "product_id") else INTEGERS[: 13 if field.type == pa.int32() else rng.choice([13, 14, 16])]
+            return [None, 1, 1, 1, 2, 3] if field.name in (
+                "pharmacy_code", "product_id"
+            ) else INTEGERS[: 13 if field.type == pa.int32() else rng.choice([13, 14, 16])]
         if pa.types.is_floating(field.type):
             return DOUBLES
         if field.name in ("product_name", "drug_name"):
@@ -129,10 +145,22 @@ def _dataset(rng, schema, count):
         return BLANKS + (DATES if "date" in field.name else AMOUNTS if "amount" in field.name else TEXTS)
 
     pools = {field.name: pool(field) for field in schema}
-    rows = [{name: rng.choice(values) for name, values in pools.items()} | {schema.names[0]: 7 * at - 20} for at in range(count)]
+    rows = [
+        {name: rng.choice(values) for name, values in pools.items()} | {schema.names[0]: 7 * at - 20}
+        for at in range(count)
+    ]
     for at, row in enumerate(rows if "copay" in pools else ()):
-        row.update(patient_id=None if at == 9 else at, patient_phone=at + (at > 120), copay=row["qty"] and 0.5 * row["qty"], age=44)
-        row.update(ordered_on="31-12-2025" if at % 2 else "01-06-2025", verification_on="01-06-2025" if at % 2 else "31-12-2025", manufacturer=None)
+        row.update(
+            patient_id=None if at == 9 else at,
+            patient_phone=at + (at > 120),
+            copay=row["qty"] and 0.5 * row["qty"],
+            age=44,
+        )
+        row.update(
+            ordered_on="31-12-2025" if at % 2 else "01-06-2025",
+            verification_on="01-06-2025" if at % 2 else "31-12-2025",
+            manufacturer=None,
+        )
     return rows
 
 
@@ -143,15 +171,39 @@ def _files(rng):
     files = {f"North Rx/{name}.csv": content for name, content in ODD_CSV.items()}
     for number in range(30):
         header = ["Item ID", "Product Name"][: rng.choice([0, 2])] + rng.choices(list(CELLS), k=rng.randint(1, 6))
-        lines = [header] + [[rng.choice(CELLS[name]) for name in header] for _ in range(rng.choice([1, 2, 3, 8, 16, 40]))]
-        text = rng.choice(["\n", "\r\n", "\n\n"]).join(",".join(map(field, line[: rng.choice([1] + [9] * 40)] if at else line)) for at, line in enumerate(lines))
-        files[f"{rng.choice(SOURCES)}/Sheet {number % 22}.csv"] = text.encode(rng.choice(["utf-8", "utf-8-sig", "latin-1"]), "replace")
-    late = [f"{at},{at if at < 4_100 else 7},{at % 9},{2 * (at % 9) if at != 150 else 'NA'},{at + (at >= 2_000)}" for at in range(4_101)]
+        lines = [header] + [
+            [rng.choice(CELLS[name]) for name in header] for _ in range(rng.choice([1, 2, 3, 8, 16, 40]))
+        ]
+        text = rng.choice(["\n", "\r\n", "\n\n"]).join(
+            ",".join(map(field, line[: rng.choice([1] + [9] * 40)] if at else line)) for at, line in enumerate(lines)
+        )
+        files[f"{rng.choice(SOURCES)}/Sheet {number % 22}.csv"] = text.encode(
+            rng.choice(["utf-8", "utf-8-sig", "latin-1"]), "replace"
+        )
+    late = [
+        f"{at},{at if at < 4_100 else 7},{at % 9},{2 * (at % 9) if at != 150 else 'NA'},{at + (at >= 2_000)}"
+        for at in range(4_101)
+    ]
     files["Süd/long.v2.csv"] = "\n".join(["Item ID,Name,Quantity,Price,Age", *late]).encode()
-    for path in ("root.csv", "Süd/upper.CSV", "Only Notes/notes.txt", "Süd/plain", "../escape.csv", "/Süd/_lead: 100%.csv", "Süd/.hidden.csv"):
+    for path in (
+        "root.csv",
+        "Süd/upper.CSV",
+        "Only Notes/notes.txt",
+        "Süd/plain",
+        "../escape.csv",
+        "/Süd/_lead: 100%.csv",
+        "Süd/.hidden.csv",
+    ):
         files[path] = b"Age\n1\n1\n"
     moment = datetime(2024, 2, 29, 8, 30, 1)
-    sheet = [["When", None, 7, "Mixed"], [moment, True, 1, moment], [], [moment, False, 2.5, " a&b ", "beyond"], ["NA", ("e", "#N/A"), 1e21, ("str", "x")], [None]]
+    sheet = [
+        ["When", None, 7, "Mixed"],
+        [moment, True, 1, moment],
+        [],
+        [moment, False, 2.5, " a&b ", "beyond"],
+        ["NA", ("e", "#N/A"), 1e21, ("str", "x")],
+        [None],
+    ]
     files |= {
         "Süd/shared.xlsx": workbook(sheet),
         "Süd/inline.xlsx": workbook(sheet, inline=True),
@@ -170,7 +222,10 @@ def _rules(rng, schema, columns_by_file, lookups=(None,)):
     rules = [
         {name: rng.choice(FLAGS) for name in schema.names if name.startswith("is_")}
         | {"source_name": rng.choice([*SOURCES, None]), "file_name": respelled(file), "column_name": respelled(column)}
-        | {"file_id": rng.choice([None, 1, 2]), "data_type": rng.choice(["int", "float", "date", "string", "Int", None])}
+        | {
+            "file_id": rng.choice([None, 1, 2]),
+            "data_type": rng.choice(["int", "float", "date", "string", "Int", None]),
+        }
         | {"lookup_column": rng.choice(lookups)}
         for file, columns in columns_by_file.items()
         for column in [*columns, rng.choice(columns), "Absent"]
@@ -181,21 +236,31 @@ def _rules(rng, schema, columns_by_file, lookups=(None,)):
 def _pages(rng):
     def nav(css_class, *hrefs):
         links = "".join(f"<A class='wide ddc-paging-item' HREF='{href}'>x</A>" for href in hrefs)
-        return f'<nav class="{css_class}">{links}<a class="ddc-paging-items" href="/no.html">?</a><a class="ddc-paging-item">-</a></nav>'
+        look_alikes = '<a class="ddc-paging-items" href="/no.html">?</a><a class="ddc-paging-item">-</a>'
+        return f'<nav class="{css_class}">{links}{look_alikes}</nav>'
 
     def entries(*numbers):
-        return '<ul class="x ddc-list-column-2">' + "".join(f'<li><ul><li><a href="/med/{n}.html">x</a></ul>' for n in numbers) + "</ul>"
+        return '<ul class="x ddc-list-column-2">' + "".join(
+            f'<li><ul><li><a href="/med/{n}.html">x</a></ul>' for n in numbers
+        ) + "</ul>"
 
     subtitles = [
-        '<p class="drug-subtitle"><b>Generic name:</b> <a><i>zorb</i>a&nbsp;tin </a><br><B> Drug\nclass: </B><a>Calm &amp; Co</a></p>',
-        '<div class="a drug-subtitle"><b>Generic name:</b><span><a>nested</a></span><b>Drug class:</b><a>later</a></div><a>out</a>',
-        '<p class="drug-subtitles"><b>Generic name:</b><a>no</a></p><p class="drug-subtitle"><a>before</a><b>Drug class:</b></p><a>out</a>',
+        '<p class="drug-subtitle"><b>Generic name:</b> <a><i>zorb</i>a&nbsp;tin </a><br>'
+        '<B> Drug\nclass: </B><a>Calm &amp; Co</a></p>',
+        '<div class="a drug-subtitle"><b>Generic name:</b><span><a>nested</a></span>'
+        '<b>Drug class:</b><a>later</a></div><a>out</a>',
+        '<p class="drug-subtitles"><b>Generic name:</b><a>no</a></p>'
+        '<p class="drug-subtitle"><a>before</a><b>Drug class:</b></p><a>out</a>',
         '<p class="drug-subtitle"><b>Drug classes:</b><a>no</a><b>Generic name:</b><a></a>',
     ]
     decoys = "<!-- <h1>Draft</h1> --><script>var t = '<h1>Wait</h1><a href=\"/med/60.html\">';</script>"
     site = {
-        "/start.html": decoys + nav("menu") + nav("top ddc-paging", "az/a.html", "", "/az/../az/b.html", "/az/dead.html", "./az/a.html") + nav("ddc-paging", "/x"),
-        "/az/a.html": nav("ddc-mgb-2 ddc-paging", "/no.html") + nav("ddc-paging ddc-mgb-2", "az/c.html", "/az/b.html?p=1&amp;q=2") + entries(0, 1, 1, 99),
+        "/start.html": decoys + nav("menu") + nav(
+            "top ddc-paging", "az/a.html", "", "/az/../az/b.html", "/az/dead.html", "./az/a.html"
+        ) + nav("ddc-paging", "/x"),
+        "/az/a.html": nav("ddc-mgb-2 ddc-paging", "/no.html") + nav(
+            "ddc-paging ddc-mgb-2", "az/c.html", "/az/b.html?p=1&amp;q=2"
+        ) + entries(0, 1, 1, 99),
         "/az/b.html": "<p>no list</p></ul>",
         "/az/c.html": entries(*range(2, 12)).replace("ddc-list", "ddc&#45;list"),
     }
@@ -211,7 +276,10 @@ def _pages(rng):
         ("https://three.example/start.html", None, None),
         ("https://four.example/start.html", 200, ""),
     ]
-    return [dict(zip(("page_url", "http_status", "page_html"), fetch), fetch_id=at, fetched_at=_moment(rng)) for at, fetch in enumerate(fetches)]
+    return [
+        dict(zip(("page_url", "http_status", "page_html"), fetch), fetch_id=at, fetched_at=_moment(rng))
+        for at, fetch in enumerate(fetches)
+    ]
 
 
 def odd_rows(schemas, seed):
@@ -219,24 +287,61 @@ def odd_rows(schemas, seed):
     tables = {name: _dataset(rng, schemas[name], 240 if name == "encounters" else 80) for name in DATASETS + WAREHOUSE}
     tables["landing_files"], tables["site_pages"] = _files(rng), _pages(rng)
     sources = ["North Rx", "Süd", "North Rx", " Stray", None, "Only Notes"]
-    tables["source_registry"] = [{"entry_no": at, "source_id": at, "source_name": name, "source_type": None if at == 2 else "File"} for at, name in enumerate(sources)]
+    tables["source_registry"] = [
+        {"entry_no": at, "source_id": at, "source_name": name, "source_type": None if at == 2 else "File"}
+        for at, name in enumerate(sources)
+    ]
     tables["drug_dictionary"] = [
-        {"entry_no": at, "drug_name": name, "generic_name": rng.choice([None, "zorba tin", "other"]), "drug_class": rng.choice([None, "later"])}
+        {
+            "entry_no": at,
+            "drug_name": name,
+            "generic_name": rng.choice([None, "zorba tin", "other"]),
+            "drug_class": rng.choice([None, "later"]),
+        }
         for at, name in enumerate([None, "NA", "", *DRUGS, DRUGS[0]])
     ]
     headers = {f"Sheet {number}": rng.sample([*CELLS, "item_id", "Expiry Dates"], 9) for number in range(20)}
-    headers |= dict.fromkeys([*ODD_CSV, "long.v2", "root", "escape", "_lead: 100%"], ["Age", "Name", "Item ID", "Quantity", "Price"])
-    tables["file_rules"] = _rules(rng, schemas["file_rules"], headers | {f"chain {at}": [f"link {at}", f"link {at + 1}"] for at in range(40)})
-    tables["file_rules"] = [rule for rule in tables["file_rules"] if rule["column_name"] != "Absent" or rule["rule_id"] % 4 == 0]
-    tables["file_rules"] += [{"rule_id": -ord(name), "file_name": "turns", "column_name": name, "is_unique": "Yes"} for name in "abcdefgh"]
-    lookups = [None, "patients.customer_id", "stock_lots.item_id", "stock_lots.price", "encounters.created_at", "patients.row_no", "absent.id"]
-    tables["table_rules"] = _rules(rng, schemas["table_rules"], {name: schemas[name].names for name in DATASETS}, lookups)
-    unique = {"customer_id", "phone_number", "item_id", "product_name", "total_sale", "encounter_number", "claim_number", "row_no"}
+    headers |= dict.fromkeys(
+        [*ODD_CSV, "long.v2", "root", "escape", "_lead: 100%"], ["Age", "Name", "Item ID", "Quantity", "Price"]
+    )
+    tables["file_rules"] = _rules(
+        rng, schemas["file_rules"], headers | {f"chain {at}": [f"link {at}", f"link {at + 1}"] for at in range(40)}
+    )
+    tables["file_rules"] = [
+        rule for rule in tables["file_rules"] if rule["column_name"] != "Absent" or rule["rule_id"] % 4 == 0
+    ]
+    tables["file_rules"] += [
+        {"rule_id": -ord(name), "file_name": "turns", "column_name": name, "is_unique": "Yes"} for name in "abcdefgh"
+    ]
+    lookups = [
+        None,
+        "patients.customer_id",
+        "stock_lots.item_id",
+        "stock_lots.price",
+        "encounters.created_at",
+        "patients.row_no",
+        "absent.id",
+    ]
+    tables["table_rules"] = _rules(
+        rng, schemas["table_rules"], {name: schemas[name].names for name in DATASETS}, lookups
+    )
+    unique = {
+        "customer_id",
+        "phone_number",
+        "item_id",
+        "product_name",
+        "total_sale",
+        "encounter_number",
+        "claim_number",
+        "row_no",
+    }
     for rule in tables["table_rules"]:
         rule["is_unique"] = rng.choice(["Yes", "yes", "YES", "Y"]) if rule["column_name"] in unique else "No"
     fields = ["is_unique", "is_mandatory", "is_sensitive", "data_type", "lookup_column", "file_id", None]
     edits = [
-        rule | {"edit_id": at, "edited_at": _moment(rng), "field_name": rng.choice(fields), "new_value": rng.choice(FLAGS)}
+        rule | {
+            "edit_id": at, "edited_at": _moment(rng), "field_name": rng.choice(fields), "new_value": rng.choice(FLAGS)
+        }
         for at, rule in enumerate(rng.choices(tables["file_rules"][:120], k=400))
     ]
     tables["rule_edits"] = edits + edits[:20]

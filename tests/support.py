@@ -10,7 +10,9 @@ import pyarrow as pa
 from tests.brute_force import files, pages, tables
 
 # Limits so low that every join is salted and every group is split, as at the largest scale.
-TINY_LIMITS = {"spark.rxassay.taskRows": "25", "spark.rxassay.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_LIMITS = {
+    "spark.rxassay.taskRows": "25", "spark.rxassay.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"
+}
 
 
 def brute_force(job):
@@ -38,14 +40,21 @@ def _same_value(left, right):
 
 def assert_same_rows(actual, expected):
     """The same rows in any order, with doubles equal up to their last few digits."""
-    actual, expected = (Counter(tuple(tuple(x) if isinstance(x, list) else x for x in row) for row in rows) for rows in (actual, expected))
+    actual, expected = (
+        Counter(tuple(tuple(x) if isinstance(x, list) else x for x in row) for row in rows)
+        for rows in (actual, expected)
+    )
 
     def leftovers(counts):
-        return sorted(counts.elements(), key=lambda row: (repr([x for x in row if not isinstance(x, float)]), repr(row)))
+        return sorted(
+            counts.elements(), key=lambda row: (repr([x for x in row if not isinstance(x, float)]), repr(row))
+        )
 
     extra, lacking = leftovers(actual - expected), leftovers(expected - actual)
     assert len(extra) == len(lacking), f"unexpected {extra[:3]}, lacking {lacking[:3]}"
-    different = [pair for pair in zip(extra, lacking) if len(pair[0]) != len(pair[1]) or not all(map(_same_value, *pair))]
+    different = [
+        pair for pair in zip(extra, lacking) if len(pair[0]) != len(pair[1]) or not all(map(_same_value, *pair))
+    ]
     assert not different, f"{len(different)} rows differ, as (actual, expected): {different[:3]}"
 
 

@@ -19,9 +19,10 @@ from tests.support import assert_same_rows, brute_force, rows_of
 EXACT_JOBS = [job for job in JOBS if brute_force(job)]
 # Between them, these take every route that is meant for hot keys and large lookups.
 SPLITTING_JOBS = [
-    "build_catalog", "review_catalog", "profile_raw_zone", "repair_raw_zone", "lineage_components", "merge_dictionary",
-    "crawl_depths", "product_sale_outliers", "pharmacy_scorecards", "catalog_tables", "fuzzy_best_match", "cap_outliers",
-    "repair_change_log", "quarantine_bad_rows", "patient_duplicate_clusters", "name_variant_clusters",
+    "build_catalog", "review_catalog", "profile_raw_zone", "repair_raw_zone", "lineage_components",
+    "merge_dictionary", "crawl_depths", "product_sale_outliers", "pharmacy_scorecards", "catalog_tables",
+    "fuzzy_best_match", "cap_outliers", "repair_change_log", "quarantine_bad_rows", "patient_duplicate_clusters",
+    "name_variant_clusters",
 ]
 CASES = ("odd", "given", "empty")
 HELD_OUT_FROM = datetime(2024, 7, 1)
@@ -42,7 +43,9 @@ def rows(job_result, case, job):
     return rows_of(result.select([name for name in result.column_names if name != "message"]))
 
 
-@pytest.mark.parametrize("case, job", [(case, job) for case in CASES for job in EXACT_JOBS] + [("split", job) for job in SPLITTING_JOBS])
+@pytest.mark.parametrize(
+    "case, job", [(case, job) for case in CASES for job in EXACT_JOBS] + [("split", job) for job in SPLITTING_JOBS]
+)
 def test_job_equals_its_brute_force_version(rows, data, job):
     assert_same_rows(rows, brute_force(job)(data))
 
@@ -66,7 +69,9 @@ def test_a_finding_names_its_columns(job_result, case, job):
 @on_every_case("fill_missing_dates")
 def test_only_missing_dates_are_filled(rows, data):
     stored = [(row["row_no"], row["encounter_date"]) for row in data["encounters"]]
-    assert_same_rows([row[:3] for row in rows], [(number, text, text is None or text in v.NULLS) for number, text in stored])
+    assert_same_rows(
+        [row[:3] for row in rows], [(number, text, text is None or text in v.NULLS) for number, text in stored]
+    )
     for _, original, was_filled, text in rows:
         if was_filled:
             assert v.us_date(text) == text and date(2010, 1, 1) <= v.as_date(text) <= date(2023, 12, 31)
@@ -86,7 +91,9 @@ def test_distinct_estimates_are_close(rows, data):
 
 @on_every_case("approx_frequent_values")
 def test_frequent_values_are_found_and_rare_ones_are_not(rows, data):
-    counts = Counter((table, name, x) for table, name, values in tables.every_column(data) for x in values if isinstance(x, str))
+    counts = Counter(
+        (table, name, x) for table, name, values in tables.every_column(data) for x in values if isinstance(x, str)
+    )
     found = {row[:3] for row in rows}
     assert len(found) == len(rows)
     assert found >= {key for key, count in counts.items() if count >= 0.01 * len(data[key[0]])}
@@ -124,7 +131,9 @@ def test_overlapping_columns_are_found(rows, data):
 def test_quick_matching_finds_nearly_every_best_match(rows, data):
     names = sorted({record[4] for record in pages.build_drug_dictionary(data) if v.is_name(record[4])})
     dictionary = v.Dictionary(enumerate(names))
-    assert sorted(row[0] for row in rows) == sorted({row["drug_name"] for row in data["encounters"] if v.is_name(row["drug_name"])})
+    assert sorted(row[0] for row in rows) == sorted(
+        {row["drug_name"] for row in data["encounters"] if v.is_name(row["drug_name"])}
+    )
     found = []
     for name, match, score in rows:
         assert score is None if match is None else score == dictionary.scores(name)[names.index(match)] > 80
@@ -136,8 +145,13 @@ def test_quick_matching_finds_nearly_every_best_match(rows, data):
 
 @on_every_case("learn_missing_categories")
 def test_categories_are_predicted_better_than_by_the_commonest(rows, data, case):
-    known = {row["row_no"]: row["category"] if v.strip(row["category"]) and row["category"] not in v.NULLS else None for row in data["stock_lots"]}
-    assert_same_rows([row[:3] for row in rows], [(number, label, bool(label) and number % 5 == 0) for number, label in known.items()])
+    known = {
+        row["row_no"]: row["category"] if v.strip(row["category"]) and row["category"] not in v.NULLS else None
+        for row in data["stock_lots"]
+    }
+    assert_same_rows(
+        [row[:3] for row in rows], [(number, label, bool(label) and number % 5 == 0) for number, label in known.items()]
+    )
     taught = Counter(label for _, label, held_out, _, _ in rows if label and not held_out)
     names = {row["row_no"]: row["product_name"] for row in data["stock_lots"]}
     assert len({(names[row[0]], row[3]) for row in rows}) == len(set(names.values()))
@@ -152,15 +166,22 @@ def test_categories_are_predicted_better_than_by_the_commonest(rows, data, case)
 def test_the_worst_fitting_claims_are_flagged(rows, data, case):
     numbers = ("qty", "unit_price", "copay", "claim_amount")
     usable = [row for row in data["encounters"] if all(v.finite(row[name]) is not None for name in numbers)]
-    expected = [(row["row_no"], (row["created_at"] or HELD_OUT_FROM) >= HELD_OUT_FROM, row["claim_amount"]) for row in usable]
+    expected = [
+        (row["row_no"], (row["created_at"] or HELD_OUT_FROM) >= HELD_OUT_FROM, row["claim_amount"]) for row in usable
+    ]
     assert_same_rows([row[:3] for row in rows], expected)
-    assert all(math.isfinite(predicted) and residual == pytest.approx(amount - predicted) for _, _, amount, predicted, residual, _ in rows)
+    assert all(
+        math.isfinite(predicted) and residual == pytest.approx(amount - predicted)
+        for _, _, amount, predicted, residual, _ in rows
+    )
     ranked = sorted(rows, key=lambda row: (-abs(row[4]), row[0]))
     assert [row[5] for row in ranked] == [at < len(rows) / 100 for at in range(len(rows))]
     if case == "given":
         typical = statistics.median(row[2] for row in rows if not row[1])
         tried = [row for row in rows if row[1]]
-        assert statistics.median(abs(row[4]) for row in tried) <= 0.1 * statistics.median(abs(row[2] - typical) for row in tried)
+        assert statistics.median(abs(row[4]) for row in tried) <= 0.1 * statistics.median(
+            abs(row[2] - typical) for row in tried
+        )
 
 
 @on_every_case("learn_column_flags")
@@ -170,8 +191,12 @@ def test_flags_are_recognised_in_newer_files(rows, data, case):
     for path, sheet in files.readable(data).items():
         for name, at in sheet.kept.items():
             naming = [rule for rule in rules(path) if v.squeeze(rule["column_name"]) == name]
-            for flag in ("is_sensitive", "is_encrypted", "is_currency", "is_measurement") if naming and any(sheet.cells[at]) else ():
-                expected.append((path, name, flag, any(v.holds(rule[flag]) for rule in naming), modified[path] >= HELD_OUT_FROM))
+            for flag in (
+                "is_sensitive", "is_encrypted", "is_currency", "is_measurement"
+            ) if naming and any(sheet.cells[at]) else ():
+                expected.append(
+                    (path, name, flag, any(v.holds(rule[flag]) for rule in naming), modified[path] >= HELD_OUT_FROM)
+                )
     assert_same_rows([row[:5] for row in rows], expected)
     assert all(0 <= probability <= 1 and predicted == (probability >= 0.5) for *_, probability, predicted in rows)
     for flag, tried in v.grouped((row for row in rows if row[4] and case == "given"), lambda row: row[2]).items():

@@ -32,6 +32,8 @@ def test_thousands_of_unclosed_items_are_all_read():
 
 
 # The damaged markup is made up for the test.
-@pytest.mark.parametrize("damage", ["</div></html>", "<![oops[", "<!-- open", "<a href='", "&#99999999999;", "<script>"])
+@pytest.mark.parametrize(
+    "damage", ["</div></html>", "<![oops[", "<!-- open", "<a href='", "&#99999999999;", "<script>"]
+)
 def test_damage_after_a_heading_does_not_lose_it(damage):
     assert text_of(first(parse_page(f"</p><H1>a<br/>b <i>c</H1>{damage}"), "h1")) == "ab c"

@@ -12,7 +12,18 @@ from hypothesis import strategies as st
 from rxassay.functions.dates import normalize_date
 from rxassay.functions.numbers import rounded
 from rxassay.functions.sql import derive, literal
-from rxassay.operators import checks, entities, graphs, learning, repair, statistics, table_catalog
+from rxassay.operators import (
+    categories,
+    checks,
+    claims,
+    clipping,
+    counters,
+    entities,
+    flag_model,
+    graphs,
+    repair,
+    table_catalog,
+)
 from rxassay.operators.matching import NameMatcher
 from rxassay.operators.quantiles import count_numbers, fences
 from rxassay.operators.skew import Lookup
@@ -44,7 +55,9 @@ def test_repair_raises_the_score_of_a_stock_sheet_with_giant_values(spark):
     bounds = repair.table_fences({"stock": raw})["stock"]
     assert bounds == {"Quantity": (-750, 1410), "Price ($)": (-1.125, 9.475)}
     profiles = profile_tables({"raw": raw, "curated": repair.cap_outliers(raw, bounds)})
-    figures = profiles.selectExpr("dataset", "size(findings)", "correlations.correlation", "validity", "consistency", "overall")
+    figures = profiles.selectExpr(
+        "dataset", "size(findings)", "correlations.correlation", "validity", "consistency", "overall"
+    )
     assert_same_rows(rows_of(figures), [("raw", 8, [], 8.3, 8.4, 9.1), ("curated", 2, [0.79], 10.0, 9.1, 9.8)])
 
 
@@ -85,27 +98,37 @@ def test_of_colliding_headers_the_first_stays(spark):
 
 def test_every_spark_type_gets_a_catalog_label(spark):
     row = (1, Decimal("1.50"), True, date(2024, 1, 1), timedelta(1), [1.0], b"\x00")
-    table = spark.createDataFrame([row], "row_no int, a decimal(5, 2), b boolean, c date, d interval day to second, e array<float>, f binary")
+    table = spark.createDataFrame(
+        [row], "row_no int, a decimal(5, 2), b boolean, c date, d interval day to second, e array<float>, f binary"
+    )
     catalog = table_catalog.catalog_tables({"table": table}, "row_no").orderBy("column_sequence")
-    assert [row.data_type for row in catalog.collect()] == ["float", "boolean", "date", "timedelta", "unknown", "unknown"]
+    assert [row.data_type for row in catalog.collect()] == [
+        "float", "boolean", "date", "timedelta", "unknown", "unknown"
+    ]
 
 
 @pytest.mark.parametrize("broken_at", [None, 1, 120, 125, 150, 299])
 def test_one_wrong_step_anywhere_rules_out_a_counter(spark, broken_at):
-    values = [None if at == 7 else round(at + 0.1 + (broken_at is not None and at >= broken_at), 1) for at in range(300)]
+    values = [
+        None if at == 7 else round(at + 0.1 + (broken_at is not None and at >= broken_at), 1) for at in range(300)
+    ]
     with settings(spark, TINY_LIMITS):
-        assert table_catalog.auto_increment_columns(column(spark, values, "double"), "row_no") == ["value"] * (broken_at is None)
+        assert counters.auto_increment_columns(
+            column(spark, values, "double"), "row_no"
+        ) == ["value"] * (broken_at is None)
 
 
 def test_clipping_goes_on_until_nothing_is_removed(spark):
     table = column(spark, [1e9 + at % 3 for at in range(90)] + [10.0 ** (12 + 3 * at) for at in range(12)], "double")
-    (row,) = statistics.clip_extremes(measure_values({"table": table.drop("row_no")})).collect()
+    (row,) = clipping.clip_extremes(measure_values({"table": table.drop("row_no")})).collect()
     assert (row.rounds, row.removed_count, row.kept_max, row.kept_std) == (12, 12, 1e9 + 2, pytest.approx(0.8210708))
 
 
 def test_filled_dates_depend_only_on_the_key_and_the_seed(spark):
     def filled(table, seed):
-        return dict(rows_of(repair.fill_missing_dates(table, "value", "row_no", date(2020, 1, 1), date(2020, 1, 3), seed)))
+        return dict(
+            rows_of(repair.fill_missing_dates(table, "value", "row_no", seed, (date(2020, 1, 1), date(2020, 1, 3))))
+        )
 
     table = column(spark, [None] * 60)
     assert filled(table, 1) == filled(table.repartition(5), 1) != filled(table, 2)
@@ -113,7 +136,15 @@ def test_filled_dates_depend_only_on_the_key_and_the_seed(spark):
 
 
 @briefly
-@given(st.lists(st.from_regex(r" ?([0-3]?[0-9]|[12][09]0[04]|(?i:feb))[-/ ]([0-3]?[0-9],?|Feb)[-/ ]([0-3][0-9]|[12][09]0[04])", fullmatch=True), min_size=40))
+@given(
+    st.lists(
+        st.from_regex(
+            r" ?([0-3]?[0-9]|[12][09]0[04]|(?i:feb))[-/ ]([0-3]?[0-9],?|Feb)[-/ ]([0-3][0-9]|[12][09]0[04])",
+            fullmatch=True,
+        ),
+        min_size=40,
+    )
+)
 def test_dates_are_rewritten_once_and_for_all(spark, texts):
     once = column(spark, texts).selectExpr(f"{normalize_date('value')} AS once")
     assert rows_of(derive(once, twice=normalize_date("once"))) == [(v.us_date(text),) * 2 for text in texts]
@@ -121,10 +152,27 @@ def test_dates_are_rewritten_once_and_for_all(spark, texts):
 
 def test_arbitrary_bytes_are_decoded_like_the_plain_reader_does(spark):
     rng = random.Random(0)
-    pieces = [b"a", b"NA", b",", b",", b'"', b'""', b"\n", b"\r\n", b"\r", b" ", b"\xc3\xa9", b"\xe9", b"\xef\xbb\xbf", b"\x00"]
+    pieces = [
+        b"a",
+        b"NA",
+        b",",
+        b",",
+        b'"',
+        b'""',
+        b"\n",
+        b"\r\n",
+        b"\r",
+        b" ",
+        b"\xc3\xa9",
+        b"\xe9",
+        b"\xef\xbb\xbf",
+        b"\x00",
+    ]
     contents = [b"".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(3_000)]
     sheets = map(read_csv, contents)
-    expected = {f"{at}.csv": [sheet.header, sheet.records] if sheet else [None, None] for at, sheet in enumerate(sheets)}
+    expected = {
+        f"{at}.csv": [sheet.header, sheet.records] if sheet else [None, None] for at, sheet in enumerate(sheets)
+    }
     decoded = decode_files(files_of(spark, contents)).select("file_path", "header", "records")
     assert {path: sheet for path, *sheet in rows_of(decoded)} == expected
 
@@ -135,7 +183,7 @@ def test_a_huge_quoted_field_is_read_whole(spark):
 
 
 @briefly
-@given(st.lists(st.lists(st.text('a ,"\r\n﻿'), min_size=1, max_size=3), min_size=20))
+@given(st.lists(st.lists(st.text('a ,"\r\n\ufeff'), min_size=1, max_size=3), min_size=20))
 def test_a_written_line_reads_back(spark, headers):
     lines = column(spark, headers, "array<string>").selectExpr(csv_line("value"))
     assert [read_csv(f"{line}\n".encode()).header for (line,) in rows_of(lines)] == headers
@@ -158,17 +206,26 @@ def test_the_similarity_join_misses_no_best_match(spark, letters):
     names = {name for _ in range(1_200) if v.is_name(name := altered(rng.choice(entries)))}
     dictionary = v.Dictionary((at, entry) for at, entry in enumerate(entries) if v.is_name(entry))
     best = [(name, *dictionary.best(name)) for name in names]
-    matcher, asked = NameMatcher(column(spark, entries).toDF("entry_no", "drug_name")), column(spark, names, name="name")
+    matcher, asked = NameMatcher(
+        column(spark, entries).toDF("entry_no", "drug_name")
+    ), column(spark, names, name="name")
     assert_same_rows(rows_of(matcher.best_matches(asked)), best)
     for threshold in (65, 80, 90):
-        assert_same_rows(rows_of(matcher.close_matches(asked, threshold)), [match for match in best if match[3] > threshold])
+        assert_same_rows(
+            rows_of(matcher.close_matches(asked, threshold)), [match for match in best if match[3] > threshold]
+        )
 
 
 @pytest.mark.parametrize("limits", [{}, TINY_LIMITS])
 def test_fences_are_exact_for_groups_of_any_size(spark, limits):
     rng = random.Random(0)
-    groups = {size: [rng.choice([None, 7.0, 7.0, rng.gauss(0, 9), rng.gauss(9, 9), rng.random()]) for _ in range(size)] for size in (*range(1, 40), 900)}
-    numbers = local_table(spark, [(size, x) for size, values in groups.items() for x in values], "size int, number double")
+    groups = {
+        size: [rng.choice([None, 7.0, 7.0, rng.gauss(0, 9), rng.gauss(9, 9), rng.random()]) for _ in range(size)]
+        for size in (*range(1, 40), 900)
+    }
+    numbers = local_table(
+        spark, [(size, x) for size, values in groups.items() for x in values], "size int, number double"
+    )
     with settings(spark, limits):
         actual = rows_of(fences(count_numbers(numbers, ["size"]), ["size"]))
     assert_same_rows(actual, [(size, *v.fences(values)) for size, values in groups.items()])
@@ -187,7 +244,9 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
 def test_long_shuffled_chains_and_a_hub_are_clustered_across_tasks(spark):
     nodes = random.Random(0).sample(range(600), 600)
     links = [nodes[at : at + 2] for at in range(399) if at != 250] + [nodes[400:590]]
-    keys = local_table(spark, [(node, key) for key, link in enumerate(links) for node in link], "node bigint, key bigint")
+    keys = local_table(
+        spark, [(node, key) for key, link in enumerate(links) for node in link], "node bigint, key bigint"
+    )
     with settings(spark, {"spark.rxassay.taskRows": "100"}):
         found = rows_of(graphs.clusters(spark.range(600), "id", keys).frame)
     assert_same_rows(found, [(node, min(family)) for node, family in v.components(nodes, links).items()])
@@ -197,22 +256,39 @@ def test_word_lists_and_a_supplied_model_tag_cells(spark):
     def load_model():
         return lambda texts: [{"MONEY"} if "fiver" in text else set() for text in texts]
 
-    sheets = Sheets.read(files_of(spark, [b"a,b,c\nForty-two dollars,half a mile,a fiver\nsand dollars,500mg,a fiver\n"]))
+    sheets = Sheets.read(
+        files_of(spark, [b"a,b,c\nForty-two dollars,half a mile,a fiver\nsand dollars,500mg,a fiver\n"])
+    )
     for model, expected in ((None, [(1, 0), (0, 2), (0, 0)]), (load_model, [(0, 0), (0, 0), (2, 0)])):
-        assert rows_of(entities.tag_columns(sheets, model).orderBy("column_name").select("money_cells", "unit_cells")) == expected
+        assert rows_of(
+            entities.tag_columns(sheets, model).orderBy("column_name").select("money_cells", "unit_cells")
+        ) == expected
 
 
 def test_held_out_answers_change_no_prediction(spark, cases):
     stock, encounters = (load(spark, cases["small"].folder, name) for name in ("stock_lots", "encounters"))
     relabelled = derive(stock, category="if(row_no % 5 = 0, 'other', category)")
-    assert_same_rows(*(rows_of(learning.fill_categories(table).select("row_no", "predicted_category")) for table in (stock, relabelled)))
+    assert_same_rows(
+        *(
+            rows_of(categories.fill_categories(table).select("row_no", "predicted_category"))
+            for table in (stock, relabelled)
+        )
+    )
     inflated = derive(encounters, claim_amount="claim_amount * if(row_no % 2 = 0, 9, 1)")
-    assert_same_rows(*(rows_of(learning.claim_outliers(table, "row_no % 2 = 0").select("row_no", "expected_amount")) for table in (encounters, inflated)))
+    assert_same_rows(
+        *(
+            rows_of(claims.claim_outliers(table, "row_no % 2 = 0").select("row_no", "expected_amount"))
+            for table in (encounters, inflated)
+        )
+    )
 
     def flag_probabilities(held_out_label):
         labels = [("0", "a", "Yes"), ("0", "b", "No"), ("1", "a", held_out_label)]
-        rules = derive(local_table(spark, labels, "file_name string, column_name string, flag string"), **dict.fromkeys(learning.LEARNED_FLAGS, "flag"))
+        rules = derive(
+            local_table(spark, labels, "file_name string, column_name string, flag string"),
+            **dict.fromkeys(flag_model.LEARNED_FLAGS, "flag"),
+        )
         sheets = Sheets.read(files_of(spark, [b"a,b\n$5,x\n", b"a\n$7\n"]))
-        return rows_of(learning.predict_column_flags(sheets, rules, "file_path = '1.csv'").drop("label"))
+        return rows_of(flag_model.predict_column_flags(sheets, rules, "file_path = '1.csv'").drop("label"))
 
     assert_same_rows(flag_probabilities("Yes"), flag_probabilities("No"))

@@ -63,13 +63,17 @@ def test_a_failed_write_leaves_the_old_version_in_force(spark, tmp_path, table):
 
 
 def test_the_catalog_is_saved_in_order_with_its_side_lists(run, folder, table):
-    catalog = sorted(run("build_catalog").collect(), key=lambda row: (row.source_name, row.file_id, row.column_sequence))
+    catalog = sorted(
+        run("build_catalog").collect(), key=lambda row: (row.source_name, row.file_id, row.column_sequence)
+    )
     saved = saved_rules(folder("catalog/inferred"))
     assert list(saved[0]) == list(HEADINGS.values())
     assert [(rule["Column Name"], rule["Is Unique"], rule["Is Primary Key"]) for rule in saved] == [
         (row.column_name, "Yes" if row.is_unique else "No", "") for row in catalog
     ]
-    shared = [(row.column_name, row.source_name, row.file_id, row.column_sequence) for row in catalog if row.similar_columns]
+    shared = [
+        (row.column_name, row.source_name, row.file_id, row.column_sequence) for row in catalog if row.similar_columns
+    ]
     assert_same_rows(rows_of(table("catalog/shared_columns")), shared)
     skipped = dict(rows_of(table("catalog/skipped_files")))
     assert (skipped["root.csv"], skipped["North Rx/unclosed.csv"]) == ("in_root", "unclosed quote")
@@ -83,8 +87,12 @@ def test_a_quick_catalog_sees_only_the_first_records(run):
 
 def test_the_reviewed_catalog_reads_back_unchanged(spark, run, folder, data):
     reviewed = run("review_catalog")
-    assert_same_rows(rows_of(read_catalog(spark, str(folder("catalog/reviewed"))).select(reviewed.columns)), rows_of(reviewed))
-    assert [int(rule["Rule ID"]) for rule in saved_rules(folder("catalog/reviewed"))] == [rule["rule_id"] for rule in data["file_rules"]]
+    assert_same_rows(
+        rows_of(read_catalog(spark, str(folder("catalog/reviewed"))).select(reviewed.columns)), rows_of(reviewed)
+    )
+    assert [
+        int(rule["Rule ID"]) for rule in saved_rules(folder("catalog/reviewed"))
+    ] == [rule["rule_id"] for rule in data["file_rules"]]
 
 
 def test_unreadable_files_are_listed_with_the_reason(run, table):
@@ -113,7 +121,7 @@ def test_every_profiled_file_has_one_report(run, folder):
         [(report["file_path"], report["header"]["scores"]["overall"], len(report["findings"])) for report in reports],
         [(row.file_path, row.overall, row.findings) for row in summary["ok"]],
     )
-    assert reports[0]["header"].keys() >= {"run_time", "total_rows", "missing_columns", "rules"}
+    assert reports[0]["header"].keys() >= {"run_time", "shape", "drift", "rules", "scores"}
     assert reports[0].keys() >= {"checks", "statistics", "outliers", "correlations"}
     failures = [json.loads(line) for line in lines_in(folder("reports/raw") / "failures")]
     assert sorted(failure["file_path"] for failure in failures) == sorted(row.file_path for row in summary["failed"])
@@ -126,7 +134,11 @@ def test_curated_files_hold_the_repaired_records_in_order(run, folder, data, tmp
         if not path.startswith(("/", "..")):
             curated = read_csv((zone / path).read_bytes())
             assert curated.header == raw.header
-            written = [cell and float(cell) if raw.is_numeric(at) else cell for record in curated.records for at, cell in enumerate(record)]
+            written = [
+                cell and float(cell) if raw.is_numeric(at) else cell
+                for record in curated.records
+                for at, cell in enumerate(record)
+            ]
             assert written == [number if text is None else text for *_, text, number in cells[path]]
     assert not list(tmp_path.rglob("escape.csv"))
 
@@ -147,10 +159,14 @@ def test_a_stopped_loop_goes_on_where_it_was(run, data, tmp_path, monkeypatch):
     assert not (tmp_path / "reports/curated").exists()
 
     assert_same_rows(rows_of(run("run_quality_loop")), files.run_quality_loop(data))
-    assert events()[8:] == ["repair started", "repair succeeded", "profile_curated started", "profile_curated succeeded"]
+    assert events()[8:] == [
+        "repair started", "repair succeeded", "profile_curated started", "profile_curated succeeded"
+    ]
 
 
-@pytest.mark.parametrize("job, settled", [("refresh_catalog", {"kept", "retired"}), ("merge_dictionary", {"unchanged"})])
+@pytest.mark.parametrize(
+    "job, settled", [("refresh_catalog", {"kept", "retired"}), ("merge_dictionary", {"unchanged"})]
+)
 def test_merging_the_same_input_again_changes_nothing(run, job, settled):
     first, second = run(job), run(job)
     assert_same_rows(rows_of(second.drop("action")), rows_of(first.drop("action")))
@@ -204,7 +220,9 @@ def test_every_row_is_either_passed_or_quarantined(run, table, data):
     for name in tables.DATASETS:
         stored = table(f"screened/{name}")
         assert stored.columns == [*data.arrow(name).column_names, "reasons", "verdict"]
-        verdicts = [(row["row_no"], "quarantined" if (name, row["row_no"]) in quarantined else "passed") for row in data[name]]
+        verdicts = [
+            (row["row_no"], "quarantined" if (name, row["row_no"]) in quarantined else "passed") for row in data[name]
+        ]
         assert_same_rows(rows_of(stored.select("row_no", "verdict")), verdicts)
 
 
@@ -222,4 +240,6 @@ def test_filling_dates_changes_no_other_column(run, table, data):
     filled = run("fill_missing_dates").select("row_no", "encounter_date")
     stored = table("dated/encounters")
     assert_same_rows(rows_of(stored.select(filled.columns)), rows_of(filled))
-    assert_same_rows(rows_of(stored.drop("encounter_date")), rows_of(data.arrow("encounters").drop_columns("encounter_date")))
+    assert_same_rows(
+        rows_of(stored.drop("encounter_date")), rows_of(data.arrow("encounters").drop_columns("encounter_date"))
+    )

@@ -19,7 +19,9 @@ def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize("job", ["cap_outliers", "normalize_dates", "validate_currency", "file_shapes", "correct_names"])
+@pytest.mark.parametrize(
+    "job", ["cap_outliers", "normalize_dates", "validate_currency", "file_shapes", "correct_names"]
+)
 def test_row_wise_jobs_shuffle_no_rows_and_call_no_python(plan, job):
     assert steps(plan(job), r"(Exchange|\w*Python\w*|\w*Arrow\w*)") == 0
 

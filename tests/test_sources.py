@@ -40,8 +40,13 @@ def test_any_text_survives_the_saved_catalog(spark, tmp_path):
 
 
 def test_a_hand_made_catalog_keeps_its_line_order(spark, tmp_path):
-    write_files(tmp_path, {"rules.csv": b"\xef\xbb\xbfFile Name, Column  Name ,Is Unique\r\nStock,Price,No\r\nStock,Item ID,Yes\r\n"})
-    rules = read_catalog(spark, f"{tmp_path}/rules.csv").select("rule_id", "file_name", "column_name", "is_unique", "is_mandatory")
+    write_files(
+        tmp_path,
+        {"rules.csv": b"\xef\xbb\xbfFile Name, Column  Name ,Is Unique\r\nStock,Price,No\r\nStock,Item ID,Yes\r\n"},
+    )
+    rules = read_catalog(spark, f"{tmp_path}/rules.csv").select(
+        "rule_id", "file_name", "column_name", "is_unique", "is_mandatory"
+    )
     assert_same_rows(rows_of(rules), [(1, "Stock", "Price", "No", None), (2, "Stock", "Item ID", "Yes", None)])
 
 
@@ -70,8 +75,12 @@ def test_a_large_csv_file_is_read_in_splits_and_typed(spark, tmp_path, encoding)
     (tmp_path / "large.csv").write_bytes("\n".join(lines).encode(encoding))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         table = scan_csv(spark, f"{tmp_path}/large.csv")
-    assert table.dtypes[1:] == [("Item ID", "bigint"), ("Name", "string"), ("Age", "double"), ("Active", "boolean"), ("Code", "string")]
-    assert [row[1:] for row in sorted(rows_of(table))] == [(n, f'é, "{n}"', n or None, True, f"{n}d") for n in range(500)]
+    assert table.dtypes[1:] == [
+        ("Item ID", "bigint"), ("Name", "string"), ("Age", "double"), ("Active", "boolean"), ("Code", "string")
+    ]
+    assert [row[1:] for row in sorted(rows_of(table))] == [
+        (n, f'é, "{n}"', n or None, True, f"{n}d") for n in range(500)
+    ]
 
 
 def test_a_large_csv_file_with_a_long_record_is_refused(spark, tmp_path):
@@ -82,21 +91,30 @@ def test_a_large_csv_file_with_a_long_record_is_refused(spark, tmp_path):
 
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert scratch.shared_folder(SimpleNamespace(conf={scratch.SETTING: "hdfs:///work/"}, sparkContext=context)) == "hdfs:///work"
+    assert scratch.shared_folder(
+        SimpleNamespace(conf={scratch.SETTING: "hdfs:///work/"}, sparkContext=context)
+    ) == "hdfs:///work"
     with pytest.raises(ValueError, match=scratch.SETTING):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_the_loop_runs_from_the_command_line_over_plain_folders(spark, tmp_path):
-    stock = "Item ID,Product Name,Quantity,Expiry Date\n1,Zorbatx,5,15-01-2026\n2,Velo,5,junk\n3,,5,\n4,Velo,5,2025-6-1\n5,Other,9,\n"
-    inputs = {"raw/North Rx/Stock.csv": stock.encode(), "sources.xlsx": workbook(REGISTRY), "names.json": b'[{"Drug Name": "Zorbatex"}]'}
+    header = "Item ID,Product Name,Quantity,Expiry Date\n"
+    stock = header + "1,Zorbatx,5,15-01-2026\n2,Velo,5,junk\n3,,5,\n4,Velo,5,2025-6-1\n5,Other,9,\n"
+    inputs = {
+        "raw/North Rx/Stock.csv": stock.encode(),
+        "sources.xlsx": workbook(REGISTRY),
+        "names.json": b'[{"Drug Name": "Zorbatex"}]',
+    }
     write_files(tmp_path, inputs)
     paths = {"raw": "raw", "registry": "sources.xlsx", "dictionary": "names.json", "output": "my output"}
     main(["loop", *(f"--{option}={tmp_path}/{path}" for option, path in paths.items())])
     assert (tmp_path / "my output/curated/files/v000001/North Rx/Stock.csv").read_text() == (
-        "Item ID,Product Name,Quantity,Expiry Date\n1,Zorbatex,5,01/15/2026\n2,Velo,5,junk\n3,,5,\n4,Velo,5,06/01/2025\n5,Other,5,\n"
+        header + "1,Zorbatex,5,01/15/2026\n2,Velo,5,junk\n3,,5,\n4,Velo,5,06/01/2025\n5,Other,5,\n"
     )
-    assert rows_of(read_table(spark, f"{tmp_path}/my output/results/run_quality_loop")) == [("North Rx/Stock.csv", "ok", 5, 1, 9.3, 5, 1, 10.0)]
+    assert rows_of(
+        read_table(spark, f"{tmp_path}/my output/results/run_quality_loop")
+    ) == [("North Rx/Stock.csv", "ok", 5, 1, 9.3, 5, 1, 10.0)]
 
 
 def test_jobs_are_listed_and_run_by_name(spark, cases, tmp_path, capsys):

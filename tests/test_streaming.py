@@ -31,7 +31,9 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(spark, cases, schemas,
 
     def deliver_and_run(*parts):
         for part in parts:
-            pq.write_table(pa.Table.from_pylist(data[feed][part::3], schemas[feed]), tmp_path / f"{feed}.parquet/{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(data[feed][part::3], schemas[feed]), tmp_path / f"{feed}.parquet/{part}.parquet"
+            )
         with settings(spark, {"spark.rxassay.batchBytes": "1"}):
             return JOBS[job](spark, str(tmp_path), str(tmp_path / "output"))
 
