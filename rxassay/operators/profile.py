@@ -1,26 +1,48 @@
 """One profile row per dataset, whether datasets are tables, groups of a table's rows or delivered files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from rxassay.functions.sql import derive, once, project, summarize
 from rxassay.operators.scoring import with_findings, with_scores
 from rxassay.operators.statistics import describe_measures, strong_pairs
+from rxassay.session import concurrently
+from rxassay.sources.scratch import checkpoint
+
+Section = Callable[[], DataFrame]
+
+
+def _per_dataset(name: str, rows: DataFrame) -> DataFrame:
+    item = f"struct({', '.join(column for column in rows.columns if column != 'dataset')})"
+    return checkpoint(summarize(rows, ["dataset"], **{name: f"sort_array(collect_list({item}))"}))
 
 
-def profile(datasets: DataFrame, checks: DataFrame, values: DataFrame, pairs: DataFrame) -> DataFrame:
+def profile(datasets: DataFrame, checks: Section, values: Section, pairs: Section) -> DataFrame:
     """Extend each row of ``datasets`` by its ``checks``, ``measures``, ``correlations``, ``findings`` and scores.
 
-    ``values`` and ``pairs`` are the inputs of ``describe_measures`` and ``strong_pairs``. The arrays have an element
-    per column or pair of columns, so their size does not depend on the number of rows.
+    ``values`` and ``pairs`` give the inputs of ``describe_measures`` and ``strong_pairs``. The sections are computed
+    side by side and stored as arrays with an element per column or pair of columns, whatever the number of rows.
     """
-    sections = {"checks": checks, "measures": describe_measures(values), "correlations": strong_pairs(pairs)}
-    for name, rows in sections.items():
-        item = f"struct({', '.join(column for column in rows.columns if column != 'dataset')})"
-        listed = summarize(rows, ["dataset"], **{name: f"sort_array(collect_list({item}))"})
-        datasets = datasets.join(listed.hint("merge"), "dataset", "left")
-    complete = derive(datasets, **{name: f"coalesce({name}, array())" for name in sections})
+    profiles, *sections = concurrently(
+        datasets.sparkSession,
+        [
+            lambda: checkpoint(datasets),
+            lambda: _per_dataset("checks", checks()),
+            lambda: _per_dataset("measures", describe_measures(values())),
+            lambda: _per_dataset("correlations", strong_pairs(pairs())),
+        ],
+    )
+    for section in sections:
+        profiles = profiles.join(section.hint("merge"), "dataset", "left")
     measured = " AND ".join(f"array_contains(measures.column_name, pair.{side})" for side in ("column1", "column2"))
-    return with_scores(with_findings(derive(complete, correlations=f"filter(correlations, pair -> {measured})")))
+    complete = derive(
+        profiles,
+        checks="coalesce(checks, array())",
+        measures="coalesce(measures, array())",
+        correlations=f"coalesce(filter(correlations, pair -> {measured}), array())",
+    )
+    return with_scores(with_findings(complete))
 
 
 def section_rows(profiles: DataFrame, section: str, key: str = "dataset") -> DataFrame:

@@ -19,6 +19,7 @@ from rxassay.sources.scratch import checkpoint, measured_checkpoint
 
 # A key outside the most frequent 10,000 holds under 0.01% of the rows, and is joined without salt.
 SALTED_KEYS = 10_000
+_ROWS_WORTH_A_TASK = 15_000
 
 
 def tasks_for(frame: DataFrame, rows: int) -> int:
@@ -97,8 +98,12 @@ class Groups:
     def of(cls, frame: DataFrame, *keys: str) -> Self:
         """Store and measure the rows. Keys must not be null."""
         stored, measured = measured_checkpoint(frame, size="count(*)")
-        has_hot_group = tasks_for(frame, measured["size"]) > 1 and not _hot_keys(stored, keys).isEmpty()
-        return cls(stored, keys, measured["size"], has_hot_group)
+        rows = measured["size"]
+        if tasks_for(frame, rows) > 1:
+            return cls(stored, keys, rows, has_hot_group=not _hot_keys(stored, keys).isEmpty())
+        # Spark sizes tasks by their bytes, and would leave the windows over a few narrow rows to one core.
+        tasks = min(frame.sparkSession.sparkContext.defaultParallelism, 1 + rows // _ROWS_WORTH_A_TASK)
+        return cls(stored.repartition(tasks, *map(quoted, keys)), keys, rows, has_hot_group=False)
 
     def with_totals(self, **aggregates: str) -> Self:
         """Give every row its group's aggregates, each a single aggregate call."""

@@ -37,9 +37,9 @@ def profile_tables(tables: Tables, checks: TableChecks | None = None, dataset: s
     """One profile row, with the shape, per table or per value of the ``dataset`` expression."""
     return profile(
         table_shapes(tables, dataset),
-        rule_checks(tables, checks or {}, dataset),
-        measure_values(tables, dataset),
-        _measure_pairs(tables, dataset),
+        lambda: rule_checks(tables, checks or {}, dataset),
+        lambda: measure_values(tables, dataset),
+        lambda: _measure_pairs(tables, dataset),
     )
 
 

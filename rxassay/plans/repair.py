@@ -20,9 +20,12 @@ from rxassay.sources.tables import DATASETS, ROW_NO, data_columns, load, load_al
 
 def _repairs(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, repair.TableRepair]:
     tables = load_datasets(spark, data_dir, [*names, "table_rules", "drug_dictionary"])
-    rules, matcher = tables.pop("table_rules"), NameMatcher(tables.pop("drug_dictionary"))
+    rules, dictionary = tables.pop("table_rules"), tables.pop("drug_dictionary")
     data = data_columns(tables)
-    bounds, unique = concurrently(spark, [lambda: repair.table_fences(data), lambda: table_unique_columns(rules, data)])
+    matcher, bounds, unique = concurrently(
+        spark,
+        [lambda: NameMatcher(dictionary), lambda: repair.table_fences(data), lambda: table_unique_columns(rules, data)],
+    )
     return {
         name: repair.TableRepair(table, ROW_NO, matcher, bounds[name], unique[name]) for name, table in tables.items()
     }

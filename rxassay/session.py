@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,6 +26,16 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@cache
+def skip_low_column_ids(spark: SparkSession) -> None:
+    """Work around a fault of Spark 4.1 that only the first plans in a new JVM can meet.
+
+    When it compares expressions, Spark numbers their lambda variables from 0 and can then mistake a column with the
+    same small id for one of them ("key not found"). One throwaway projection uses those ids up.
+    """
+    spark.range(0).selectExpr(f"struct({', '.join(['0 AS unused'] * 500)})")
+
+
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that short ones don't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

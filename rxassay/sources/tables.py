@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rxassay.session import concurrently
+from rxassay.session import concurrently, skip_low_column_ids
 
 DATASETS = ("patients", "stock_lots", "prescriptions", "till_receipts", "encounters")
 
@@ -23,6 +23,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    skip_low_column_ids(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
