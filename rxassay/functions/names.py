@@ -7,6 +7,8 @@ REORDERED_CEILING = 95
 CONTAINED_SCORE = 90
 CONTAINED_RATIOS = (1.5, 8)
 
+_UNIT_COUNT = "int(length(units) div 4)"
+
 
 def clean_name(name: str) -> str:
     """Lower-case words of letters and digits, one space apart; null if nothing is left."""
@@ -59,16 +61,30 @@ def score_ceiling(length: str, letters: str, other_length: str, other_letters: s
     return f"greatest(100D * {shared} / greatest({length}, {other_length}), if({may_contain}, {CONTAINED_SCORE}D, 0D))"
 
 
+def _by_character(clean: str, parts: str) -> str:
+    """Evaluate ``parts`` on the name's ``units``. At four bytes each, cutting them takes no scan from the start."""
+    return f"transform(array(encode({clean}, 'UTF-32')), units -> {parts})[0]"
+
+
+def _cut(start: str, length: str) -> str:
+    return f"substr(units, 4 * ({start}) + 1, 4 * ({length}))"
+
+
+def opening(clean: str, length: int) -> str:
+    """A name's first characters as a one-element array, encoded like ``substrings`` and ``pieces``."""
+    return _by_character(clean, f"array({_cut('0', str(length))})")
+
+
 def substrings(clean: str, longest: int, shortest: int = 1) -> str:
-    """The distinct substrings in a range of lengths, and any shorter ones at the name's end."""
-    sized = ", ".join(f"substr({clean}, place, {size})" for size in range(shortest, longest + 1))
-    return f"array_distinct(flatten(transform(sequence(1, length({clean})), place -> array({sized}))))"
+    """The substrings in a range of lengths, and any shorter ones at the name's end."""
+    sized = ", ".join(_cut("place", str(size)) for size in range(shortest, longest + 1))
+    return _by_character(clean, f"flatten(transform(sequence(0, {_UNIT_COUNT} - 1), place -> array({sized})))")
 
 
 def pieces(clean: str, count: str) -> str:
     """The name cut into ``count`` pieces of nearly equal length."""
-    start, end = (f"int((piece + {shift}L) * length({clean}) div {count})" for shift in (0, 1))
-    return f"transform(sequence(0, {count} - 1), piece -> substr({clean}, {start} + 1, {end} - {start}))"
+    start, end = (f"int((piece + {shift}L) * {_UNIT_COUNT} div {count})" for shift in (0, 1))
+    return _by_character(clean, f"transform(sequence(0, {count} - 1), piece -> {_cut(start, f'{end} - {start}')})")
 
 
 def deletions(clean: str) -> str:
@@ -85,13 +101,14 @@ def double_deletions(clean: str, window: int) -> str:
 
 
 def one_edit_keys(clean: str) -> str:
-    """Digests of the name with a wildcard over, or between, its characters.
+    """Hashes of what lies left and right of each character of the name, and of each gap between its characters.
 
-    Two different names share a key exactly when they are one edit apart.
+    Two different names share a key when they are one edit apart, and otherwise only if 64-bit hashes collide.
     """
 
-    def wildcards(last_place: str, covered: int) -> str:
-        masked = f"concat(left({clean}, place), '*', substr({clean}, place + {covered + 1}))"
-        return f"transform(sequence(0, {last_place}), place -> unhex(md5({masked})))"
+    def around(skipped: int) -> str:
+        left, right = _cut("0", "place"), _cut(f"place + {skipped}", _UNIT_COUNT)
+        key = f"struct(xxhash64({left}) AS left_part, xxhash64({right}) AS right_part)"
+        return f"transform(sequence(0, {_UNIT_COUNT} - {skipped}), place -> {key})"
 
-    return f"concat({wildcards(f'length({clean}) - 1', 1)}, {wildcards(f'length({clean})', 0)})"
+    return _by_character(clean, f"concat({around(1)}, {around(0)})")

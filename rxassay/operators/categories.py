@@ -11,6 +11,8 @@ from rxassay.sources.tables import ROW_NO
 
 # How much say each kind of clue has.
 NAME_SAY, WORD_SAY, TYPO_SAY = 16, 4, 1
+# A longer run of letters was not typed by hand, so it is a clue only as it stands.
+LONGEST_TYPED_WORD = 100
 
 # Near its maximum only for a clue that was often seen and nearly always with one category. It is a whole number,
 # so that sums of votes do not depend on the order of the rows.
@@ -21,7 +23,8 @@ def _clues(names: DataFrame) -> DataFrame:
     """One row per ``clean`` name and ``clue``: the name, its words, and the words less a letter to survive typos."""
     words = "array_distinct(split(clean, ' '))"
     typos_of_word = f"transform({deletions('word')}, rest -> xxhash64('typo', rest))"
-    typos = f"array_distinct(flatten(transform({words}, word -> {typos_of_word})))"
+    typable = f"filter({words}, word -> length(word) <= {LONGEST_TYPED_WORD})"
+    typos = f"array_distinct(flatten(transform({typable}, word -> {typos_of_word})))"
     clues = f"""concat(
         array(struct(xxhash64('name', clean) AS clue, {NAME_SAY} AS say)),
         transform({words}, word -> struct(xxhash64('word', word) AS clue, {WORD_SAY} AS say)),

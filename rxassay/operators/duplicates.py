@@ -8,6 +8,7 @@ from rxassay.functions.text import fold
 from rxassay.functions.types import is_missing
 from rxassay.operators.graphs import clusters
 from rxassay.operators.matching import NameMatcher
+from rxassay.operators.skew import over_all_cores
 from rxassay.sources.scratch import checkpoint
 from rxassay.sources.tables import ROW_NO
 
@@ -52,9 +53,11 @@ def name_variant_clusters(names: DataFrame, matcher: NameMatcher) -> DataFrame:
     spellings = derive(summarize(names, ["name"], row_count="count(*)"), clean_name=clean_value("name"))
     cleaned = summarize(spellings, ["clean_name"], row_count="sum(row_count)", name="min(name)")
     usable = checkpoint(cleaned).where("clean_name IS NOT NULL")
-    unknown = checkpoint(usable.join(matcher.close_matches(usable), "name", "anti").drop("name"))
-    shared_keys = project(unknown, node="clean_name", key=f"explode({one_edit_keys('clean_name')})")
-    chains = clusters(unknown, "clean_name", shared_keys).with_totals(
+    unmatched = usable.join(matcher.close_matches(usable), "name", "anti").drop("name")
+    # A name has two keys per character, so a digest stands in for it on each of them.
+    unknown = checkpoint(over_all_cores(derive(unmatched, digest="unhex(md5(clean_name))"), "digest"))
+    shared_keys = project(unknown, node="digest", key=f"explode({one_edit_keys('clean_name')})")
+    chains = clusters(unknown, "digest", shared_keys).with_totals(
         proposed_name="min_by(clean_name, struct(-row_count, clean_name))", cluster_size="count(*)"
     )
     return project(chains.frame, "clean_name", "row_count", "proposed_name", "cluster_size")

@@ -18,6 +18,7 @@ from rxassay.functions.names import (
     double_deletions,
     letter_bits,
     name_score,
+    opening,
     pieces,
     score_ceiling,
     sorted_words,
@@ -25,7 +26,7 @@ from rxassay.functions.names import (
 )
 from rxassay.functions.sql import derive, literal, once, project, quoted, summarize
 from rxassay.operators.cells import union_all
-from rxassay.operators.skew import Lookup, first_per_key
+from rxassay.operators.skew import Lookup, first_per_key, over_all_cores
 from rxassay.sources.scratch import checkpoint
 
 MATCH_THRESHOLD = 80
@@ -51,10 +52,8 @@ def _cleaned(names: DataFrame) -> DataFrame:
 
 
 def _described(cleaned: DataFrame) -> DataFrame:
-    """Add what matching needs to know of a name, in tasks sized for that work and not for the names' few bytes."""
-    spark = cleaned.sparkSession
-    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    shared = derive(cleaned, words=sorted_words("clean")).repartition(tasks, "words")
+    """Add what matching needs to know of a name."""
+    shared = over_all_cores(derive(cleaned, words=sorted_words("clean")), "words")
     return derive(shared, size="length(clean)", letters=letter_bits("clean"))
 
 
@@ -91,15 +90,14 @@ class NameMatcher:
         self._index = Lookup(keys, "key")
 
     def _offered_keys(self) -> str:
-        inside = _of_both_orders(lambda text: substrings(text, _LONGEST_PIECE))
-        opening = f"array(left(clean, {_LONGEST_PIECE}))"
-        return f"concat({_hashed('piece', inside)}, {_hashed('opening', opening)})"
+        inside = _of_both_orders(lambda text: _hashed("piece", substrings(text, _LONGEST_PIECE)))
+        return f"array_union({inside}, {_hashed('opening', opening('clean', _LONGEST_PIECE))})"
 
     def _wanted_keys(self) -> str:
         """Keys that every entry scoring at least ``reach`` offers one of."""
         edits = "floor(size * (100 - reach) / greatest(reach, 50))"
-        cut = _of_both_orders(lambda text: pieces(text, f"int(least({edits} + 1, size))"))
-        return f"array_union({_hashed('piece', cut)}, {_hashed('opening', substrings('clean', _LONGEST_PIECE))})"
+        cut = _of_both_orders(lambda text: _hashed("piece", pieces(text, f"int(least({edits} + 1, size))")))
+        return f"array_union({cut}, {_hashed('opening', substrings('clean', _LONGEST_PIECE))})"
 
     def _search(self, names: DataFrame, floor: str) -> DataFrame:
         """Each name's best candidate. It is the best of the whole dictionary if its score attains ``floor``.
@@ -156,9 +154,9 @@ class QuickNameMatcher(NameMatcher):
 
     def _keys(self, as_container: str, as_contained: str) -> str:
         inside = _hashed(as_container, substrings("clean", self._OPENING, shortest=_LONGEST_PIECE))
-        opening = _hashed(as_contained, f"array(left(clean, {self._OPENING}))")
+        start = _hashed(as_contained, opening("clean", self._OPENING))
         ending = _hashed("ending", f"array(right(clean, {self._ENDING}))")
-        return f"array_distinct(concat({_of_both_orders(self._near)}, {inside}, {opening}, {ending}))"
+        return f"array_distinct(concat({_of_both_orders(self._near)}, {inside}, {start}, {ending}))"
 
     def _offered_keys(self) -> str:
         return self._keys("in entry", "in name")

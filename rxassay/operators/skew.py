@@ -27,6 +27,13 @@ def tasks_for(frame: DataFrame, rows: int) -> int:
     return max(1, math.ceil(rows / TASK_ROWS.of(frame.sparkSession)))
 
 
+def over_all_cores(frame: DataFrame, key: str) -> DataFrame:
+    """Share out rows that each take much work. Spark would size their tasks by their few bytes."""
+    spark = frame.sparkSession
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return frame.repartition(tasks, key)
+
+
 def _listed(columns: Sequence[str]) -> str:
     return ", ".join(map(quoted, columns))
 
