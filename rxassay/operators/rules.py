@@ -65,7 +65,10 @@ def per_check(flagged: DataFrame, *kept: str) -> DataFrame:
 
 
 def rule_lists(rules: DataFrame) -> DataFrame:
-    """Per dataset, the distinct ``expected_columns`` and ``RULE_LISTS`` that its report shows, in rule order."""
+    """Per dataset, the ``expected_columns`` and ``RULE_LISTS`` that its report shows, in rule order.
+
+    Repeated rules are merged first, so a list is as long as the dataset is wide, however many rules it has.
+    """
     lists = {name: in_order(f"if({flag}, column_name, NULL)", "rule_id") for name, flag in _LISTED_FLAGS.items()}
     return summarize(column_rules(rules), ["dataset"], expected_columns=in_order("column_name", "rule_id"), **lists)
 

@@ -93,6 +93,11 @@ def flag_money_and_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return _column_flags(spark, data_dir, "is_currency", "is_measurement")
 
 
+def flag_file_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest primary and foreign keys for every file, the two flags that the catalog leaves to the stewards."""
+    return file_catalog.key_flags(_all_sheets(spark, data_dir).stored())
+
+
 def tag_money_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the amounts and quantities in each file column, those written in words included.
 

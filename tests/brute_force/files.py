@@ -171,6 +171,16 @@ def flag_money_and_units(data):
     return [(*key, *v.content_flags(sheet.cells[at])[3:]) for key, sheet, at in _every_column(data)]
 
 
+def flag_file_keys(data):
+    for path, sheet in readable(data, ".csv", ".xlsx").items():
+        places = range(len(sheet.header))
+        sets = [set(sheet.typed[at] if sheet.is_numeric(at) else sheet.cells[at]) - {None} for at in places]
+        holders = Counter(value for values in sets for value in values)
+        for at in places:
+            shared = sum(holders[value] > 1 for value in sets[at])
+            yield path, at + 1, sheet.header[at], all(sheet.flags(at)[:2]), shared, shared > 0
+
+
 def sampled_catalog_errors(data):
     for (path, sequence, name), sheet, at in _every_column(data):
         if len(sheet.records) > 100:

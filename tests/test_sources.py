@@ -1,10 +1,15 @@
 """Reading folders, hand-made files and large CSV files, and the command line on top of them."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+import rxassay
 from rxassay.cli import main
 from rxassay.jobs import JOBS
 from rxassay.sources import scratch
@@ -98,7 +103,7 @@ def test_a_cluster_must_name_a_shared_checkpoint_folder():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_the_loop_runs_from_the_command_line_over_plain_folders(spark, tmp_path):
+def test_the_loop_runs_over_plain_folders_as_the_first_job_of_a_new_process(spark, tmp_path):
     header = "Item ID,Product Name,Quantity,Expiry Date\n"
     stock = header + "1,Zorbatx,5,15-01-2026\n2,Velo,5,junk\n3,,5,\n4,Velo,5,2025-6-1\n5,Other,9,\n"
     inputs = {
@@ -108,7 +113,13 @@ def test_the_loop_runs_from_the_command_line_over_plain_folders(spark, tmp_path)
     }
     write_files(tmp_path, inputs)
     paths = {"raw": "raw", "registry": "sources.xlsx", "dictionary": "names.json", "output": "my output"}
-    main(["loop", *(f"--{option}={tmp_path}/{path}" for option, path in paths.items())])
+    # Only this process can import the package, so the test also shows that workers need no copy of it.
+    program = f"import sys; sys.path.append({str(Path(rxassay.__file__).parents[1])!r}); import rxassay.__main__"
+    arguments = [f"--{option}={path}" for option, path in paths.items()]
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run(
+        [sys.executable, "-c", program, "loop", *arguments], cwd=tmp_path, env=environment, check=True, timeout=900
+    )
     assert (tmp_path / "my output/curated/files/v000001/North Rx/Stock.csv").read_text() == (
         header + "1,Zorbatex,5,01/15/2026\n2,Velo,5,junk\n3,,5,\n4,Velo,5,06/01/2025\n5,Other,5,\n"
     )
