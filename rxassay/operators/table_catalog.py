@@ -94,11 +94,11 @@ def catalog_tables(tables: Tables, order_by: str) -> DataFrame:
         columns.join(evidence, list(COLUMN), "left").fillna(0, list(_KEY_COUNTS)),
         *COLUMN,
         "column_sequence",
-        "if(is_date, 'date', data_type) AS data_type",
-        f"{one_of('data_type', NUMERIC_TYPES)} AS is_numeric",
-        *(f"{test} AS {flag}" for flag, test in _KEY_FLAGS.items()),
-        f"{_is_a_counter(tables, order_by)} AS is_auto_gen",
-        *(f"coalesce({flag}, false) AS {flag}" for flag in tests),
+        data_type="if(is_date, 'date', data_type)",
+        is_numeric=one_of("data_type", NUMERIC_TYPES),
+        **_KEY_FLAGS,
+        is_auto_gen=_is_a_counter(tables, order_by),
+        **{flag: f"coalesce({flag}, false)" for flag in tests},
     )
 
 

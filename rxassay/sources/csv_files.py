@@ -7,8 +7,9 @@ patterns instead. All of it runs in the JVM.
 from pyspark.sql import DataFrame
 
 from rxassay.functions.paths import IS_CSV
-from rxassay.functions.sql import literal, matches, matches_whole
+from rxassay.functions.sql import derive, literal, matches, matches_whole, project, record
 from rxassay.functions.text import nullify
+from rxassay.session import skip_low_column_ids
 
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
@@ -22,6 +23,11 @@ _TEXT = """CASE
     WHEN startswith(file_bytes, X'EFBBBF') THEN string(substr(file_bytes, 4))
     ELSE string(file_bytes)
 END"""
+_ERROR = f"""CASE
+    WHEN header IS NULL THEN 'no header'
+    WHEN NOT {matches_whole('element_at(lines, -1)', _RECORD)} THEN 'unclosed quote'
+    WHEN exists(records, record -> size(record) > size(header)) THEN 'record longer than the header'
+END"""
 
 
 def _fields(line: str) -> str:
@@ -39,30 +45,25 @@ def decode_csv(files: DataFrame) -> DataFrame:
     padded and the spellings of a missing value become nulls. A file that cannot be read has an ``error`` and
     neither ``header`` nor ``records``.
     """
+    skip_low_column_ids(files.sparkSession)
     known = ("file_path", "modified_at", "byte_count", "encoding")
-    error = f"""CASE
-        WHEN header IS NULL THEN 'no header'
-        WHEN NOT {matches_whole('element_at(lines, -1)', _RECORD)} THEN 'unclosed quote'
-        WHEN exists(records, record -> size(record) > size(header)) THEN 'record longer than the header'
-    END"""
+    lines = project(
+        derive(files.where(IS_CSV), is_utf8="is_valid_utf8(string(file_bytes))"),
+        "file_path",
+        "modified_at",
+        byte_count="bigint(length(file_bytes))",
+        encoding="if(is_utf8, 'utf-8', 'latin-1')",
+        lines=f"array_remove(regexp_extract_all({_TEXT}, {literal(_NEXT_LINE)}), '')",
+    )
+    headed = derive(lines, header=_fields("get(lines, 0)"))
     padded = f"zip_with(header, {_fields('line')}, (name, cell) -> {nullify('cell')})"
-    decoded = "struct(error, if(error IS NULL, header, NULL) AS header, if(error IS NULL, records, NULL) AS records)"
-    return (
-        files.where(IS_CSV)
-        .selectExpr("*", "is_valid_utf8(string(file_bytes)) AS is_utf8")
-        .selectExpr(
-            "file_path",
-            "modified_at",
-            "bigint(length(file_bytes)) AS byte_count",
-            "if(is_utf8, 'utf-8', 'latin-1') AS encoding",
-            f"array_remove(regexp_extract_all({_TEXT}, {literal(_NEXT_LINE)}), '') AS lines",
-        )
-        .selectExpr("*", f"{_fields('get(lines, 0)')} AS header")
-        .selectExpr("*", f"transform(slice(lines, 2, size(lines)), line -> {padded}) AS records")
-        .selectExpr(*known, "header", "records", f"{error} AS error")
-        # A generator keeps later filters from being pushed below the decoding, which would repeat it.
-        .selectExpr(*known, f"inline(array({decoded}))")
+    cut = derive(headed, records=f"transform(slice(lines, 2, size(lines)), line -> {padded})")
+    outcome = record(
+        error="error", header="if(error IS NULL, header, NULL)", records="if(error IS NULL, records, NULL)"
     )
+    # A generator keeps later filters from being pushed below the decoding, which would repeat it.
+    decoded = project(derive(cut, error=_ERROR), *known, f"inline(array({outcome}))")
+    return derive(decoded, native_dates="cast(NULL AS array<int>)")
 
 
 def csv_line(fields: str) -> str:

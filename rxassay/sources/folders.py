@@ -7,12 +7,14 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from rxassay.functions.sql import literal, matches, project
+from rxassay.functions.sql import matches, project
+from rxassay.sources.outputs import qualified
 
 MANIFEST = "_manifest"
 _MANIFEST_DDL = "file_path string, location string"
@@ -27,21 +29,20 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
 
     As in any Spark source, empty files and names that start with ``_`` or ``.`` are not listed.
     """
-    location = spark._jvm.org.apache.hadoop.fs.Path(root)
-    prefix = location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     return project(
         files,
-        file_path=f"substr(path, {len(prefix.rstrip('/')) + 2})",
+        file_path=f"substr(path, {len(qualified(spark, root)) + 2})",
         modified_at="cast(modificationTime AS timestamp_ntz)",
         file_bytes="content",
     )
 
 
 def _open(root: str) -> tuple[fs.FileSystem, str]:
-    if root.startswith("file:") or "://" not in root:
+    """The file system of a qualified path, and the path within it."""
+    if root.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:/*", "/", root)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root), safe="/:@"))
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,11 +70,12 @@ def write_folder(lines: DataFrame, root: str) -> None:
     digest as its location; the manifest maps every path to its location.
     """
     too_long = "exists(split(file_path, '/'), name -> octet_length(name) > 255)"
-    substitute = f"concat({literal('unsafe-paths/')}, sha2(file_path, 256), '.csv')"
+    substitute = "concat('unsafe-paths/', sha2(file_path, 256), '.csv')"
     location = f"if({matches('file_path', _UNSAFE_PATH)} OR {too_long}, {substitute}, file_path)"
     ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
     encoded = project(ordered, "file_path", location=location, line=r"binary(concat(line, '\n'))")
-    encoded.mapInArrow(partial(_write_files, root), _MANIFEST_DDL).write.parquet(f"{root}/{MANIFEST}")
+    manifest = encoded.mapInArrow(partial(_write_files, qualified(lines.sparkSession, root)), _MANIFEST_DDL)
+    manifest.write.parquet(f"{root}/{MANIFEST}")
 
 
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,5 +97,5 @@ def read_written_folder(spark: SparkSession, root: str, files_per_task: int = 10
     manifest = spark.read.schema(_MANIFEST_DDL).parquet(f"{root}/{MANIFEST}")
     tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // files_per_task)
     entries = manifest.repartition(tasks, "file_path")
-    files = entries.mapInArrow(partial(_read_files, root), "file_path string, file_bytes binary")
+    files = entries.mapInArrow(partial(_read_files, qualified(spark, root)), "file_path string, file_bytes binary")
     return project(files, "file_path", "localtimestamp() AS modified_at", "file_bytes")

@@ -22,6 +22,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as Spark's own readers and writers would understand it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, on any file system that Spark can read."""
     system, location = _locate(spark, pattern)

@@ -14,7 +14,6 @@ from rxassay.functions.numbers import finite
 from rxassay.functions.sql import derive, one_of, project, record
 from rxassay.functions.text import squeeze
 from rxassay.functions.types import NUMERIC_TYPES, inferred_type
-from rxassay.session import skip_low_column_ids
 from rxassay.settings import TASK_ROWS
 from rxassay.sources.csv_files import decode_csv
 from rxassay.sources.scratch import checkpoint, measured_checkpoint
@@ -47,9 +46,8 @@ _FILE = ("file_path", "modified_at", "error")
 
 def decode_files(files: DataFrame, workbooks: bool = False) -> DataFrame:
     """The ``error``, ``header`` and ``records`` of each CSV file, and of each workbook too if asked."""
-    skip_low_column_ids(files.sparkSession)
     files = spread(files, "file_path")
-    decoded = derive(decode_csv(files), native_dates="cast(NULL AS array<int>)")
+    decoded = decode_csv(files)
     return decoded.unionByName(decode_workbooks(files), allowMissingColumns=True) if workbooks else decoded
 
 
