@@ -1,50 +1,77 @@
-"""Python helpers that run inside tasks: a tolerant element tree for stored pages, and link resolution."""
+"""Python helpers that run inside tasks: a tolerant reader for stored pages, and link resolution."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 from xml.etree.ElementTree import Element, TreeBuilder
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# A comment, a tag (slash, name and attributes) or any other declaration. Each may be cut off by the page's end.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Elements whose content is not markup, and where it ends.
+_RAW_ENDS = {
+    tag: re.compile(rf"(?=</{tag}[\s/>])|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "title", "textarea", "iframe")
+}
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Scheme, authority, path, query and fragment, with their delimiters (RFC 3986, appendix B).
 _URL = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
 
 
-class _PageReader(HTMLParser):
-    """An end tag closes whatever is still open inside its element; a stray one is ignored."""
+def _decoded(text: str) -> str:
+    """Decode character references. Eight digits are already out of range, and thousands would be an error."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
-    def __init__(self):
-        super().__init__()
-        self.tree, self.open_tags = TreeBuilder(), []
 
-    def handle_starttag(self, tag, attrs):
-        self.tree.start(tag, {name: value or "" for name, value in reversed(attrs)})
-        self.open_tags.append(tag)
-        if tag in VOID_TAGS:
-            self.handle_endtag(tag)
+def tokens(html: str) -> Iterator[tuple[str, str, str]]:
+    """A page as ``("start", tag, attribute text)``, ``("end", tag, "")`` and ``("text", "", decoded text)``.
 
-    def handle_endtag(self, tag):
-        if tag in reversed(self.open_tags):
-            while self.tree.end(self.open_tags.pop()).tag != tag:
-                pass
+    Comments, declarations and the content of scripts and the like are skipped. No input is an error, so whatever
+    follows damaged markup is still read.
+    """
+    at = 0
+    while found := _MARKUP.search(html, at):
+        if found.start() > at:
+            yield "text", "", _decoded(html[at : found.start()])
+        slash, name, rest = found.groups("")
+        at, tag = found.end(), name.lower()
+        if tag and not slash:
+            yield "start", tag, rest
+        if slash or tag in VOID_TAGS or rest == "/" or rest.endswith((" /", '"/', "'/")):
+            yield "end", tag, ""
+        elif tag in _RAW_ENDS:
+            at = _RAW_ENDS[tag].search(html, at).end()
+    if at < len(html):
+        yield "text", "", _decoded(html[at:])
 
-    def handle_data(self, data):
-        if self.open_tags[-1] not in ("script", "style"):
-            self.tree.data(data)
+
+def attributes(text: str) -> dict[str, str]:
+    """The attributes of a start tag. Of two with one name, the first counts."""
+    return {name.lower(): _decoded("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}
 
 
 def parse_page(html: str) -> Element:
-    reader = _PageReader()
-    reader.handle_starttag("#page", [])
-    try:
-        reader.feed(html)
-        reader.close()
-    except (AssertionError, ValueError):
-        # The standard parser gives up on a few malformed declarations; the page then ends there.
-        pass
-    reader.handle_endtag("#page")
-    return reader.tree.close()
+    """The page as a tree. An end tag closes whatever is still open inside its element; a stray one is ignored."""
+    tree, open_tags, open_counts = TreeBuilder(), [], Counter()
+    for kind, tag, content in (("start", "#page", ""), *tokens(html), ("end", "#page", "")):
+        if kind == "text":
+            tree.data(content)
+        elif kind == "start":
+            tree.start(tag, attributes(content))
+            open_tags.append(tag)
+            open_counts[tag] += 1
+        elif still_open := open_counts[tag]:
+            while open_counts[tag] == still_open:
+                open_counts[tree.end(open_tags.pop()).tag] -= 1
+    return tree.close()
 
 
 def select(root: Element | None, tag: str, css_class: str | None = None, exact: bool = False) -> Iterator[Element]:

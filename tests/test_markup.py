@@ -37,3 +37,9 @@ def test_thousands_of_unclosed_items_are_all_read():
 )
 def test_damage_after_a_heading_does_not_lose_it(damage):
     assert text_of(first(parse_page(f"</p><H1>a<br/>b <i>c</H1>{damage}"), "h1")) == "ab c"
+
+
+@pytest.mark.parametrize("damage", ["<![foo[ x ]]>", "<!>", "</ 1>", "<?odd>", "&#" + "9" * 5000 + ";"], ids=len)
+def test_a_heading_and_links_after_damage_are_found(damage):
+    page = parse_page(f"{damage}<h1>X</h1><a href=/a/>a</a><A HREF='b&amp;c' href=ignored>b</a>")
+    assert (text_of(first(page, "h1")), hrefs(page)) == ("X", ["/a/", "b&c"])
