@@ -51,6 +51,11 @@ def once(expression: str) -> str:
     return f"explode(array({expression}))"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """The body, in which ``name`` stands for a value that is computed once."""
+    return f"aggregate(array(), {value}, (bound, unused) -> bound, {name} -> {body})"
+
+
 def project(frame: DataFrame, /, *kept: str, **named: str) -> DataFrame:
     """Select some expressions as they are, and others under a name."""
     return frame.selectExpr(*kept, *(f"{sql} AS {quoted(name)}" for name, sql in named.items()))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from rxassay.functions.sql import derive, one_of, project, summarize
 from rxassay.operators.skew import Groups, Lookup, ordered_slices, tasks_for
-from rxassay.sources.scratch import measured_checkpoint, measured_table
+from rxassay.sources.scratch import WorkTables, measured_checkpoint, measured_table
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,16 +41,17 @@ def _is_settled(edges: DataFrame) -> bool:
     return claims.distinct().groupBy("member").count().where("count > 1").isEmpty()
 
 
-def _roots(edges: DataFrame, edge_count: int) -> DataFrame:
-    """Alternate contraction within tasks with the large-star step of Kiveris et al. (SoCC 2014).
+def component_roots(edges: DataFrame, edge_count: int) -> DataFrame:
+    """For edges between ``node`` and ``parent``, each node but the lowest of a component with that one as ``parent``.
 
-    The first pass scatters edges evenly. After it a node has at most one parent per task, so no node is hot.
+    It alternates contraction within tasks with the large-star step of Kiveris et al. (SoCC 2014). The first pass
+    scatters edges evenly. After it a node has at most one parent per task, so no node is hot.
     """
-    scatter_by = ["node", "parent"]
+    rounds, scatter_by = WorkTables(edges.sparkSession), ["node", "parent"]
     while True:
         tasks = tasks_for(edges, edge_count)
-        contracted = edges.repartition(tasks, *scatter_by).mapInArrow(_contract, edges.schema)
-        edges, measured = measured_table(contracted, size="count(*)")
+        parts = edges.repartition(tasks, *scatter_by) if tasks > 1 else edges.repartition(1)
+        edges, measured = rounds.next_round(parts.mapInArrow(_contract, edges.schema), size="count(*)")
         if tasks == 1:
             return edges
         if _is_settled(edges):
@@ -67,7 +68,7 @@ def clusters(nodes: DataFrame, node: str, shared_keys: DataFrame) -> Groups:
     holders of a key are linked to its lowest holder and not to each other, so a popular key adds no pairs.
     """
     holders = Groups.of(shared_keys.where("key IS NOT NULL"), "key").with_totals(parent="min(node)")
-    roots = _roots(project(holders.frame.where("node != parent"), "node", "parent"), holders.rows)
+    roots = component_roots(project(holders.frame.where("node != parent"), "node", "parent"), holders.rows)
     labelled = nodes.join(roots.withColumnRenamed("node", node), node, "left")
     return Groups.of(derive(labelled, cluster=f"coalesce(parent, {node})").drop("parent"), "cluster")
 

@@ -5,7 +5,8 @@ safe. Both routes give the same rows.
 """
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -17,8 +18,8 @@ from rxassay.functions.sql import derive, literal, project, quoted, summarize
 from rxassay.settings import BROADCAST_BYTES, TASK_ROWS
 from rxassay.sources.scratch import checkpoint, measured_checkpoint
 
-# A key outside the most frequent 10,000 holds under 0.01% of the rows, and is joined without salt.
-SALTED_KEYS = 10_000
+# However many keys are hot, they are broadcast as at most this many hash slots.
+_SALT_SLOTS = 1 << 20
 _ROWS_WORTH_A_TASK = 15_000
 
 
@@ -50,6 +51,37 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize(project(rows, _hash=f"xxhash64({_listed(keys)})"), ["_hash"], _tasks=tasks).where("_tasks > 1")
 
 
+def _hashable_parts(schema: T.StructType, parent: str = "") -> Iterator[str]:
+    for field in schema:
+        name = parent + quoted(field.name)
+        if not re.search(r"\b(map<|variant\b)", field.dataType.simpleString()):
+            yield name
+        elif isinstance(field.dataType, T.StructType):
+            yield from _hashable_parts(field.dataType, f"{name}.")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner``, ``left``, ``semi`` or ``anti`` shuffle join in which keys of ``rows`` may be hot.
+
+    The rows of each hot key are scattered over as many tasks as they need, and its entries are copied to all of those.
+    """
+    hot_slots = project(_hot_keys(rows, keys), "_tasks", _slot=f"pmod(_hash, {_SALT_SLOTS})")
+    hot, measured = measured_checkpoint(hot_slots, keys="count(*)")
+    if not measured["keys"]:
+        return rows.join(table.hint("merge"), list(keys), how)
+    tasks = F.broadcast(summarize(hot, ["_slot"], _tasks="max(_tasks)"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = derive(side, _slot=f"pmod(xxhash64({_listed(keys)}), {_SALT_SLOTS})").join(tasks, "_slot", "left")
+        return derive(marked, _salt=salt).drop("_slot", "_tasks")
+
+    # The salt comes from the row's content, so a retried task sends each row to the same place again.
+    content = ", ".join(_hashable_parts(rows.schema))
+    left = salted(rows, f"if(_tasks IS NULL, 0, int(pmod(xxhash64({content}), _tasks)))")
+    right = salted(table, "explode(sequence(0, coalesce(_tasks, 1) - 1))")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """A table to join many rows to: broadcast if its measured size allows, else shuffled with hot keys salted."""
 
@@ -62,22 +94,7 @@ class Lookup:
         """An ``inner``, ``left``, ``semi`` or ``anti`` join with ``rows`` on the left."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return self._salted_join(rows, how)
-
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        """Scatter the rows of each hot key over as many tasks as they need, and copy its entries to all of those."""
-        hottest = _hot_keys(rows, self.keys).orderBy(F.desc("_tasks"), "_hash").limit(SALTED_KEYS)
-        hot = F.broadcast(checkpoint(hottest))
-
-        def salted(side: DataFrame, salt: str) -> DataFrame:
-            marked = derive(side, _hash=f"xxhash64({_listed(self.keys)})").join(hot, "_hash", "left")
-            return derive(marked, _salt=salt).drop("_hash", "_tasks")
-
-        # The salt comes from the row's content, so a retried task sends each row to the same place again.
-        content = _listed([field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)])
-        left = salted(rows, f"if(_tasks IS NULL, 0, int(pmod(xxhash64({content}), _tasks)))")
-        right = salted(self.table, "explode(sequence(0, coalesce(_tasks, 1) - 1))")
-        return left.join(right.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table, self.keys, how)
 
 
 def ordered_slices(frame: DataFrame, order: Sequence[str], slices: int) -> DataFrame:

@@ -10,33 +10,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rxassay.sources.scratch import new_folder
+from rxassay.sources.scratch import locate, new_folder
 from rxassay.sources.tables import local_table
 
 MARKER = "_PUBLISHED"
 _VERSION = "v" + "[0-9]" * 6
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as Spark's own readers and writers would understand it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString().rstrip("/")
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, on any file system that Spark can read."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create one small file. It is an error if it exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,12 @@ from pyspark.sql import functions as F
 SETTING = "spark.checkpoint.dir"
 
 
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that system's methods take it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="rxassay-")
@@ -20,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {SETTING} to a folder that every executor can reach")
     return _single_machine_folder()
 
@@ -48,13 +55,52 @@ def measured_checkpoint(frame: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return checkpoint(watched), observation.get
 
 
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stored_table(frame: DataFrame) -> DataFrame:
+    """As ``checkpoint``, but stored as Parquet: smaller, and each reader takes only the columns that it needs."""
+    return _written(frame, new_folder(frame.sparkSession, "table"))
+
+
 def measured_table(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """As ``measured_checkpoint``, but stored as Parquet.
+    """A ``stored_table``, and whole-table aggregates taken in the same pass."""
+    watched, observation = _observed(frame, aggregates)
+    return stored_table(watched), observation.get
+
+
+class WorkTables:
+    """Stored tables that only one calculation reads, and that it deletes when it is done with them.
 
-    Loops use this one: a checkpoint inherits its plan's size estimate, which repeated joins inflate without bound.
+    Loops use these: a checkpoint inherits its plan's size estimate, which repeated joins inflate without bound.
     """
-    spark = frame.sparkSession
-    watched, observation = _observed(frame, aggregates)
-    path = new_folder(spark, "table")
-    watched.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path), observation.get
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._delete_all_but(0)
+
+    def _delete_all_but(self, newest: int) -> None:
+        while len(self._made) > newest:
+            system, location = locate(self._spark, self._made.pop(0))
+            system.delete(location, True)
+
+    def stored(self, frame: DataFrame) -> DataFrame:
+        self._made.append(new_folder(self._spark, "work"))
+        return _written(frame, self._made[-1])
+
+    def measured(self, frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+        watched, observation = _observed(frame, aggregates)
+        return self.stored(watched), observation.get
+
+    def next_round(self, frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+        """Store and measure a loop's new state, and delete the states before it."""
+        state = self.measured(frame, **aggregates)
+        self._delete_all_but(1)
+        return state
