@@ -5,8 +5,9 @@ last return the columns that they were given, extra ones included. No rows in me
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxassay.functions.sql import derive
+from rxassay.functions.sql import derive, once
 from rxassay.llm.decontamination import drop_contaminated
 from rxassay.llm.jobs import HELD_OUT, MIX_BUDGET, MIX_EPOCHS, MIX_WEIGHTS
 from rxassay.llm.languages import fit_language_model, keep_identified
@@ -29,8 +30,8 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out chunks of lines seen earlier, update ``n_chars``, and drop the documents that this leaves empty."""
-    shortened = remove_repeated_chunks(packed(docs, doc_id="doc_id", text="text"))
-    kept = derive(shortened, text="explode(array(text))").where("removed_chunks = 0 OR text != ''")
+    texts = packed(docs, doc_id="doc_id", text="text").withColumn("row", F.col("row").withField("text", F.lit("")))
+    kept = derive(remove_repeated_chunks(texts), text=once("text")).where("removed_chunks = 0 OR text != ''")
     return unpacked(kept, text="text", n_chars="if(removed_chunks = 0, row.n_chars, length(text))")
 
 
