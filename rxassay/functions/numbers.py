@@ -1,6 +1,6 @@
 """Strict number parsing, rendering and the rounding used in reports."""
 
-from rxassay.functions.sql import literal, matches_whole
+from rxassay.functions.sql import let, literal, matches_whole, record
 
 INTEGER = r" *[+-]?[0-9]+ *"
 DECIMAL = r" *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)? *"
@@ -29,17 +29,58 @@ def to_number(text: str) -> str:
     return f"if({is_decimal(text)}, {finite(f'try_cast({text} AS double)')}, NULL)"
 
 
+def _digits(text: str) -> str:
+    return f"regexp_replace({text}, '[eE].*|[^0-9]', '')"
+
+
+def unheld_digits(text: str) -> str:
+    """The significant digits of a decimal text if they are more than a double tells apart, else the empty text."""
+    significant = f"btrim({_digits(text)}, '0')"
+    return f"if(octet_length({text}) > 15 AND length({significant}) > 15, {significant}, '')"
+
+
+def _written_out(text: str, most_zeros: str) -> str:
+    """A decimal text's ``sign``, ``whole`` and ``fraction`` digits, or null if that would take too many zeros."""
+    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE]([+-]?[0-9]+)', 1) AS double), 0)"
+    point = f"if(btrim(digits, '0') = '', 0, length(regexp_extract({text}, '^ *[+-]?([0-9]*)', 1)) + {exponent})"
+    padded = "concat(repeat('0', int(-point)), digits, repeat('0', int(point) - length(digits)))"
+    parts = record(
+        sign=f"CASE WHEN btrim(digits, '0') = '' THEN 0 WHEN startswith(ltrim({text}), '-') THEN -1 ELSE 1 END",
+        whole=f"trim(LEADING '0' FROM left({padded}, int(point)))",
+        fraction=f"trim(TRAILING '0' FROM substr({padded}, greatest(int(point), 0) + 1))",
+    )
+    return let("digits", _digits(text), let("point", point, f"if(abs(point) <= {most_zeros}, {parts}, NULL)"))
+
+
+def _plus_one(digits: str) -> str:
+    """The digits of the next whole number."""
+    raised = "left(head, length(head) - 1), if(head = '', '1', translate(right(head, 1), '012345678', '123456789'))"
+    carried = f"concat({raised}, repeat('0', length({digits}) - length(head)))"
+    return let("head", f"trim(TRAILING '9' FROM {digits})", carried)
+
+
 def differ_by_one(earlier: str, later: str) -> str:
     """Whether one decimal text is exactly 1 above another; as doubles, 2.1 less 1.1 is not 1.
 
-    Numbers too long for 18 decimal places are compared with fewer.
+    Short numbers are subtracted as decimals, and all others compared digit by digit. Of two numbers 1 apart, one is
+    at least as long as the zeros that the other's exponent stands for.
     """
-
-    def exact(text: str, scale: int) -> str:
-        return f"if({text} RLIKE '[eE][+-]?0*[1-9][0-9]{{3}}', NULL, try_cast({text} AS decimal(37, {scale})))"
-
-    steps = ", ".join(f"{exact(later, scale)} - {exact(earlier, scale)} = 1" for scale in (18, 4))
-    return f"coalesce({steps}, false)"
+    is_short = " AND ".join(f"length({text}) <= 18 AND NOT contains(lower({text}), 'e')" for text in (earlier, later))
+    low, high = (f"try_cast({text} AS decimal(37, 18))" for text in (earlier, later))
+    complement = _plus_one("translate(pair[0].fraction, '0123456789', '9876543210')")
+    by_digits = f"""CASE
+        WHEN pair[0].sign < 0 AND pair[1].sign > 0
+            THEN pair[0].whole = '' AND pair[1].whole = '' AND pair[1].fraction = {complement}
+        WHEN pair[0].sign > pair[1].sign OR pair[0].fraction != pair[1].fraction THEN false
+        WHEN pair[0].sign < 0 THEN pair[0].whole = {_plus_one('pair[1].whole')}
+        ELSE pair[1].whole = {_plus_one('pair[0].whole')}
+    END"""
+    pair = f"transform(array({earlier}, {later}), text -> {_written_out('text', f'length({earlier} || {later})')})"
+    return f"""CASE
+        WHEN {earlier} IS NULL OR {later} IS NULL THEN false
+        WHEN {is_short} THEN {high} - {low} <=> 1
+        ELSE {let('pair', pair, by_digits)} <=> true
+    END"""
 
 
 def plain_decimal(number: str) -> str:

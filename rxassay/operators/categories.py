@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rxassay.functions.names import clean_value, deletions
+from rxassay.functions.names import clean_value, substrings
 from rxassay.functions.sql import derive, literal, project, summarize
 from rxassay.functions.text import is_blank, nullify
 from rxassay.operators.skew import Lookup
@@ -10,9 +10,8 @@ from rxassay.sources.scratch import checkpoint
 from rxassay.sources.tables import ROW_NO
 
 # How much say each kind of clue has.
-NAME_SAY, WORD_SAY, TYPO_SAY = 16, 4, 1
-# A longer run of letters was not typed by hand, so it is a clue only as it stands.
-LONGEST_TYPED_WORD = 100
+NAME_SAY, WORD_SAY, PIECE_SAY = 256, 16, 1
+_PIECE_LENGTHS = {"shortest": 4, "longest": 6}
 
 # Near its maximum only for a clue that was often seen and nearly always with one category. It is a whole number,
 # so that sums of votes do not depend on the order of the rows.
@@ -20,15 +19,15 @@ _RELIABILITY = "bigint(1000000 * pow(max(seen) / (sum(seen) + 0.5D), 4))"
 
 
 def _clues(names: DataFrame) -> DataFrame:
-    """One row per ``clean`` name and ``clue``: the name, its words, and the words less a letter to survive typos."""
+    """One row per ``clean`` name and ``clue``: the name, its words, and short pieces of them, which survive typos."""
     words = "array_distinct(split(clean, ' '))"
-    typos_of_word = f"transform({deletions('word')}, rest -> xxhash64('typo', rest))"
-    typable = f"filter({words}, word -> length(word) <= {LONGEST_TYPED_WORD})"
-    typos = f"array_distinct(flatten(transform({typable}, word -> {typos_of_word})))"
+    pieces_of_word = substrings("concat(' ', word, ' ')", **_PIECE_LENGTHS)
+    hashed = f"transform({pieces_of_word}, piece -> xxhash64('piece', piece))"
+    pieces = f"array_distinct(flatten(transform({words}, word -> {hashed})))"
     clues = f"""concat(
         array(struct(xxhash64('name', clean) AS clue, {NAME_SAY} AS say)),
         transform({words}, word -> struct(xxhash64('word', word) AS clue, {WORD_SAY} AS say)),
-        transform({typos}, clue -> struct(clue, {TYPO_SAY} AS say)))"""
+        transform({pieces}, clue -> struct(clue, {PIECE_SAY} AS say)))"""
     return project(names.where("clean IS NOT NULL"), "*", f"inline({clues})")
 
 

@@ -56,7 +56,8 @@ class Sheet:
         )
 
     def flags(self, at):
-        values, (count, units) = self.typed[at], self.steps(at)
+        values = [cell and Decimal(cell) for cell in self.cells[at]] if self.is_numeric(at) else self.typed[at]
+        count, units = self.steps(at)
         return None not in values, len(set(values) - {None}) == len(values), 0 < count == units, *self.content_flags(at)
 
 
