@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rxassay.functions.dates import normalize_date, us_date
 from rxassay.functions.numbers import finite
-from rxassay.functions.sql import derive, literal, project, quoted, record
+from rxassay.functions.sql import derive, literal, project, quoted, record, summarize
 from rxassay.functions.text import NULL_TOKENS, nullify
 from rxassay.functions.types import comparable, is_numeric, is_text
 from rxassay.operators.cells import COLUMN, Cells, Tables, narrowed, union_all
@@ -102,7 +102,9 @@ def surviving_rows(table: DataFrame, unique_columns: Sequence[str], order_by: st
     """
     values = {f"_value{at}": comparable(table.schema[column]) for at, column in enumerate(unique_columns)}
     rows = project(table, quoted(order_by), **values)
-    for value in values:
+    for turn, value in enumerate(values, start=1):
+        if turn == len(values):
+            return summarize(rows, [value], **{order_by: f"min({quoted(order_by)})"}).drop(value)
         rows = first_per_key(rows, [value], quoted(order_by)).drop(value)
     return rows
 

@@ -1,8 +1,10 @@
 """Inferring the catalog of typed tables from all their rows, and auditing their dates and amounts."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructField
 
 from rxassay.functions.content import content_flags
@@ -25,9 +27,11 @@ from rxassay.operators.cells import (
 )
 from rxassay.operators.counters import auto_increment_columns
 from rxassay.session import concurrently
+from rxassay.sources.tables import local_table
 
 SAMPLE_ROWS = 100
 
+_GLIMPSED_ROWS = 1000
 _KEY_COUNTS = {
     "total_rows": "sum(copies)",
     "null_count": f"sum(if({IS_NULL}, copies, 0))",
@@ -69,36 +73,81 @@ def _is_a_counter(tables: Tables, order_by: str) -> str:
     return is_among(dict(zip(tables, concurrently(session_of(tables), searches))))
 
 
-def catalog_tables(tables: Tables, order_by: str) -> DataFrame:
-    """A catalog row for every column but ``order_by``, the unique column that orders each table's rows.
+def _evidence(tables: Tables, order_by: str, earlier: Sequence[Row] = ()) -> list[Row]:
+    """Per column, its content flags, date layouts and whether it has a null. Tasks send on one row per column.
 
-    Each distinct value is tested once. A text column holds dates if the first layout of its first value fits all.
+    A test is skipped where ``earlier`` evidence, from some of the same rows, has decided it already.
     """
-    tests = content_flags("shown")
+
+    def unless(decided: Callable[[Row], object], known: str, test: str) -> str:
+        return f"if({one_of('place', [row.place for row in earlier if decided(row)])}, {known}, {test})"
+
     cells = Cells(tables, lambda _, field: field.name != order_by, carried=[f"{quoted(order_by)} AS position"])
     values = derive(
-        cells.value_counts(first_position="min(position)"),
+        cells.labelled(cells.frame),
         shown=f"if({one_of('data_type', ('string', 'boolean', *NUMERIC_TYPES))}, {SHOWN}, NULL)",
-        layouts=f"if(data_type = 'string', {layout_bits('text')}, 0)",
+        layouts=unless(lambda row: not row.shared_layouts, "0", f"if(data_type = 'string', {layout_bits('text')}, 0)"),
     )
-    first_layouts = "min_by(layouts, first_position)"
-    evidence = summarize(
-        values,
-        COLUMN,
-        **_KEY_COUNTS,
-        is_date=f"({first_layouts} & -{first_layouts} & bit_and(layouts)) != 0",
-        **{flag: f"bool_or({test})" for flag, test in tests.items()},
+    flags = {
+        flag: f"coalesce(bool_or({unless(itemgetter(flag), 'true', test)}), false)"
+        for flag, test in content_flags("shown").items()
+    }
+    layouts = {"first_layouts": "min_by(layouts, position)", "shared_layouts": "bit_and(layouts)"}
+    totals = summarize(values, ["place"], has_null=f"bool_or({IS_NULL})", **layouts, **flags)
+    return cells.labelled(totals).collect()
+
+
+def _without_repeats(tables: Tables, candidates: set[tuple[str, str]]) -> set[tuple[str, str]]:
+    """The candidate columns in which no value occurs twice. Only their values are read and shuffled."""
+    values = Cells(tables, lambda name, field: (name, field.name) in candidates).value_counts()
+    return candidates - set(project(values.where("copies > 1"), *COLUMN).distinct().collect())
+
+
+def _column_facts(tables: Tables, order_by: str) -> DataFrame:
+    """A few rows of each table decide what a single example can; all rows then decide the rest."""
+
+    def complete(evidence: Sequence[Row]) -> set[tuple[str, str]]:
+        return {(row.dataset, row.column_name) for row in evidence if not row.has_null}
+
+    spark, glimpses = session_of(tables), {name: table.limit(_GLIMPSED_ROWS) for name, table in tables.items()}
+    glimpsed = _evidence(glimpses, order_by)
+    evidence, candidates = concurrently(
+        spark, [lambda: _evidence(tables, order_by, glimpsed), lambda: _without_repeats(glimpses, complete(glimpsed))]
     )
+    unique, flags = _without_repeats(tables, candidates & complete(evidence)), list(content_flags("shown"))
+    facts = [
+        (
+            row.dataset,
+            row.column_name,
+            bool(row.shared_layouts and row.shared_layouts & row.first_layouts & -row.first_layouts),
+            not row.has_null,
+            (row.dataset, row.column_name) in unique,
+            *(row[flag] for flag in flags),
+        )
+        for row in evidence
+    ]
+    booleans = ", ".join(f"{name} boolean" for name in ("is_date", *_KEY_FLAGS, *flags))
+    return local_table(spark, facts, f"dataset string, column_name string, {booleans}")
+
+
+def catalog_tables(tables: Tables, order_by: str) -> DataFrame:
+    """A catalog row for every column but ``order_by``, the unique column that orders each table's rows.
+
+    A text column holds dates if the first layout of its first value fits all. Values are shuffled only for columns
+    that may be unique: those without a null or a repeat that is already known.
+    """
+    searches = [lambda: _column_facts(tables, order_by), lambda: _is_a_counter(tables, order_by)]
+    facts, is_a_counter = concurrently(session_of(tables), searches)
     columns = table_columns({name: table.drop(order_by) for name, table in tables.items()})
     return project(
-        columns.join(evidence, list(COLUMN), "left").fillna(0, list(_KEY_COUNTS)),
+        columns.join(facts, list(COLUMN), "left"),
         *COLUMN,
         "column_sequence",
         data_type="if(is_date, 'date', data_type)",
         is_numeric=one_of("data_type", NUMERIC_TYPES),
-        **_KEY_FLAGS,
-        is_auto_gen=_is_a_counter(tables, order_by),
-        **{flag: f"coalesce({flag}, false)" for flag in tests},
+        **{flag: f"coalesce({flag}, true)" for flag in _KEY_FLAGS},
+        is_auto_gen=is_a_counter,
+        **{flag: f"coalesce({flag}, false)" for flag in content_flags("shown")},
     )
 
 
