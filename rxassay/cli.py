@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one over a folder of tables, or run the loop over a folder of files."""
+"""The command line: jobs over a folder of tables, and over one's own files and URL lists."""
 
 import argparse
 import inspect
@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rxassay.jobs import JOBS
+from rxassay.operators.quantiles import FENCE_FACTOR
+from rxassay.plans.dictionary import records_from_list
+from rxassay.plans.large_file import curate_csv_file
 from rxassay.plans.loop import QualityLoop
 from rxassay.session import get_session
 from rxassay.sources.catalogs import read_catalog
@@ -22,16 +25,29 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run one job over a folder of Parquet tables")
+    run.set_defaults(action=_run_job)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
     loop = commands.add_parser("loop", help="run the quality loop over a folder of delivered files")
-    loop.set_defaults(job="run_quality_loop")
+    loop.set_defaults(action=_run_loop, job="run_quality_loop")
     loop.add_argument("--raw", required=True, help="folder with one subfolder of files per source")
     loop.add_argument("--registry", required=True, help="workbook or CSV file of the known sources")
-    loop.add_argument("--dictionary", required=True, help="JSON array of drug records")
     loop.add_argument("--edits", help="Parquet table of the stewards' edits")
     loop.add_argument("--catalog", help="hand-kept CSV catalog to use in place of the inferred one")
-    for command in (run, loop):
+    file = commands.add_parser("file", help="profile, repair and profile again one CSV file of any size")
+    file.set_defaults(action=_curate_file, job="curate_csv_file")
+    file.add_argument("path", help="the file")
+    file.add_argument("--catalog", required=True, help="CSV catalog with rules for the file's name")
+    for side in ("lower", "upper"):
+        file.add_argument(f"--{side}", type=float, default=FENCE_FACTOR, help=f"multiplier of the {side} fence")
+    urls = commands.add_parser("urls", help="add the pages of a plain list of URLs to the record store")
+    urls.set_defaults(action=_store_listed_pages, job="records_from_list")
+    urls.add_argument("path", help="text file with one index URL per line")
+    urls.add_argument("--details", action="store_true", help="the lines are detail URLs")
+    urls.add_argument("--pages", required=True, help="Parquet table of the fetched pages")
+    for command in (loop, file):
+        command.add_argument("--dictionary", required=True, help="JSON file of drug records, or a record store")
+    for command in (run, loop, file, urls):
         command.add_argument("--output", required=True, help="folder for everything that is written")
     return parser
 
@@ -53,6 +69,16 @@ def _run_loop(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     ).run()
 
 
+def _curate_file(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    catalog, dictionary = read_catalog(spark, options.catalog), read_dictionary(spark, options.dictionary)
+    records = curate_csv_file(options.path, catalog, dictionary, options.output, options.lower, options.upper)
+    return records.groupBy("raw_overall", "curated_overall").count()
+
+
+def _store_listed_pages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return records_from_list(spark.read.parquet(options.pages), options.path, options.output, options.details)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
@@ -61,5 +87,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rxassay").setLevel(logging.INFO)
-    result = (_run_job if options.command == "run" else _run_loop)(get_session(), options)
+    result = options.action(get_session(), options)
     replace_table(result, f"{options.output}/results/{options.job}").show(truncate=40)

@@ -31,19 +31,27 @@ def containable(length: str, other_length: str) -> str:
     return f"(greatest({length}, {other_length}) / least({length}, {other_length}) BETWEEN {low}D AND {high}D)"
 
 
-def name_score(clean: str, other: str, words: str | None = None, other_words: str | None = None) -> str:
+def name_score(
+    clean: str, other: str, words: str | None = None, other_words: str | None = None, floor: str = "0D"
+) -> str:
     """The similarity of two clean names, from 0 to 100; pass their ``sorted_words`` if already known.
 
     It is the best of edit similarity, edit similarity with the words sorted (at most 95) and 90 for a name inside
     the other. Each is one division of whole numbers, so equal fractions give equal doubles and ties are exact.
+    Distances are followed only as far as ``floor`` needs, so a score below it may come out lower still.
     """
     words, other_words = words or sorted_words(clean), other_words or sorted_words(other)
     longer = f"greatest(length({clean}), length({other}))"
-    reordered = f"{REORDERED_CEILING}D * ({longer} - levenshtein({words}, {other_words})) / {longer}"
+
+    def similarity(ceiling: int, one: str, two: str) -> str:
+        distance = f"levenshtein({one}, {two}, int(ceil({longer} * (100 - {floor}) / 100)))"
+        # Beyond its threshold the distance is -1, which the remainder turns into the whole length.
+        return f"{ceiling}D * ({longer} - pmod({distance}, {longer} + 1)) / {longer}"
+
     inside = f"(contains({clean}, {other}) OR contains({other}, {clean}))"
     return f"""greatest(
-        100D * ({longer} - levenshtein({clean}, {other})) / {longer},
-        if({words} = {clean} AND {other_words} = {other}, 0D, {reordered}),
+        {similarity(100, clean, other)},
+        if({words} = {clean} AND {other_words} = {other}, 0D, {similarity(REORDERED_CEILING, words, other_words)}),
         if({containable(f'length({clean})', f'length({other})')} AND {inside}, {CONTAINED_SCORE}D, 0D))"""
 
 
@@ -93,13 +101,6 @@ def deletions(clean: str) -> str:
     return f"transform(sequence(0, length({clean})), place -> {dropped})"
 
 
-def double_deletions(clean: str, window: int) -> str:
-    """Every way to drop two of a name's first ``window`` characters. Names within two edits share one."""
-    kept = f"left({clean}, one), substr({clean}, one + 2, two - one - 1), substr({clean}, two + 2, {window - 1} - two)"
-    with_second = f"transform(sequence(one + 1, {window - 1}), two -> concat({kept}))"
-    return f"flatten(transform(sequence(0, {window - 2}), one -> {with_second}))"
-
-
 def one_edit_keys(clean: str) -> str:
     """Hashes of what lies left and right of each character of the name, and of each gap between its characters.
 

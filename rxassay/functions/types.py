@@ -53,6 +53,16 @@ def is_truth_value(text: str) -> str:
     return f"({matches_whole(text, ' *(?i:true|false) *')} IS TRUE)"
 
 
+def scalar_type(cells: str, otherwise: str = "'string'") -> str:
+    """``int``, ``float`` or ``boolean`` if all of a non-empty array of text cells fit that label."""
+    return f"""CASE
+        WHEN forall({cells}, cell -> {to_integer('cell')} IS NOT NULL) THEN 'int'
+        WHEN forall({cells}, cell -> cell IS NULL OR {is_decimal('cell')}) THEN 'float'
+        WHEN forall({cells}, cell -> {is_truth_value('cell')}) THEN 'boolean'
+        ELSE {otherwise}
+    END"""
+
+
 def inferred_type(cells: str, all_native_dates: str = "false") -> str:
     """The label of an array of text cells. Each test stops at the first cell that fails it.
 
@@ -65,11 +75,7 @@ def inferred_type(cells: str, all_native_dates: str = "false") -> str:
     return f"""CASE
         WHEN size({cells}) = 0 THEN 'string'
         WHEN {all_native_dates} AND exists({cells}, cell -> cell IS NOT NULL) THEN 'datetime'
-        WHEN forall({cells}, cell -> {to_integer('cell')} IS NOT NULL) THEN 'int'
-        WHEN forall({cells}, cell -> cell IS NULL OR {is_decimal('cell')}) THEN 'float'
-        WHEN forall({cells}, cell -> {is_truth_value('cell')}) THEN 'boolean'
-        WHEN CASE {one_layout} END THEN 'date'
-        ELSE 'string'
+        ELSE {scalar_type(cells, f"if(CASE {one_layout} END, 'date', 'string')")}
     END"""
 
 

@@ -5,12 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rxassay.plans import catalog, columns, dictionary, intake, learning, lineage, loop, quality, repair, zones
+from rxassay.plans import catalog, columns, dictionary, intake, learning, lineage, loop, quality, repair, updates, zones
 from rxassay.streaming import jobs as streams
 
+_MODULES = (intake, catalog, zones, updates, loop, lineage, dictionary, quality, columns, repair, learning, streams)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (intake, catalog, zones, loop, lineage, dictionary, quality, columns, repair, learning, streams)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -59,7 +59,6 @@ def side_by_side(
     results: Mapping[str, Sequence[Mapping[str, str]]],
     schema: str,
     dataset: str | None = None,
-    per_scan: int = COLUMNS_PER_SCAN,
 ) -> DataFrame:
     """For each table, one row per mapping of aggregates in ``results``; ``schema`` describes such a mapping.
 
@@ -68,7 +67,7 @@ def side_by_side(
     frames = []
     for name, table in tables.items():
         groups = table.groupBy(F.expr(f"{dataset} AS dataset")) if dataset else table.groupBy()
-        for part in batched(results[name], per_scan):
+        for part in batched(results[name], COLUMNS_PER_SCAN):
             totals = groups.agg(F.expr(f"array({', '.join(record(**figures) for figures in part)}) AS results"))
             frames.append(project(totals, "dataset" if dataset else f"{literal(name)} AS dataset", "results"))
     if not frames:
@@ -131,14 +130,17 @@ class Cells:
         no_cell = ("0 AS place", "string(NULL) AS text", "double(NULL) AS number")
         self.frame = union_all(frames or [project(next(iter(tables.values())), *copied, *no_cell).limit(0)])
 
-    def named(self, rows: DataFrame) -> DataFrame:
-        """Replace ``place`` by the column's ``dataset``, ``column_name`` and ``data_type``."""
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """Add to each ``place`` its column's ``dataset``, ``column_name`` and ``data_type``."""
         labels = {
             label: f"cast({literal([column[at] for column in self.columns])} AS array<string>)[place]"
             for at, label in enumerate((*COLUMN, "data_type"))
             if label not in self._group
         }
-        return derive(rows, **labels).drop("place")
+        return derive(rows, **labels)
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        return self.labelled(rows).drop("place")
 
     def value_counts(self, **more: str) -> DataFrame:
         """One named row per column and distinct value, null included, with its number of ``copies``."""

@@ -1,21 +1,10 @@
 """Finding amounts of money and quantities in cells, also where the number is written in words."""
 
-from collections.abc import Callable, Collection, Iterable, Iterator
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rxassay.functions.content import CURRENCY_SYMBOLS, CURRENCY_WORDS, UNITS
-from rxassay.functions.sql import derive, matches, project, summarize
-from rxassay.operators.skew import Lookup
-from rxassay.sources.sheets import FILE_COLUMN, IS_TEXT, Sheets
-
-# Called once per task. It returns a function from texts to the entity labels found in each.
-ModelLoader = Callable[[], Callable[[list[str]], Iterable[Collection[str]]]]
-
-MONEY_LABEL = "MONEY"
-QUANTITY_LABEL = "QUANTITY"
+from rxassay.functions.sql import derive, matches, summarize
+from rxassay.sources.sheets import FILE_COLUMN, Sheets
 
 # The last word of a number, and the words that can follow it in an amount or a quantity.
 NUMBER_WORDS = (
@@ -35,38 +24,11 @@ _MONEY = rf"(?iU){_NUMBER}(?:{_SYMBOL}|(?:{MONEY_WORDS})\b)|(?:{_SYMBOL}|\b(?:us
 _QUANTITY = rf"(?iU){_NUMBER}(?:{UNIT_WORDS})(?![\w+=])"
 
 
-def _load_spacy(name: str):
-    try:
-        import spacy
-    except ImportError as error:
-        raise ImportError("tagging with a pretrained model needs spaCy and the model on every executor") from error
-    model = spacy.load(name)
-    return lambda texts: ({entity.label_ for entity in document.ents} for document in model.pipe(texts))
-
-
-def spacy_model(name: str = "en_core_web_sm") -> ModelLoader:
-    return partial(_load_spacy, name)
-
-
-def _tag_batches(load_model: ModelLoader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    model = load_model()
-    for batch in batches:
-        found = list(model(batch["cell"].to_pylist()))
-        tags = [pa.array([label in labels for labels in found], pa.bool_()) for label in (MONEY_LABEL, QUANTITY_LABEL)]
-        yield pa.record_batch([batch["cell"], *tags], ["cell", "has_money", "has_unit"])
-
+def tag_columns(sheets: Sheets) -> DataFrame:
+    """Per column, the cells that hold an amount of money and those that hold a quantity with a unit."""
 
-def tag_columns(sheets: Sheets, load_model: ModelLoader | None = None) -> DataFrame:
-    """Per column, the cells that hold an amount of money and those that hold a quantity with a unit.
+    def cells_with(pattern: str) -> str:
+        return f"sum(size(filter(cells, cell -> {matches('cell', pattern)})))"
 
-    A pretrained model, if given, sees each distinct text of the zone once. Otherwise word lists do the tagging.
-    """
-    cells = project(sheets.segments(), *FILE_COLUMN, cell=f"explode_outer(if({IS_TEXT}, array_compact(cells), NULL))")
-    if load_model is None:
-        tagged = derive(cells, has_money=matches("cell", _MONEY), has_unit=matches("cell", _QUANTITY))
-    else:
-        texts = project(cells, "cell").dropna().distinct()
-        tags = texts.mapInArrow(partial(_tag_batches, load_model), "cell string, has_money boolean, has_unit boolean")
-        tagged = Lookup(tags, "cell").join(cells, "left")
-    counts = summarize(tagged, FILE_COLUMN, money_cells="count_if(has_money)", unit_cells="count_if(has_unit)")
+    counts = summarize(sheets.segments(), FILE_COLUMN, money_cells=cells_with(_MONEY), unit_cells=cells_with(_QUANTITY))
     return derive(counts, is_currency="money_cells > 0", is_measurement="unit_cells > 0")

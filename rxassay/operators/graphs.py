@@ -4,8 +4,6 @@ Moving one link per Spark job would take as many jobs as a chain has links. Here
 bounded size, every task follows the links of its part to their end, and only what crosses parts takes another pass.
 """
 
-import heapq
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,8 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rxassay.functions.sql import derive, one_of, project, summarize
-from rxassay.operators.skew import Groups, Lookup, ordered_slices, tasks_for
-from rxassay.sources.scratch import WorkTables, measured_checkpoint, measured_table
+from rxassay.operators.cells import union_all
+from rxassay.operators.skew import Groups, Lookup, numbered, tasks_for
+from rxassay.settings import TASK_ROWS
+from rxassay.sources.scratch import WorkTables, stored_table
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,38 +73,58 @@ def clusters(nodes: DataFrame, node: str, shared_keys: DataFrame) -> Groups:
     return Groups.of(derive(labelled, cluster=f"coalesce(parent, {node})").drop("parent"), "cluster")
 
 
-def _explore(part: pa.Table) -> pa.Table:
-    """Follow links from a slice's fresh nodes. Depths offered to nodes outside the slice come back as fresh."""
-    nodes, depths, fresh = (part[name].to_pylist() for name in ("node", "depth", "fresh"))
-    targets = dict(zip(nodes, part["targets"].to_pylist()))
-    known = {node: depth for node, depth in zip(nodes, depths) if depth is not None}
-    queue, improved = sorted((depth, node) for node, depth, is_fresh in zip(nodes, depths, fresh) if is_fresh), {}
-    while queue:
-        depth, node = heapq.heappop(queue)
-        for target in targets.get(node, ()):
-            if depth + 1 < known.get(target, math.inf):
-                known[target] = improved[target] = depth + 1
-                heapq.heappush(queue, (depth + 1, target))
-    offers = [list(improved), list(improved.values()), [node not in targets for node in improved]]
-    return pa.table(offers, schema=pa.schema({"node": pa.string(), "depth": pa.int32(), "fresh": pa.bool_()}))
+def _explore(links: pa.Table) -> pa.Table:
+    """Search one slice breadth first, each node that has a ``depth`` joining the search at that depth.
+
+    A node reached ``is_open`` unless this slice holds all its links.
+    """
+    ends = pa.chunked_array([*links["node"].chunks, *links["target"].chunks])
+    nodes = pc.unique(ends)
+    sources, targets = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+    held = np.bincount(sources, minlength=len(nodes))
+    is_open, depths = np.ones(len(nodes), bool), np.full(len(nodes), -1, np.int32)
+    is_open[sources] = held[sources] < links["degree"].to_numpy()
+    given = links["depth"].fill_null(-1).to_numpy()
+    waiting = {int(depth): sources[given == depth] for depth in np.unique(given[given >= 0])}
+    targets, stops = targets[np.argsort(sources)], np.cumsum(held)
+    while waiting:
+        level = np.unique(waiting.pop(depth := min(waiting)))
+        level = level[depths[level] < 0]
+        depths[level], counts = depth, held[level]
+        following = targets[np.repeat(stops[level] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+        if len(following):
+            waiting[depth + 1] = np.append(following, waiting.get(depth + 1, following[:0]))
+    reached = np.flatnonzero(depths >= 0)
+    return pa.table({"node": nodes.take(reached), "depth": depths[reached], "is_open": is_open[reached]})
+
+
+def sliced_links(pages: DataFrame) -> DataFrame:
+    """One row per ``node`` and ``target``, in slices of as many links as a task may hold.
+
+    Slices are ranges of node names, which keeps the pages of a site together unless it is too large for one task.
+    """
+    links = project(pages, "node", degree="size(targets)", target="explode(targets)")
+    slice_no = f"(link_no - 1) div {TASK_ROWS.of(pages.sparkSession)}"
+    return derive(numbered(links, "link_no", ["node", "target"]), slice=slice_no).drop("link_no")
 
 
 def link_depths(pages: DataFrame, is_start: str) -> DataFrame:
     """The ``depth`` of every ``node``: the fewest steps along ``targets`` from a node that meets ``is_start``.
 
-    Slices are ranges of node names, which keeps the pages of a site together unless it is too large for one task.
+    A round searches only the slices that hold links of a node just reached, and stores only the depths that improved.
     """
-    stored, measured = measured_checkpoint(pages, size="coalesce(sum(1 + size(targets)), 0)")
-    sliced = ordered_slices(stored, ["node"], tasks_for(pages, measured["size"]))
-    reached = project(sliced.where(is_start), "node", "slice", depth="0", fresh="true")
-    fresh_slices = "concat_ws(' ', collect_set(if(fresh, string(slice), NULL)))"
-    while True:
-        reached, measured = measured_table(reached, waiting=fresh_slices)
-        known = project(reached, "node", "depth")
-        if not measured["waiting"]:
-            return project(sliced, "node").join(known, "node", "left")
-        waiting = sliced.where(one_of("slice", map(int, measured["waiting"].split())))
-        parts = waiting.join(reached.drop("slice"), "node", "left").groupBy("slice")
-        offers = parts.applyInArrow(_explore, "node string, depth int, fresh boolean")
-        best = summarize(offers.unionByName(derive(known, fresh="false")), ["node"], best="min(struct(depth, fresh))")
-        reached = project(best, "node", "best.*").join(sliced.drop("targets"), "node")
+    with WorkTables(pages.sparkSession) as work:
+        pages = work.stored(pages)
+        links = work.stored(sliced_links(pages))
+        changes = [project(pages.where(is_start), "node", depth="0", is_open="true")]
+        while True:
+            frontier = changes[-1].where("is_open").drop("is_open")
+            known = summarize(union_all(changes), ["node"], known="min(depth)")
+            waiting = [row.slice for row in project(links.join(frontier, "node", "semi"), "slice").distinct().collect()]
+            if not waiting:
+                return stored_table(project(pages.join(known, "node", "left"), "node", depth="known"))
+            parts = links.where(one_of("slice", waiting)).join(frontier, "node", "left").groupBy("slice")
+            offers = parts.applyInArrow(_explore, "node string, depth int, is_open boolean")
+            best = project(summarize(offers, ["node"], best="min(struct(depth, is_open))"), "node", "best.*")
+            improved = best.join(known, "node", "left").where("known IS NULL OR depth < known")
+            changes.append(work.stored(improved.drop("known")))

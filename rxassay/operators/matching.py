@@ -3,9 +3,12 @@
 Names and entries meet only through an equi-join on keys that a close pair must share; each pair found that way is
 scored on its whole text.
 
-- A name within ``k`` edits of an entry keeps one of its ``k + 1`` pieces intact, so a name asks for its pieces and
+- A name within ``k`` edits of an entry keeps one of any ``k + 1`` of its pieces intact, so a name asks for pieces and
   an entry offers its substrings (Li et al., "Pass-Join", VLDB 2012).
 - Of two names one inside the other, the longer holds the shorter one's opening characters.
+
+The dictionary's keys are counted, and a name asks for its rarest ones. A first look at a few of them usually finds
+the match, which leaves so small a ``k`` for the exact search that a word shared by many entries is never asked for.
 """
 
 from collections.abc import Callable
@@ -13,9 +16,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rxassay.functions.names import (
+    CONTAINED_RATIOS,
+    CONTAINED_SCORE,
     clean_value,
     deletions,
-    double_deletions,
     letter_bits,
     name_score,
     opening,
@@ -25,26 +29,37 @@ from rxassay.functions.names import (
     substrings,
 )
 from rxassay.functions.sql import derive, literal, once, project, quoted, summarize
-from rxassay.operators.cells import union_all
 from rxassay.operators.skew import Lookup, first_per_key, over_all_cores
 from rxassay.sources.scratch import checkpoint
 
 MATCH_THRESHOLD = 80
 
-# A score above 80 allows under one edit per four characters, so no piece is longer than this.
+# A score above 80 allows under one edit per four characters, so no piece need be longer than this.
 _LONGEST_PIECE = 4
-_SEARCH_LEVELS = (MATCH_THRESHOLD, 60, 0)
 # Smaller than the gap between any two scores.
 _MARGIN = 1e-11
 
+_DESCRIPTION = ("name", "clean", "words", "size", "letters")
+_NO_MATCH = "cast(NULL AS struct<shortfall double, entry_no bigint, matched_name string>)"
+_NO_KEYS = "cast(array() AS array<bigint>)"
+
 
 def _hashed(kind: str, texts: str) -> str:
     return f"transform({texts}, part -> xxhash64('{kind}', part))"
 
 
 def _of_both_orders(keys: Callable[[str], str]) -> str:
-    """The keys of a name as written and, where that differs, with its words sorted."""
-    return f"if(words = clean, {keys('clean')}, array_union({keys('clean')}, {keys('words')}))"
+    """The keys of a name as written and, where that differs, with its words sorted: one array for each."""
+    return f"transform(array_distinct(array(clean, words)), text -> {_hashed('piece', keys('text'))})"
+
+
+def _length_keys(shortest: str, longest: str) -> str:
+    """The buckets of a range of lengths. There are four for each doubling."""
+    first, last = (f"int(4 * log2(greatest(least({size}, 1e10), 1)))" for size in (shortest, longest))
+    return _hashed("length", f"sequence({first}, {last})")
+
+
+_OPENINGS_INSIDE = _hashed("opening", substrings("clean", _LONGEST_PIECE))
 
 
 def _cleaned(names: DataFrame) -> DataFrame:
@@ -52,9 +67,9 @@ def _cleaned(names: DataFrame) -> DataFrame:
 
 
 def _described(cleaned: DataFrame) -> DataFrame:
-    """Add what matching needs to know of a name."""
-    shared = over_all_cores(derive(cleaned, words=sorted_words("clean")), "words")
-    return derive(shared, size="length(clean)", letters=letter_bits("clean"))
+    """Add what matching needs to know of a name. Its ``id`` stays short however long the name is."""
+    shared = over_all_cores(derive(cleaned, id="unhex(sha2(name, 256))"), "id")
+    return derive(shared, words=sorted_words("clean"), size="length(clean)", letters=letter_bits("clean"))
 
 
 def usable_names(names: DataFrame) -> DataFrame:
@@ -62,104 +77,138 @@ def usable_names(names: DataFrame) -> DataFrame:
     return _cleaned(project(names, "name").distinct())
 
 
-def _top(scored: DataFrame, *keys: str) -> DataFrame:
-    best = summarize(scored, keys, best="min(struct(-score AS shortfall, entry_no, matched_name, score))")
-    return project(best, "name", "best.entry_no", "best.matched_name", "best.score")
+def _with_floor(names: DataFrame, floor: float) -> DataFrame:
+    """Add the lowest score that is still of interest: one that ties with the ``best`` so far."""
+    return derive(names, floor=f"greatest(-best.shortfall - {literal(_MARGIN)}, {literal(float(floor))})")
+
+
+def _matches(names: DataFrame) -> DataFrame:
+    matched = names.where("best IS NOT NULL")
+    return project(matched, "name", "best.entry_no", "best.matched_name", score="0 - best.shortfall")
 
 
 class NameMatcher:
     """Exact best matches in a dictionary with ``entry_no`` and a name column. Ties go to the lowest ``entry_no``.
 
     Its methods take a column ``name`` and give each distinct one its ``entry_no``, ``matched_name`` and ``score``.
-    Missing values and names without letters or digits are ignored on both sides.
+    Missing values and names without letters or digits are ignored on both sides. With a broadcast dictionary, a whole
+    search runs in the task that holds the name.
     """
 
+    # The most index rows that the first look at a name may meet.
+    _FIRST_LOOK = "32"
+
     def __init__(self, dictionary: DataFrame, name_column: str = "drug_name"):
-        cleaned = _cleaned(project(dictionary, "entry_no", name=quoted(name_column)))
+        cleaned = _cleaned(project(dictionary, entry_no="bigint(entry_no)", name=quoted(name_column)))
         entries = _described(first_per_key(cleaned, ["clean"], "entry_no"))
-        self._entries = Lookup(
-            project(entries, "entry_no", entry="struct(name, clean, words, size, letters)"), "entry_no"
-        )
+        self._entries = Lookup(project(entries, "entry_no", entry=f"struct({', '.join(_DESCRIPTION)})"), "entry_no")
         keys = project(
             project(self._entries.table, "entry_no", "entry.*"),
             "entry_no",
-            key=f"explode({self._offered_keys()})",
+            key=f"explode(array_distinct({self._offered_keys()}))",
             entry_size="size",
             entry_letters="letters",
         )
         self._index = Lookup(keys, "key")
+        self._counts = Lookup(summarize(self._index.table, ["key"], holders="count(*)"), "key")
 
     def _offered_keys(self) -> str:
-        inside = _of_both_orders(lambda text: _hashed("piece", substrings(text, _LONGEST_PIECE)))
-        return f"array_union({inside}, {_hashed('opening', opening('clean', _LONGEST_PIECE))})"
-
-    def _wanted_keys(self) -> str:
-        """Keys that every entry scoring at least ``reach`` offers one of."""
-        edits = "floor(size * (100 - reach) / greatest(reach, 50))"
-        cut = _of_both_orders(lambda text: _hashed("piece", pieces(text, f"int(least({edits} + 1, size))")))
-        return f"array_union({cut}, {_hashed('opening', substrings('clean', _LONGEST_PIECE))})"
-
-    def _search(self, names: DataFrame, floor: str) -> DataFrame:
-        """Each name's best candidate. It is the best of the whole dictionary if its score attains ``floor``.
-
-        With a broadcast dictionary, all of this runs in the task that holds the name.
+        inside = _of_both_orders(lambda text: substrings(text, _LONGEST_PIECE, shortest=2))
+        # Only a name that is one letter asks for a letter, and it counts only inside a short entry.
+        letters = f"if(size <= {CONTAINED_RATIOS[1]}, {_hashed('piece', substrings('clean', 1))}, {_NO_KEYS})"
+        start = _hashed("opening", opening("clean", _LONGEST_PIECE))
+        return f"concat(flatten({inside}), {letters}, {start}, {_length_keys('size', 'size')})"
+
+    def _telling_keys(self) -> str:
+        """The keys among which the first look chooses."""
+        return _hashed("piece", substrings("clean", _LONGEST_PIECE, shortest=_LONGEST_PIECE))
+
+    def _counted(self, names: DataFrame, key_lists: str) -> DataFrame:
+        """Add ``keys``: every ``key`` of some lists, with its ``list_no`` and its ``holders``, rarest first."""
+        state = f"struct({', '.join(column for column in names.columns if column != 'id')})"
+        listed = f"flatten(transform({key_lists}, (list, list_no) -> transform(list, key -> struct(list_no, key))))"
+        asked = project(names, "id", f"posexplode({listed}) AS (at, asked)", state=state)
+        counted = self._counts.join(project(asked, "id", "asked.*", state="if(at = 0, state, NULL)"), "left")
+        keys = "sort_array(collect_list(struct(coalesce(holders, 0) AS holders, list_no, key)))"
+        return project(summarize(counted, ["id"], state="any_value(state, true)", keys=keys), "id", "state.*", "keys")
+
+    def _improved(self, names: DataFrame, probes: str) -> DataFrame:
+        """Update each name's ``best`` from the entries that hold one of its probes. A null key keeps the name."""
+        carried = ("id", *_DESCRIPTION, "floor", "best")
+        asking = project(names, *carried, key=f"explode(array_union({probes}, array(bigint(NULL))))")
+        ceiling = score_ceiling("size", "letters", "entry_size", "entry_letters")
+        candidates = self._index.join(asking, "left")
+        promising = candidates.where(f"key IS NULL OR (entry_no IS NOT NULL AND {ceiling} >= floor)")
+        pairs = self._entries.join(project(promising, *carried, "entry_no").distinct(), "left")
+        scored = derive(pairs, score=once(name_score("clean", "entry.clean", "words", "entry.words", "floor")))
+        match = "struct(0 - score AS shortfall, entry_no, entry.name AS matched_name)"
+        best = f"min(least(best, if(entry_no IS NOT NULL AND score >= floor, {match}, NULL)))"
+        return summarize(scored, ["id", *_DESCRIPTION], best=best)
+
+    def _first_look(self, names: DataFrame, floor: float) -> DataFrame:
+        """Each name's ``best`` among the holders of its rarest keys."""
+        fresh = derive(_described(usable_names(names)), best=_NO_MATCH)
+        present = "filter(keys, item -> item.holders > 0)"
+        affordable = f"filter({present}, (item, at) -> item.holders * (at + 1) <= {self._FIRST_LOOK}).key"
+        counted = self._counted(_with_floor(fresh, floor), f"array(array_distinct({self._telling_keys()}))")
+        return self._improved(counted, affordable)
+
+    def _settled(self, names: DataFrame, floor: float) -> DataFrame:
+        """Make ``best`` the best of the whole dictionary, wherever that attains the floor.
+
+        A name that may take too many edits to keep a piece of two letters meets the entries of a fitting length.
         """
-        bounded = derive(_described(names), floor=floor, reach=f"least({floor}, {literal(MATCH_THRESHOLD + _MARGIN)})")
-        candidates = self._index.join(derive(bounded, key=f"explode({self._wanted_keys()})"))
-        promising = candidates.where(f"{score_ceiling('size', 'letters', 'entry_size', 'entry_letters')} >= floor")
-        pairs = self._entries.join(project(promising, "name", "clean", "words", "entry_no").distinct())
-        score = name_score("clean", "entry.clean", "words", "entry.words")
-        return _top(derive(pairs, matched_name="entry.name", score=score), "name", "words")
+        edits = f"floor(size * (100 - floor) / greatest(floor, 1) + {literal(_MARGIN)})"
+        bounded = derive(_with_floor(names, floor), needed=f"if(2 * ({edits} + 1) <= size, int({edits}) + 1, NULL)")
+        cut = _of_both_orders(lambda text: pieces(text, f"greatest(needed, int(ceil(size / {_LONGEST_PIECE})))"))
+        lengths = _length_keys("floor(size * floor / 100)", "ceil(size * 100D / greatest(floor, 1e-6))")
+        always = f"""concat(
+            if(floor <= {CONTAINED_SCORE}, array_distinct({_OPENINGS_INSIDE}), {_NO_KEYS}),
+            if(needed IS NULL, {lengths}, {_NO_KEYS}))"""
+        rarest = (f"slice(filter(keys, item -> item.list_no = {order}), 1, coalesce(needed, 1))" for order in (1, 2))
+        chosen = f"concat(filter(keys, item -> item.list_no = 0), {', '.join(rarest)})"
+        counted = self._counted(bounded, f"concat(array({always}), {cut})")
+        return self._improved(counted, f"filter({chosen}, item -> item.holders > 0).key")
 
     def close_matches(self, names: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
         """The names whose best score is strictly above the threshold."""
-        found = self._search(usable_names(names), literal(threshold + _MARGIN))
-        return found.where(f"score > {literal(float(threshold))}")
+        return _matches(self._settled(self._first_look(names, threshold + _MARGIN), threshold + _MARGIN))
 
     def best_matches(self, names: DataFrame) -> DataFrame:
-        """Every name's best entry, however low its score.
+        """Every name's best entry, however low its score. Only names without a close match are searched widely."""
+        close = checkpoint(self._settled(self._first_look(names, 0), MATCH_THRESHOLD + _MARGIN))
+        is_close = f"(-best.shortfall > {MATCH_THRESHOLD}) IS TRUE"
+        return _matches(close.where(is_close).unionByName(self._settled(close.where(f"NOT ({is_close})"), 0)))
 
-        The search widens step by step, each time only for the names that are not settled yet and only as far as
-        their best score so far. A name that shares no character with any entry scores 0 against the first one.
-        """
-        first = self._entries.table.orderBy("entry_no").first()
-        if first is None:
-            return self.close_matches(names)
-        unmatched = {"entry_no": f"{first.entry_no}L", "matched_name": literal(first.entry.name), "score": "0D"}
-        remaining, settled = checkpoint(project(usable_names(names), "name", **unmatched)), []
-        for level in _SEARCH_LEVELS:
-            floor = f"greatest(score - {literal(_MARGIN)}, {literal(level + _MARGIN)})"
-            found = self._search(_cleaned(project(remaining, "name", "score")), floor)
-            best = checkpoint(_top(remaining.unionByName(found), "name"))
-            settled.append(best.where(f"score > {level}"))
-            remaining = best.where(f"score <= {level}")
-        return union_all([*settled, remaining])
-
-
-class QuickNameMatcher(NameMatcher):
-    """``close_matches`` for a dictionary so large that short pieces would each find many entries.
-
-    Its keys are about twice as long. It finds every entry within two edits, with its words in any order, and every
-    entry inside or around the name if both have four characters or more. Others it finds if they start or end alike.
-    """
 
-    _WINDOW = 9
-    _OPENING = 8
-    _ENDING = 13
+class _QuickMatcher(NameMatcher):
+    """Only a first look, but a wide one, and with keys long enough to stay rare in a very large dictionary."""
+
+    _FIRST_LOOK = "2000 + 8 * size"
+    _PIECE_LENGTHS = (3, 5, 8)
 
-    def _near(self, text: str) -> str:
-        short = f"if(size <= {self._WINDOW}, {deletions(text)}, array())"
-        long = f"if(size >= {self._WINDOW}, {double_deletions(text, self._WINDOW)}, array())"
-        return _hashed("near", f"concat({short}, {long})")
+    def _shared_keys(self) -> str:
+        def inside(text: str) -> str:
+            return f"concat({', '.join(substrings(text, length, length) for length in self._PIECE_LENGTHS)})"
 
-    def _keys(self, as_container: str, as_contained: str) -> str:
-        inside = _hashed(as_container, substrings("clean", self._OPENING, shortest=_LONGEST_PIECE))
-        start = _hashed(as_contained, opening("clean", self._OPENING))
-        ending = _hashed("ending", f"array(right(clean, {self._ENDING}))")
-        return f"array_distinct(concat({_of_both_orders(self._near)}, {inside}, {start}, {ending}))"
+        # One typo can spoil all the longest pieces of a shorter name, but leaves it a deletion in common.
+        near = f"if(size <= {2 * self._PIECE_LENGTHS[-1]}, {deletions('clean')}, array(clean))"
+        return f"concat(flatten({_of_both_orders(inside)}), {_hashed('near', near)})"
 
     def _offered_keys(self) -> str:
-        return self._keys("in entry", "in name")
+        return f"concat({self._shared_keys()}, {_hashed('opening', opening('clean', _LONGEST_PIECE))})"
 
-    def _wanted_keys(self) -> str:
-        return self._keys("in name", "in entry")
+    def _telling_keys(self) -> str:
+        return f"concat({self._shared_keys()}, {_OPENINGS_INSIDE})"
+
+    def _settled(self, names: DataFrame, floor: float) -> DataFrame:
+        return names
+
+
+def likely_matches(names: DataFrame, dictionary: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """As ``NameMatcher.close_matches``, with bounded work per name however large the dictionary grows.
+
+    Scores are exact, and a name that equals an entry always finds it. A name misses its best entry only if all that
+    the two share is common in the dictionary.
+    """
+    return _QuickMatcher(dictionary).close_matches(names, threshold)

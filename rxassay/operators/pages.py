@@ -1,8 +1,8 @@
 """Building the name dictionary from stored pages of medicine sites."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,13 +15,15 @@ from rxassay.functions.sql import derive, literal, matches, project, record, sum
 from rxassay.functions.text import fold
 from rxassay.operators.graphs import link_depths
 from rxassay.operators.skew import Lookup, last_per_key, numbered
+from rxassay.sources.scratch import WorkTables, checkpoint, measured_checkpoint
 
 FACT_FIELDS = ("generic_name", "drug_class")
 DRUG_FIELDS = ("drug_name", *FACT_FIELDS)
 
 _LINK_FIELDS = ("index_hrefs", "subindex_hrefs", "entry_hrefs")
 _RECORD_DDL = ", ".join(f"{name} string" for name in DRUG_FIELDS)
-_PAGE_DDL = ", ".join([*(f"{name} array<string>" for name in _LINK_FIELDS), _RECORD_DDL])
+_LINKS_DDL = ", ".join(f"{name} array<string>" for name in _LINK_FIELDS)
+_ORIGIN = "^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*"
 _IS_USABLE = "http_status = 200 AND page_html IS NOT NULL"
 
 
@@ -78,7 +80,19 @@ def _with_fields(rows: DataFrame, helper: Callable[..., dict], fields: str, *arg
 
 
 def _with_link_url(links: DataFrame) -> DataFrame:
-    return _with_fields(links, _link_url, "link_url string", "href", "start_url")
+    """Resolve each ``href``. Only relative ones and those with dot segments need the Python helper."""
+    plain = f"""CASE
+        WHEN contains(href, '/.') THEN NULL
+        WHEN {matches("href", _ORIGIN)} THEN href
+        WHEN {matches("href", "^/(?!/)")} THEN concat(nullif({_origin_of("start_url")}, ''), href)
+    END"""
+    unresolved = "if(plain_url IS NULL, href, NULL)"
+    resolved = _with_fields(derive(links, plain_url=plain), _link_url, "link_url string", unresolved, "start_url")
+    return derive(resolved, link_url="coalesce(plain_url, link_url)").drop("plain_url")
+
+
+def _origin_of(url: str) -> str:
+    return f"regexp_extract({url}, {literal(_ORIGIN)}, 0)"
 
 
 def _may_hold_an_index(layout: SiteLayout) -> str:
@@ -97,16 +111,21 @@ def page_records(fetches: DataFrame, layout: SiteLayout = USUAL_LAYOUT) -> DataF
 class Sites:
     """Stored sites, each URL as of its last successful fetch.
 
-    Pages are read once, where they lie; only the extracted links and facts are shuffled and joined. With
-    ``links_only``, pages that cannot hold an index are not parsed.
+    Pages are parsed where they lie, and only those that are needed: superseded fetches never, and detail pages only
+    if they are listed. Only the extracted links and facts are shuffled and joined.
     """
 
-    def __init__(self, fetches: DataFrame, layout: SiteLayout = USUAL_LAYOUT, links_only: bool = False):
-        html = f"if({_may_hold_an_index(layout)}, page_html, NULL)" if links_only else "page_html"
-        read = _with_fields(fetches.where(_IS_USABLE), partial(_read_page, layout), _PAGE_DDL, html)
-        extracted = project(read, "page_url", "fetch_id", *_LINK_FIELDS, *DRUG_FIELDS)
-        self._layout = layout
-        self._pages = Lookup(last_per_key(extracted, ["page_url"], "fetch_id"), "page_url")
+    def __init__(self, fetches: DataFrame, layout: SiteLayout = USUAL_LAYOUT):
+        self._layout, self._fetches = layout, project(fetches.where(_IS_USABLE), "page_url", "fetch_id", "page_html")
+        self._latest = Lookup(summarize(self._fetches, ["page_url"], fetch_id="max(fetch_id)"), "page_url")
+
+    @cached_property
+    def _pages(self) -> Lookup:
+        """The links of the pages that may hold an index."""
+        indexes = self._fetches.where(_may_hold_an_index(self._layout)).withColumnRenamed("fetch_id", "own_id")
+        current = self._latest.join(indexes).where("own_id = fetch_id")
+        read = _with_fields(current, partial(_read_page, self._layout), _LINKS_DDL, "page_html")
+        return Lookup(project(read, "page_url", *_LINK_FIELDS), "page_url")
 
     def _visit(self, links: DataFrame, url: str, how: str = "inner") -> DataFrame:
         return self._pages.join(derive(links, page_url=url), how)
@@ -132,18 +151,49 @@ class Sites:
             "start_url",
             "link_no",
             item_no="at + 1L",
-            detail_url="concat(regexp_extract(link_url, '^[^:/?#]+://[^/?#]*', 0), href)",
+            detail_url=f"concat({_origin_of('link_url')}, href)",
         )
 
     def unusable_index_pages(self, index_links: DataFrame) -> DataFrame:
         """The listed URLs that give no entries, with the ``problem``."""
         pages = self._visit(project(index_links, "link_url").distinct(), "link_url", "left")
         problem = "if(fetch_id IS NULL, 'no successful fetch', 'no entry list')"
-        return project(pages.where("entry_hrefs IS NULL"), "page_url", problem=problem)
+        return project(self._latest.join(pages.where("entry_hrefs IS NULL"), "left"), "page_url", problem=problem)
+
+    def failed_pages(self, detail_links: DataFrame) -> DataFrame:
+        """The listed detail URLs that have no successful fetch."""
+        return self._latest.join(project(detail_links, page_url="detail_url"), "anti").distinct()
+
+    def _with_fetch_id(self, detail_links: DataFrame) -> DataFrame:
+        return self._latest.join(derive(detail_links, page_url="detail_url")).drop("page_url")
+
+    def _with_html(self, fetch_ids: DataFrame) -> DataFrame:
+        return Lookup(fetch_ids.distinct(), "fetch_id").join(self._fetches.drop("page_url"))
+
+    def _facts(self, pages: DataFrame) -> DataFrame:
+        read = _with_fields(pages, partial(_read_page, self._layout), _RECORD_DDL, "page_html")
+        return project(read, "fetch_id", *DRUG_FIELDS)
 
     def drug_records(self, detail_links: DataFrame) -> DataFrame:
         """Extend each ``detail_url`` that has a page by the ``DRUG_FIELDS``, each null if the page lacks it."""
-        return project(self._visit(detail_links, "detail_url"), *detail_links.columns, *DRUG_FIELDS)
+        links = checkpoint(self._with_fetch_id(detail_links))
+        facts = Lookup(self._facts(self._with_html(project(links, "fetch_id"))), "fetch_id")
+        return facts.join(links).drop("fetch_id")
+
+    def record_batches(self, detail_links: DataFrame, batch: str) -> Iterator[DataFrame]:
+        """The ``drug_records`` for each value of an integer expression in turn, so that each can be saved when done.
+
+        For several batches, one pass first deals the links and pages into folders. No batch reads another's.
+        """
+        due = derive(self._with_fetch_id(detail_links), batch=batch)
+        links, measured = measured_checkpoint(due, batches="concat_ws(' ', collect_set(string(batch)))")
+        batches = sorted(map(int, measured["batches"].split()))
+        pages = self._with_html(project(links, "fetch_id", "batch"))
+        with WorkTables(links.sparkSession) as work:
+            if len(batches) > 1:
+                links, pages = (work.stored(rows.hint("rebalance", "batch"), "batch") for rows in (links, pages))
+            for wanted in (f"batch = {number}" for number in batches):
+                yield links.where(wanted).join(self._facts(pages.where(wanted)), "fetch_id").drop("fetch_id", "batch")
 
 
 def crawl_depths(fetches: DataFrame, layout: SiteLayout = USUAL_LAYOUT) -> DataFrame:

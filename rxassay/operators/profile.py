@@ -1,48 +1,28 @@
 """One profile row per dataset, whether datasets are tables, groups of a table's rows or delivered files."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from rxassay.functions.sql import derive, once, project, summarize
 from rxassay.operators.scoring import with_findings, with_scores
-from rxassay.operators.statistics import describe_measures, strong_pairs
-from rxassay.session import concurrently
-from rxassay.sources.scratch import checkpoint
-
-Section = Callable[[], DataFrame]
-
-
-def _per_dataset(name: str, rows: DataFrame) -> DataFrame:
-    item = f"struct({', '.join(column for column in rows.columns if column != 'dataset')})"
-    return checkpoint(summarize(rows, ["dataset"], **{name: f"sort_array(collect_list({item}))"}))
+from rxassay.operators.statistics import strong_pairs
 
 
-def profile(datasets: DataFrame, checks: Section, values: Section, pairs: Section) -> DataFrame:
+def profile(datasets: DataFrame, checks: DataFrame, measures: DataFrame, pairs: DataFrame) -> DataFrame:
     """Extend each row of ``datasets`` by its ``checks``, ``measures``, ``correlations``, ``findings`` and scores.
 
-    ``values`` and ``pairs`` give the inputs of ``describe_measures`` and ``strong_pairs``. The sections are computed
-    side by side and stored as arrays with an element per column or pair of columns, whatever the number of rows.
+    ``measures`` comes from ``describe_measures`` and ``pairs`` goes to ``strong_pairs``. One aggregate gathers the
+    sections into arrays with an element per column or pair of columns, whatever the number of rows.
     """
-    profiles, *sections = concurrently(
-        datasets.sparkSession,
-        [
-            lambda: checkpoint(datasets),
-            lambda: _per_dataset("checks", checks()),
-            lambda: _per_dataset("measures", describe_measures(values())),
-            lambda: _per_dataset("correlations", strong_pairs(pairs())),
-        ],
-    )
-    for section in sections:
-        profiles = profiles.join(section.hint("merge"), "dataset", "left")
+    sections = {"checks": checks, "measures": measures, "correlations": strong_pairs(pairs)}
+    rows = project(datasets, "dataset", own="struct(* EXCEPT (dataset))")
+    for name, section in sections.items():
+        items = project(section, "dataset", **{name: "struct(* EXCEPT (dataset))"})
+        rows = rows.unionByName(items, allowMissingColumns=True)
+    arrays = {name: f"sort_array(collect_list({name}))" for name in sections}
+    gathered = summarize(rows, ["dataset"], own="any_value(own, true)", **arrays)
+    profiles = project(gathered, "dataset", "own.*", *sections)
     measured = " AND ".join(f"array_contains(measures.column_name, pair.{side})" for side in ("column1", "column2"))
-    complete = derive(
-        profiles,
-        checks="coalesce(checks, array())",
-        measures="coalesce(measures, array())",
-        correlations=f"coalesce(filter(correlations, pair -> {measured}), array())",
-    )
-    return with_scores(with_findings(complete))
+    return with_scores(with_findings(derive(profiles, correlations=f"filter(correlations, pair -> {measured})")))
 
 
 def section_rows(profiles: DataFrame, section: str, key: str = "dataset") -> DataFrame:

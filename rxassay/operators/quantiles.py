@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rxassay.functions.numbers import settled
-from rxassay.functions.sql import derive, literal, summarize
+from rxassay.functions.sql import derive, let, literal, record, summarize
 from rxassay.operators.skew import Groups, Lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -33,6 +33,18 @@ def fence_bounds(lower: float = FENCE_FACTOR, upper: float = FENCE_FACTOR) -> di
     }
 
 
+def array_fences(numbers: str, lower: float = FENCE_FACTOR, upper: float = FENCE_FACTOR) -> str:
+    """A struct with the fences of the numbers in one array."""
+
+    def quartile(name: str) -> str:
+        at = f"({QUARTILES[name]}D * (size(ordered) - 1))"
+        below, above = (f"get(ordered, int({side}({at})))" for side in ("floor", "ceil"))
+        return f"{below} + ({at} - floor({at})) * ({above} - {below})"
+
+    bounds = let("q1", quartile("q1"), let("q3", quartile("q3"), record(**fence_bounds(lower, upper))))
+    return let("ordered", f"sort_array(array_compact({numbers}))", bounds)
+
+
 def is_outside(number: str, lower: str = "lower_bound", upper: str = "upper_bound") -> str:
     return f"({number} < {lower} OR {number} > {upper})"
 

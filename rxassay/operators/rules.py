@@ -77,10 +77,11 @@ class FileRules:
     """The catalog's rules, ready to be matched to files by name."""
 
     def __init__(self, rules: DataFrame):
-        self._lists = Lookup(rule_lists(rules), "dataset")
+        turns = summarize(unique_turns(rules), ["dataset"], unique_turns=in_order("column_name", "turn"))
+        self._lists = Lookup(rule_lists(rules).join(turns.hint("merge"), "dataset", "left"), "dataset")
 
     def attach(self, files: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the ``rule_lists`` of each row's ``file_path``."""
+        """Add the ``rule_lists`` and ``unique_turns`` of each row's ``file_path``."""
         return self._lists.join(derive(files, dataset=dataset_of("file_path")), how).drop("dataset")
 
 

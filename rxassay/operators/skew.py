@@ -28,11 +28,11 @@ def tasks_for(frame: DataFrame, rows: int) -> int:
     return max(1, math.ceil(rows / TASK_ROWS.of(frame.sparkSession)))
 
 
-def over_all_cores(frame: DataFrame, key: str) -> DataFrame:
+def over_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
     """Share out rows that each take much work. Spark would size their tasks by their few bytes."""
     spark = frame.sparkSession
     tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, key)
+    return frame.repartition(tasks, *keys)
 
 
 def _listed(columns: Sequence[str]) -> str:
@@ -129,6 +129,11 @@ class Groups:
         tasks = min(frame.sparkSession.sparkContext.defaultParallelism, 1 + rows // _ROWS_WORTH_A_TASK)
         return cls(stored.repartition(tasks, *map(quoted, keys)), keys, rows, has_hot_group=False)
 
+    @classmethod
+    def bounded(cls, frame: DataFrame, *keys: str) -> Self:
+        """Groups of which the caller knows that each fits one task."""
+        return cls(over_all_cores(frame, *keys), keys, rows=0, has_hot_group=False)
+
     def with_totals(self, **aggregates: str) -> Self:
         """Give every row its group's aggregates, each a single aggregate call."""
         if self.has_hot_group:

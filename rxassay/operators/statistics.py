@@ -57,12 +57,13 @@ def measure_columns(values: DataFrame) -> DataFrame:
     return columns.where("distinct_count != total_rows")
 
 
-def describe_measures(values: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
+def describe_measures(values: DataFrame, factor: float = FENCE_FACTOR, are_short: bool = False) -> DataFrame:
     """The rounded ``STATISTICS`` and ``OUTLIER_FIGURES`` of the ``measure_columns``.
 
-    Nulls must be among the values: they count as rows in the outlier share and in the test for keys.
+    Nulls must be among the values: they count as rows in the outlier share and in the test for keys. Columns that
+    are known to fit one task (``are_short``) need not be measured first.
     """
-    groups = Groups.of(values, *COLUMN)
+    groups = Groups.bounded(values, *COLUMN) if are_short else Groups.of(values, *COLUMN)
     if groups.has_hot_group:
         # Keys have the most distinct values of all, so it pays to set them aside before anything is sorted.
         groups = replace(groups, frame=Lookup(measure_columns(groups.frame), *COLUMN).join(groups.frame, "semi"))

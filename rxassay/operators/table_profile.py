@@ -1,19 +1,17 @@
 """Profiles of typed tables."""
 
 from collections.abc import Collection, Mapping
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from rxassay.functions.numbers import finite
-from rxassay.functions.sql import derive, literal, project, quoted
-from rxassay.operators.cells import Cells, Tables, side_by_side, table_shapes
+from rxassay.functions.sql import literal, project, quoted, summarize
+from rxassay.operators.cells import Cells, Tables, session_of, table_shapes, union_all
 from rxassay.operators.checks import TableChecks, rule_checks
 from rxassay.operators.profile import profile
-from rxassay.operators.statistics import may_measure, pearson
-
-# A correlation keeps 14 numbers, and Spark compiles no aggregate that keeps more than 100.
-PAIRS_PER_SCAN = 5
+from rxassay.operators.statistics import describe_measures, may_measure, measure_columns, pearson, strong_pairs
+from rxassay.sources.scratch import checkpoint
+from rxassay.sources.tables import local_table
 
 
 def measure_values(tables: Tables, dataset: str | None = None) -> DataFrame:
@@ -21,26 +19,37 @@ def measure_values(tables: Tables, dataset: str | None = None) -> DataFrame:
     return Cells(tables, lambda _, field: may_measure(field), dataset).value_counts().drop("data_type")
 
 
-def _measure_pairs(tables: Tables, dataset: str | None) -> DataFrame:
-    prepared, pairs = {}, {}
+def measure_pairs(tables: Tables, dataset: str | None = None) -> DataFrame:
+    """The correlation ``r`` of every two measures of a table, from one scan. A task sends on one row per pair."""
+    names, rows = [], []
     for name, table in tables.items():
-        measures = {f"_measure{at}": field.name for at, field in enumerate(table.schema) if may_measure(field)}
-        prepared[name] = derive(table, **{alias: finite(quoted(column)) for alias, column in measures.items()})
-        pairs[name] = [
-            {"column1": literal(measures[x]), "column2": literal(measures[y]), "r": pearson(x, y)}
-            for x, y in combinations(measures, 2)
-        ]
-    return side_by_side(prepared, pairs, "column1 string, column2 string, r double", dataset, PAIRS_PER_SCAN)
+        measures = [field.name for field in table.schema if may_measure(field)]
+        numbers = f"cast(array({', '.join(finite(quoted(column)) for column in measures)}) AS array<double>)"
+        own = project(table, dataset=dataset or literal(name), first_place=str(len(names)), numbers=numbers)
+        rows.append(own if len(measures) > 1 else own.limit(0))
+        names += measures
+    singles = project(union_all(rows), "*", "posexplode(numbers) AS (one, x)")
+    pairs = project(singles, "*", "posexplode(numbers) AS (other, y)").where("one < other")
+    moments = summarize(pairs, ["dataset", "first_place", "one", "other"], r=pearson("x", "y"))
+    column1, column2 = (f"cast({literal(names)} AS array<string>)[first_place + {at}]" for at in ("one", "other"))
+    return project(moments, "dataset", "r", column1=column1, column2=column2)
+
+
+def strong_correlations(tables: Tables) -> DataFrame:
+    """The strongly correlated pairs of measures. Only their columns' values are counted, to tell which are keys."""
+    strong = strong_pairs(measure_pairs(tables))
+    pairs = {pair: {(pair.dataset, pair.column1), (pair.dataset, pair.column2)} for pair in strong.collect()}
+    involved = set().union(*pairs.values())
+    values = Cells(tables, lambda name, field: (name, field.name) in involved).value_counts()
+    measures = {(row.dataset, row.column_name) for row in measure_columns(values).collect()}
+    return local_table(session_of(tables), [pair for pair, both in pairs.items() if both <= measures], strong.schema)
 
 
 def profile_tables(tables: Tables, checks: TableChecks | None = None, dataset: str | None = None) -> DataFrame:
-    """One profile row, with the shape, per table or per value of the ``dataset`` expression."""
-    return profile(
-        table_shapes(tables, dataset),
-        lambda: rule_checks(tables, checks or {}, dataset),
-        lambda: measure_values(tables, dataset),
-        lambda: _measure_pairs(tables, dataset),
-    )
+    """One stored profile row, with the shape, per table or per value of the ``dataset`` expression."""
+    shapes, results = table_shapes(tables, dataset), rule_checks(tables, checks or {}, dataset)
+    measures = describe_measures(measure_values(tables, dataset))
+    return checkpoint(profile(shapes, results, measures, measure_pairs(tables, dataset)))
 
 
 def profile_groups(table: DataFrame, group_by: str, checks: Mapping[str, Collection[str]]) -> DataFrame:

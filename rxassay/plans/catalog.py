@@ -7,7 +7,6 @@ from rxassay.operators import entities, file_catalog, rules
 from rxassay.operators.checks import CHECKS
 from rxassay.operators.discovery import Registry, skipped_files
 from rxassay.session import concurrently
-from rxassay.settings import ENTITY_MODEL
 from rxassay.sources.catalogs import write_catalog
 from rxassay.sources.outputs import output_root, published, read_table, replace_table
 from rxassay.sources.scratch import checkpoint
@@ -23,12 +22,11 @@ def _column_flags(spark: SparkSession, data_dir: str, *flags: str) -> DataFrame:
     return project(file_catalog.column_flags(_all_sheets(spark, data_dir)), *FILE_COLUMN, *flags)
 
 
-def _registered_sheets(spark: SparkSession, data_dir: str, sample_records: int | None = None) -> list:
+def _registered_sheets(spark: SparkSession, data_dir: str) -> list:
     """The sheets of the registered sources, and the listing of the whole zone."""
     files, entries = load_all(spark, data_dir, "landing_files", "source_registry")
     registry = Registry(entries)
-    decoded = decode_files(registry.registered(files), workbooks=True)
-    sheets = Sheets.of(file_catalog.sampled(decoded, sample_records) if sample_records else decoded)
+    sheets = Sheets.read(registry.registered(files), workbooks=True)
     return concurrently(spark, [sheets.stored, lambda: registry.discover(files)])
 
 
@@ -44,14 +42,9 @@ def save_catalog(sheets: Sheets, discovered: DataFrame, root: str) -> DataFrame:
     return catalog
 
 
-def build_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sample_records: int | None = None
-) -> DataFrame:
-    """Infer a catalog row for every column of every registered CSV file and workbook, and save the catalog.
-
-    All records count, unless ``sample_records`` asks for a quick catalog from each file's first ones.
-    """
-    return save_catalog(*_registered_sheets(spark, data_dir, sample_records), output_root(spark, output_dir))
+def build_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Infer a catalog row for every column of every registered CSV file and workbook, from all records, and save it."""
+    return save_catalog(*_registered_sheets(spark, data_dir), output_root(spark, output_dir))
 
 
 def review_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,14 +91,9 @@ def flag_file_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_catalog.key_flags(_all_sheets(spark, data_dir).stored())
 
 
-def tag_money_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the amounts and quantities in each file column, those written in words included.
-
-    The setting ``spark.rxassay.entityModel`` names a pretrained spaCy model to use; without it, word lists are used.
-    """
-    model = spark.conf.get(ENTITY_MODEL, None)
-    sheets = _all_sheets(spark, data_dir)
-    return entities.tag_columns(sheets.stored(), entities.spacy_model(model)) if model else entities.tag_columns(sheets)
+def tag_amount_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the amounts and quantities in each file column by word lists, those written in words included."""
+    return entities.tag_columns(_all_sheets(spark, data_dir))
 
 
 def sampled_catalog_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructField
 
 from rxassay.functions.sql import project
 from rxassay.functions.types import is_text
-from rxassay.operators import cells, relations, sketches, table_catalog
+from rxassay.operators import cells, dependencies, relations, sketches, table_catalog
 from rxassay.operators.skew import numbered
 from rxassay.sources.catalogs import write_catalog
 from rxassay.sources.outputs import output_root
@@ -93,3 +93,10 @@ def approx_outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find text columns with similar content under different names, within and across datasets."""
     return sketches.approx_column_overlap(load_data_columns(spark, data_dir))
+
+
+def discover_column_dependencies(
+    spark: SparkSession, data_dir: str, max_pct: float = dependencies.MAX_VIOLATION_PCT
+) -> DataFrame:
+    """Find the columns that nearly determine another, and count the rows that contradict them."""
+    return dependencies.near_dependencies(load_data_columns(spark, data_dir), max_pct)

@@ -1,22 +1,30 @@
 """Jobs that build the name dictionary from stored pages.
 
-The three steps hand over through text lists of URLs. A step that finds no list from the step before runs that first.
+The three steps hand over through plain text lists of URLs, and a step can be given one's own list. Otherwise it takes
+the list of the step before, and runs that step first if there is none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxassay.functions.sql import project
-from rxassay.operators import pages
-from rxassay.operators.matching import QuickNameMatcher, usable_names
-from rxassay.operators.pages import Sites
+from rxassay.functions.sql import derive, project
+from rxassay.operators import file_repair, pages
+from rxassay.operators.matching import likely_matches, usable_names
+from rxassay.operators.pages import DRUG_FIELDS, Sites
+from rxassay.operators.quantiles import FENCE_FACTOR
+from rxassay.plans.zones import repair_zone
 from rxassay.session import concurrently
-from rxassay.sources.dictionaries import append_records, read_links, write_links
-from rxassay.sources.outputs import output_root, published, read_table, replace_table
-from rxassay.sources.scratch import checkpoint
+from rxassay.settings import BATCH_LINES
+from rxassay.sources.dictionaries import LINE_KEY, RecordStore, read_dictionary, read_links, write_links
+from rxassay.sources.outputs import current, output_root, published, read_table, replace_table
 from rxassay.sources.tables import load, spread
 
 _INDEX_LIST = "dictionary/index_urls"
 _DETAIL_LIST = "dictionary/detail_urls"
+_RECORDS = "dictionary/records"
+
+# Where a link was found. A line of one's own counts as a link of the empty start URL.
+_INDEX_ORIGIN = {"start_url": "''", "link_no": "line_no"}
+_DETAIL_ORIGIN = {**_INDEX_ORIGIN, "item_no": "0L"}
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,24 +32,34 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _save_index_links(sites: Sites, root: str) -> DataFrame:
-    links = checkpoint(sites.index_links())
-    write_links(links, "link_url", ["start_url", "link_no"], f"{root}/{_INDEX_LIST}")
-    return links
+    return write_links(sites.index_links(), "link_url", list(_INDEX_ORIGIN), f"{root}/{_INDEX_LIST}")
 
 
-def _save_detail_links(spark: SparkSession, sites: Sites, root: str) -> DataFrame:
-    if not published(spark, f"{root}/{_INDEX_LIST}"):
+def _save_detail_links(spark: SparkSession, sites: Sites, root: str, index_list: str | None = None) -> DataFrame:
+    if not index_list and not published(spark, f"{root}/{_INDEX_LIST}"):
         _save_index_links(sites, root)
-    index_links = read_links(spark, "link_url", f"{root}/{_INDEX_LIST}")
-    links = checkpoint(sites.detail_links(index_links))
-    concurrently(
-        spark,
-        [
-            lambda: write_links(links, "detail_url", ["start_url", "link_no", "item_no"], f"{root}/{_DETAIL_LIST}"),
-            lambda: replace_table(sites.unusable_index_pages(index_links), f"{root}/dictionary/unusable_index_pages"),
-        ],
-    )
-    return links
+    listed = read_links(spark, index_list or current(spark, f"{root}/{_INDEX_LIST}"), link_url="url", **_INDEX_ORIGIN)
+    writes = [
+        lambda: write_links(sites.detail_links(listed), "detail_url", list(_DETAIL_ORIGIN), f"{root}/{_DETAIL_LIST}"),
+        lambda: replace_table(sites.unusable_index_pages(listed), f"{root}/dictionary/unusable_index_pages"),
+    ]
+    return concurrently(spark, writes)[0]
+
+
+def _store_records(spark: SparkSession, sites: Sites, root: str, detail_list: str | None = None) -> DataFrame:
+    """Extract and save the records of the lines that the store lacks. Returns every line and its stored record."""
+    if not detail_list and not published(spark, f"{root}/{_DETAIL_LIST}"):
+        _save_detail_links(spark, sites, root)
+    path, store = detail_list or current(spark, f"{root}/{_DETAIL_LIST}"), RecordStore(spark, f"{root}/{_RECORDS}")
+    lines = derive(read_links(spark, path, **_DETAIL_ORIGIN), detail_url="url")
+
+    def extract() -> None:
+        waiting = lines.join(store.origins(), LINE_KEY, "anti")
+        for records in sites.record_batches(waiting, f"(line_no - 1) div {BATCH_LINES.of(spark)}"):
+            store.append(records)
+
+    concurrently(spark, [extract, lambda: replace_table(sites.failed_pages(lines), f"{root}/dictionary/failed_pages")])
+    return lines.join(derive(store.origins(), is_stored="true"), LINE_KEY, "left")
 
 
 def _extracted_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,21 +69,49 @@ def _extracted_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_index_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow two levels of index navigation from each start page, and write the list of index URLs."""
-    return _save_index_links(Sites(_fetches(spark, data_dir), links_only=True), output_root(spark, output_dir))
+    return _save_index_links(Sites(_fetches(spark, data_dir)), output_root(spark, output_dir))
 
 
-def collect_detail_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def collect_detail_links(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_list: str | None = None
+) -> DataFrame:
     """Take the entries of each listed index page, write the list of detail URLs and report unusable pages."""
-    return _save_detail_links(spark, Sites(_fetches(spark, data_dir), links_only=True), output_root(spark, output_dir))
+    return _save_detail_links(spark, Sites(_fetches(spark, data_dir)), output_root(spark, output_dir), index_list)
 
 
-def build_drug_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_drug_dictionary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, detail_list: str | None = None
+) -> DataFrame:
     """Extract name, generic name and class from each listed detail page, and append them to the record store."""
-    root, sites = output_root(spark, output_dir), Sites(_fetches(spark, data_dir))
-    if not published(spark, f"{root}/{_DETAIL_LIST}"):
-        _save_detail_links(spark, sites, root)
-    links = read_links(spark, "detail_url", f"{root}/{_DETAIL_LIST}")
-    return append_records(sites.drug_records(links), f"{root}/dictionary/records")
+    lines = _store_records(spark, Sites(_fetches(spark, data_dir)), output_root(spark, output_dir), detail_list)
+    return project(lines.where("is_stored"), *_DETAIL_ORIGIN, "detail_url", *DRUG_FIELDS)
+
+
+def records_from_list(fetches: DataFrame, url_list: str, root: str, lists_details: bool = False) -> DataFrame:
+    """Fill the record store from one's own list of index URLs, or of detail URLs, and report on each detail line."""
+    spark, sites = fetches.sparkSession, Sites(spread(fetches, "fetch_id"))
+    if not lists_details:
+        _save_detail_links(spark, sites, root, url_list)
+    lines = _store_records(spark, sites, root, url_list if lists_details else None)
+    return project(lines, "line_no", "detail_url", "if(is_stored, 'extracted', 'failed') AS status", *DRUG_FIELDS)
+
+
+def repair_from_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lower: float = FENCE_FACTOR,
+    upper: float = FENCE_FACTOR,
+) -> DataFrame:
+    """Extend the saved dictionary from the pages, repair the raw zone with it, and tell where each name came from."""
+    root = output_root(spark, output_dir)
+    store = RecordStore(spark, f"{root}/{_RECORDS}")
+    store.start_with(load(spark, data_dir, "drug_dictionary"))
+    build_drug_dictionary(spark, data_dir, root)
+    saved = store.origins().where("url IS NULL").count()
+    repaired = repair_zone(read_dictionary(spark, store.folder), data_dir, root, lower, upper)
+    source = f"CASE WHEN entry_no <= {saved} THEN 'saved' WHEN entry_no > {saved} THEN 'pages' ELSE 'none' END"
+    return derive(file_repair.repaired_names(repaired), name_source=source).drop("entry_no")
 
 
 def merge_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,5 +130,5 @@ def approx_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the encounters' drug names against the growing dictionary of the pages, allowing a few misses."""
     dictionary = project(_extracted_records(spark, data_dir), "xxhash64(drug_name) AS entry_no", "drug_name")
     names = project(load(spark, data_dir, "encounters"), name="drug_name")
-    matches = QuickNameMatcher(dictionary).close_matches(names)
+    matches = likely_matches(names, dictionary)
     return project(usable_names(names).join(matches, "name", "left"), "name AS drug_name", "matched_name", "score")

@@ -104,7 +104,7 @@ def product_sale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strong_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of measures that move together strongly."""
-    return section_rows(table_profile.profile_tables(load_data_columns(spark, data_dir)), "correlations")
+    return table_profile.strong_correlations(load_data_columns(spark, data_dir))
 
 
 def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:

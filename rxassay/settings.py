@@ -20,5 +20,11 @@ TASK_ROWS = Limit("spark.rxassay.taskRows", 1_000_000)
 BROADCAST_BYTES = Limit("spark.rxassay.broadcastBytes", 64 << 20)
 # The most input that one batch of a stream takes.
 BATCH_BYTES = Limit("spark.rxassay.batchBytes", 256 << 30)
-# The name of a spaCy model for tagging amounts and units. Without one, word lists are used.
-ENTITY_MODEL = "spark.rxassay.entityModel"
+# The most records of a delivered file that are handled as one block.
+BLOCK_RECORDS = Limit("spark.rxassay.blockRecords", 20_000)
+# The most lines of a URL list whose records are extracted and saved as one batch.
+BATCH_LINES = Limit("spark.rxassay.batchLines", 250_000)
+# The number of buckets with which a stream's keyed table is created.
+TABLE_BUCKETS = Limit("spark.rxassay.tableBuckets", 16)
+# Where jobs write when they are given no output folder.
+OUTPUT_DIR = "spark.rxassay.outputDir"

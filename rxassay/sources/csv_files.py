@@ -30,7 +30,22 @@ _ERROR = f"""CASE
 END"""
 
 
-def _fields(line: str) -> str:
+def is_whole_record(text: str) -> str:
+    """Whether a text without a line break outside quotes has closed all its quotes."""
+    return matches_whole(text, _RECORD)
+
+
+def record_lines(text: str) -> str:
+    """A text as the array of its non-empty records, each as written."""
+    return f"array_remove(regexp_extract_all({text}, {literal(_NEXT_LINE)}), '')"
+
+
+def first_record_line(text: str) -> str:
+    """The first of the ``record_lines``, or null, without cutting up the rest."""
+    return f"nullif(regexp_extract({text}, {literal(rf'\A(?:\r?\n)*+({_RECORD})')}), '')"
+
+
+def record_fields(line: str) -> str:
     opening = literal(r"\A" + _QUOTED)
     unquoted = f"""concat(replace(regexp_extract(field, {opening}), '""', '"'), regexp_replace(field, {opening}, ''))"""
     cut = f"regexp_extract_all(concat({line}, ','), {literal(_NEXT_FIELD)})"
@@ -38,6 +53,12 @@ def _fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
+def padded_records(lines: str, header: str) -> str:
+    """The cells of some ``record_lines``. Short records are padded to the header, and missing values are null."""
+    padded = f"zip_with({header}, {record_fields('line')}, (name, cell) -> {nullify('cell')})"
+    return f"transform({lines}, line -> {padded})"
+
+
 def decode_csv(files: DataFrame) -> DataFrame:
     """Decode the ``.csv`` rows of a table of files (``file_path``, ``modified_at``, ``file_bytes``).
 
@@ -53,11 +74,10 @@ def decode_csv(files: DataFrame) -> DataFrame:
         "modified_at",
         byte_count="bigint(length(file_bytes))",
         encoding="if(is_utf8, 'utf-8', 'latin-1')",
-        lines=f"array_remove(regexp_extract_all({_TEXT}, {literal(_NEXT_LINE)}), '')",
+        lines=record_lines(_TEXT),
     )
-    headed = derive(lines, header=_fields("get(lines, 0)"))
-    padded = f"zip_with(header, {_fields('line')}, (name, cell) -> {nullify('cell')})"
-    cut = derive(headed, records=f"transform(slice(lines, 2, size(lines)), line -> {padded})")
+    headed = derive(lines, header=record_fields("get(lines, 0)"))
+    cut = derive(headed, records=padded_records("slice(lines, 2, size(lines))", "header"))
     outcome = record(
         error="error", header="if(error IS NULL, header, NULL)", records="if(error IS NULL, records, NULL)"
     )

@@ -4,7 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxassay.functions.sql import matches, project
 from rxassay.sources.outputs import qualified
+from rxassay.sources.scratch import measured_checkpoint
+from rxassay.sources.tables import local_table
 
 MANIFEST = "_manifest"
 _MANIFEST_DDL = "file_path string, location string"
@@ -24,20 +26,6 @@ _BATCH_BYTES = 16 << 20
 _UNSAFE_PATH = rf"(?:\A|/)\.{{0,2}}(?:/|\z)|\A{MANIFEST}/|\x00"
 
 
-def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under a folder, as a table of files.
-
-    As in any Spark source, empty files and names that start with ``_`` or ``.`` are not listed.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return project(
-        files,
-        file_path=f"substr(path, {len(qualified(spark, root)) + 2})",
-        modified_at="cast(modificationTime AS timestamp_ntz)",
-        file_bytes="content",
-    )
-
-
 def _open(root: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified path, and the path within it."""
     if root.startswith("file:"):
@@ -46,7 +34,7 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream sorted lines into their files. A file appears whole or not at all, so a retried task is harmless."""
+    """Stream sorted pieces into their files. A file appears whole or not at all, so a retried task is harmless."""
     system, base = _open(root)
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     written = []
@@ -63,18 +51,19 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.RecordBatch.from_pylist(written)
 
 
-def write_folder(lines: DataFrame, root: str) -> None:
-    """Write rows of ``file_path``, ``line_no`` and ``line`` as UTF-8 files under a new folder, with a manifest.
+def write_folder(pieces: DataFrame, root: str) -> None:
+    """Write rows of ``file_path``, ``piece_no`` and ``text`` as UTF-8 files under a new folder, with a manifest.
 
-    Spark's writers cannot name their files, so tasks write them. A path that is unsafe to use as it is gets a
-    digest as its location; the manifest maps every path to its location.
+    Spark's writers cannot name their files, so tasks write them. A piece that ``is_whole`` is written where it lies.
+    A path that is unsafe to use as it is gets a digest as its location; the manifest maps every path to its location.
     """
     too_long = "exists(split(file_path, '/'), name -> octet_length(name) > 255)"
     substitute = "concat('unsafe-paths/', sha2(file_path, 256), '.csv')"
     location = f"if({matches('file_path', _UNSAFE_PATH)} OR {too_long}, {substitute}, file_path)"
-    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    encoded = project(ordered, "file_path", location=location, line=r"binary(concat(line, '\n'))")
-    manifest = encoded.mapInArrow(partial(_write_files, qualified(lines.sparkSession, root)), _MANIFEST_DDL)
+    gathered = pieces.where("NOT is_whole").repartition("file_path").sortWithinPartitions("file_path", "piece_no")
+    ordered = pieces.where("is_whole").union(gathered)
+    encoded = project(ordered, "file_path", location=location, line=r"binary(concat(text, '\n'))")
+    manifest = encoded.mapInArrow(partial(_write_files, qualified(pieces.sparkSession, root)), _MANIFEST_DDL)
     manifest.write.parquet(f"{root}/{MANIFEST}")
 
 
@@ -82,8 +71,8 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     system, base = _open(root)
     files, size = [], 0
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        with system.open_input_file(f"{base}/{entry['location']}") as stream:
-            files.append({"file_path": entry["file_path"], "file_bytes": stream.read()})
+        with system.open_input_file(f"{base}/{entry.pop('location')}") as stream:
+            files.append({**entry, "file_bytes": stream.read()})
         size += len(files[-1]["file_bytes"])
         if size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(files)
@@ -92,10 +81,55 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_pylist(files)
 
 
+def _with_bytes(entries: DataFrame, root: str) -> DataFrame:
+    reader = partial(_read_files, qualified(entries.sparkSession, root))
+    return entries.mapInArrow(reader, "file_path string, modified_at timestamp_ntz, file_bytes binary")
+
+
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = _open(root)
+    for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
+        entries = [
+            {
+                "file_path": posixpath.join(folder, info.base_name),
+                "modified_micros": (info.mtime_ns or 0) // 1000,
+                "is_folder": not info.is_file,
+            }
+            for info in system.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
+            if info.type in (fs.FileType.File, fs.FileType.Directory)
+        ]
+        if entries:
+            yield pa.RecordBatch.from_pylist(entries)
+
+
+def read_folder(spark: SparkSession, root: str, files_per_task: int = 10_000) -> DataFrame:
+    """Every file under a folder, as a table of files.
+
+    Tasks list the tree level by level. Spark's own sources would omit empty files and names starting with _ or a dot.
+    """
+    cores, lister = spark.sparkContext.defaultParallelism, partial(_list_folders, qualified(spark, root))
+    folders, levels, file_count = local_table(spark, [("",)], "file_path string"), [], 0
+    while True:
+        listed = folders.mapInArrow(lister, "file_path string, modified_micros bigint, is_folder boolean")
+        level, measured = measured_checkpoint(listed, files="count_if(NOT is_folder)", folders="count_if(is_folder)")
+        levels.append(level.where("NOT is_folder"))
+        file_count += measured["files"]
+        if not measured["folders"]:
+            break
+        folders = level.where("is_folder").repartition(min(cores, measured["folders"]), "file_path")
+    files = reduce(DataFrame.union, levels).repartition(max(cores, file_count // files_per_task), "file_path")
+    modified_at = "cast(timestamp_micros(modified_micros) AS timestamp_ntz)"
+    return _with_bytes(project(files, "file_path", modified_at=modified_at, location="file_path"), root)
+
+
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The ``location`` under the folder of each ``file_path`` that ``write_folder`` wrote."""
+    return spark.read.schema(_MANIFEST_DDL).parquet(f"{root}/{MANIFEST}")
+
+
 def read_written_folder(spark: SparkSession, root: str, files_per_task: int = 10_000) -> DataFrame:
     """The files of ``write_folder`` as a table of files. Tasks follow the manifest, so nothing lists the tree."""
-    manifest = spark.read.schema(_MANIFEST_DDL).parquet(f"{root}/{MANIFEST}")
+    manifest = read_manifest(spark, root)
     tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // files_per_task)
-    entries = manifest.repartition(tasks, "file_path")
-    files = entries.mapInArrow(partial(_read_files, qualified(spark, root)), "file_path string, file_bytes binary")
-    return project(files, "file_path", "localtimestamp() AS modified_at", "file_bytes")
+    entries = project(manifest, "file_path", "localtimestamp() AS modified_at", "location")
+    return _with_bytes(entries.repartition(tasks, "file_path"), root)

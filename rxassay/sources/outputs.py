@@ -5,14 +5,18 @@ exists, and the newest such version is the output. Nothing is ever deleted here:
 storage's retention policy.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rxassay.settings import OUTPUT_DIR
 from rxassay.sources.scratch import locate, new_folder
 from rxassay.sources.tables import local_table
 
+logger = logging.getLogger(__name__)
+
 MARKER = "_PUBLISHED"
 _VERSION = "v" + "[0-9]" * 6
 
@@ -39,9 +43,22 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: the given folder, or a new one in the shared checkpoint folder."""
-    return output_dir.rstrip("/") if output_dir else new_folder(spark, "output")
+    """Where a job writes: the given folder, else that of the output setting, else a new one in the shared folder."""
+    if chosen := output_dir or spark.conf.get(OUTPUT_DIR, None):
+        return chosen.rstrip("/")
+    folder = new_folder(spark, "output")
+    logger.warning("%s is not set, so this job writes to %s and a rerun will start afresh", OUTPUT_DIR, folder)
+    return folder
 
 
 def versions(spark: SparkSession, output: str) -> list[str]:

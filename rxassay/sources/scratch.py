@@ -55,8 +55,8 @@ def measured_checkpoint(frame: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return checkpoint(watched), observation.get
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path, compression="zstd")
+def _written(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    frame.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -91,9 +91,9 @@ class WorkTables:
             system, location = locate(self._spark, self._made.pop(0))
             system.delete(location, True)
 
-    def stored(self, frame: DataFrame) -> DataFrame:
+    def stored(self, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         self._made.append(new_folder(self._spark, "work"))
-        return _written(frame, self._made[-1])
+        return _written(frame, self._made[-1], partition_by)
 
     def measured(self, frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
         watched, observation = _observed(frame, aggregates)

@@ -5,7 +5,7 @@ and shuffle only the summaries. A file is a single value in its table, so one ta
 that is a dataset for ``large_csv``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -14,13 +14,12 @@ from rxassay.functions.numbers import finite
 from rxassay.functions.sql import derive, one_of, project, record
 from rxassay.functions.text import squeeze
 from rxassay.functions.types import NUMERIC_TYPES, inferred_type
-from rxassay.settings import TASK_ROWS
+from rxassay.settings import BLOCK_RECORDS, TASK_ROWS
 from rxassay.sources.csv_files import decode_csv
 from rxassay.sources.scratch import checkpoint, measured_checkpoint
 from rxassay.sources.tables import spread
 from rxassay.sources.workbooks import decode_workbooks
 
-BLOCK_RECORDS = 2_000
 FILE_COLUMN = ("file_path", "column_sequence", "column_name")
 
 
@@ -40,6 +39,8 @@ CELL_NUMBER = finite("try_cast(cell AS double)")
 # A decoded file's ``clean_names``, and whether the column at index ``at`` is the first with its clean name.
 CLEAN_NAMES = f"transform(header, name -> {squeeze('name')})"
 IS_KEPT = "array_position(clean_names, clean_names[at]) = at + 1"
+# Whether a block's file has further blocks.
+IS_LONG = "coalesce(size(get(columns, 0).cells) < total_rows, false)"
 
 _FILE = ("file_path", "modified_at", "error")
 
@@ -81,10 +82,12 @@ class Sheets:
 
     A column has its ``column_sequence``, its ``column_name`` as written, its ``clean_name``, whether it is ``kept``
     (the first with that clean name), its ``data_type``, its ``cells`` in the block and the ``previous`` cell.
-    Every file has at least one block; that of an unreadable file has no columns.
+    Every file has at least one block; that of an unreadable file has no columns. Unless it is known that every file
+    has just one, ``has_long_files`` holds.
     """
 
     blocks: DataFrame
+    has_long_files: bool = True
 
     @classmethod
     def read(cls, files: DataFrame, workbooks: bool = False) -> Self:
@@ -93,30 +96,33 @@ class Sheets:
     @classmethod
     def of(cls, decoded: DataFrame) -> Self:
         """Type the columns of decoded files and cut them into blocks."""
+        block_records = BLOCK_RECORDS.of(decoded.sparkSession)
         part = f"""struct(
             whole.column_sequence, whole.column_name, whole.clean_name, whole.kept,
             data_types[at] AS data_type,
             get(whole.cells, skipped - 1) AS previous,
-            slice(whole.cells, skipped + 1, {BLOCK_RECORDS}) AS cells)"""
+            slice(whole.cells, skipped + 1, {block_records}) AS cells)"""
         block = record(first_record="skipped + 1L", columns=f"transform(wholes, (whole, at) -> {part})")
-        starts = f"sequence(0, int(greatest(total_rows - 1, 0)), {BLOCK_RECORDS})"
+        starts = f"sequence(0, int(greatest(total_rows - 1, 0)), {block_records})"
         blocks = f"inline(transform({starts}, skipped -> {block}))"
         return cls(project(_typed_columns(decoded), *_FILE, "total_rows", blocks))
 
     def stored(self) -> Self:
         """Decode once, for a job that reads the sheets several times, and share out the blocks of very long files."""
         limit = TASK_ROWS.of(self.blocks.sparkSession)
-        is_long = f"(total_rows > {BLOCK_RECORDS} AND total_rows * array_size(columns) > {limit}) IS TRUE"
-        # Each block of a long file is part of a task's load, and at most a whole one.
-        load = f"if({is_long}, least({BLOCK_RECORDS} * array_size(columns) / {limit}, 1), 0)"
-        blocks, measured = measured_checkpoint(self.blocks, tasks=f"coalesce(ceil(sum({load})), 0)")
+        is_heavy = f"{IS_LONG} AND total_rows * array_size(columns) > {limit}"
+        # Each block of such a file is part of a task's load, and at most a whole one.
+        load = f"if({is_heavy}, least(size(columns[0].cells) * array_size(columns) / {limit}, 1), 0)"
+        blocks, measured = measured_checkpoint(
+            self.blocks, tasks=f"coalesce(ceil(sum({load})), 0)", long_blocks=f"count_if({IS_LONG})"
+        )
         if measured["tasks"]:
-            shared = checkpoint(blocks.where(is_long).repartition(measured["tasks"], "file_path", "first_record"))
-            blocks = blocks.where(f"NOT ({is_long})").unionByName(shared)
-        return type(self)(blocks)
+            shared = checkpoint(blocks.where(is_heavy).repartition(measured["tasks"], "file_path", "first_record"))
+            blocks = blocks.where(f"NOT ({is_heavy})").unionByName(shared)
+        return type(self)(blocks, has_long_files=measured["long_blocks"] > 0)
 
     def where(self, condition: str) -> Self:
-        return type(self)(self.blocks.where(condition))
+        return replace(self, blocks=self.blocks.where(condition))
 
     def files(self) -> DataFrame:
         """One row per file: its first block."""

@@ -1,27 +1,26 @@
 """A table with one row per key that a stream keeps up to date."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rxassay.functions.sql import derive, project, quoted
-from rxassay.operators.skew import Lookup
-from rxassay.sources.outputs import append_batch, published
+from rxassay.settings import TABLE_BUCKETS
+from rxassay.sources.outputs import find, publish, published, read_note, write_note
 from rxassay.sources.tables import local_table
 
-
-def _batch_of(folder: str) -> str:
-    return folder.split("/")[-2]
+MANIFEST = "_manifest.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table is its last snapshot merged with the batches of changes since then.
+    """Parquet folders, one per bucket of the key's hash, that together hold exactly one row per key.
 
-    A batch writes only its own rows, and the table is rewritten once per ``changes_per_snapshot`` batches.
-    ``winners`` reduces rows to one per key by a total order, so neither arrival order nor replays matter.
+    A batch merges the buckets that it touches into a new version, whose manifest lists them beside the untouched ones
+    of earlier versions. ``winners`` reduces rows to one per key by a total order, so arrival order does not matter.
     """
 
     spark: SparkSession
@@ -29,34 +28,37 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     winners: Callable[[DataFrame], DataFrame]
-    changes_per_snapshot: int = 32
 
-    def _parts(self) -> tuple[list[str], list[str]]:
-        snapshot = published(self.spark, f"{self.folder}/snapshots/*")[-1:]
-        merged_through = _batch_of(snapshot[0]) if snapshot else ""
-        changes = published(self.spark, f"{self.folder}/changes/*")
-        return snapshot, [part for part in changes if _batch_of(part) > merged_through]
+    def _manifest(self) -> dict:
+        if finished := published(self.spark, self.folder):
+            return json.loads(read_note(self.spark, f"{finished[-1]}/{MANIFEST}"))
+        return {"batch": None, "bucket_count": TABLE_BUCKETS.of(self.spark), "buckets": {}}
 
-    def _load(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+    def _load(self, buckets: Iterable[str]) -> DataFrame:
+        if paths := [f"{self.folder}/{bucket}" for bucket in buckets]:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return local_table(self.spark, [], self.schema)
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
-        append_batch(self.winners(rows), f"{self.folder}/changes", batch)
-        if len(self._parts()[1]) >= self.changes_per_snapshot:
-            append_batch(self.read(), f"{self.folder}/snapshots", batch)
+        """Merge a batch into the table and publish the result. A replay of the last batch changes nothing."""
+        manifest = self._manifest()
+        if manifest["batch"] == batch:
+            return
+        stored = manifest["buckets"]
+        bucket = f"string(pmod(xxhash64({', '.join(map(quoted, self.keys))}), {manifest['bucket_count']}))"
+        touched = [name for (name,) in project(rows, bucket).distinct().collect()] if stored else []
+        merged = self.winners(rows.unionByName(self._load(stored[name] for name in touched if name in stored)))
+
+        def write(version: str) -> None:
+            by_bucket = derive(merged, key_bucket=bucket).hint("rebalance", "key_bucket")
+            by_bucket.write.parquet(version, partitionBy="key_bucket")
+            folders = find(self.spark, f"{version}/key_bucket=*")
+            written = {path.rpartition("=")[2]: "/".join(path.split("/")[-2:]) for path in folders}
+            updated = manifest | {"batch": batch, "buckets": stored | written}
+            write_note(self.spark, f"{version}/{MANIFEST}", json.dumps(updated, indent=1))
+
+        publish(self.spark, self.folder, write)
 
     def read(self) -> DataFrame:
-        """The current rows. Of the snapshot, only rows whose key has changed since are compared again."""
-        snapshot, changes = self._parts()
-        if len(snapshot + changes) <= 1:
-            return self._load(snapshot + changes)
-        changed = self._load(changes)
-        if not snapshot:
-            return self.winners(changed)
-        key = f"struct({', '.join(map(quoted, self.keys))})"
-        touched = Lookup(project(changed, _key=key).distinct(), "_key")
-        earlier = derive(self._load(snapshot), _key=key)
-        contested, settled = (touched.join(earlier, how).drop("_key") for how in ("semi", "anti"))
-        return settled.unionByName(self.winners(contested.unionByName(changed)))
+        """The current rows: a plain read of the folders in the manifest."""
+        return self._load(self._manifest()["buckets"].values())
