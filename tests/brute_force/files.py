@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from functools import cache
 
+from tests.brute_force import pages
 from tests.brute_force import values as v
 from tests.brute_force.datasets import CHECKS, Profile, bound_checks, deduplicate, drift
 from tests.brute_force.sheets import Sheet, encoding_of, read_csv, read_workbook
@@ -237,7 +238,7 @@ def stream_rule_edits(data):
     ]
 
 
-def _reviewed(data, rules):
+def reviewed_rules(data, rules):
     edits = _edits_in_force(data)
     for rule in map(dict, rules):
         for field in EDITABLE:
@@ -249,7 +250,7 @@ def _reviewed(data, rules):
 
 def review_catalog(data):
     return [
-        tuple(rule[name] for name in ("rule_id", *RULE_KEY, *EDITABLE)) for rule in _reviewed(data, data["file_rules"])
+        tuple(rule[name] for name in ("rule_id", *RULE_KEY, *EDITABLE)) for rule in reviewed_rules(data, data["file_rules"])
     ]
 
 
@@ -442,6 +443,28 @@ def repair_raw_zone(data):
             )
 
 
+def repair_from_pages(data):
+    saved = [row["drug_name"] for row in data["drug_dictionary"]]
+    extracted = [record[4] for record in sorted(pages.build_drug_dictionary(data), key=lambda record: record[:3])]
+    dictionary = v.Dictionary((at, name) for at, name in enumerate(saved + extracted) if v.is_name(name))
+    rules = rules_by_path(data["file_rules"])
+    for path, sheet in readable(data).items():
+        if "Product Name" in sheet.header and sheet.types[at := sheet.header.index("Product Name")] in ("string", "date"):
+            for number, record in _repair(sheet, rules(path), dictionary).items():
+                name = sheet.cells[at][number - 1]
+                source = ("saved", "pages")[dictionary.best(name)[0] >= len(saved)] if dictionary.match(name) else "none"
+                yield path, number, name, record[at], source
+
+
+def update_curated_zone(data):
+    rules = rules_by_path(reviewed_rules(data, data["file_rules"]))
+    curated = {file[0]: file[-1] for file in _curated_profile(data, rules)}
+    for path, status, *_, overall in _zone_profile(_read(data, ".csv"), rules):
+        sheet = _read(data, ".csv")[path]
+        rows = len(_repair(sheet, rules(path), v.saved_dictionary(data))) if sheet else None
+        yield path, "new", status, overall, rows, curated.get(path)
+
+
 def _curated_profile(data, rules):
     def written(path, sheet):
         records = _repair(sheet, rules(path), v.saved_dictionary(data)).values()
@@ -461,7 +484,7 @@ def run_quality_loop(data):
         {key: ("No", "Yes")[cell] if isinstance(cell, bool) else cell for key, cell in row.items()}
         for row in _catalog(data)
     )
-    rules = rules_by_path(_reviewed(data, spelled))
+    rules = rules_by_path(reviewed_rules(data, spelled))
     curated = {file[0]: file for file in _curated_profile(data, rules)}
     for raw in _zone_profile(_read(data, ".csv"), rules):
         yield *raw[:2], *(side[at] for side in (raw, curated.get(raw[0], raw)) for at in (2, 12, -1))

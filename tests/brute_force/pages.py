@@ -150,3 +150,15 @@ def crawl_depths(data):
                 depths[target] = depths[url] + 1
                 queue.append(target)
     return [(url, depths.get(url)) for url in pages]
+
+
+def listed_records(data, detail_urls):
+    for number, url in enumerate(detail_urls, start=1):
+        page = _pages(data).get(url)
+        yield number, url, *(("failed", None, None, None) if page is None else ("extracted", *_facts(page)))
+
+
+def listed_details(data, index_urls):
+    for url in index_urls:
+        for href in _pages(data).get(url, NOTHING).first("ul", "ddc-list-column-2").hrefs():
+            yield v.strip("{}://{}".format(*urlsplit(url)) + href)

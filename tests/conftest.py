@@ -11,11 +11,17 @@ from tests.odd_tables import odd_rows, schemas_of, write_tables
 from tests.support import TINY_LIMITS
 
 
+def pytest_configure():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds the table folders sf0.001 and sf0.01")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.rxassay.blockRecords": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = get_session("local[*]", settings)
@@ -43,6 +49,7 @@ def cases(data_root, schemas, tmp_path_factory):
     return {
         "small": Data(f"{data_root}/sf0.001"),
         "given": Data(f"{data_root}/sf0.01"),
+        "holed": Data(f"{data_root}/odd"),
         "odd": built("odd", odd_rows(schemas, seed=1)),
         "split": built("split", odd_rows(schemas, seed=2)),
         "empty": built("empty", {}),

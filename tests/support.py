@@ -11,7 +11,10 @@ from tests.brute_force import files, pages, tables
 
 # Limits so low that every join is salted and every group is split, as at the largest scale.
 TINY_LIMITS = {
-    "spark.rxassay.taskRows": "25", "spark.rxassay.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"
+    "spark.rxassay.taskRows": "25",
+    "spark.rxassay.blockRecords": "500",
+    "spark.rxassay.broadcastBytes": "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
 

@@ -1,13 +1,16 @@
 """Every job against a plain single-machine version, against its SQL, or against the promises that it makes."""
 
 import math
+import os
 import statistics
 from collections import Counter
 from datetime import date, datetime
 from itertools import combinations
+from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rxassay.jobs import JOBS
 from rxassay.plans.statements import STATEMENT_FILES, statement
@@ -24,7 +27,9 @@ SPLITTING_JOBS = [
     "fuzzy_best_match", "cap_outliers", "repair_change_log", "quarantine_bad_rows", "patient_duplicate_clusters",
     "name_variant_clusters",
 ]
-CASES = ("odd", "given", "empty")
+# "holed" is the optional copy of the given tables with nulls, repeated rows and repeated keys.
+CASES = ("odd", "given", "empty", *["holed"] * os.path.isdir(f"{os.environ['TEST_DATA_DIR']}/odd"))
+RESULT_COLUMNS = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
 HELD_OUT_FROM = datetime(2024, 7, 1)
 
 
@@ -60,6 +65,12 @@ def test_job_equals_its_sql(job_result, data, case, job):
         assert_same_rows(rows_of(job_result(case, job)), stated.fetchall())
 
 
+@pytest.mark.parametrize("case, job", [(case, job) for case in ("odd", "empty") for job in JOBS])
+def test_result_names_and_types_are_stable(job_result, case, job):
+    fields = from_arrow_schema(job_result(case, job).schema, prefer_timestamp_ntz=True)
+    assert f"{job}: {', '.join(field.simpleString().replace(':', ' ') for field in fields)}" in RESULT_COLUMNS
+
+
 @on_every_case("quality_findings")
 def test_a_finding_names_its_columns(job_result, case, job):
     for finding in job_result(case, job).to_pylist():
@@ -204,7 +215,7 @@ def test_flags_are_recognised_in_newer_files(rows, data, case):
         assert statistics.mean(recalls) >= 0.75, flag
 
 
-@on_every_case("tag_money_entities")
+@on_every_case("tag_amount_words")
 def test_amounts_in_words_are_tagged(rows, data):
     assert_same_rows([row[:3] for row in rows], [row[:3] for row in files.infer_column_types(data)])
     sheets = files.readable(data, ".csv", ".xlsx")

@@ -10,7 +10,7 @@ from hypothesis import settings as search
 from hypothesis import strategies as st
 
 from rxassay.functions.dates import normalize_date
-from rxassay.functions.numbers import rounded
+from rxassay.functions.numbers import differ_by_one, rounded
 from rxassay.functions.sql import derive, literal
 from rxassay.operators import (
     categories,
@@ -19,13 +19,16 @@ from rxassay.operators import (
     clipping,
     counters,
     entities,
+    file_catalog,
+    file_repair,
     flag_model,
     graphs,
     repair,
     table_catalog,
 )
-from rxassay.operators.matching import NameMatcher
+from rxassay.operators.matching import NameMatcher, likely_matches
 from rxassay.operators.quantiles import count_numbers, fences
+from rxassay.operators.rules import FileRules
 from rxassay.operators.skew import Lookup
 from rxassay.operators.table_profile import measure_values, profile_tables
 from rxassay.sources.csv_files import csv_line
@@ -252,17 +255,86 @@ def test_long_shuffled_chains_and_a_hub_are_clustered_across_tasks(spark):
     assert_same_rows(found, [(node, min(family)) for node, family in v.components(nodes, links).items()])
 
 
-def test_word_lists_and_a_supplied_model_tag_cells(spark):
-    def load_model():
-        return lambda texts: [{"MONEY"} if "fiver" in text else set() for text in texts]
+def test_word_lists_tag_amounts_and_quantities(spark):
+    sheets = Sheets.read(files_of(spark, [b"a,b,c\nForty-two dollars,half a mile,1\nsand dollars,500mg,2\n"]))
+    tagged = entities.tag_columns(sheets).orderBy("column_name")
+    assert rows_of(tagged.select("money_cells", "unit_cells")) == [(1, 0), (0, 2), (0, 0)]
 
-    sheets = Sheets.read(
-        files_of(spark, [b"a,b,c\nForty-two dollars,half a mile,a fiver\nsand dollars,500mg,a fiver\n"])
-    )
-    for model, expected in ((None, [(1, 0), (0, 2), (0, 0)]), (load_model, [(0, 0), (0, 0), (2, 0)])):
-        assert rows_of(
-            entities.tag_columns(sheets, model).orderBy("column_name").select("money_cells", "unit_cells")
-        ) == expected
+
+def test_steps_are_compared_exactly_however_many_digits_they_have(spark):
+    numbers = ["1.0000000000000000001", "2", "2.0000000000000000001", "1e34", str(10**34 + 1), "9" * 34, "-1e34"]
+    numbers += ["-" + "9" * 34, "-1e-30", "0." + "9" * 30, "-.25e0", " +0.750", "-0e99999999999", "1E0", "-10e-1"]
+    numbers += ["-0." + "9" * 30, "1e-30", "-1.25", "0.25e0", "1e400", "00012e-1", "2.2"]
+    pairs = [(earlier, later) for earlier in numbers for later in numbers]
+    steps = local_table(spark, [*pairs, ("1", None)], "earlier string, later string").where(differ_by_one("earlier", "later"))
+    assert_same_rows(rows_of(steps), [pair for pair in pairs if v.steps(list(map(Decimal, pair)))[1]])
+
+
+def test_ids_too_long_for_a_double_are_still_unique(spark):
+    content = "id,same\n" + "".join(f"{10**20 + step},{10**20}.{'0' * step}\n" for step in (1, 2, 3))
+    columns = file_catalog.infer_columns(Sheets.read(files_of(spark, [content.encode()]))).orderBy("column_name")
+    assert rows_of(columns.select("is_unique", "is_auto_gen")) == [(True, True), (False, False)]
+
+
+def random_words(seed, count, length):
+    rng = random.Random(seed)
+    return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=length)) for _ in range(count)]
+
+
+def misspelled(word, *places):
+    return "".join("0" if at in places else letter for at, letter in enumerate(word))
+
+
+def test_long_names_with_typos_at_both_ends_are_matched(spark):
+    entries = random_words(0, 200, 30)
+    names = [misspelled(entry, 1, 4, 7, 26) for entry in entries]
+    found = likely_matches(column(spark, names, name="name"), column(spark, entries).toDF("entry_no", "drug_name"))
+    assert_same_rows(rows_of(found.select("name", "matched_name")), zip(names, entries))
+
+
+@pytest.mark.parametrize("match", [likely_matches, lambda names, entries: NameMatcher(entries).best_matches(names)])
+def test_a_word_that_all_names_share_adds_no_join_rows(spark, monkeypatch, match):
+    joined = []
+
+    def counting_join(lookup, rows, how="inner", join=Lookup.join):
+        if "entry_letters" in lookup.table.columns:
+            joined.append(join(lookup, rows).count())
+        return join(lookup, rows, how)
+
+    monkeypatch.setattr(Lookup, "join", counting_join)
+    for count in (1_000, 4_000):
+        entries = [f"{word} hydrochloride" for word in random_words(count, count, 10)]
+        names = [misspelled(entry, 0) for entry in entries]
+        found = match(column(spark, names, name="name"), column(spark, entries).toDF("entry_no", "drug_name"))
+        assert_same_rows(rows_of(found.select("name", "matched_name")), zip(names, entries))
+        assert sum(joined) < 150 * count
+        joined.clear()
+
+
+def test_a_misspelled_word_of_any_length_is_classified(spark):
+    word = random_words(0, 1, 150)[0]
+    rows = [(1, word, "rare"), (2, "one", "common"), (3, "two", "common"), (4, misspelled(word, 75), None)]
+    filled = categories.fill_categories(local_table(spark, rows, "row_no bigint, product_name string, category string"))
+    assert filled.where("row_no = 4").first().filled_category == "rare"
+
+
+def test_link_heavy_pages_stay_within_the_task_limit(spark):
+    leaves = [f"leaf {at:03d}" for at in range(120)]
+    rows = [("start", ["hub"]), ("hub", leaves), *((leaf, ["hub", "end"]) for leaf in leaves), ("end", []), ("lost", [])]
+    pages = local_table(spark, rows, "node string, targets array<string>")
+    with settings(spark, {"spark.rxassay.taskRows": "25"}):
+        assert graphs.sliced_links(pages).groupBy("slice").count().where("count > 25").isEmpty()
+        depths = dict(rows_of(graphs.link_depths(pages, "node = 'start'")))
+    assert depths == {"start": 0, "hub": 1, **dict.fromkeys(leaves, 2), "end": 3, "lost": None}
+
+
+@pytest.mark.parametrize("block_records", ["2", "100"])
+def test_each_fence_of_a_file_has_its_own_multiplier(spark, cases, block_records):
+    rules, names = (load(spark, cases["empty"].folder, table) for table in ("file_rules", "drug_dictionary"))
+    with settings(spark, {"spark.rxassay.blockRecords": block_records}):
+        sheets = Sheets.read(files_of(spark, [b"a\n-100\n10\n15\n20\n100\n"])).stored()
+    blocks = file_repair.FileRepair(FileRules(rules), NameMatcher(names), lower=0.5, upper=3).blocks(sheets)
+    assert sorted(row.number_value for row in file_repair.repaired_cells(blocks).collect()) == [5, 10, 15, 20, 50]
 
 
 def test_held_out_answers_change_no_prediction(spark, cases):

@@ -8,13 +8,16 @@ import pytest
 
 from rxassay.jobs import JOBS
 from rxassay.plans import zones
+from rxassay.plans.dictionary import records_from_list
+from rxassay.plans.updates import read_state, update_zone
 from rxassay.sources import dictionaries, outputs
 from rxassay.sources.catalogs import HEADINGS, read_catalog
-from rxassay.sources.tables import local_table
+from rxassay.sources.tables import load, local_table
 from tests.brute_force import files, pages, tables
 from tests.brute_force import values as v
 from tests.brute_force.sheets import read_csv
-from tests.support import assert_same_rows, rows_of
+from tests.odd_tables import write_tables
+from tests.support import assert_same_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -80,9 +83,10 @@ def test_the_catalog_is_saved_in_order_with_its_side_lists(run, folder, table):
     assert skipped["Süd/cut off.xlsx"].startswith("damaged workbook")
 
 
-def test_a_quick_catalog_sees_only_the_first_records(run):
-    quick = run("build_catalog", sample_records=100).where("file_name = 'long.v2' AND column_name = 'Price'")
-    assert rows_of(quick.select("data_type", "is_mandatory")) == [("int", True)]
+def test_the_output_setting_names_the_folder_of_a_job_that_is_given_none(spark, data, tmp_path, table):
+    with settings(spark, {"spark.rxassay.outputDir": str(tmp_path)}):
+        JOBS["read_csv_files"](spark, data.folder)
+    assert not table("intake/unreadable_csv_files").isEmpty()
 
 
 def test_the_reviewed_catalog_reads_back_unchanged(spark, run, folder, data):
@@ -188,31 +192,73 @@ def test_the_dictionary_steps_hand_over_through_url_lists(spark, run, folder, ta
     problems = dict(rows_of(table("dictionary/unusable_index_pages")))
     assert problems["https://one.example/az/b.html"] == "no entry list"
     assert problems["https://one.example/az/dead.html"] == "no successful fetch"
-    stored = dictionaries.read_records(spark, f"{tmp_path}/dictionary/records")
-    assert_same_rows(rows_of(stored), [record[4:] for record in pages.build_drug_dictionary(data)])
+    expected = [record[4:] for record in sorted(pages.build_drug_dictionary(data), key=lambda record: record[:3])]
+    assert stored_records(spark, tmp_path) == expected
 
-    (folder("dictionary/detail_urls") / "added.txt").write_text("\n https://one.example/med/63.html\t\n")
-    assert run("build_drug_dictionary").where("start_url IS NULL").count() == 1
+    added = ["https://one.example/med/63.html", pages.build_drug_dictionary(data)[0][3]]
+    (folder("dictionary/detail_urls") / "with more.txt").write_text("\n {}\t\n{}".format(*added))
+    keys = {row[:3] for row in rows_of(run("build_drug_dictionary"))}
+    assert len(keys) == len(expected) + 2 and not any(None in key for key in keys)
+    assert stored_records(spark, tmp_path) == expected + [line[3:] for line in pages.listed_records(data, added)]
 
 
-def test_a_stopped_append_keeps_its_finished_batches(spark, tmp_path, monkeypatch):
-    def append(rows):
-        records = local_table(spark, rows, "drug_name string, generic_name string, drug_class string")
-        dictionaries.append_records(records, str(tmp_path), records_per_batch=10)
+def stored_records(spark, root):
+    return [entry[1:] for entry in sorted(rows_of(dictionaries.read_dictionary(spark, f"{root}/dictionary/records")))]
 
-    def stop_at_the_last(frame, output, batch, file_format):
-        if batch.endswith("3-of-3"):
+
+def test_a_stop_during_extraction_keeps_the_finished_batches(spark, data, tmp_path, monkeypatch):
+    def stop_at_the_second(store, records, append=dictionaries.RecordStore.append):
+        if store.batches():
             raise InterruptedError
-        outputs.append_batch(frame, output, batch, file_format)
+        append(store, records)
+
+    def run_list():
+        with settings(spark, {"spark.rxassay.batchLines": str(len(expected) // 3 + 1)}):
+            return records_from_list(load(spark, data.folder, "site_pages"), f"{tmp_path}/own.txt", str(tmp_path))
 
-    earlier, delivery = [("Velo", None, None)], [(f"Crème {number}", "zorbatin", None) for number in range(30)]
-    append(earlier)
+    urls = [link[-1] for link in pages.collect_index_links(data)][::-1] * 2
+    (tmp_path / "own.txt").write_text("\r\n\r".join(urls))
+    expected = list(pages.listed_records(data, pages.listed_details(data, urls)))
+    records = [line[3:] for line in expected if line[2] == "extracted"]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(dictionaries, "append_batch", stop_at_the_last)
-        append(delivery)
-    assert 1 < dictionaries.read_records(spark, str(tmp_path)).count() < 31
-    append(delivery)
-    assert_same_rows(rows_of(dictionaries.read_records(spark, str(tmp_path))), earlier + delivery)
+        patch.setattr(dictionaries.RecordStore, "append", stop_at_the_second)
+        run_list()
+    assert 0 < len(stored_records(spark, tmp_path)) < len(records)
+    assert_same_rows(rows_of(run_list()), expected)
+    assert stored_records(spark, tmp_path) == records
+
+
+def test_a_name_known_only_from_the_pages_reaches_the_repair(spark, schemas, tmp_path):
+    page = {"fetch_id": 1, "page_url": "https://a.example/med/1", "http_status": 200, "page_html": "<h1>Quenorafil</h1>"}
+    file = {"file_path": "North Rx/Stock.csv", "file_bytes": b"Product Name\nQuenorafl\n"}
+    write_tables(tmp_path, schemas, {"site_pages": [page], "landing_files": [file]})
+    (tmp_path / "own.txt").write_text(page["page_url"])
+    JOBS["build_drug_dictionary"](spark, str(tmp_path), str(tmp_path), detail_list=f"{tmp_path}/own.txt")
+    cells = JOBS["repair_raw_zone"](spark, str(tmp_path), str(tmp_path), dictionary=f"{tmp_path}/dictionary/records")
+    assert cells.first().text_value == "Quenorafil"
+
+
+def test_an_update_redoes_only_files_whose_bytes_rules_or_dictionary_changed(spark, cases, tmp_path):
+    def update(contents, unique_in_b, name):
+        rows = [(f"{stem}.csv", None, content) for stem, content in contents.items()]
+        files = local_table(spark, rows, "file_path string, modified_at timestamp_ntz, file_bytes binary")
+        rule_columns = "rule_id bigint, file_name string, column_name string, is_unique string"
+        rule = local_table(spark, [(1, "b", "x", unique_in_b)], rule_columns)
+        rules = load(spark, cases["empty"].folder, "file_rules").unionByName(rule, allowMissingColumns=True)
+        names = local_table(spark, [(1, name)], "entry_no bigint, drug_name string")
+        result = update_zone(files, rules, names, str(tmp_path))
+        return {row.file_path[0]: (row.action, row.curated_rows) for row in result.collect()}
+
+    first = dict.fromkeys("abc", b"x\n1\n1\n")
+    second = first | {"c": b"x\n1\n", "d": b'"'}
+    assert update(first, None, "Velo") == dict.fromkeys("abc", ("new", 2))
+    assert update(second, "Yes", "Velo") == {
+        "a": ("unchanged", 2), "b": ("changed", 1), "c": ("changed", 1), "d": ("new", None)
+    }
+    outcomes = dict(read_state(spark, str(tmp_path)).select("file_path", "outcome").collect())
+    assert (outcomes["a.csv"].curated_file, outcomes["d.csv"].error) == ("v000001/files/a.csv", "unclosed quote")
+    assert sorted(path.name for path in tmp_path.glob("updates/v000002/files/*.csv")) == ["b.csv", "c.csv"]
+    assert {action for action, _ in update(second, "Yes", "Zorbatex").values()} == {"changed"}
 
 
 def test_every_row_is_either_passed_or_quarantined(run, table, data):

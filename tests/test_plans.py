@@ -5,7 +5,10 @@ import re
 import pytest
 
 from rxassay.jobs import JOBS
+from rxassay.operators import table_catalog
+from rxassay.operators.cells import Cells
 from rxassay.operators.matching import NameMatcher
+from rxassay.operators.table_profile import measure_pairs
 from rxassay.sources.tables import load, spread
 from tests.support import plan_of
 
@@ -49,3 +52,23 @@ def test_names_meet_entries_only_through_keys(spark, cases):
 def test_only_small_inputs_are_spread(spark):
     assert steps(plan_of(spread(spark.range(10**6), "id")), "Exchange") == 1
     assert steps(plan_of(spread(spark.range(10**12), "id")), "Exchange") == 0
+
+
+@pytest.mark.parametrize("measures", [5, 20])
+def test_all_correlations_come_from_one_scan(spark, measures):
+    table = spark.range(9).selectExpr(*(f"id % {at + 2} AS weight{at}" for at in range(measures)))
+    assert steps(plan_of(measure_pairs({"table": table})), "Range") == 1
+
+
+def test_only_columns_that_may_be_unique_enter_the_value_shuffle(spark, monkeypatch):
+    shuffled = []
+
+    def recorded(cells, count=Cells.value_counts):
+        shuffled.append([name for _, name, _ in cells.columns])
+        return count(cells)
+
+    monkeypatch.setattr(Cells, "value_counts", recorded)
+    columns = ("2 * id AS code", "nullif(2 * id, 9000) AS late_null", "2 * id % 9000 AS late_repeat", "id % 2 AS flag")
+    catalog = table_catalog.catalog_tables({"table": spark.range(0, 5000, 1, 1).selectExpr("id", *columns)}, "id")
+    assert [row.column_name for row in catalog.collect() if row.is_unique] == ["code"]
+    assert shuffled[-1] == ["code", "late_repeat"]

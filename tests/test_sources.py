@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import subprocess
 import sys
 from pathlib import Path
@@ -20,6 +21,7 @@ from rxassay.sources.large_csv import scan_csv
 from rxassay.sources.outputs import read_table
 from rxassay.sources.registries import read_registry
 from rxassay.sources.tables import local_table
+from tests.brute_force.sheets import read_csv
 from tests.odd_tables import BLANKS, TEXTS, workbook
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -33,7 +35,7 @@ def write_files(root, contents):
 
 
 def test_a_folder_becomes_a_table_of_files(spark, tmp_path):
-    contents = {"top.csv": b"a", "Süd/old/100% b+c.csv": b"\xff"}
+    contents = {"top.csv": b"a", "Süd/old/100% b+c.csv": b"\xff", "_b.csv": b"b", ".hidden/empty.csv": b""}
     write_files(tmp_path / "raw zone", contents)
     assert_same_rows(rows_of(read_folder(spark, f"{tmp_path}/raw zone/").drop("modified_at")), contents.items())
 
@@ -55,16 +57,21 @@ def test_a_hand_made_catalog_keeps_its_line_order(spark, tmp_path):
     assert_same_rows(rows_of(rules), [(1, "Stock", "Price", "No", None), (2, "Stock", "Item ID", "Yes", None)])
 
 
-def test_the_dictionary_loads_from_a_json_array(spark, tmp_path):
+def test_the_dictionary_loads_whole_from_json_or_not_at_all(spark, tmp_path):
     records = [{"Drug Name": "Crème", "Generic Name": None, "Drug Class": "calm"}, {}, {"Drug Name": "Velo"}]
     (tmp_path / "names.json").write_text(json.dumps(records, indent=4, ensure_ascii=False))
     expected = [(1, "Crème", None, "calm"), (2, None, None, None), (3, "Velo", None, None)]
     assert rows_of(read_dictionary(spark, f"{tmp_path}/names.json")) == expected
+    (tmp_path / "lines.json").write_text("\n\n".join(map(json.dumps, records)))
+    assert rows_of(read_dictionary(spark, f"{tmp_path}/lines.json")) == expected
+    (tmp_path / "two.json").write_text(json.dumps(records) * 2)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_dictionary(spark, f"{tmp_path}/two.json")
 
 
 def test_url_lists_are_stripped(spark, tmp_path):
     (tmp_path / "urls.txt").write_text(" https://a.example\xa0\r\n\n\t\nhttps://a.example")
-    assert rows_of(read_url_list(spark, str(tmp_path))) == [("https://a.example",)] * 2
+    assert sorted(rows_of(read_url_list(spark, str(tmp_path)))) == [(at, "https://a.example", at) for at in (1, 2)]
 
 
 def test_the_registry_loads_from_a_workbook(spark, tmp_path):
@@ -88,12 +95,41 @@ def test_a_large_csv_file_is_read_in_splits_and_typed(spark, tmp_path, encoding)
     ]
 
 
-def test_a_large_csv_file_with_a_long_record_is_refused(spark, tmp_path):
-    (tmp_path / "large.csv").write_text("a,b\n1\n1,2,3\n")
-    with pytest.raises(ValueError, match="longer than its header"):
+@pytest.mark.parametrize("chunk_lines", [1, 7])
+def test_quoted_line_breaks_are_read_right_wherever_a_large_file_is_split(spark, tmp_path, chunk_lines):
+    rng = random.Random(0)
+    fields = ['"a\nb"', '"\n\n,\r\n"""', '5" disk', '"x"y"', "é", "", '"' + "many\n" * 30 + '"', '",\n"']
+    records = [",".join(rng.choices(fields, k=rng.randint(1, 3))) + rng.choice(["\n", "\r\n"]) for _ in range(300)]
+    content = "".join(['\n\r\n"o\nne",two,three\n', *records, "last"]).encode()
+    (tmp_path / "large.csv").write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        table = scan_csv(spark, f"{tmp_path}/large.csv", chunk_lines)
+    assert sorted(rows_of(table)) == [(at, *record) for at, record in enumerate(read_csv(content).records, start=1)]
+
+
+@pytest.mark.parametrize(
+    "content, reason",
+    [("a,b\n1\n1,2,,4\n", "longer than its header"), ('a,b\n1,"2\n3,4\n', "unclosed quote"), ("\n", "no header")],
+)
+def test_a_damaged_large_csv_file_is_refused(spark, tmp_path, content, reason):
+    (tmp_path / "large.csv").write_text(content)
+    with pytest.raises(ValueError, match=reason):
         scan_csv(spark, f"{tmp_path}/large.csv")
 
 
+def test_one_file_is_curated_from_the_command_line(spark, tmp_path):
+    inputs = {
+        "Stock.csv": b'Product Name,Note\nZorbatx,"two\nlines"\nZorbatex,again\n',
+        "rules.csv": b"File Name,Column Name,Is Unique\nStock,Product Name,Yes\n",
+        "names.json": b'{"Drug Name": "Zorbatex"}',
+    }
+    write_files(tmp_path, inputs)
+    options = {"catalog": "rules.csv", "dictionary": "names.json", "output": "out"}
+    main(["file", f"{tmp_path}/Stock.csv", *(f"--{option}={tmp_path}/{path}" for option, path in options.items())])
+    parts = sorted(tmp_path.glob("out/curated/large_file/v000001/Stock.csv/part-*"))
+    assert "".join(part.read_text() for part in parts) == 'Product Name,Note\nZorbatex,"two\nlines"\n'
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert scratch.shared_folder(
@@ -108,6 +144,8 @@ def test_the_loop_runs_over_plain_folders_as_the_first_job_of_a_new_process(spar
     stock = header + "1,Zorbatx,5,15-01-2026\n2,Velo,5,junk\n3,,5,\n4,Velo,5,2025-6-1\n5,Other,9,\n"
     inputs = {
         "raw/North Rx/Stock.csv": stock.encode(),
+        "raw/North Rx/_b.csv": b"a\n1\n",
+        "raw/North Rx/empty.csv": b"",
         "sources.xlsx": workbook(REGISTRY),
         "names.json": b'[{"Drug Name": "Zorbatex"}]',
     }
@@ -123,9 +161,11 @@ def test_the_loop_runs_over_plain_folders_as_the_first_job_of_a_new_process(spar
     assert (tmp_path / "my output/curated/files/v000001/North Rx/Stock.csv").read_text() == (
         header + "1,Zorbatex,5,01/15/2026\n2,Velo,5,junk\n3,,5,\n4,Velo,5,06/01/2025\n5,Other,5,\n"
     )
-    assert rows_of(
-        read_table(spark, f"{tmp_path}/my output/results/run_quality_loop")
-    ) == [("North Rx/Stock.csv", "ok", 5, 1, 9.3, 5, 1, 10.0)]
+    assert sorted(rows_of(read_table(spark, f"{tmp_path}/my output/results/run_quality_loop"))) == [
+        ("North Rx/Stock.csv", "ok", 5, 1, 9.3, 5, 1, 10.0),
+        ("North Rx/_b.csv", "ok", 1, 0, 10.0, 1, 0, 10.0),
+        ("North Rx/empty.csv", "no_rules", *[None] * 6),
+    ]
 
 
 def test_jobs_are_listed_and_run_by_name(spark, cases, tmp_path, capsys):
