@@ -165,6 +165,6 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.8) -> DataFrame:
+def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """The rows, unchanged, to which ``identify_languages`` gives a language with at least that score."""
     return unpacked(_predicted(documents, model).where(f"guess.family IS NOT NULL AND guess.score >= {min_score}"))
