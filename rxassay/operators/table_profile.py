@@ -28,8 +28,9 @@ def measure_pairs(tables: Tables, dataset: str | None = None) -> DataFrame:
         own = project(table, dataset=dataset or literal(name), first_place=str(len(names)), numbers=numbers)
         rows.append(own if len(measures) > 1 else own.limit(0))
         names += measures
-    singles = project(union_all(rows), "*", "posexplode(numbers) AS (one, x)")
-    pairs = project(singles, "*", "posexplode(numbers) AS (other, y)").where("one < other")
+    # From an inner explode Spark infers a filter on all measures, whose rewriting doubles with each derived column.
+    singles = project(union_all(rows), "*", "posexplode_outer(numbers) AS (one, x)")
+    pairs = project(singles, "*", "posexplode_outer(numbers) AS (other, y)").where("one < other")
     moments = summarize(pairs, ["dataset", "first_place", "one", "other"], r=pearson("x", "y"))
     column1, column2 = (f"cast({literal(names)} AS array<string>)[first_place + {at}]" for at in ("one", "other"))
     return project(moments, "dataset", "r", column1=column1, column2=column2)
