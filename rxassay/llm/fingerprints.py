@@ -26,7 +26,7 @@ _NO_DIGESTS = "cast(array() AS array<bigint>)"
 
 
 def _for_each_run(items: str, field: str, result: str) -> str:
-    """Sort an array and give ``result`` for each run with an equal field. It sees ``sorted`` and the ``run``'s indexes."""
+    """Sort an array and give ``result`` for each run with an equal field. It sees ``sorted`` and ``run``."""
     starts = f"""filter(sequence(0, size(sorted)),
         at -> at = 0 OR at = size(sorted) OR sorted[at]{field} != sorted[at - 1]{field})"""
     each = result.format(run="sequence(starts[run_no], stop - 1)")

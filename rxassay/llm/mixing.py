@@ -41,10 +41,8 @@ def _targets(sources: DataFrame, total: int, budgets: Sequence[float], max_epoch
     ranked = Groups.of(derive(capped.where("weight > 0"), everything="0", fills_at="cap / weight"), "everything")
     order = ["fills_at", "origin"]
     summed = ranked.with_running_total("caps", order, "cap").with_running_total("weights", order, "weight")
-    levels = [
-        f"coalesce(max(try_divide({literal(float(budget * total))} - (caps - cap), all_weights - weights + weight)), 0D)"
-        for budget in budgets
-    ]
+    level = "coalesce(max(try_divide({} - (caps - cap), all_weights - weights + weight)), 0D)"
+    levels = [level.format(literal(float(budget * total))) for budget in budgets]
     found = list(project(summed.with_totals(all_weights="sum(weight)").frame, *levels).first())
     levelled = project(capped, "*", f"posexplode({literal(found)}) AS (budget_no, level)")
     targets = project(levelled, "origin", "source_size", "budget_no", target="least(cap, level * weight)")
@@ -112,7 +110,12 @@ def plan_mixes(
 
 
 def take_mix(
-    documents: DataFrame, weights: DataFrame, budget: float, max_epochs: float = 2, size: str = WORD_COUNT, seed: int = 0
+    documents: DataFrame,
+    weights: DataFrame,
+    budget: float,
+    max_epochs: float = 2,
+    size: str = WORD_COUNT,
+    seed: int = 0,
 ) -> DataFrame:
     """The mix that ``plan_mixes`` plans for one budget: each row once per copy, with its ``epoch`` from 1."""
     taken = _planned(documents, weights, [budget], max_epochs, size, seed).where("copies[0] > 0")

@@ -39,7 +39,9 @@ def _passages(lines: str) -> str:
     offers all lines of its own, and a quote asks for its longest.
     """
     starts_paragraph = f"line.plain = '' OR NOT get({lines}, at - 1).level <=> line.level"
-    marked = rf"transform({lines}, (line, at) -> concat(if({starts_paragraph}, '\n' || line.level, ''), ' ', line.plain))"
+    # Plain lines hold no white space, so a line break can start a paragraph and spaces can part its level and lines.
+    opening = rf"if({starts_paragraph}, '\n' || line.level, '')"
+    marked = f"transform({lines}, (line, at) -> concat({opening}, ' ', line.plain))"
     paragraphs = rf"transform(split(array_join({marked}, ''), '\n'), listed -> array_remove(split(listed, ' '), ''))"
     longest = "array(array_max(transform(own, line -> struct(length(line), line))).line)"
     single = f"filter(if(parts[0] = '0', own, {longest}), line -> length(line) >= {_SHORTEST_LINE})"

@@ -51,7 +51,8 @@ def test_exactly_the_copies_within_the_budget_are_found(spark, block_chars):
         for _, item in ITEMS
         for seed in range(60)
     ]
-    texts += [f"{sentence('long', 20_000)} {ITEMS[0][1]}", ITEMS[1][1].upper().replace(" ", "\n ") + ITEMS[2][1], "", None]
+    texts += [f"{sentence('long', 20_000)} {ITEMS[0][1]}"]
+    texts += [ITEMS[1][1].upper().replace(" ", "\n ") + ITEMS[2][1], "", None]
     rows = [*enumerate(texts), (0, texts[0]), (None, "a")]
     benchmark = documents(spark, [*ITEMS, ITEMS[0], (7, None), (8, " "), (9, "a")], ITEM_DDL)
     corpus = with_clashes(documents(spark, rows), "matches", "further")

@@ -16,7 +16,7 @@ LONG = lines("long", 20_000)
 
 def digests(text):
     counts = Counter(filter(None, (line.strip(" \t\r") for line in (text or "").split("\n"))))
-    unsigned = (xxh64_intdigest(line.encode(), 42) ^ repeat for line, count in counts.items() for repeat in range(count))
+    unsigned = (xxh64_intdigest(line.encode(), 42) ^ at for line, count in counts.items() for at in range(count))
     return {digest - (digest >> 63 << 64) for digest in unsigned}
 
 
@@ -27,7 +27,8 @@ def changes(before, after):
 
 def version_pairs():
     generator, pool = random.Random(0), lines("pool", 60)
-    drawn = ["\n".join(generator.choices(pool, k=generator.randint(0, size))) for size in (4, 12, 80) for _ in range(200)]
+    sizes = [4] * 200 + [12] * 200 + [80] * 200
+    drawn = ["\n".join(generator.choices(pool, k=generator.randint(0, size))) for size in sizes]
     odd = [(None, ""), (None, "a"), ("a\na\na", "a"), ("a\r\n\n b ", "b\na"), ("\n".join(LONG), "\n".join(LONG[5000:]))]
     return [*zip(drawn[::2], drawn[1::2]), *odd, *odd[:2]]
 

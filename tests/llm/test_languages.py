@@ -51,7 +51,7 @@ def test_odd_texts_have_defined_results_and_the_whole_text_counts(spark, model):
     long = f"{prose('de', 0, 2000)} {prose('it', 0, 100_000)}"
     frame = documents(spark, [(1, None), (2, ""), (3, "12 + ½ 😀"), (None, long), (None, long)])
     result = [(row.doc_id, row.lang_pred, row.score > 0) for row in identify_languages(frame, model).collect()]
-    assert sorted(result, key=str) == [(1, "und", False), (2, "und", False), (3, "und", False), *[(None, "it", True)] * 2]
+    assert sorted(result, key=str) == [(at, "und", False) for at in (1, 2, 3)] + [(None, "it", True)] * 2
     assert [row.doc_id for row in keep_identified(frame, model).collect()] == [None, None]
 
 

@@ -15,7 +15,8 @@ def stage_rows(spark, data_root):
     folder = f"{data_root}/sf0.001"
     given = load(spark, folder, "documents")
     rows, item = given.orderBy("doc_id").collect(), load(spark, folder, "benchmark").first().text
-    prose = [row.text for row in rows if row.lang == "en" and 8 < row.text.count("\n") == len(set(row.text.split("\n"))) - 1]
+    english = [row.text for row in rows if row.lang == "en"]
+    prose = [text for text in english if 8 < text.count("\n") == len(set(text.split("\n"))) - 1]
 
     def fresh(at):
         return " ".join(reversed(prose[at].split()))
@@ -42,7 +43,8 @@ def stage_rows(spark, data_root):
 
 def test_each_stage_removes_its_own_cases(stage_rows):
     planted = {
-        name: sorted(row.doc_id for row in rows if row.doc_id and row.doc_id >= NULL) for name, rows in stage_rows.items()
+        name: sorted(row.doc_id for row in rows if row.doc_id and row.doc_id >= NULL)
+        for name, rows in stage_rows.items()
     }
     assert planted["language_id"] == [COPY, REWRAPPED, LEAK, REPEATED, REPEATED, LONG]
     assert planted["line_dedup"] == [REWRAPPED, LEAK, REPEATED, REPEATED, LONG]

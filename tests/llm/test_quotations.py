@@ -71,7 +71,8 @@ def test_a_forest_with_a_long_chain_a_hub_and_a_common_greeting_is_rebuilt(spark
         greets = at >= 200 and at % 2 == 0
         parents[at] = None if greets or not at else at - 1 if at < 20 or at >= 200 else generator.choice((3, at - 9))
         bodies[at] = "Hello!" if greets else sentence(at)
-    rows = [(-at, at, "user", bodies[at] + ("" if up is None else f"\n{quote(bodies[up])}")) for at, up in parents.items()]
+    quotes = {at: "" if up is None else f"\n{quote(bodies[up])}" for at, up in parents.items()}
+    rows = [(-at, at, "user", bodies[at] + quotes[at]) for at in parents]
     with settings(spark, TINY_LIMITS):
         result = {-row.message_id: row for row in thread_messages(documents(spark, rows, MESSAGE_DDL)).collect()}
     for at, up in parents.items():

@@ -73,7 +73,8 @@ def test_an_article_keeps_a_frequent_paragraph_but_not_a_constant_one(extracted)
 
 
 def test_odd_pages_have_defined_texts(extracted):
-    assert [(extracted[at].text, extracted[at].n_chars) for at in (400, None, 401)] == [("", 0), ("", 0), ("No address", 10)]
+    texts = [(extracted[at].text, extracted[at].n_chars) for at in (400, None, 401)]
+    assert texts == [("", 0), ("", 0), ("No address", 10)]
     assert extracted[402].text.count("deep") == 20_000
 
 
@@ -91,7 +92,7 @@ def test_no_pages_give_no_rows(spark):
         ("<header><h1>Site</h1></header><nav>n</nav><p>story</p><aside>a</aside><form>f</form>", ["story"]),
         ("<div>teaser</div><article><header><h1>T</h1></header><p>s<footer>f</footer></article>", ["T", "s"]),
         ("<div class='with-sidebar'><main><h1>T</h1><div id=comments><article>c</article></div></main></div>", ["T"]),
-        ("<form><h1>T</h1><p>a whole page in a form</p><div class='ad-slot'>buy</div></form>", ["T", "a whole page in a form"]),
+        ("<form><h1>T</h1><p>all in a form</p><div class='ad-slot'>buy</div></form>", ["T", "all in a form"]),
         ("<p>seen<span hidden>not</span><button>no</button><div style='display: none'><p>not</div>", ["seen"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><dl><dt>d<dd>e</dl>", ["a", "b", "c", "d", "e"]),
     ],

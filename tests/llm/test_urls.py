@@ -13,7 +13,7 @@ def labelled(seed):
     """A word is unwanted in the host but harmless in the path, and another the other way round."""
     shapes = {"http://{}-casino.test/{}": True, "http://{}.test/{}/crack": True, "http://{}.test/{}/casino": False}
     shapes |= {"http://{}-crack.test/{}": False, "http://{}.test/{}": False}
-    return [(shape.format(*words(f"{seed}{at}{shape}", 2)), label) for shape, label in shapes.items() for at in range(60)]
+    return [(shape.format(*words(f"{seed}{at}{shape}", 2)), shapes[shape]) for shape in shapes for at in range(60)]
 
 
 @pytest.fixture(scope="module")
