@@ -22,7 +22,7 @@ from rxassay.sources.tables import load
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one language of the corpus, null and empty ones included.
 
-    Languages are learned from the labels of the ``documents`` table. If it has none, nothing can be judged and all stay.
+    Languages are learned from the labels of the ``documents`` table. Without any labels, all documents stay.
     """
     model = fit_language_model(load(spark, sf_dir, "documents").where(f"NOT ({HELD_OUT})"))
     return keep_identified(docs, model) if model.languages else docs
