@@ -250,7 +250,8 @@ def reviewed_rules(data, rules):
 
 def review_catalog(data):
     return [
-        tuple(rule[name] for name in ("rule_id", *RULE_KEY, *EDITABLE)) for rule in reviewed_rules(data, data["file_rules"])
+        tuple(rule[name] for name in ("rule_id", *RULE_KEY, *EDITABLE))
+        for rule in reviewed_rules(data, data["file_rules"])
     ]
 
 
@@ -449,11 +450,12 @@ def repair_from_pages(data):
     dictionary = v.Dictionary((at, name) for at, name in enumerate(saved + extracted) if v.is_name(name))
     rules = rules_by_path(data["file_rules"])
     for path, sheet in readable(data).items():
-        if "Product Name" in sheet.header and sheet.types[at := sheet.header.index("Product Name")] in ("string", "date"):
+        at = sheet.header.index("Product Name") if "Product Name" in sheet.header else None
+        if at is not None and sheet.types[at] in ("string", "date"):
             for number, record in _repair(sheet, rules(path), dictionary).items():
                 name = sheet.cells[at][number - 1]
-                source = ("saved", "pages")[dictionary.best(name)[0] >= len(saved)] if dictionary.match(name) else "none"
-                yield path, number, name, record[at], source
+                source = dictionary.match(name) and ("saved", "pages")[dictionary.best(name)[0] >= len(saved)]
+                yield path, number, name, record[at], source or "none"
 
 
 def update_curated_zone(data):

@@ -500,7 +500,7 @@ def discover_column_dependencies(data):
     for table in DATASETS:
         columns = {name: [None if v.is_missing(x) else x for x in xs] for name, xs in columns_of(data, table).items()}
         for one, other in permutations(columns, 2):
-            pairs = {pair: count for pair, count in Counter(zip(columns[one], columns[other])).items() if None not in pair}
+            pairs = Counter(pair for pair in zip(columns[one], columns[other]) if None not in pair)
             commonest = {given: pairs[given, implied] for given, implied in sorted(pairs, key=pairs.get)}
             checked = sum(pairs.values())
             violating = checked - sum(commonest.values())

@@ -266,7 +266,8 @@ def test_steps_are_compared_exactly_however_many_digits_they_have(spark):
     numbers += ["-" + "9" * 34, "-1e-30", "0." + "9" * 30, "-.25e0", " +0.750", "-0e99999999999", "1E0", "-10e-1"]
     numbers += ["-0." + "9" * 30, "1e-30", "-1.25", "0.25e0", "1e400", "00012e-1", "2.2"]
     pairs = [(earlier, later) for earlier in numbers for later in numbers]
-    steps = local_table(spark, [*pairs, ("1", None)], "earlier string, later string").where(differ_by_one("earlier", "later"))
+    table = local_table(spark, [*pairs, ("1", None)], "earlier string, later string")
+    steps = table.where(differ_by_one("earlier", "later"))
     assert_same_rows(rows_of(steps), [pair for pair in pairs if v.steps(list(map(Decimal, pair)))[1]])
 
 
@@ -320,7 +321,8 @@ def test_a_misspelled_word_of_any_length_is_classified(spark):
 
 def test_link_heavy_pages_stay_within_the_task_limit(spark):
     leaves = [f"leaf {at:03d}" for at in range(120)]
-    rows = [("start", ["hub"]), ("hub", leaves), *((leaf, ["hub", "end"]) for leaf in leaves), ("end", []), ("lost", [])]
+    rows = [("start", ["hub"]), ("hub", leaves), ("end", []), ("lost", [])]
+    rows += [(leaf, ["hub", "end"]) for leaf in leaves]
     pages = local_table(spark, rows, "node string, targets array<string>")
     with settings(spark, {"spark.rxassay.taskRows": "25"}):
         assert graphs.sliced_links(pages).groupBy("slice").count().where("count > 25").isEmpty()

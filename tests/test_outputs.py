@@ -229,7 +229,7 @@ def test_a_stop_during_extraction_keeps_the_finished_batches(spark, data, tmp_pa
 
 
 def test_a_name_known_only_from_the_pages_reaches_the_repair(spark, schemas, tmp_path):
-    page = {"fetch_id": 1, "page_url": "https://a.example/med/1", "http_status": 200, "page_html": "<h1>Quenorafil</h1>"}
+    page = {"fetch_id": 1, "page_url": "https://a.test/med/1", "http_status": 200, "page_html": "<h1>Quenorafil</h1>"}
     file = {"file_path": "North Rx/Stock.csv", "file_bytes": b"Product Name\nQuenorafl\n"}
     write_tables(tmp_path, schemas, {"site_pages": [page], "landing_files": [file]})
     (tmp_path / "own.txt").write_text(page["page_url"])
