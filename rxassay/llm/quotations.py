@@ -7,12 +7,14 @@ from rxassay.functions.sql import derive, let, literal, matches, project, record
 from rxassay.functions.text import SPACE, strip
 from rxassay.operators.cells import union_all
 from rxassay.operators.skew import Groups, in_order, ordered_slices, salted_join, tasks_for
-from rxassay.sources.scratch import WorkTables, measured_table
+from rxassay.sources.scratch import WorkTables, measured_table, stored_table
 
 # How mail programs end the line that introduces a quote, in English, German, French and Spanish, without its spaces.
 _INTRODUCTION = r"(?:wrote|writes|schrieb.{0,80}|aécrit|escribió):\z"
 # A line on its own identifies a message only if it has this many characters, not counting white space.
 _SHORTEST_LINE = 20
+# What tells messages apart and orders them in time.
+_IDENTITY = ["sent_at", "message_id", "version"]
 
 
 def _lines(text: str) -> str:
@@ -52,48 +54,62 @@ def _passages(lines: str) -> str:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """A ``node`` names a message and orders it in time."""
-    node = "struct(sent_at, message_id, xxhash64(role, text) AS version)"
-    split = project(messages, "role", node=node, lines=_lines("text"))
+    """Each row's ``content`` and ``passages``. Store the result, since the ``row_id`` is arbitrary."""
+    split = project(messages, "sent_at", "message_id", "role", version="xxhash64(role, text)", lines=_lines("text"))
     spoken = derive(split, lines=_without_introductions("lines"))
     content = strip(r"array_join(filter(lines, line -> line.level = 0).written, '\n')")
-    return project(spoken, "node", "role", content=content, passages=_passages("lines"))
+    parsed = project(spoken, *_IDENTITY, "role", content=content, passages=_passages("lines"))
+    return derive(parsed, row_id="monotonically_increasing_id()")
 
 
-def _quote_sources(passages: DataFrame, count: int) -> DataFrame:
+def _timeline(parsed: DataFrame, slices: int) -> DataFrame:
+    """Each distinct message without its text, with a ``node`` number that rises with time. Store the result.
+
+    Linking shuffles and compares only these numbers, however wide the caller's times are.
+    """
+    distinct = parsed.drop("role", "content").dropDuplicates(_IDENTITY)
+    ordered = distinct.repartitionByRange(slices, *_IDENTITY).sortWithinPartitions(*_IDENTITY)
+    return project(ordered, "row_id", "message_id", "passages", node="monotonically_increasing_id()")
+
+
+def _quote_sources(timeline: DataFrame, slices: int) -> DataFrame:
     """Give each quoted passage its ``parent``: the latest earlier message that says the same in its own words.
 
     This is an as-of join, done in ordered slices of equal size. Each slice takes over one row from those before it,
     so a greeting that millions write and quote makes neither pairs nor a large group.
     """
-    order = ["digest", "node", "is_own"]
-    slices = max(passages.sparkSession.sparkContext.defaultParallelism, tasks_for(passages, count))
-    sliced = ordered_slices(derive(passages, is_own="level = 0"), order, slices)
-    latest = "max(if(is_own, struct(digest, node), NULL))"
+    passages = project(timeline, "node", "message_id", "inline(passages)")
+    sided = derive(passages, is_own="level = 0", message_id="if(level = 0, message_id, NULL)")
+    sliced = ordered_slices(sided, ["digest", "node", "is_own"], slices)
+    latest = "max(if(is_own, struct(digest, node, message_id), NULL))"
     inherited = "max(closing) OVER (ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     handovers = project(summarize(sliced, ["slice"], closing=latest), "slice", inherited=inherited)
     nearby = f"{latest} OVER (PARTITION BY slice, digest ORDER BY node, is_own ROWS UNBOUNDED PRECEDING)"
     quotes = derive(sliced, nearby=nearby).where("NOT is_own").join(F.broadcast(handovers), "slice")
     found = derive(quotes, source="coalesce(nearby, inherited)").where("source.digest = digest")
-    return project(found, "node", "level", "size", parent="source.node")
+    return project(found, "node", "level", "size", parent="source.node", reply_to="source.message_id")
 
 
 def _replies(quotes: DataFrame) -> DataFrame:
     """A message answers the one that it quotes at the lowest level; of several, the most quoted and then the latest."""
-    evidence = summarize(quotes, ["node", "parent", "level"], size="sum(size)")
-    best = summarize(evidence, ["node"], best="max(struct(-level AS nearness, size, parent))")
-    return project(best, "node", "best.parent", quote_level="-best.nearness")
+    evidence = summarize(quotes, ["node", "parent", "reply_to", "level"], size="sum(size)")
+    best = summarize(evidence, ["node"], best="max(struct(-level AS nearness, size, parent, reply_to))")
+    return project(best, "node", "best.parent", "best.reply_to", quote_level="-best.nearness")
 
 
 def _ancestry(replies: DataFrame, work: WorkTables) -> DataFrame:
-    """Each reply's ``root`` and ``depth``. Every round doubles the reach; links point back in time, so all end."""
-    climbing, arrived = project(replies, "node", root="parent", depth="1L", has_arrived="false"), []
+    """Each reply's ``root``, with its ``root_id``, and its ``depth``.
+
+    Every round doubles the reach. Links point back in time, so all chains end.
+    """
+    climbing, arrived = project(replies, "node", root="parent", root_id="reply_to", depth="1L", has_arrived="false"), []
     while True:
-        known = project(union_all([climbing, *arrived]), root="node", beyond="struct(root, depth, has_arrived)")
+        known = project(union_all([climbing, *arrived]), root="node", beyond="struct(* EXCEPT (node))")
         jumped = project(
             salted_join(climbing, known, ["root"], "left"),
             "node",
             root="coalesce(beyond.root, root)",
+            root_id="if(beyond IS NULL, root_id, beyond.root_id)",
             depth="depth + coalesce(beyond.depth, 0)",
             has_arrived="coalesce(beyond.has_arrived, true)",
         )
@@ -103,34 +119,41 @@ def _ancestry(replies: DataFrame, work: WorkTables) -> DataFrame:
             return union_all(arrived).drop("has_arrived")
 
 
+def _places(timeline: DataFrame, replies: DataFrame, work: WorkTables) -> DataFrame:
+    """Where each message stands in its conversation, by the ``row_id`` that holds its text."""
+    threads = Groups.of(replies.drop("parent").join(_ancestry(replies, work).hint("merge"), "node"), "root")
+    placed = threads.with_running_total("reply_no", ["depth", "node"]).frame
+    return project(
+        timeline.join(placed.hint("merge"), "node", "left"),
+        "row_id",
+        thread="coalesce(root, node)",
+        conversation_id="if(root IS NULL, message_id, root_id)",
+        position="1 + coalesce(reply_no, 0)",
+        message_id="message_id",
+        reply_to="reply_to",
+        quote_level="quote_level",
+    )
+
+
 def thread_messages(messages: DataFrame) -> DataFrame:
     """Link rows of ``message_id``, ``sent_at``, ``role`` and ``text`` into conversations by their ``>`` quotes.
 
     Each distinct message gives one row: ``conversation_id`` (its first message), ``position`` (from 1, by depth of
     reply and then by time), ``message_id``, ``reply_to``, the ``quote_level`` that showed the link, ``role`` and its
     ``content`` without quotes. If the message answered is missing, a deeper quote links to the one before that. A
-    message that quotes nothing known starts a conversation. ``thread`` identifies a conversation even where ids repeat.
+    message that quotes nothing known starts a conversation. ``thread`` is a number that tells the conversations of one
+    result apart even where ids repeat. Texts are shuffled once, after all links are known.
 
     ``sent_at`` may be of any ordered type; null is earliest, and ties are broken by id. A null text is an empty one.
     Repeated rows are one message, other columns are ignored, and texts and chains of any length are followed whole.
     """
-    parsed, measured = measured_table(_parsed(messages), passages="coalesce(sum(size(passages)), 0)")
+    parsed, measured = measured_table(_parsed(messages), rows="coalesce(sum(greatest(size(passages), 1)), 0)")
+    slices = max(messages.sparkSession.sparkContext.defaultParallelism, tasks_for(parsed, measured["rows"]))
     with WorkTables(messages.sparkSession) as work:
-        quotes = _quote_sources(project(parsed, "node", "inline(passages)"), measured["passages"])
-        replies = work.stored(_replies(quotes))
-        threads = Groups.of(replies.join(_ancestry(replies, work).hint("merge"), "node"), "root")
-    placed = threads.with_running_total("reply_no", ["depth", "node"]).frame
-    return project(
-        parsed.drop("passages").dropDuplicates(["node"]).join(placed.hint("merge"), "node", "left"),
-        thread="coalesce(root, node)",
-        conversation_id="coalesce(root, node).message_id",
-        position="1 + coalesce(reply_no, 0)",
-        message_id="node.message_id",
-        reply_to="parent.message_id",
-        quote_level="quote_level",
-        role="role",
-        content="content",
-    )
+        timeline = work.stored(_timeline(parsed, slices))
+        replies = work.stored(_replies(_quote_sources(timeline, slices)))
+        places = stored_table(_places(timeline, replies, work))
+    return places.join(project(parsed, "row_id", "role", "content").hint("merge"), "row_id").drop("row_id")
 
 
 def format_chats(threaded: DataFrame, turns_per_part: int = 1000) -> DataFrame:

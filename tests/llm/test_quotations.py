@@ -84,5 +84,24 @@ def test_a_forest_with_a_long_chain_a_hub_and_a_common_greeting_is_rebuilt(spark
     assert sorted(result[at].position for at in range(200)) == list(range(1, 201))
 
 
+def test_fractional_and_tied_times_order_messages_with_text_ids(spark):
+    rows = [
+        (None, -0.5, "user", "First."),
+        ("a", 0.25, "assistant", f"Second.\n{quote('First.')}"),
+        ("b", 0.25, "user", f"Third.\n{quote('Second.')}"),
+        ("a", 7.5, "assistant", f"Fourth.\n{quote('Third.')}"),
+        ("a", 9.0, "user", "Unrelated."),
+    ]
+    messages = documents(spark, rows * 2, "message_id string, sent_at double, role string, text string")
+    result = thread_messages(messages).orderBy("thread", "position").collect()
+    assert [(row.conversation_id, row.position, row.reply_to, row.content) for row in result] == [
+        (None, 1, None, "First."),
+        (None, 2, None, "Second."),
+        (None, 3, "a", "Third."),
+        (None, 4, "b", "Fourth."),
+        ("a", 1, None, "Unrelated."),
+    ]
+
+
 def test_no_messages_give_no_chats(spark):
     assert format_chats(thread_messages(documents(spark, [], MESSAGE_DDL))).collect() == []
