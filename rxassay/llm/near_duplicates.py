@@ -39,6 +39,11 @@ class Resemblance:
         return band_keys(weighted_shingles(text, self.words), self.bands, self.rows)
 
 
+def _ids_repeat(documents: DataFrame) -> bool:
+    """Whether two rows share a ``doc_id``. If none do, no text needs a shuffle just to meet a repeat of its row."""
+    return not summarize(documents, ["doc_id"], rows="count(*)").where("rows > 1").isEmpty()
+
+
 def _distinct_texts(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     """One ``node`` per text, with its ``buckets``. Store the result, since the numbering is arbitrary."""
     signed = for_each_text(documents, "text", resemblance.buckets, "buckets array<bigint>")
@@ -54,11 +59,11 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return summarize(shared.join(members), ["node"], buckets="collect_list(bucket)", centrality=centrality)
 
 
-def _shingles(documents: DataFrame, wanted: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _shingles(documents: DataFrame, wanted: DataFrame, resemblance: Resemblance, ids_repeat: bool) -> DataFrame:
     """The ``units`` of the wanted texts, each read from one of its documents."""
     source = "struct(doc_id, digest)"
     found = Lookup(project(wanted, "node", source=source), "source").join(project(documents, "text", source=source))
-    texts = project(found, "node", "text").dropDuplicates(["node"])
+    texts = project(found.dropDuplicates(["node"]) if ids_repeat else found, "node", "text")
     return for_each_text(texts, "text", resemblance.units, "units array<bigint>").drop("text")
 
 
@@ -108,7 +113,7 @@ def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
     return project(salted_join(asking, smaller, ["unit", "other_class"]).where(fits), "node", "parent").distinct()
 
 
-def _classes(documents: DataFrame, resemblance: Resemblance) -> Lookup:
+def _classes(documents: DataFrame, resemblance: Resemblance, ids_repeat: bool) -> Lookup:
     """By text ``digest``, the ``class_size`` and the ``keeper`` of every class that has several rows."""
     documents = project(documents.where("text IS NOT NULL"), "doc_id", "text", digest=content_address("text"))
     with WorkTables(documents.sparkSession) as work:
@@ -119,7 +124,7 @@ def _classes(documents: DataFrame, resemblance: Resemblance) -> Lookup:
 
         texts = work.stored(_distinct_texts(documents, resemblance))
         candidates = work.stored(_candidates(texts))
-        shingles = work.stored(_shingles(documents, texts.join(candidates, "node", "semi"), resemblance))
+        shingles = work.stored(_shingles(documents, texts.join(candidates, "node", "semi"), resemblance, ids_repeat))
 
         members = project(candidates, "node", "centrality", bucket="explode(buckets)")
         centres = Lookup(summarize(members, ["bucket"], parent="max(struct(centrality, node)).node"), "bucket")
@@ -137,8 +142,8 @@ def _classes(documents: DataFrame, resemblance: Resemblance) -> Lookup:
         return Lookup(project(Lookup(totals, "class_no").join(classed), "digest", "class_size", "keeper"), "digest")
 
 
-def _classified(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
-    rows = _classes(documents, resemblance).join(packed(documents, digest=content_address("text")), "left")
+def _classified(documents: DataFrame, resemblance: Resemblance, ids_repeat: bool) -> DataFrame:
+    rows = _classes(documents, resemblance, ids_repeat).join(packed(documents, digest=content_address("text")), "left")
     return derive(rows, is_kept="keeper IS NULL OR (keeper.doc_id <=> row.doc_id AND keeper.digest = digest)")
 
 
@@ -152,7 +157,7 @@ def label_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resem
     Repeated rows get the same labels, columns named like the results are replaced, and all texts are read whole.
     """
     return unpacked(
-        _classified(documents, resemblance),
+        _classified(documents, resemblance, _ids_repeat(documents)),
         class_id="coalesce(keeper.doc_id, row.doc_id)",
         class_size="coalesce(class_size, 1L)",
         is_kept="is_kept",
@@ -161,6 +166,9 @@ def label_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resem
 
 def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Exactly one row, unchanged, of each class of ``label_near_duplicates``, even where the kept row is repeated."""
-    kept = _classified(documents, resemblance).where("is_kept")
+    ids_repeat = _ids_repeat(documents)
+    kept = _classified(documents, resemblance, ids_repeat).where("is_kept")
+    if not ids_repeat:
+        return unpacked(kept)
     keepers = kept.where("keeper IS NOT NULL").dropDuplicates(["digest"])
     return unpacked(kept.where("keeper IS NULL").select("row").union(keepers.select("row")))

@@ -10,8 +10,9 @@ import pytest
 
 from rxassay.llm.darts import dart_signature, weighted_shingles
 from rxassay.llm.near_duplicates import Resemblance, drop_near_duplicates, label_near_duplicates
+from rxassay.sources.scratch import stored_table
 from tests.llm.corpus import assert_extras_survive, documents, sentence, with_clashes, words
-from tests.support import TINY_LIMITS, assert_same_rows, settings
+from tests.support import TINY_LIMITS, assert_same_rows, plan_of, settings
 
 
 def weights(text):
@@ -87,5 +88,14 @@ def test_one_row_of_each_class_stays_when_every_group_is_split(spark):
     assert_same_rows(kept, {(at, text) for at, text in rows if at == expected.get(text, at)})
 
 
+def test_rows_with_distinct_ids_are_filtered_in_one_scan_without_a_shuffle(spark):
+    rows = sorted({row for row in corpus() if row[0] is not None})
+    expected = class_ids(rows)
+    kept = drop_near_duplicates(stored_table(documents(spark, rows)))
+    steps = re.findall(r"^\(\d+\) (\w+ ?\w*)", plan_of(kept), re.MULTILINE)
+    assert steps.count("Scan parquet") == 1 and "Exchange" not in steps
+    assert_same_rows(kept.collect(), [(at, text) for at, text in rows if at == expected.get(text, at)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert label_near_duplicates(documents(spark, []), Resemblance()).collect() == []
