@@ -83,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, job in JOBS.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:{max(map(len, JOBS)) + 2}}{inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rxassay").setLevel(logging.INFO)
