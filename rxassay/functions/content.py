@@ -4,7 +4,7 @@ The catalog's patterns are loose on purpose, since a steward reviews the flags t
 are stricter, since their hits are counted in reports.
 """
 
-from rxassay.functions.sql import matches, matches_whole, one_of
+from rxassay.functions.sql import literal, matches, matches_whole, one_of
 
 # Values and patterns that raise the catalog's content flags.
 DEFAULT_VALUES = ("yes", "no", "true", "false", "1", "0")
@@ -25,6 +25,8 @@ CHECK_BASE64 = r"[A-Za-z0-9+/]{32,}={0,2}"
 
 _WORD = r"[\p{L}\p{N}_]"
 _BOUNDARY = f"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
+# Phone and social security numbers both end like this, so one search rules out the two.
+_NUMBER_ENDING = r"\d\d[\s.-]?\d{4}"
 
 
 def holds(text: str, pattern: str) -> str:
@@ -43,15 +45,16 @@ def _initials(words: str) -> str:
     return f"[{''.join(sorted({word[0] for word in words.split('|')}))}]"
 
 
-def content_flags(text: str) -> dict[str, str]:
-    """The catalog's five content tests on one value."""
-    lowered = f"lower({text})"
+def content_flags(text: str, lowered: str | None = None) -> dict[str, str]:
+    """The catalog's five content tests on one value. A caller that has its ``lowered`` form at hand may name it."""
+    lowered = lowered or f"lower({text})"
     money = rf"\d ?(?:{CURRENCY_WORDS})\b|\b(?:{CURRENCY_WORDS}) ?\d"
     is_short = f"octet_length({text}) <= {max(map(len, DEFAULT_VALUES))}"
-    symbol = matches(text, f"[{CURRENCY_SYMBOLS}]")
+    symbol = " OR ".join(f"contains({text}, {literal(sign)})" for sign in CURRENCY_SYMBOLS)
     mentions_currency = matches(lowered, f"(?={_initials(CURRENCY_WORDS)})(?:{CURRENCY_WORDS})")
     email = f"contains({text}, '@') AND {matches(text, FLAG_EMAIL.replace(r'\b', _BOUNDARY))}"
-    digits = f"octet_length({text}) >= 10 AND ({holds(text, FLAG_PHONE)} OR {holds(text, FLAG_SSN)})"
+    has_long_number = f"octet_length({text}) >= 10 AND {holds(text, _NUMBER_ENDING)}"
+    digits = f"{has_long_number} AND ({holds(text, FLAG_PHONE)} OR {holds(text, FLAG_SSN)})"
     return {
         "is_default": f"({is_short} AND {one_of(lowered, DEFAULT_VALUES)})",
         "is_sensitive": f"(({email}) OR ({digits}))",

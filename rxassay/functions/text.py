@@ -12,12 +12,13 @@ NULL_TOKENS = (
 MISSING_TOKENS = ("NA", "NaN", "None")
 
 SPACE = r"\p{IsWhite_Space}"
+# The characters that have Unicode's White_Space property.
+_SPACES = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def strip(text: str) -> str:
-    """Remove Unicode white space at both ends; SQL ``trim`` only removes plain spaces."""
-    ends = rf"\A{SPACE}+|(?<!{SPACE}){SPACE}+\z"
-    return f"regexp_replace({text}, {literal(ends)}, '')"
+    """Remove Unicode white space at both ends; on its own, SQL ``trim`` only removes plain spaces."""
+    return f"trim(BOTH {literal(_SPACES)} FROM {text})"
 
 
 def squeeze(text: str) -> str:
