@@ -107,7 +107,8 @@ class Cells:
     number that a double cannot hold has both, so equal pairs always mean equal values.
 
     ``only`` limits the columns that give cells. A ``dataset`` expression makes each of its values a dataset in
-    place of the table, and ``carried`` expressions are copied from a cell's row.
+    place of the table, and ``carried`` expressions are copied from a cell's row. Fewer ``columns_per_scan`` make more
+    and smaller tasks, which suits costly work on each cell.
     """
 
     def __init__(
@@ -116,6 +117,7 @@ class Cells:
         only: Callable[[str, T.StructField], object] = lambda table, field: True,
         dataset: str | None = None,
         carried: Sequence[str] = (),
+        columns_per_scan: int = COLUMNS_PER_SCAN,
     ):
         fields = [(name, field) for name, table in tables.items() for field in table.schema if only(name, field)]
         self.columns = [(name, field.name, type_label(field)) for name, field in fields]
@@ -125,7 +127,7 @@ class Cells:
         frames = []
         for name, table in tables.items():
             cells = [_cell(place, field) for place, (owner, field) in enumerate(fields) if owner == name]
-            for part in batched(cells, COLUMNS_PER_SCAN):
+            for part in batched(cells, columns_per_scan):
                 frames.append(project(table, *copied, f"inline(array({', '.join(part)}))"))
         no_cell = ("0 AS place", "string(NULL) AS text", "double(NULL) AS number")
         self.frame = union_all(frames or [project(next(iter(tables.values())), *copied, *no_cell).limit(0)])

@@ -15,6 +15,7 @@ from rxassay.functions.sql import derive, one_of, project, quoted, summarize
 from rxassay.functions.types import NUMERIC_TYPES, is_numeric, is_text
 from rxassay.operators.cells import (
     COLUMN,
+    COLUMNS_PER_SCAN,
     IS_MISSING,
     IS_NULL,
     SHOWN,
@@ -31,7 +32,10 @@ from rxassay.sources.tables import local_table
 
 SAMPLE_ROWS = 100
 
-_GLIMPSED_ROWS = 1000
+# The rows in which examples of content, and of repeats, are sought before all rows are read.
+_GLIMPSED_ROWS = 200
+_GLIMPSED_FOR_REPEATS = 1000
+_TESTED_COLUMNS_PER_SCAN = 6
 _KEY_COUNTS = {
     "total_rows": "sum(copies)",
     "null_count": f"sum(if({IS_NULL}, copies, 0))",
@@ -82,7 +86,12 @@ def _evidence(tables: Tables, order_by: str, earlier: Sequence[Row] = ()) -> lis
     def unless(decided: Callable[[Row], object], known: str, test: str) -> str:
         return f"if({one_of('place', [row.place for row in earlier if decided(row)])}, {known}, {test})"
 
-    cells = Cells(tables, lambda _, field: field.name != order_by, carried=[f"{quoted(order_by)} AS position"])
+    cells = Cells(
+        tables,
+        lambda _, field: field.name != order_by,
+        carried=[f"{quoted(order_by)} AS position"],
+        columns_per_scan=_TESTED_COLUMNS_PER_SCAN if earlier else COLUMNS_PER_SCAN,
+    )
     values = derive(
         cells.labelled(cells.frame),
         shown=f"if({one_of('data_type', ('string', 'boolean', *NUMERIC_TYPES))}, {SHOWN}, NULL)",
@@ -90,10 +99,11 @@ def _evidence(tables: Tables, order_by: str, earlier: Sequence[Row] = ()) -> lis
     )
     flags = {
         flag: f"coalesce(bool_or({unless(itemgetter(flag), 'true', test)}), false)"
-        for flag, test in content_flags("shown").items()
+        for flag, test in content_flags("shown", "lowered").items()
     }
     layouts = {"first_layouts": "min_by(layouts, position)", "shared_layouts": "bit_and(layouts)"}
-    totals = summarize(values, ["place"], has_null=f"bool_or({IS_NULL})", **layouts, **flags)
+    tested = derive(values, lowered="lower(shown)")
+    totals = summarize(tested, ["place"], has_null=f"bool_or({IS_NULL})", **layouts, **flags)
     return cells.labelled(totals).collect()
 
 
@@ -109,11 +119,15 @@ def _column_facts(tables: Tables, order_by: str) -> DataFrame:
     def complete(evidence: Sequence[Row]) -> set[tuple[str, str]]:
         return {(row.dataset, row.column_name) for row in evidence if not row.has_null}
 
-    spark, glimpses = session_of(tables), {name: table.limit(_GLIMPSED_ROWS) for name, table in tables.items()}
-    glimpsed = _evidence(glimpses, order_by)
-    evidence, candidates = concurrently(
-        spark, [lambda: _evidence(tables, order_by, glimpsed), lambda: _without_repeats(glimpses, complete(glimpsed))]
-    )
+    def glimpses(rows: int) -> Tables:
+        return {name: table.limit(rows) for name, table in tables.items()}
+
+    spark, glimpsed = session_of(tables), _evidence(glimpses(_GLIMPSED_ROWS), order_by)
+    searches = [
+        lambda: _evidence(tables, order_by, glimpsed),
+        lambda: _without_repeats(glimpses(_GLIMPSED_FOR_REPEATS), complete(glimpsed)),
+    ]
+    evidence, candidates = concurrently(spark, searches)
     unique, flags = _without_repeats(tables, candidates & complete(evidence)), list(content_flags("shown"))
     facts = [
         (

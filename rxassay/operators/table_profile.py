@@ -10,6 +10,7 @@ from rxassay.operators.cells import Cells, Tables, session_of, table_shapes, uni
 from rxassay.operators.checks import TableChecks, rule_checks
 from rxassay.operators.profile import profile
 from rxassay.operators.statistics import describe_measures, may_measure, measure_columns, pearson, strong_pairs
+from rxassay.session import concurrently
 from rxassay.sources.scratch import checkpoint
 from rxassay.sources.tables import local_table
 
@@ -48,9 +49,13 @@ def strong_correlations(tables: Tables) -> DataFrame:
 
 def profile_tables(tables: Tables, checks: TableChecks | None = None, dataset: str | None = None) -> DataFrame:
     """One stored profile row, with the shape, per table or per value of the ``dataset`` expression."""
-    shapes, results = table_shapes(tables, dataset), rule_checks(tables, checks or {}, dataset)
-    measures = describe_measures(measure_values(tables, dataset))
-    return checkpoint(profile(shapes, results, measures, measure_pairs(tables, dataset)))
+    sections = [
+        lambda: table_shapes(tables, dataset),
+        lambda: rule_checks(tables, checks or {}, dataset),
+        lambda: describe_measures(measure_values(tables, dataset)),
+        lambda: measure_pairs(tables, dataset),
+    ]
+    return checkpoint(profile(*concurrently(session_of(tables), sections)))
 
 
 def profile_groups(table: DataFrame, group_by: str, checks: Mapping[str, Collection[str]]) -> DataFrame:
