@@ -6,7 +6,7 @@ safe. Both routes give the same rows.
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -97,12 +97,14 @@ class Lookup:
         return salted_join(rows, self.table, self.keys, how)
 
 
-def ordered_slices(frame: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+def ordered_slices(
+    frame: DataFrame, order: Sequence[str], slices: int, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
     """Add ``slice``, which numbers runs of consecutive rows of about equal size.
 
     The result is stored, because Spark samples the boundaries anew whenever it computes such a plan.
     """
-    return checkpoint(derive(frame.repartitionByRange(slices, *map(quoted, order)), slice="spark_partition_id()"))
+    return store(derive(frame.repartitionByRange(slices, *map(quoted, order)), slice="spark_partition_id()"))
 
 
 def _running(amount: str, keys: Sequence[str], order: Sequence[str]) -> str:
