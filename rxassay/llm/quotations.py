@@ -19,19 +19,18 @@ _IDENTITY = ["sent_at", "message_id", "version"]
 
 def _lines(text: str) -> str:
     """Each line as ``written``, with its quote ``level`` and its ``plain`` form: no marks, case or white space."""
-    marks = f"regexp_extract(line, {literal(r'\A[> \t]*')}, 0)"
-    parsed = record(
-        written="line",
-        level="length(marks) - length(replace(marks, '>'))",
-        plain=f"regexp_replace(lower(substr(line, length(marks) + 1)), {literal(SPACE + '+')}, '')",
-    )
-    return rf"transform(split(coalesce({text}, ''), '\r?\n'), line -> {let('marks', marks, parsed)})"
+    # Taking out the ordinary spaces first leaves the pattern almost nothing to replace.
+    squeezed = f"regexp_replace(lower(replace(line, ' ')), {literal(SPACE)}, '')"
+    unmarked = "trim(LEADING '>' FROM squeezed)"
+    parsed = record(written="line", level=f"octet_length(squeezed) - octet_length({unmarked})", plain=unmarked)
+    lines = rf"split(replace(coalesce({text}, ''), '\r\n', '\n'), '\n')"
+    return f"transform({lines}, line -> {let('squeezed', squeezed, parsed)})"
 
 
 def _without_introductions(lines: str) -> str:
     following = f"get({lines}, if(get({lines}, at + 1).written = '', at + 2, at + 1))"
-    introduces = f"coalesce({following}.level, 0) > line.level AND {matches('line.plain', _INTRODUCTION)}"
-    return f"filter({lines}, (line, at) -> NOT ({introduces}))"
+    announces = f"endswith(line.plain, ':') AND {matches('line.plain', _INTRODUCTION)}"
+    return f"filter({lines}, (line, at) -> NOT ({announces} AND coalesce({following}.level, 0) > line.level))"
 
 
 def _passages(lines: str) -> str:
@@ -72,7 +71,7 @@ def _timeline(parsed: DataFrame, slices: int) -> DataFrame:
     return project(ordered, "row_id", "message_id", "passages", node="monotonically_increasing_id()")
 
 
-def _quote_sources(timeline: DataFrame, slices: int) -> DataFrame:
+def _quote_sources(timeline: DataFrame, slices: int, work: WorkTables) -> DataFrame:
     """Give each quoted passage its ``parent``: the latest earlier message that says the same in its own words.
 
     This is an as-of join, done in ordered slices of equal size. Each slice takes over one row from those before it,
@@ -80,7 +79,7 @@ def _quote_sources(timeline: DataFrame, slices: int) -> DataFrame:
     """
     passages = project(timeline, "node", "message_id", "inline(passages)")
     sided = derive(passages, is_own="level = 0", message_id="if(level = 0, message_id, NULL)")
-    sliced = ordered_slices(sided, ["digest", "node", "is_own"], slices)
+    sliced = ordered_slices(sided, ["digest", "node", "is_own"], slices, work.stored)
     latest = "max(if(is_own, struct(digest, node, message_id), NULL))"
     inherited = "max(closing) OVER (ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     handovers = project(summarize(sliced, ["slice"], closing=latest), "slice", inherited=inherited)
@@ -151,7 +150,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     slices = max(messages.sparkSession.sparkContext.defaultParallelism, tasks_for(parsed, measured["rows"]))
     with WorkTables(messages.sparkSession) as work:
         timeline = work.stored(_timeline(parsed, slices))
-        replies = work.stored(_replies(_quote_sources(timeline, slices)))
+        replies = work.stored(_replies(_quote_sources(timeline, slices, work)))
         places = stored_table(_places(timeline, replies, work))
     return places.join(project(parsed, "row_id", "role", "content").hint("merge"), "row_id").drop("row_id")
 

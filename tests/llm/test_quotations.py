@@ -103,5 +103,17 @@ def test_fractional_and_tied_times_order_messages_with_text_ids(spark):
     ]
 
 
+def test_quote_marks_count_whatever_white_space_parts_them(spark):
+    rows = [
+        (1, 1, "user", "Is 3 > 2?"),
+        (2, 2, "assistant", "\u00a0>\t>\u00a0is 3\u00a0>\u20032?\r\n\u3000Yes: 3 > 2.\r\n"),
+    ]
+    result = thread_messages(documents(spark, rows, MESSAGE_DDL)).orderBy("position").collect()
+    assert [(row.reply_to, row.quote_level, row.content) for row in result] == [
+        (None, None, "Is 3 > 2?"),
+        (1, 2, "Yes: 3 > 2."),
+    ]
+
+
 def test_no_messages_give_no_chats(spark):
     assert format_chats(thread_messages(documents(spark, [], MESSAGE_DDL))).collect() == []
