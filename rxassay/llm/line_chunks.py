@@ -2,18 +2,20 @@
 
 A text is cut wherever a rolling hash of its line hashes has a local minimum (Bjørner, Blass and Gurevich, 2010). A
 cut depends only on the few lines around it, so a passage is cut alike wherever it stands and whatever precedes it.
+A short passage holds no whole chunk, nor do the ends of a long one. Those are found as runs of repeated pairs of lines.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rxassay.functions.sql import derive, let, project, summarize
+from rxassay.functions.sql import derive, let, literal, project, record, summarize
 from rxassay.llm.rows import packed, unpacked
 from rxassay.operators.skew import Lookup
 from rxassay.sources.scratch import WorkTables
 
 _LINES = r"split(row.text, '\n')"
+_WORD = r"(?U)\S+"
 # Orders documents by id, and tells apart different texts under one id.
 _DOCUMENT = "struct(doc_id, xxhash64(text) AS version)"
 
@@ -26,6 +28,8 @@ class Chunking:
     min_lines: int = 2
     # Shorter chunks, such as a few blank lines or closing brackets, repeat by chance.
     min_chars: int = 20
+    # A run of repeated lines with more words than this goes whole, wherever the cuts fall.
+    run_words: int = 50
 
     def _rolling_hashes(self) -> str:
         """For the gap before each line, a cyclic polynomial hash of the ``window`` line hashes around it."""
@@ -51,33 +55,61 @@ class Chunking:
         cut = f"transform(slice(cuts, 2, size(cuts) - 1), (stop, at) -> {chunk})"
         return let("lines", lines, let("cuts", self._cuts(), cut))
 
+    def spans(self) -> str:
+        """The ``start`` and ``size`` of each chunk of ``lines``, and of each pair of neighbouring lines."""
+        chunk = record(is_pair="false", start="cuts[at]", size="stop - cuts[at]")
+        chunks = let("cuts", self._cuts(), f"transform(slice(cuts, 2, size(cuts) - 1), (stop, at) -> {chunk})")
+        pair = record(is_pair="true", start="at", size="2")
+        return f"concat({chunks}, transform(slice(lines, 2, size(lines) - 1), (unused, at) -> {pair}))"
+
+    def repeated_lines(self) -> str:
+        """The indexes of the ``lines`` that lie in a chunk of the sorted ``repeats``, or in a long run of its pairs."""
+        firsts = "filter(pairs, (start, at) -> NOT get(pairs, at - 1) <=> start - 1)"
+        lasts = "filter(pairs, (start, at) -> NOT get(pairs, at + 1) <=> start + 1)"
+        merged = f"zip_with({firsts}, {lasts}, (opening, closing) -> sequence(opening, closing + 1))"
+        runs = let("pairs", "filter(repeats, span -> span.is_pair).start", merged)
+        words = f"regexp_count(array_join(slice(lines, run[0] + 1, size(run)), ' '), {literal(_WORD)})"
+        covered = "sequence(span.start, span.start + span.size - 1)"
+        chunks = f"transform(filter(repeats, span -> NOT span.is_pair), span -> {covered})"
+        return f"flatten(concat({chunks}, filter({runs}, run -> {words} > {self.run_words})))"
+
+    def chunks_holding(self, indexes: str) -> str:
+        """How many chunks of ``lines`` hold one of these lines."""
+        numbers = "flatten(transform(slice(cuts, 2, size(cuts) - 1), (stop, at) -> array_repeat(at, stop - cuts[at])))"
+        counted = f"size(array_distinct(transform({indexes}, at -> numbers[at])))"
+        return let("numbers", let("cuts", self._cuts(), numbers), counted)
+
 
 def _chunk_digest(chunk: str) -> str:
     return f"xxhash64({chunk})"
 
 
 def _later_copies(rows: DataFrame, chunking: Chunking, work: WorkTables) -> DataFrame:
-    """Per ``document``, the numbers of its ``repeats``: chunks whose very bytes also stand somewhere earlier.
+    """Per ``document``, its sorted ``repeats``: chunks and pairs of lines whose very bytes also stand earlier.
 
-    Digests are counted first, so only chunks with a repeated digest are compared. Both steps are aggregates, and a
-    task sends on one row for a chunk however often it meets it.
+    Digests are counted first, so only spans with a repeated digest are compared. Both steps are aggregates, and a
+    task sends on one row for a span's text however often it meets it.
     """
-    chunks = project(rows, "document", f"posexplode({chunking.chunks(_LINES)}) AS (chunk_no, chunk)")
-    removable = chunks.where(rf"contains(chunk, '\n') AND length(chunk) >= {chunking.min_chars}")
-    hashed = project(removable, "chunk", place="struct(document, chunk_no)", digest=_chunk_digest("chunk"))
-    repeated = Lookup(hashed.groupBy("digest").count().where("count > 1").drop("count"), "digest")
+    cut = record(span="span", chunk=r"array_join(slice(lines, span.start + 1, span.size), '\n')")
+    texts = let("lines", _LINES, f"transform({chunking.spans()}, span -> {cut})")
+    spans = project(rows, "document", f"inline({texts})")
+    removable = spans.where(f"span.is_pair OR span.size > 1 AND length(chunk) >= {chunking.min_chars}")
+    hashed = project(removable, "chunk", "span.is_pair", place="struct(document, span)", digest=_chunk_digest("chunk"))
+    keys = ["digest", "is_pair"]
+    repeated = Lookup(hashed.groupBy(*keys).count().where("count > 1").drop("count"), *keys)
     suspects = work.stored(repeated.join(hashed, "semi"))
-    firsts = summarize(suspects, ["digest", "chunk"], place="min(place)")
+    firsts = summarize(suspects, [*keys, "chunk"], place="min(place)")
     copies = project(suspects, "place").join(project(firsts, "place").hint("merge"), "place", "anti")
-    return summarize(project(copies, "place.*"), ["document"], repeats="collect_set(chunk_no)")
+    return summarize(project(copies, "place.*"), ["document"], repeats="sort_array(collect_set(span))")
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Delete from each ``text`` the multi-line chunks that occur earlier in the corpus, and count ``removed_chunks``.
+    """Delete from each ``text`` the multi-line chunks and passages that occur earlier in the corpus.
 
     The copy in the lowest ``doc_id`` stays (null is lowest), and within that document the first. A whole copy of a
-    document loses all its chunks. A passage inside other text loses the chunks that lie wholly within it, so its outer
-    lines stay, and one of under six lines usually stays whole. Single lines are never removed.
+    document loses all its chunks. A run of two or more lines and over ``run_words`` words goes whole if each pair of
+    neighbouring lines in it stands earlier, in one place or in several. A shorter passage loses the chunks that lie
+    wholly within it. Single lines are never removed. ``removed_chunks`` counts the chunks that went, whole or in part.
 
     Every row is returned, with all its columns; one named ``removed_chunks`` is replaced. Null and empty texts stay as
     they are. Rows equal in id and text are one document and get the same result. Texts of any length are cut whole.
@@ -85,10 +117,11 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     rows = packed(documents, document=_DOCUMENT)
     with WorkTables(documents.sparkSession) as work:
         removals = Lookup(_later_copies(rows, chunking, work), "document")
-    kept = "transform(array_except(sequence(0, size(chunks) - 1), repeats), at -> chunks[at])"
-    shortened = let("chunks", chunking.chunks(_LINES), rf"array_join({kept}, '\n')")
+    kept = "transform(array_except(sequence(0, size(lines) - 1), gone), at -> lines[at])"
+    outcome = record(text=rf"array_join({kept}, '\n')", chunks=chunking.chunks_holding("gone"))
+    shortened = let("lines", _LINES, let("gone", chunking.repeated_lines(), outcome))
     return unpacked(
-        derive(removals.join(rows, "left"), text=f"if(repeats IS NULL, row.text, {shortened})"),
-        text="text",
-        removed_chunks="coalesce(array_size(repeats), 0)",
+        derive(removals.join(rows, "left"), shortened=f"if(repeats IS NULL, NULL, {shortened})"),
+        text="coalesce(shortened.text, row.text)",
+        removed_chunks="coalesce(shortened.chunks, 0)",
     )

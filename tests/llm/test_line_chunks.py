@@ -1,10 +1,12 @@
 """Removal of repeated content-defined chunks of lines."""
 
+from itertools import groupby, pairwise
+
 import pytest
 
 from rxassay.llm import line_chunks
 from rxassay.llm.line_chunks import Chunking, remove_repeated_chunks
-from tests.llm.corpus import assert_extras_survive, documents, lines, with_clashes
+from tests.llm.corpus import assert_extras_survive, documents, lines, sentence, with_clashes
 from tests.support import TINY_LIMITS, assert_same_rows, settings
 
 PASSAGE = lines("passage", 40)
@@ -28,16 +30,32 @@ def chunked(spark, rows, chunking=Chunking()):
     return documents(spark, rows).selectExpr("doc_id", "text", chunking.chunks(r"split(text, '\n')")).collect()
 
 
+def long_repeated_runs(own, seen):
+    """The indexes of the lines in runs of over 50 words whose pairs were all seen. Adds the pairs to those seen."""
+    repeats = []
+    for at, pair in enumerate(pairwise(own)):
+        repeats += [at] * (pair in seen)
+        seen.add(pair)
+    for _, group in groupby(enumerate(repeats), lambda numbered: numbered[1] - numbered[0]):
+        run = {at + step for _, at in group for step in (0, 1)}
+        if sum(len(own[at].split()) for at in run) > 50:
+            yield from run
+
+
 @pytest.fixture(scope="module")
 def expected(spark):
     seen, results = set(), {}
     for doc_id, text, chunks in sorted(chunked(spark, set(ROWS)), key=lambda row: row.doc_id or -1):
-        kept = []
-        for chunk in chunks or ():
-            if chunk not in seen or "\n" not in chunk or len(chunk) < 20:
-                kept.append(chunk)
+        own, numbers = (text or "").split("\n"), []
+        gone = set(long_repeated_runs(own, seen))
+        for number, chunk in enumerate(chunks or ()):
+            start = len(numbers)
+            numbers += [number] * (chunk.count("\n") + 1)
+            if chunk in seen and "\n" in chunk and len(chunk) >= 20:
+                gone.update(range(start, len(numbers)))
             seen.add(chunk)
-        results[doc_id, text] = (text and "\n".join(kept), len(chunks or ()) - len(kept))
+        kept = [line for at, line in enumerate(own) if at not in gone]
+        results[doc_id, text] = (text and "\n".join(kept), len({numbers[at] for at in gone}))
     return [(doc_id, *results[doc_id, text]) for doc_id, text in ROWS]
 
 
@@ -55,10 +73,29 @@ def test_later_copies_go_however_far_they_are_shifted(spark, expected):
     texts = {row.doc_id: row.text for row in result}
     assert texts[1] == ROWS[0][1] and texts[51] == "" and texts[53].count("\n") < 20
     for at in range(2, 40):
-        assert sum(line in texts[at] for line in PASSAGE) <= 10
+        assert not any(line in texts[at] for line in PASSAGE)
         assert all(line in texts[at] for line in lines(f"before {at}", at))
 
 
+def test_passages_of_two_to_eight_lines_and_over_fifty_words_go_whole(spark):
+    rows, wanted = [], {}
+    for count in range(2, 9):
+        passage = [sentence(f"shared {count}/{at}", (51 + at) // count) for at in range(count)]
+        for copy in range(6):
+            at = 10 * count + copy
+            before, after = lines(f"before {at}", (copy + 1) % 4), lines(f"after {at}", (copy + 1) % 3)
+            rows.append((at, "\n".join(before + passage + after)))
+            wanted[at] = ("\n".join(before + after), True) if copy else (rows[-1][1], False)
+    result = remove_repeated_chunks(documents(spark, rows)).collect()
+    assert {row.doc_id: (row.text, row.removed_chunks > 0) for row in result} == wanted
+
+
+def test_fifty_words_or_a_single_line_within_a_chunk_stay(spark):
+    passages = [f"{sentence('first', 25)}\n{sentence('second', 25)}", sentence("alone", 80)] * 2
+    rows = [(at, f"{sentence(at)}\n{passage}") for at, passage in enumerate(passages)]
+    assert_same_rows(remove_repeated_chunks(documents(spark, rows)).collect(), [(*row, 0) for row in rows])
+
+
 def test_colliding_digests_remove_nothing_more_even_with_salted_joins(spark, expected, monkeypatch):
     monkeypatch.setattr(line_chunks, "_chunk_digest", lambda chunk: f"xxhash64({chunk}) % 3")
     with settings(spark, TINY_LIMITS):
