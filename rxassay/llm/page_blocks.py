@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -9,7 +10,9 @@ from xxhash import xxh3_64_intdigest
 
 from rxassay.functions.markup import attributes, tokens
 
-BLOCKS_TYPE = "array<struct<text string, element bigint, box bigint, in_story boolean, is_marked boolean>>"
+BLOCKS_TYPE = "array<struct<text string, element bigint, box bigint, standing int, is_marked boolean>>"
+# A block's standing: not in the story, in a guessed one, in a side box of a declared one, or in that story's own text.
+OUTSIDE, GUESSED, INSET, DECLARED = range(4)
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Block elements that hold running text, and those that hold other blocks.
@@ -150,17 +153,28 @@ def _covered(elements: list[_Element], blocks: int) -> list[bool]:
     return [depth > 0 for depth in accumulate(steps[:blocks])]
 
 
-def _running_text(page: _Page) -> list[bool]:
-    """The likely story of a page that does not mark one: paragraphs, headings and the box with most text."""
+def _fullest_box(blocks: Iterable[tuple[str, _Element, _Element]]) -> int | None:
     filling = Counter()
-    for text, _, box in page.blocks:
+    for text, _, box in blocks:
         filling[box.digest] += len(text)
-    fullest = max(filling, key=filling.get, default=None)
-    return [box.digest == fullest or holder.tag in ("p", "pre", *_HEADINGS) for _, holder, box in page.blocks]
+    return max(filling, key=filling.get, default=None)
+
+
+def _running_text(page: _Page) -> list[int]:
+    """The likely story of a page that does not mark one: paragraphs, headings and the box with most text."""
+    fullest, tags = _fullest_box(page.blocks), ("p", "pre", *_HEADINGS)
+    return [GUESSED if box.digest == fullest or holder.tag in tags else OUTSIDE for _, holder, box in page.blocks]
+
+
+def _declared_text(page: _Page, inside: list[bool], marked: list[bool]) -> list[int]:
+    """A story's own text stands directly in it or in its box with most unmarked text. Other boxes are insets."""
+    fullest = _fullest_box(block for block, is_marked in zip(page.blocks, marked) if not is_marked)
+    own = (box.digest == fullest or box.tag in ("article", "main") for _, _, box in page.blocks)
+    return [(DECLARED if is_own else INSET) if held else OUTSIDE for held, is_own in zip(inside, own)]
 
 
-def _regions(page: _Page) -> tuple[list[bool], list[bool]]:
-    """For each block, whether it is part of the page's story, and whether the markup marks it as something else.
+def _regions(page: _Page) -> tuple[list[int], list[bool]]:
+    """For each block, its standing in the page's story, and whether the markup marks it as something else.
 
     The story is the ``article`` or else ``main`` elements, provided they hold a title or most of the unmarked text.
     A mark on an element that wraps the whole story, such as ``class="with-sidebar"``, does not count.
@@ -183,11 +197,12 @@ def _regions(page: _Page) -> tuple[list[bool], list[bool]]:
         inside = _covered([element for element in page.elements if element.tag == tag], len(sizes))
         lead = sum(size if held else -size for size, held, is_marked in zip(sizes, inside, marked) if not is_marked)
         if lead > 0 or any(element.tag == tag for element in stories):
-            return inside, [is_marked or not held for held, is_marked in zip(inside, marked)]
+            marked = [is_marked or not held for held, is_marked in zip(inside, marked)]
+            return _declared_text(page, inside, marked), marked
     return _running_text(page), marked
 
 
-def page_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
+def page_blocks(html: str) -> list[tuple[str, int, int, int, bool]]:
     """The page's non-empty text blocks in order, as ``BLOCKS_TYPE``.
 
     ``element`` is the digest of the paragraph, heading or cell that holds a block, and ``box`` that of the innermost
@@ -195,6 +210,6 @@ def page_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
     """
     page = _Page(html)
     return [
-        (text, holder.digest, box.digest, in_story, is_marked)
-        for (text, holder, box), in_story, is_marked in zip(page.blocks, *_regions(page))
+        (text, holder.digest, box.digest, standing, is_marked)
+        for (text, holder, box), standing, is_marked in zip(page.blocks, *_regions(page))
     ]

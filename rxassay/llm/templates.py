@@ -7,41 +7,57 @@ Pages are parsed once, where they lie. Only digests are counted, and only extrac
 from pyspark.sql import DataFrame
 
 from rxassay.functions.sql import derive, literal, project, summarize
-from rxassay.llm.page_blocks import BLOCKS_TYPE, page_blocks
+from rxassay.llm.page_blocks import BLOCKS_TYPE, DECLARED, GUESSED, INSET, OUTSIDE, page_blocks
 from rxassay.llm.rows import for_each_text
 from rxassay.llm.urls import url_host
 from rxassay.operators.skew import Lookup
 from rxassay.sources.scratch import stored_table
 
 
-def _site_templates(parsed: DataFrame, min_pages: int, share: float, story_share: float) -> DataFrame:
+def _site_templates(
+    parsed: DataFrame, min_pages: int, share: float, story_share: float, guessed_share: float
+) -> DataFrame:
     """Per ``host``, the digests of its ``template``.
 
     Each is on a fixed share of the host's pages, so the list is no longer than an average page's, over that share.
     """
+    of_boxes = f"transform(blocks.standing, standing -> if(standing = {INSET}, {GUESSED}, standing))"
     pages = project(
         parsed.where("host != '' AND size(blocks) > 0"),
         "host",
-        story="xxhash64(filter(blocks, block -> block.in_story AND NOT block.is_marked).element)",
-        subtrees="arrays_zip(concat(blocks.element, blocks.box), concat(blocks.in_story, blocks.in_story))",
+        story=f"xxhash64(filter(blocks, block -> block.standing != {OUTSIDE} AND NOT block.is_marked).element)",
+        subtrees=f"arrays_zip(concat(blocks.element, blocks.box), concat(blocks.standing, {of_boxes}))",
+    )
+    sightings = project(pages, "host", "story", "inline(subtrees) AS (digest, standing)")
+    per_page = summarize(sightings, ["host", "story", "digest"], standing="max(standing)")
+    counted = summarize(
+        per_page,
+        ["host", "digest"],
+        pages="count(*)",
+        in_story=f"2 * count_if(standing > {OUTSIDE}) > count(*)",
+        is_declared=f"2 * count_if(standing > {GUESSED}) > count(*)",
     )
-    sightings = project(pages, "host", "story", "inline(subtrees) AS (digest, in_story)")
-    per_page = summarize(sightings, ["host", "story", "digest"], in_story="bool_or(in_story)")
-    counted = summarize(per_page, ["host", "digest"], pages="count(*)", in_story="bool_or(in_story)")
     totals = Lookup(summarize(pages, ["host"], host_pages="count(DISTINCT story)"), "host")
-    needed = f"if(in_story, {literal(story_share)}, {literal(share)})"
+    needed = f"if(is_declared, {literal(story_share)}, if(in_story, {literal(guessed_share)}, {literal(share)}))"
     recurring = totals.join(counted.where(f"pages >= {min_pages}")).where(f"pages / host_pages >= {needed}")
     return summarize(recurring, ["host"], template="collect_list(digest)")
 
 
 def extract_main_text(
-    pages: DataFrame, min_pages: int = 4, share: float = 0.002, story_share: float = 0.9, use_markup: bool = True
+    pages: DataFrame,
+    min_pages: int = 4,
+    share: float = 0.002,
+    story_share: float = 0.9,
+    use_markup: bool = True,
+    guessed_share: float = 0.05,
 ) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``, the page's ``text`` without its site's template.
 
     A subtree is deleted if it is on at least ``min_pages`` pages and ``share`` of the pages of its host. That share is
-    low, since menus and adverts vary within a site. Inside a page's story it takes ``story_share``, since stories do
-    repeat sentences. Copies of a story count as one page, so a much-copied article is not taken for a template.
+    low, since menus and adverts vary within a site. Inside an ``article`` or ``main`` it takes ``story_share``, since
+    stories do repeat sentences. A whole side box in there takes ``guessed_share``, and so does the running text of a
+    page that declares no story. A subtree is judged by where it stands on most of its pages. Copies of a story count
+    as one page, so a much-copied article is not taken for a template.
 
     Adverts and comments that differ on every page cannot recur, and neither can anything on a host with few pages.
     With ``use_markup``, what a page itself marks as menu, advert, comment or the like goes as well.
@@ -52,7 +68,7 @@ def extract_main_text(
     """
     located = project(pages, "page_id", "url", "html", host=url_host("url"))
     parsed = stored_table(for_each_text(located, "html", page_blocks, f"blocks {BLOCKS_TYPE}").drop("html"))
-    templates = Lookup(_site_templates(parsed, min_pages, share, story_share), "host")
+    templates = Lookup(_site_templates(parsed, min_pages, share, story_share, guessed_share), "host")
     found = "array_intersect(concat(blocks.element, blocks.box), coalesce(template, array()))"
     own = "filter(blocks, block -> NOT array_contains(found, block.box) AND NOT array_contains(found, block.element))"
     cleaned = derive(derive(templates.join(parsed, "left"), found=found), own=own)

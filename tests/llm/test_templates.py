@@ -34,12 +34,20 @@ def extracted(spark):
         often = "<p>A saying.</p>" * (at < 7)
         return f"<article><h1>Story {at}</h1>{often}<div><p>Follow us</p></div><p>Always here.</p></article>"
 
+    def boxed(at):
+        box = "<div><p>Get our app</p></div>" * (at % 2)
+        return f"<article><h1>Title {at}</h1><div><p>{sentence(at)}</p></div>{box}</article>"
+
     rows = [
         *((at, f"https://Big.example/{at}", unmarked_page(at)) for at in range(8)),
         *((100 + at, f"https://big.example/copy/{at}", unmarked_page("copied")) for at in range(40)),
         (200, "https://small.example/", unmarked_page("lone")),
         *((300 + at, f"http://news.example/{at}", article(at)) for at in range(10)),
         *((500 + at, "http://ads.example/", f"<div>Offer {at % 5}</div>{unmarked_page(at)}") for at in range(20)),
+        *((600 + at, "http://plain.example/", unmarked_page(at, "<p>We moved.</p>" * (at % 2))) for at in range(20)),
+        *((700 + at, "http://boxed.example/", boxed(at)) for at in range(20)),
+        *((800 + at, "http://rare.example/", "<div>On sale</div>" * (at < 5) + unmarked_page(at)) for at in range(150)),
+        (999, "http://rare.example/", "<div>On sale</div>"),
         (400, "https://big.example/none", None),
         (401, None, "<p>No address</p>"),
         (None, "https://big.example/empty", ""),
@@ -72,6 +80,18 @@ def test_an_article_keeps_a_frequent_paragraph_but_not_a_constant_one(extracted)
     assert (extracted[300].text, extracted[309].text) == ("Story 0\nA saying.", "Story 9")
 
 
+def test_an_unmarked_paragraph_on_half_of_the_pages_goes(extracted):
+    assert [extracted[600 + at].text for at in range(20)] == [story_text(at) for at in range(20)]
+
+
+def test_an_unmarked_box_in_half_of_the_articles_goes(extracted):
+    assert [extracted[700 + at].text for at in range(20)] == [story_text(at) for at in range(20)]
+
+
+def test_a_box_that_fills_one_page_still_goes_from_the_others(extracted):
+    assert [extracted[800 + at].text for at in range(150)] == [story_text(at) for at in range(150)]
+
+
 def test_odd_pages_have_defined_texts(extracted):
     texts = [(extracted[at].text, extracted[at].n_chars) for at in (400, None, 401)]
     assert texts == [("", 0), ("", 0), ("No address", 10)]
