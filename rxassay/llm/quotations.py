@@ -34,22 +34,29 @@ def _without_introductions(lines: str) -> str:
 
 
 def _passages(lines: str) -> str:
-    """The ``digest``, ``level`` and ``size`` of a message's paragraphs, and of single lines of them.
+    """The ``digest``, ``level``, ``size`` and ``paragraph`` number of a message's paragraphs and of their lines.
 
     A paragraph is recognised however it was wrapped again. One that was trimmed is recognised by a line: a message
-    offers all lines of its own, and a quote asks for its longest.
+    offers all lines of its own, and a quote asks for its longest. Each other line of a quote ``is_spare``.
     """
     starts_paragraph = f"line.plain = '' OR NOT get({lines}, at - 1).level <=> line.level"
     # Plain lines hold no white space, so a line break can start a paragraph and spaces can part its level and lines.
     opening = rf"if({starts_paragraph}, '\n' || line.level, '')"
     marked = f"transform({lines}, (line, at) -> concat({opening}, ' ', line.plain))"
     paragraphs = rf"transform(split(array_join({marked}, ''), '\n'), listed -> array_remove(split(listed, ' '), ''))"
-    longest = "array(array_max(transform(own, line -> struct(length(line), line))).line)"
-    single = f"filter(if(parts[0] = '0', own, {longest}), line -> length(line) >= {_SHORTEST_LINE})"
+    longest = "array_max(transform(own, line -> struct(length(line), line))).line"
+    single = f"filter(array_prepend(own, {longest}), line -> length(line) >= {_SHORTEST_LINE})"
+    # The union keeps the order: the whole paragraph, its longest line, the other lines.
     texts = let("own", "slice(parts, 2, size(parts))", f"array_union(array(array_join(own, '')), {single})")
-    passage = record(digest="xxhash64(passage)", level="int(parts[0])", size="length(passage)")
+    passage = record(
+        digest="xxhash64(passage)",
+        level="int(parts[0])",
+        size="length(passage)",
+        paragraph="paragraph",
+        is_spare="choice > 1",
+    )
     filled = f"filter({paragraphs}, parts -> size(parts) > 1)"
-    return f"flatten(transform({filled}, parts -> transform({texts}, passage -> {passage})))"
+    return f"flatten(transform({filled}, (parts, paragraph) -> transform({texts}, (passage, choice) -> {passage})))"
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
@@ -86,12 +93,18 @@ def _quote_sources(timeline: DataFrame, slices: int, work: WorkTables) -> DataFr
     nearby = f"{latest} OVER (PARTITION BY slice, digest ORDER BY node, is_own ROWS UNBOUNDED PRECEDING)"
     quotes = derive(sliced, nearby=nearby).where("NOT is_own").join(F.broadcast(handovers), "slice")
     found = derive(quotes, source="coalesce(nearby, inherited)").where("source.digest = digest")
-    return project(found, "node", "level", "size", parent="source.node", reply_to="source.message_id")
+    kept = ["node", "level", "size", "paragraph", "is_spare"]
+    return project(found, *kept, parent="source.node", reply_to="source.message_id")
 
 
 def _replies(quotes: DataFrame) -> DataFrame:
-    """A message answers the one that it quotes at the lowest level; of several, the most quoted and then the latest."""
-    evidence = summarize(quotes, ["node", "parent", "reply_to", "level"], size="sum(size)")
+    """A message answers the one that it quotes at the lowest level; of several, the most quoted and then the latest.
+
+    Spare lines count only where neither their whole paragraph nor its longest line was found.
+    """
+    ranked = derive(quotes.repartition("node"), only_spares="min(is_spare) OVER (PARTITION BY node, paragraph)")
+    counted = ranked.where("only_spares OR NOT is_spare")
+    evidence = summarize(counted, ["node", "parent", "reply_to", "level"], size="sum(size)")
     best = summarize(evidence, ["node"], best="max(struct(-level AS nearness, size, parent, reply_to))")
     return project(best, "node", "best.parent", "best.reply_to", quote_level="-best.nearness")
 

@@ -115,5 +115,21 @@ def test_quote_marks_count_whatever_white_space_parts_them(spark):
     ]
 
 
+def test_other_lines_link_a_quote_only_if_its_whole_text_and_longest_line_find_nothing(spark):
+    longest, others = sentence("longest", 40), lines("others", 2)
+    texts = [
+        QUESTION,
+        "\n".join([LIST[0], longest, LIST[1], quote(QUESTION)]),
+        quote(f"{LIST[0]}\n{longest[:150]} [...]"),
+        quote(f"{longest[:150]}\n{LIST[1]}\n{quote(QUESTION)}"),
+        "\n".join(others),
+        "\n".join([*others, "And more."]),
+        quote("\n".join(others)),
+    ]
+    rows = [(at, at, "user", text) for at, text in enumerate(texts)]
+    result = thread_messages(documents(spark, rows, MESSAGE_DDL)).orderBy("message_id").collect()
+    assert [row.reply_to for row in result] == [None, 0, 1, 1, None, None, 4]
+
+
 def test_no_messages_give_no_chats(spark):
     assert format_chats(thread_messages(documents(spark, [], MESSAGE_DDL))).collect() == []
