@@ -3,9 +3,11 @@
 An item that may differ by ``k`` edits is cut into ``k + 1`` pieces; any such copy keeps one piece intact. One
 Aho-Corasick pass finds the exact pieces in a document, and the text around each is then measured with the
 bit-parallel edit distance of Myers (JACM 1999). No copy within the budget is missed, and none beyond it is reported.
+An item too short to allow edits is one piece, and must stand in the text as whole words.
 """
 
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import pairwise
@@ -19,6 +21,7 @@ from rxassay.operators.cells import union_all
 from rxassay.operators.skew import Lookup
 
 # An item's id, its normalised text, its budget of edits, and the text cut into twice as many pieces as are sought.
+# A short item has no such pieces.
 Item = tuple[object, str, int, list[str]]
 
 
@@ -30,6 +33,14 @@ def _cut(text: str, count: int) -> list[str]:
     return [text[start:end] for start, end in pairwise(at * len(text) // count for at in range(count + 1))]
 
 
+def _splits_word(text: str, at: int) -> bool:
+    """Whether a word goes on across this place. Wide scripts, such as Chinese, put no spaces between their words."""
+    return 0 < at < len(text) and all(
+        unicodedata.category(character)[0] in "LMN" and unicodedata.east_asian_width(character) != "W"
+        for character in text[at - 1 : at + 1]
+    )
+
+
 def fewest_edits(pattern: str, text: str) -> int:
     """The edit distance from a non-empty pattern to the closest substring of the text.
 
@@ -64,6 +75,9 @@ def _index(rows: Iterable[Sequence], error_rate: float, min_chars: int) -> tuple
                 end += len(piece)
                 holders[piece].append((len(items), end))
             items.append((item_id, text, budget, _cut(text, 2 * budget + 2)))
+        elif text:
+            holders[text].append((len(items), len(text) - 1))
+            items.append((item_id, text, 0, []))
     for piece, places in holders.items():
         automaton.add_word(piece, places)
     automaton.make_automaton()
@@ -80,6 +94,10 @@ def _matches(items: Sequence[Item], automaton: ahocorasick.Automaton, document:
     for hit_end, places in automaton.iter(text) if items else ():
         for number, piece_end in places:
             _, pattern, budget, halves = items[number]
+            if not halves:
+                if not (_splits_word(text, hit_end - piece_end) or _splits_word(text, hit_end + 1)):
+                    closest[number] = 0
+                continue
             start = (hit_end - piece_end) // (budget + 1) * (budget + 1)
             if (number, start) in measured or closest.get(number) == 0:
                 continue
@@ -121,9 +139,9 @@ def find_contamination(
     """Add ``contaminated`` and the sorted ``matches`` (``item_id``, ``edits``) of each whole ``text``.
 
     An item matches if some part of the text is within ``error_rate`` edits per character of it, ignoring case and the
-    kind and amount of white space. Items under ``min_chars`` characters would match by chance and are ignored, as are
-    null ones. The benchmark is measured and sought in blocks of about ``block_chars``, so a task holds one bounded
-    index; with a single block, nothing is shuffled.
+    kind and amount of white space. Items under ``min_chars`` characters would match by chance that way, so they match
+    only unedited and as whole words. Null and blank items are ignored. The benchmark is measured and sought in blocks
+    of about ``block_chars``, so a task holds one bounded index; with a single block, nothing is shuffled.
 
     Null and empty texts match nothing, and nothing matches an empty benchmark. A repeated item counts once, repeated
     documents get the same result, and columns named like the results are replaced.

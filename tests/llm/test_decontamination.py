@@ -1,6 +1,7 @@
 """Edit-tolerant benchmark matching against the full table of edit distances."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from tests.llm.corpus import assert_extras_survive, documents, sentence, with_cl
 
 ITEM_DDL = "item_id bigint, text string"
 ITEMS = [(at, sentence(f"item {at}", 5 + 3 * at)) for at in range(5)]
+SHORT_ITEM = (9, "a")
 
 
 def plain_edits(pattern, text):
@@ -27,7 +29,8 @@ def plain_matches(text):
         return " ".join((value or "").casefold().split())
 
     distances = ((at, normalised(item), plain_edits(normalised(item), normalised(text))) for at, item in ITEMS)
-    return [(at, edits) for at, item, edits in distances if edits <= len(item) // 10]
+    short = [(SHORT_ITEM[0], 0)] * (SHORT_ITEM[1] in re.findall(r"\w+", normalised(text)))
+    return [(at, edits) for at, item, edits in distances if edits <= len(item) // 10] + short
 
 
 def damaged(text, seed, edits):
@@ -54,7 +57,7 @@ def test_exactly_the_copies_within_the_budget_are_found(spark, block_chars):
     texts += [f"{sentence('long', 20_000)} {ITEMS[0][1]}"]
     texts += [ITEMS[1][1].upper().replace(" ", "\n ") + ITEMS[2][1], "", None]
     rows = [*enumerate(texts), (0, texts[0]), (None, "a")]
-    benchmark = documents(spark, [*ITEMS, ITEMS[0], (7, None), (8, " "), (9, "a")], ITEM_DDL)
+    benchmark = documents(spark, [*ITEMS, ITEMS[0], (7, None), (8, " "), SHORT_ITEM], ITEM_DDL)
     corpus = with_clashes(documents(spark, rows), "matches", "further")
     result = find_contamination(corpus, with_clashes(benchmark), block_chars=block_chars).collect()
     assert len(result) == len(rows) and 100 < sum(row.contaminated for row in result) < 250
@@ -62,6 +65,23 @@ def test_exactly_the_copies_within_the_budget_are_found(spark, block_chars):
     assert_extras_survive(result)
 
 
+def test_short_items_match_unedited_and_as_whole_words(spark):
+    benchmark = documents(spark, [(1, "Who wrote Emma"), (2, "7 * 8 = ?"), (3, "水的沸点")], ITEM_DDL)
+    wanted = {
+        "Who wrote Emma": [(1, 0)],
+        "Tell me: WHO\n wrote Emma?": [(1, 0)],
+        "who wrote Emmanuel, and who wrote Emma": [(1, 0)],
+        "who wrote Emmanuel": [],
+        "who wrote Emmy": [],
+        "so 7 * 8 = ?56": [(2, 0)],
+        "so 17 * 8 = ?": [],
+        "请问水的沸点是多少": [(3, 0)],
+    }
+    corpus = documents(spark, list(enumerate(wanted)))
+    assert {row.text: row.matches for row in find_contamination(corpus, benchmark).collect()} == wanted
+    assert drop_contaminated(corpus, benchmark).count() == 3
+
+
 def test_empty_tables_have_defined_results(spark):
     assert drop_contaminated(documents(spark, ITEMS), documents(spark, [], ITEM_DDL)).count() == len(ITEMS)
     assert drop_contaminated(documents(spark, []), documents(spark, ITEMS, ITEM_DDL)).collect() == []
