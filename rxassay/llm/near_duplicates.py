@@ -120,7 +120,7 @@ def _classes(documents: DataFrame, resemblance: Resemblance, ids_repeat: bool) -
 
         def components(links: DataFrame) -> DataFrame:
             stored, measured = work.measured(links, size="count(*)")
-            return component_roots(stored, measured["size"])
+            return component_roots(stored, measured["size"], links.sparkSession.sparkContext.defaultParallelism)
 
         texts = work.stored(_distinct_texts(documents, resemblance))
         candidates = work.stored(_candidates(texts))

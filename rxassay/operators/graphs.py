@@ -41,15 +41,16 @@ def _is_settled(edges: DataFrame) -> bool:
     return claims.distinct().groupBy("member").count().where("count > 1").isEmpty()
 
 
-def component_roots(edges: DataFrame, edge_count: int) -> DataFrame:
+def component_roots(edges: DataFrame, edge_count: int, min_tasks: int = 1) -> DataFrame:
     """For edges between ``node`` and ``parent``, each node but the lowest of a component with that one as ``parent``.
 
     It alternates contraction within tasks with the large-star step of Kiveris et al. (SoCC 2014). The first pass
-    scatters edges evenly. After it a node has at most one parent per task, so no node is hot.
+    scatters edges evenly. After it a node has at most one parent per task, so no node is hot. Every pass takes at
+    least ``min_tasks`` tasks, however few the edges are.
     """
     rounds, scatter_by = WorkTables(edges.sparkSession), ["node", "parent"]
     while True:
-        tasks = tasks_for(edges, edge_count)
+        tasks = max(min_tasks, tasks_for(edges, edge_count))
         parts = edges.repartition(tasks, *scatter_by) if tasks > 1 else edges.repartition(1)
         edges, measured = rounds.next_round(parts.mapInArrow(_contract, edges.schema), size="count(*)")
         if tasks == 1:

@@ -10,6 +10,7 @@ import pytest
 
 from rxassay.llm.darts import dart_signature, weighted_shingles
 from rxassay.llm.near_duplicates import Resemblance, drop_near_duplicates, label_near_duplicates
+from rxassay.operators import graphs
 from rxassay.sources.scratch import stored_table
 from tests.llm.corpus import assert_extras_survive, documents, sentence, with_clashes, words
 from tests.support import TINY_LIMITS, assert_same_rows, plan_of, settings
@@ -97,5 +98,22 @@ def test_rows_with_distinct_ids_are_filtered_in_one_scan_without_a_shuffle(spark
     assert_same_rows(kept.collect(), [(at, text) for at, text in rows if at == expected.get(text, at)])
 
 
+def test_even_a_small_graph_of_links_is_shared_among_tasks(spark, monkeypatch):
+    if spark.sparkContext.defaultParallelism == 1:
+        pytest.skip("needs several cores")
+    whole_graphs, contract = spark.sparkContext.accumulator(0), graphs._contract
+
+    def watched(batches):
+        batches = list(batches)
+        whole_graphs.add(int(sum(map(len, batches)) >= 40))
+        return contract(batches)
+
+    monkeypatch.setattr(graphs, "_contract", watched)
+    rows = [(at, f"{sentence(at // 2, 200)} end{at}") for at in range(80)]
+    result = label_near_duplicates(documents(spark, rows)).collect()
+    assert {row.doc_id: row.class_id for row in result} == {at: at - at % 2 for at in range(80)}
+    assert whole_graphs.value == 0
+
+
 def test_no_documents_give_no_rows(spark):
     assert label_near_duplicates(documents(spark, []), Resemblance()).collect() == []
