@@ -1,15 +1,20 @@
-"""Jobs over the corpus tables ``documents``, ``pages`` and ``benchmark``, each with its usual parameters."""
+"""Jobs over the tables ``documents``, ``pages``, ``benchmark`` and ``embeddings``, with their usual parameters."""
+
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxassay.functions.sql import derive, one_of, project
+from rxassay.functions.sql import derive, literal, one_of, project, summarize
 from rxassay.llm.decontamination import find_contamination
+from rxassay.llm.jaccard_join import jaccard_components
 from rxassay.llm.languages import fit_language_model, identify_languages
 from rxassay.llm.line_chunks import remove_repeated_chunks
 from rxassay.llm.mixing import WORD_COUNT, cycled_weights, plan_mixes
 from rxassay.llm.near_duplicates import label_near_duplicates
 from rxassay.llm.secrets import BASE_RULES, scan_secrets
 from rxassay.llm.templates import extract_main_text
+from rxassay.llm.vector_codes import encode_vectors, fit_codebooks
+from rxassay.operators.skew import Lookup
 from rxassay.sources.outputs import output_root
 from rxassay.sources.scratch import stored_table
 from rxassay.sources.tables import load
@@ -76,3 +81,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(
         planned, "doc_id", "size", "source_size", target="targets[0]", taken="size * copies[0]", source="source"
     )
+
+
+def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the lowest id that it is connected to by an overlap of 90% in three-word shingles."""
+    return jaccard_components(load(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to eight codebook numbers, and tell what that loses per vector and per label."""
+    embeddings = project(load(spark, data_dir, "embeddings"), "vec_id", "embedding", label="struct(label)")
+    books = fit_codebooks(embeddings)
+    encoded = stored_table(encode_vectors(embeddings, books).drop("embedding"))
+    by_label = Lookup(summarize(encoded, ["label"], label_error="try_sum(error)"), "label")
+    digest = hashlib.sha256(",".join(map(str, books.entries.flat)).encode()).hexdigest()
+    coded = derive(by_label.join(encoded), code="lower(hex(code))")
+    return project(coded, "vec_id", "code", "error", "label_error", codebooks_sha256=literal(digest))
