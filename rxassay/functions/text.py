@@ -11,6 +11,9 @@ NULL_TOKENS = (
 # The narrower list that the completeness check counts as missing, besides nulls and blanks.
 MISSING_TOKENS = ("NA", "NaN", "None")
 
+# A text of this many bytes is as long as its SHA-256 in hexadecimal.
+LONG_TEXT_BYTES = 64
+
 SPACE = r"\p{IsWhite_Space}"
 # The characters that have Unicode's White_Space property.
 _SPACES = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
@@ -35,6 +38,11 @@ def nullify(text: str, tokens: tuple[str, ...] = NULL_TOKENS) -> str:
     return f"if({one_of(text, tokens)}, NULL, {text})"
 
 
+def abridged(text: str) -> str:
+    """A short stand-in for comparing texts in a shuffle: the text itself, or the SHA-256 of a long one."""
+    return f"if(octet_length({text}) < {LONG_TEXT_BYTES}, {text}, sha2({text}, 256))"
+
+
 def is_blank(text: str) -> str:
     return matches_whole(text, SPACE + "*")
 

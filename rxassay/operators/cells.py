@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from rxassay.functions.numbers import finite, plain_decimal
 from rxassay.functions.sql import derive, literal, one_of, project, quoted, record, summarize
-from rxassay.functions.text import is_missing_text
+from rxassay.functions.text import LONG_TEXT_BYTES, abridged, is_missing_text
 from rxassay.functions.types import is_numeric, lost_digits, type_label
+from rxassay.operators.bloom import BloomFilter
 from rxassay.sources.tables import local_table
 
 Tables = Mapping[str, DataFrame]
@@ -148,6 +149,28 @@ class Cells:
         """One named row per column and distinct value, null included, with its number of ``copies``."""
         return self.named(summarize(self.frame, [*self._group, "place", "text", "number"], copies="count(*)", **more))
 
+    def screened(self, scope: str = "place") -> DataFrame:
+        """The cells, ready to be grouped by value without shuffling a long text: group by ``stand_in`` instead.
+
+        A Bloom filter proves most long texts that occur once in their ``scope`` to be ``single``. Those share one
+        empty stand-in, so they need only be counted. Any other long text stands as its digest.
+        """
+        is_long, hashed = f"octet_length(text) >= {LONG_TEXT_BYTES}", f"xxhash64({scope}, text)"
+        repeats = BloomFilter.of_repeats(self.frame.where(is_long), hashed)
+        tested = repeats.tested(self.frame, f"if({is_long}, {hashed}, NULL)", "may_repeat")
+        judged = derive(tested, single=f"({is_long}) IS TRUE AND NOT may_repeat").drop("may_repeat")
+        return derive(judged, stand_in=f"if(single, '', {abridged('text')})")
+
+    def frequencies(self, screened: bool = True) -> DataFrame:
+        """Per column, rows that tell how many distinct ``values`` have some number of ``copies``, or that of null.
+
+        Screening takes a scan of its own, which pays where there may be free text.
+        """
+        cells = self.screened() if screened else derive(self.frame, single="false", stand_in=abridged("text"))
+        counts = summarize(cells, [*self._group, "place", "single", "stand_in", "number"], cells="count(*)")
+        sizes = {"copies": "if(single, 1, cells)", "values": "if(single, cells, 1)"}
+        return self.named(project(counts, *self._group, "place", **sizes, is_null="stand_in IS NULL AND number IS NULL"))
+
     def count_per_column(self, rows: DataFrame, **counts: str) -> DataFrame:
         """Aggregate named rows by column. A column without rows gets zeros."""
         columns = local_table(self._spark, self.columns, "dataset string, column_name string")

@@ -9,7 +9,7 @@ from rxassay.functions.content import encrypted_tests, sensitive_tests
 from rxassay.functions.numbers import percent
 from rxassay.functions.sql import derive, literal, project, quoted, summarize
 from rxassay.functions.types import is_missing, is_text
-from rxassay.operators.cells import COLUMN, IS_NULL, Cells, Tables, per_column, side_by_side
+from rxassay.operators.cells import COLUMN, Cells, Tables, per_column, side_by_side
 
 CHECKS = ("mandatory", "unique", "sensitive", "encrypted")
 PATTERN_TESTS = {"sensitive": sensitive_tests, "encrypted": encrypted_tests}
@@ -21,8 +21,8 @@ _PCT = percent("hits", "total_records")
 _TOTALS = "hits bigint, total_records bigint"
 _REPEATS = {
     "hits": "sum(if(copies > 1, copies, 0))",
-    "duplicate_values": f"count_if(copies > 1 AND NOT {IS_NULL})",
-    "total_records": "sum(copies)",
+    "duplicate_values": "count_if(copies > 1 AND NOT is_null)",
+    "total_records": "sum(copies * values)",
 }
 
 
@@ -55,7 +55,7 @@ def monthly_null_trend(table: DataFrame, columns: Collection[str], time_column:
 def duplicate_check(tables: Tables) -> DataFrame:
     """Per column, all rows whose value repeats, and the distinct non-null values that do."""
     cells = Cells(tables)
-    return derive(cells.count_per_column(cells.value_counts(), **_REPEATS), pct=_PCT)
+    return derive(cells.count_per_column(cells.frequencies(), **_REPEATS), pct=_PCT)
 
 
 def _pattern_check(check: str, tables: Tables) -> DataFrame:
@@ -104,6 +104,6 @@ def rule_checks(tables: Tables, checks: TableChecks, dataset: str | None = None)
     }
     simple = side_by_side(tables, results, f"column_name string, check_name string, {_TOTALS}", dataset)
     cells = Cells(tables, lambda name, field: "unique" in flagged(name, field), dataset=dataset)
-    values = cells.value_counts()
+    values = cells.frequencies(screened=False)
     repeats = summarize(values, COLUMN, **_REPEATS) if dataset else cells.count_per_column(values, **_REPEATS)
     return check_results(simple.unionByName(derive(repeats, check_name="'unique'"), allowMissingColumns=True))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rxassay.functions.sql import literal, project, quoted, summarize
+from rxassay.functions.text import abridged
 from rxassay.functions.types import comparable, is_missing, is_text
 from rxassay.operators.cells import Tables, session_of, union_all
 from rxassay.session import concurrently
@@ -25,8 +26,7 @@ def _compared_values(table: DataFrame) -> DataFrame:
     """Each column as text that is equal just where the values are, and null where one is missing."""
     values = {}
     for at, field in enumerate(table.schema):
-        name = quoted(field.name)
-        text = f"if(octet_length({name}) < 64, {name}, sha2({name}, 256))" if is_text(field) else comparable(field)
+        text = abridged(quoted(field.name)) if is_text(field) else comparable(field)
         values[f"value{at}"] = f"if({is_missing(field)}, NULL, string({text}))"
     return project(table, **values)
 

@@ -18,15 +18,17 @@ def _overlaps(cells: Cells, counted: str, scopes: list) -> DataFrame:
     """Each set of ``places`` with the number of distinct values that exactly those columns hold.
 
     Only columns with equal ``scopes`` entries are compared. A value is shuffled once, with a bit for every column
-    that has it, so no two columns are ever joined.
+    that has it, so no two columns are ever joined. Long texts that occur just once are only counted.
     """
     scope = f"cast({literal([scopes.index(scope) for scope in scopes])} AS array<int>)[place]"
     words = {
         f"word{at}": f"bit_or(if(place div {_WORD_BITS} = {at}, shiftleft(1L, place % {_WORD_BITS}), 0L))"
         for at in range(len(scopes) // _WORD_BITS + 1)
     }
-    values = summarize(derive(cells.frame, scope=scope), ["scope", "text", "number"], **words)
-    patterns = summarize(values, list(words), value_count=f"count_if({counted})").where("value_count > 0")
+    marked = derive(cells.screened(scope), scope=scope, is_counted=counted, only_in="if(single, place, NULL)")
+    distinct = "if(only_in IS NULL, max(int(is_counted)), count_if(is_counted))"
+    values = summarize(marked, ["scope", "stand_in", "number", "only_in"], **words, value_count=distinct)
+    patterns = summarize(values, list(words), value_count="sum(value_count)").where("value_count > 0")
     holds = f"bit_get(array({', '.join(words)})[int(place div {_WORD_BITS})], place % {_WORD_BITS}) = 1"
     return project(patterns, "value_count", places=once(f"filter(sequence(0, {len(scopes)}), place -> {holds})"))
 

@@ -37,9 +37,9 @@ _GLIMPSED_ROWS = 200
 _GLIMPSED_FOR_REPEATS = 1000
 _TESTED_COLUMNS_PER_SCAN = 6
 _KEY_COUNTS = {
-    "total_rows": "sum(copies)",
-    "null_count": f"sum(if({IS_NULL}, copies, 0))",
-    "distinct_count": f"count_if(NOT {IS_NULL})",
+    "total_rows": "sum(copies * values)",
+    "null_count": "sum(if(is_null, copies, 0))",
+    "distinct_count": "sum(if(is_null, 0, values))",
 }
 _KEY_FLAGS = {"is_mandatory": "null_count = 0", "is_unique": "distinct_count = total_rows"}
 
@@ -56,7 +56,7 @@ def head_sample(table: DataFrame, order_by: str, group_by: str, rows: int = SAMP
 def key_columns(tables: Tables) -> DataFrame:
     """Exact null and distinct counts of every column, and whether it could be a primary key."""
     cells = Cells(tables)
-    counts = cells.count_per_column(cells.value_counts(), **_KEY_COUNTS)
+    counts = cells.count_per_column(cells.frequencies(), **_KEY_COUNTS)
     return derive(counts, **_KEY_FLAGS, is_primary_key=" AND ".join(_KEY_FLAGS.values()))
 
 
@@ -109,7 +109,7 @@ def _evidence(tables: Tables, order_by: str, earlier: Sequence[Row] = ()) -> lis
 
 def _without_repeats(tables: Tables, candidates: set[tuple[str, str]]) -> set[tuple[str, str]]:
     """The candidate columns in which no value occurs twice. Only their values are read and shuffled."""
-    values = Cells(tables, lambda name, field: (name, field.name) in candidates).value_counts()
+    values = Cells(tables, lambda name, field: (name, field.name) in candidates).frequencies(screened=False)
     return candidates - set(project(values.where("copies > 1"), *COLUMN).distinct().collect())
 
 

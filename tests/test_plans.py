@@ -63,11 +63,11 @@ def test_all_correlations_come_from_one_scan(spark, measures):
 def test_only_columns_that_may_be_unique_enter_the_value_shuffle(spark, monkeypatch):
     shuffled = []
 
-    def recorded(cells, count=Cells.value_counts):
+    def recorded(cells, screened, count=Cells.frequencies):
         shuffled.append([name for _, name, _ in cells.columns])
-        return count(cells)
+        return count(cells, screened)
 
-    monkeypatch.setattr(Cells, "value_counts", recorded)
+    monkeypatch.setattr(Cells, "frequencies", recorded)
     columns = ("2 * id AS code", "nullif(2 * id, 9000) AS late_null", "2 * id % 9000 AS late_repeat", "id % 2 AS flag")
     catalog = table_catalog.catalog_tables({"table": spark.range(0, 5000, 1, 1).selectExpr("id", *columns)}, "id")
     assert [row.column_name for row in catalog.collect() if row.is_unique] == ["code"]
