@@ -22,9 +22,13 @@ BROADCAST_BYTES = Limit("spark.rxassay.broadcastBytes", 64 << 20)
 BATCH_BYTES = Limit("spark.rxassay.batchBytes", 256 << 30)
 # The most records of a delivered file that are handled as one block.
 BLOCK_RECORDS = Limit("spark.rxassay.blockRecords", 20_000)
+# The bytes of a file in a folder that are read at once. A larger CSV file or JSON array is read in such splits.
+SPLIT_BYTES = Limit("spark.rxassay.splitBytes", 4 << 20)
+# The most empty cells of a workbook's sheet that are filled in for the catalog, the profile and the repair.
+EMPTY_CELLS = Limit("spark.rxassay.emptyCells", 100_000_000)
 # The most lines of a URL list whose records are extracted and saved as one batch.
 BATCH_LINES = Limit("spark.rxassay.batchLines", 250_000)
-# The number of buckets with which a stream's keyed table is created.
-TABLE_BUCKETS = Limit("spark.rxassay.tableBuckets", 16)
+# The rows from which a folder of a growing table is merged no further, and above which a keyed table's bucket splits.
+FOLDER_ROWS = Limit("spark.rxassay.folderRows", 16_000_000)
 # Where jobs write when they are given no output folder.
 OUTPUT_DIR = "spark.rxassay.outputDir"

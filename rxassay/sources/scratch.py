@@ -44,14 +44,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _observed(frame: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Observation]:
+def observed(frame: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Observation]:
+    """The same rows, and where to find some whole-table aggregates once they have been computed."""
     observation = Observation()
     return frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())), observation
 
 
 def measured_checkpoint(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """A checkpoint, and whole-table aggregates taken in the same pass."""
-    watched, observation = _observed(frame, aggregates)
+    watched, observation = observed(frame, aggregates)
     return checkpoint(watched), observation.get
 
 
@@ -67,7 +68,7 @@ def stored_table(frame: DataFrame) -> DataFrame:
 
 def measured_table(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """A ``stored_table``, and whole-table aggregates taken in the same pass."""
-    watched, observation = _observed(frame, aggregates)
+    watched, observation = observed(frame, aggregates)
     return stored_table(watched), observation.get
 
 
@@ -96,7 +97,7 @@ class WorkTables:
         return _written(frame, self._made[-1], partition_by)
 
     def measured(self, frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-        watched, observation = _observed(frame, aggregates)
+        watched, observation = observed(frame, aggregates)
         return self.stored(watched), observation.get
 
     def next_round(self, frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:

@@ -15,7 +15,8 @@ DATASETS = ("patients", "stock_lots", "prescriptions", "till_receipts", "encount
 # The loader's unique arrival number. It orders rows and is no data column.
 ROW_NO = "row_no"
 
-SPLIT_BYTES = 128 << 20
+# What one task of a scan reads.
+SCAN_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,6 +45,11 @@ def load_data_columns(spark: SparkSession, data_dir: str, names: Sequence[str] =
     return data_columns(load_datasets(spark, data_dir, names))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own guess, which costs no job. It may choose between two safe plans, but never allows a broadcast."""
+    return int(frame._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def spread(frame: DataFrame, *keys: str, bytes_per_task: int = 64 << 10) -> DataFrame:
     """Share a small input among the cores before costly work on each row.
 
@@ -52,9 +58,9 @@ def spread(frame: DataFrame, *keys: str, bytes_per_task: int = 64 << 10) -> Data
     if frame.isStreaming:
         return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = int(frame._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    size = estimated_bytes(frame)
     tasks = min(cores, size // bytes_per_task)
-    return frame.repartition(tasks, *keys) if tasks > 1 and size < cores * SPLIT_BYTES else frame
+    return frame.repartition(tasks, *keys) if tasks > 1 and size < cores * SCAN_BYTES else frame
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:

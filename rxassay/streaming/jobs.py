@@ -16,8 +16,9 @@ from rxassay.operators.matching import NameMatcher
 from rxassay.operators.pages import page_records
 from rxassay.operators.rules import EDITED_CELL, FileRules, latest_edits, table_checks
 from rxassay.operators.skew import first_per_key, last_per_key
+from rxassay.sources.deltas import DeltaTable
 from rxassay.sources.dictionaries import JSON_KEYS
-from rxassay.sources.outputs import append_batch, output_root, read_batches, read_table, replace_table
+from rxassay.sources.outputs import output_root, read_table, replace_table
 from rxassay.sources.sheets import Sheets
 from rxassay.sources.tables import ROW_NO, load
 from rxassay.streaming.feeds import catch_up, for_each_batch, read_feed
@@ -33,15 +34,17 @@ def stream_file_checks(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Check CSV files against their rules as they land, keeping a history of results and of unreadable files."""
     folder = f"{output_root(spark, output_dir)}/streams/file_checks"
     rules = FileRules(load(spark, data_dir, "file_rules"))
+    schema = "file_path string, check_name string, column_name string, hits bigint, total_records bigint, pct double"
+    history = DeltaTable(spark, f"{folder}/history", f"{schema}, detail string")
+    unreadable = DeltaTable(spark, f"{folder}/unreadable", "file_path string, error string")
 
     def check(files: DataFrame, batch: str) -> None:
-        sheets = Sheets.read(files).stored()
-        append_batch(sheets.failures(), f"{folder}/unreadable", batch)
-        append_batch(check_files(sheets, rules), f"{folder}/history", batch)
+        sheets = Sheets.read(files)
+        unreadable.add(sheets.failures(), batch)
+        history.add(check_files(sheets, rules), batch)
 
     for_each_batch(read_feed(spark, data_dir, "landing_files"), folder, check)
-    schema = "file_path string, check_name string, column_name string, hits bigint, total_records bigint, pct double"
-    return read_batches(spark, f"{folder}/history", schema)
+    return history.read().drop("detail")
 
 
 def stream_page_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,6 +61,7 @@ def stream_stock_repair(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = f"{output_root(spark, output_dir)}/streams/stock_repair"
     feed = read_feed(spark, data_dir, "stock_lots")
     matcher = NameMatcher(load(spark, data_dir, "drug_dictionary"))
+    curated = DeltaTable(spark, f"{folder}/curated", derive(feed, name_changed="false", date_changed="false").schema)
 
     def repair_batch(rows: DataFrame, batch: str) -> None:
         remembered = derive(rows, old_name="product_name", old_date="expiry_date")
@@ -65,11 +69,10 @@ def stream_stock_repair(spark: SparkSession, data_dir: str, output_dir: str | No
         marked = derive(
             repaired, name_changed="NOT product_name <=> old_name", date_changed="NOT expiry_date <=> old_date"
         )
-        append_batch(marked.drop("old_name", "old_date"), f"{folder}/curated", batch)
+        curated.add(marked.drop("old_name", "old_date"), batch)
 
     for_each_batch(feed, folder, repair_batch)
-    curated = read_batches(spark, f"{folder}/curated", derive(feed, name_changed="false", date_changed="false").schema)
-    return project(curated, ROW_NO, "item_id", "product_name", "expiry_date", "name_changed", "date_changed")
+    return project(curated.read(), ROW_NO, "item_id", "product_name", "expiry_date", "name_changed", "date_changed")
 
 
 def stream_receipt_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,17 +82,16 @@ def stream_receipt_quarantine(spark: SparkSession, data_dir: str, output_dir: st
     breaks = _mandatory_breaks(spark, data_dir, "till_receipts", feed)
     breaks["currency:amount_tendered"] = f"NOT {is_valid_amount('amount_tendered')}"
     judged = derive(feed, reasons=screening.reasons(breaks))
+    accepted = DeltaTable(spark, f"{folder}/accepted", feed.schema)
+    quarantine = DeltaTable(spark, f"{folder}/quarantine", judged.schema)
 
     def route(rows: DataFrame, batch: str) -> None:
-        append_batch(rows.where("size(reasons) = 0").drop("reasons"), f"{folder}/accepted", batch)
-        append_batch(rows.where("size(reasons) > 0"), f"{folder}/quarantine", batch)
-
-    def routed(destination: str) -> DataFrame:
-        rows = read_batches(spark, f"{folder}/{destination}", judged.schema)
-        return project(rows, ROW_NO, destination=f"'{destination}'", reasons="coalesce(reasons, array())")
+        accepted.add(rows.where("size(reasons) = 0").drop("reasons"), batch)
+        quarantine.add(rows.where("size(reasons) > 0"), batch)
 
     for_each_batch(judged, folder, route)
-    return routed("accepted").unionByName(routed("quarantine"))
+    passed = project(accepted.read(), ROW_NO, destination="'accepted'", reasons="cast(array() AS array<string>)")
+    return passed.unionByName(project(quarantine.read(), ROW_NO, "reasons", destination="'quarantine'"))
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,7 +116,7 @@ def stream_first_prescriptions(spark: SparkSession, data_dir: str, output_dir: s
     folder = f"{output_root(spark, output_dir)}/streams/first_prescriptions"
     feed, keys = read_feed(spark, data_dir, "prescriptions"), ["prescription_id"]
     curated = KeyedTable(spark, f"{folder}/curated", feed.schema, keys, partial(first_per_key, keys=keys, order=ROW_NO))
-    for_each_batch(feed, folder, curated.upsert)
+    for_each_batch(feed, folder, curated.add)
     return curated.read()
 
 
@@ -125,11 +127,12 @@ def stream_encounter_upsert(spark: SparkSession, data_dir: str, output_dir: str
     # Null times sort first, and the complement of the row number lets the earlier of two equal versions win.
     newest = partial(last_per_key, keys=keys, order=f"struct(modified_at, ~{ROW_NO})")
     curated = KeyedTable(spark, f"{folder}/curated", feed.schema, keys, newest)
+    quarantine = DeltaTable(spark, f"{folder}/quarantine", feed.schema)
     unnumbered = is_missing_text("encounter_number")
 
     def upsert(rows: DataFrame, batch: str) -> None:
-        append_batch(rows.where(unnumbered), f"{folder}/quarantine", batch)
-        curated.upsert(rows.where(f"NOT {unnumbered}"), batch)
+        quarantine.add(rows.where(unnumbered), batch)
+        curated.add(rows.where(f"NOT {unnumbered}"), batch)
 
     for_each_batch(feed, folder, upsert)
     return project(curated.read(), *keys, ROW_NO, "pharmacy_code", "claim_number", "claim_status", "modified_at")
@@ -140,5 +143,5 @@ def stream_rule_edits(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = f"{output_root(spark, output_dir)}/streams/rule_edits"
     feed = read_feed(spark, data_dir, "rule_edits")
     overrides = KeyedTable(spark, f"{folder}/overrides", feed.schema, EDITED_CELL, latest_edits)
-    for_each_batch(feed, folder, overrides.upsert)
+    for_each_batch(feed, folder, overrides.add)
     return project(overrides.read(), *EDITED_CELL, "new_value", "edit_id", "edited_at")

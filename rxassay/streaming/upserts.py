@@ -1,64 +1,109 @@
-"""A table with one row per key that a stream keeps up to date."""
+"""A table with one row per key that a stream keeps up to date.
 
-import json
-from collections.abc import Callable, Iterable, Sequence
+Batches are stored as deltas, and a read lets their rows compete with the older ones. Once the deltas amount to a good
+share of the table, they are folded into buckets, which are ranges of the key's hash. Each batch folds a few buckets and
+splits those that have outgrown their size, so no batch waits for the whole table to be rewritten.
+"""
+
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxassay.functions.sql import derive, project, quoted
-from rxassay.settings import TABLE_BUCKETS
-from rxassay.sources.outputs import find, publish, published, read_note, write_note
-from rxassay.sources.tables import local_table
+from rxassay.settings import BROADCAST_BYTES, FOLDER_ROWS
+from rxassay.sources.deltas import DeltaTable, total_rows
 
-MANIFEST = "_manifest.json"
+_HASHES = 1 << 32
+# Folding begins when the deltas hold this share of the buckets' rows.
+_FOLDED_SHARE = 0.25
+# How many rows a batch may fold for each of its own, so that a fold ends before the next one is due.
+_FOLD_PACE = 8
+_BYTES_PER_HASH = 32
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """Parquet folders, one per bucket of the key's hash, that together hold exactly one row per key.
-
-    A batch merges the buckets that it touches into a new version, whose manifest lists them beside the untouched ones
-    of earlier versions. ``winners`` reduces rows to one per key by a total order, so arrival order does not matter.
-    """
+class KeyedTable(DeltaTable):
+    """``winners`` reduces rows to one per key by a total order, so neither arrival order nor repeats matter."""
 
-    spark: SparkSession
-    folder: str
-    schema: StructType
     keys: Sequence[str]
     winners: Callable[[DataFrame], DataFrame]
 
-    def _manifest(self) -> dict:
-        if finished := published(self.spark, self.folder):
-            return json.loads(read_note(self.spark, f"{finished[-1]}/{MANIFEST}"))
-        return {"batch": None, "bucket_count": TABLE_BUCKETS.of(self.spark), "buckets": {}}
-
-    def _load(self, buckets: Iterable[str]) -> DataFrame:
-        if paths := [f"{self.folder}/{bucket}" for bucket in buckets]:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return local_table(self.spark, [], self.schema)
-
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Merge a batch into the table and publish the result. A replay of the last batch changes nothing."""
-        manifest = self._manifest()
-        if manifest["batch"] == batch:
-            return
-        stored = manifest["buckets"]
-        bucket = f"string(pmod(xxhash64({', '.join(map(quoted, self.keys))}), {manifest['bucket_count']}))"
-        touched = [name for (name,) in project(rows, bucket).distinct().collect()] if stored else []
-        merged = self.winners(rows.unionByName(self._load(stored[name] for name in touched if name in stored)))
-
-        def write(version: str) -> None:
-            by_bucket = derive(merged, key_bucket=bucket).hint("rebalance", "key_bucket")
-            by_bucket.write.parquet(version, partitionBy="key_bucket")
-            folders = find(self.spark, f"{version}/key_bucket=*")
-            written = {path.rpartition("=")[2]: "/".join(path.split("/")[-2:]) for path in folders}
-            updated = manifest | {"batch": batch, "buckets": stored | written}
-            write_note(self.spark, f"{version}/{MANIFEST}", json.dumps(updated, indent=1))
-
-        publish(self.spark, self.folder, write)
+    def manifest(self) -> dict:
+        """It also lists the ``buckets``, and the deltas that are ``folding`` into those from hash ``cursor`` on."""
+        return {"buckets": [{"low": 0, "high": _HASHES, "rows": 0}], "folding": [], "cursor": 0} | super().manifest()
 
     def read(self) -> DataFrame:
-        """The current rows: a plain read of the folders in the manifest."""
-        return self._load(self._manifest()["buckets"].values())
+        """The current row of each key. If the deltas' keys can be broadcast, no row without a rival is shuffled."""
+        manifest = self.manifest()
+        entries = self._entries(manifest)
+        settled = [bucket for bucket in manifest["buckets"] if bucket["rows"]] or entries[:1]
+        older, recent = self._load(settled), entries[len(settled) :]
+        if not recent:
+            return older
+        newer = self._load(recent)
+        if total_rows(recent) * _BYTES_PER_HASH > BROADCAST_BYTES.of(self.spark):
+            return self.winners(older.unionByName(newer))
+        hashed, touched = derive(older, _hash=self._hash), F.broadcast(project(newer, _hash=self._hash))
+        contested, alone = (hashed.join(touched, "_hash", how).drop("_hash") for how in ("semi", "anti"))
+        return alone.unionByName(self.winners(contested.unionByName(newer)))
+
+    def compact(self) -> None:
+        """Fold in all deltas now. The ``folders`` are then plain Parquet with exactly one row per key."""
+        manifest = self.manifest()
+        while manifest["folding"] or manifest["deltas"]:
+            manifest = self._commit(self._folded(manifest, math.inf))
+
+    @property
+    def _hash(self) -> str:
+        return f"shiftrightunsigned(xxhash64({', '.join(map(quoted, self.keys))}), 32)"
+
+    def _entries(self, manifest: dict) -> list[dict]:
+        return [entry for part in ("buckets", "folding", "deltas") for entry in manifest[part] if entry["rows"]]
+
+    def _save(self, rows: DataFrame, path: str) -> int:
+        # In hash order, so that the fold of a bucket can pass over most of a delta by its Parquet statistics.
+        return super()._save(derive(self.winners(rows), _hash=self._hash).sortWithinPartitions("_hash"), path)
+
+    def _compacted(self, manifest: dict, added_rows: int) -> dict:
+        enough = max(FOLDER_ROWS.of(self.spark), _FOLDED_SHARE * total_rows(manifest["buckets"]))
+        is_due = total_rows(manifest["deltas"]) >= enough and len(self._entries(manifest)) > 1
+        if added_rows and (manifest["folding"] or is_due):
+            manifest = self._folded(manifest, _FOLD_PACE * added_rows)
+        return super()._compacted(manifest, added_rows)
+
+    def _folded(self, manifest: dict, most_rows: float) -> dict:
+        """Fold the next buckets, at least one, and cut their range anew into as many as its rows need."""
+        if not manifest["folding"]:
+            manifest = manifest | {"folding": manifest["deltas"], "deltas": [], "cursor": 0}
+        bucket_rows, density = FOLDER_ROWS.of(self.spark), total_rows(manifest["folding"]) / _HASHES
+        low, chosen, expected = manifest["cursor"], [], 0
+        waiting = [bucket for bucket in manifest["buckets"] if bucket["low"] >= low]
+        if not total_rows(manifest["buckets"]) and not low:
+            waiting = _ranges(0, _HASHES, math.ceil(density * _HASHES / bucket_rows))
+        while waiting and expected < most_rows:
+            chosen.append(waiting.pop(0))
+            expected = total_rows(chosen) + density * (chosen[-1]["high"] - low)
+        high = chosen[-1]["high"]
+        fresh = self._rewritten(chosen, manifest["folding"], _ranges(low, high, math.ceil(expected / bucket_rows)))
+        buckets = [bucket for bucket in manifest["buckets"] if bucket["high"] <= low] + fresh + waiting
+        return manifest | {"buckets": buckets, "cursor": high, "folding": manifest["folding"] if waiting else []}
+
+    def _rewritten(self, buckets: list[dict], deltas: list[dict], ranges: list[dict]) -> list[dict]:
+        low, high, width = ranges[0]["low"], ranges[-1]["high"], ranges[0]["high"] - ranges[0]["low"]
+        older = self._load(bucket for bucket in buckets if bucket["rows"])
+        newer = self.spark.read.schema(derive(older, _hash="0L").schema).parquet(*self._paths(deltas))
+        merged = self.winners(older.unionByName(newer.where(f"_hash >= {low} AND _hash < {high}").drop("_hash")))
+        name, placed = self._new_name(0), derive(merged, key_bucket=f"({self._hash} - {low}) div {width}")
+        placed.hint("rebalance", "key_bucket").write.parquet(f"{self.folder}/{name}", partitionBy="key_bucket")
+        written = self.spark.read.schema(placed.schema).parquet(f"{self.folder}/{name}")
+        sizes = dict(written.groupBy("key_bucket").count().collect())
+        return [span | {"folder": f"{name}/key_bucket={at}", "rows": sizes.get(at, 0)} for at, span in enumerate(ranges)]
+
+
+def _ranges(low: int, high: int, count: int) -> list[dict]:
+    """Empty buckets that share a range of hashes evenly."""
+    width = math.ceil((high - low) / count)
+    return [{"low": start, "high": min(start + width, high), "rows": 0} for start in range(low, high, width)]

@@ -208,7 +208,7 @@ def stored_records(spark, root):
 
 def test_a_stop_during_extraction_keeps_the_finished_batches(spark, data, tmp_path, monkeypatch):
     def stop_at_the_second(store, records, append=dictionaries.RecordStore.append):
-        if store.batches():
+        if store.folders():
             raise InterruptedError
         append(store, records)
 

@@ -1,7 +1,5 @@
 """Streams give the same result however their feed is cut up, and when a batch is replayed after a crash."""
 
-import json
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +7,7 @@ import pytest
 from rxassay.jobs import JOBS
 from rxassay.operators.skew import last_per_key
 from rxassay.sources.tables import local_table
-from rxassay.streaming.upserts import MANIFEST, KeyedTable
+from rxassay.streaming.upserts import KeyedTable
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, brute_force, rows_of, settings
 
@@ -48,15 +46,15 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(spark, cases, schemas,
     assert_same_rows(rows_of(deliver_and_run(1)), brute_force(job)(data))
 
 
-def test_a_keyed_table_holds_one_row_per_key_and_rewrites_only_touched_buckets(spark, tmp_path):
+def test_a_keyed_table_holds_one_row_per_key_and_writes_only_the_rows_of_each_batch(spark, tmp_path):
     schema = local_table(spark, [], "key string, version int").schema
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], lambda rows: last_per_key(rows, ["key"], "version"))
     batches, newest = [[("a", 1), (None, 5)], [("a", 3), ("b", 1)], [("a", 2), (None, 6)], [], [("c", 1)]], {}
     for number, rows in enumerate(batches, start=1):
-        table.upsert(local_table(spark, rows, schema), f"{number:03d}")
+        table.add(local_table(spark, rows, schema), f"{number:03d}")
         newest |= {key: max(version, newest.get(key, 0)) for key, version in rows}
-        version = tmp_path / f"v{number:06d}"
-        buckets = json.loads((version / MANIFEST).read_text())["buckets"].values()
-        assert_same_rows(rows_of(spark.read.parquet(*(f"{tmp_path}/{bucket}" for bucket in buckets))), newest.items())
-        assert len(list(version.glob("key_bucket=*"))) <= len(rows)
-    assert_same_rows(rows_of(table.read()), newest.items())
+        assert_same_rows(rows_of(table.read()), newest.items())
+        written = sum(pq.read_metadata(part).num_rows for part in tmp_path.rglob("*.parquet"))
+        assert written == sum(map(len, batches[:number]))
+    table.compact()
+    assert_same_rows(rows_of(spark.read.parquet(*table.folders())), newest.items())
