@@ -11,13 +11,11 @@ from rxassay.jobs import JOBS
 from rxassay.operators.quantiles import FENCE_FACTOR
 from rxassay.plans.dictionary import records_from_list
 from rxassay.plans.large_file import curate_csv_file
-from rxassay.plans.loop import QualityLoop
+from rxassay.plans.loop import curate_folder
 from rxassay.session import get_session
 from rxassay.sources.catalogs import read_catalog
 from rxassay.sources.dictionaries import read_dictionary
-from rxassay.sources.folders import read_folder
 from rxassay.sources.outputs import replace_table
-from rxassay.sources.registries import read_registry
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,7 +26,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(action=_run_job)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
-    loop = commands.add_parser("loop", help="run the quality loop over a folder of delivered files")
+    loop = commands.add_parser("loop", help="run the quality loop over a folder of delivered files of any size")
     loop.set_defaults(action=_run_loop, job="run_quality_loop")
     loop.add_argument("--raw", required=True, help="folder with one subfolder of files per source")
     loop.add_argument("--registry", required=True, help="workbook or CSV file of the known sources")
@@ -59,14 +57,9 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_loop(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return QualityLoop(
-        files=read_folder(spark, options.raw),
-        registry=read_registry(spark, options.registry),
-        dictionary=read_dictionary(spark, options.dictionary),
-        root=options.output,
-        edits=spark.read.parquet(options.edits) if options.edits else None,
-        own_catalog=read_catalog(spark, options.catalog) if options.catalog else None,
-    ).run()
+    edits = spark.read.parquet(options.edits) if options.edits else None
+    catalog = read_catalog(spark, options.catalog) if options.catalog else None
+    return curate_folder(spark, options.raw, options.registry, options.dictionary, options.output, edits, catalog)
 
 
 def _curate_file(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -33,12 +33,6 @@ def _digits(text: str) -> str:
     return f"regexp_replace({text}, '[eE].*|[^0-9]', '')"
 
 
-def unheld_digits(text: str) -> str:
-    """The significant digits of a decimal text if they are more than a double tells apart, else the empty text."""
-    significant = f"btrim({_digits(text)}, '0')"
-    return f"if(octet_length({text}) > 15 AND length({significant}) > 15, {significant}, '')"
-
-
 def _written_out(text: str, most_zeros: str) -> str:
     """A decimal text's ``sign``, ``whole`` and ``fraction`` digits, or null if that would take too many zeros."""
     exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE]([+-]?[0-9]+)', 1) AS double), 0)"

@@ -17,6 +17,11 @@ def stem_of(path: str) -> str:
     return f"regexp_replace(substring_index({path}, '/', -1), {literal(r'\.[^.]*\z')}, '')"
 
 
+def with_extension(path: str, extension: str) -> str:
+    """The path with another last extension."""
+    return f"regexp_replace({path}, {literal(r'\.[^./]*\z')}, {literal('.' + extension)})"
+
+
 def dataset_of(path: str) -> str:
     """The name under which catalog rules find the file, whatever its source."""
     return f"lower({stem_of(path)})"

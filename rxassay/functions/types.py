@@ -53,7 +53,7 @@ def is_truth_value(text: str) -> str:
     return f"({matches_whole(text, ' *(?i:true|false) *')} IS TRUE)"
 
 
-def scalar_type(cells: str, otherwise: str = "'string'") -> str:
+def _scalar_type(cells: str, otherwise: str) -> str:
     """``int``, ``float`` or ``boolean`` if all of a non-empty array of text cells fit that label."""
     return f"""CASE
         WHEN forall({cells}, cell -> {to_integer('cell')} IS NOT NULL) THEN 'int'
@@ -75,7 +75,7 @@ def inferred_type(cells: str, all_native_dates: str = "false") -> str:
     return f"""CASE
         WHEN size({cells}) = 0 THEN 'string'
         WHEN {all_native_dates} AND exists({cells}, cell -> cell IS NOT NULL) THEN 'datetime'
-        ELSE {scalar_type(cells, f"if(CASE {one_layout} END, 'date', 'string')")}
+        ELSE {_scalar_type(cells, f"if(CASE {one_layout} END, 'date', 'string')")}
     END"""
 
 

@@ -5,10 +5,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rxassay.plans import catalog, columns, dictionary, intake, learning, lineage, loop, quality, repair, updates, zones
+from rxassay.plans import (
+    catalog,
+    columns,
+    dictionary,
+    intake,
+    learning,
+    lineage,
+    loop,
+    quality,
+    repair,
+    updates,
+    workbooks,
+    zones,
+)
 from rxassay.streaming import jobs as streams
 
-_MODULES = (intake, catalog, zones, updates, loop, lineage, dictionary, quality, columns, repair, learning, streams)
+_MODULES = (
+    intake, catalog, zones, workbooks, updates, loop, lineage, dictionary, quality, columns, repair, learning, streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -29,11 +29,11 @@ def file_shapes(decoded: DataFrame) -> DataFrame:
 
 def file_cells(decoded: DataFrame) -> DataFrame:
     """One row per cell below the header of each readable file."""
-    records = project(decoded, "file_path", "header", "posexplode(records) AS (row, record)")
+    records = project(decoded, "file_path", "header", "skipped", "posexplode(records) AS (row, record)")
     return project(
         project(records, "*", "posexplode(record) AS (at, cell)"),
         "file_path",
-        record_no="row + 1L",
+        record_no="skipped + row + 1",
         column_sequence="at + 1L",
         column_name="header[at]",
         cell_text="cell",

@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here they are counted first and
 ranked by a running total. A group too large for one task is cut into ordered slices, and only the few slices that
-hold a quartile are sorted.
+hold a quartile are sorted. For very long columns, ``selection`` first leaves out the values far from any quartile.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ FENCE_FACTOR = 1.5
 _VALUE_COPIES = "if(number IS NULL, 0L, copies)"
 _POSITIONS = {name: f"({share}D * (group_total - 1))" for name, share in QUARTILES.items()}
 _RANKS = {f"{name}_{side}": f"{side}({at})" for name, at in _POSITIONS.items() for side in ("floor", "ceil")}
-_NEIGHBOURS = {name: f"min(if(so_far > {rank}, number, NULL))" for name, rank in _RANKS.items()}
+NEIGHBOURS = {name: f"min(if(so_far > {rank}, number, NULL))" for name, rank in _RANKS.items()}
 _INTERPOLATED = {
     name: f"{name}_floor + ({at} - floor({at})) * ({name}_ceil - {name}_floor)" for name, at in _POSITIONS.items()
 }
@@ -63,23 +63,32 @@ def _ranked(values: Groups) -> Groups:
     return values.with_running_total("so_far", ["number"], _VALUE_COPIES).with_totals(group_total="max(so_far)")
 
 
-def quartiles(values: Groups) -> DataFrame:
-    """``q1``, ``median`` and ``q3`` of each group's non-null numbers, interpolated linearly."""
+def neighbours(values: Groups) -> DataFrame:
+    """Each group's ``group_total``, and its values on either side of each quartile. They may be of any ordered type."""
     if values.has_hot_group:
         holds_rank = (f"{rank} BETWEEN before_slice AND through_slice - 1" for rank in _RANKS.values())
         wanted = " OR ".join(["group_total = 0", *holds_rank])
         ranked = values.sliced_running_total("so_far", ["number"], _VALUE_COPIES, wanted)
     else:
         ranked = _ranked(values).frame
-    picked = summarize(ranked, values.keys, group_total="max(group_total)", **_NEIGHBOURS)
-    return derive(picked, **_INTERPOLATED).drop("group_total", *_NEIGHBOURS)
+    return summarize(ranked, values.keys, group_total="max(group_total)", **NEIGHBOURS)
+
+
+def interpolated(picked: DataFrame) -> DataFrame:
+    """Replace numeric ``neighbours`` by the quartiles between them."""
+    return derive(picked, **_INTERPOLATED).drop("group_total", *NEIGHBOURS)
+
+
+def quartiles(values: Groups) -> DataFrame:
+    """``q1``, ``median`` and ``q3`` of each group's non-null numbers, interpolated linearly."""
+    return interpolated(neighbours(values))
 
 
 def with_quartiles(values: Groups) -> DataFrame:
     """Every distinct number with the quartiles of its group."""
     if values.has_hot_group:
         return Lookup(quartiles(values), *values.keys).join(values.frame)
-    return derive(_ranked(values).with_totals(**_NEIGHBOURS).frame, **_INTERPOLATED)
+    return derive(_ranked(values).with_totals(**NEIGHBOURS).frame, **_INTERPOLATED)
 
 
 def fences(

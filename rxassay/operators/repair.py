@@ -15,6 +15,7 @@ from rxassay.operators.cells import COLUMN, Cells, Tables, narrowed, union_all
 from rxassay.operators.matching import MATCH_THRESHOLD, NameMatcher
 from rxassay.operators.quantiles import FENCE_FACTOR, capped, fences
 from rxassay.operators.screening import with_first_copy
+from rxassay.operators.selection import is_tall, selected_fences
 from rxassay.operators.skew import Lookup, first_per_key
 from rxassay.sources.scratch import checkpoint
 
@@ -85,7 +86,12 @@ def table_fences(tables: Tables, lower: float = FENCE_FACTOR, upper: float = FEN
     """The fences of every numeric column of the tables: two numbers per column."""
     numeric = narrowed(tables, is_numeric)
     bounds = {name: dict.fromkeys(table.columns, (None, None)) for name, table in numeric.items()}
-    for row in fences(Cells(numeric).value_counts(), COLUMN, lower, upper).collect():
+    cells = Cells(numeric)
+    if any(map(is_tall, tables.values())):
+        found = selected_fences(cells.named(cells.frame), COLUMN, lower, upper)
+    else:
+        found = fences(cells.value_counts(), COLUMN, lower, upper)
+    for row in found.collect():
         bounds[row.dataset][row.column_name] = row.lower_bound, row.upper_bound
     return bounds
 

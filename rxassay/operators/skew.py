@@ -90,11 +90,17 @@ class Lookup:
         self.table, measured = measured_checkpoint(table, size=f"coalesce(sum({_row_bytes(table.schema)}), 0)")
         self.is_small = measured["size"] <= BROADCAST_BYTES.of(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An ``inner``, ``left``, ``semi`` or ``anti`` join with ``rows`` on the left."""
+    def join(self, rows: DataFrame, how: str = "inner", only: str | None = None) -> DataFrame:
+        """An ``inner``, ``left``, ``semi`` or ``anti`` join with ``rows`` on the left.
+
+        In a left join, a condition may tell that ``only`` some rows can match, so that the rest need no shuffle.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        if only is None:
+            return salted_join(rows, self.table, self.keys, how)
+        matched = salted_join(rows.where(only), self.table, self.keys, how)
+        return matched.unionByName(rows.where(f"({only}) IS NOT TRUE"), allowMissingColumns=True)
 
 
 def ordered_slices(

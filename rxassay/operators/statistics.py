@@ -10,8 +10,10 @@ from rxassay.functions.numbers import rounded, settled, share
 from rxassay.functions.sql import derive, matches, project, summarize
 from rxassay.functions.types import is_numeric
 from rxassay.operators.cells import COLUMN
-from rxassay.operators.quantiles import FENCE_FACTOR, fence_bounds, is_outside, with_quartiles
+from rxassay.operators.quantiles import FENCE_FACTOR, count_numbers, fence_bounds, is_outside, with_quartiles
+from rxassay.operators.selection import selected_quartiles
 from rxassay.operators.skew import Groups, Lookup
+from rxassay.sources.scratch import checkpoint
 
 # Parts of a column name that mark a number as a label and not a measure. They match inside words too.
 LABEL_MARKERS = (
@@ -57,6 +59,23 @@ def measure_columns(values: DataFrame) -> DataFrame:
     return columns.where("distinct_count != total_rows")
 
 
+def _figures(values: DataFrame, factor: float, is_measure: str) -> DataFrame:
+    """Aggregate values that carry their quartiles. One whose double is not exact may say itself if it ``is_outlier``."""
+    is_hit = f"coalesce(is_outlier, {is_outside('number')})" if "is_outlier" in values.columns else is_outside("number")
+    hits = f"sum(if({is_hit}, copies, 0))"
+    exact = summarize(
+        derive(values, **fence_bounds(factor, factor)),
+        COLUMN,
+        **moments("median"),
+        **{name: f"max({name})" for name in ("median", "q1", "q3", "lower_bound", "upper_bound")},
+        hits=hits,
+        pct=share(hits, "sum(copies)"),
+        is_measure=is_measure,
+    )
+    figures = (name if name == "hits" else f"{rounded(name)} AS {name}" for name in (*STATISTICS, *OUTLIER_FIGURES))
+    return project(exact, *COLUMN, *figures, "is_measure")
+
+
 def describe_measures(values: DataFrame, factor: float = FENCE_FACTOR, are_short: bool = False) -> DataFrame:
     """The rounded ``STATISTICS`` and ``OUTLIER_FIGURES`` of the ``measure_columns``.
 
@@ -67,29 +86,22 @@ def describe_measures(values: DataFrame, factor: float = FENCE_FACTOR, are_short
     if groups.has_hot_group:
         # Keys have the most distinct values of all, so it pays to set them aside before anything is sorted.
         groups = replace(groups, frame=Lookup(measure_columns(groups.frame), *COLUMN).join(groups.frame, "semi"))
-    hits = f"sum(if({is_outside('number')}, copies, 0))"
-    exact = summarize(
-        derive(with_quartiles(groups), **fence_bounds(factor, factor)),
-        COLUMN,
-        **moments("median"),
-        **{name: f"max({name})" for name in ("median", "q1", "q3", "lower_bound", "upper_bound")},
-        hits=hits,
-        pct=share(hits, "sum(copies)"),
-        is_measure=IS_NO_KEY,
-    )
-    figures = (name if name == "hits" else f"{rounded(name)} AS {name}" for name in (*STATISTICS, *OUTLIER_FIGURES))
-    return project(exact.where("is_measure"), *COLUMN, *figures)
+    return _figures(with_quartiles(groups), factor, IS_NO_KEY).where("is_measure").drop("is_measure")
 
 
-def pearson(x: str, y: str) -> str:
-    """The correlation aggregate over rows with both values. Null if a side is constant, where ``corr`` fails."""
-    both = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
-    vary = " AND ".join(f"min({side}) {both} < max({side}) {both}" for side in (x, y))
-    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) {both} * stddev_pop({y}) {both})"
-    return f"if({vary}, nanvl({ratio}, NULL), NULL)"
+def describe_tall_measures(cells: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
+    """As ``describe_measures``, from single cells with ``text`` and ``number``, of which few are shuffled.
+
+    A null, or a repeat near a quartile, shows that a column is no key. Only the others have all their values counted.
+    """
+    rows = Lookup(selected_quartiles(cells, COLUMN), *COLUMN).join(derive(cells, copies="1L"), "left")
+    figures = checkpoint(_figures(rows, factor, "count(number) < count(*) OR bool_or(has_repeat)"))
+    undecided = Lookup(project(figures.where("NOT is_measure"), *COLUMN), *COLUMN).join(cells, "semi")
+    repeating = measure_columns(count_numbers(undecided, [*COLUMN, "text"]))
+    return figures.where("is_measure").unionByName(figures.join(repeating, list(COLUMN), "semi")).drop("is_measure")
 
 
 def strong_pairs(pairs: DataFrame, threshold: float = STRONG_CORRELATION) -> DataFrame:
-    """Keep the pairs of columns whose ``pearson`` value ``r`` is beyond the threshold, and round it."""
+    """Keep the pairs of columns whose correlation ``r`` is beyond the threshold, and round it."""
     strong = pairs.where(f"{settled('abs(r)')} > {float(threshold)}D")
     return project(strong, "dataset", "column1", "column2", correlation=rounded("r"))

@@ -5,11 +5,19 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from rxassay.functions.numbers import finite
-from rxassay.functions.sql import literal, project, quoted, summarize
+from rxassay.functions.sql import literal, project, quoted
 from rxassay.operators.cells import Cells, Tables, session_of, table_shapes, union_all
 from rxassay.operators.checks import TableChecks, rule_checks
+from rxassay.operators.correlations import correlate_rows
 from rxassay.operators.profile import profile
-from rxassay.operators.statistics import describe_measures, may_measure, measure_columns, pearson, strong_pairs
+from rxassay.operators.selection import is_tall
+from rxassay.operators.statistics import (
+    describe_measures,
+    describe_tall_measures,
+    may_measure,
+    measure_columns,
+    strong_pairs,
+)
 from rxassay.session import concurrently
 from rxassay.sources.scratch import checkpoint
 from rxassay.sources.tables import local_table
@@ -20,21 +28,24 @@ def measure_values(tables: Tables, dataset: str | None = None) -> DataFrame:
     return Cells(tables, lambda _, field: may_measure(field), dataset).value_counts().drop("data_type")
 
 
+def describe_tables(tables: Tables, dataset: str | None = None) -> DataFrame:
+    """The statistics and outlier figures of every measure."""
+    if not any(map(is_tall, tables.values())):
+        return describe_measures(measure_values(tables, dataset))
+    cells = Cells(tables, lambda _, field: may_measure(field), dataset)
+    return describe_tall_measures(cells.named(cells.frame))
+
+
 def measure_pairs(tables: Tables, dataset: str | None = None) -> DataFrame:
-    """The correlation ``r`` of every two measures of a table, from one scan. A task sends on one row per pair."""
-    names, rows = [], []
+    """The correlation ``r`` of every two measures of a table, from one scan."""
+    layouts, rows = [], []
     for name, table in tables.items():
         measures = [field.name for field in table.schema if may_measure(field)]
         numbers = f"cast(array({', '.join(finite(quoted(column)) for column in measures)}) AS array<double>)"
-        own = project(table, dataset=dataset or literal(name), first_place=str(len(names)), numbers=numbers)
+        own = project(table, dataset=dataset or literal(name), layout=str(len(layouts)), numbers=numbers)
         rows.append(own if len(measures) > 1 else own.limit(0))
-        names += measures
-    # From an inner explode Spark infers a filter on all measures, whose rewriting doubles with each derived column.
-    singles = project(union_all(rows), "*", "posexplode_outer(numbers) AS (one, x)")
-    pairs = project(singles, "*", "posexplode_outer(numbers) AS (other, y)").where("one < other")
-    moments = summarize(pairs, ["dataset", "first_place", "one", "other"], r=pearson("x", "y"))
-    column1, column2 = (f"cast({literal(names)} AS array<string>)[first_place + {at}]" for at in ("one", "other"))
-    return project(moments, "dataset", "r", column1=column1, column2=column2)
+        layouts.append(measures)
+    return correlate_rows(union_all(rows), layouts)
 
 
 def strong_correlations(tables: Tables) -> DataFrame:
@@ -52,7 +63,7 @@ def profile_tables(tables: Tables, checks: TableChecks | None = None, dataset: s
     sections = [
         lambda: table_shapes(tables, dataset),
         lambda: rule_checks(tables, checks or {}, dataset),
-        lambda: describe_measures(measure_values(tables, dataset)),
+        lambda: describe_tables(tables, dataset),
         lambda: measure_pairs(tables, dataset),
     ]
     return checkpoint(profile(*concurrently(session_of(tables), sections)))

@@ -26,8 +26,8 @@ def _registered_sheets(spark: SparkSession, data_dir: str) -> list:
     """The sheets of the registered sources, and the listing of the whole zone."""
     files, entries = load_all(spark, data_dir, "landing_files", "source_registry")
     registry = Registry(entries)
-    sheets = Sheets.read(registry.registered(files), workbooks=True)
-    return concurrently(spark, [sheets.stored, lambda: registry.discover(files)])
+    reads = [lambda: Sheets.read(registry.registered(files), workbooks=True), lambda: registry.discover(files)]
+    return concurrently(spark, reads)
 
 
 def save_catalog(sheets: Sheets, discovered: DataFrame, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def flag_money_and_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_file_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest primary and foreign keys for every file, the two flags that the catalog leaves to the stewards."""
-    return file_catalog.key_flags(_all_sheets(spark, data_dir).stored())
+    return file_catalog.key_flags(_all_sheets(spark, data_dir))
 
 
 def tag_amount_words(spark: SparkSession, data_dir: str) -> DataFrame:

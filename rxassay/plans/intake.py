@@ -68,7 +68,7 @@ def renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cells of each file that do not fit their column's catalogued type."""
     files, rules = load_all(spark, data_dir, "landing_files", "file_rules")
-    return intake.type_violations(Sheets.read(files), rules)
+    return intake.type_violations(Sheets.of(decode_files(files)), rules)
 
 
 def consolidate_stock_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxassay.functions.money import is_valid_amount
 from rxassay.functions.sql import derive, literal, project
-from rxassay.operators import checks, clipping, screening, statistics, table_profile, table_report
+from rxassay.operators import checks, clipping, drift, formats, screening, statistics, table_profile, table_report
 from rxassay.operators.cells import COLUMN, Tables
 from rxassay.operators.profile import section_rows
 from rxassay.operators.rules import table_checks
 from rxassay.operators.scoring import SCORES
 from rxassay.sources.outputs import output_root, replace_table
-from rxassay.sources.tables import DATASETS, ROW_NO, load, load_data_columns
+from rxassay.sources.tables import DATASETS, ROW_NO, load, load_data_columns, load_datasets
 
 WAREHOUSE_TABLES = ("events", "orders", "lineitem", "customer", "part")
 
@@ -27,6 +27,10 @@ def _measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_profile.measure_values(load_data_columns(spark, data_dir))
 
 
+def _described(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_profile.describe_tables(load_data_columns(spark, data_dir))
+
+
 def save_table_report(tables: Tables, rules: DataFrame, root: str, zone: str) -> DataFrame:
     """Profile tables and replace that zone's report, which has a folder for each table."""
     profiles = table_profile.profile_tables(tables, table_checks(rules, tables))
@@ -67,6 +71,18 @@ def monthly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.monthly_null_trend(tables["encounters"], mandatory, "created_at")
 
 
+def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each encounter column's values moved from one month to the next, as with changed units or codes."""
+    return drift.monthly_drift(load(spark, data_dir, "encounters").drop(ROW_NO), "created_at")
+
+
+def find_format_outliers(
+    spark: SparkSession, data_dir: str, rare_pct: float = formats.RARE_PCT, irregular_pct: float = formats.IRREGULAR_PCT
+) -> DataFrame:
+    """List the text cells that break their column's usual formats, such as mistyped phones, codes and dates."""
+    return formats.format_outliers(load_datasets(spark, data_dir), ROW_NO, rare_pct, irregular_pct)
+
+
 def validate_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each tendered amount as well-formed money or not."""
     return project(
@@ -81,12 +97,12 @@ def select_measure_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact descriptive statistics of every measure."""
-    return project(statistics.describe_measures(_measure_values(spark, data_dir)), *COLUMN, *statistics.STATISTICS)
+    return project(_described(spark, data_dir), *COLUMN, *statistics.STATISTICS)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of every measure that lie outside its interquartile fences."""
-    return project(statistics.describe_measures(_measure_values(spark, data_dir)), *COLUMN, *statistics.OUTLIER_FIGURES)
+    return project(_described(spark, data_dir), *COLUMN, *statistics.OUTLIER_FIGURES)
 
 
 def clip_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from rxassay.functions.sql import derive, literal, project, summarize
 from rxassay.functions.text import fold
 from rxassay.operators.checks import CHECKS
 from rxassay.operators.file_profile import profile_files
-from rxassay.operators.file_repair import FileRepair, repaired_texts
+from rxassay.operators.file_repair import FileRepair, repaired_pieces
 from rxassay.operators.matching import NameMatcher
 from rxassay.operators.rules import FileRules, apply_edits
 from rxassay.operators.skew import Lookup
@@ -55,7 +55,7 @@ def _input_digests(files: DataFrame, rules: DataFrame, dictionary: DataFrame) ->
 def _redo(files: DataFrame, catalog: DataFrame, dictionary: DataFrame, folder: str) -> DataFrame:
     """Write the raw reports, curated copies and curated reports of some files, and return the ``outcome`` of each."""
     spark, version = files.sparkSession, folder.rpartition("/")[2]
-    reads = [lambda: Sheets.read(files).stored(), lambda: FileRules(catalog), lambda: NameMatcher(dictionary)]
+    reads = [lambda: Sheets.read(files), lambda: FileRules(catalog), lambda: NameMatcher(dictionary)]
     sheets, rules, matcher = concurrently(spark, reads)
 
     def report(zone_sheets: Sheets, zone: str) -> DataFrame:
@@ -65,7 +65,7 @@ def _redo(files: DataFrame, catalog: DataFrame, dictionary: DataFrame, folder: s
 
     def curate() -> DataFrame:
         blocks = FileRepair(rules, matcher).blocks(sheets)
-        write_folder(repaired_texts(blocks), f"{folder}/files")
+        write_folder(repaired_pieces(blocks), f"{folder}/files")
         scores = report(written_sheets(spark, f"{folder}/files"), "curated").drop("status", "error")
         sizes = summarize(blocks, ["file_path"], curated_rows="sum(size(kept))")
         return scores.join(sizes, "file_path").join(read_manifest(spark, f"{folder}/files"), "file_path")

@@ -6,7 +6,6 @@ patterns instead. All of it runs in the JVM.
 
 from pyspark.sql import DataFrame
 
-from rxassay.functions.paths import IS_CSV
 from rxassay.functions.sql import derive, literal, matches, matches_whole, project, record
 from rxassay.functions.text import nullify
 from rxassay.session import skip_low_column_ids
@@ -30,21 +29,11 @@ _ERROR = f"""CASE
 END"""
 
 
-def is_whole_record(text: str) -> str:
-    """Whether a text without a line break outside quotes has closed all its quotes."""
-    return matches_whole(text, _RECORD)
-
-
 def record_lines(text: str) -> str:
     """A text as the array of its non-empty records, each as written."""
     return f"array_remove(regexp_extract_all({text}, {literal(_NEXT_LINE)}), '')"
 
 
-def first_record_line(text: str) -> str:
-    """The first of the ``record_lines``, or null, without cutting up the rest."""
-    return f"nullif(regexp_extract({text}, {literal(rf'\A(?:\r?\n)*+({_RECORD})')}), '')"
-
-
 def record_fields(line: str) -> str:
     opening = literal(r"\A" + _QUOTED)
     unquoted = f"""concat(replace(regexp_extract(field, {opening}), '""', '"'), regexp_replace(field, {opening}, ''))"""
@@ -59,19 +48,21 @@ def padded_records(lines: str, header: str) -> str:
     return f"transform({lines}, line -> {padded})"
 
 
-def decode_csv(files: DataFrame) -> DataFrame:
-    """Decode the ``.csv`` rows of a table of files (``file_path``, ``modified_at``, ``file_bytes``).
+def decode_csv(files: DataFrame, is_utf8: str = "is_valid_utf8(string(file_bytes))", **carried: str) -> DataFrame:
+    """Decode a table of CSV files (``file_path``, ``modified_at``, ``file_bytes``).
 
     A file is UTF-8 unless a byte is invalid, and then wholly Latin-1. Empty lines are skipped, short records are
     padded and the spellings of a missing value become nulls. A file that cannot be read has an ``error`` and
-    neither ``header`` nor ``records``.
+    neither ``header`` nor ``records``. Rows that are only runs of a file say so through ``carried`` expressions.
     """
     skip_low_column_ids(files.sparkSession)
-    known = ("file_path", "modified_at", "byte_count", "encoding")
+    carried = {"run_no": "bigint(NULL)", "skipped": "0L", **carried}
+    known = ("file_path", "modified_at", "byte_count", "encoding", *carried)
     lines = project(
-        derive(files.where(IS_CSV), is_utf8="is_valid_utf8(string(file_bytes))"),
+        derive(files, is_utf8=is_utf8),
         "file_path",
         "modified_at",
+        **carried,
         byte_count="bigint(length(file_bytes))",
         encoding="if(is_utf8, 'utf-8', 'latin-1')",
         lines=record_lines(_TEXT),

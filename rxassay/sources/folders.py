@@ -1,135 +1,161 @@
 """Zones as real folder trees: one file per delivered file, under its relative path."""
 
+import os
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from rxassay.functions.sql import matches, project
+from rxassay.functions.sql import derive, literal, matches, project
+from rxassay.operators.skew import Groups, Lookup
+from rxassay.settings import SPLIT_BYTES
 from rxassay.sources.outputs import qualified
-from rxassay.sources.scratch import measured_checkpoint
+from rxassay.sources.scratch import checkpoint, measured_checkpoint
+from rxassay.sources.splits import Storage, for_each_row, in_tasks, tasks_to_read
 from rxassay.sources.tables import local_table
 
 MANIFEST = "_manifest"
-_MANIFEST_DDL = "file_path string, location string"
-_BATCH_BYTES = 16 << 20
+_MANIFEST_DDL = "file_path string, location string, byte_count bigint, is_part boolean"
+_SPLITS_PER_PART = 64
 
 # Paths that would leave the zone, hide the manifest or that a file system would refuse.
 _UNSAFE_PATH = rf"(?:\A|/)\.{{0,2}}(?:/|\z)|\A{MANIFEST}/|\x00"
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a qualified path, and the path within it."""
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", root)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root), safe="/:@"))
-
-
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stream_files(root: str, storage: Storage, pieces: Iterator[dict]) -> Iterator[dict]:
     """Stream sorted pieces into their files. A file appears whole or not at all, so a retried task is harmless."""
-    system, base = _open(root)
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    written = []
-    for (file_path, location), lines in groupby(rows, itemgetter(0, 1)):
+    system, base = storage.resolve(root)
+    for (file_path, location, is_part), own in groupby(pieces, itemgetter("file_path", "location", "is_part")):
         folder = posixpath.dirname(f"{base}/{location}")
         unfinished = f"{folder}/.{uuid.uuid4().hex}"
         system.create_dir(folder)
         with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
-            for _, _, line in lines:
-                stream.write(line)
+            byte_count = sum(stream.write(piece["content"]) for piece in own)
         system.move(unfinished, f"{base}/{location}")
-        written.append({"file_path": file_path, "location": location})
-    if written:
-        yield pa.RecordBatch.from_pylist(written)
+        yield {"file_path": file_path, "location": location, "byte_count": byte_count, "is_part": is_part}
+
+
+def _write_in_place(root: str, storage: Storage, piece: dict) -> Iterator[dict]:
+    """Write one piece at its offset in a file that other tasks write too. A retry writes the same bytes again."""
+    path = f"{storage.resolve(root)[1]}/{piece['location']}"
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:
+        stream.seek(piece["offset"])
+        stream.write(piece["content"])
+    if piece["is_first"]:
+        yield {name: piece[name] for name in ("file_path", "location", "byte_count", "is_part")}
+
+
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in an ordinary file system, where several tasks can write into one file."""
+    return qualified(spark, path).startswith("file:")
 
 
-def write_folder(pieces: DataFrame, root: str) -> None:
-    """Write rows of ``file_path``, ``piece_no`` and ``text`` as UTF-8 files under a new folder, with a manifest.
+def _with_offsets(pieces: DataFrame) -> DataFrame:
+    stored = checkpoint(pieces)
+    sizes = Groups.of(project(stored, "file_path", "piece_no", size="bigint(length(content))"), "file_path")
+    totals = sizes.with_running_total("through", ["piece_no"], "size")
+    places = project(
+        totals.with_totals(byte_count="sum(size)", first_no="min(piece_no)").frame,
+        *("file_path", "piece_no", "byte_count"),
+        offset="through - size",
+        is_first="piece_no = first_no",
+    )
+    return Lookup(places, "file_path", "piece_no").join(stored)
+
+
+def write_folder(pieces: DataFrame, root: str, has_large_files: bool = False) -> None:
+    """Write rows of ``file_path``, ``piece_no`` and binary ``content`` as files under a new folder, with a manifest.
+
+    Spark's writers cannot name their files, so tasks write them. A piece that ``is_whole`` is written where it lies,
+    and one task joins the pieces of any other file. If some files may be too large for that, all tasks write their
+    pieces into the same file; on a store that does not allow this, a large file becomes a folder of consecutive parts.
 
-    Spark's writers cannot name their files, so tasks write them. A piece that ``is_whole`` is written where it lies.
     A path that is unsafe to use as it is gets a digest as its location; the manifest maps every path to its location.
     """
+    spark, target = pieces.sparkSession, qualified(pieces.sparkSession, root)
     too_long = "exists(split(file_path, '/'), name -> octet_length(name) > 255)"
     substitute = "concat('unsafe-paths/', sha2(file_path, 256), '.csv')"
     location = f"if({matches('file_path', _UNSAFE_PATH)} OR {too_long}, {substitute}, file_path)"
-    gathered = pieces.where("NOT is_whole").repartition("file_path").sortWithinPartitions("file_path", "piece_no")
-    ordered = pieces.where("is_whole").union(gathered)
-    encoded = project(ordered, "file_path", location=location, line=r"binary(concat(text, '\n'))")
-    manifest = encoded.mapInArrow(partial(_write_files, qualified(pieces.sparkSession, root)), _MANIFEST_DDL)
-    manifest.write.parquet(f"{root}/{MANIFEST}")
-
-
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = _open(root)
-    files, size = [], 0
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        with system.open_input_file(f"{base}/{entry.pop('location')}") as stream:
-            files.append({**entry, "file_bytes": stream.read()})
-        size += len(files[-1]["file_bytes"])
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(files)
-            files, size = [], 0
-    if files:
-        yield pa.RecordBatch.from_pylist(files)
-
-
-def _with_bytes(entries: DataFrame, root: str) -> DataFrame:
-    reader = partial(_read_files, qualified(entries.sparkSession, root))
-    return entries.mapInArrow(reader, "file_path string, modified_at timestamp_ntz, file_bytes binary")
-
-
-def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = _open(root)
-    for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
-        entries = [
-            {
-                "file_path": posixpath.join(folder, info.base_name),
+    located = project(pieces, "file_path", "piece_no", "content", "is_whole", location=location, is_part="false")
+    streamed, scattered, manifests = located.where("is_whole"), located.where("NOT is_whole"), []
+    if has_large_files and is_mounted(spark, root):
+        manifests.append(for_each_row(_with_offsets(scattered), partial(_write_in_place, target), _MANIFEST_DDL))
+    else:
+        if has_large_files:
+            part_bytes = _SPLITS_PER_PART * SPLIT_BYTES.of(spark)
+            is_part = f"byte_count > {part_bytes}"
+            part = f"if({is_part}, format_string('%s/part-%09d', location, offset div {part_bytes}), location)"
+            scattered = derive(_with_offsets(scattered), location=part, is_part=is_part).select(located.columns)
+        streamed = streamed.union(scattered.repartition("location").sortWithinPartitions("location", "piece_no"))
+    manifests.append(in_tasks(streamed, partial(_stream_files, target), _MANIFEST_DDL))
+    reduce(DataFrame.union, manifests).write.parquet(f"{root}/{MANIFEST}")
+
+
+def _read_file(storage: Storage, entry: dict) -> Iterator[dict]:
+    with storage.open(entry["location"]) as stream:
+        yield entry | {"file_bytes": stream.read()}
+
+
+def with_bytes(listing: DataFrame) -> DataFrame:
+    """A listing of files that each fit a task, as a table of files."""
+    entries = project(listing, "file_path", "modified_at", "location").repartition(max(tasks_to_read(listing), 1))
+    return for_each_row(entries, _read_file, "file_path string, modified_at timestamp_ntz, file_bytes binary")
+
+
+def _list_entries(root: str, storage: Storage, folder: dict) -> Iterator[dict]:
+    system, base = storage.resolve(root)
+    for info in system.get_file_info(fs.FileSelector(posixpath.join(base, folder["file_path"]))):
+        if info.type in (fs.FileType.File, fs.FileType.Directory):
+            yield {
+                "file_path": posixpath.join(folder["file_path"], info.base_name),
                 "modified_micros": (info.mtime_ns or 0) // 1000,
+                "byte_count": info.size,
                 "is_folder": not info.is_file,
             }
-            for info in system.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-            if info.type in (fs.FileType.File, fs.FileType.Directory)
-        ]
-        if entries:
-            yield pa.RecordBatch.from_pylist(entries)
 
 
-def read_folder(spark: SparkSession, root: str, files_per_task: int = 10_000) -> DataFrame:
-    """Every file under a folder, as a table of files.
+def list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The listing of every file under a folder. No content is read, so its files may have any size.
 
     Tasks list the tree level by level. Spark's own sources would omit empty files and names starting with _ or a dot.
     """
-    cores, lister = spark.sparkContext.defaultParallelism, partial(_list_folders, qualified(spark, root))
-    folders, levels, file_count = local_table(spark, [("",)], "file_path string"), [], 0
+    cores, target = spark.sparkContext.defaultParallelism, qualified(spark, root)
+    entry_ddl = "file_path string, modified_micros bigint, byte_count bigint, is_folder boolean"
+    folders, levels = local_table(spark, [("",)], "file_path string"), []
     while True:
-        listed = folders.mapInArrow(lister, "file_path string, modified_micros bigint, is_folder boolean")
-        level, measured = measured_checkpoint(listed, files="count_if(NOT is_folder)", folders="count_if(is_folder)")
+        listed = for_each_row(folders, partial(_list_entries, target), entry_ddl)
+        level, measured = measured_checkpoint(listed, folders="count_if(is_folder)")
         levels.append(level.where("NOT is_folder"))
-        file_count += measured["files"]
         if not measured["folders"]:
             break
         folders = level.where("is_folder").repartition(min(cores, measured["folders"]), "file_path")
-    files = reduce(DataFrame.union, levels).repartition(max(cores, file_count // files_per_task), "file_path")
-    modified_at = "cast(timestamp_micros(modified_micros) AS timestamp_ntz)"
-    return _with_bytes(project(files, "file_path", modified_at=modified_at, location="file_path"), root)
+    return project(
+        reduce(DataFrame.union, levels),
+        "file_path",
+        "byte_count",
+        modified_at="cast(timestamp_micros(modified_micros) AS timestamp_ntz)",
+        location=f"concat({literal(target + '/')}, file_path)",
+        is_part="false",
+    )
+
+
+def read_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under a folder with its bytes, for jobs that take a table of files."""
+    return with_bytes(list_folder(spark, root))
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The ``location`` under the folder of each ``file_path`` that ``write_folder`` wrote."""
+    """The ``location`` under the folder of each file, or part of one, that ``write_folder`` wrote."""
     return spark.read.schema(_MANIFEST_DDL).parquet(f"{root}/{MANIFEST}")
 
 
-def read_written_folder(spark: SparkSession, root: str, files_per_task: int = 10_000) -> DataFrame:
-    """The files of ``write_folder`` as a table of files. Tasks follow the manifest, so nothing lists the tree."""
-    manifest = read_manifest(spark, root)
-    tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // files_per_task)
-    entries = project(manifest, "file_path", "localtimestamp() AS modified_at", "location")
-    return _with_bytes(entries.repartition(tasks, "file_path"), root)
+def list_written_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The listing of the files of ``write_folder``. It comes from the manifest, so nothing walks the tree."""
+    location = f"concat({literal(qualified(spark, root) + '/')}, location)"
+    return derive(read_manifest(spark, root), modified_at="localtimestamp()", location=location)

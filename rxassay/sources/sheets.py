@@ -1,22 +1,30 @@
-"""A whole zone of delivered files as one DataFrame, whatever their headers.
+"""A whole zone of delivered files as one DataFrame, whatever their headers and sizes.
 
 Each row is a block of consecutive records of one file, held column by column. Jobs summarise a block where it lies
-and shuffle only the summaries. A file is a single value in its table, so one task decodes it; a file too large for
-that is a dataset for ``large_csv``.
+and shuffle only the summaries. A small file is decoded by one task. A large one is decoded in runs of records, which
+``runs`` then makes into one file again.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
 
+from rxassay.functions.decimals import exact_number, is_wide
 from rxassay.functions.numbers import finite
+from rxassay.functions.paths import IS_CSV, IS_WORKBOOK
 from rxassay.functions.sql import derive, one_of, project, record
 from rxassay.functions.text import squeeze
 from rxassay.functions.types import NUMERIC_TYPES, inferred_type
-from rxassay.settings import BLOCK_RECORDS, TASK_ROWS
+from rxassay.session import concurrently
+from rxassay.settings import BLOCK_RECORDS, SPLIT_BYTES, TASK_ROWS
 from rxassay.sources.csv_files import decode_csv
+from rxassay.sources.csv_splits import decode_in_splits
+from rxassay.sources.folders import with_bytes
+from rxassay.sources.runs import joined_runs
 from rxassay.sources.scratch import checkpoint, measured_checkpoint
+from rxassay.sources.splits import tasks_to_read
 from rxassay.sources.tables import spread
 from rxassay.sources.workbooks import decode_workbooks
 
@@ -34,27 +42,51 @@ def holds_text(data_type: str) -> str:
 
 IS_NUMERIC = holds_numbers("data_type")
 IS_TEXT = holds_text("data_type")
-# The value of a ``cell`` in a numeric column.
+# The value of a ``cell`` in a numeric column, as near as a double comes.
 CELL_NUMBER = finite("try_cast(cell AS double)")
+# A segment's cells, spelled so that equal values are equal text. The catalog, the checks and the repair all go by this.
+COMPARED_CELLS = f"""CASE
+    WHEN {IS_NUMERIC} THEN transform(cells, cell -> {exact_number('cell')})
+    WHEN data_type = 'boolean' THEN transform(cells, cell -> lower(trim(cell)))
+    ELSE cells
+END"""
 # A decoded file's ``clean_names``, and whether the column at index ``at`` is the first with its clean name.
 CLEAN_NAMES = f"transform(header, name -> {squeeze('name')})"
 IS_KEPT = "array_position(clean_names, clean_names[at]) = at + 1"
 # Whether a block's file has further blocks.
 IS_LONG = "coalesce(size(get(columns, 0).cells) < total_rows, false)"
 
-_FILE = ("file_path", "modified_at", "error")
+_FILE = ("file_path", "modified_at", "error", "run_no")
+
+
+def _united(decoded: list[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), decoded)
 
 
 def decode_files(files: DataFrame, workbooks: bool = False) -> DataFrame:
-    """The ``error``, ``header`` and ``records`` of each CSV file, and of each workbook too if asked."""
+    """The ``error``, ``header`` and ``records`` of each CSV file in a table, and of each workbook too if asked.
+
+    A large workbook has several rows, each with a ``run_no`` and the number of records ``skipped`` before it.
+    """
     files = spread(files, "file_path")
-    decoded = decode_csv(files)
-    return decoded.unionByName(decode_workbooks(files), allowMissingColumns=True) if workbooks else decoded
+    return _united([decode_csv(files.where(IS_CSV)), *([decode_workbooks(files)] if workbooks else [])])
 
 
-def failures(decoded: DataFrame) -> DataFrame:
-    """The files that could not be read, with the reason."""
-    return project(decoded.where("error IS NOT NULL"), "file_path", "error")
+def _decode_listed(listing: DataFrame, workbooks: bool) -> DataFrame:
+    """As ``decode_files``. The listed sizes decide which files are read in splits."""
+    spark, csv_files = listing.sparkSession, listing.where(IS_CSV)
+    is_large = f"(is_part OR byte_count > {SPLIT_BYTES.of(spark)}) IS TRUE"
+
+    def large_files() -> list[DataFrame]:
+        tasks = tasks_to_read(csv_files.where(is_large))
+        return [decode_in_splits(csv_files.where(is_large), tasks)] if tasks else []
+
+    def books() -> list[DataFrame]:
+        tasks = workbooks and tasks_to_read(listing.where(IS_WORKBOOK))
+        return [decode_workbooks(listing.where(IS_WORKBOOK).repartition(tasks))] if tasks else []
+
+    plans = [lambda: [decode_csv(with_bytes(csv_files.where(f"NOT ({is_large})")))], large_files, books]
+    return _united([decoded for some in concurrently(spark, plans) for decoded in some])
 
 
 def _typed_columns(decoded: DataFrame) -> DataFrame:
@@ -81,49 +113,76 @@ class Sheets:
     """``blocks`` has ``file_path``, ``modified_at``, ``error``, ``total_rows``, ``first_record`` and ``columns``.
 
     A column has its ``column_sequence``, its ``column_name`` as written, its ``clean_name``, whether it is ``kept``
-    (the first with that clean name), its ``data_type``, its ``cells`` in the block and the ``previous`` cell.
-    Every file has at least one block; that of an unreadable file has no columns. Unless it is known that every file
-    has just one, ``has_long_files`` holds.
+    (the first with that clean name), its ``data_type``, whether it ``is_wide`` (some of its numbers are more than a
+    double can hold), its ``cells`` in the block and, if it is numeric, the ``previous`` cell. Every file has at least
+    one block; that of an unreadable file has no columns.
+
+    The flags let jobs leave out work that no file needs. Each holds unless the opposite has been measured. A long file
+    has several blocks, a tall one more records than a task is given, and a split one was decoded in runs.
     """
 
     blocks: DataFrame
     has_long_files: bool = True
+    has_tall_files: bool = True
+    has_split_files: bool = True
+    has_wide_numbers: bool = True
 
     @classmethod
     def read(cls, files: DataFrame, workbooks: bool = False) -> Self:
-        return cls.of(decode_files(files, workbooks))
+        """Decode and store the CSV files, and if asked the workbooks, of a table of files or of a folder's listing."""
+        decode = decode_files if "file_bytes" in files.columns else _decode_listed
+        return cls.of(decode(files, workbooks)).stored()
 
     @classmethod
     def of(cls, decoded: DataFrame) -> Self:
-        """Type the columns of decoded files and cut them into blocks."""
+        """Type the columns of decoded files and cut them into blocks. Runs become one file only once ``stored``."""
         block_records = BLOCK_RECORDS.of(decoded.sparkSession)
+        widths = f"""zip_with(wholes, data_types, (whole, data_type) ->
+            {IS_NUMERIC} AND exists(whole.cells, cell -> {is_wide('cell')}) IS TRUE)"""
         part = f"""struct(
             whole.column_sequence, whole.column_name, whole.clean_name, whole.kept,
             data_types[at] AS data_type,
+            widths[at] AS is_wide,
             get(whole.cells, skipped - 1) AS previous,
             slice(whole.cells, skipped + 1, {block_records}) AS cells)"""
         block = record(first_record="skipped + 1L", columns=f"transform(wholes, (whole, at) -> {part})")
         starts = f"sequence(0, int(greatest(total_rows - 1, 0)), {block_records})"
         blocks = f"inline(transform({starts}, skipped -> {block}))"
-        return cls(project(_typed_columns(decoded), *_FILE, "total_rows", blocks))
+        return cls(project(derive(_typed_columns(decoded), widths=widths), *_FILE, "total_rows", blocks))
+
+    @property
+    def is_tall(self) -> str:
+        return f"(total_rows > {TASK_ROWS.of(self.blocks.sparkSession)})"
 
     def stored(self) -> Self:
-        """Decode once, for a job that reads the sheets several times, and share out the blocks of very long files."""
+        """Decode once, for a job that reads the sheets several times, and share out blocks that one task decoded."""
         limit = TASK_ROWS.of(self.blocks.sparkSession)
-        is_heavy = f"{IS_LONG} AND total_rows * array_size(columns) > {limit}"
+        is_heavy = f"if(run_no IS NULL, {IS_LONG} AND total_rows * array_size(columns) > {limit}, {IS_WORKBOOK})"
         # Each block of such a file is part of a task's load, and at most a whole one.
         load = f"if({is_heavy}, least(size(columns[0].cells) * array_size(columns) / {limit}, 1), 0)"
-        blocks, measured = measured_checkpoint(
-            self.blocks, tasks=f"coalesce(ceil(sum({load})), 0)", long_blocks=f"count_if({IS_LONG})"
-        )
+        tests = {
+            "has_long_files": IS_LONG,
+            "has_tall_files": self.is_tall,
+            "has_split_files": "run_no IS NOT NULL",
+            "has_wide_numbers": "array_contains(columns.is_wide, true)",
+        }
+        counts = {flag: f"count_if({test})" for flag, test in tests.items()}
+        blocks, measured = measured_checkpoint(self.blocks, tasks=f"coalesce(ceil(sum({load})), 0)", **counts)
         if measured["tasks"]:
-            shared = checkpoint(blocks.where(is_heavy).repartition(measured["tasks"], "file_path", "first_record"))
-            blocks = blocks.where(f"NOT ({is_heavy})").unionByName(shared)
-        return type(self)(blocks, has_long_files=measured["long_blocks"] > 0)
+            shared = blocks.where(is_heavy).repartition(measured["tasks"], "file_path", "run_no", "first_record")
+            blocks = blocks.where(f"NOT ({is_heavy})").unionByName(checkpoint(shared))
+        if measured["has_split_files"]:
+            joined, of_joined = measured_checkpoint(joined_runs(blocks.where("run_no IS NOT NULL")), **counts)
+            blocks = blocks.where("run_no IS NULL").unionByName(joined)
+            measured = {flag: measured[flag] + of_joined[flag] for flag in tests}
+        return type(self)(blocks, **{flag: measured[flag] > 0 for flag in tests})
 
     def where(self, condition: str) -> Self:
         return replace(self, blocks=self.blocks.where(condition))
 
+    def renamed(self, file_path: str) -> Self:
+        return replace(self, blocks=derive(self.blocks, file_path=file_path))
+
     def files(self) -> DataFrame:
         """One row per file: its first block."""
         return self.blocks.where("first_record = 1")
@@ -138,3 +197,8 @@ class Sheets:
     def columns(self) -> DataFrame:
         """One row per column of every readable file."""
         return self.segments().where("first_record = 1").drop("first_record", "previous", "cells")
+
+
+def failures(decoded: DataFrame) -> DataFrame:
+    """The files that could not be read, with the reason."""
+    return project(decoded.where("error IS NOT NULL"), "file_path", "error")

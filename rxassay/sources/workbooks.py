@@ -1,40 +1,63 @@
-"""Decoding the first sheet of many ``.xlsx`` workbooks inside tasks; Spark has no reader for them."""
+"""Decoding the first sheet of many ``.xlsx`` workbooks inside tasks; Spark has no reader for them.
+
+A sheet is read row by row into blocks that hold only its filled cells, so memory follows neither its extent nor its
+length. One stray cell can stretch a sheet to 17 billion places.
+"""
 
 import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
+from itertools import chain
 from string import ascii_uppercase
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from rxassay.functions.paths import IS_WORKBOOK
 from rxassay.functions.sql import project
 from rxassay.functions.text import NULL_TOKENS
+from rxassay.settings import EMPTY_CELLS, TASK_ROWS
+from rxassay.sources.splits import Storage
 
 # The built-in number formats that show a date, and the day from which such numbers count.
 DATE_FORMATS = range(14, 23)
 EPOCH = datetime(1899, 12, 30)
 # The size of a sheet in the file format.
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
+# The parts that describe a workbook, and its shared texts, are held whole.
+MAX_PART_BYTES = 256 << 20
+# However wide a sheet is, its first block holds the records that a quick catalog looks at.
+_FEWEST_RECORDS = 100
 
-_SHEET = pa.schema({
+_CELLS = pa.list_(pa.struct({"at": pa.int32(), "text": pa.string()}))
+_BLOCK = pa.schema({
     "error": pa.string(),
     "header": pa.list_(pa.string()),
-    "records": pa.list_(pa.list_(pa.string())),
+    "total_rows": pa.int64(),
+    "filled_cells": pa.int64(),
+    "is_vast": pa.bool_(),
+    "skipped": pa.int64(),
+    "size": pa.int32(),
+    "filled": pa.list_(pa.struct({"at": pa.int32(), "cells": _CELLS})),
     "native_dates": pa.list_(pa.int32()),
 })
-_SHEET_DDL = "error string, header array<string>, records array<array<string>>, native_dates array<int>"
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError,
     ArithmeticError, EOFError, LookupError, OSError, RuntimeError, ValueError,
 )
 
+# A record's index, and by column index each cell's text and whether that is a native date.
+_Record = tuple[int, dict[int, tuple[str, bool]]]
+
 
 def _namespace(element: ElementTree.Element) -> str:
     """The prefix of an element's tag. Searching by full tag is many times faster than by wildcard."""
@@ -70,67 +93,172 @@ def _cell_value(cell: ElementTree.Element, shared: list[str], date_styles: set[i
     return format(Decimal(repr(float(stored) + 0.0)).normalize(), "f"), False
 
 
-def _first_sheet(content: bytes) -> dict[tuple[int, int], tuple[str, bool]]:
-    """The stored cells of the first sheet in tab order, by row and column number."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+class _FirstSheet:
+    """The first sheet in tab order."""
 
-        def elements(part: str, path: str, required: bool = True) -> list[ElementTree.Element]:
-            present = required or part in archive.namelist()
-            return ElementTree.fromstring(archive.read(part)).findall(path) if present else []
-
-        tab = elements("xl/workbook.xml", "{*}sheets/{*}sheet")[0]
+    def __init__(self, stream: BinaryIO):
+        self._archive = zipfile.ZipFile(stream)
+        tab = self._elements("xl/workbook.xml", "{*}sheets/{*}sheet")[0]
         relation = [value for name, value in tab.items() if name.endswith("}id")][0]
-        targets = {link.get("Id"): link.get("Target", "") for link in elements("xl/_rels/workbook.xml.rels", "*")}
-        rows = elements(posixpath.normpath(posixpath.join("/xl", targets[relation]))[1:], "{*}sheetData/{*}row")
-        shared = [_rich_text(item) for item in elements("xl/sharedStrings.xml", "{*}si", required=False)]
-        styles = elements("xl/styles.xml", "{*}cellXfs/{*}xf", required=False)
-    date_styles = {at for at, style in enumerate(styles) if int(style.get("numFmtId", 0)) in DATE_FORMATS}
-    cells, row_no = {}, 0
-    for row in rows:
-        row_no, column_no = int(row.get("r", row_no + 1)), 0
-        for cell in row.findall(_namespace(row) + "c"):
-            column_no = _column_number(cell.get("r", "")) or column_no + 1
-            if not (1 <= row_no <= MAX_ROWS and column_no <= MAX_COLUMNS):
-                raise ValueError("a cell lies outside the sheet")
-            text, is_date = _cell_value(cell, shared, date_styles)
-            if text is not None:
-                cells[row_no, column_no] = text, is_date
-    return cells
-
-
-def _decode(content: bytes) -> dict:
+        targets = {link.get("Id"): link.get("Target", "") for link in self._elements("xl/_rels/workbook.xml.rels", "*")}
+        self._part = posixpath.normpath(posixpath.join("/xl", targets[relation]))[1:]
+        texts = "xl/sharedStrings.xml"
+        self._shared = list(map(_rich_text, self._streamed(texts, "si"))) if self._has_small(texts) else []
+        styles = self._elements("xl/styles.xml", "{*}cellXfs/{*}xf")
+        self._date_styles = {at for at, style in enumerate(styles) if int(style.get("numFmtId", 0)) in DATE_FORMATS}
+
+    def _has_small(self, part: str) -> bool:
+        is_present = part in self._archive.namelist()
+        if is_present and self._archive.getinfo(part).file_size > MAX_PART_BYTES:
+            raise ValueError(f"{part} is too large to hold")
+        return is_present
+
+    def _elements(self, part: str, path: str) -> list[ElementTree.Element]:
+        return ElementTree.fromstring(self._archive.read(part)).findall(path) if self._has_small(part) else []
+
+    def _streamed(self, part: str, name: str) -> Iterator[ElementTree.Element]:
+        """A part's elements of one name, each emptied once it has been used."""
+        with self._archive.open(part) as stream:
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag.rpartition("}")[2] == name:
+                    yield element
+                    element.clear()
+
+    def records(self) -> Iterator[_Record]:
+        """The rows that store something. The header is record -1."""
+        row_no = 0
+        for row in self._streamed(self._part, "row"):
+            # The anchor of a drawing or a control names its row in an element of the same name.
+            if row.text and row.text.strip():
+                continue
+            previous, row_no, column_no, cells = row_no, int(row.get("r", row_no + 1)), 0, {}
+            if not previous < row_no <= MAX_ROWS:
+                raise ValueError("a row is out of order or lies outside the sheet")
+            for cell in row.findall(_namespace(row) + "c"):
+                column_no = _column_number(cell.get("r", "")) or column_no + 1
+                if column_no > MAX_COLUMNS:
+                    raise ValueError("a cell lies outside the sheet")
+                text, is_date = _cell_value(cell, self._shared, self._date_styles)
+                if text is not None:
+                    cells[column_no - 1] = text, is_date
+            if cells:
+                yield row_no - 2, cells
+
+
+def _values(record: _Record, width: int) -> _Record:
+    """A record without its nulls and its cells to the right of the header."""
+    index, cells = record
+    return index, {at: cell for at, cell in sorted(cells.items()) if at < width and cell[0] not in NULL_TOKENS}
+
+
+def _cut(records: Iterable[_Record], height: int, span: int, most_cells: int) -> Iterator[tuple[int, int, list[_Record]]]:
+    """Consecutive stretches that cover a sheet: the records before each, its size and its filled records."""
+    skipped, held, held_cells = 0, [], 0
+    for index, cells in chain(records, [(height - 1, {})]):
+        while index >= skipped + span or (cells and held_cells >= most_cells):
+            size = min(span, index - skipped)
+            yield skipped, size, held
+            skipped, held, held_cells = skipped + size, [], 0
+        if cells:
+            held.append((index - skipped, cells))
+            held_cells += len(cells)
+    yield skipped, height - skipped, held
+
+
+def _blocks(stream: BinaryIO, block_cells: int, most_empty: int) -> Iterator[dict]:
+    """A first pass finds damage and the extent before anything is sent on. A small sheet needs no second one."""
     try:
-        cells = _first_sheet(content)
+        sheet = _FirstSheet(stream)
+        records = sheet.records()
+        index, names = next(records, (0, {}))
+        if index != -1:
+            yield {"error": "no header", "skipped": 0}
+            return
+        width, filled, kept = max(names) + 1, 0, []
+        for index, cells in (_values(record, width) for record in records):
+            filled += len(cells)
+            kept += [(index, cells)] if cells and filled <= block_cells else []
     except _DAMAGE as damage:
-        return {"error": f"damaged workbook: {damage}"}
-    width = max((column for row, column in cells if row == 1), default=0)
-    if not width:
-        return {"error": "no header"}
-    height = max(row for row, _ in cells) - 1
-    header, records, native_dates = [""] * width, [[None] * width for _ in range(height)], [height] * width
-    for (row, column), (text, is_date) in cells.items():
-        if row == 1:
-            header[column - 1] = text
-        elif column <= width and text not in NULL_TOKENS:
-            records[row - 2][column - 1] = text
-            if not is_date:
-                native_dates[column - 1] = min(native_dates[column - 1], row - 2)
-    return {"header": header, "records": records, "native_dates": native_dates}
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield {"error": f"damaged workbook: {damage}", "skipped": 0}
+        return
+    if filled > block_cells:
+        kept = (_values(record, width) for record in sheet.records() if record[0] >= 0)
+    height, header = index + 1, [names.get(at, ("",))[0] for at in range(width)]
+    is_vast = width * height - filled > most_empty
+    span = height if is_vast else max(_FEWEST_RECORDS, block_cells // width)
+    whole = {"header": header, "total_rows": height, "filled_cells": filled, "is_vast": is_vast}
+    for skipped, size, held in _cut(kept, height, span, block_cells if is_vast else span * width):
+        first_plain = {at: row for row, cells in reversed(held) for at, (_, is_date) in cells.items() if not is_date}
+        yield whole | {
+            "skipped": skipped,
+            "size": size,
+            "filled": [(row, [(at, text) for at, (text, _) in cells.items()]) for row, cells in held],
+            "native_dates": [first_plain.get(at, size) for at in range(width)],
+        }
+
+
+def _decode_batches(block_cells: int, most_empty: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage = Storage()
     for batch in batches:
-        for at, content in enumerate(batch["file_bytes"]):
-            known = batch.drop_columns("file_bytes").slice(at, 1)
-            sheet = pa.RecordBatch.from_pylist([_decode(content.as_py())], _SHEET)
-            yield pa.RecordBatch.from_arrays(known.columns + sheet.columns, known.schema.names + _SHEET.names)
+        for at, source in enumerate(value.as_py() for value in batch["source"]):
+            known = batch.drop_columns("source").slice(at, 1)
+            with io.BytesIO(source) if isinstance(source, bytes) else storage.open(source) as stream:
+                for block in _blocks(stream, block_cells, most_empty):
+                    columns = known.columns + pa.RecordBatch.from_pylist([block], _BLOCK).columns
+                    yield pa.RecordBatch.from_arrays(columns, known.schema.names + _BLOCK.names)
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode the ``.xlsx`` rows of a table of files into ``error``, ``header`` and ``records``, like CSV files.
+def sparse_blocks(files: DataFrame) -> DataFrame:
+    """The ``.xlsx`` rows of a table of files, or of a listing, as blocks of a bounded number of cells.
+
+    A block spans ``size`` records after ``skipped`` others, and lists those that are ``filled``. Each also has the
+    sheet's ``header``, ``total_rows`` and ``filled_cells``. An unreadable workbook has one block, with its ``error``.
+    """
+    source = "file_bytes" if "file_bytes" in files.columns else "location"
+    workbooks = project(files.where(IS_WORKBOOK), "file_path", "modified_at", source=source)
+    schema = StructType(workbooks.schema.fields[:-1] + from_arrow_schema(_BLOCK).fields)
+    limits = (limit.of(files.sparkSession) for limit in (TASK_ROWS, EMPTY_CELLS))
+    return workbooks.mapInArrow(partial(_decode_batches, *limits), schema)
+
+
+def sheet_shapes(blocks: DataFrame) -> DataFrame:
+    """One row per workbook, whatever its extent."""
+    firsts = blocks.where("skipped = 0")
+    return project(firsts, "file_path", "error", "total_rows", "bigint(array_size(header)) AS total_columns", "filled_cells")
+
+
+def filled_cells(blocks: DataFrame) -> DataFrame:
+    """One row per cell below the header that is not null, whatever the sheet's extent."""
+    records = project(blocks, "file_path", "skipped", "inline(filled) AS (row, cells)")
+    cells = project(records, "*", "inline(cells)")
+    return project(cells, "file_path", record_no="skipped + row + 1", column_sequence="at + 1L", cell_text="text")
 
-    ``native_dates`` says, for each column, through how many records it holds nothing but native dates and nulls.
+
+def _with_gaps(items: str, name: str, value: str, nothing: str, length: str) -> str:
+    """An array of some length, with the value of each ``name`` of the items ``at`` its index and nothing elsewhere."""
+    gap = f"{name}.at - coalesce(get({items}, place - 1).at, -1) - 1"
+    spread = f"flatten(transform({items}, ({name}, place) -> concat(array_repeat({nothing}, {gap}), array({value}))))"
+    return f"concat({spread}, array_repeat({nothing}, {length} - coalesce(try_element_at({items}, -1).at, -1) - 1))"
+
+
+def as_records(blocks: DataFrame) -> DataFrame:
+    """Each block with its nulls filled in, as the ``error``, ``header`` and ``records`` of a run of a CSV file.
+
+    ``native_dates`` says, for each column, through how many records it holds nothing but native dates and nulls. A
+    sheet with more nulls than ``EMPTY_CELLS`` gets an error instead, so that it cannot hold up all the others.
     """
-    workbooks = project(files.where(IS_WORKBOOK), "file_path", "modified_at", "file_bytes")
-    time_type = workbooks.schema["modified_at"].dataType.simpleString()
-    return workbooks.mapInArrow(_decode_batches, f"file_path string, modified_at {time_type}, {_SHEET_DDL}")
+    cells = _with_gaps("record.cells", "cell", "cell.text", "string(NULL)", "size(header)")
+    records = _with_gaps("filled", "record", cells, "array_repeat(string(NULL), size(header))", "size")
+    too_empty = f"format_string('%d empty cells exceed {EMPTY_CELLS.name}', total_rows * size(header) - filled_cells)"
+    return project(
+        blocks.where("skipped = 0 OR NOT is_vast"),
+        *("file_path", "modified_at", "skipped", "native_dates"),
+        run_no="if(size < total_rows AND NOT is_vast, skipped, NULL)",
+        error=f"if(is_vast, {too_empty}, error)",
+        header="if(NOT is_vast, header, NULL)",
+        records=f"if(NOT is_vast, {records}, NULL)",
+    )
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    return as_records(sparse_blocks(files))

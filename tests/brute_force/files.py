@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from decimal import Decimal
 from functools import cache
 
 from tests.brute_force import pages
@@ -422,7 +423,7 @@ def source_scoreboard(data):
 
 
 def _repair(sheet, rules, dictionary):
-    """The surviving records by their number; numbers are floats and all else is text."""
+    """The surviving records by their number; numbers are exact decimals and all else is text."""
     first = {name: sheet.header.index(name) for name in sheet.header}
     shown, compared = list(sheet.cells), list(sheet.typed)
     for name, fix in (("Product Name", dictionary.correct), ("Expiry Date", v.us_date)):
@@ -439,7 +440,7 @@ def repair_raw_zone(data):
     for path, sheet in readable(data).items():
         for number, record in _repair(sheet, rules(path), v.saved_dictionary(data)).items():
             yield from (
-                (path, number, at + 1, *((None, cell) if sheet.is_numeric(at) else (cell, None)))
+                (path, number, at + 1, *((None, float(cell)) if isinstance(cell, Decimal) else (cell, None)))
                 for at, cell in enumerate(record)
             )
 
@@ -467,12 +468,13 @@ def update_curated_zone(data):
         yield path, "new", status, overall, rows, curated.get(path)
 
 
+def _as_text(header, records):
+    return Sheet(header, [[None if cell is None else str(cell) for cell in record] for record in records])
+
+
 def _curated_profile(data, rules):
     def written(path, sheet):
-        records = _repair(sheet, rules(path), v.saved_dictionary(data)).values()
-        return Sheet(
-            sheet.header, [[repr(cell) if isinstance(cell, float) else cell for cell in record] for record in records]
-        )
+        return _as_text(sheet.header, _repair(sheet, rules(path), v.saved_dictionary(data)).values())
 
     return _zone_profile({path: written(path, sheet) for path, sheet in readable(data).items()}, rules)
 
@@ -490,3 +492,31 @@ def run_quality_loop(data):
     curated = {file[0]: file for file in _curated_profile(data, rules)}
     for raw in _zone_profile(_read(data, ".csv"), rules):
         yield *raw[:2], *(side[at] for side in (raw, curated.get(raw[0], raw)) for at in (2, 12, -1))
+
+
+def curate_folder(data):
+    columns = v.grouped(_catalog(data), lambda row: row["file_path"])
+    for path, status, *figures in run_quality_loop(data):
+        unique = [row["column_name"] for row in columns[path] if row["is_unique"]]
+        yield path, status, [row["data_type"] for row in columns[path]], unique, *figures
+
+
+def curate_workbooks(data):
+    rules = rules_by_path(data["file_rules"])
+    for path, book in _read(data, ".xlsx").items():
+        if book is None:
+            yield path, "failed", *[None] * 7
+            continue
+        shape = len(book.records), len(book.header), sum(cell is not None for cells in book.cells for cell in cells)
+        if not rules(path):
+            yield path, "no_rules", *shape, *[None] * 4
+            continue
+        raw = _as_text(book.header, book.records)
+        records = _repair(raw, rules(path), v.saved_dictionary(data))
+        changes = sum(
+            cell != v.finite((raw.typed if raw.is_numeric(at) else raw.cells)[at][number - 1])
+            for number, record in records.items()
+            for at, cell in enumerate(record)
+        )
+        before, after = (_profile(side, rules(path)).scores[-1] for side in (raw, _as_text(raw.header, records.values())))
+        yield path, "ok", *shape, before, len(records), changes, after

@@ -37,7 +37,7 @@ class Sheet:
 
     @cached_property
     def typed(self):
-        readers = {"int": int, "float": float, "boolean": lambda cell: "t" in cell.lower()}
+        readers = {"int": Decimal, "float": Decimal, "boolean": lambda cell: "t" in cell.lower()}
         return [
             [None if cell is None else readers.get(label, str)(cell) for cell in cells]
             for label, cells in zip(self.types, self.cells)
@@ -47,16 +47,16 @@ class Sheet:
         return self.types[at] in ("int", "float")
 
     def steps(self, at):
-        return v.steps([cell and Decimal(cell) for cell in self.cells[at]] if self.is_numeric(at) else [])
+        return v.steps(self.typed[at] if self.is_numeric(at) else [])
 
     def content_flags(self, at):
-        show = {"int": str, "float": v.plain}.get(self.types[at])
+        show = {"int": lambda value: str(int(value)), "float": lambda value: v.plain(float(value))}.get(self.types[at])
         return v.content_flags(
             [show(value) for value in self.typed[at] if value is not None] if show else self.cells[at]
         )
 
     def flags(self, at):
-        values = [cell and Decimal(cell) for cell in self.cells[at]] if self.is_numeric(at) else self.typed[at]
+        values = self.typed[at]
         count, units = self.steps(at)
         return None not in values, len(set(values) - {None}) == len(values), 0 < count == units, *self.content_flags(at)
 

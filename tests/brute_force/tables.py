@@ -6,8 +6,10 @@ import statistics
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
+from fractions import Fraction
 from functools import cache
-from itertools import permutations
+from itertools import accumulate, groupby, permutations, product
+from unicodedata import category
 
 import pyarrow as pa
 
@@ -506,3 +508,36 @@ def discover_column_dependencies(data):
             violating = checked - sum(commonest.values())
             if len({pair[1] for pair in pairs}) > 1 and 2 * len(commonest) <= checked and 20 * violating <= checked:
                 yield table, one, other, checked, len(commonest), violating
+
+
+def _format_of(text):
+    classes = ("A" if category(character)[0] in "LM" else character for character in text)
+    worded = "".join("A" if key == "A" else "".join(run) for key, run in groupby(classes))
+    return "".join("9" if character.isdecimal() else character for character in worded)
+
+
+def find_format_outliers(data):
+    for table, name, values in every_column(data):
+        cells = [
+            (row["row_no"], text, _format_of(text))
+            for row, text in zip(data[table], values)
+            if isinstance(text, str) and v.strip(text) and text not in v.NULLS
+        ]
+        counts = Counter(cell[2] for cell in cells)
+        rare = [cell for cell in cells if 100 * counts[cell[2]] < len(cells)]
+        if rare and 100 * len(rare) <= 5 * len(cells):
+            usual = min(counts, key=lambda shape: (-counts[shape], shape))
+            yield from ((table, name, *cell, usual, counts[cell[2]], len(cells)) for cell in rare)
+
+
+def value_drift(data):
+    dated = (row for row in data["encounters"] if row["created_at"])
+    months = dict(v.grouped(dated, lambda row: row["created_at"].date().replace(day=1)))
+    for (month, rows), name in product(months.items(), columns_of(data, "encounters")):
+        earlier = months.get((month - timedelta(1)).replace(day=1), [])
+        now, before = (Counter(row[name] for row in side if not v.is_missing(row[name])) for side in (rows, earlier))
+        label, counts = kind(data, "encounters", name), (now.total(), before.total())
+        if now and before and label != "datetime":
+            gaps = [Fraction(now[value], counts[0]) - Fraction(before[value], counts[1]) for value in sorted(now | before)]
+            distance = sum(map(abs, gaps)) / 2 if label == "string" else max(map(abs, accumulate(gaps)))
+            yield month, name, *counts, len(now.keys() - before.keys()), float(distance)

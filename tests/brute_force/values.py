@@ -5,7 +5,7 @@ import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import date
-from decimal import ROUND_HALF_EVEN, Context, Decimal
+from decimal import ROUND_HALF_EVEN, Context, Decimal, localcontext
 from fractions import Fraction
 from functools import cache
 
@@ -67,7 +67,7 @@ def is_yes(flag):
 
 
 def finite(value):
-    return None if isinstance(value, float) and not math.isfinite(value) else value
+    return None if isinstance(value, (float, Decimal)) and not math.isfinite(value) else value
 
 
 def is_missing(value):
@@ -199,15 +199,32 @@ def fences(values):
     return round(q1 - 1.5 * (q3 - q1), 8), round(q3 + 1.5 * (q3 - q1), 8)
 
 
+def exact_fences(values):
+    """The fences of a file's decimals."""
+    ordered = sorted(value for value in values if value is not None)
+    if not ordered:
+        return None, None
+    with localcontext(WIDE):
+        q1, q3 = quantile(ordered, Decimal("0.25")), quantile(ordered, Decimal("0.75"))
+        return round(q1 - 3 * (q3 - q1) / 2, 8), round(q3 + 3 * (q3 - q1) / 2, 8)
+
+
+def _with_fences(values):
+    """A file's decimals are held against their fences exactly, and a table's numbers as doubles."""
+    if any(isinstance(value, Decimal) for value in values):
+        return values, *exact_fences(values)
+    return [None if value is None else float(value) for value in values], *fences(values)
+
+
 def capped(values):
-    low, high = fences(values)
-    return [None if value is None else min(max(float(value), low), high) for value in values]
+    numbers, low, high = _with_fences(values)
+    return [None if number is None else min(max(number, low), high) for number in numbers]
 
 
 def described(values):
+    numbers, low, high = _with_fences(values)
+    hits = sum(not low <= number <= high for number in numbers if number is not None)
     ordered = sorted(float(value) for value in values if value is not None)
-    low, high = fences(values)
-    hits = sum(not low <= value <= high for value in ordered)
     figures = dict.fromkeys(("mean", "median", "std", "min", "max", "q1", "q3"))
     if ordered:
         quartiles = {name: quantile(ordered, share) for name, share in (("median", 0.5), ("q1", 0.25), ("q3", 0.75))}

@@ -4,10 +4,12 @@ import io
 import math
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
+from operator import itemgetter
 
 import pyarrow as pa
 
 from tests.brute_force import files, pages, tables
+from tests.brute_force.values import grouped
 
 # Limits so low that every join is salted and every group is split, as at the largest scale.
 TINY_LIMITS = {
@@ -61,6 +63,31 @@ def assert_same_rows(actual, expected):
     assert not different, f"{len(different)} rows differ, as (actual, expected): {different[:3]}"
 
 
+def assert_sheets_equal(sheets, expected):
+    """Stored blocks hold what the plain readers give for each path, or an error where those give None."""
+    found = grouped(sorted(sheets.blocks.toArrow().to_pylist(), key=itemgetter("first_record")), itemgetter("file_path"))
+    assert found.keys() == expected.keys()
+    for path, sheet in expected.items():
+        if sheet is None:
+            assert [(bool(block["error"]), block["columns"]) for block in found[path]] == [(True, None)], path
+            continue
+        records = []
+        for block in found[path]:
+            columns = block["columns"]
+            assert (block["error"], block["first_record"], block["total_rows"]) == (None, len(records) + 1, len(sheet.records)), path
+            assert [(part["column_name"], part["data_type"]) for part in columns] == list(zip(sheet.header, sheet.types)), path
+            for at in filter(sheet.is_numeric, range(len(columns))):
+                assert columns[at]["previous"] == (records[-1][at] if records else None), path
+            records += map(list, zip(*(part["cells"] for part in columns)))
+        assert records == sheet.records, path
+
+
+def write_files(root, contents):
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+
+
 @contextmanager
 def settings(spark, values):
     earlier = {name: spark.conf.get(name, None) for name in values}

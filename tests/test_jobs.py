@@ -25,7 +25,7 @@ SPLITTING_JOBS = [
     "build_catalog", "review_catalog", "profile_raw_zone", "repair_raw_zone", "lineage_components",
     "merge_dictionary", "crawl_depths", "product_sale_outliers", "pharmacy_scorecards", "catalog_tables",
     "fuzzy_best_match", "cap_outliers", "repair_change_log", "quarantine_bad_rows", "patient_duplicate_clusters",
-    "name_variant_clusters",
+    "name_variant_clusters", "duplicate_check", "value_drift", "find_format_outliers",
 ]
 # "holed" is the optional copy of the given tables with nulls, repeated rows and repeated keys.
 CASES = ("odd", "given", "empty", *["holed"] * os.path.isdir(f"{os.environ['TEST_DATA_DIR']}/odd"))

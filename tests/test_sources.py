@@ -23,17 +23,11 @@ from rxassay.sources.registries import read_registry
 from rxassay.sources.tables import local_table
 from tests.brute_force.sheets import read_csv
 from tests.odd_tables import BLANKS, TEXTS, workbook
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of, settings, write_files
 
 REGISTRY = [["Source Name", "Source ID", "Source Type", "File Type"], ["North Rx", 4, "File", None]]
 
 
-def write_files(root, contents):
-    for path, content in contents.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content)
-
-
 def test_a_folder_becomes_a_table_of_files(spark, tmp_path):
     contents = {"top.csv": b"a", "Süd/old/100% b+c.csv": b"\xff", "_b.csv": b"b", ".hidden/empty.csv": b""}
     write_files(tmp_path / "raw zone", contents)
@@ -65,7 +59,7 @@ def test_the_dictionary_loads_whole_from_json_or_not_at_all(spark, tmp_path):
     (tmp_path / "lines.json").write_text("\n\n".join(map(json.dumps, records)))
     assert rows_of(read_dictionary(spark, f"{tmp_path}/lines.json")) == expected
     (tmp_path / "two.json").write_text(json.dumps(records) * 2)
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="not a valid JSON array"):
         read_dictionary(spark, f"{tmp_path}/two.json")
 
 
@@ -85,7 +79,7 @@ def test_the_registry_loads_from_a_workbook(spark, tmp_path):
 def test_a_large_csv_file_is_read_in_splits_and_typed(spark, tmp_path, encoding):
     lines = ["Item ID,Name,Age,Active,Code", *(f'{n},"é, ""{n}""",{n or "N/A"},TRUE,{n}d' for n in range(500))]
     (tmp_path / "large.csv").write_bytes("\n".join(lines).encode(encoding))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with settings(spark, {"spark.rxassay.splitBytes": "2000"}):
         table = scan_csv(spark, f"{tmp_path}/large.csv")
     assert table.dtypes[1:] == [
         ("Item ID", "bigint"), ("Name", "string"), ("Age", "double"), ("Active", "boolean"), ("Code", "string")
@@ -95,15 +89,15 @@ def test_a_large_csv_file_is_read_in_splits_and_typed(spark, tmp_path, encoding)
     ]
 
 
-@pytest.mark.parametrize("chunk_lines", [1, 7])
-def test_quoted_line_breaks_are_read_right_wherever_a_large_file_is_split(spark, tmp_path, chunk_lines):
+@pytest.mark.parametrize("split_bytes", ["7", "1500"])
+def test_quoted_line_breaks_are_read_right_wherever_a_large_file_is_split(spark, tmp_path, split_bytes):
     rng = random.Random(0)
     fields = ['"a\nb"', '"\n\n,\r\n"""', '5" disk', '"x"y"', "é", "", '"' + "many\n" * 30 + '"', '",\n"']
     records = [",".join(rng.choices(fields, k=rng.randint(1, 3))) + rng.choice(["\n", "\r\n"]) for _ in range(300)]
     content = "".join(['\n\r\n"o\nne",two,three\n', *records, "last"]).encode()
     (tmp_path / "large.csv").write_bytes(content)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        table = scan_csv(spark, f"{tmp_path}/large.csv", chunk_lines)
+    with settings(spark, {"spark.rxassay.splitBytes": split_bytes}):
+        table = scan_csv(spark, f"{tmp_path}/large.csv")
     assert sorted(rows_of(table)) == [(at, *record) for at, record in enumerate(read_csv(content).records, start=1)]
 
 
