@@ -10,7 +10,7 @@ from xxhash import xxh3_64_intdigest
 
 from rxassay.functions.markup import attributes, tokens
 
-BLOCKS_TYPE = "array<struct<text string, element bigint, box bigint, standing int, is_marked boolean>>"
+BLOCKS_TYPE = "array<struct<text string, element bigint, box bigint, skeleton bigint, standing int, is_marked boolean>>"
 # A block's standing: not in the story, in a guessed one, in a side box of a declared one, or in that story's own text.
 OUTSIDE, GUESSED, INSET, DECLARED = range(4)
 
@@ -23,6 +23,7 @@ _BOXES = frozenset(
 )
 # Elements whose text a reader does not see as part of the page.
 _SILENT = frozenset("noscript template svg canvas object video audio button select datalist".split())
+_INLINE_BOXES = frozenset("span a ins small b i em strong".split())
 # Elements that their next sibling ends, and the parents that shield them from a more deeply nested one.
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -34,11 +35,22 @@ _IMPLIED_ENDS = {
 }
 # Tags, and words of a class, id or role, by which a page itself marks a part as not being its article.
 _MARKING_TAGS = frozenset("nav aside footer form dialog menu".split())
-_MARKING_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination masthead banner footer contentinfo
-    sidebar complementary widget related share social cookie cookies consent notice newsletter subscribe popup modal
-    ad ads advert adverts advertisement sponsor sponsored promo comment comments""".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo".split())
+_FIRM_WORDS = _ADVERT_WORDS | frozenset(
+    """nav navbar breadcrumb breadcrumbs pagination masthead footer contentinfo sidebar widget newsletter subscribe
+    popup comment comments""".split()
 )
+# These also occur in the titles of an article's sections. There they count only beside other words of markup.
+_EVERYDAY_WORDS = frozenset(
+    "navigation menu banner complementary related share social cookie cookies consent notice modal".split()
+)
+_MARKUP_WORDS = _FIRM_WORDS | _EVERYDAY_WORDS | frozenset(
+    """area article articles bar block bottom box button buttons container content icons inline links list media page
+    panel post posts section site slot stories this tools top unit wrap wrapper""".split()
+)
+_LAYOUT_WORDS = frozenset("nav navbar navigation menu banner header footer sidebar widget".split())
+# A class such as has-sidebar tells what an element holds, and not what it is.
+_MODIFIERS = ("has", "with", "without", "no")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -51,7 +63,9 @@ class _Element:
     digest: int
     first: int
     end: int = 0
+    skeleton: int = 0
     is_marked: bool = False
+    may_wrap_story: bool = False
 
 
 @dataclass
@@ -64,19 +78,32 @@ class _Open:
     is_silent: bool
 
 
-def _is_marked(tag: str, named: dict[str, str], in_article: bool) -> bool:
-    if tag in _MARKING_TAGS:
-        return True
-    labels = " ".join(named.get(name, "") for name in ("class", "id", "role")).lower() if named else ""
-    words = [] if tag in _HEADINGS else [tag, *re.findall("[a-z0-9]+", labels)]
-    return not _MARKING_WORDS.isdisjoint(words) or ("header" in words and not in_article)
+def _labels(named: dict[str, str]) -> list[set[str]]:
+    """The words of each class, id and role."""
+    labels = " ".join(named.get(name, "") for name in ("class", "id", "role")).lower().split() if named else ()
+    worded = (re.findall("[a-z0-9]+", label) for label in labels)
+    return [{word for word in words if not word.isdigit()} for words in worded if words and words[0] not in _MODIFIERS]
+
+
+def _marking_words(tag: str, labels: list[set[str]], in_article: bool) -> set[str]:
+    found = set()
+    for words in () if tag in _HEADINGS else ({tag}, *labels):
+        found |= words & _FIRM_WORDS
+        if words <= _MARKUP_WORDS or not (in_article or tag == "section"):
+            found |= words & _EVERYDAY_WORDS
+        if not in_article:
+            found |= words & {"header"}
+    return found
 
 
 class _Page:
-    """Hashes subtrees bottom-up while it reads. A digest covers the tags above a subtree and all that is in it."""
+    """Hashes subtrees bottom-up while it reads. A digest covers the tags above a subtree and all that is in it.
+
+    A skeleton covers only the tags and classes down to it, so it recurs even where the text changes on every page.
+    """
 
     def __init__(self, html: str):
-        root = _Element("", path=0, digest=0, first=0)
+        self.root = root = _Element("", path=0, digest=0, first=0)
         self.blocks: list[tuple[str, _Element, _Element]] = []
         self.elements: list[_Element] = []
         self._open, self._depths, self._run = [_Open("", root, root, False)], defaultdict(list), []
@@ -114,15 +141,18 @@ class _Page:
             if self._depth(*siblings) > self._depth(*parents):
                 self._close_from(self._depth(*siblings))
         parent = self._open[-1]
-        element = parent.element
+        element, labels = parent.element, _labels(named)
         if is_block:
             self._end_block()
             path = xxh3_64_intdigest(tag.encode(), seed=element.path)
-            is_marked = _is_marked(tag, named, in_article=bool(self._depths["article"] or self._depths["main"]))
-            element = _Element(tag, path, path, len(self.blocks), is_marked=is_marked)
+            skeleton = xxh3_64_intdigest(f"{tag} {named.get('class', '')}".encode(), seed=element.skeleton)
+            words = _marking_words(tag, labels, in_article=bool(self._depths["article"] or self._depths["main"]))
+            may_wrap = tag in ("div", "section", "article", "main", "form") and words <= _LAYOUT_WORDS
+            element = _Element(tag, path, path, len(self.blocks), 0, skeleton, bool(words) or tag in _MARKING_TAGS, may_wrap)
             self.elements.append(element)
         is_hidden = tag not in ("html", "body") and ("hidden" in named or _HIDING_STYLE.search(named.get("style", "")))
-        is_silent = parent.is_silent or tag in _SILENT or bool(is_hidden)
+        is_advert = tag in _INLINE_BOXES and any(words & _ADVERT_WORDS and words <= _MARKUP_WORDS for words in labels)
+        is_silent = parent.is_silent or tag in _SILENT or bool(is_hidden) or is_advert
         self._depths[tag].append(len(self._open))
         self._open.append(_Open(tag, element, element if tag in _BOXES else parent.box, is_silent))
 
@@ -177,7 +207,8 @@ def _regions(page: _Page) -> tuple[list[int], list[bool]]:
     """For each block, its standing in the page's story, and whether the markup marks it as something else.
 
     The story is the ``article`` or else ``main`` elements, provided they hold a title or most of the unmarked text.
-    A mark on an element that wraps the whole story, such as ``class="with-sidebar"``, does not count.
+    A mark on an element that wraps the whole story, such as ``class="sidebar-left"``, does not count. Nor does
+    that of a form or of a part of the layout that holds nearly all paragraphs that could be the story.
     """
     sizes = [len(text) for text, _, _ in page.blocks]
     chars = [0, *accumulate(sizes)]
@@ -186,7 +217,16 @@ def _regions(page: _Page) -> tuple[list[int], list[bool]]:
     stories = [element for element in titled if element.tag in ("article", "main")]
     story = max(stories, key=lambda element: chars[element.end] - chars[element.first], default=None)
 
+    ruled_out = _covered([part for part in page.elements if part.is_marked and not part.may_wrap_story], len(sizes))
+    is_prose = (holder.tag in ("p", "pre") and not is_out for (_, holder, _), is_out in zip(page.blocks, ruled_out))
+    prose = [0, *accumulate(size * counts for size, counts in zip(sizes, is_prose))]
+
     def wraps_story(element: _Element) -> bool:
+        first, end = (story.first, story.end) if story else (0, len(sizes))
+        holds_prose = 5 * (prose[element.end] - prose[element.first]) > 4 * (prose[end] - prose[first])
+        holds_most = 2 * (chars[element.end] - chars[element.first]) > chars[end] - chars[first]
+        if element.may_wrap_story and first <= element.first < end and holds_prose and holds_most:
+            return True
         if story:
             return element.first <= story.first and story.end <= element.end
         is_titled = titles[element.end] > titles[element.first]
@@ -202,14 +242,25 @@ def _regions(page: _Page) -> tuple[list[int], list[bool]]:
     return _running_text(page), marked
 
 
-def page_blocks(html: str) -> list[tuple[str, int, int, int, bool]]:
+def _beside_story(page: _Page, standings: list[int]) -> list[bool]:
+    """For each block, whether it lies outside the story and outside the box that holds a guessed story."""
+    fullest = _fullest_box(page.blocks) if GUESSED in standings else None
+    around = _covered([element for element in page.elements if element.digest == fullest], len(standings))
+    return [standing == OUTSIDE and not is_inside and fullest != page.root.digest for standing, is_inside in zip(standings, around)]
+
+
+def page_blocks(html: str) -> list[tuple[str, int, int, int | None, int, bool]]:
     """The page's non-empty text blocks in order, as ``BLOCKS_TYPE``.
 
     ``element`` is the digest of the paragraph, heading or cell that holds a block, and ``box`` that of the innermost
-    container around it. A line break ends a block.
+    container around it. Only a block beside the story has a ``skeleton``, that of its box. A line break ends a block.
+    Of equally long candidates for the story, the first is taken.
     """
     page = _Page(html)
+    standings, marks = _regions(page)
     return [
-        (text, holder.digest, box.digest, standing, is_marked)
-        for (text, holder, box), standing, is_marked in zip(page.blocks, *_regions(page))
+        (text, holder.digest, box.digest, box.skeleton >> 1 if is_beside else None, standing, is_marked)
+        for (text, holder, box), standing, is_marked, is_beside in zip(
+            page.blocks, standings, marks, _beside_story(page, standings)
+        )
     ]

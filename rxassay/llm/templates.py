@@ -1,18 +1,22 @@
 """The main text of web pages, by removing each site's template.
 
-A template is the element subtrees that recur across the pages of one host (Gibson, Punera and Tomkins, WWW 2005).
+A template is the element subtrees that recur across the pages of one host (Gibson, Punera and Tomkins, WWW 2005). A menu
+or an advert whose words change from page to page recurs by its skeleton of tags and classes.
+
 Pages are parsed once, where they lie. Only digests are counted, and only extracted text is stored.
 """
 
 from pyspark.sql import DataFrame
 
-from rxassay.functions.sql import derive, literal, project, summarize
+from rxassay.functions.sql import derive, let, literal, project, summarize
 from rxassay.llm.page_blocks import BLOCKS_TYPE, DECLARED, GUESSED, INSET, OUTSIDE, page_blocks
 from rxassay.llm.rows import for_each_text
 from rxassay.llm.urls import url_host
 from rxassay.operators.skew import Lookup
 from rxassay.sources.scratch import stored_table
 
+_DIGESTS = "concat(blocks.element, blocks.box, array_distinct(array_compact(blocks.skeleton)))"
+
 
 def _site_templates(
     parsed: DataFrame, min_pages: int, share: float, story_share: float, guessed_share: float
@@ -26,10 +30,10 @@ def _site_templates(
         parsed.where("host != '' AND size(blocks) > 0"),
         "host",
         story=f"xxhash64(filter(blocks, block -> block.standing != {OUTSIDE} AND NOT block.is_marked).element)",
-        subtrees=f"arrays_zip(concat(blocks.element, blocks.box), concat(blocks.standing, {of_boxes}))",
+        subtrees=f"arrays_zip({_DIGESTS}, concat(blocks.standing, {of_boxes}))",
     )
     sightings = project(pages, "host", "story", "inline(subtrees) AS (digest, standing)")
-    per_page = summarize(sightings, ["host", "story", "digest"], standing="max(standing)")
+    per_page = summarize(sightings, ["host", "story", "digest"], standing=f"coalesce(max(standing), {OUTSIDE})")
     counted = summarize(
         per_page,
         ["host", "digest"],
@@ -59,19 +63,20 @@ def extract_main_text(
     page that declares no story. A subtree is judged by where it stands on most of its pages. Copies of a story count
     as one page, so a much-copied article is not taken for a template.
 
-    Adverts and comments that differ on every page cannot recur, and neither can anything on a host with few pages.
-    With ``use_markup``, what a page itself marks as menu, advert, comment or the like goes as well.
+    Beside the story, a box also goes if its skeleton recurs. Nothing can recur on a host with few pages, so with
+    ``use_markup``, whatever is left of what a page itself marks as menu, advert, comment or the like goes as well.
 
     The result has ``page_id``, ``url``, ``text`` (one line per block), ``n_chars``, and how many blocks went as
     ``template_blocks`` or else as ``marked_blocks``. Other input columns are ignored. Null or empty html gives an empty
     text, a page without a host has no template, repeated rows are repeated, and pages of any length are read whole.
+    No pages in means no rows out.
     """
     located = project(pages, "page_id", "url", "html", host=url_host("url"))
     parsed = stored_table(for_each_text(located, "html", page_blocks, f"blocks {BLOCKS_TYPE}").drop("html"))
     templates = Lookup(_site_templates(parsed, min_pages, share, story_share, guessed_share), "host")
-    found = "array_intersect(concat(blocks.element, blocks.box), coalesce(template, array()))"
-    own = "filter(blocks, block -> NOT array_contains(found, block.box) AND NOT array_contains(found, block.element))"
-    cleaned = derive(derive(templates.join(parsed, "left"), found=found), own=own)
+    found = f"array_intersect({_DIGESTS}, coalesce(template, array()))"
+    own = "filter(blocks, block -> arrays_overlap(found, array(block.element, block.box, block.skeleton)) IS NOT TRUE)"
+    cleaned = derive(templates.join(parsed, "left"), own=let("found", found, own))
     kept = derive(cleaned, kept="filter(own, block -> NOT block.is_marked)" if use_markup else "own")
     return project(
         derive(kept, text=r"array_join(kept.text, '\n')"),

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pytest
 
@@ -25,7 +26,7 @@ def story_text(story):
 
 
 def kept(page):
-    return [text for text, _, _, _, is_marked in page_blocks(page) if not is_marked]
+    return [text for text, *_, is_marked in page_blocks(page) if not is_marked]
 
 
 @pytest.fixture(scope="module")
@@ -114,6 +115,13 @@ def test_no_pages_give_no_rows(spark):
         ("<div class='with-sidebar'><main><h1>T</h1><div id=comments><article>c</article></div></main></div>", ["T"]),
         ("<form><h1>T</h1><p>all in a form</p><div class='ad-slot'>buy</div></form>", ["T", "all in a form"]),
         ("<p>seen<span hidden>not</span><button>no</button><div style='display: none'><p>not</div>", ["seen"]),
+        ("<div class='has-sidebar'><h2>T</h2><p>story</div><p>c</p>", ["T", "story", "c"]),
+        ("<h1>T</h1><div class='sidebar-left'><p>the whole story<div class=sidebar>s</div></div>", ["T", "the whole story"]),
+        ("<form><article><h2>T</h2><p>the whole story</article></form><nav>n</nav>", ["T", "the whole story"]),
+        ("<h2>T</h2><p>s</p><div id=comments><h3>Comments</h3><p>far longer than the story</div>", ["T", "s"]),
+        ("<article><h1>T</h1><div id=related-work>a</div><div class='related-posts'>b</div></article>", ["T", "a"]),
+        ("<h1>T</h1><section id=social-history>a</section><div class=social-wall>b</div>", ["T", "a"]),
+        ("<p>a <span class=ad>BUY NOW</span> b<pre><span class=comment># c</span></pre>", ["a b", "# c"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><dl><dt>d<dd>e</dl>", ["a", "b", "c", "d", "e"]),
     ],
 )
@@ -121,6 +129,21 @@ def test_markup_is_read_as_a_browser_would(page, expected):
     assert kept(page) == expected
 
 
+@pytest.mark.parametrize("min_pages", [4, 10**9])
+def test_recurrence_alone_removes_what_a_plain_count_of_boxes_would(spark, min_pages):
+    """Each page has a list in its story, and boxes beside it whose text never repeats."""
+    boxes = {at: [name for name in range(1, 9) if at // 2 % name == 0] for at in range(40)}
+    counts = Counter((at % 2, name) for at, names in boxes.items() for name in names)
+    rows, expected = [], {}
+    for at, names in boxes.items():
+        beside = "".join(f"<div class=k{name}>box {at} {name}</div>" for name in names)
+        rows.append((at, f"http://site{at % 2}.example/", f"<div><p>{sentence(at)}<ul><li>item {at}</ul></div>{beside}"))
+        rare = (f"box {at} {name}" for name in names if counts[at % 2, name] < min_pages)
+        expected[at] = "\n".join([sentence(at), f"item {at}", *rare])
+    result = extract_main_text(documents(spark, rows, PAGE_DDL), min_pages, use_markup=False)
+    assert dict(result.select("page_id", "text").collect()) == expected
+
+
 def test_the_job_returns_exactly_the_article_of_each_page(spark, data_root):
     def article(page):
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")
