@@ -6,10 +6,12 @@ bit-parallel edit distance of Myers (JACM 1999). No copy within the budget is mi
 An item too short to allow edits is one piece, and must stand in the text as whole words.
 """
 
+import logging
 import math
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import ahocorasick
@@ -19,12 +21,30 @@ from rxassay.functions.sql import derive, project, summarize
 from rxassay.llm.rows import content_address, for_each_text, packed, unpacked
 from rxassay.operators.cells import union_all
 from rxassay.operators.skew import Lookup
+from rxassay.sources.scratch import checkpoint
+
+logger = logging.getLogger(__name__)
+
+ERROR_RATE = 0.1
+BLOCK_CHARS = 1 << 21
 
 # An item's id, its normalised text, its budget of edits, and the text cut into twice as many pieces as are sought.
-# A short item has no such pieces.
+# An item without a budget has no such pieces.
 Item = tuple[object, str, int, list[str]]
 
 
+@dataclass(frozen=True)
+class Commonplace:
+    """An item that is this short, and in this many and this large a share of the documents, is everyday language.
+
+    Finding it shows no leak. A longer item is a leak however often it was copied.
+    """
+
+    max_chars: int = 40
+    min_documents: int = 10
+    min_share: float = 0.01
+
+
 def _normalised(text: str) -> str:
     return " ".join(text.casefold().split())
 
@@ -65,12 +85,12 @@ def fewest_edits(pattern: str, text: str) -> int:
     return best
 
 
-def _index(rows: Iterable[Sequence], error_rate: float, min_chars: int) -> tuple[list[Item], ahocorasick.Automaton]:
+def _index(rows: Iterable[Sequence], error_rate: float) -> tuple[list[Item], ahocorasick.Automaton]:
     """The items, and an automaton that tells for each piece which items have it and where it ends in them."""
     items, holders, automaton = [], defaultdict(list), ahocorasick.Automaton()
     for item_id, text in ((item_id, _normalised(text)) for item_id, text in rows):
-        if len(text) >= max(min_chars, 1):
-            budget, end = int(error_rate * len(text)), -1
+        if budget := int(error_rate * len(text)):
+            end = -1
             for piece in _cut(text, budget + 1):
                 end += len(piece)
                 holders[piece].append((len(items), end))
@@ -110,20 +130,17 @@ def _matches(items: Sequence[Item], automaton: ahocorasick.Automaton, document:
     return [(items[number][0], edits) for number, edits in closest.items()]
 
 
-def _matched(
-    documents: DataFrame, benchmark: DataFrame, error_rate: float, min_chars: int, block_chars: int
-) -> DataFrame:
+def _matched(documents: DataFrame, items: DataFrame, error_rate: float, block_chars: int) -> DataFrame:
     """The first block is sought in passing. Each further one takes a scan of its own, whose hits are joined back."""
     if not 0 <= error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
     rows = packed(documents, digest=content_address("text"))
-    items = project(benchmark, "item_id", "text").where("text != ''").distinct()
     blocks = math.ceil((project(items, "sum(length(text))").first()[0] or 1) / block_chars)
     matches = f"matches array<struct<item_id {items.schema['item_id'].dataType.simpleString()}, edits int>>"
 
     def scan(block: int) -> DataFrame:
         sought = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").collect()
-        index = benchmark.sparkSession.sparkContext.broadcast(_index(sought, error_rate, min_chars))
+        index = items.sparkSession.sparkContext.broadcast(_index(sought, error_rate))
         return for_each_text(rows, "row.text", lambda document: _matches(*index.value, document), matches)
 
     if blocks == 1:
@@ -133,26 +150,62 @@ def _matched(
     return derive(further.join(scan(0), "left"), matches="concat(matches, coalesce(further, array()))")
 
 
+def commonplace_items(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    commonplace: Commonplace = Commonplace(),
+    block_chars: int = BLOCK_CHARS,
+) -> DataFrame:
+    """The ``text`` of each item that is ``Commonplace`` in a corpus, with the number of ``documents`` that hold it."""
+    short = project(benchmark.where(f"length(text) BETWEEN 1 AND {commonplace.max_chars}"), "text", item_id="text")
+    hits = project(_matched(documents, short.distinct(), error_rate, block_chars), text="explode(matches.item_id)")
+    least = max(commonplace.min_documents, commonplace.min_share * documents.count())
+    return checkpoint(summarize(hits, ["text"], documents="count(*)").where(f"documents >= {least}"))
+
+
+def _telling_items(
+    documents: DataFrame, benchmark: DataFrame, error_rate: float, commonplace: Commonplace, block_chars: int
+) -> DataFrame:
+    items = project(benchmark, "item_id", "text").where("text != ''")
+    if items.where(f"length(text) <= {commonplace.max_chars}").isEmpty():
+        return items.distinct()
+    common = commonplace_items(documents, benchmark, error_rate, commonplace, block_chars)
+    if count := common.count():
+        examples = dict(common.orderBy("documents", ascending=False).take(5))
+        logger.warning("%d benchmark items are too common to show a leak and are ignored, such as %s", count, examples)
+    return items.join(common, "text", "anti").select(items.columns).distinct()
+
+
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 20, block_chars: int = 1 << 21
+    documents: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    commonplace: Commonplace = Commonplace(),
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Add ``contaminated`` and the sorted ``matches`` (``item_id``, ``edits``) of each whole ``text``.
 
-    An item matches if some part of the text is within ``error_rate`` edits per character of it, ignoring case and the
-    kind and amount of white space. Items under ``min_chars`` characters would match by chance that way, so they match
-    only unedited and as whole words. Null and blank items are ignored. The benchmark is measured and sought in blocks
-    of about ``block_chars``, so a task holds one bounded index; with a single block, nothing is shuffled.
+    An item of any length matches if some part of the text is within ``error_rate`` edits per character of it, ignoring
+    case and the kind and amount of white space. Null and blank items are ignored, and so are the ``commonplace_items``,
+    with a warning. The benchmark is measured and sought in blocks of about ``block_chars``, so a task holds one bounded
+    index; with a single block, nothing is shuffled.
 
     Null and empty texts match nothing, and nothing matches an empty benchmark. A repeated item counts once, repeated
     documents get the same result, and columns named like the results are replaced.
     """
-    matched = _matched(documents, benchmark, error_rate, min_chars, block_chars)
+    items = _telling_items(documents, benchmark, error_rate, commonplace, block_chars)
+    matched = _matched(documents, items, error_rate, block_chars)
     return unpacked(matched, contaminated="size(matches) > 0", matches="sort_array(array_distinct(matches))")
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 20, block_chars: int = 1 << 21
+    documents: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    commonplace: Commonplace = Commonplace(),
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds nothing."""
-    matched = _matched(documents, benchmark, error_rate, min_chars, block_chars)
-    return unpacked(matched.where("size(matches) = 0"))
+    items = _telling_items(documents, benchmark, error_rate, commonplace, block_chars)
+    return unpacked(_matched(documents, items, error_rate, block_chars).where("size(matches) = 0"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, strategies
 
-from rxassay.llm.decontamination import drop_contaminated, fewest_edits, find_contamination
+from rxassay.llm.decontamination import commonplace_items, drop_contaminated, fewest_edits, find_contamination
 from tests.llm.corpus import assert_extras_survive, documents, sentence, with_clashes
 
 ITEM_DDL = "item_id bigint, text string"
@@ -65,21 +65,29 @@ def test_exactly_the_copies_within_the_budget_are_found(spark, block_chars):
     assert_extras_survive(result)
 
 
-def test_short_items_match_unedited_and_as_whole_words(spark):
+def test_short_items_have_the_same_budget_and_without_one_match_as_whole_words(spark):
     benchmark = documents(spark, [(1, "Who wrote Emma"), (2, "7 * 8 = ?"), (3, "水的沸点")], ITEM_DDL)
     wanted = {
         "Who wrote Emma": [(1, 0)],
         "Tell me: WHO\n wrote Emma?": [(1, 0)],
         "who wrote Emmanuel, and who wrote Emma": [(1, 0)],
-        "who wrote Emmanuel": [],
-        "who wrote Emmy": [],
+        "who wrote Emmy": [(1, 1)],
+        "who wrote Amy": [],
         "so 7 * 8 = ?56": [(2, 0)],
         "so 17 * 8 = ?": [],
         "请问水的沸点是多少": [(3, 0)],
     }
     corpus = documents(spark, list(enumerate(wanted)))
     assert {row.text: row.matches for row in find_contamination(corpus, benchmark).collect()} == wanted
-    assert drop_contaminated(corpus, benchmark).count() == 3
+    assert drop_contaminated(corpus, benchmark).count() == 2
+
+
+def test_an_everyday_word_is_reported_and_drops_nothing_but_a_much_copied_item_does(spark, caplog):
+    benchmark = documents(spark, [(8, "the"), ITEMS[3]], ITEM_DDL)
+    corpus = documents(spark, [(at, f"{sentence(at)} the {ITEMS[3][1] * (at < 30)}") for at in range(50)])
+    assert commonplace_items(corpus, benchmark).collect() == [("the", 50)]
+    assert sorted(row.doc_id for row in drop_contaminated(corpus, benchmark).collect()) == list(range(30, 50))
+    assert "{'the': 50}" in caplog.text
 
 
 def test_empty_tables_have_defined_results(spark):
