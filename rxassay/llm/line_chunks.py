@@ -109,10 +109,12 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     The copy in the lowest ``doc_id`` stays (null is lowest), and within that document the first. A whole copy of a
     document loses all its chunks. A run of two or more lines and over ``run_words`` words goes whole if each pair of
     neighbouring lines in it stands earlier, in one place or in several. A shorter passage loses the chunks that lie
-    wholly within it. Single lines are never removed. ``removed_chunks`` counts the chunks that went, whole or in part.
+    wholly within it. Single lines are never removed, nor on their own are chunks of under ``min_chars`` characters,
+    such as blank lines or closing brackets. ``removed_chunks`` counts the chunks that went, whole or in part.
 
     Every row is returned, with all its columns; one named ``removed_chunks`` is replaced. Null and empty texts stay as
     they are. Rows equal in id and text are one document and get the same result. Texts of any length are cut whole.
+    No rows in means no rows out.
     """
     rows = packed(documents, document=_DOCUMENT)
     with WorkTables(documents.sparkSession) as work:

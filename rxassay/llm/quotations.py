@@ -11,8 +11,10 @@ from rxassay.sources.scratch import WorkTables, measured_table, stored_table
 
 # How mail programs end the line that introduces a quote, in English, German, French and Spanish, without its spaces.
 _INTRODUCTION = r"(?:wrote|writes|schrieb.{0,80}|aécrit|escribió):\z"
-# A line on its own identifies a message only if it has this many characters, not counting white space.
-_SHORTEST_LINE = 20
+# A line with fewer characters than this, not counting white space, is the weakest sign of whom a message answers.
+_TELLING_LINE = 20
+# As in Markdown, a backslash keeps a line of the writer's own from being read as a quote.
+_ESCAPED_MARK = rf"(?md)^([{SPACE}&&[^\n]]*+)\\(?=\\*+>)"
 # What tells messages apart and orders them in time.
 _IDENTITY = ["sent_at", "message_id", "version"]
 
@@ -37,7 +39,8 @@ def _passages(lines: str) -> str:
     """The ``digest``, ``level``, ``size`` and ``paragraph`` number of a message's paragraphs and of their lines.
 
     A paragraph is recognised however it was wrapped again. One that was trimmed is recognised by a line: a message
-    offers all lines of its own, and a quote asks for its longest. Each other line of a quote ``is_spare``.
+    offers all lines of its own, and a quote asks for its longest. Its other lines are a later ``resort``, and its short
+    ones the last.
     """
     starts_paragraph = f"line.plain = '' OR NOT get({lines}, at - 1).level <=> line.level"
     # Plain lines hold no white space, so a line break can start a paragraph and spaces can part its level and lines.
@@ -45,7 +48,7 @@ def _passages(lines: str) -> str:
     marked = f"transform({lines}, (line, at) -> concat({opening}, ' ', line.plain))"
     paragraphs = rf"transform(split(array_join({marked}, ''), '\n'), listed -> array_remove(split(listed, ' '), ''))"
     longest = "array_max(transform(own, line -> struct(length(line), line))).line"
-    single = f"filter(array_prepend(own, {longest}), line -> length(line) >= {_SHORTEST_LINE})"
+    single = f"array_prepend(own, {longest})"
     # The union keeps the order: the whole paragraph, its longest line, the other lines.
     texts = let("own", "slice(parts, 2, size(parts))", f"array_union(array(array_join(own, '')), {single})")
     passage = record(
@@ -53,7 +56,7 @@ def _passages(lines: str) -> str:
         level="int(parts[0])",
         size="length(passage)",
         paragraph="paragraph",
-        is_spare="choice > 1",
+        resort=f"CASE WHEN choice = 0 THEN 0 WHEN length(passage) < {_TELLING_LINE} THEN 2 ELSE int(choice > 1) END",
     )
     filled = f"filter({paragraphs}, parts -> size(parts) > 1)"
     return f"flatten(transform({filled}, (parts, paragraph) -> transform({texts}, (passage, choice) -> {passage})))"
@@ -63,7 +66,8 @@ def _parsed(messages: DataFrame) -> DataFrame:
     """Each row's ``content`` and ``passages``. Store the result, since the ``row_id`` is arbitrary."""
     split = project(messages, "sent_at", "message_id", "role", version="xxhash64(role, text)", lines=_lines("text"))
     spoken = derive(split, lines=_without_introductions("lines"))
-    content = strip(r"array_join(filter(lines, line -> line.level = 0).written, '\n')")
+    own = strip(r"array_join(filter(lines, line -> line.level = 0).written, '\n')")
+    content = let("own", own, rf"if(contains(own, '\\>'), regexp_replace(own, {literal(_ESCAPED_MARK)}, '$1'), own)")
     parsed = project(spoken, *_IDENTITY, "role", content=content, passages=_passages("lines"))
     return derive(parsed, row_id="monotonically_increasing_id()")
 
@@ -93,17 +97,17 @@ def _quote_sources(timeline: DataFrame, slices: int, work: WorkTables) -> DataFr
     nearby = f"{latest} OVER (PARTITION BY slice, digest ORDER BY node, is_own ROWS UNBOUNDED PRECEDING)"
     quotes = derive(sliced, nearby=nearby).where("NOT is_own").join(F.broadcast(handovers), "slice")
     found = derive(quotes, source="coalesce(nearby, inherited)").where("source.digest = digest")
-    kept = ["node", "level", "size", "paragraph", "is_spare"]
+    kept = ["node", "level", "size", "paragraph", "resort"]
     return project(found, *kept, parent="source.node", reply_to="source.message_id")
 
 
 def _replies(quotes: DataFrame) -> DataFrame:
     """A message answers the one that it quotes at the lowest level; of several, the most quoted and then the latest.
 
-    Spare lines count only where neither their whole paragraph nor its longest line was found.
+    Of a quoted paragraph, only the first resort that finds anything counts.
     """
-    ranked = derive(quotes.repartition("node"), only_spares="min(is_spare) OVER (PARTITION BY node, paragraph)")
-    counted = ranked.where("only_spares OR NOT is_spare")
+    ranked = derive(quotes.repartition("node"), first_resort="min(resort) OVER (PARTITION BY node, paragraph)")
+    counted = ranked.where("resort = first_resort")
     evidence = summarize(counted, ["node", "parent", "reply_to", "level"], size="sum(size)")
     best = summarize(evidence, ["node"], best="max(struct(-level AS nearness, size, parent, reply_to))")
     return project(best, "node", "best.parent", "best.reply_to", quote_level="-best.nearness")
@@ -158,6 +162,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     ``sent_at`` may be of any ordered type; null is earliest, and ties are broken by id. A null text is an empty one.
     Repeated rows are one message, other columns are ignored, and texts and chains of any length are followed whole.
+    No messages in means no rows out.
     """
     parsed, measured = measured_table(_parsed(messages), rows="coalesce(sum(greatest(size(passages), 1)), 0)")
     slices = max(messages.sparkSession.sparkContext.defaultParallelism, tasks_for(parsed, measured["rows"]))

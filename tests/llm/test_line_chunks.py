@@ -1,8 +1,11 @@
 """Removal of repeated content-defined chunks of lines."""
 
+from functools import reduce
 from itertools import groupby, pairwise
+from operator import xor
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from rxassay.llm import line_chunks
 from rxassay.llm.line_chunks import Chunking, remove_repeated_chunks
@@ -30,6 +33,20 @@ def chunked(spark, rows, chunking=Chunking()):
     return documents(spark, rows).selectExpr("doc_id", "text", chunking.chunks(r"split(text, '\n')")).collect()
 
 
+def plain_chunks(text, window=2, min_lines=2):
+    """Cut at every gap whose rolling hash, as a signed number, is lower than those of the gaps near it."""
+    own = text.split("\n")
+    hashes = {at: xxh64_intdigest(line.encode(), seed=42) for at, line in enumerate(own)}
+
+    def rolled(gap):
+        around = ((hashes.get(gap + turns - window // 2, 0), turns) for turns in range(window))
+        return (reduce(xor, (value << turns | value >> (64 - turns) for value, turns in around)) + 2**63) % 2**64
+
+    gaps = range(min_lines, len(own) - min_lines + 1)
+    cuts = [gap for gap in gaps if all(rolled(gap) < rolled(gap + step) for step in range(1 - min_lines, min_lines) if step)]
+    return ["\n".join(own[start:stop]) for start, stop in pairwise([0, *cuts, len(own)])]
+
+
 def long_repeated_runs(own, seen):
     """The indexes of the lines in runs of over 50 words whose pairs were all seen. Adds the pairs to those seen."""
     repeats = []
@@ -43,12 +60,12 @@ def long_repeated_runs(own, seen):
 
 
 @pytest.fixture(scope="module")
-def expected(spark):
+def expected():
     seen, results = set(), {}
-    for doc_id, text, chunks in sorted(chunked(spark, set(ROWS)), key=lambda row: row.doc_id or -1):
+    for doc_id, text in sorted(set(ROWS), key=lambda row: row[0] or -1):
         own, numbers = (text or "").split("\n"), []
         gone = set(long_repeated_runs(own, seen))
-        for number, chunk in enumerate(chunks or ()):
+        for number, chunk in enumerate(plain_chunks(text or "")):
             start = len(numbers)
             numbers += [number] * (chunk.count("\n") + 1)
             if chunk in seen and "\n" in chunk and len(chunk) >= 20:
@@ -62,7 +79,7 @@ def expected(spark):
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, min_lines=4)])
 def test_chunks_tile_the_text_and_are_long_enough(spark, chunking):
     for _, text, chunks in chunked(spark, [row for row in ROWS if row[1]], chunking):
-        assert "\n".join(chunks) == text
+        assert "\n".join(chunks) == text and chunks == plain_chunks(text, chunking.window, chunking.min_lines)
         assert len(chunks) == 1 or all(chunk.count("\n") + 1 >= chunking.min_lines for chunk in chunks)
 
 
@@ -77,6 +94,11 @@ def test_later_copies_go_however_far_they_are_shifted(spark, expected):
         assert all(line in texts[at] for line in lines(f"before {at}", at))
 
 
+def test_the_chunks_alone_find_a_shifted_passage_but_for_its_ends(spark):
+    result = remove_repeated_chunks(documents(spark, ROWS[:39]), Chunking(run_words=10**9)).where("doc_id > 1").collect()
+    assert not any(line in row.text for row in result for line in PASSAGE[8:-8])
+
+
 def test_passages_of_two_to_eight_lines_and_over_fifty_words_go_whole(spark):
     rows, wanted = [], {}
     for count in range(2, 9):
