@@ -92,7 +92,7 @@ class InvertedLists:
         self._unit, self._turned = threshold.numerator + threshold.denominator, len(turned)
         needs = threshold.numerator * sizes + self._unit * lacks.sum(axis=1)
         self.order = np.argsort(needs, kind="stable")
-        self._needs = needs[self.order].tolist()
+        self._needs = memoryview(needs[self.order])
 
         is_shared, (lackers, lacked) = ~on_turned & (lengths[lists] > 1), np.nonzero(lacks)
         members = np.argsort(self.order)[np.concatenate([owners[is_shared], lackers])]
@@ -100,7 +100,6 @@ class InvertedLists:
         self._keys = np.sort(np.concatenate([lists[is_shared], turned[lacked]]) * self._count + members)
         postings = self._keys % self._count
         self._postings = memoryview(postings)
-        self._starts = np.searchsorted(self._keys, np.arange(len(lengths)) * self._count)
         ends = np.cumsum(np.bincount(postings, minlength=self._count))
         self._own_postings = np.split(np.argsort(postings, kind="stable"), ends[:-1])
 
@@ -116,12 +115,16 @@ class InvertedLists:
             yield certain
             certain = next_of_interest(certain + 1)
         if (first := next_of_interest(first)) < member:
-            yield from self._divide_skip(member, first, next_of_interest)
+            yield from self._search(member, first, next_of_interest)
 
-    def _divide_skip(self, member: int, first: int, next_of_interest: Callable[[int], int]) -> Iterator[int]:
+    def _spans(self, member: int, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each list of a member: the key of member 0 in it, and its postings from ``first`` up to this member."""
         stops = self._own_postings[member]
         bases = self._keys[stops] - member
-        starts = np.searchsorted(self._keys, bases + first) if first else self._starts[bases // self._count]
+        return bases, np.searchsorted(self._keys, bases + first), stops
+
+    def _search(self, member: int, first: int, next_of_interest: Callable[[int], int]) -> Iterator[int]:
+        bases, starts, stops = self._spans(member, first)
         lengths, least = stops - starts, self.required(member, first)
         longest_first = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
         if len(longest_first) < least:
@@ -140,12 +143,29 @@ class InvertedLists:
                 yield other
 
 
-def spanning_links(sets: Sequence[np.ndarray], labels: Sequence[int], threshold: Fraction) -> Iterator[tuple[int, int]]:
+class CountedLists(InvertedLists):
+    """The same partners from counting all of a member's lists at once, which is quicker where little can be skipped."""
+
+    def _search(self, member: int, first: int, next_of_interest: Callable[[int], int]) -> Iterator[int]:
+        _, starts, stops = self._spans(member, first)
+        lengths = stops - starts
+        if np.count_nonzero(lengths) < self.required(member, first):
+            return
+        met = np.asarray(self._postings)[np.repeat(stops - np.cumsum(lengths), lengths) + np.arange(lengths.sum())]
+        shared = np.bincount(met, minlength=member) + self._turned
+        found = np.flatnonzero(self._unit * shared >= np.asarray(self._needs[:member]) + self._needs[member])
+        while (at := np.searchsorted(found, first)) < len(found):
+            other = int(found[at])
+            if next_of_interest(other) == other:
+                yield other
+            first = next_of_interest(other + 1)
+
+
+def spanning_links(index: InvertedLists, labels: Sequence[int]) -> Iterator[tuple[int, int]]:
     """Pairs of indexes of similar sets, just enough to connect what all similar pairs would.
 
     Sets with equal ``labels`` are known to be connected, and no search looks at a member of the asker's own class.
     """
-    index = InvertedLists(sets, threshold)
     order = index.order.tolist()
     classes = _Classes([labels[at] for at in order])
     for member in range(1, len(order)):

@@ -1,44 +1,31 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, reported as components.
 
 Every link comes from the T-occurrence search of ``divide_skip``. Spark's part is to bring all sets that could be
-similar into the same task, without losing a pair and without giving a task more than it can hold:
-
-1. Equal sets become one node.
-2. Shingles are dealt into more parts than two similar sets can differ in, so such sets agree on a whole part (Arasu et
-   al., VLDB 2006). Nodes that agree on a part share a block. Most documents are in none.
-3. A block too large for a task is dealt out again, by its members' rarest shingles.
-4. What is still too large is a crowd of near copies. It is searched in overlapping cells, which connects most of it,
-   and only the members left outside its largest class are then sought in every cell.
+similar into the same task, without losing a pair. Equal sets become one node. Shingles are dealt into more parts than
+two similar sets can differ in, so such sets agree on a whole part (Arasu et al., VLDB 2006). Nodes that agree on a part
+are handed to ``set_search``; most documents agree with none.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, partial
-from itertools import batched, groupby
-from operator import itemgetter
+from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from rxassay.functions.sql import derive, project, summarize
-from rxassay.llm.divide_skip import spanning_links
 from rxassay.llm.rows import for_each_text
-from rxassay.operators.graphs import component_roots
+from rxassay.llm.set_search import CELL_SHINGLES, SetSearch, with_class
 from rxassay.operators.skew import Lookup
 from rxassay.sources.scratch import WorkTables, stored_table
 
-CELL_SHINGLES = 1 << 19
-
 # Odd multipliers that spread the bits of a 64-bit hash.
 _CHAIN, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 # Each size class reaches this much further than the one before, and a set is dealt into this many more parts than it
 # must offer, so that it can leave out its smallest ones.
 _GROWTH = Fraction(5, 4)
-_CELL = ("block", "cell", "visit")
 
 
 def _scrambled(hashes: np.ndarray) -> np.ndarray:
@@ -107,104 +94,12 @@ class Shingling:
         return xxh3_128_digest(shingles.tobytes()), shingles.view(np.int64)
 
 
-def _search_cells(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spanning links of each cell, from rows sorted by cell. One cell is held at a time."""
-
-    def members() -> Iterator[tuple]:
-        for batch in batches:
-            cells = zip(*(batch[name].to_pylist() for name in _CELL))
-            sets = (shingles.values.to_numpy() for shingles in batch["shingles"])
-            yield from zip(cells, batch["node"].to_pylist(), batch["class_no"].to_pylist(), sets)
-
-    def links() -> Iterator[dict]:
-        for _, cell in groupby(members(), itemgetter(0)):
-            _, nodes, labels, sets = zip(*cell)
-            for one, other in spanning_links(sets, labels, threshold):
-                yield {"node": nodes[one], "parent": nodes[other]}
-
-    return map(pa.RecordBatch.from_pylist, batched(links(), 10_000))
-
-
-def _with_class(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return derive(nodes.join(roots.hint("merge"), "node", "left"), class_no="coalesce(parent, node)").drop("parent")
-
-
-@dataclass(frozen=True)
-class _Join:
-    work: WorkTables
-    shingling: Shingling
-    cell_shingles: int
-
-    def blocks(self, holders: DataFrame) -> DataFrame:
-        """From rows of ``node``, ``size`` and ``key``, each node's ``block`` or blocks. Holders of a key share one.
-
-        A key goes to the lowest node within two steps of it. So the many keys of a group of near copies make one
-        block, while a long chain of accidental agreements does not.
-        """
-        keys = summarize(holders, ["key"], lowest="min(node)", is_shared="min(node) < max(node)")
-        sharing = self.work.stored(Lookup(project(keys.where("is_shared"), "key", "lowest"), "key").join(holders))
-        circles = self.work.stored(project(sharing, "node", "size", "lowest").distinct())
-        reach = circles.join(summarize(circles, ["node"], reach="min(lowest)").hint("merge"), "node")
-        merged = Lookup(summarize(reach, ["lowest"], block="min(reach)"), "lowest").join(circles)
-        return project(merged, "node", "size", "block")
-
-    def with_cell_counts(self, members: DataFrame) -> tuple[DataFrame, bool]:
-        """Add the number of ``cells`` that each member's block fills, and tell whether any fills several."""
-        members = members.distinct()
-        sizes = summarize(members, ["block"], cells=f"int(ceil(sum(size) / {self.cell_shingles}))")
-        stored, measured = self.work.measured(Lookup(sizes, "block").join(members), large="count_if(cells > 1)")
-        return stored, measured["large"] > 0
-
-    def sets(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
-        """The ``shingles`` of the wanted nodes. Computing them again is cheaper than storing those of all documents."""
-        named = Lookup(project(wanted, "name").distinct(), "name").join(texts, "semi")
-        read = for_each_text(named, "text", self.shingling.whole_set, "read struct<digest binary, shingles array<bigint>>")
-        distinct = project(read, "read.*").dropDuplicates(["digest"])
-        return self.work.stored(project(distinct.join(wanted.hint("merge"), "digest"), "node", "shingles"))
-
-    def rare_shingles(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """A ``key`` for each shingle that could be the rarest, within the block, that a member shares with a partner."""
-        held = project(members.join(sets.hint("merge"), "node"), "node", "size", "block", shingle="explode(shingles)")
-        counts = summarize(held, ["block", "shingle"], holders="count(*)").where("holders > 1")
-        rank = "row_number() OVER (PARTITION BY node, block ORDER BY holders DESC, shingle)"
-        ranked, ratio = derive(Lookup(counts, "block", "shingle").join(held), rank=rank), self.shingling.ratio
-        rare = ranked.where(f"{ratio.denominator}L * rank >= {ratio.numerator}L * size")
-        return self.work.stored(project(rare, "node", "size", key="xxhash64(block, shingle)"))
-
-    def links(self, placed: DataFrame, sets: DataFrame) -> DataFrame:
-        cells = project(placed.join(sets.hint("merge"), "node"), *_CELL, "node", "class_no", "shingles")
-        search = partial(_search_cells, self.shingling.ratio)
-        return cells.repartition(*_CELL).sortWithinPartitions(*_CELL).mapInArrow(search, "node bigint, parent bigint")
-
-    def components(self, links: DataFrame) -> DataFrame:
-        stored, measured = self.work.measured(links, size="count(*)")
-        return component_roots(stored, measured["size"], links.sparkSession.sparkContext.defaultParallelism)
-
-    def stray_visits(self, classed: DataFrame) -> DataFrame:
-        """Place the members outside a block's largest class in every one of its cells, a bounded ``visit`` at a time."""
-        classes = summarize(classed, ["block", "class_no"], weight="sum(size)")
-        visits = f"int(ceil((sum(weight) - max(weight)) / {self.cell_shingles}))"
-        unsettled = summarize(classes, ["block"], largest="max(struct(weight, class_no)).class_no", visits=visits)
-        members = Lookup(unsettled.where("visits > 0"), "block").join(classed)
-        hosts = derive(members, cell="pmod(hash(node), cells)", visit="explode(sequence(0, visits - 1))")
-        strays = members.where("class_no != largest")
-        visitors = derive(strays, cell="explode(sequence(0, cells - 1))", visit="pmod(hash(node), visits)")
-        return hosts.unionByName(visitors.where("cell != pmod(hash(node), cells)"))
-
-    def roots(self, nodes: DataFrame, part_keys: DataFrame, texts: DataFrame) -> DataFrame:
-        """Each node but the lowest of a component, with that one as its ``parent``."""
-        members, has_large = self.with_cell_counts(self.blocks(part_keys))
-        sets = self.sets(texts, nodes.join(members.hint("merge"), "node", "semi"))
-        if has_large:
-            dealt_again = self.blocks(self.rare_shingles(members.where("cells > 1"), sets))
-            members, has_large = self.with_cell_counts(members.where("cells = 1").drop("cells").unionByName(dealt_again))
-        overlapping = "explode(array_distinct(array(pmod(hash(node), cells), pmod(hash(node, block), cells))))"
-        roots = self.components(self.links(derive(members, cell=overlapping, visit="0", class_no="node"), sets))
-        if not has_large:
-            return roots
-        classed = self.work.stored(_with_class(members.where("cells > 1"), roots))
-        visits, measured = self.work.measured(self.stray_visits(classed), size="count(*)")
-        return self.components(roots.unionByName(self.links(visits, sets))) if measured["size"] else roots
+def _sets(texts: DataFrame, wanted: DataFrame, shingling: Shingling) -> DataFrame:
+    """The ``shingles`` of the wanted nodes. Computing them again is cheaper than storing those of all documents."""
+    named = Lookup(project(wanted, "name").distinct(), "name").join(texts, "semi")
+    read = for_each_text(named, "text", shingling.whole_set, "read struct<digest binary, shingles array<bigint>>")
+    distinct = project(read, "read.*").dropDuplicates(["digest"])
+    return project(distinct.join(wanted.hint("merge"), "digest"), "node", "shingles")
 
 
 def jaccard_components(
@@ -214,8 +109,7 @@ def jaccard_components(
 
     Words are cut at ASCII white space, and only A to Z are lower-cased. A text with too few words is one shingle. Whole
     texts are read, and shingles are compared by their 64-bit hashes. A component is the rows connected by chains of
-    links, a pair exactly at the threshold included, and its id is its lowest non-null ``doc_id``. A task holds about
-    twice ``cell_shingles`` shingles at a time; the result does not depend on it.
+    links, a pair exactly at the threshold included, and its id is its lowest non-null ``doc_id``.
 
     A null text, or one without words, has no shingles and is a component of its own. Every row gives one row, so
     repeated rows repeat, and rows that only share an id are not linked. Other columns are ignored, whatever their
@@ -231,7 +125,10 @@ def jaccard_components(
 
         repeated = Lookup(project(nodes.where("copies > 1"), "digest", "node"), "digest").join(rows, "left")
         part_keys = project(repeated.where("node IS NULL OR node = row_id"), "size", node="row_id", key="explode(keys)")
-        classed = work.stored(_with_class(nodes, _Join(work, shingling, cell_shingles).roots(nodes, part_keys, texts)))
+        search = SetSearch(work, shingling.ratio, cell_shingles)
+        blocks = search.blocks(part_keys)
+        sets = work.stored(_sets(texts, nodes.join(blocks.hint("merge"), "node", "semi"), shingling))
+        classed = work.stored(with_class(nodes, search.roots(blocks, sets)))
 
         totals = summarize(classed, ["class_no"], lowest="min(name.doc_id)", members="sum(copies)").where("members > 1")
         by_digest = Lookup(project(Lookup(totals, "class_no").join(classed), "digest", "lowest", "members"), "digest")

@@ -1,24 +1,26 @@
 """Classes of near-duplicate documents, from banded DartMinHash signatures.
 
-No step pairs up all the members of a bucket, and no bucket is capped:
+No step lists the pairs within a bucket, and no bucket is capped:
 
 1. Exact copies become one text.
 2. A text is compared with the most central text of each of its buckets. That settles nearly every bucket.
-3. Where a bucket still holds several classes, prefix filtering (Xiao et al., WWW 2008) names the few pairs across
-   classes that could reach the threshold, and provably misses none.
+3. A bucket that still holds several classes, as one of form letters does, goes to ``set_search``. That counts shared
+   shingles in inverted lists, misses no link, and sends on at most one link per text and cell.
 
 Every link is checked on the whole weighted shingles of both texts.
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from rxassay.functions.sql import derive, let, literal, project, summarize
 from rxassay.llm.darts import band_keys, weighted_shingles
+from rxassay.llm.divide_skip import CountedLists
 from rxassay.llm.rows import content_address, for_each_text, packed, unpacked
-from rxassay.operators.graphs import component_roots
+from rxassay.llm.set_search import SetSearch, with_class
 from rxassay.operators.skew import Lookup, salted_join
 from rxassay.sources.scratch import WorkTables
 
@@ -64,64 +66,30 @@ def _shingles(documents: DataFrame, wanted: DataFrame, resemblance: Resemblance,
     source = "struct(doc_id, digest)"
     found = Lookup(project(wanted, "node", source=source), "source").join(project(documents, "text", source=source))
     texts = project(found.dropDuplicates(["node"]) if ids_repeat else found, "node", "text")
-    return for_each_text(texts, "text", resemblance.units, "units array<bigint>").drop("text")
+    read = for_each_text(texts, "text", resemblance.units, "units array<bigint>")
+    return project(read, "node", "units", size="size(units)")
 
 
 def _links(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     """The pairs of ``node`` and ``parent`` whose exact similarity reaches the threshold."""
-    with_own = salted_join(pairs, shingles, ["node"])
+    with_own = salted_join(pairs, shingles.drop("size"), ["node"])
     with_both = salted_join(with_own, project(shingles, parent="node", others="units"), ["parent"])
     similarity = let("common", "size(array_intersect(units, others))", "common / (size(units) + size(others) - common)")
     return project(with_both.where(f"{similarity} >= {literal(threshold)}"), "node", "parent")
 
 
-def _with_class(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return derive(nodes.join(roots.hint("merge"), "node", "left"), class_no="coalesce(parent, node)").drop("parent")
-
-
 def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with a node of another class, neither being the bucket's centre."""
-    members = _with_class(project(followers, "node", "bucket"), roots)
-    mixed = summarize(members, ["bucket"], is_mixed="min(class_no) != max(class_no)").where("is_mixed")
-    return project(Lookup(mixed, "bucket").join(members, "semi"), "node", "class_no").distinct()
-
-
-def _prefixes(shingles: DataFrame, threshold: float) -> DataFrame:
-    """The units that could be the rarest one that a node shares with a near duplicate in another class.
-
-    The two could then share only that unit and more frequent ones, which limits the partner's size to ``room``.
-    """
-    units = project(shingles, "node", "class_no", size="size(units)", unit="explode(units)")
-    counted = summarize(units, ["unit"], holders="count(*)", crosses="min(class_no) != max(class_no)")
-    crossing = Lookup(counted.where("crosses").drop("crosses"), "unit").join(units)
-    overlap = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, unit)"
-    room = f"floor({overlap} * {literal(1 + 1 / threshold)} - size + 1e-6)"
-    return derive(crossing, room=room).where(f"room + 1 > {literal(threshold)} * size").drop("holders")
-
-
-def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
-    """Pairs across classes that share a prefix unit and have room for each other.
-
-    A node first meets one summary row per class, so the members of a large class never meet each other.
-    """
-    smaller = project(
-        prefixes.where("room >= size"), "unit", other_class="class_no", parent="node", need="size", offer="room"
-    )
-    classes = summarize(smaller, ["unit", "other_class"], need="min(need)", offer="max(offer)")
-    fits = "need <= least(size, room) AND size <= offer"
-    asking = Lookup(classes, "unit").join(prefixes).where(f"class_no != other_class AND {fits}").drop("need", "offer")
-    return project(salted_join(asking, smaller, ["unit", "other_class"]).where(fits), "node", "parent").distinct()
+    """The members of each bucket, as its ``key``, in which several classes follow the centre."""
+    members = with_class(project(followers, "node", key="bucket"), roots)
+    mixed = summarize(members, ["key"], is_mixed="min(class_no) != max(class_no)").where("is_mixed")
+    return project(Lookup(mixed, "key").join(members, "semi"), "node", "key")
 
 
 def _classes(documents: DataFrame, resemblance: Resemblance, ids_repeat: bool) -> Lookup:
     """By text ``digest``, the ``class_size`` and the ``keeper`` of every class that has several rows."""
     documents = project(documents.where("text IS NOT NULL"), "doc_id", "text", digest=content_address("text"))
     with WorkTables(documents.sparkSession) as work:
-
-        def components(links: DataFrame) -> DataFrame:
-            stored, measured = work.measured(links, size="count(*)")
-            return component_roots(stored, measured["size"], links.sparkSession.sparkContext.defaultParallelism)
-
+        search = SetSearch(work, Fraction(resemblance.threshold).limit_denominator(10**6), index=CountedLists)
         texts = work.stored(_distinct_texts(documents, resemblance))
         candidates = work.stored(_candidates(texts))
         shingles = work.stored(_shingles(documents, texts.join(candidates, "node", "semi"), resemblance, ids_repeat))
@@ -130,23 +98,35 @@ def _classes(documents: DataFrame, resemblance: Resemblance, ids_repeat: bool) -
         centres = Lookup(summarize(members, ["bucket"], parent="max(struct(centrality, node)).node"), "bucket")
         followers = centres.join(members.drop("centrality")).where("node != parent")
         star_pairs = work.stored(project(followers, "node", "parent").distinct())
-        roots = components(_links(star_pairs, shingles, resemblance.threshold))
+        roots = search.components(_links(star_pairs, shingles, resemblance.threshold))
 
-        unsettled = Lookup(_unsettled(followers, roots), "node").join(shingles)
-        pairs = work.stored(_remaining_pairs(work.stored(_prefixes(unsettled, resemblance.threshold))))
-        roots = components(roots.unionByName(_links(pairs, shingles, resemblance.threshold)))
+        sized = _unsettled(followers, roots).join(shingles.drop("units").hint("merge"), "node")
+        unsettled, measured = work.measured(sized, members="count(*)")
+        if measured["members"]:
+            roots = search.roots(search.blocks(unsettled), project(shingles, "node", shingles="units"), known=roots)
 
-        classed = work.stored(_with_class(texts.drop("buckets"), roots))
+        classed = work.stored(with_class(texts.drop("buckets"), roots))
         keeper = "min(struct(doc_id IS NULL AS is_unnamed, doc_id, digest))"
         totals = summarize(classed, ["class_no"], class_size="sum(copies)", keeper=keeper).where("class_size > 1")
         return Lookup(project(Lookup(totals, "class_no").join(classed), "digest", "class_size", "keeper"), "digest")
 
 
-def _classified(documents: DataFrame, resemblance: Resemblance, ids_repeat: bool) -> DataFrame:
-    rows = _classes(documents, resemblance, ids_repeat).join(packed(documents, digest=content_address("text")), "left")
+def _classified(documents: DataFrame, classes: Lookup) -> DataFrame:
+    rows = classes.join(packed(documents, digest=content_address("text")), "left")
     return derive(rows, is_kept="keeper IS NULL OR (keeper.doc_id <=> row.doc_id AND keeper.digest = digest)")
 
 
+def _changed(documents: DataFrame, originals: DataFrame) -> Lookup:
+    """The ``doc_id`` of each document whose text is not its original one, with the original's ``digest``."""
+
+    def digests(rows: DataFrame, name: str) -> DataFrame:
+        by_id = summarize(rows, ["doc_id"], rows="count(*)", **{name: f"min({content_address('text')})"})
+        return by_id.where("rows = 1").drop("rows")
+
+    both = digests(originals, "digest").join(digests(documents, "current").hint("merge"), "doc_id")
+    return Lookup(both.where("digest != current").drop("current"), "doc_id")
+
+
 def label_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Add ``class_id``, ``class_size`` and ``is_kept`` to rows with ``doc_id`` and ``text``.
 
@@ -155,19 +135,35 @@ def label_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resem
 
     A null text is a class of its own. Texts without words, the empty one included, match only their exact copies.
     Repeated rows get the same labels, columns named like the results are replaced, and all texts are read whole.
+    No rows in means no rows out.
     """
     return unpacked(
-        _classified(documents, resemblance, _ids_repeat(documents)),
+        _classified(documents, _classes(documents, resemblance, _ids_repeat(documents))),
         class_id="coalesce(keeper.doc_id, row.doc_id)",
         class_size="coalesce(class_size, 1L)",
         is_kept="is_kept",
     )
 
 
-def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """Exactly one row, unchanged, of each class of ``label_near_duplicates``, even where the kept row is repeated."""
-    ids_repeat = _ids_repeat(documents)
-    kept = _classified(documents, resemblance, ids_repeat).where("is_kept")
+def drop_near_duplicates(
+    documents: DataFrame, resemblance: Resemblance = Resemblance(), originals: DataFrame | None = None
+) -> DataFrame:
+    """Exactly one row, unchanged, of each class of ``label_near_duplicates``, even where the kept row is repeated.
+
+    Cutting shared passages out of a near copy hides that it is one. So given the ``originals`` of the same ids, a
+    document also goes if its original text is in a class with a lower id. Null and repeated ids have no original.
+    """
+    ids_repeat, texts = _ids_repeat(documents), project(documents, "doc_id", "text")
+    if originals is None:
+        kept = _classified(documents, _classes(texts, resemblance, ids_repeat)).where("is_kept")
+    else:
+        changed = _changed(texts, originals)
+        versions = texts.union(changed.join(project(originals, "doc_id", "text"), "semi"))
+        classes = _classes(versions, resemblance, ids_repeat)
+        leads = "coalesce(keeper.doc_id = doc_id, true)"
+        before = Lookup(project(classes.join(changed.table, "left"), "doc_id", led=leads), "doc_id")
+        judged = before.join(derive(_classified(documents, classes), doc_id="row.doc_id"), "left")
+        kept = judged.where(f"if(led IS NULL, is_kept, led AND {leads})")
     if not ids_repeat:
         return unpacked(kept)
     keepers = kept.where("keeper IS NOT NULL").dropDuplicates(["digest"])

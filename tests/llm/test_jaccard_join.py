@@ -10,9 +10,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rxassay.llm import divide_skip
-from rxassay.llm.divide_skip import InvertedLists, merge_skip, spanning_links
-from rxassay.llm.jaccard_join import CELL_SHINGLES, Shingling, jaccard_components
+from rxassay.llm.divide_skip import CountedLists, InvertedLists, merge_skip, spanning_links
+from rxassay.llm.jaccard_join import Shingling, jaccard_components
 from rxassay.llm.jobs import similar_document_components
+from rxassay.llm.set_search import CELL_SHINGLES
 from rxassay.sources.tables import load
 from tests.llm.corpus import documents, sentence, with_clashes, words
 from tests.support import TINY_LIMITS, assert_same_rows, settings
@@ -70,9 +71,10 @@ def test_the_merge_skips_only_members_that_occur_too_seldom(lists, least, slope)
 
 @pytest.mark.parametrize("threshold", [Fraction(9, 10), Fraction(3, 4), Fraction(1)])
 @pytest.mark.parametrize("count, vocabulary", [(40, 10**9), (200, 10**9), (200, 2)])
-def test_the_search_finds_exactly_the_similar_pairs(count, vocabulary, threshold):
+@pytest.mark.parametrize("lists", [InvertedLists, CountedLists])
+def test_the_search_finds_exactly_the_similar_pairs(lists, count, vocabulary, threshold):
     texts = [edited(words(at % 8 == 0, 80), at, at % 5, vocabulary) for at in range(count)]
-    index = InvertedLists([Shingling().shingles(text) for text in texts], threshold)
+    index = lists([Shingling().shingles(text) for text in texts], threshold)
     sets = [shingle_set(texts[at]) for at in index.order]
     found = [(other, one) for one in range(count) for other in index.partners(one, lambda start: start)]
     expected = [pair for pair in combinations(range(count), 2) if are_similar(sets[pair[0]], sets[pair[1]], threshold)]
@@ -89,7 +91,7 @@ def test_work_in_a_crowd_of_near_copies_grows_about_in_proportion(monkeypatch):
     monkeypatch.setattr(divide_skip, "heappop", counted_pop)
     for count in (500, 4000):
         sets = [Shingling().shingles(edited(base, at, 1 + at % 2)) for at in range(count)]
-        assert len(list(spanning_links(sets, range(count), Fraction(9, 10)))) > 0.99 * count
+        assert len(list(spanning_links(InvertedLists(sets, Fraction(9, 10)), range(count)))) > 0.99 * count
     assert steps[4000] <= 16 * max(steps[500], 500)
 
 

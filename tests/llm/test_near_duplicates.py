@@ -8,8 +8,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rxassay.llm import near_duplicates
 from rxassay.llm.darts import dart_signature, weighted_shingles
 from rxassay.llm.near_duplicates import Resemblance, drop_near_duplicates, label_near_duplicates
+from rxassay.llm.set_search import SetSearch
 from rxassay.operators import graphs
 from rxassay.sources.scratch import stored_table
 from tests.llm.corpus import assert_extras_survive, documents, sentence, with_clashes, words
@@ -115,5 +117,35 @@ def test_even_a_small_graph_of_links_is_shared_among_tasks(spark, monkeypatch):
     assert whole_graphs.value == 0
 
 
+def test_form_letters_are_classed_exactly_without_sending_their_pairs(spark, monkeypatch):
+    """Made-up letters of 400 words with 16 fields. Any two are alike, but few reach the threshold."""
+    fields, base, sent = np.random.default_rng(0).integers(0, 12, (1_500, 16)), words("form", 400), []
+    rows = [
+        (at, " ".join(f"value{own[place // 25]}" if place % 25 == 12 else word for place, word in enumerate(base)))
+        for at, own in enumerate(fields)
+    ]
+    # Each differing field costs 5 of the 396 shingles, so at most 8 may differ.
+    is_near, expected = (fields[:, None] != fields).sum(axis=2) <= 8, np.arange(len(rows))
+    while ((lowest := np.where(is_near, expected, len(rows)).min(axis=1)) != expected).any():
+        expected = lowest
+
+    def counting(links, at):
+        return lambda *arguments: sent.append(arguments[at].count()) or links(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting(near_duplicates._links, 0))
+    monkeypatch.setattr(SetSearch, "_links", counting(SetSearch._links, 1))
+    result = label_near_duplicates(documents(spark, rows)).orderBy("doc_id").select("class_id").collect()
+    assert [row.class_id for row in result] == expected.tolist() != list(range(len(rows)))
+    assert sum(sent) < 25 * len(rows)
+
+
+def test_a_near_copy_goes_even_after_what_it_shared_was_cut_out(spark):
+    one, other = sentence("one", 200), sentence("other", 200)
+    originals = [(0, other), (1, one), (2, f"{one} a b"), (3, f"{other} c"), (4, f"{other} a b"), (5, sentence(5, 99))]
+    cut = [(1, one), (2, "a b"), (3, f"{other} c"), (4, "a b"), (5, sentence(5, 97)), (6, "new"), (None, "no id")]
+    kept = drop_near_duplicates(documents(spark, cut), originals=documents(spark, originals)).collect()
+    assert_same_rows(kept, [row for row in cut if row[0] not in (2, 4)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert label_near_duplicates(documents(spark, []), Resemblance()).collect() == []
