@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the input tables. All but the
-last return the columns that they were given, extra ones included. No rows in means no rows out.
+last return the columns that they were given, extra ones included. No rows in means no rows out. Texts are read
+whole, however long. Repeated rows are treated alike, and only the near-duplicate stage merges them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +30,21 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out chunks of lines seen earlier, update ``n_chars``, and drop the documents that this leaves empty."""
+    """Cut out chunks of lines seen earlier, update ``n_chars``, and drop the documents that this leaves empty.
+
+    The lowest id keeps a passage, and null is the lowest. Null and empty texts stay.
+    """
     texts = packed(docs, doc_id="doc_id", text="text").withColumn("row", F.col("row").withField("text", F.lit("")))
     kept = derive(remove_repeated_chunks(texts), text=once("text")).where("removed_chunks = 0 OR text != ''")
     return unpacked(kept, text="text", n_chars="if(removed_chunks = 0, row.n_chars, length(text))")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the lowest id, of each group of copies and near copies. Null texts all stay."""
-    return drop_near_duplicates(docs)
+    """Keep one row, that of the lowest id, of each group of copies and near copies. Null texts all stay.
+
+    A document that lost lines in the stage before is also compared as the ``documents`` table has it.
+    """
+    return drop_near_duplicates(docs, originals=load(spark, sf_dir, "documents"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +53,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix: each document as often as it is taken, with its ``epoch``. Null is a source too."""
+    """Draw the training mix: each document as often as it is taken, with its ``epoch``.
+
+    Null is a source too, a null text has no words, and a column that is already named ``epoch`` is replaced.
+    """
     return take_mix(docs, cycled_weights(docs, MIX_WEIGHTS), MIX_BUDGET, MIX_EPOCHS)
 
 
