@@ -1,5 +1,7 @@
 """How alike two names are, and the pieces of a name by which likely partners are found."""
 
+from collections.abc import Sequence
+
 from rxassay.functions.sql import literal
 from rxassay.functions.text import nullify
 
@@ -56,16 +58,35 @@ def name_score(
 
 
 def letter_bits(clean: str) -> str:
-    """The characters that occur in a name, folded into 64 bits."""
-    return f"aggregate(split({clean}, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter) % 64))"
+    """A name's characters, folded into 32 kinds: the high bits tell which occur, and the low ones which do twice."""
+    first = "shiftleft(1L, 32 + ascii(letter) % 32)"
+    second = f"shiftrightunsigned(bits & {first}, 32)"
+    return f"aggregate(split({clean}, ''), 0L, (bits, letter) -> bits | {first} | {second})"
+
+
+def pair_bits(clean: str) -> str:
+    """A name's pairs of neighbouring characters, folded into 64 bits. With a space at each end, word order is moot."""
+    pair = f"shiftleft(1L, hash({_cut('place', '2')}))"
+    folded = f"aggregate(sequence(0, {_UNIT_COUNT} - 2), 0L, (bits, place) -> bits | {pair})"
+    return _by_character(f"concat(' ', {clean}, ' ')", folded)
+
+
+def score_ceiling(one: Sequence[str], other: Sequence[str]) -> str:
+    """An upper bound of ``name_score`` from each name's length, ``letter_bits`` and ``pair_bits``.
+
+    An unshared letter costs an edit, and an edit accounts for at most two unshared pairs.
+    """
 
+    def only_in(part: int, side: Sequence[str], rest: Sequence[str]) -> str:
+        return f"bit_count({side[part]} & ~{rest[part]})"
 
-def score_ceiling(length: str, letters: str, other_length: str, other_letters: str) -> str:
-    """An upper bound of ``name_score`` from lengths and ``letter_bits``: an unshared letter costs an edit."""
-    only_here = f"bit_count({letters} & ~{other_letters})"
-    only_there = f"bit_count({other_letters} & ~{letters})"
-    shared = f"least({length} - {only_here}, {other_length} - {only_there})"
-    may_contain = f"{containable(length, other_length)} AND {shared} = least({length}, {other_length})"
+    length, other_length = one[0], other[0]
+    unshared_pairs = f"greatest({only_in(2, one, other)}, {only_in(2, other, one)})"
+    by_pairs = f"greatest({length}, {other_length}) - ({unshared_pairs} + 1) div 2"
+    by_letters = f"least({length} - {only_in(1, one, other)}, {other_length} - {only_in(1, other, one)})"
+    may_contain = f"""{containable(length, other_length)} AND {by_letters} = least({length}, {other_length})
+        AND if({length} < {other_length}, {only_in(2, one, other)}, {only_in(2, other, one)}) <= 2"""
+    shared = f"least({by_letters}, {by_pairs})"
     return f"greatest(100D * {shared} / greatest({length}, {other_length}), if({may_contain}, {CONTAINED_SCORE}D, 0D))"
 
 

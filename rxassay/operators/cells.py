@@ -5,8 +5,8 @@ Figures that need no grouping by value are aggregated side by side and only the
 columns.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import cached_property, reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,14 +124,22 @@ class Cells:
         self.columns = [(name, field.name, type_label(field)) for name, field in fields]
         self._spark = session_of(tables)
         self._group = ["dataset"] if dataset else []
-        copied = [f"{dataset} AS dataset", *carried] if dataset else carried
+        self._tables, self._fields, self._columns_per_scan = tables, fields, columns_per_scan
+        self._copied = [f"{dataset} AS dataset", *carried] if dataset else carried
+
+    @cached_property
+    def frame(self) -> DataFrame:
+        return self.at(range(len(self._fields)))
+
+    def at(self, places: Collection[int]) -> DataFrame:
+        """The cells of some columns. The others are not read."""
         frames = []
-        for name, table in tables.items():
-            cells = [_cell(place, field) for place, (owner, field) in enumerate(fields) if owner == name]
-            for part in batched(cells, columns_per_scan):
-                frames.append(project(table, *copied, f"inline(array({', '.join(part)}))"))
+        for name, table in self._tables.items():
+            cells = [_cell(place, self._fields[place][1]) for place in places if self._fields[place][0] == name]
+            for part in batched(cells, self._columns_per_scan):
+                frames.append(project(table, *self._copied, f"inline(array({', '.join(part)}))"))
         no_cell = ("0 AS place", "string(NULL) AS text", "double(NULL) AS number")
-        self.frame = union_all(frames or [project(next(iter(tables.values())), *copied, *no_cell).limit(0)])
+        return union_all(frames or [project(next(iter(self._tables.values())), *self._copied, *no_cell).limit(0)])
 
     def labelled(self, rows: DataFrame) -> DataFrame:
         """Add to each ``place`` its column's ``dataset``, ``column_name`` and ``data_type``."""
@@ -169,7 +177,8 @@ class Cells:
         cells = self.screened() if screened else derive(self.frame, single="false", stand_in=abridged("text"))
         counts = summarize(cells, [*self._group, "place", "single", "stand_in", "number"], cells="count(*)")
         sizes = {"copies": "if(single, 1, cells)", "values": "if(single, cells, 1)"}
-        return self.named(project(counts, *self._group, "place", **sizes, is_null="stand_in IS NULL AND number IS NULL"))
+        is_null = "stand_in IS NULL AND number IS NULL"
+        return self.named(project(counts, *self._group, "place", **sizes, is_null=is_null))
 
     def count_per_column(self, rows: DataFrame, **counts: str) -> DataFrame:
         """Aggregate named rows by column. A column without rows gets zeros."""

@@ -1,6 +1,6 @@
 """Columns that nearly determine another, as a pharmacy's code does its address.
 
-Counting every pair of values of every two columns would shuffle a wide table hundreds of times over. Two bounds that
+Counting every pair of values of every two columns would shuffle a wide table hundreds of times over. Bounds that
 can only rule a pair out come first, and exact counts are made for the few pairs that remain.
 """
 
@@ -10,9 +10,10 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rxassay.functions.sql import literal, project, quoted, summarize
+from rxassay.functions.sql import derive, literal, project, quoted, summarize
 from rxassay.functions.text import abridged
 from rxassay.functions.types import comparable, is_missing, is_text
 from rxassay.operators.cells import Tables, session_of, union_all
@@ -21,6 +22,8 @@ from rxassay.sources.tables import spread
 
 MAX_VIOLATION_PCT = 5
 
+_COUNTS_DDL = "one bigint, other bigint, checked bigint, violating bigint"
+
 
 def _compared_values(table: DataFrame) -> DataFrame:
     """Each column as text that is equal just where the values are, and null where one is missing."""
@@ -31,28 +34,59 @@ def _compared_values(table: DataFrame) -> DataFrame:
     return project(table, **values)
 
 
+def _codes(column: pa.Array) -> np.ndarray:
+    return np.array(column.dictionary_encode().indices.fill_null(-1), np.int64)
+
+
+def _violations(given: np.ndarray, implied: np.ndarray) -> dict[str, int]:
+    """Of two columns of codes, the rows that have both values, and the violations among them."""
+    both = (given * len(given) + implied)[(given | implied) >= 0]
+    pairs, copies = np.unique(both, return_counts=True)
+    starts = np.flatnonzero(np.diff(pairs // max(len(given), 1), prepend=-1))
+    return {"checked": len(both), "violating": len(both) - int(np.maximum.reduceat(copies, starts).sum())}
+
+
 def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every ordered pair of columns, the rows of a batch that have both values, and the violations among them."""
+    """The ``_violations`` of every ordered pair of columns within each batch."""
     for batch in batches:
-        codes = [np.array(column.dictionary_encode().indices.fill_null(-1), np.int64) for column in batch.columns]
-        counts = []
-        for one, other in permutations(range(len(codes)), 2):
-            both = (codes[one] * len(batch) + codes[other])[(codes[one] | codes[other]) >= 0]
-            pairs, copies = np.unique(both, return_counts=True)
-            starts = np.flatnonzero(np.diff(pairs // max(len(batch), 1), prepend=-1))
-            agreeing = int(np.maximum.reduceat(copies, starts).sum())
-            counts.append({"one": one, "other": other, "checked": len(both), "violating": len(both) - agreeing})
-        if counts:
+        codes = list(map(_codes, batch.columns))
+        pairs = permutations(range(len(codes)), 2)
+        if counts := [{"one": one, "other": other, **_violations(codes[one], codes[other])} for one, other in pairs]:
             yield pa.RecordBatch.from_pylist(counts)
 
 
+def _count_in_sample(pairs: Sequence[tuple[int, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for one in batch["one"].unique().to_pylist():
+            hashes = batch["hashes"].filter(pc.equal(batch["one"], one))
+            given, others = _codes(pc.list_element(hashes, one)), (other for first, other in pairs if first == one)
+            yield pa.RecordBatch.from_pylist([
+                {"one": one, "other": other, **_violations(given, _codes(pc.list_element(hashes, other)))}
+                for other in others
+            ])
+
+
+def _sampled_violations(values: DataFrame, pairs: Sequence[tuple[int, int]]) -> dict[tuple[int, int], int]:
+    """The violations among an eighth of each determinant's values, whose rows are brought together.
+
+    In a large table, the few rows that share an identifier seldom meet in a batch by chance.
+    """
+    hashes = f"array({', '.join(f'if({name} IS NULL, NULL, xxhash64({name}))' for name in values.columns)})"
+    rows = project(project(values, hashes=hashes), "hashes", one=f"explode({literal(sorted(dict(pairs)))})")
+    order = ("one", "given", "lot")
+    sample = derive(rows, given="hashes[one]", lot="xxhash64(hashes)").where("given % 8 = 0")
+    together = sample.repartitionByRange(*order).sortWithinPartitions(*order)
+    counts = together.mapInArrow(partial(_count_in_sample, pairs), _COUNTS_DDL)
+    return {row[:2]: row.violating for row in summarize(counts, ["one", "other"], violating="sum(violating)").collect()}
+
+
 def _candidate_pairs(values: DataFrame, max_pct: float) -> list[tuple[int, int]]:
-    """The pairs of column indexes that neither bound rules out.
+    """The pairs of column indexes that no bound rules out.
 
     Rows that contradict each other within a batch still do in the whole table. And leaving rows out takes at most as
     many distinct values from a determinant, so one that is nearly a key stays so.
     """
-    counts = values.mapInArrow(_count_in_batches, "one bigint, other bigint, checked bigint, violating bigint")
+    counts = values.mapInArrow(_count_in_batches, _COUNTS_DDL)
     totals = summarize(counts, ["one", "other"], checked="sum(checked)", violating="sum(violating)")
     plausible = totals.where(f"checked > 0 AND 100 * violating <= {max_pct} * checked").collect()
     determinants = sorted({pair.one for pair in plausible})
@@ -61,7 +95,9 @@ def _candidate_pairs(values: DataFrame, max_pct: float) -> list[tuple[int, int]]
     cells = project(values, f"posexplode(array({', '.join(f'value{at}' for at in determinants)})) AS (at, value)")
     copies = summarize(cells.dropna(), ["at", "value"], copies="count(*)")
     repeats = {determinants[at]: count for at, count in summarize(copies, ["at"], repeats="sum(copies - 1)").collect()}
-    return [(pair.one, pair.other) for pair in plausible if 2 * repeats[pair.one] >= pair.checked]
+    checked = {pair[:2]: pair.checked for pair in plausible if 2 * repeats[pair.one] >= pair.checked}
+    sampled = _sampled_violations(values, list(checked)) if checked else {}
+    return [pair for pair, rows in checked.items() if 100 * sampled.get(pair, 0) <= max_pct * rows]
 
 
 def _exact_counts(values: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:

@@ -23,6 +23,7 @@ from rxassay.functions.names import (
     letter_bits,
     name_score,
     opening,
+    pair_bits,
     pieces,
     score_ceiling,
     sorted_words,
@@ -39,7 +40,8 @@ _LONGEST_PIECE = 4
 # Smaller than the gap between any two scores.
 _MARGIN = 1e-11
 
-_DESCRIPTION = ("name", "clean", "words", "size", "letters")
+_OUTLINE = ("size", "letters", "pairs")
+_DESCRIPTION = ("name", "clean", "words", *_OUTLINE)
 _NO_MATCH = "cast(NULL AS struct<shortfall double, entry_no bigint, matched_name string>)"
 _NO_KEYS = "cast(array() AS array<bigint>)"
 
@@ -69,7 +71,8 @@ def _cleaned(names: DataFrame) -> DataFrame:
 def _described(cleaned: DataFrame) -> DataFrame:
     """Add what matching needs to know of a name. Its ``id`` stays short however long the name is."""
     shared = over_all_cores(derive(cleaned, id="unhex(sha2(name, 256))"), "id")
-    return derive(shared, words=sorted_words("clean"), size="length(clean)", letters=letter_bits("clean"))
+    outline = {"size": "length(clean)", "letters": letter_bits("clean"), "pairs": pair_bits("clean")}
+    return derive(shared, words=sorted_words("clean"), **outline)
 
 
 def usable_names(names: DataFrame) -> DataFrame:
@@ -106,8 +109,7 @@ class NameMatcher:
             project(self._entries.table, "entry_no", "entry.*"),
             "entry_no",
             key=f"explode(array_distinct({self._offered_keys()}))",
-            entry_size="size",
-            entry_letters="letters",
+            **{f"entry_{name}": name for name in _OUTLINE},
         )
         self._index = Lookup(keys, "key")
         self._counts = Lookup(summarize(self._index.table, ["key"], holders="count(*)"), "key")
@@ -136,7 +138,7 @@ class NameMatcher:
         """Update each name's ``best`` from the entries that hold one of its probes. A null key keeps the name."""
         carried = ("id", *_DESCRIPTION, "floor", "best")
         asking = project(names, *carried, key=f"explode(array_union({probes}, array(bigint(NULL))))")
-        ceiling = score_ceiling("size", "letters", "entry_size", "entry_letters")
+        ceiling = score_ceiling(_OUTLINE, [f"entry_{name}" for name in _OUTLINE])
         candidates = self._index.join(asking, "left")
         promising = candidates.where(f"key IS NULL OR (entry_no IS NOT NULL AND {ceiling} >= floor)")
         pairs = self._entries.join(project(promising, *carried, "entry_no").distinct(), "left")
@@ -156,7 +158,8 @@ class NameMatcher:
     def _settled(self, names: DataFrame, floor: float) -> DataFrame:
         """Make ``best`` the best of the whole dictionary, wherever that attains the floor.
 
-        A name that may take too many edits to keep a piece of two letters meets the entries of a fitting length.
+        A name that may take too many edits to keep a piece of two letters meets the entries of a fitting length, and
+        scores those that its counts of shared letters and pairs of letters do not rule out.
         """
         edits = f"floor(size * (100 - floor) / greatest(floor, 1) + {literal(_MARGIN)})"
         bounded = derive(_with_floor(names, floor), needed=f"if(2 * ({edits} + 1) <= size, int({edits}) + 1, NULL)")

@@ -21,6 +21,7 @@ from rxassay.sources.scratch import checkpoint, measured_checkpoint
 # However many keys are hot, they are broadcast as at most this many hash slots.
 _SALT_SLOTS = 1 << 20
 _ROWS_WORTH_A_TASK = 15_000
+_DEFAULT_PARTITIONS = 200
 
 
 def tasks_for(frame: DataFrame, rows: int) -> int:
@@ -29,9 +30,14 @@ def tasks_for(frame: DataFrame, rows: int) -> int:
 
 
 def over_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
-    """Share out rows that each take much work. Spark would size their tasks by their few bytes."""
+    """Share out rows that each take much work. Spark would size their tasks by their few bytes.
+
+    A number of shuffle partitions above Spark's default is taken to have been chosen for the size of the data.
+    """
     spark = frame.sparkSession
-    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= _DEFAULT_PARTITIONS:
+        tasks = min(tasks, 4 * spark.sparkContext.defaultParallelism)
     return frame.repartition(tasks, *keys)
 
 

@@ -12,6 +12,7 @@ from rxassay.functions.dates import MONTH_FIRST_LAYOUTS, layout_bits, layout_of
 from rxassay.functions.money import MONEY_NAME, amount_fault, bare_amount
 from rxassay.functions.numbers import finite, percent
 from rxassay.functions.sql import derive, one_of, project, quoted, summarize
+from rxassay.functions.text import LONG_TEXT_BYTES
 from rxassay.functions.types import NUMERIC_TYPES, is_numeric, is_text
 from rxassay.operators.cells import (
     COLUMN,
@@ -36,6 +37,7 @@ SAMPLE_ROWS = 100
 _GLIMPSED_ROWS = 200
 _GLIMPSED_FOR_REPEATS = 1000
 _TESTED_COLUMNS_PER_SCAN = 6
+_RECURRING_SHARE = 0.8
 _KEY_COUNTS = {
     "total_rows": "sum(copies * values)",
     "null_count": "sum(if(is_null, copies, 0))",
@@ -80,7 +82,8 @@ def _is_a_counter(tables: Tables, order_by: str) -> str:
 def _evidence(tables: Tables, order_by: str, earlier: Sequence[Row] = ()) -> list[Row]:
     """Per column, its content flags, date layouts and whether it has a null. Tasks send on one row per column.
 
-    A test is skipped where ``earlier`` evidence, from some of the same rows, has decided it already.
+    A test is skipped where ``earlier`` evidence, from some of the same rows, has decided it already. Where it
+    shows a few short values that keep recurring, only the distinct ones are tested.
     """
 
     def unless(decided: Callable[[Row], object], known: str, test: str) -> str:
@@ -92,8 +95,13 @@ def _evidence(tables: Tables, order_by: str, earlier: Sequence[Row] = ()) -> lis
         carried=[f"{quoted(order_by)} AS position"],
         columns_per_scan=_TESTED_COLUMNS_PER_SCAN if earlier else COLUMNS_PER_SCAN,
     )
+    recurring = sorted(row.place for row in earlier if row.recurs)
+    rows = cells.at([place for place in range(len(cells.columns)) if place not in recurring])
+    if recurring:
+        distinct = summarize(cells.at(recurring), ["place", "text", "number"], position="min(position)")
+        rows = rows.unionByName(distinct)
     values = derive(
-        cells.labelled(cells.frame),
+        cells.labelled(rows),
         shown=f"if({one_of('data_type', ('string', 'boolean', *NUMERIC_TYPES))}, {SHOWN}, NULL)",
         layouts=unless(lambda row: not row.shared_layouts, "0", f"if(data_type = 'string', {layout_bits('text')}, 0)"),
     )
@@ -103,7 +111,9 @@ def _evidence(tables: Tables, order_by: str, earlier: Sequence[Row] = ()) -> lis
     }
     layouts = {"first_layouts": "min_by(layouts, position)", "shared_layouts": "bit_and(layouts)"}
     tested = derive(values, lowered="lower(shown)")
-    totals = summarize(tested, ["place"], has_null=f"bool_or({IS_NULL})", **layouts, **flags)
+    is_short = f"coalesce(max(octet_length(text)), 0) < {LONG_TEXT_BYTES}"
+    recurs = "false" if earlier else f"size(collect_set(shown)) < {_RECURRING_SHARE} * count(shown) AND {is_short}"
+    totals = summarize(tested, ["place"], has_null=f"bool_or({IS_NULL})", recurs=recurs, **layouts, **flags)
     return cells.labelled(totals).collect()
 
 

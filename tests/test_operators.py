@@ -10,6 +10,7 @@ from hypothesis import settings as search
 from hypothesis import strategies as st
 
 from rxassay.functions.dates import normalize_date
+from rxassay.functions.names import letter_bits, name_score, pair_bits, score_ceiling
 from rxassay.functions.numbers import differ_by_one, rounded
 from rxassay.functions.sql import derive, literal
 from rxassay.operators import (
@@ -18,6 +19,7 @@ from rxassay.operators import (
     claims,
     clipping,
     counters,
+    dependencies,
     entities,
     file_catalog,
     file_repair,
@@ -312,6 +314,25 @@ def test_a_word_that_all_names_share_adds_no_join_rows(spark, monkeypatch, match
         joined.clear()
 
 
+def test_names_without_a_close_match_score_little_of_their_length_band(spark):
+    entries = [f"{word[:5]} {word[5:]}" for word in random_words(0, 400, 11)]
+    names = [misspelled(entry, 0, 3, 7, 10) for entry in entries[:50]]
+    band = local_table(spark, [(name, entry) for name in names for entry in entries], "name string, entry string")
+    outlines = {side: (f"length({side})", letter_bits(side), pair_bits(side)) for side in ("name", "entry")}
+    parts = derive(band, **{f"{side}{at}": sql for side, outline in outlines.items() for at, sql in enumerate(outline)})
+    ceiling = score_ceiling(*([f"{side}{at}" for at in range(3)] for side in outlines))
+    rows = rows_of(parts.selectExpr("name", ceiling, name_score("name", "entry")))
+    best = {name: max(row[2] for row in own) for name, own in v.grouped(rows, lambda row: row[0]).items()}
+    assert max(best.values()) < 80 and all(bound >= score for _, bound, score in rows)
+    assert sum(bound >= best[name] for name, bound, _ in rows) < 0.02 * len(rows)
+
+
+def test_independent_identifiers_are_ruled_out_before_the_exact_count_of_dependencies(spark):
+    table = spark.range(200_000).selectExpr(*(f"pmod(xxhash64(id, {at}), 60000) AS code{at}" for at in range(4)))
+    values = dependencies._compared_values(derive(table, implied="code0 % 1000"))
+    assert dependencies._candidate_pairs(values, dependencies.MAX_VIOLATION_PCT) == [(0, 4)]
+
+
 def test_a_misspelled_word_of_any_length_is_classified(spark):
     word = random_words(0, 1, 150)[0]
     rows = [(1, word, "rare"), (2, "one", "common"), (3, "two", "common"), (4, misspelled(word, 75), None)]
