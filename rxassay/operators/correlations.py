@@ -118,7 +118,7 @@ def _as_matrix(lists: pa.Array) -> np.ndarray:
 
 
 def correlate_rows(rows: DataFrame, layouts: Sequence[Sequence[str]]) -> DataFrame:
-    """From rows of ``dataset`` and ``numbers``, whose two or more names are those at index ``layout`` of the layouts."""
+    """From rows of ``dataset`` and two or more ``numbers``, whose names are at index ``layout`` of the layouts."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in filter(len, batches):
@@ -136,7 +136,8 @@ def correlate_blocks(blocks: DataFrame) -> DataFrame:
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for dataset, names, numbers in zip(batch["dataset"].to_pylist(), batch["names"].to_pylist(), batch["numbers"]):
+            labels = (batch[name].to_pylist() for name in ("dataset", "names"))
+            for dataset, names, numbers in zip(*labels, batch["numbers"]):
                 yield dataset, tuple(names), _as_matrix(numbers.values).T
 
     return _combined(blocks.mapInArrow(lambda batches: _partials(chunks(batches)), _PARTIAL_DDL))

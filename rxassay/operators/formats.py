@@ -31,7 +31,8 @@ def _formatted(cells: Cells) -> DataFrame:
 def column_formats(tables: Tables) -> DataFrame:
     """Each ``cell_format`` of each text column with its ``format_cells``. Missing values have no format."""
     cells = Cells(tables, lambda _, field: is_text(field), columns_per_scan=_COLUMNS_PER_SCAN)
-    return cells.named(summarize(_formatted(cells), ["place", "cell_format"], format_cells="count(*)"))
+    counts = summarize(_formatted(cells), ["place", "cell_format"], format_cells="count(*)")
+    return project(cells.named(counts), *COLUMN, "cell_format", "format_cells")
 
 
 def _cells_of(tables: Tables, columns: Collection[tuple[str, str]], key: str) -> DataFrame:

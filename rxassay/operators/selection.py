@@ -107,12 +107,12 @@ def _decimal_fences(lower: float, upper: float, group: dict) -> tuple[str, str]:
 
 
 def exact_fences(rows: DataFrame, keys: Sequence[str], lower: float, upper: float, are_tall: bool) -> DataFrame:
-    """``lower_text`` and ``upper_text``: the fences of each group in decimal arithmetic. Every number needs its text."""
+    """Each group's fences in decimal arithmetic, as ``lower_text`` and ``upper_text``. Every number needs its text."""
 
     def on_batch(groups: pa.Array) -> pa.Array:
         return pa.array(list(map(partial(_decimal_fences, lower, upper), groups.to_pylist())), pa.list_(pa.string()))
 
     given = F.expr(record(group_total="group_total", **{name: f"{name}.text" for name in NEIGHBOURS}))
-    computed = _selected(rows, keys, are_tall).select(*keys, F.arrow_udf(on_batch, "array<string>")(given).alias("ends"))
+    computed = _selected(rows, keys, are_tall).withColumn("ends", F.arrow_udf(on_batch, "array<string>")(given))
     ends = derive(computed, ends=once("ends"))
     return project(ends, *keys, lower_text=exact_number("ends[0]"), upper_text=exact_number("ends[1]"))

@@ -60,7 +60,7 @@ def measure_columns(values: DataFrame) -> DataFrame:
 
 
 def _figures(values: DataFrame, factor: float, is_measure: str) -> DataFrame:
-    """Aggregate values that carry their quartiles. One whose double is not exact may say itself if it ``is_outlier``."""
+    """Aggregate values that carry their quartiles. One whose double is not exact may tell if it ``is_outlier``."""
     is_hit = f"coalesce(is_outlier, {is_outside('number')})" if "is_outlier" in values.columns else is_outside("number")
     hits = f"sum(if({is_hit}, copies, 0))"
     exact = summarize(

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructField
 
 from rxassay.functions.sql import project
 from rxassay.functions.types import is_text
-from rxassay.operators import cells, dependencies, relations, sketches, table_catalog
+from rxassay.operators import cells, dependencies, formats, relations, sketches, table_catalog
 from rxassay.operators.skew import numbered
 from rxassay.sources.catalogs import write_catalog
 from rxassay.sources.outputs import output_root
@@ -47,6 +47,11 @@ def flag_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_catalog.key_columns(load_datasets(spark, data_dir))
 
 
+def column_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the cells of each format, such as A-9999, in every text column, as a basis for format rules."""
+    return formats.column_formats(load_data_columns(spark, data_dir))
+
+
 def date_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the layouts in each text column named like a date, and the values whose day and month could be swapped."""
     tables = load_data_columns(spark, data_dir, ("stock_lots", "prescriptions", "till_receipts", "encounters"))

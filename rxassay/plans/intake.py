@@ -10,7 +10,7 @@ from rxassay.sources.outputs import output_root, replace_table
 from rxassay.sources.scratch import checkpoint
 from rxassay.sources.sheets import Sheets, decode_files, failures
 from rxassay.sources.tables import load, load_all, spread
-from rxassay.sources.workbooks import decode_workbooks
+from rxassay.sources.workbooks import decode_workbooks, filled_cells, sparse_blocks
 
 
 def _ingest(decoded: DataFrame, failures_output: str) -> DataFrame:
@@ -19,6 +19,10 @@ def _ingest(decoded: DataFrame, failures_output: str) -> DataFrame:
     return intake.file_cells(stored)
 
 
+def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "landing_files").where(IS_WORKBOOK), "file_path")
+
+
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw zone: number the accepted files of each registered source and say why others are skipped."""
     files, registry = load_all(spark, data_dir, "landing_files", "source_registry")
@@ -33,8 +37,13 @@ def read_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def read_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the first sheet of all workbooks into one table of cells, and write a list of the unreadable ones."""
-    workbooks = spread(load(spark, data_dir, "landing_files").where(IS_WORKBOOK), "file_path")
-    return _ingest(decode_workbooks(workbooks), f"{output_root(spark, output_dir)}/intake/unreadable_workbooks")
+    decoded = decode_workbooks(_workbooks(spark, data_dir))
+    return _ingest(decoded, f"{output_root(spark, output_dir)}/intake/unreadable_workbooks")
+
+
+def filled_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List only the cells that hold a value, which stays cheap for sheets of any extent."""
+    return filled_cells(sparse_blocks(_workbooks(spark, data_dir)))
 
 
 def file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def monthly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each encounter column's values moved from one month to the next, as with changed units or codes."""
+    """Measure how far each encounter column's values move from month to month, as with changed units or codes."""
     return drift.monthly_drift(load(spark, data_dir, "encounters").drop(ROW_NO), "created_at")
 
 

@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT date_trunc('month', created_at)::DATE AS month_start, COLUMNS(* EXCLUDE (row_no, created_at, modified_at))::VARCHAR
+    SELECT date_trunc('month', created_at)::DATE AS month_start,
+        COLUMNS(* EXCLUDE (row_no, created_at, modified_at))::VARCHAR
     FROM encounters
     WHERE created_at IS NOT NULL
 ), cells AS (

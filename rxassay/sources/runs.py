@@ -15,7 +15,7 @@ from rxassay.sources.scratch import checkpoint
 _BLOCK = ["file_path", "run_no", "first_record"]
 
 _SHARED_LAYOUTS = " + ".join(
-    f"if(forall(part.cells, cell -> {fits_layout('cell', layout)}), {1 << bit}, 0)" for bit, layout in enumerate(LAYOUTS)
+    f"if(forall(part.cells, cell -> {fits_layout('cell', name)}), {1 << bit}, 0)" for bit, name in enumerate(LAYOUTS)
 )
 _EVIDENCE = record(
     data_type="part.data_type",
@@ -64,7 +64,8 @@ def _places(described: DataFrame) -> DataFrame:
 def joined_runs(blocks: DataFrame) -> DataFrame:
     """The blocks of ``Sheets``, from blocks that only know their own run."""
     size = "coalesce(array_size(get(columns, 0).cells), 0)"
-    described = checkpoint(project(blocks, *_BLOCK, "error", size=size, evidence=f"transform(columns, part -> {_EVIDENCE})"))
+    evidence = f"transform(columns, part -> {_EVIDENCE})"
+    described = checkpoint(project(blocks, *_BLOCK, "error", size=size, evidence=evidence))
     facts = Lookup(_places(described).join(_whole_columns(described).hint("merge"), "file_path", "left"), *_BLOCK)
     part = """struct(
         part.column_sequence, part.column_name, part.clean_name, part.kept,
@@ -72,7 +73,8 @@ def joined_runs(blocks: DataFrame) -> DataFrame:
         coalesce(get(wholes, at).is_wide, false) AS is_wide,
         get(cells_before, at) AS previous,
         part.cells)"""
-    placed = derive(facts.join(blocks), columns=once(f"if(file_error IS NULL, transform(columns, (part, at) -> {part}), NULL)"))
+    columns = f"if(file_error IS NULL, transform(columns, (part, at) -> {part}), NULL)"
+    placed = derive(facts.join(blocks), columns=once(columns))
     settled = derive(
         placed,
         error="file_error",

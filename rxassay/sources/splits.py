@@ -43,9 +43,9 @@ class Storage:
         """The file system of a location, and the path within it."""
         if location.startswith("file:"):
             return fs.LocalFileSystem(), re.sub("^file:/*", "/", location)
-        scheme, _, host, *names = re.sub("^s3[an]:", "s3:", location).split("/")
-        system, top = self._connect(quote(f"{scheme}//{host}/", safe="/:@"))
-        return system, "/".join([top.rstrip("/"), *names])
+        store, path = re.fullmatch("(?s)([^/]+(?://[^/]*)?)/?(.*)", re.sub("^s3[an]:", "s3:", location)).groups()
+        system, top = self._connect(quote(f"{store}/", safe="/:@"))
+        return system, f"{top.rstrip('/')}/{path}"
 
     def open(self, location: str) -> pa.NativeFile:
         system, path = self.resolve(location)
@@ -117,11 +117,14 @@ def for_each_row(frame: DataFrame, work: Callable[[Storage, dict], Iterable[dict
     return in_tasks(frame, lambda storage, rows: (made for row in rows for made in work(storage, row)), ddl)
 
 
-def for_each_file(splits: DataFrame, work: Callable[[Storage, list[list[dict]]], Iterable[dict]], ddl: str) -> DataFrame:
+def for_each_file(
+    splits: DataFrame, work: Callable[[Storage, list[list[dict]]], Iterable[dict]], ddl: str
+) -> DataFrame:
     """Give ``work`` the short rows that describe one file's splits, in order, as one list for each of its parts."""
 
     def on_files(storage: Storage, rows: Iterator[dict]) -> Iterator[dict]:
         for _, own in groupby(rows, itemgetter("file_path")):
             yield from work(storage, [list(part) for _, part in groupby(own, itemgetter("location"))])
 
-    return in_tasks(splits.repartition("file_path").sortWithinPartitions("file_path", "location", "start"), on_files, ddl)
+    ordered = splits.repartition("file_path").sortWithinPartitions("file_path", "location", "start")
+    return in_tasks(ordered, on_files, ddl)

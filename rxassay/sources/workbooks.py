@@ -151,7 +151,7 @@ def _values(record: _Record, width: int) -> _Record:
     return index, {at: cell for at, cell in sorted(cells.items()) if at < width and cell[0] not in NULL_TOKENS}
 
 
-def _cut(records: Iterable[_Record], height: int, span: int, most_cells: int) -> Iterator[tuple[int, int, list[_Record]]]:
+def _cut(records: Iterable[_Record], height: int, span: int, most_cells: int) -> Iterator[tuple[int, int, list]]:
     """Consecutive stretches that cover a sheet: the records before each, its size and its filled records."""
     skipped, held, held_cells = 0, [], 0
     for index, cells in chain(records, [(height - 1, {})]):
@@ -224,7 +224,8 @@ def sparse_blocks(files: DataFrame) -> DataFrame:
 def sheet_shapes(blocks: DataFrame) -> DataFrame:
     """One row per workbook, whatever its extent."""
     firsts = blocks.where("skipped = 0")
-    return project(firsts, "file_path", "error", "total_rows", "bigint(array_size(header)) AS total_columns", "filled_cells")
+    width = "bigint(array_size(header)) AS total_columns"
+    return project(firsts, "file_path", "error", "total_rows", width, "filled_cells")
 
 
 def filled_cells(blocks: DataFrame) -> DataFrame:

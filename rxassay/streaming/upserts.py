@@ -100,7 +100,7 @@ class KeyedTable(DeltaTable):
         placed.hint("rebalance", "key_bucket").write.parquet(f"{self.folder}/{name}", partitionBy="key_bucket")
         written = self.spark.read.schema(placed.schema).parquet(f"{self.folder}/{name}")
         sizes = dict(written.groupBy("key_bucket").count().collect())
-        return [span | {"folder": f"{name}/key_bucket={at}", "rows": sizes.get(at, 0)} for at, span in enumerate(ranges)]
+        return [one | {"folder": f"{name}/key_bucket={at}", "rows": sizes.get(at, 0)} for at, one in enumerate(ranges)]
 
 
 def _ranges(low: int, high: int, count: int) -> list[dict]:

@@ -94,6 +94,10 @@ def read_workbooks(data):
     return _cells(readable(data, ".xlsx"))
 
 
+def filled_workbook_cells(data):
+    return [(*cell[:3], cell[4]) for cell in read_workbooks(data) if cell[4] is not None]
+
+
 def file_shapes(data):
     contents = {row["file_path"]: row["file_bytes"] for row in data["landing_files"]}
     for path, sheet in _read(data, ".csv").items():
@@ -518,5 +522,6 @@ def curate_workbooks(data):
             for number, record in records.items()
             for at, cell in enumerate(record)
         )
-        before, after = (_profile(side, rules(path)).scores[-1] for side in (raw, _as_text(raw.header, records.values())))
+        curated = _as_text(raw.header, records.values())
+        before, after = (_profile(side, rules(path)).scores[-1] for side in (raw, curated))
         yield path, "ok", *shape, before, len(records), changes, after

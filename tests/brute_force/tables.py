@@ -516,13 +516,22 @@ def _format_of(text):
     return "".join("9" if character.isdecimal() else character for character in worded)
 
 
+@cache
+def _formatted_columns(data):
+    def examined(table, values):
+        cells = ((row["row_no"], text) for row, text in zip(data[table], values) if isinstance(text, str))
+        return [(number, text, _format_of(text)) for number, text in cells if v.strip(text) and text not in v.NULLS]
+
+    return [(table, name, examined(table, values)) for table, name, values in every_column(data)]
+
+
+def column_formats(data):
+    counts = Counter((table, name, cell[2]) for table, name, cells in _formatted_columns(data) for cell in cells)
+    return [(*key, count) for key, count in counts.items()]
+
+
 def find_format_outliers(data):
-    for table, name, values in every_column(data):
-        cells = [
-            (row["row_no"], text, _format_of(text))
-            for row, text in zip(data[table], values)
-            if isinstance(text, str) and v.strip(text) and text not in v.NULLS
-        ]
+    for table, name, cells in _formatted_columns(data):
         counts = Counter(cell[2] for cell in cells)
         rare = [cell for cell in cells if 100 * counts[cell[2]] < len(cells)]
         if rare and 100 * len(rare) <= 5 * len(cells):
@@ -538,6 +547,6 @@ def value_drift(data):
         now, before = (Counter(row[name] for row in side if not v.is_missing(row[name])) for side in (rows, earlier))
         label, counts = kind(data, "encounters", name), (now.total(), before.total())
         if now and before and label != "datetime":
-            gaps = [Fraction(now[value], counts[0]) - Fraction(before[value], counts[1]) for value in sorted(now | before)]
+            gaps = [Fraction(now[x], counts[0]) - Fraction(before[x], counts[1]) for x in sorted(now | before)]
             distance = sum(map(abs, gaps)) / 2 if label == "string" else max(map(abs, accumulate(gaps)))
             yield month, name, *counts, len(now.keys() - before.keys()), float(distance)

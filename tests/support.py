@@ -65,7 +65,8 @@ def assert_same_rows(actual, expected):
 
 def assert_sheets_equal(sheets, expected):
     """Stored blocks hold what the plain readers give for each path, or an error where those give None."""
-    found = grouped(sorted(sheets.blocks.toArrow().to_pylist(), key=itemgetter("first_record")), itemgetter("file_path"))
+    blocks = sorted(sheets.blocks.toArrow().to_pylist(), key=itemgetter("first_record"))
+    found = grouped(blocks, itemgetter("file_path"))
     assert found.keys() == expected.keys()
     for path, sheet in expected.items():
         if sheet is None:
@@ -74,8 +75,10 @@ def assert_sheets_equal(sheets, expected):
         records = []
         for block in found[path]:
             columns = block["columns"]
-            assert (block["error"], block["first_record"], block["total_rows"]) == (None, len(records) + 1, len(sheet.records)), path
-            assert [(part["column_name"], part["data_type"]) for part in columns] == list(zip(sheet.header, sheet.types)), path
+            assert block["error"] is None, path
+            assert (block["first_record"], block["total_rows"]) == (len(records) + 1, len(sheet.records)), path
+            assert [part["column_name"] for part in columns] == sheet.header, path
+            assert [part["data_type"] for part in columns] == sheet.types, path
             for at in filter(sheet.is_numeric, range(len(columns))):
                 assert columns[at]["previous"] == (records[-1][at] if records else None), path
             records += map(list, zip(*(part["cells"] for part in columns)))

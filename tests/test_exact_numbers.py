@@ -46,11 +46,14 @@ def test_spelling_and_order_follow_the_exact_value(spark):
     assert sorted(spellings, key=lambda value: spellings[value][1]) == sorted(spellings)
 
 
-@pytest.mark.parametrize("limits", [{}, TINY_LIMITS | {"spark.rxassay.blockRecords": "2", "spark.rxassay.taskRows": "4"}])
+@pytest.mark.parametrize(
+    "limits", [{}, TINY_LIMITS | {"spark.rxassay.blockRecords": "2", "spark.rxassay.taskRows": "4"}]
+)
 def test_the_three_stages_agree_on_long_numbers(spark, cases, limits):
     lines = [COLUMNS, *zip(*COLUMNS.values())]
     content = "\n".join(",".join(map(str, line)) for line in lines).encode()
-    files = local_table(spark, [("ids.csv", None, content)], "file_path string, modified_at timestamp, file_bytes binary")
+    file_ddl = "file_path string, modified_at timestamp, file_bytes binary"
+    files = local_table(spark, [("ids.csv", None, content)], file_ddl)
     # All columns are checked for repeats, and the strict flag makes the repair drop those of the two identifiers.
     flags = [(at, "ids", name, "Yes" if name in ("Scan ID", "Key") else "Y") for at, name in enumerate(COLUMNS)]
     flagged = local_table(spark, flags, "rule_id bigint, file_name string, column_name string, is_unique string")
@@ -63,7 +66,7 @@ def test_the_three_stages_agree_on_long_numbers(spark, cases, limits):
         records = repaired_records(FileRepair(rules, matcher).blocks(sheets)).select("record_no", "fields")
         curated = dict(zip(COLUMNS, zip(*(fields for _, fields in sorted(rows_of(records))))))
     assert unique == {"Serial": True, "Scan ID": True, "Key": True, "Dose": False}
-    assert {check.column_name: check.hits for check in profile.checks} == {"Serial": 0, "Scan ID": 0, "Key": 0, "Dose": 3}
+    assert {check.column_name: check.hits for check in profile.checks} == dict.fromkeys(COLUMNS, 0) | {"Dose": 3}
     assert [(measure.column_name, measure.hits) for measure in profile.measures] == [("Dose", 2)]
     assert curated == {
         "Serial": tuple(str(LONG_ID + step) for step in (1, 2, 3, 4, 7)),

@@ -26,7 +26,8 @@ ROWS = 20_000
 
 
 def table_of(spark, columns, kind="double"):
-    return local_table(spark, list(zip(*columns.values())), ", ".join(f"{name} {kind}" for name in columns)).repartition(5)
+    ddl = ", ".join(f"{name} {kind}" for name in columns)
+    return local_table(spark, list(zip(*columns.values())), ddl).repartition(5)
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,7 @@ def test_selection_gives_the_exact_statistics_and_tells_keys_from_measures(spark
     with settings(spark, {"spark.rxassay.taskRows": "1000"}):
         assert selection.is_tall(table)
         described = rows_of(describe_tables({"table": table}))
-    expected = [("table", name, *v.described(values).values()) for name, values in tall_columns.items() if name != "key"]
+    expected = [("table", name, *v.described(tall_columns[name]).values()) for name in tall_columns if name != "key"]
     assert_same_rows(described, expected)
 
 

@@ -103,7 +103,7 @@ def test_quoted_line_breaks_are_read_right_wherever_a_large_file_is_split(spark,
 
 @pytest.mark.parametrize(
     "content, reason",
-    [("a,b\n1\n1,2,,4\n", "longer than its header"), ('a,b\n1,"2\n3,4\n', "unclosed quote"), ("\n", "no header")],
+    [("a,b\n1\n1,2,,4\n", "longer than the header"), ('a,b\n1,"2\n3,4\n', "unclosed quote"), ("\n", "no header")],
 )
 def test_a_damaged_large_csv_file_is_refused(spark, tmp_path, content, reason):
     (tmp_path / "large.csv").write_text(content)

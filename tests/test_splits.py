@@ -47,7 +47,8 @@ def test_the_loop_takes_a_folder_with_large_files_beside_small_ones(spark, cases
     contents["Süd/scans.csv"] = "\n".join(["Scan ID,Product Name,Note,Quantity", *records]).encode()
     contents["Süd/broken late.csv"] = b"a,b\n" + b"1,2\n" * 9_000 + b"1,2,3\n"
     delivered = [{"file_path": path, "file_bytes": content} for path, content in contents.items()]
-    expected = v.Data(write_tables(tmp_path, schemas, {name: data[name] for name in names} | {"landing_files": delivered}))
+    tables = {name: data[name] for name in names} | {"landing_files": delivered}
+    expected = v.Data(write_tables(tmp_path, schemas, tables))
     registry = [[row["source_name"], row["source_id"]] for row in data["source_registry"]]
     inputs = {
         "_sources.xlsx": workbook([["Source Name", "Source Id"], *registry]),
@@ -75,7 +76,8 @@ def test_a_large_file_is_written_and_read_back_in_pieces(spark, tmp_path, monkey
         write_folder(pieces, f"{tmp_path}/zone", has_large_files=True)
         sheets = Sheets.read(list_written_folder(spark, f"{tmp_path}/zone"))
     written = tmp_path / "zone/a/big.csv"
-    assert b"".join(part.read_bytes() for part in ([written] if is_mounted else sorted(written.iterdir()))) == b"".join(lines)
+    parts = [written] if is_mounted else sorted(written.iterdir())
+    assert b"".join(part.read_bytes() for part in parts) == b"".join(lines)
     assert_sheets_equal(sheets, {"a/big.csv": read_csv(b"".join(lines)), "small.csv": read_csv(b"x\n1\n")})
     assert sheets.blocks.where("size(columns[0].cells) > 5").isEmpty()
 
@@ -96,7 +98,9 @@ def test_a_json_array_keeps_its_positions_wherever_it_is_split(spark, tmp_path,
     assert sorted(entries) == [(at, *record) for at, record in enumerate(expected, start=1)]
 
 
-@pytest.mark.parametrize("text", ['[{},  {"a": "}]', "[{},  {}", "[{},     ,{}]", "[{}, {},]", "[{}, {}] x", "[NaN]", " "])
+@pytest.mark.parametrize(
+    "text", ['[{},  {"a": "}]', "[{},  {}", "[{},     ,{}]", "[{}, {},]", "[{}, {}] x", "[NaN]", " "]
+)
 def test_invalid_json_is_refused(spark, tmp_path, text):
     (tmp_path / "names.json").write_text(text)
     with settings(spark, {SPLIT_BYTES: "4"}), pytest.raises(ValueError, match="valid JSON"):
@@ -118,4 +122,5 @@ def test_lines_are_read_under_names_that_spark_would_pass_over(spark, tmp_path):
         assert sorted(rows_of(read_url_list(spark, f"{tmp_path}/_urls.txt"))) == [
             (at, url, 1) for at, url in enumerate(urls, start=1)
         ]
-        assert [row[:2] for row in sorted(rows_of(read_dictionary(spark, f"{tmp_path}/.names")))] == [(1, "Velo"), (2, None)]
+        entries = sorted(rows_of(read_dictionary(spark, f"{tmp_path}/.names")))
+    assert [entry[:2] for entry in entries] == [(1, "Velo"), (2, None)]

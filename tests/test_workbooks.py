@@ -49,10 +49,15 @@ def test_a_vast_sheet_is_measured_and_read_by_its_filled_cells(spark):
 def test_a_long_sheet_is_read_in_blocks_and_typed_as_a_whole(spark):
     header = ["Count", "Late float", "When", "Late date", "Text date", None, "Sparse"]
     records = [
-        [at, at + 0.5 * (at > 300), MOMENT, MOMENT if at > 250 else None, MOMENT if at else "2024-01-01", None, at % 90 or "x"]
+        [
+            *(at, at + 0.5 * (at > 300)),
+            *(MOMENT, MOMENT if at > 250 else None, MOMENT if at else "2024-01-01"),
+            *(None, at % 90 or "x"),
+        ]
         for at in range(350)
     ]
-    contents = {"long.xlsx": workbook([header, *records]), "gaps.xlsx": workbook([["a", "b"], [1], *[[]] * 320, [None, 2]])}
+    with_gaps = [["a", "b"], [1], *[[]] * 320, [None, 2]]
+    contents = {"long.xlsx": workbook([header, *records]), "gaps.xlsx": workbook(with_gaps)}
     expected = {path: read_workbook(content) for path, content in contents.items()}
     contents["damaged late.xlsx"] = rewritten(contents["long.xlsx"], ("<v>349</v>", "<v>349</x>"))
     with settings(spark, {"spark.rxassay.taskRows": "200"}):
@@ -65,9 +70,11 @@ def test_a_long_sheet_is_read_in_blocks_and_typed_as_a_whole(spark):
 
 
 def test_workbooks_with_rules_are_curated_beside_damaged_and_vast_ones(spark, schemas, tmp_path):
-    records = [[1, "Zorbatx", MOMENT, 5], [], [1, "Velo", None, 5], [2, "Velo", "junk", 5], [3, None, None, 5], [4, None, None, 90]]
+    records = [[1, "Zorbatx", MOMENT, 5], [], [1, "Velo", None, 5], [2, "Velo", "junk", 5]]
+    records += [[3, None, None, 5], [4, None, None, 90]]
     stock = workbook([["Item ID", "Product Name", "Expiry Date", "Quantity"], *records])
-    contents = {"A/Stock.xlsx": stock, "B/Stock.xlsx": stock[:99], "C/Stock.xlsx": FAR_CORNERS, "vast.xlsx": FAR_CORNERS}
+    contents = {"A/Stock.xlsx": stock, "B/Stock.xlsx": stock[:99]}
+    contents |= dict.fromkeys(("C/Stock.xlsx", "vast.xlsx"), FAR_CORNERS)
     tables = {
         "landing_files": [{"file_path": path, "file_bytes": content} for path, content in contents.items()],
         "file_rules": [{"rule_id": 1, "file_name": "stock", "column_name": "Item ID", "is_unique": "Yes"}],
