@@ -116,7 +116,8 @@ def _cut_segments(turns: DataFrame, editor: RoleEditor, segment_bytes: int, most
 
     final = record(turn="element_at(turns, -1).turn", role="left(element_at(turns, -1).role, 1)")
     outlines = project(segments, *_SEGMENT, "kinds", final=final)
-    steps = checkpoint(_applied(outlines, lambda kinds: _as_one_step(editor.steps(kinds)), _STEP, "kinds").drop("kinds"))
+    tabled = _applied(outlines, lambda kinds: _as_one_step(editor.steps(kinds)), _STEP, "kinds")
+    steps = checkpoint(tabled.drop("kinds"))
     ends = _end_states(steps, most_bytes // segment_bytes, fan_in=max(2, segment_bytes // _TURN_BYTES))
     neighbours = project(steps, *_SEGMENT, before="lag(final) OVER (PARTITION BY conversation ORDER BY segment)")
     return Lookup(ends.join(neighbours.hint("merge"), _SEGMENT), *_SEGMENT).join(segments)

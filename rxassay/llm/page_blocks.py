@@ -148,7 +148,8 @@ class _Page:
             skeleton = xxh3_64_intdigest(f"{tag} {named.get('class', '')}".encode(), seed=element.skeleton)
             words = _marking_words(tag, labels, in_article=bool(self._depths["article"] or self._depths["main"]))
             may_wrap = tag in ("div", "section", "article", "main", "form") and words <= _LAYOUT_WORDS
-            element = _Element(tag, path, path, len(self.blocks), 0, skeleton, bool(words) or tag in _MARKING_TAGS, may_wrap)
+            is_marked = bool(words) or tag in _MARKING_TAGS
+            element = _Element(tag, path, path, len(self.blocks), 0, skeleton, is_marked, may_wrap)
             self.elements.append(element)
         is_hidden = tag not in ("html", "body") and ("hidden" in named or _HIDING_STYLE.search(named.get("style", "")))
         is_advert = tag in _INLINE_BOXES and any(words & _ADVERT_WORDS and words <= _MARKUP_WORDS for words in labels)
@@ -246,7 +247,8 @@ def _beside_story(page: _Page, standings: list[int]) -> list[bool]:
     """For each block, whether it lies outside the story and outside the box that holds a guessed story."""
     fullest = _fullest_box(page.blocks) if GUESSED in standings else None
     around = _covered([element for element in page.elements if element.digest == fullest], len(standings))
-    return [standing == OUTSIDE and not is_inside and fullest != page.root.digest for standing, is_inside in zip(standings, around)]
+    has_box = fullest != page.root.digest
+    return [has_box and standing == OUTSIDE and not is_inside for standing, is_inside in zip(standings, around)]
 
 
 def page_blocks(html: str) -> list[tuple[str, int, int, int | None, int, bool]]:

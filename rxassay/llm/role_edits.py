@@ -125,5 +125,6 @@ class RoleEditor:
         total, script = 0, []
         for at, (before, after) in enumerate(crossings(self.steps(kinds), entry, goal)):
             total += self._steps[kinds[at]][before][after]
-            script += [(edit, role, None if edit == "I" else at) for edit, role in self._edits[kinds[at], before, after]]
+            edits = self._edits[kinds[at], before, after]
+            script += [(edit, role, None if edit == "I" else at) for edit, role in edits]
         return total, script

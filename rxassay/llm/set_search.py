@@ -99,7 +99,8 @@ class SetSearch:
     def _with_cell_counts(self, members: DataFrame) -> tuple[DataFrame, bool]:
         """Add the number of ``cells`` that each member's block fills, and tell whether any fills several."""
         members = members.distinct()
-        sizes = summarize(members, ["block"], cells=f"int(least(ceil(sum(size) / {self.cell_shingles}), count(*) div 2))")
+        cells = f"int(least(ceil(sum(size) / {self.cell_shingles}), count(*) div 2))"
+        sizes = summarize(members, ["block"], cells=cells)
         stored, measured = self.work.measured(Lookup(sizes, "block").join(members), large="count_if(cells > 1)")
         return stored, measured["large"] > 0
 

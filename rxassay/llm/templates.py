@@ -1,6 +1,6 @@
 """The main text of web pages, by removing each site's template.
 
-A template is the element subtrees that recur across the pages of one host (Gibson, Punera and Tomkins, WWW 2005). A menu
+A template is the element subtrees that recur across the pages of a host (Gibson, Punera and Tomkins, WWW 2005). A menu
 or an advert whose words change from page to page recurs by its skeleton of tags and classes.
 
 Pages are parsed once, where they lie. Only digests are counted, and only extracted text is stored.
@@ -9,7 +9,7 @@ Pages are parsed once, where they lie. Only digests are counted, and only extrac
 from pyspark.sql import DataFrame
 
 from rxassay.functions.sql import derive, let, literal, project, summarize
-from rxassay.llm.page_blocks import BLOCKS_TYPE, DECLARED, GUESSED, INSET, OUTSIDE, page_blocks
+from rxassay.llm.page_blocks import BLOCKS_TYPE, GUESSED, INSET, OUTSIDE, page_blocks
 from rxassay.llm.rows import for_each_text
 from rxassay.llm.urls import url_host
 from rxassay.operators.skew import Lookup

@@ -49,7 +49,7 @@ class SliceIndex:
         """For each point, the mask of the entries that lie within its radius in every dimension."""
         radius, masks = self._radius(points), self._prefixes[0, -1]
         for coordinates, prefixes, own in zip(self._sorted, self._prefixes, points.T):
-            first, last = np.searchsorted(coordinates, own - radius), np.searchsorted(coordinates, own + radius, "right")
+            first, last = coordinates.searchsorted(own - radius), coordinates.searchsorted(own + radius, "right")
             masks = masks & (prefixes[last] ^ prefixes[first])
         return masks
 
@@ -108,7 +108,7 @@ class Codebooks:
         yield pa.record_batch({"slot": used, "total": sums.flat[used], "members": counts.flat[used]})
 
     def refined(self, vectors: DataFrame) -> Self:
-        """One round of Lloyd's algorithm. A task sends on one sum per codebook component, however many rows it reads."""
+        """One round of Lloyd's algorithm. A task sends on one sum per codebook component, however much it reads."""
         partial = vectors.mapInArrow(self._task_totals, "slot bigint, total bigint, members bigint")
         totals = summarize(partial, ["slot"], total="sum(cast(total AS decimal(28)))", members="sum(members)")
         entries = self.entries.copy()
@@ -142,7 +142,8 @@ def fit_codebooks(
     blank = Codebooks(np.zeros((parts, 0, math.ceil((longest or 1) / parts)), np.int64), scale)
     if not seeds:
         return blank
-    books = replace(blank, entries=blank.integer_parts(pa.array([seed for (seed,) in seeds], pa.list_(pa.float64())))[1])
+    _, seed_parts = blank.integer_parts(pa.array([seed for (seed,) in seeds], pa.list_(pa.float64())))
+    books = replace(blank, entries=seed_parts)
     for _ in range(rounds):
         books = books.refined(rows.drop("key"))
     return books

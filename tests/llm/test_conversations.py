@@ -17,7 +17,8 @@ ROLES = {"s": "system", "u": "user", "a": "assistant", "o": "tool", "x": "user"}
 def turns_of(kinds):
     """Made-up turns of the given kinds."""
     return [
-        (ROLES[kind.lower()], "" if kind == "x" else f"Turn {at}" + "." * kind.islower()) for at, kind in enumerate(kinds)
+        (ROLES[kind.lower()], "" if kind == "x" else f"Turn {at}" + "." * kind.islower())
+        for at, kind in enumerate(kinds)
     ]
 
 
@@ -29,8 +30,10 @@ def odd_turns(seed):
         for at in range(length):
             turn = generator.choice([at, at, at, at + 3, None])
             role = generator.choice([*[("user", "assistant")[at % 2]] * 6, "system", "usr", "User", "", None])
-            rows += [(conv_id, turn, role, generator.choice([*texts, *[f"Line {at}."] * 15]))] * generator.choice([1] * 9 + [2])
-    return [*rows, (50, 1, "user", "long " * 300_000 + "?"), (50, 2, "assistant", "Yes."), *[(51, 0, "user", "Hi.")] * 60]
+            text = generator.choice([*texts, *[f"Line {at}."] * 15])
+            rows += [(conv_id, turn, role, text)] * generator.choice([1] * 9 + [2])
+    rows += [(50, 1, "user", "long " * 300_000 + "?"), (50, 2, "assistant", "Yes.")]
+    return rows + [(51, 0, "user", "Hi.")] * 60
 
 
 @pytest.mark.parametrize("costs", [EditCosts(), EditCosts(1, 1, 1, 0), EditCosts(9, 9, 1, 2), EditCosts(0, 0, 2, 5)])
@@ -65,7 +68,8 @@ def test_reports_and_turns_equal_the_plain_repair_however_conversations_are_cut(
 def test_edits_keep_the_given_columns_and_leave_them_null_in_inserted_turns(spark):
     # A made-up chat in which nobody answers.
     rows = [(1, 0, "user", "Hi."), (1, 1, "user", "Hello!"), (1, 2, "user", "Hi."), (1, 3, "user", "Well?")]
-    given = with_clashes(documents(spark, rows, TURN_DDL), "edit", "segment").selectExpr("*", "map(turn, role) AS `a.b`")
+    turns = documents(spark, rows, TURN_DDL).selectExpr("*", "map(turn, role) AS `a.b`")
+    given = with_clashes(turns, "edit", "segment")
     edits = ConversationRepair(given).edits().orderBy("place").collect()
     assert [(row.conv_id, row.turn, row.edit, row.fault, row.role, row.text) for row in edits] == [
         (1, 0, "K", None, "user", "Hi."),

@@ -43,7 +43,8 @@ def plain_chunks(text, window=2, min_lines=2):
         return (reduce(xor, (value << turns | value >> (64 - turns) for value, turns in around)) + 2**63) % 2**64
 
     gaps = range(min_lines, len(own) - min_lines + 1)
-    cuts = [gap for gap in gaps if all(rolled(gap) < rolled(gap + step) for step in range(1 - min_lines, min_lines) if step)]
+    near = [step for step in range(1 - min_lines, min_lines) if step]
+    cuts = [gap for gap in gaps if all(rolled(gap) < rolled(gap + step) for step in near)]
     return ["\n".join(own[start:stop]) for start, stop in pairwise([0, *cuts, len(own)])]
 
 
@@ -95,7 +96,8 @@ def test_later_copies_go_however_far_they_are_shifted(spark, expected):
 
 
 def test_the_chunks_alone_find_a_shifted_passage_but_for_its_ends(spark):
-    result = remove_repeated_chunks(documents(spark, ROWS[:39]), Chunking(run_words=10**9)).where("doc_id > 1").collect()
+    without_pairs = Chunking(run_words=10**9)
+    result = remove_repeated_chunks(documents(spark, ROWS[:39]), without_pairs).where("doc_id > 1").collect()
     assert not any(line in row.text for row in result for line in PASSAGE[8:-8])
 
 

@@ -134,7 +134,8 @@ def test_other_lines_link_a_quote_only_if_its_whole_text_and_longest_line_find_n
 def test_a_short_line_links_as_the_last_resort_and_an_escaped_mark_is_no_quote(spark):
     texts = ["Hello Sam,\nIs Friday okay?", "> Is Friday okay?\nTry this:\n \\>>> print(1)\n\\\\> 1"]
     result = thread_messages(documents(spark, [(at, at, "user", text) for at, text in enumerate(texts)], MESSAGE_DDL))
-    assert result.where("message_id = 1").select("reply_to", "content").first() == (0, "Try this:\n >>> print(1)\n\\> 1")
+    reply = result.where("message_id = 1").first()
+    assert (reply.reply_to, reply.content) == (0, "Try this:\n >>> print(1)\n\\> 1")
 
 
 def test_no_messages_give_no_chats(spark):

@@ -116,7 +116,7 @@ def test_no_pages_give_no_rows(spark):
         ("<form><h1>T</h1><p>all in a form</p><div class='ad-slot'>buy</div></form>", ["T", "all in a form"]),
         ("<p>seen<span hidden>not</span><button>no</button><div style='display: none'><p>not</div>", ["seen"]),
         ("<div class='has-sidebar'><h2>T</h2><p>story</div><p>c</p>", ["T", "story", "c"]),
-        ("<h1>T</h1><div class='sidebar-left'><p>the whole story<div class=sidebar>s</div></div>", ["T", "the whole story"]),
+        ("<h1>T</h1><div class='sidebar-left'><p>whole story<div class=sidebar>s</div></div>", ["T", "whole story"]),
         ("<form><article><h2>T</h2><p>the whole story</article></form><nav>n</nav>", ["T", "the whole story"]),
         ("<h2>T</h2><p>s</p><div id=comments><h3>Comments</h3><p>far longer than the story</div>", ["T", "s"]),
         ("<article><h1>T</h1><div id=related-work>a</div><div class='related-posts'>b</div></article>", ["T", "a"]),
@@ -137,7 +137,8 @@ def test_recurrence_alone_removes_what_a_plain_count_of_boxes_would(spark, min_p
     rows, expected = [], {}
     for at, names in boxes.items():
         beside = "".join(f"<div class=k{name}>box {at} {name}</div>" for name in names)
-        rows.append((at, f"http://site{at % 2}.example/", f"<div><p>{sentence(at)}<ul><li>item {at}</ul></div>{beside}"))
+        story = f"<div><p>{sentence(at)}<ul><li>item {at}</ul></div>"
+        rows.append((at, f"http://site{at % 2}.example/", story + beside))
         rare = (f"box {at} {name}" for name in names if counts[at % 2, name] < min_pages)
         expected[at] = "\n".join([sentence(at), f"item {at}", *rare])
     result = extract_main_text(documents(spark, rows, PAGE_DDL), min_pages, use_markup=False)
