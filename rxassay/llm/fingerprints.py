@@ -145,7 +145,7 @@ def compare_versions(pairs: DataFrame, old: str, new: str, width: int = WIDTH) -
     ``sketch_width`` that told them, and ``likeness``: the paragraphs in both versions over those in either.
 
     A null text is an empty one, and two empty texts have a likeness of 1. Each row stands alone, so repeated rows get
-    the same result. Columns named like the results are replaced.
+    the same result. Columns named like the results are replaced. No rows in means no rows out.
     """
     digests = packed(pairs, old=paragraph_digests(quoted(old)), new=paragraph_digests(quoted(new)))
     rows = derive(digests, old_fingerprint=_fingerprint("old", width), new_fingerprint=_fingerprint("new", width))

@@ -103,7 +103,7 @@ def plan_mixes(
 
     Null is a source like any other. A source without a positive weight gives nothing, and of two weights the larger
     counts. Null and empty texts have size 0. Rows of a source with the same ``doc_id``, null included, are taken
-    together. Every row is returned, and columns named like the results are replaced.
+    together. Every row is returned, and columns named like the results are replaced. No rows in means no rows out.
     """
     planned = _planned(documents, weights, budgets, max_epochs, size, seed)
     return unpacked(planned, size="size", source_size="source_size", targets="quotas.target", copies="copies")
@@ -117,6 +117,9 @@ def take_mix(
     size: str = WORD_COUNT,
     seed: int = 0,
 ) -> DataFrame:
-    """The mix that ``plan_mixes`` plans for one budget: each row once per copy, with its ``epoch`` from 1."""
+    """The mix that ``plan_mixes`` plans for one budget: each row once per copy, with its ``epoch`` from 1.
+
+    A column that is already named ``epoch`` is replaced.
+    """
     taken = _planned(documents, weights, [budget], max_epochs, size, seed).where("copies[0] > 0")
     return unpacked(project(taken, "row", epoch="explode(sequence(1, copies[0]))"), epoch="epoch")

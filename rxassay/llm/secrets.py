@@ -106,7 +106,7 @@ def scan_secrets(versions: DataFrame, ledger: str, rules: Sequence[SecretRule] =
     recorded all at once or not at all, so a stopped run can simply be repeated.
 
     Every row is returned with all its columns, such as a path and a commit; one named ``findings`` is replaced. A null
-    text is an empty one and has no findings. Rows with the same text share one scan.
+    text is an empty one and has no findings. Rows with the same text share one scan. No rows in means no rows out.
     """
     spark, rules = versions.sparkSession, list(dict.fromkeys(rules))
     if not rules:
