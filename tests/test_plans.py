@@ -5,11 +5,13 @@ import re
 import pytest
 
 from rxassay.jobs import JOBS
-from rxassay.operators import table_catalog
+from rxassay.operators import file_repair, table_catalog
 from rxassay.operators.cells import Cells
 from rxassay.operators.matching import NameMatcher
+from rxassay.operators.rules import FileRules
 from rxassay.operators.table_profile import measure_pairs
-from rxassay.sources.tables import load, spread
+from rxassay.sources.sheets import Sheets
+from rxassay.sources.tables import load, load_all, spread
 from tests.support import plan_of
 
 
@@ -49,6 +51,14 @@ def test_names_meet_entries_only_through_keys(spark, cases):
     assert "ReadSchema: struct<product_name:string>" in plan
 
 
+def test_the_repair_of_a_zone_shuffles_no_block(spark, cases, monkeypatch):
+    files, rules, names = load_all(spark, cases["small"].folder, "landing_files", "file_rules", "drug_dictionary")
+    plans = []
+    monkeypatch.setattr(file_repair, "checkpoint", lambda frame: plans.append(plan_of(frame)) or frame)
+    file_repair.FileRepair(FileRules(rules), NameMatcher(names)).blocks(Sheets.read(files))
+    assert "kept" in plans[0] and steps(plans[0], "Exchange") == 0
+
+
 def test_only_small_inputs_are_spread(spark):
     assert steps(plan_of(spread(spark.range(10**6), "id")), "Exchange") == 1
     assert steps(plan_of(spread(spark.range(10**12), "id")), "Exchange") == 0
