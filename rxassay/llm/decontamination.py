@@ -40,7 +40,7 @@ class Commonplace:
     Finding it shows no leak. A longer item is a leak however often it was copied.
     """
 
-    max_chars: int = 40
+    max_chars: int = 19
     min_documents: int = 10
     min_share: float = 0.01
 

@@ -61,7 +61,13 @@ def test_exactly_the_copies_within_the_budget_are_found(spark, block_chars):
     corpus = with_clashes(documents(spark, rows), "matches", "further")
     result = find_contamination(corpus, with_clashes(benchmark), block_chars=block_chars).collect()
     assert len(result) == len(rows) and 100 < sum(row.contaminated for row in result) < 250
-    assert all(row.matches == plain_matches(row.text) and row.contaminated == bool(row.matches) for row in result)
+    expected = [plain_matches(row.text) for row in result]
+    # The typing errors leave the one-letter item in so many documents that it is commonplace.
+    holders = sum((SHORT_ITEM[0], 0) in matches for matches in expected)
+    assert commonplace_items(corpus, benchmark).collect() == [(SHORT_ITEM[1], holders)]
+    for row, matches in zip(result, expected):
+        assert row.matches == [match for match in matches if match[0] != SHORT_ITEM[0]]
+        assert row.contaminated == bool(row.matches)
     assert_extras_survive(result)
 
 
