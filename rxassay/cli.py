@@ -59,7 +59,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _run_loop(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     edits = spark.read.parquet(options.edits) if options.edits else None
     catalog = read_catalog(spark, options.catalog) if options.catalog else None
-    return curate_folder(spark, options.raw, options.registry, options.dictionary, options.output, edits, catalog)
+    files = curate_folder(spark, options.raw, options.registry, options.dictionary, options.output, edits, catalog)
+    return files.drop("column_types", "unique_columns")
 
 
 def _curate_file(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
