@@ -10,23 +10,30 @@ import logging
 import math
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import ahocorasick
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from rxassay.functions.sql import derive, project, summarize
-from rxassay.llm.rows import content_address, for_each_text, packed, unpacked
-from rxassay.operators.cells import union_all
-from rxassay.operators.skew import Lookup
-from rxassay.sources.scratch import checkpoint
+from rxassay.functions.sql import derive, once, project, summarize
+from rxassay.llm.rows import for_each_text, packed, unpacked
+from rxassay.sources.scratch import checkpoint, new_folder
+from rxassay.sources.splits import Storage, stored_parts
 
 logger = logging.getLogger(__name__)
 
 ERROR_RATE = 0.1
 BLOCK_CHARS = 1 << 21
+# A task gathers this many blocks' worth of documents before it goes through the blocks, so indexing them costs little.
+_BUNDLE_BLOCKS = 16
+_BYTES_PER_HELD_TEXT = 128
 
 # An item's id, its normalised text, its budget of edits, and the text cut into twice as many pieces as are sought.
 # An item without a budget has no such pieces.
@@ -104,13 +111,13 @@ def _index(rows: Iterable[Sequence], error_rate: float) -> tuple[list[Item], aho
     return items, automaton
 
 
-def _matches(items: Sequence[Item], automaton: ahocorasick.Automaton, document: str) -> list[tuple[object, int]]:
-    """The items in one document, each with the edits of its closest copy.
+def _matches(items: Sequence[Item], automaton: ahocorasick.Automaton, text: str) -> list[tuple[object, int]]:
+    """The items in one normalised text, each with the edits of its closest copy.
 
     Hits that imply nearly the same start share one window. Most are a common phrase and nothing more; since an edit
     spoils at most one half piece, counting those rules them out before any distance is computed.
     """
-    text, closest, measured = _normalised(document), {}, set()
+    closest, measured = {}, set()
     for hit_end, places in automaton.iter(text) if items else ():
         for number, piece_end in places:
             _, pattern, budget, halves = items[number]
@@ -130,24 +137,58 @@ def _matches(items: Sequence[Item], automaton: ahocorasick.Automaton, document:
     return [(items[number][0], edits) for number, edits in closest.items()]
 
 
+def _bundles(batches: Iterable[pa.Array], bundle_bytes: int) -> Iterator[list[str]]:
+    """A task's normalised texts, in lists of about that size."""
+    held, size = [], 0
+    for text in (_normalised(value.as_py() or "") for batch in batches for value in batch):
+        held.append(text)
+        size += len(text) + _BYTES_PER_HELD_TEXT
+        if size >= bundle_bytes:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _stored_blocks(items: DataFrame, blocks: int) -> list[str]:
+    """Write the items to the shared folder, one file for each block, and list those."""
+    folder = new_folder(items.sparkSession, "benchmark")
+    items.repartition(blocks, "item_id", "text").write.parquet(folder)
+    return [location for location, _ in stored_parts(items.sparkSession, folder)]
+
+
+def _matches_in_blocks(storage: Storage, blocks: Sequence[str], error_rate: float, texts: Sequence[str]) -> list[list]:
+    """The matches of each text, with one block's index in memory at a time."""
+    found = [[] for _ in texts]
+    for location in blocks:
+        with storage.open(location) as stream:
+            block = pq.ParquetFile(stream).read(use_threads=False).to_pydict()
+        index = _index(zip(block["item_id"], block["text"]), error_rate)
+        for own, text in zip(found, texts):
+            own += _matches(*index, text)
+    return found
+
+
 def _matched(documents: DataFrame, items: DataFrame, error_rate: float, block_chars: int) -> DataFrame:
-    """The first block is sought in passing. Each further one takes a scan of its own, whose hits are joined back."""
+    """Add ``matches`` in one scan. A single block is broadcast; of several, tasks read each from the shared folder."""
     if not 0 <= error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
-    rows = packed(documents, digest=content_address("text"))
-    blocks = math.ceil((project(items, "sum(length(text))").first()[0] or 1) / block_chars)
-    matches = f"matches array<struct<item_id {items.schema['item_id'].dataType.simpleString()}, edits int>>"
+    rows, items = packed(documents), items.select("item_id", "text")
+    block_count = math.ceil((project(items, "sum(length(text))").first()[0] or 1) / block_chars)
+    matches = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, edits: int>>"
+    if block_count == 1:
+        index = items.sparkSession.sparkContext.broadcast(_index(items.collect(), error_rate))
+        result = f"matches {matches}"
+        return for_each_text(rows, "row.text", lambda text: _matches(*index.value, _normalised(text)), result)
+    blocks, arrow_type = _stored_blocks(items, block_count), to_arrow_type(DataType.fromDDL(matches))
 
-    def scan(block: int) -> DataFrame:
-        sought = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").collect()
-        index = items.sparkSession.sparkContext.broadcast(_index(sought, error_rate))
-        return for_each_text(rows, "row.text", lambda document: _matches(*index.value, document), matches)
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        storage = Storage()
+        for texts in _bundles(batches, _BUNDLE_BLOCKS * block_chars):
+            yield pa.array(_matches_in_blocks(storage, blocks, error_rate, texts), arrow_type)
 
-    if blocks == 1:
-        return scan(0)
-    hits = union_all([project(scan(block), "digest", hit="explode(matches)") for block in range(1, blocks)])
-    further = Lookup(summarize(hits, ["digest"], further="collect_set(hit)"), "digest")
-    return derive(further.join(scan(0), "left"), matches="concat(matches, coalesce(further, array()))")
+    given = derive(rows, text=once("make_valid_utf8(row.text)"))
+    return given.withColumn("matches", F.arrow_udf(on_batches, matches)("text")).drop("text")
 
 
 def commonplace_items(
@@ -189,7 +230,7 @@ def find_contamination(
     An item of any length matches if some part of the text is within ``error_rate`` edits per character of it, ignoring
     case and the kind and amount of white space. Null and blank items are ignored, and so are the ``commonplace_items``,
     with a warning. The benchmark is measured and sought in blocks of about ``block_chars``, so a task holds one bounded
-    index; with a single block, nothing is shuffled.
+    index. Whatever its size, the documents are matched in one scan and never shuffled.
 
     Null and empty texts match nothing, and nothing matches an empty benchmark. A repeated item counts once, repeated
     documents get the same result, and columns named like the results are replaced.

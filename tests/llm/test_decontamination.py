@@ -8,7 +8,11 @@ import pytest
 from hypothesis import given, strategies
 
 from rxassay.llm.decontamination import commonplace_items, drop_contaminated, fewest_edits, find_contamination
+from rxassay.llm.jobs import benchmark_overlap
+from rxassay.sources.scratch import stored_table
+from rxassay.sources.tables import load
 from tests.llm.corpus import assert_extras_survive, documents, sentence, with_clashes
+from tests.support import plan_of
 
 ITEM_DDL = "item_id bigint, text string"
 ITEMS = [(at, sentence(f"item {at}", 5 + 3 * at)) for at in range(5)]
@@ -71,6 +75,29 @@ def test_exactly_the_copies_within_the_budget_are_found(spark, block_chars):
     assert_extras_survive(result)
 
 
+def test_a_benchmark_of_many_blocks_takes_one_scan_and_no_shuffle(spark):
+    items = [(f"item {at}", sentence(f"many {at}", 12)) for at in range(200)]
+    rows = [(at, f"{sentence(at)} {damaged(items[at][1], at, 2) * (at % 2)}") for at in range(200)]
+    corpus, benchmark = stored_table(documents(spark, rows)), documents(spark, items, "item_id string, text string")
+    result = find_contamination(corpus, benchmark, block_chars=500)
+    plan = plan_of(result)
+    assert len(re.findall(r"(?m)^\(\d+\) Scan parquet", plan)) == 1 and "Exchange" not in plan
+    found = {row.doc_id: [match.item_id for match in row.matches] for row in result.collect()}
+    assert found == {at: [f"item {at}"] * (at % 2) for at in range(200)}
+    assert drop_contaminated(corpus, benchmark, block_chars=500).count() == 100
+    assert drop_contaminated(documents(spark, []), benchmark, block_chars=500).collect() == []
+
+
+def test_the_job_finds_every_verbatim_item_and_the_same_in_any_number_of_blocks(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    corpus, benchmark = load(spark, folder, "documents"), load(spark, folder, "benchmark")
+    found = {row.doc_id: row.matches for row in benchmark_overlap(spark, folder).collect()}
+    blocked, items = find_contamination(corpus, benchmark, block_chars=4000).collect(), benchmark.collect()
+    assert {row.doc_id: row.matches for row in blocked} == found
+    verbatim = [(row.doc_id, item.item_id) for row in blocked for item in items if item.text in row.text]
+    assert verbatim and all((item_id, 0) in found[doc_id] for doc_id, item_id in verbatim)
+
+
 def test_short_items_have_the_same_budget_and_without_one_match_as_whole_words(spark):
     benchmark = documents(spark, [(1, "Who wrote Emma"), (2, "7 * 8 = ?"), (3, "水的沸点")], ITEM_DDL)
     wanted = {
