@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxassay.functions.sql import derive, literal, project, quoted, summarize
-from rxassay.settings import BROADCAST_BYTES, TASK_ROWS
+from rxassay.settings import BROADCAST_BYTES, TASK_BYTES, TASK_ROWS
 from rxassay.sources.scratch import checkpoint, measured_checkpoint
 
 # However many keys are hot, they are broadcast as at most this many hash slots.
@@ -51,10 +51,13 @@ def _row_bytes(schema: T.StructType) -> str:
     return " + ".join([f"{16 + 8 * len(schema)}L", *sizes])
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``_hash`` of each key that has too many rows for one task, with the ``_tasks`` that it needs."""
-    tasks = f"int(ceil(count(*) / {TASK_ROWS.of(rows.sparkSession)}))"
-    return summarize(project(rows, _hash=f"xxhash64({_listed(keys)})"), ["_hash"], _tasks=tasks).where("_tasks > 1")
+def _hot_keys(rows: DataFrame, keys: Sequence[str], row_bytes: str = "0L") -> DataFrame:
+    """The ``_hash`` of each key that has too many rows or bytes for one task, with the ``_tasks`` that it needs."""
+    spark = rows.sparkSession
+    by_rows, by_bytes = f"count(*) / {TASK_ROWS.of(spark)}", f"least(sum(_bytes) / {TASK_BYTES.of(spark)}, count(*))"
+    tasks = f"int(ceil(greatest({by_rows}, {by_bytes})))"
+    sized = project(rows, _hash=f"xxhash64({_listed(keys)})", _bytes=row_bytes)
+    return summarize(sized, ["_hash"], _tasks=tasks).where("_tasks > 1")
 
 
 def _hashable_parts(schema: T.StructType, parent: str = "") -> Iterator[str]:
@@ -66,12 +69,17 @@ def _hashable_parts(schema: T.StructType, parent: str = "") -> Iterator[str]:
             yield from _hashable_parts(field.dataType, f"{name}.")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", row_bytes: str | None = None
+) -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` shuffle join in which keys of ``rows`` may be hot.
 
     The rows of each hot key are scattered over as many tasks as they need, and its entries are copied to all of those.
+    A key is hot by its rows or by their bytes, as is a huge file of a few thousand blocks. Where a cheaper expression
+    tells the ``row_bytes``, giving it spares the measuring pass from computing every column.
     """
-    hot_slots = project(_hot_keys(rows, keys), "_tasks", _slot=f"pmod(_hash, {_SALT_SLOTS})")
+    hot_keys = _hot_keys(rows, keys, row_bytes or _row_bytes(rows.schema))
+    hot_slots = project(hot_keys, "_tasks", _slot=f"pmod(_hash, {_SALT_SLOTS})")
     hot, measured = measured_checkpoint(hot_slots, keys="count(*)")
     if not measured["keys"]:
         return rows.join(table.hint("merge"), list(keys), how)

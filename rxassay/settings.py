@@ -16,6 +16,8 @@ class Limit:
 
 # The most rows of one key, edges of a graph or cells of one file that a single task is given.
 TASK_ROWS = Limit("spark.rxassay.taskRows", 1_000_000)
+# The most bytes of one key that a join gives a single task.
+TASK_BYTES = Limit("spark.rxassay.taskBytes", 256 << 20)
 # The largest lookup table that is broadcast, by its measured and uncompressed size.
 BROADCAST_BYTES = Limit("spark.rxassay.broadcastBytes", 64 << 20)
 # The most input that one batch of a stream takes.

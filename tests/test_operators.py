@@ -31,7 +31,7 @@ from rxassay.operators import (
 from rxassay.operators.matching import NameMatcher, likely_matches
 from rxassay.operators.quantiles import count_numbers, fences
 from rxassay.operators.rules import FileRules
-from rxassay.operators.skew import Lookup
+from rxassay.operators.skew import Lookup, salted_join
 from rxassay.operators.table_profile import measure_values, profile_tables
 from rxassay.sources.csv_files import csv_line
 from rxassay.sources.sheets import Sheets, decode_files
@@ -246,6 +246,19 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
         assert_same_rows(rows_of(salted), rows_of(rows.join(table, "key", how)))
 
 
+@pytest.mark.parametrize("row_bytes", [None, "10000L"])
+def test_a_key_of_few_but_heavy_rows_is_shared_among_tasks(spark, row_bytes):
+    blocks = spark.range(120).selectExpr("if(id < 100, 0, id) AS file", "id", "array(repeat('x', 10000)) AS cells")
+    rules = spark.range(120).selectExpr("id AS file", "-id AS rule")
+    assert "_salt" not in plan_of(salted_join(blocks, rules, ["file"], row_bytes=row_bytes))
+    with settings(spark, {"spark.rxassay.taskBytes": "50000", "spark.sql.adaptive.enabled": "false"}):
+        salted = salted_join(blocks, rules, ["file"], row_bytes=row_bytes)
+        joined = derive(salted, task="spark_partition_id()").collect()
+    assert sorted((row.id, row.rule) for row in joined) == [(at, -at * (at >= 100)) for at in range(120)]
+    tasks = [row.task for row in joined if row.file == 0]
+    assert max(map(tasks.count, tasks)) < 50
+
+
 def test_long_shuffled_chains_and_a_hub_are_clustered_across_tasks(spark):
     nodes = random.Random(0).sample(range(600), 600)
     links = [nodes[at : at + 2] for at in range(399) if at != 250] + [nodes[400:590]]
