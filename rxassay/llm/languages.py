@@ -7,6 +7,7 @@ close relatives sees only those two, so it spends all its weight on what tells t
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from math import comb
 from typing import Self
 
 import numpy as np
@@ -70,32 +71,67 @@ def _fit_machine(examples: Sequence[tuple[Features, int]], cost: float) -> np.nd
     return weights
 
 
+def _heaviest(weights: np.ndarray, count: int) -> Features:
+    """The slots and values of at most ``count`` weights, those farthest from zero."""
+    slots = np.flatnonzero(weights != 0)
+    if len(slots) > count:
+        slots = slots[np.argsort(-np.abs(weights[slots]), kind="stable")[:count]]
+    return slots.astype(np.int32), weights[slots].astype(np.float16)
+
+
 @dataclass(frozen=True)
 class _Panel:
-    """One machine for each pair of labels, in the order of ``combinations``."""
+    """One machine for each pair of labels, numbered in the order of ``combinations``, as one sparse matrix.
+
+    The ``weights`` of a slot lie between its entry in ``starts`` and the next; ``owners`` names the machine of each.
+    """
 
     labels: tuple[str, ...]
-    machines: tuple[np.ndarray, ...]
+    machines: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Mapping[str, Sequence[Features]], cost: float) -> Self:
+    def fit(cls, examples: Mapping[str, Sequence[Features]], cost: float, weights_per_machine: int) -> Self:
         labels = tuple(sorted(examples))
+        if len(labels) < 2:
+            return cls(labels, *[np.empty(0)] * 4)
         duels = (
             [(features, sign) for label, sign in zip(pair, (1, -1)) for features in examples[label]]
             for pair in combinations(labels, 2)
         )
-        return cls(labels, tuple(_fit_machine(duel, cost).astype(np.float16) for duel in duels))
+        kept = [_heaviest(_fit_machine(duel, cost), weights_per_machine) for duel in duels]
+        slots, weights = map(np.concatenate, zip(*kept))
+        owners = np.arange(len(kept), dtype=np.min_scalar_type(len(kept))).repeat([len(own) for own, _ in kept])
+        starts = np.r_[0, np.bincount(slots, minlength=1 << _FEATURE_BITS).cumsum()].astype(np.int32)
+        machines, by_slot = np.array(list(combinations(range(len(labels)), 2))), np.argsort(slots, kind="stable")
+        return cls(labels, machines, starts, owners[by_slot], weights[by_slot])
+
+    @property
+    def byte_count(self) -> int:
+        return sum(part.nbytes for part in (self.machines, self.starts, self.owners, self.weights))
+
+    def margins(self, features: Features) -> np.ndarray:
+        """Every machine's margin in favour of its first label, from one sparse product."""
+        slots, values = features
+        stops = self.starts.take(slots + 1)
+        counts = stops - self.starts.take(slots)
+        through = counts.cumsum()
+        entries = np.arange(through[-1]) + (stops - through).repeat(counts)
+        terms = self.weights.take(entries) * values.repeat(counts)
+        return np.bincount(self.owners.take(entries), terms, len(self.machines))
 
     def vote(self, features: Features) -> tuple[str, float]:
         """The label that wins most duels, and the confidence of its closest one. That also breaks ties."""
-        slots, values = features
-        margins = {label: [np.inf] for label in self.labels}
-        for (one, other), machine in zip(combinations(self.labels, 2), self.machines):
-            margin = float((machine.take(slots) * values).sum())
-            margins[one].append(margin)
-            margins[other].append(-margin)
-        winner = max(self.labels, key=lambda label: (sum(margin > 0 for margin in margins[label]), min(margins[label])))
-        return winner, float(1 + np.tanh(_CONFIDENCE_SLOPE * min(margins[winner]) / 2)) / 2
+        if len(self.labels) == 1:
+            return self.labels[0], 1.0
+        margins, (ones, others) = self.margins(features), self.machines.T
+        duels = np.full((len(self.labels), len(self.labels)), np.inf)
+        duels[ones, others], duels[others, ones] = margins, -margins
+        closest = duels.min(axis=1)
+        winner = np.lexsort((-closest, -(duels > 0).sum(axis=1)))[0]
+        return self.labels[winner], float(1 + np.tanh(_CONFIDENCE_SLOPE * closest[winner] / 2)) / 2
 
 
 @dataclass(frozen=True)
@@ -107,6 +143,11 @@ class LanguageModel:
     def languages(self) -> list[str]:
         return sorted(language for panel in self.members.values() for language in panel.labels)
 
+    @property
+    def byte_count(self) -> int:
+        """What each task is sent."""
+        return sum(panel.byte_count for panel in (self.families, *self.members.values()))
+
     def predict(self, text: str) -> tuple[str | None, str, float]:
         """Family, language, and the product of the two steps' confidences."""
         features = _features(text)
@@ -133,10 +174,17 @@ def _excerpt(text: str, random: np.random.Generator) -> str:
 
 
 def fit_language_model(
-    labelled: DataFrame, families: Mapping[str, Sequence[str]] = FAMILIES, max_examples: int = 4000, cost: float = 1.0
+    labelled: DataFrame,
+    families: Mapping[str, Sequence[str]] = FAMILIES,
+    max_examples: int = 4000,
+    cost: float = 1.0,
+    max_weights: int = 8_000_000,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` rows; nothing else leaves the executors.
 
+    The machines share ``max_weights`` equally, and each keeps its heaviest. A weight takes at most six bytes, and
+    each family with several languages a megabyte more, which bounds the model that tasks are sent.
+
     Rows without a label or without a letter teach nothing, and repeated rows count once.
     """
     family_of = {language: family for family, languages in families.items() for language in languages}
@@ -145,8 +193,12 @@ def fit_language_model(
         for features in filter(None, map(_features, (text, _excerpt(text, random)))):
             examples.setdefault(family_of.get(language, language), {}).setdefault(language, []).append(features)
     pooled = {family: [one for some in members.values() for one in some] for family, members in examples.items()}
-    within = {family: _Panel.fit(members, cost) for family, members in examples.items()}
-    return LanguageModel(_Panel.fit(pooled, cost), within)
+    machines = sum(comb(len(labels), 2) for labels in (pooled, *examples.values()))
+    if machines > max_weights:
+        raise ValueError(f"{machines} pairs of labels need more than {max_weights} weights")
+    share = max_weights // max(machines, 1)
+    within = {family: _Panel.fit(members, cost, share) for family, members in examples.items()}
+    return LanguageModel(_Panel.fit(pooled, cost, share), within)
 
 
 def _predicted(documents: DataFrame, model: LanguageModel) -> DataFrame:

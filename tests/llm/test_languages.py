@@ -1,14 +1,19 @@
 """Two-step language identification."""
 
+import math
 import random
 import zlib
+from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from rxassay.llm.jobs import document_languages
 from rxassay.llm.languages import fit_language_model, identify_languages, keep_identified
+from rxassay.settings import BROADCAST_BYTES
 from rxassay.sources.tables import load
-from tests.llm.corpus import assert_extras_survive, documents, with_clashes
+from tests.llm.corpus import assert_extras_survive, documents, with_clashes, words
 from tests.support import plan_of
 
 LABELLED_DDL = "text string, lang string"
@@ -55,6 +60,64 @@ def test_odd_texts_have_defined_results_and_the_whole_text_counts(spark, model):
     assert [row.doc_id for row in keep_identified(frame, model).collect()] == [None, None]
 
 
+def plain_features(text):
+    spaced = f" {' '.join(''.join(one if one.isalpha() else ' ' for one in text.lower()).split())} "
+    counts = Counter()
+    for gram in (spaced[at : at + size] for size in range(1, 5) for at in range(len(spaced) - size + 1)):
+        digest = 0
+        for character in gram:
+            digest = (digest + ord(character)) * 0x9E3779B1 % 2**32
+        counts[digest >> 14] += 1
+    return {slot: math.sqrt(count / counts.total()) for slot, count in counts.items()}
+
+
+def plain_vote(panel, features):
+    pairs, totals = list(combinations(panel.labels, 2)), Counter()
+    for slot, value in features.items() if pairs else ():
+        for at in range(panel.starts[slot], panel.starts[slot + 1]):
+            totals[pairs[panel.owners[at]]] += value * float(panel.weights[at])
+
+    def standing(label):
+        margins = [totals[label, other] - totals[other, label] for other in panel.labels if other != label]
+        return sum(margin > 0 for margin in margins), min(margins, default=math.inf)
+
+    winner = max(panel.labels, key=standing)
+    return winner, 1 / (1 + math.exp(-4 * standing(winner)[1]))
+
+
+def test_predictions_equal_a_plain_count_of_duels_even_on_mixed_texts(model):
+    for seed, (one, other) in enumerate([*combinations(SYLLABLES, 2)] * 4):
+        text = f"{prose(one, seed, 1 + seed % 5).upper()}, 42! {prose(other, seed, seed % 4)}"
+        family, family_confidence = plain_vote(model.families, plain_features(text))
+        language, confidence = plain_vote(model.members[family], plain_features(text))
+        assert model.predict(text) == (family, language, pytest.approx(family_confidence * confidence, abs=1e-5))
+
+
+def test_an_exact_tie_goes_to_the_first_name(model):
+    panel = model.members["Romance"]
+    unused_slot = np.flatnonzero(np.diff(panel.starts) == 0)[:1]
+    assert panel.vote((unused_slot, np.ones(1, np.float32))) == ("es", 0.5)
+
+
+def test_fifty_unrelated_languages_fit_a_bounded_model_that_stays_accurate(spark):
+    def texts(seeds):
+        return [
+            (" ".join(random.Random(f"{at}/{seed}").choices(words(at, 60), k=40)), f"l{at}")
+            for at in range(50)
+            for seed in seeds
+        ]
+
+    labelled = documents(spark, texts(range(4)), LABELLED_DDL)
+    whole, lean = fit_language_model(labelled), fit_language_model(labelled, max_weights=400_000)
+    assert lean.byte_count < 3 << 20 < whole.byte_count < BROADCAST_BYTES.default / 4
+    unseen = texts(range(10, 13))
+    assert all(whole.predict(text)[1] == language for text, language in unseen)
+    # The lean model keeps only a seventh of the weights.
+    assert sum(lean.predict(text)[1] == language for text, language in unseen) >= 0.99 * len(unseen)
+    with pytest.raises(ValueError, match="1225 pairs"):
+        fit_language_model(labelled, max_weights=1000)
+
+
 def test_a_model_without_examples_determines_nothing(spark):
     model = fit_language_model(documents(spark, [], LABELLED_DDL))
     assert model.predict("some words") == (None, "und", 0.0)
