@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxassay.functions.names import substrings
-from rxassay.functions.sql import derive, literal, once, project
+from rxassay.functions.sql import derive, literal, once, project, summarize
 from rxassay.llm.rows import packed, unpacked
+from rxassay.operators.skew import Lookup
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -48,14 +49,17 @@ def url_path(url: str) -> str:
     return f"coalesce(regexp_extract({url}, '://[^/?#]*([^?#]*)', 1), '')"
 
 
-def _with_slots(urls: DataFrame, url: str) -> DataFrame:
-    """Add ``host``, ``path`` and the hash ``slots`` of their n-grams. All punctuation is alike, to mark word ends."""
+def _with_parts(urls: DataFrame, url: str) -> DataFrame:
+    return derive(urls, host=url_host(url), path=url_path(url))
+
+
+def _with_slots(parts: DataFrame) -> DataFrame:
+    """Add the hash ``slots`` of the n-grams of ``host`` and ``path``. All punctuation is alike, to mark word ends."""
 
     def slots(part: str) -> str:
         words = f"regexp_replace(lower(concat('.', {part}, '.')), {literal(r'[^\p{L}\p{N}]+')}, '.')"
         return f"transform({substrings(words, **_GRAM_LENGTHS)}, gram -> int(pmod(xxhash64('{part}', gram), {_SLOTS})))"
 
-    parts = derive(urls, host=url_host(url), path=url_path(url))
     return derive(parts, slots=once(f"array_union({slots('host')}, {slots('path')})"))
 
 
@@ -90,7 +94,7 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 20_000, penalty: floa
     """
     usable = project(labelled, "url", label="double(blocked)").dropna().distinct()
     drawn = derive(usable, lot="xxhash64(url, label)").orderBy("lot").limit(max_examples)
-    examples = _with_slots(drawn, "url").select("slots", "label").toArrow()
+    examples = _with_slots(_with_parts(drawn, "url")).select("slots", "label").toArrow()
     if not examples.num_rows:
         return None
     features, labels = _Features(examples["slots"].combine_chunks()), examples["label"].to_numpy()
@@ -108,27 +112,51 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 20_000, penalty: floa
     return UrlModel(weights)
 
 
+def _ruled_by_list(addresses: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """Add the ``ruling``, a rule's name and verdict, from one expression."""
+    longest_first = sorted(rules, key=lambda rule: -len(rule.name))
+    choices = [f"if({rule.fits()}, {literal((rule.name, rule.verdict))}, NULL)" for rule in longest_first]
+    return derive(addresses, ruling=f"coalesce({', '.join([*choices, 'array(string(NULL), NULL)'])})")
+
+
+def _ruled_by_table(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``ruling`` by equi-joins: on the host's suffixes, then on the path's prefixes of the lengths used there.
+
+    An address meets at most one rule for each suffix and length, however many rules its site has.
+    """
+    usable = rules.where(f"host IS NOT NULL AND verdict IN ('{ALLOW}', '{BLOCK}')")
+    keyed = project(usable, "verdict", suffix="host", prefix="coalesce(path, '/')")
+    verdicts = Lookup(summarize(keyed, ["suffix", "prefix"], verdict="max(verdict)"), "suffix", "prefix")
+    sites = Lookup(summarize(verdicts.table, ["suffix"], lengths="collect_set(length(prefix))"), "suffix")
+    depths = project(sites.table, "collect_set(size(split(suffix, '[.]')))").first()[0] or [1]
+    suffixes = f"array_distinct(transform({literal(depths)}, depth -> substring_index(host, '.', -depth)))"
+    on_sites = sites.join(project(addresses, "host", "path", suffix=f"explode({suffixes})"))
+    prefixes = "transform(filter(lengths, size -> size <= length(path)), size -> left(path, size))"
+    fitting = verdicts.join(project(on_sites, "host", "path", "suffix", prefix=f"explode({prefixes})"))
+    ruling = "max_by(array(suffix || prefix, verdict), struct(length(suffix || prefix), length(suffix)))"
+    return Lookup(summarize(fitting, ["host", "path"], ruling=ruling), "host", "path").join(addresses, "left")
+
+
 def judge_urls(
-    pages: DataFrame, model: UrlModel | None, rules: Sequence[UrlRule] = (), threshold: float = 0.5
+    pages: DataFrame, model: UrlModel | None, rules: Sequence[UrlRule] | DataFrame = (), threshold: float = 0.5
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and the model's ``block_probability`` for each ``url``.
 
-    The longest rule that fits decides, and of equally long ones the first. Otherwise a probability above the threshold
-    blocks. Nothing is shuffled, and URLs of any length are read whole.
+    The longest rule that fits decides. Otherwise a probability above the threshold blocks. URLs of any length are read
+    whole. A few rules are best given as a list: nothing is shuffled then, and of equally long ones the first decides.
+
+    A blocklist of any size is given as a table of ``verdict``, ``host`` and ``path`` (null is ``/``). Of its equally
+    long rules the one with the longer host decides, and one listed with both verdicts blocks. Rows without a host or a
+    known verdict are ignored.
 
     A null URL, or one without ``://``, has an empty host and path. It has no probability and is allowed, as are all
     URLs without a rule when there is no model. Repeated rows get the same result, and columns named like the results
     are replaced.
     """
     risk = F.arrow_udf(model.block_probabilities, "double")("slots") if model else F.expr("double(NULL)")
-    scored = _with_slots(packed(pages), "row.url").withColumn("risk", risk)
-    longest_first = sorted(rules, key=lambda rule: -len(rule.name))
-    choices = [f"if({rule.fits()}, {literal((rule.name, rule.verdict))}, NULL)" for rule in longest_first]
-    judged = derive(
-        scored,
-        ruling=f"coalesce({', '.join([*choices, 'array(string(NULL), NULL)'])})",
-        risk="if(host = '' AND path = '', NULL, risk)",
-    )
+    addresses = _with_parts(packed(pages), "row.url")
+    ruled = _ruled_by_table(addresses, rules) if isinstance(rules, DataFrame) else _ruled_by_list(addresses, rules)
+    judged = derive(_with_slots(ruled).withColumn("risk", risk), risk="if(host = '' AND path = '', NULL, risk)")
     return unpacked(
         judged,
         host="host",

@@ -1,11 +1,18 @@
 """URL rules and the URL classifier. All addresses are made up."""
 
+import math
+import random
+import re
+
 import pytest
+import xxhash
 
 from rxassay.llm.urls import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
 from tests.llm.corpus import assert_extras_survive, documents, with_clashes, words
+from tests.support import TINY_LIMITS, settings
 
 LABELLED_DDL = "url string, blocked boolean"
+RULE_DDL = "verdict string, host string, path string"
 RULES = [UrlRule(ALLOW, "com"), UrlRule(BLOCK, "example.com", "/en/"), UrlRule(ALLOW, "www.example.com", "/en/")]
 
 
@@ -47,8 +54,57 @@ def test_the_longest_fitting_rule_overrides_the_model(spark, model):
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in result} == expected
 
 
+def plain_probability(model, host, path):
+    slots = set()
+    for name, part in (("host", host), ("path", path)):
+        text, seed = re.sub(r"[\W_]+", ".", f".{part}.".lower()), xxhash.xxh64_intdigest(name.encode(), 42)
+        grams = (text[at : at + size].encode("utf-32-be") for size in (3, 4, 5) for at in range(len(text)))
+        slots |= {xxhash.xxh64_intdigest(gram, seed) % (len(model.weights) - 1) for gram in grams}
+    logit = sum(float(model.weights[slot]) for slot in slots) / math.sqrt(len(slots)) + float(model.weights[-1])
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_probabilities_equal_a_plain_sum_and_one_at_the_threshold_is_allowed(spark, model):
+    pages = documents(spark, labelled("plain")[::10], LABELLED_DDL)
+    result = judge_urls(pages, model).collect()
+    for row in result:
+        assert row.block_probability == pytest.approx(plain_probability(model, row.host, row.path))
+    tied = judge_urls(pages.where(pages.url == result[0].url), model, threshold=result[0].block_probability)
+    assert tied.first().verdict == ALLOW
+
+
+def plain_ruling(rules, host, path):
+    fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    best = max(fitting, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict), default=None)
+    return (best.name, best.verdict) if best else (None, ALLOW)
+
+
+@pytest.mark.parametrize("limits", [{}, TINY_LIMITS])
+def test_a_table_of_rules_decides_as_trying_every_rule_does(spark, limits):
+    generator = random.Random(0)
+
+    def address(fewest_labels):
+        host = ".".join(generator.choices(["a", "b", "ab", "é", ""], k=generator.randint(fewest_labels, 4)))
+        return host, "/" + "".join(generator.choices("xy/😀", k=generator.randint(0, 5)))
+
+    rules = [UrlRule(generator.choice((ALLOW, BLOCK)), *address(2)) for _ in range(1000)]
+    rules += [UrlRule(BLOCK, "crowded.test", f"/{at}/") for at in range(2000)] + [UrlRule(BLOCK, "bare.test")]
+    rows = [(rule.verdict, rule.host, rule.path) for rule in rules[:-1]]
+    rows += [(BLOCK, "bare.test", None), (BLOCK, None, "/"), (None, "a", "/"), ("maybe", "b", "/")]
+    urls = [f"http://{''.join(address(1))}" for _ in range(400)] + ["http://x.bare.test/y", None, ""]
+    urls += [f"http://crowded.test/{at}/page" for at in range(1950, 2050)] * 2
+    pages = with_clashes(documents(spark, [(url,) for url in urls], "url string"), "suffix", "ruling")
+    with settings(spark, limits):
+        result = judge_urls(pages, None, documents(spark, rows, RULE_DDL)).collect()
+    assert len(result) == len(urls) and 200 < sum(row.rule is not None for row in result) < 500
+    assert all((row.rule, row.verdict) == plain_ruling(rules, row.host, row.path) for row in result)
+    assert_extras_survive(result, "host")
+
+
 def test_empty_tables_have_defined_results(spark, model):
     nothing = documents(spark, [], LABELLED_DDL)
     assert fit_url_model(nothing) is None and judge_urls(nothing, model, RULES).collect() == []
     unjudged = judge_urls(documents(spark, [("http://casino.test/",)], "url string"), None).first()
     assert (unjudged.verdict, unjudged.block_probability) == (ALLOW, None)
+    page = documents(spark, [("http://a.test/",)], "url string")
+    assert judge_urls(page, None, documents(spark, [], RULE_DDL)).first().rule is None
