@@ -72,8 +72,8 @@ def _shingles(documents: DataFrame, wanted: DataFrame, resemblance: Resemblance,
 
 def _links(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     """The pairs of ``node`` and ``parent`` whose exact similarity reaches the threshold."""
-    with_own = salted_join(pairs, shingles.drop("size"), ["node"])
-    with_both = salted_join(with_own, project(shingles, parent="node", others="units"), ["parent"])
+    with_own, parents = salted_join(pairs, shingles, ["node"]), project(shingles, parent="node", others="units")
+    with_both = salted_join(with_own, parents, ["parent"], row_bytes="8L * size")
     similarity = let("common", "size(array_intersect(units, others))", "common / (size(units) + size(others) - common)")
     return project(with_both.where(f"{similarity} >= {literal(threshold)}"), "node", "parent")
 
