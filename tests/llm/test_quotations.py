@@ -2,6 +2,8 @@
 
 import random
 import textwrap
+from collections import Counter
+from itertools import groupby
 
 import pytest
 
@@ -84,6 +86,46 @@ def test_a_forest_with_a_long_chain_a_hub_and_a_common_greeting_is_rebuilt(spark
     assert sorted(result[at].position for at in range(200)) == list(range(1, 201))
 
 
+def plain_paragraphs(text):
+    """Each paragraph's quote level, and the resort of each passage by which it can be recognised."""
+    squeezed = ("".join(line.lower().split()) for line in text.split("\n"))
+    parsed = ((len(line) - len(line.lstrip(">")), line.lstrip(">")) for line in squeezed)
+    for (level, is_filled), group in groupby(parsed, lambda line: (line[0], bool(line[1]))):
+        if is_filled:
+            own = [line for _, line in group]
+            longest = max(own, key=lambda line: (len(line), line))
+            yield level, {line: 2 if len(line) < 20 else int(line != longest) for line in own} | {"".join(own): 0}
+
+
+def plain_links(texts):
+    """The quote level and the parent of each message, by looking through all earlier ones."""
+    said = []
+    for text in texts:
+        evidence, paragraphs = Counter(), list(plain_paragraphs(text))
+        for level, resorts in (paragraph for paragraph in paragraphs if paragraph[0]):
+            latest = {passage: at for at, own in enumerate(said) for passage in own & resorts.keys()}
+            for passage, parent in latest.items():
+                if resorts[passage] == min(map(resorts.get, latest)):
+                    evidence[level, parent] += len(passage)
+        yield max(evidence, key=lambda link: (-link[0], evidence[link], link[1]), default=(None, None))
+        said.append({passage for level, resorts in paragraphs if not level for passage in resorts})
+
+
+def test_random_quotes_link_as_a_search_of_all_earlier_messages_does(spark):
+    generator = random.Random(1)
+    pool = [sentence(at, 1 + at % 6) for at in range(400)] + [""] * 60
+    texts = [
+        "\n".join(quote(generator.choice(pool), generator.choice((0, 0, 1, 1, 2))) for _ in range(1 + at % 9))
+        for at in range(500)
+    ]
+    expected = []
+    for at, (level, parent) in enumerate(plain_links(texts)):
+        expected.append((at, level, parent, at if parent is None else expected[parent][3]))
+    result = thread_messages(documents(spark, [(at, at, "user", text) for at, text in enumerate(texts)], MESSAGE_DDL))
+    assert sorted(result.select("message_id", "quote_level", "reply_to", "conversation_id").collect()) == expected
+    assert 200 < sum(parent is not None for _, _, parent, _ in expected) < 450
+
+
 def test_fractional_and_tied_times_order_messages_with_text_ids(spark):
     rows = [
         (None, -0.5, "user", "First."),
