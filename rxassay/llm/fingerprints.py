@@ -68,16 +68,22 @@ def _summed(*entries: str) -> str:
     return f"filter({cells}, cell -> cell.count != 0L OR cell.digests != 0L OR cell.checksums != 0L)"
 
 
-def _fingerprint(digests: str, width: int) -> str:
+def sketch(text: str, width: int = WIDTH) -> str:
+    """A text's ``cells`` at this ``width``, and the ``digests`` from which a wider sketch can be made without it."""
+    cells = _summed(_entries("paragraphs", 1, f"{width}L"))
+    return let("paragraphs", paragraph_digests(text), record(cells=cells, width=f"{width}L", digests="paragraphs"))
+
+
+def _fingerprint(cells: str) -> str:
     """A sketch as text: the four hexadecimal fields of each non-empty cell."""
     written = "concat_ws(':', hex(cell.slot), hex(cell.count), hex(cell.digests), hex(cell.checksums))"
-    return f"lower(array_join(transform({_summed(_entries(digests, 1, f'{width}L'))}, cell -> {written}), ','))"
+    return f"lower(array_join(transform({cells}, cell -> {written}), ','))"
 
 
-def _read_cells(fingerprint: str, sign: int) -> str:
-    slot, count, digests, checksums = (f"bigint(conv(fields[{at}], 16, -10))" for at in range(4))
+def _read_cells(fingerprint: str) -> str:
+    fields = (f"bigint(conv(fields[{at}], 16, -10))" for at in range(4))
     cells = f"transform(array_remove(split(coalesce({fingerprint}, ''), ','), ''), cell -> split(cell, ':'))"
-    return f"transform({cells}, fields -> {_cell(slot, f'{sign}L * {count}', digests, checksums)})"
+    return f"transform({cells}, fields -> {_cell(*fields)})"
 
 
 def _peeled(difference: str, width: str) -> str:
@@ -102,22 +108,20 @@ def _peeled(difference: str, width: str) -> str:
         (state, unused) -> if(state.is_stuck OR size(state.cells) = 0, state, {step}))"""
 
 
-def _subtracted(rows: DataFrame, width: int) -> DataFrame:
-    """Add the ``outcome`` of peeling ``old_fingerprint`` less ``new_fingerprint``, and the ``old_paragraphs``."""
-    cells = derive(rows, old_cells=_read_cells("old_fingerprint", 1), new_cells=_read_cells("new_fingerprint", -1))
-    counted = f"aggregate(old_cells, 0L, (total, cell) -> total + cell.count) div {_TABLES}"
-    difference = derive(cells, difference=_summed("old_cells", "new_cells"), old_paragraphs=counted)
-    return derive(difference, outcome=_peeled("difference", f"{width}L"))
+def _subtracted(old_cells: str, new_cells: str) -> str:
+    negated = _cell("cell.slot", "-cell.count", "cell.digests", "cell.checksums")
+    return _summed(old_cells, f"transform({new_cells}, cell -> {negated})")
 
 
-def _changes() -> dict[str, str]:
-    shared, either = "old_paragraphs - size(outcome.removed)", "old_paragraphs + size(outcome.added)"
+def _changes(old_paragraphs: str) -> dict[str, str]:
+    """What the ``outcome`` of peeling ``old`` less ``new`` tells."""
+    shared, either = f"{old_paragraphs} - size(outcome.removed)", f"{old_paragraphs} + size(outcome.added)"
     results = {
         "removed": "sort_array(outcome.removed)",
         "added": "sort_array(outcome.added)",
         "likeness": f"coalesce(try_divide({shared}, {either}), 1D)",
     }
-    is_known = "size(outcome.cells) = 0 AND old_fingerprint IS NOT NULL AND new_fingerprint IS NOT NULL"
+    is_known = "size(outcome.cells) = 0 AND old IS NOT NULL AND new IS NOT NULL"
     return {name: f"if({is_known}, {sql}, NULL)" for name, sql in results.items()}
 
 
@@ -126,7 +130,7 @@ def fingerprint_documents(documents: DataFrame, width: int = WIDTH) -> DataFrame
 
     Texts with the same paragraphs, in any order, have the same fingerprint. That of a null or blank text is empty.
     """
-    return unpacked(packed(documents, digests=paragraph_digests("text")), fingerprint=_fingerprint("digests", width))
+    return unpacked(packed(documents, sketch=sketch("text", width)), fingerprint=_fingerprint("sketch.cells"))
 
 
 def compare_fingerprints(pairs: DataFrame, old: str, new: str, width: int = WIDTH) -> DataFrame:
@@ -134,8 +138,35 @@ def compare_fingerprints(pairs: DataFrame, old: str, new: str, width: int = WIDT
 
     All three are null where a fingerprint is, or where the versions differ too much for this width.
     """
-    rows = packed(pairs, old_fingerprint=quoted(old), new_fingerprint=quoted(new))
-    return unpacked(_subtracted(rows, width), **_changes())
+    rows = packed(pairs, old=quoted(old), new=quoted(new))
+    cells = derive(rows, old_cells=_read_cells("old"), new_cells=_read_cells("new"))
+    peeled = derive(cells, outcome=_peeled(_subtracted("old_cells", "new_cells"), f"{width}L"))
+    counted = f"aggregate(old_cells, 0L, (total, cell) -> total + cell.count) div {_TABLES}"
+    return unpacked(peeled, **_changes(counted))
+
+
+def _compared(rows: DataFrame) -> DataFrame:
+    """Compare the ``old`` and ``new`` sketches of packed rows."""
+    first = derive(rows, outcome=_peeled(_subtracted("old.cells", "new.cells"), "old.width"))
+    wider = ", ".join(f"{4**retry}L * old.width" for retry in range(1, _RETRIES + 1))
+    again = _peeled(_summed(_entries("old.digests", 1, "wider"), _entries("new.digests", -1, "wider")), "wider")
+    is_told = "size(tried.cells) = 0 AND (old.width = new.width OR tried.width > old.width)"
+    retried = f"aggregate(array({wider}), outcome, (tried, wider) -> if({is_told}, tried, {again}))"
+    return unpacked(
+        derive(first, outcome=f"if(old IS NULL OR new IS NULL, NULL, {retried})"),
+        old_fingerprint=_fingerprint("old.cells"),
+        new_fingerprint=_fingerprint("new.cells"),
+        **_changes("size(old.digests)"),
+        sketch_width="outcome.width",
+    )
+
+
+def compare_sketches(pairs: DataFrame, old: str, new: str) -> DataFrame:
+    """As ``compare_versions``, for two columns made by ``sketch``. A text in many pairs is then sketched only once.
+
+    The two may differ in width. Where one is null, so are its fingerprint and all that the comparison tells.
+    """
+    return _compared(packed(pairs, old=quoted(old), new=quoted(new)))
 
 
 def compare_versions(pairs: DataFrame, old: str, new: str, width: int = WIDTH) -> DataFrame:
@@ -147,15 +178,4 @@ def compare_versions(pairs: DataFrame, old: str, new: str, width: int = WIDTH) -
     A null text is an empty one, and two empty texts have a likeness of 1. Each row stands alone, so repeated rows get
     the same result. Columns named like the results are replaced. No rows in means no rows out.
     """
-    digests = packed(pairs, old=paragraph_digests(quoted(old)), new=paragraph_digests(quoted(new)))
-    rows = derive(digests, old_fingerprint=_fingerprint("old", width), new_fingerprint=_fingerprint("new", width))
-    wider = ", ".join(f"{width * 4**retry}L" for retry in range(1, _RETRIES + 1))
-    again = _peeled(_summed(_entries("old", 1, "wider"), _entries("new", -1, "wider")), "wider")
-    retried = f"aggregate(array({wider}), outcome, (tried, wider) -> if(size(tried.cells) = 0, tried, {again}))"
-    return unpacked(
-        derive(_subtracted(rows, width), outcome=retried),
-        old_fingerprint="old_fingerprint",
-        new_fingerprint="new_fingerprint",
-        **_changes(),
-        sketch_width="outcome.width",
-    )
+    return _compared(packed(pairs, old=sketch(quoted(old), width), new=sketch(quoted(new), width)))

@@ -6,7 +6,15 @@ from collections import Counter
 import pytest
 from xxhash import xxh64_intdigest
 
-from rxassay.llm.fingerprints import WIDTH, compare_fingerprints, compare_versions, fingerprint_documents
+from rxassay.functions.sql import derive
+from rxassay.llm.fingerprints import (
+    WIDTH,
+    compare_fingerprints,
+    compare_sketches,
+    compare_versions,
+    fingerprint_documents,
+    sketch,
+)
 from tests.llm.corpus import assert_extras_survive, documents, lines, with_clashes
 from tests.support import plan_of
 
@@ -66,5 +74,16 @@ def test_small_fingerprints_alone_tell_a_small_edit_of_a_long_text(spark):
     }
 
 
+@pytest.mark.parametrize("new_width", [WIDTH, 3])
+def test_stored_sketches_tell_every_difference_without_their_texts(spark, tmp_path, new_width):
+    pairs = [*version_pairs()[:300:3], ("a", None), (None, "a"), ("", "")]
+    versions = documents(spark, [(at, *pair) for at, pair in enumerate(pairs)], f"at int, {PAIR_DDL}")
+    sketched = derive(versions, old=sketch("before"), new=f"if(after IS NULL, NULL, {sketch('after', new_width)})")
+    sketched.drop("before", "after").write.parquet(f"{tmp_path}/sketches")
+    result = compare_sketches(spark.read.parquet(f"{tmp_path}/sketches"), "old", "new").collect()
+    expected = {at: (None, None, None) if pair[1] is None else changes(*pair) for at, pair in enumerate(pairs)}
+    assert {row.at: (row.removed, row.added, row.likeness) for row in result} == expected
+
+
 def test_no_pairs_give_no_rows(spark):
     assert compare_versions(documents(spark, [], PAIR_DDL), "before", "after").collect() == []
