@@ -7,6 +7,8 @@ from rxassay.functions.numbers import finite, plain_decimal
 from rxassay.functions.sql import let, literal, matches
 
 DOUBLE_DIGITS = 15
+# The most digits of Spark's decimal type.
+DECIMAL_DIGITS = 38
 
 # A number in its one spelling, but for zeros that end its fraction.
 _NEARLY_PLAIN = r"\A(-?[1-9][0-9]{0,99}+(?:\.[0-9]*[1-9])?|-?0\.[0-9]{0,99}[1-9]|0(?!0))\.?0*\z"

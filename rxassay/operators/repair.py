@@ -3,24 +3,30 @@
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
 from rxassay.functions.dates import normalize_date, us_date
 from rxassay.functions.numbers import finite
 from rxassay.functions.sql import derive, literal, project, quoted, record, summarize
 from rxassay.functions.text import NULL_TOKENS, nullify
 from rxassay.functions.types import comparable, is_numeric, is_text
-from rxassay.operators.cells import COLUMN, Cells, Tables, narrowed, union_all
+from rxassay.operators.cells import COLUMN, Cells, Tables, narrowed, session_of, union_all
 from rxassay.operators.matching import MATCH_THRESHOLD, NameMatcher
 from rxassay.operators.quantiles import FENCE_FACTOR, capped, fences
 from rxassay.operators.screening import with_first_copy
 from rxassay.operators.selection import is_tall, selected_fences
 from rxassay.operators.skew import Lookup, first_per_key
+from rxassay.operators.typed_fences import is_exact, typed_fences
+from rxassay.session import concurrently
 from rxassay.sources.scratch import checkpoint
 
-# Each column's lower and upper fence; they are null if it has no values.
-Bounds = Mapping[str, tuple[float | None, float | None]]
+# A column's lower and upper fence. Decimals are values of its own type; doubles are null if it has no values.
+Fences = tuple[float | None, float | None] | tuple[Decimal, Decimal]
+Bounds = Mapping[str, Fences]
 
 # The first and last day that can stand in for a missing date.
 FILL_RANGE = (date(2010, 1, 1), date(2023, 12, 31))
@@ -82,9 +88,8 @@ def fill_missing_dates(
     return derive(table, **{column: f"coalesce({nullify(quoted(column))}, {us_date(day)})"})
 
 
-def table_fences(tables: Tables, lower: float = FENCE_FACTOR, upper: float = FENCE_FACTOR) -> dict[str, Bounds]:
-    """The fences of every numeric column of the tables: two numbers per column."""
-    numeric = narrowed(tables, is_numeric)
+def _double_fences(tables: Tables, lower: float, upper: float, floats_only: bool) -> dict[str, Bounds]:
+    numeric = narrowed(tables, lambda field: is_numeric(field) and not (floats_only and is_exact(field)))
     bounds = {name: dict.fromkeys(table.columns, (None, None)) for name, table in numeric.items()}
     cells = Cells(numeric)
     if any(map(is_tall, tables.values())):
@@ -96,9 +101,34 @@ def table_fences(tables: Tables, lower: float = FENCE_FACTOR, upper: float = FEN
     return bounds
 
 
+def table_fences(
+    tables: Tables, lower: float = FENCE_FACTOR, upper: float = FENCE_FACTOR, keep_types: bool = False
+) -> dict[str, Bounds]:
+    """The fences of every numeric column of the tables: two doubles per column.
+
+    With ``keep_types``, an integer or decimal column gets exact fences of its own type instead. Use that wherever a
+    number may have more than 15 digits.
+    """
+    if not keep_types:
+        return _double_fences(tables, lower, upper, floats_only=False)
+    searches = [partial(_double_fences, floats_only=True), typed_fences]
+    rough, exact = concurrently(session_of(tables), [partial(search, tables, lower, upper) for search in searches])
+    return {name: rough[name] | exact[name] for name in tables}
+
+
+def _keeps_type(pair: Fences) -> bool:
+    return isinstance(pair[0], Decimal)
+
+
+def _capped_column(field: StructField, pair: Fences) -> str:
+    if _keeps_type(pair):
+        return capped(quoted(field.name), *(f"cast('{fence:f}' AS {field.dataType.simpleString()})" for fence in pair))
+    return capped(finite(quoted(field.name)), *map(literal, pair))
+
+
 def cap_outliers(table: DataFrame, bounds: Bounds) -> DataFrame:
-    """Clamp columns to their fences, which makes them doubles. It is a projection: nothing is shuffled."""
-    return derive(table, **{name: capped(finite(quoted(name)), *map(literal, pair)) for name, pair in bounds.items()})
+    """Clamp columns to their fences, whose type they take. It is a projection: nothing is shuffled."""
+    return derive(table, **{name: _capped_column(table.schema[name], pair) for name, pair in bounds.items()})
 
 
 def surviving_rows(table: DataFrame, unique_columns: Sequence[str], order_by: str) -> DataFrame:
@@ -148,7 +178,10 @@ class TableRepair:
         return drop_duplicates(self._rewritten(self.table), self.unique_columns, self.order_by)
 
     def change_log(self) -> DataFrame:
-        """One row per changed cell with its old and new value, and one per dropped row with the row kept for it."""
+        """One row per changed cell with its old and new value, and one per dropped row with the row kept for it.
+
+        A capped number that kept its type is given as text too, with all its digits.
+        """
         rows = checkpoint(self._rewritten(derive(self.table, _stored="struct(*)")))
         changes = ", ".join([f"if(false, {_log_entry('', '')}, NULL)", *self._cell_changes()])
         changed = project(rows, quoted(self.order_by), f"inline(array_compact(array({changes})))")
@@ -169,9 +202,10 @@ class TableRepair:
             old, new = f"_stored.{quoted(column)}", quoted(column)
             if self._has_text(column):
                 yield f"if({old} != {new}, {_log_entry(action, column, old_text=old, new_text=new)}, NULL)"
-        for column in self.bounds:
-            old, new = finite(f"_stored.{quoted(column)}"), quoted(column)
-            yield f"if({old} != {new}, {_log_entry('capped', column, old_number=old, new_number=new)}, NULL)"
+        for column, pair in self.bounds.items():
+            stored, new = f"_stored.{quoted(column)}", quoted(column)
+            old, texts = (stored, {"old_text": stored, "new_text": new}) if _keeps_type(pair) else (finite(stored), {})
+            yield f"if({old} != {new}, {_log_entry('capped', column, old_number=old, new_number=new, **texts)}, NULL)"
 
     def _dropped_rows(self, rows: DataFrame) -> Iterator[DataFrame]:
         position = quoted(self.order_by)

@@ -18,14 +18,18 @@ from rxassay.sources.outputs import output_root, replace_table
 from rxassay.sources.tables import DATASETS, ROW_NO, data_columns, load, load_all, load_datasets
 
 
-def _repairs(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, repair.TableRepair]:
+def _repairs(
+    spark: SparkSession, data_dir: str, names: Sequence[str], keep_types: bool = False
+) -> dict[str, repair.TableRepair]:
     tables = load_datasets(spark, data_dir, [*names, "table_rules", "drug_dictionary"])
     rules, dictionary = tables.pop("table_rules"), tables.pop("drug_dictionary")
     data = data_columns(tables)
-    matcher, bounds, unique = concurrently(
-        spark,
-        [lambda: NameMatcher(dictionary), lambda: repair.table_fences(data), lambda: table_unique_columns(rules, data)],
-    )
+    searches = [
+        lambda: NameMatcher(dictionary),
+        lambda: repair.table_fences(data, keep_types=keep_types),
+        lambda: table_unique_columns(rules, data),
+    ]
+    matcher, bounds, unique = concurrently(spark, searches)
     return {
         name: repair.TableRepair(table, ROW_NO, matcher, bounds[name], unique[name]) for name, table in tables.items()
     }
@@ -75,6 +79,14 @@ def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.cap_outliers(project(encounters, ROW_NO, *bounds), bounds)
 
 
+def cap_keeping_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clamp the till receipts' numbers to their fences, so that whole numbers stay whole and lose no digit."""
+    receipts = load(spark, data_dir, "till_receipts")
+    bounds = repair.table_fences({"receipts": receipts.drop(ROW_NO)}, keep_types=True)["receipts"]
+    numeric = [column for column in receipts.columns if column in bounds]
+    return repair.cap_outliers(project(receipts, ROW_NO, *numeric), bounds)
+
+
 def dedupe_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that remain when each unique column in turn keeps only the first row per value."""
     tables = load_datasets(spark, data_dir)
@@ -101,6 +113,12 @@ def repair_stock(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return replace_table(stock.curated(), f"{output_root(spark, output_dir)}/curated/tables/stock_lots")
 
 
+def repair_stock_keeping_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the full repair on the stock in exact numbers, and write a curated copy with the raw table's schema."""
+    stock = _repairs(spark, data_dir, ["stock_lots"], keep_types=True)["stock_lots"]
+    return replace_table(stock.curated(), f"{output_root(spark, output_dir)}/curated/typed_tables/stock_lots")
+
+
 def repair_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the audit trail of the stock repair: every changed cell and every dropped row."""
     stock = _repairs(spark, data_dir, ["stock_lots"])["stock_lots"]

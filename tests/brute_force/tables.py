@@ -362,12 +362,12 @@ def _row_numbers(data, table):
 
 
 @cache
-def _repaired(data, table):
+def _repaired(data, table, cap=v.capped):
     columns = dict(columns_of(data, table))
     for name, fix in (("product_name", v.saved_dictionary(data).correct), ("expiry_date", v.us_date)):
         if name in columns:
             columns[name] = list(map(fix, columns[name]))
-    columns.update({name: v.capped(columns[name]) for name in _numeric(data, table)})
+    columns.update({name: cap(columns[name]) for name in _numeric(data, table)})
     return columns, *deduplicate(columns, _rules(data, table), len(data[table]))
 
 
@@ -376,17 +376,27 @@ def cap_outliers(data):
     return zip(_row_numbers(data, "encounters"), *(v.capped(columns[name]) for name in _numeric(data, "encounters")))
 
 
+def cap_keeping_types(data):
+    columns = columns_of(data, "till_receipts")
+    capped = (v.capped_keeping_type(columns[name]) for name in _numeric(data, "till_receipts"))
+    return zip(_row_numbers(data, "till_receipts"), *capped)
+
+
 def dedupe_by_rules(data):
     for table in DATASETS:
         left, _ = deduplicate(columns_of(data, table), _rules(data, table), len(data[table]))
         yield from ((table, data[table][at]["row_no"]) for at in left)
 
 
-def repair_stock(data):
-    columns, left, _ = _repaired(data, "stock_lots")
+def repair_stock(data, cap=v.capped):
+    columns, left, _ = _repaired(data, "stock_lots", cap)
     return [(data["stock_lots"][at]["row_no"], *(values[at] for values in columns.values())) for at in left]
 
 
+def repair_stock_keeping_types(data):
+    return repair_stock(data, v.capped_keeping_type)
+
+
 def repair_change_log(data):
     (columns, _, dropped), numbers = _repaired(data, "stock_lots"), _row_numbers(data, "stock_lots")
     for name, values in columns_of(data, "stock_lots").items():

@@ -216,6 +216,20 @@ def _with_fences(values):
     return [None if value is None else float(value) for value in values], *fences(values)
 
 
+def capped_at_scale(values, scale=0):
+    """Exact numbers, of which one outside the fences becomes the nearest inside that has so many decimal places."""
+    with localcontext(prec=100):
+        low, high = exact_fences([None if value is None else Decimal(value) for value in values])
+        if low is None:
+            return values
+        low, high = Decimal(math.ceil(low * 10**scale)) / 10**scale, Decimal(math.floor(high * 10**scale)) / 10**scale
+    return [None if value is None else type(value)(min(max(value, low), high)) for value in values]
+
+
+def capped_keeping_type(values):
+    return capped_at_scale(values) if any(isinstance(value, int) for value in values) else capped(values)
+
+
 def capped(values):
     numbers, low, high = _with_fences(values)
     return [None if number is None else min(max(number, low), high) for number in numbers]
