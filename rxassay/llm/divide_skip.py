@@ -172,3 +172,12 @@ def spanning_links(index: InvertedLists, labels: Sequence[int]) -> Iterator[tupl
         for partner in index.partners(member, lambda start, asker=member: classes.next_outsider(asker, start)):
             classes.join(member, partner)
             yield order[member], order[partner]
+
+
+def all_links(index: InvertedLists, labels: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """Every pair of indexes of similar sets whose ``labels`` differ, once."""
+    order = index.order.tolist()
+    for member in range(1, len(order)):
+        for partner in index.partners(member, lambda start: start):
+            if labels[order[member]] != labels[order[partner]]:
+                yield order[member], order[partner]

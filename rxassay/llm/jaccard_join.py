@@ -1,4 +1,4 @@
-"""An exact self-join of documents on the Jaccard similarity of their word shingles, reported as components.
+"""An exact self-join of documents on the Jaccard similarity of their word shingles, as components or as links.
 
 Every link comes from the T-occurrence search of ``divide_skip``. Spark's part is to bring all sets that could be
 similar into the same task, without losing a pair. Equal sets become one node. Shingles are dealt into more parts than
@@ -102,6 +102,21 @@ def _sets(texts: DataFrame, wanted: DataFrame, shingling: Shingling) -> DataFram
     return project(distinct.join(wanted.hint("merge"), "digest"), "node", "shingles")
 
 
+def _prepared(documents: DataFrame, shingling: Shingling, search: SetSearch) -> tuple[DataFrame, ...]:
+    """An outline of every row, a node for every distinct set, the blocks of nodes, and the sets of those in a block."""
+    texts, work = project(documents, "text", name="struct(doc_id)"), search.work
+    outline = "outline struct<size bigint, digest binary, keys array<bigint>>"
+    outlined = project(for_each_text(texts, "text", shingling.outline, outline), "name", "outline.*")
+    rows = work.stored(derive(outlined, row_id="monotonically_increasing_id()"))
+    firsts = {"node": "min(row_id)", "name": "struct(min(name.doc_id) AS doc_id)"}
+    nodes = work.stored(summarize(rows.where("size > 0"), ["digest"], **firsts, copies="count(*)"))
+
+    repeated = Lookup(project(nodes.where("copies > 1"), "digest", "node"), "digest").join(rows, "left")
+    part_keys = project(repeated.where("node IS NULL OR node = row_id"), "size", node="row_id", key="explode(keys)")
+    blocks = search.blocks(part_keys)
+    return rows, nodes, blocks, work.stored(_sets(texts, nodes.join(blocks.hint("merge"), "node", "semi"), shingling))
+
+
 def jaccard_components(
     documents: DataFrame, shingling: Shingling = Shingling(), cell_shingles: int = CELL_SHINGLES
 ) -> DataFrame:
@@ -115,19 +130,9 @@ def jaccard_components(
     repeated rows repeat, and rows that only share an id are not linked. Other columns are ignored, whatever their
     names. No rows in means no rows out.
     """
-    texts = project(documents, "text", name="struct(doc_id)")
     with WorkTables(documents.sparkSession) as work:
-        outline = "outline struct<size bigint, digest binary, keys array<bigint>>"
-        outlined = project(for_each_text(texts, "text", shingling.outline, outline), "name", "outline.*")
-        rows = work.stored(derive(outlined, row_id="monotonically_increasing_id()"))
-        firsts = {"node": "min(row_id)", "name": "struct(min(name.doc_id) AS doc_id)"}
-        nodes = work.stored(summarize(rows.where("size > 0"), ["digest"], **firsts, copies="count(*)"))
-
-        repeated = Lookup(project(nodes.where("copies > 1"), "digest", "node"), "digest").join(rows, "left")
-        part_keys = project(repeated.where("node IS NULL OR node = row_id"), "size", node="row_id", key="explode(keys)")
         search = SetSearch(work, shingling.ratio, cell_shingles)
-        blocks = search.blocks(part_keys)
-        sets = work.stored(_sets(texts, nodes.join(blocks.hint("merge"), "node", "semi"), shingling))
+        rows, nodes, blocks, sets = _prepared(documents, shingling, search)
         classed = work.stored(with_class(nodes, search.roots(blocks, sets)))
 
         totals = summarize(classed, ["class_no"], lowest="min(name.doc_id)", members="sum(copies)").where("members > 1")
@@ -140,3 +145,48 @@ def jaccard_components(
             component_size="coalesce(members, 1L)",
         )
         return stored_table(labelled)
+
+
+@dataclass(frozen=True)
+class JaccardJoin:
+    """Rows with equal shingle sets share a ``set_key``, and links are listed between such sets, not between their rows.
+
+    ``members`` has each row's ``doc_id``, ``n_shingles``, ``set_key`` and ``n_links``: how many other rows it is linked
+    with, its copies included. ``links`` has ``set_key``, ``other_set_key``, the lowest id of either set as ``doc_id``
+    and ``other_doc_id`` (the lower first), and their ``jaccard`` similarity.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def jaccard_join(
+    documents: DataFrame, shingling: Shingling = Shingling(), cell_shingles: int = CELL_SHINGLES
+) -> JaccardJoin:
+    """Every link that ``jaccard_components`` follows, under the same rules for texts, ids and other columns.
+
+    A row without shingles has a null ``set_key`` and no links. Exact copies cost nothing, but n different texts that
+    are all alike have n(n - 1)/2 links, and all are listed; where only their groups matter, ask for the components.
+    """
+    with WorkTables(documents.sparkSession) as work:
+        search = SetSearch(work, shingling.ratio, cell_shingles)
+        rows, nodes, blocks, sets = _prepared(documents, shingling, search)
+        described = work.stored(search.pairs(blocks, sets))
+        for end in ("node", "partner"):
+            ends = project(nodes, **{end: "node", f"{end}_set": "struct(name.doc_id, digest, copies)"})
+            described = Lookup(ends.join(project(sets, **{end: "node"}).hint("merge"), end), end).join(described)
+        sides = {"low": "least(node_set, partner_set)", "high": "greatest(node_set, partner_set)"}
+        linked = stored_table(project(described, "jaccard", **sides))
+
+        across = "stack(2, low.digest, high.copies, high.digest, low.copies) AS (digest, links)"
+        met = project(linked, across).unionByName(project(nodes.where("copies > 1"), "digest", links="copies - 1"))
+        members = project(
+            Lookup(summarize(met, ["digest"], links="sum(links)"), "digest").join(rows.drop("keys"), "left"),
+            "name.doc_id",
+            n_shingles="size",
+            set_key="if(size > 0, digest, NULL)",
+            n_links="coalesce(links, 0L)",
+        )
+        keys = {"set_key": "low.digest", "other_set_key": "high.digest"}
+        links = project(linked, **keys, doc_id="low.doc_id", other_doc_id="high.doc_id", jaccard="jaccard")
+        return JaccardJoin(stored_table(members), links)

@@ -4,20 +4,23 @@
 2. A block too large for a task is dealt out again, by its members' rarest shingles.
 3. What is still too large is a crowd of near copies. It is searched in overlapping cells, which connects most of it,
    and only the members left outside its largest class are then sought in every cell.
+
+For a caller who needs the links themselves, ``pairs`` lets every two cells of such a crowd meet instead.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rxassay.functions.sql import derive, project, summarize
-from rxassay.llm.divide_skip import InvertedLists, spanning_links
+from rxassay.llm.divide_skip import InvertedLists, all_links, spanning_links
 from rxassay.operators.graphs import component_roots
 from rxassay.operators.skew import Lookup
 from rxassay.sources.scratch import WorkTables
@@ -26,11 +29,26 @@ CELL_SHINGLES = 1 << 19
 
 _CELL = ("block", "cell", "visit")
 
+Sets = Sequence[np.ndarray]
+# From a cell's lists and its members' nodes, labels and sets, the rows of their links.
+Search = Callable[[InvertedLists, Sequence[int], Sequence[int], Sets], Iterator[dict]]
+
+
+def _connecting(lists: InvertedLists, nodes: Sequence[int], labels: Sequence[int], _: Sets) -> Iterator[dict]:
+    return ({"node": nodes[one], "parent": nodes[other]} for one, other in spanning_links(lists, labels))
+
+
+def _scored(lists: InvertedLists, nodes: Sequence[int], labels: Sequence[int], sets: Sets) -> Iterator[dict]:
+    for one, other in all_links(lists, labels):
+        shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+        node, partner = sorted((nodes[one], nodes[other]))
+        yield {"node": node, "partner": partner, "jaccard": shared / (len(sets[one]) + len(sets[other]) - shared)}
+
 
 def _search_cells(
-    threshold: Fraction, index: type[InvertedLists], batches: Iterator[pa.RecordBatch]
+    search: Search, threshold: Fraction, index: type[InvertedLists], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The spanning links of each cell, from rows sorted by cell. One cell is held at a time."""
+    """What a search finds in each cell, from rows sorted by cell. One cell is held at a time."""
 
     def members() -> Iterator[tuple]:
         for batch in batches:
@@ -41,8 +59,7 @@ def _search_cells(
     def links() -> Iterator[dict]:
         for _, cell in groupby(members(), itemgetter(0)):
             _, nodes, labels, sets = zip(*cell)
-            for one, other in spanning_links(index(sets, threshold), labels):
-                yield {"node": nodes[one], "parent": nodes[other]}
+            yield from search(index(sets, threshold), nodes, labels, sets)
 
     return map(pa.RecordBatch.from_pylist, batched(links(), 10_000))
 
@@ -81,11 +98,7 @@ class SetSearch:
 
     def roots(self, blocks: DataFrame, sets: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """The ``components`` of some ``known`` ones and of all links within blocks, given each node's ``shingles``."""
-        members, has_large = self._with_cell_counts(blocks)
-        if has_large:
-            dealt_again = self.blocks(self._rare_shingles(members.where("cells > 1"), sets))
-            small = members.where("cells = 1").drop("cells")
-            members, has_large = self._with_cell_counts(small.unionByName(dealt_again))
+        members, has_large = self._dealt(blocks, sets)
         labelled = derive(members, class_no="node") if known is None else with_class(members, known)
         overlapping = "explode(array_distinct(array(pmod(hash(node), cells), pmod(hash(node, block), cells))))"
         links = self._links(derive(labelled, cell=overlapping, visit="0"), sets)
@@ -96,6 +109,25 @@ class SetSearch:
         visits, measured = self.work.measured(self._stray_visits(classed), size="count(*)")
         return self.components(roots.unionByName(self._links(visits, sets))) if measured["size"] else roots
 
+    def pairs(self, blocks: DataFrame, sets: DataFrame) -> DataFrame:
+        """Every link within a block, once: the lower ``node``, its ``partner`` and their ``jaccard`` similarity."""
+        members, _ = self._dealt(blocks, sets)
+        placed = derive(
+            derive(members, home="pmod(hash(node), cells)", met="explode(sequence(0, cells - 1))"),
+            cell="least(home, met)",
+            visit="greatest(home, met)",
+            class_no="if(home = met, node, home)",
+        )
+        return self._searched(placed, sets, _scored, "node bigint, partner bigint, jaccard double").distinct()
+
+    def _dealt(self, blocks: DataFrame, sets: DataFrame) -> tuple[DataFrame, bool]:
+        """As ``_with_cell_counts``, after dealing out again the blocks that fill several cells."""
+        members, has_large = self._with_cell_counts(blocks)
+        if not has_large:
+            return members, False
+        dealt_again = self.blocks(self._rare_shingles(members.where("cells > 1"), sets))
+        return self._with_cell_counts(members.where("cells = 1").drop("cells").unionByName(dealt_again))
+
     def _with_cell_counts(self, members: DataFrame) -> tuple[DataFrame, bool]:
         """Add the number of ``cells`` that each member's block fills, and tell whether any fills several."""
         members = members.distinct()
@@ -113,10 +145,13 @@ class SetSearch:
         rare = ranked.where(f"{self.threshold.denominator}L * rank >= {self.threshold.numerator}L * size")
         return self.work.stored(project(rare, "node", "size", key="xxhash64(block, shingle)"))
 
-    def _links(self, placed: DataFrame, sets: DataFrame) -> DataFrame:
+    def _searched(self, placed: DataFrame, sets: DataFrame, search: Search, result: str) -> DataFrame:
         cells = project(placed.join(sets.hint("merge"), "node"), *_CELL, "node", "class_no", "shingles")
-        search = partial(_search_cells, self.threshold, self.index)
-        return cells.repartition(*_CELL).sortWithinPartitions(*_CELL).mapInArrow(search, "node bigint, parent bigint")
+        in_task = partial(_search_cells, search, self.threshold, self.index)
+        return cells.repartition(*_CELL).sortWithinPartitions(*_CELL).mapInArrow(in_task, result)
+
+    def _links(self, placed: DataFrame, sets: DataFrame) -> DataFrame:
+        return self._searched(placed, sets, _connecting, "node bigint, parent bigint")
 
     def _stray_visits(self, classed: DataFrame) -> DataFrame:
         """Place the members outside a block's largest class in all of its cells, one bounded ``visit`` at a time."""

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from rxassay.llm import divide_skip
 from rxassay.llm.divide_skip import CountedLists, InvertedLists, merge_skip, spanning_links
-from rxassay.llm.jaccard_join import Shingling, jaccard_components
+from rxassay.llm.jaccard_join import Shingling, jaccard_components, jaccard_join
 from rxassay.llm.jobs import similar_document_components
 from rxassay.llm.set_search import CELL_SHINGLES
 from rxassay.sources.tables import load
@@ -115,6 +115,28 @@ def test_components_equal_those_of_all_pairs_however_small_the_tasks(spark, cell
         assert_same_rows(jaccard_components(given_rows, cell_shingles=cell_shingles).collect(), plain_components(rows))
 
 
+@pytest.mark.parametrize("rows, cell_shingles", [(hard_corpus(), 1500), ([], CELL_SHINGLES)], ids=["crowd", "empty"])
+def test_the_join_lists_and_counts_every_link(spark, rows, cell_shingles):
+    sets, threshold = [frozenset(shingle_set(text)) for _, text in rows], Fraction(9, 10)
+    ids = {own: [row[0] for row, held in zip(rows, sets) if held == own and row[0] is not None] for own in sets}
+    links = [
+        (*sorted([min(ids[one]), min(ids[other])]), len(one & other) / len(one | other))
+        for one, other in combinations(ids, 2)
+        if are_similar(one, other, threshold)
+    ]
+    counts = [sum(are_similar(own, other, threshold) for other in sets) - bool(own) for own in sets]
+
+    joined = jaccard_join(with_clashes(documents(spark, rows), "set_key", "jaccard"), cell_shingles=cell_shingles)
+    members, found = joined.members.collect(), joined.links.collect()
+    assert_same_rows([link[2:] for link in found], links)
+    assert_same_rows(
+        [(member.doc_id, member.n_shingles, member.n_links) for member in members],
+        [(doc_id, len(own), count) for (doc_id, _), own, count in zip(rows, sets, counts)],
+    )
+    ends = {end for link in found for end in ((link.doc_id, link.set_key), (link.other_doc_id, link.other_set_key))}
+    assert ends <= {(member.doc_id, member.set_key) for member in members}
+
+
 def test_other_parameters_and_very_long_texts(spark):
     numbers = list(map(str, range(200_000)))
     rows = [*hard_corpus()[100:260], (900, " ".join(numbers)), (901, " ".join(numbers[50_000:])), (902, "0 1 2 3 4")]
