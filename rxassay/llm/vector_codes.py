@@ -14,12 +14,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxassay.functions.sql import project, quoted, summarize
 from rxassay.llm.rows import packed, unpacked
 from rxassay.session import concurrently
+from rxassay.sources.tables import local_table
 
 # A code spends one byte on each part.
 MOST_ENTRIES = 256
@@ -149,6 +150,23 @@ def fit_codebooks(
     return books
 
 
+def codebook_table(spark: SparkSession, books: Codebooks) -> DataFrame:
+    """One row per part and entry, to be stored beside the codes, which mean nothing without it."""
+    rows = [(*place, books.entries[place].tolist(), books.scale) for place in np.ndindex(books.entries.shape[:2])]
+    return local_table(spark, rows, "part int, entry int, components array<bigint>, scale bigint")
+
+
+def read_codebooks(table: DataFrame) -> Codebooks:
+    """The codebooks of a ``codebook_table``. One with a missing or repeated entry is refused with a ``ValueError``."""
+    rows = sorted(project(table, "part", "entry", "components", "scale").collect())
+    if not rows:
+        return Codebooks(np.zeros((1, 0, 1), np.int64), scale=1)
+    shape = (rows[-1].part + 1, rows[-1].entry + 1)
+    if [row[:2] for row in rows] != list(np.ndindex(shape)):
+        raise ValueError("a codebook table must hold every entry of every part once")
+    return Codebooks(np.array([row.components for row in rows], np.int64).reshape(*shape, -1), rows[0].scale)
+
+
 def encode_vectors(embeddings: DataFrame, books: Codebooks, vector: str = "embedding") -> DataFrame:
     """The rows with a usable vector, each with its ``code`` (a byte per part) and its squared ``error``.
 
