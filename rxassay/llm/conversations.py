@@ -136,7 +136,7 @@ def _segment_reports(segments: DataFrame) -> DataFrame:
         segments,
         "conversation.conv_id",
         "segment",
-        gaps=over_neighbours("greatest(later.turn - earlier.turn - 1, 0)"),
+        gaps=over_neighbours("greatest(bigint(later.turn) - earlier.turn - 1, 0)"),
         **{fault: f"bigint(size(filter(turns, one -> one.fault = '{fault}')))" for fault in FAULTS},
         illegal=over_neighbours(f"NOT {one_of(initials, _LEGAL_NEIGHBOURS)}"),
         cost="repair.cost",

@@ -90,3 +90,10 @@ def test_no_turns_give_no_rows(spark):
 def test_short_conversations_are_shuffled_once(spark, data_root):
     turns = spark.read.parquet(f"{data_root}/sf0.001/conversations.parquet")
     assert plan_of(ConversationRepair(turns).report()).count(") Exchange") == 1
+
+
+def test_turn_numbers_far_apart_leave_more_gaps_than_an_int_holds(spark):
+    # Made-up turns, numbered with the extremes of their type.
+    rows = [(1, -(2**31), "user", "Hello?"), (1, 2**31 - 1, "assistant", "Hello.")]
+    turns = documents(spark, rows, "conv_id bigint, turn int, role string, text string")
+    assert ConversationRepair(turns).report().select("gaps", "audit").collect() == [(2**32 - 2, "KK")]
