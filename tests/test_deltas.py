@@ -54,6 +54,20 @@ def test_a_table_survives_replays_and_a_stop_in_the_middle_of_a_merge(spark, tmp
     assert (len(table.folders()), len(table.superseded())) == (1, 10)
 
 
+def test_batches_list_no_manifests_and_readers_follow_even_after_old_ones_are_cleared(spark, tmp_path, monkeypatch):
+    writer, reader, idle = (DeltaTable(spark, str(tmp_path), "id bigint") for _ in range(3))
+    writer.add(spark.range(1))
+    assert [table.manifest()["number"] for table in (writer, reader, idle)] == [1, 1, 1]
+    with monkeypatch.context() as patch:
+        patch.delattr(DeltaTable, "_listed_number")
+        for at in (1, 2):
+            writer.add(spark.range(at, at + 1))
+        assert reader.read().count() == 3
+    for old in sorted(tmp_path.glob("_manifests/*.json"))[:-1]:
+        old.unlink()
+    assert sorted(rows_of(idle.read())) == [(0,), (1,), (2,)]
+
+
 def test_merged_records_keep_their_order_behind_the_saved_dictionary(spark, tmp_path):
     store, fields = RecordStore(spark, str(tmp_path)), "drug_name string, generic_name string, drug_class string"
     for batch in range(9):
