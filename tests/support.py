@@ -3,8 +3,9 @@
 import io
 import math
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from operator import itemgetter
+from pathlib import Path
 
 import pyarrow as pa
 
@@ -91,6 +92,15 @@ def write_files(root, contents):
         (root / path).write_bytes(content)
 
 
+def scratch_files(spark):
+    """The size of every file in the session's checkpoint folder. Spark may delete old ones meanwhile."""
+    sizes = {}
+    for folder, _, names in Path(spark.conf.get("spark.checkpoint.dir")).walk():
+        with suppress(FileNotFoundError):
+            sizes |= {folder / name: (folder / name).stat().st_size for name in names}
+    return sizes
+
+
 @contextmanager
 def settings(spark, values):
     earlier = {name: spark.conf.get(name, None) for name in values}

@@ -5,17 +5,21 @@ import random
 
 import pytest
 
+from rxassay.operators.file_repair import FileRepair
+from rxassay.operators.matching import NameMatcher
+from rxassay.operators.rules import FileRules
 from rxassay.plans.loop import curate_folder
+from rxassay.plans.zones import save_curated_files
 from rxassay.sources import folders
 from rxassay.sources.dictionaries import JSON_KEYS, read_dictionary, read_url_list
 from rxassay.sources.folders import list_folder, list_written_folder, write_folder
 from rxassay.sources.sheets import Sheets
-from rxassay.sources.tables import load, local_table
+from rxassay.sources.tables import load, load_all, local_table
 from tests.brute_force import files
 from tests.brute_force import values as v
 from tests.brute_force.sheets import read_csv
 from tests.odd_tables import ODD_CSV, TEXTS, workbook, write_tables
-from tests.support import assert_same_rows, assert_sheets_equal, rows_of, settings, write_files
+from tests.support import assert_same_rows, assert_sheets_equal, rows_of, scratch_files, settings, write_files
 
 SPLIT_BYTES = "spark.rxassay.splitBytes"
 TYPED_LATE = [
@@ -66,6 +70,19 @@ def test_the_loop_takes_a_folder_with_large_files_beside_small_ones(spark, cases
     ]
 
 
+def test_the_working_copies_of_a_large_file_are_smaller_than_the_file(spark, cases, tmp_path):
+    content = b"Note,Place\n" + b"".join(b"%s%d,shelf\n" % (b"keep cool " * 20, at) for at in range(30_000))
+    write_files(tmp_path, {"zone/a/notes.csv": content})
+    rules, names = load_all(spark, cases["small"].folder, "file_rules", "drug_dictionary")
+    repair = FileRepair(FileRules(rules), NameMatcher(names))
+    earlier = scratch_files(spark)
+    sheets = Sheets.read(list_folder(spark, f"{tmp_path}/zone"))
+    repaired = save_curated_files(sheets, repair, f"{tmp_path}/out")
+    assert sum(size for path, size in scratch_files(spark).items() if path not in earlier) < len(content)
+    assert repaired.count() == sheets.blocks.count() > 1
+    assert (tmp_path / "out/curated/files/v000001/a/notes.csv").read_bytes() == content
+
+
 @pytest.mark.parametrize("is_mounted", [True, False])
 def test_a_large_file_is_written_and_read_back_in_pieces(spark, tmp_path, monkeypatch, is_mounted):
     monkeypatch.setattr(folders, "is_mounted", lambda *_: is_mounted)
