@@ -4,25 +4,38 @@ Counting every pair of values of every two columns would shuffle a wide table hu
 can only rule a pair out come first, and exact counts are made for the few pairs that remain.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import permutations
+from itertools import batched, pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rxassay.functions.sql import derive, literal, project, quoted, summarize
+from rxassay.functions.sql import derive, literal, project, quoted, record, summarize
 from rxassay.functions.text import abridged
 from rxassay.functions.types import comparable, is_missing, is_text
 from rxassay.operators.cells import Tables, session_of, union_all
+from rxassay.operators.selection import is_tall
+from rxassay.operators.skew import tasks_for
 from rxassay.session import concurrently
-from rxassay.sources.tables import spread
+from rxassay.settings import TASK_ROWS
+from rxassay.sources.scratch import WorkTables, checkpoint
+from rxassay.sources.tables import local_table, spread
 
 MAX_VIOLATION_PCT = 5
 
 _COUNTS_DDL = "one bigint, other bigint, checked bigint, violating bigint"
+_EXACT_DDL = "one int, other int, checked_rows bigint, determinant_values bigint, violating_rows bigint, varies boolean"
+# How many eighths of a determinant's values have been sampled after each step.
+_EIGHTHS = (0, 1, 4, 8)
+# Up to so many distinct values, tasks combine most rows of a determinant, and an exact count costs less than a sample.
+_FEW_VALUES = 5_000
+_DETERMINANTS_PER_SCAN = 4
+
+Pair = tuple[int, int]
+Dependents = Mapping[int, Sequence[int]]
 
 
 def _compared_values(table: DataFrame) -> DataFrame:
@@ -55,32 +68,57 @@ def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_pylist(counts)
 
 
-def _count_in_sample(pairs: Sequence[tuple[int, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dependents(pairs: Iterable[Pair]) -> Dependents:
+    dependents = {}
+    for one, other in sorted(pairs):
+        dependents.setdefault(one, []).append(other)
+    return dependents
+
+
+def _own_dependents(dependents: Dependents) -> str:
+    """The column indexes that are listed for a row's determinant, ``one``."""
+    listed = [dependents.get(one, []) for one in range(max(dependents) + 1)]
+    return f"from_json({literal(str(listed))}, 'array<array<int>>')[one]"
+
+
+def _count_in_sample(dependents: Dependents, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for one in batch["one"].unique().to_pylist():
-            hashes = batch["hashes"].filter(pc.equal(batch["one"], one))
-            given, others = _codes(pc.list_element(hashes, one)), (other for first, other in pairs if first == one)
+            own = batch.filter(pc.equal(batch["one"], one))
+            given = _codes(own["given"])
             yield pa.RecordBatch.from_pylist([
-                {"one": one, "other": other, **_violations(given, _codes(pc.list_element(hashes, other)))}
-                for other in others
+                {"one": one, "other": other, **_violations(given, _codes(pc.list_element(own["marks"], at)))}
+                for at, other in enumerate(dependents[one])
             ])
 
 
-def _sampled_violations(values: DataFrame, pairs: Sequence[tuple[int, int]]) -> dict[tuple[int, int], int]:
-    """The violations among an eighth of each determinant's values, whose rows are brought together.
+def _sampled_violations(values: DataFrame, dependents: Dependents, start: int, stop: int) -> dict[Pair, int]:
+    """At least so many violations lie among some eighths of each determinant's values, whose rows are brought together.
 
-    In a large table, the few rows that share an identifier seldom meet in a batch by chance.
+    In a large table, the few rows that share an identifier seldom meet in a batch by chance. A dependent value is sent
+    as one byte of its hash, which can hide a violation but never make one.
     """
     hashes = f"array({', '.join(f'if({name} IS NULL, NULL, xxhash64({name}))' for name in values.columns)})"
-    rows = project(project(values, hashes=hashes), "hashes", one=f"explode({literal(sorted(dict(pairs)))})")
+    rows = project(project(values, hashes=hashes), "hashes", one=f"explode({literal(list(dependents))})")
+    sample = project(
+        rows.where(f"pmod(hashes[one], 8) BETWEEN {start} AND {stop - 1}"),
+        "one",
+        given="hashes[one]",
+        lot="smallint(xxhash64(hashes) % 32768)",
+        marks=f"transform({_own_dependents(dependents)}, other -> tinyint(hashes[other] % 128))",
+    )
     order = ("one", "given", "lot")
-    sample = derive(rows, given="hashes[one]", lot="xxhash64(hashes)").where("given % 8 = 0")
     together = sample.repartitionByRange(*order).sortWithinPartitions(*order)
-    counts = together.mapInArrow(partial(_count_in_sample, pairs), _COUNTS_DDL)
+    counts = together.mapInArrow(partial(_count_in_sample, dependents), _COUNTS_DDL)
     return {row[:2]: row.violating for row in summarize(counts, ["one", "other"], violating="sum(violating)").collect()}
 
 
-def _candidate_pairs(values: DataFrame, max_pct: float) -> list[tuple[int, int]]:
+def _copies(values: DataFrame, determinants: Iterable[int]) -> DataFrame:
+    cells = ", ".join(record(one=str(one), given=f"value{one}") for one in determinants)
+    return summarize(project(values, f"inline(array({cells}))").dropna(), ["one", "given"], copies="count(*)")
+
+
+def _candidate_pairs(values: DataFrame, max_pct: float) -> list[Pair]:
     """The pairs of column indexes that no bound rules out.
 
     Rows that contradict each other within a batch still do in the whole table. And leaving rows out takes at most as
@@ -92,19 +130,44 @@ def _candidate_pairs(values: DataFrame, max_pct: float) -> list[tuple[int, int]]
     determinants = sorted({pair.one for pair in plausible})
     if not determinants:
         return []
-    cells = project(values, f"posexplode(array({', '.join(f'value{at}' for at in determinants)})) AS (at, value)")
-    copies = summarize(cells.dropna(), ["at", "value"], copies="count(*)")
-    repeats = {determinants[at]: count for at, count in summarize(copies, ["at"], repeats="sum(copies - 1)").collect()}
-    checked = {pair[:2]: pair.checked for pair in plausible if 2 * repeats[pair.one] >= pair.checked}
-    sampled = _sampled_violations(values, list(checked)) if checked else {}
-    return [pair for pair, rows in checked.items() if 100 * sampled.get(pair, 0) <= max_pct * rows]
-
-
-def _exact_counts(values: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
-    listed = f"from_json({literal(str([list(pair) for pair in pairs]))}, 'array<array<int>>')"
-    rows = project(values, cells=f"array({', '.join(values.columns)})", pair=f"explode({listed})")
-    both = project(rows, one="pair[0]", other="pair[1]", given="cells[pair[0]]", implied="cells[pair[1]]").dropna()
-    combinations = summarize(both, both.columns, copies="count(*)")
+    copies = union_all(_copies(values, some) for some in batched(determinants, 2 * _DETERMINANTS_PER_SCAN))
+    sizes = {row.one: row for row in summarize(copies, ["one"], repeats="sum(copies - 1)", kinds="count(*)").collect()}
+    checked = {pair[:2]: pair.checked for pair in plausible if 2 * sizes[pair.one].repeats >= pair.checked}
+    found = dict.fromkeys(checked, 0)
+
+    def is_ruled_out(pair: Pair, growth: float = 1) -> bool:
+        return 100 * found[pair] * growth > max_pct * checked[pair]
+
+    for start, stop in pairwise(_EIGHTHS):
+        undecided = (pair for pair in checked if sizes[pair[0]].kinds > _FEW_VALUES and not is_ruled_out(pair))
+        if promising := [pair for pair in undecided if not start or is_ruled_out(pair, 8 / start)]:
+            for pair, violating in _sampled_violations(values, _dependents(promising), start, stop).items():
+                found[pair] += violating
+    return [pair for pair in checked if not is_ruled_out(pair)]
+
+
+def _crowded(values: DataFrame, determinants: Iterable[int]) -> set[int]:
+    """The determinants that seem to have a value with too many rows for one task. No result depends on that."""
+    limit = TASK_ROWS.of(values.sparkSession)
+    share = min(100 / limit, 1.0)
+    frequent = _copies(values.sample(share, seed=0), determinants).where(f"copies > {share * limit}")
+    return {row.one for row in frequent.select("one").distinct().collect()}
+
+
+def _distinct_rows(values: DataFrame, dependents: Dependents) -> DataFrame:
+    """The ``copies`` of each ``given`` value with the ``cells`` of all its dependents, so that it travels only once."""
+    entries = (
+        record(one=str(one), given=f"value{one}", cells=f"array({', '.join(f'value{other}' for other in others)})")
+        for one, others in dependents.items()
+    )
+    scans = (project(values, f"inline(array({', '.join(some)}))") for some in batched(entries, _DETERMINANTS_PER_SCAN))
+    return summarize(union_all(scans).where("given IS NOT NULL"), ["one", "given", "cells"], copies="count(*)")
+
+
+def _pair_counts(rows: DataFrame, dependents: Dependents) -> DataFrame:
+    both = project(rows, "one", "given", "copies", "posexplode(cells) AS (at, implied)").dropna()
+    paired = derive(both, other=f"{_own_dependents(dependents)}[at]")
+    combinations = summarize(paired, ["one", "other", "given", "implied"], copies="sum(copies)")
     spans = {"low": "min(xxhash64(implied))", "high": "max(xxhash64(implied))"}
     groups = summarize(combinations, ["one", "other", "given"], size="sum(copies)", agreeing="max(copies)", **spans)
     return summarize(
@@ -117,9 +180,22 @@ def _exact_counts(values: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFr
     )
 
 
+def _exact_counts(values: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """Rows are taken apart into pairs only once all of a value are in one task, unless those would be too many."""
+    spark, crowded = values.sparkSession, _crowded(values, _dependents(pairs)) if pairs else set()
+    counts = [local_table(spark, [], _EXACT_DDL)]
+    if dependents := _dependents(pair for pair in pairs if pair[0] not in crowded):
+        tasks = max(tasks_for(values, values.count() * len(dependents)), spark.sparkContext.defaultParallelism)
+        counts.append(_pair_counts(_distinct_rows(values, dependents).repartition(tasks, "one", "given"), dependents))
+    if dependents := _dependents(pair for pair in pairs if pair[0] in crowded):
+        counts.append(_pair_counts(_distinct_rows(values, dependents), dependents))
+    return union_all(counts)
+
+
 def _of_table(name: str, table: DataFrame, max_pct: float) -> DataFrame:
-    values = _compared_values(spread(table, bytes_per_task=1 << 19))
-    counts = _exact_counts(values, _candidate_pairs(values, max_pct))
+    with WorkTables(table.sparkSession) as work:
+        values = work.stored(_compared_values(table if is_tall(table) else spread(table, bytes_per_task=1 << 19)))
+        counts = checkpoint(_exact_counts(values, _candidate_pairs(values, max_pct)))
     holds = f"varies AND 2 * determinant_values <= checked_rows AND 100 * violating_rows <= {max_pct} * checked_rows"
     return project(
         counts.where(holds),
