@@ -6,20 +6,25 @@ from rxassay.functions.sql import derive, project, quoted, summarize
 from rxassay.functions.text import abridged
 from rxassay.functions.types import is_numeric, is_text
 from rxassay.operators.cells import IS_MISSING, Cells
-from rxassay.operators.skew import Groups, Lookup
+from rxassay.operators.skew import Groups, Lookup, tasks_for
 from rxassay.sources.scratch import stored_table
 
 _COMPARISON = ["month_start", "place"]
+# A scanning task holds the distinct values of all its columns.
+_COLUMNS_PER_SCAN = 8
 # Breaks the tie between two exact numbers that round to one double.
 _EXACT_VALUE = "coalesce(try_cast(text AS decimal(38, 18)), try_cast(try_cast(number AS bigint) AS decimal(38, 18)))"
 
 
-def _side_by_side(cells: Cells) -> DataFrame:
-    """Each distinct value of a month and column, with its copies ``now`` and in the month ``before``."""
+def _side_by_side(cells: Cells, tasks: int) -> DataFrame:
+    """Each distinct value of a month and column, with its copies ``now`` and in the month ``before``.
+
+    All months of a value meet in one of the tasks, so its counts are doubled only after their last shuffle.
+    """
     present = derive(cells.frame.where(f"NOT {IS_MISSING}"), text=abridged("text"))
     counts = summarize(present, ["dataset", "place", "text", "number"], copies="count(*)")
     twice = "stack(2, dataset, copies, 0L, add_months(dataset, 1), 0L, copies) AS (month_start, now, before)"
-    both = project(counts, "place", "text", "number", twice)
+    both = project(counts.repartition(tasks, "place", "text", "number"), "place", "text", "number", twice)
     return summarize(both, [*_COMPARISON, "text", "number"], now="sum(now)", before="sum(before)")
 
 
@@ -35,8 +40,12 @@ def monthly_drift(table: DataFrame, time_column: str) -> DataFrame:
         {"table": table.where(f"{time} IS NOT NULL")},
         lambda _, field: is_text(field) or is_numeric(field),
         dataset=f"trunc(date({time}), 'month')",
+        columns_per_scan=_COLUMNS_PER_SCAN,
     )
-    values = stored_table(_side_by_side(cells))
+    # Spark would size the tasks by their compressed bytes, a small part of what distinct values take in memory.
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, tasks_for(table, table.count() * len(cells.columns)))
+    values = stored_table(_side_by_side(cells, tasks))
     counts = {"value_count": "sum(now)", "previous_count": "sum(before)", "new_values": "count_if(before = 0)"}
     totals = summarize(values, _COMPARISON, **counts).where("value_count > 0 AND previous_count > 0")
     months = Lookup(totals, *_COMPARISON)
