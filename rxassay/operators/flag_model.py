@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from rxassay.functions.sql import derive, literal, project, summarize
-from rxassay.operators.cells import COLUMN
+from rxassay.operators.cells import COLUMN, union_all
 from rxassay.operators.intake import with_column_rules
 from rxassay.operators.rules import flag_holds, named_rules
-from rxassay.operators.skew import Groups, Lookup
+from rxassay.operators.skew import Groups, Lookup, tasks_for
 from rxassay.sources.scratch import measured_checkpoint
 from rxassay.sources.sheets import Sheets
 
@@ -31,14 +31,32 @@ def _traits(shape: str) -> str:
         transform(regexp_extract_all({shape}, {tokens}, 0), token -> xxhash64('token', token)))"""
 
 
-def _trait_shares(segments: DataFrame) -> DataFrame:
-    """For each example and trait, the ``share`` of its cells that have the trait. Every cell has the null trait."""
-    cells = project(segments, *_EXAMPLE, cell="explode(array_compact(cells))")
-    shaped = derive(cells, shape="regexp_replace(lower(cell), '[0-8]', '9')")
-    shapes = summarize(shaped, [*_EXAMPLE, "shape"], seen="count(*)")
+def _trait_counts(segments: DataFrame, cell_count: int) -> DataFrame:
+    """In how many cells of each segment a trait is ``seen``. A task counts whole segments, and boundedly many cells."""
+    tasks = max(tasks_for(segments, cell_count), segments.sparkSession.sparkContext.defaultParallelism)
+    filled = project(segments, *_EXAMPLE, "first_record", cells="array_compact(cells)")
+    dealt = derive(filled.repartition(tasks, "file_path", "column_name", "first_record"), cell_count="size(cells)")
+    segment = (*_EXAMPLE, "first_record", "cell_count")
+    shaped = derive(project(dealt, *segment, cell="explode(cells)"), shape="regexp_replace(lower(cell), '[0-8]', '9')")
+    shapes = summarize(shaped, [*segment, "shape"], seen="count(*)")
     traits = derive(shapes, trait=f"explode(array_append({_traits('shape')}, bigint(NULL)))")
-    counted = Groups.of(summarize(traits, [*_EXAMPLE, "trait"], seen="sum(seen)"), "file_path", "column_name")
-    return derive(counted.with_totals(cell_count="max(seen)").frame, share=f"bigint({_PARTS} * seen / cell_count)")
+    return summarize(traits, [*segment, "trait"], seen="sum(seen)")
+
+
+def _trait_shares(segments: DataFrame) -> DataFrame:
+    """For each example and trait, the ``share`` of its cells that have the trait. Every cell has the null trait.
+
+    Counts are shuffled only for the columns that have several segments.
+    """
+    segments = derive(segments, is_whole="size(cells) = total_rows")
+    sizes = dict(summarize(segments, ["is_whole"], cell_count="sum(size(cells))").collect())
+    counts = [_trait_counts(segments.where("is_whole"), sizes.get(True, 0))]
+    if False in sizes:
+        parts = _trait_counts(segments.where("NOT is_whole"), sizes[False])
+        summed = Groups.of(summarize(parts, [*_EXAMPLE, "trait"], seen="sum(seen)"), "file_path", "column_name")
+        counts.append(summed.with_totals(cell_count="max(seen)").frame)
+    share = f"bigint({_PARTS} * seen / cell_count)"
+    return union_all(project(counted, *_EXAMPLE, "trait", share=share) for counted in counts)
 
 
 def _train(shares: DataFrame, side_sizes: dict[str, int]) -> Lookup:
