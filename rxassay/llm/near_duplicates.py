@@ -71,8 +71,13 @@ def _shingles(documents: DataFrame, wanted: DataFrame, resemblance: Resemblance,
 
 
 def _links(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of ``node`` and ``parent`` whose exact similarity reaches the threshold."""
-    with_own, parents = salted_join(pairs, shingles, ["node"]), project(shingles, parent="node", others="units")
+    """The pairs of ``node`` and ``parent`` whose exact similarity reaches the threshold.
+
+    Pairs are brought to their nodes' shingles, and of the other side only the few parents are shuffled.
+    """
+    paired = Lookup(pairs, "node")
+    centres = Lookup(project(paired.table, "parent").distinct(), "parent")
+    with_own, parents = paired.join(shingles), centres.join(project(shingles, parent="node", others="units"), "semi")
     with_both = salted_join(with_own, parents, ["parent"], row_bytes="8L * size")
     similarity = let("common", "size(array_intersect(units, others))", "common / (size(units) + size(others) - common)")
     return project(with_both.where(f"{similarity} >= {literal(threshold)}"), "node", "parent")
@@ -97,7 +102,7 @@ def _classes(documents: DataFrame, resemblance: Resemblance, ids_repeat: bool) -
         members = project(candidates, "node", "centrality", bucket="explode(buckets)")
         centres = Lookup(summarize(members, ["bucket"], parent="max(struct(centrality, node)).node"), "bucket")
         followers = centres.join(members.drop("centrality")).where("node != parent")
-        star_pairs = work.stored(project(followers, "node", "parent").distinct())
+        star_pairs = project(followers, "node", "parent").distinct()
         roots = search.components(_links(star_pairs, shingles, resemblance.threshold))
 
         sized = _unsettled(followers, roots).join(shingles.drop("units").hint("merge"), "node")

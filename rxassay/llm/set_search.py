@@ -69,6 +69,11 @@ def with_class(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return derive(nodes.join(roots.hint("merge"), "node", "left"), class_no="coalesce(parent, node)").drop("parent")
 
 
+def _with_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Bring the short rows to the sets, so that a step over a few nodes does not shuffle the shingles of all."""
+    return Lookup(members, "node").join(sets)
+
+
 @dataclass(frozen=True)
 class SetSearch:
     """A task holds at most about twice ``cell_shingles`` shingles at a time. No result depends on that."""
@@ -138,7 +143,8 @@ class SetSearch:
 
     def _rare_shingles(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """A ``key`` for each shingle that could be the rarest in its block that a member shares with a partner."""
-        held = project(members.join(sets.hint("merge"), "node"), "node", "size", "block", shingle="explode(shingles)")
+        filled = _with_shingles(members, sets).repartition("node")
+        held = project(filled, "node", "size", "block", shingle="explode(shingles)")
         counts = summarize(held, ["block", "shingle"], holders="count(*)").where("holders > 1")
         rank = "row_number() OVER (PARTITION BY node, block ORDER BY holders DESC, shingle)"
         ranked = derive(Lookup(counts, "block", "shingle").join(held), rank=rank)
@@ -146,7 +152,7 @@ class SetSearch:
         return self.work.stored(project(rare, "node", "size", key="xxhash64(block, shingle)"))
 
     def _searched(self, placed: DataFrame, sets: DataFrame, search: Search, result: str) -> DataFrame:
-        cells = project(placed.join(sets.hint("merge"), "node"), *_CELL, "node", "class_no", "shingles")
+        cells = project(_with_shingles(placed, sets), *_CELL, "node", "class_no", "shingles")
         in_task = partial(_search_cells, search, self.threshold, self.index)
         return cells.repartition(*_CELL).sortWithinPartitions(*_CELL).mapInArrow(in_task, result)
 
